@@ -26,7 +26,7 @@ _INITIALS = "".join(sorted({word[0] for word in CALENDAR_WORDS}))
 TRANSCRIPT_NOISE = rf"(?=[{_INITIALS}|\[\]\\])(?:{MARKUP}|[\[\]]|{'|'.join(CALENDAR_WORDS)})"
 
 # A word is a run of two or more letters, numbers or underscores in any script.
-WORD = r"[\p{L}\p{N}_]{2,}"
+WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_]+"
 
 
 def matching_text(field: str) -> Column:

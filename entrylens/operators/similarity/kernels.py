@@ -1,6 +1,6 @@
 """What one task does with one tile: score its queries against its index rows and keep a few rows per query.
 
-Scores are handled as whole billionths, so that results that differ only by floating-point noise tie. Index rows
+Scores are compared as whole billionths, so that results that differ only by floating-point noise tie. Index rows
 arrive sorted by id, so the first of several equal scores is the lowest id. Every kernel yields dictionaries of
 columns, in which ``query`` is the row number of the query that a result belongs to.
 """
@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 SCALE = 1_000_000_000
 Columns = dict[str, np.ndarray]
 
-_CHUNK_SCORES = 500_000
-_CHUNK_PRODUCTS = 100_000
+_CHUNK_SCORES = 400_000
 # A term shared by more than this share of a tile's pairs is cheaper as a column of a dense matrix product.
-_DENSE_PAIR_SHARE = 0.008
-_MAX_DENSE_WEIGHTS = 16_000_000
+_DENSE_PAIR_SHARE = 0.025
+# A posting list this long is worth a call of its own; shorter ones are added together.
+_LONG_POSTING_LIST = 160
+_SHORT_LISTS_AT_ONCE = 4000
 
 
 def flatten(table: pa.Table | pa.RecordBatch, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +52,7 @@ def _dense_part(count: int, width: int, rows: np.ndarray, columns: np.ndarray, w
 
 
 def _cosines(queries: pa.Table, index: pa.Table, prefix: str = "") -> Iterator[tuple[int, np.ndarray]]:
-    """Yield, a few queries at a time, the first one's row number and their scores with all index rows."""
+    """Yield, a few queries at a time, the first one's row number and their unrounded scores with all index rows."""
     height, width = queries.num_rows, index.num_rows
     rows, terms, weights = flatten(queries, prefix)
     holders, held_terms, held_weights = flatten(index, prefix)
@@ -62,39 +63,46 @@ def _cosines(queries: pa.Table, index: pa.Table, prefix: str = "") -> Iterator[t
     terms = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
     rows, terms, weights = rows[terms >= 0], terms[terms >= 0], weights[terms >= 0] * SCALE
 
-    pairs = np.bincount(terms, minlength=len(held)) * held
-    common = np.flatnonzero(pairs > _DENSE_PAIR_SHARE * height * width)
-    common = common[np.argsort(-pairs[common])][: _MAX_DENSE_WEIGHTS // (height + width)]
-    column = np.full(len(held), -1)
-    column[common] = np.arange(len(common))
-    left = _dense_part(height, len(common), rows, column[terms], weights)
-    right = _dense_part(width, len(common), holders, np.repeat(column, held), held_weights).T.copy()
+    common = np.bincount(terms, minlength=len(held)) * held > _DENSE_PAIR_SHARE * height * width
+    column = np.where(common, np.cumsum(common) - 1, -1)
+    left = _dense_part(height, common.sum(), rows, column[terms], weights)
+    right = _dense_part(width, common.sum(), holders, np.repeat(column, held), held_weights).T.copy()
+    rows, weights, begins, counts = (values[~common[terms]] for values in (rows, weights, starts[terms], held[terms]))
 
-    rare = column[terms] < 0
-    rows, terms, weights = rows[rare], terms[rare], weights[rare]
     step = max(1, _CHUNK_SCORES // width)
     for first in range(0, height, step):
-        scores = left[first : first + step] @ right if len(common) else np.zeros((min(step, height - first), width))
-        elements = np.arange(*np.searchsorted(rows, [first, first + step]))
-        for part in np.array_split(elements, 1 + held[terms[elements]].sum() // _CHUNK_PRODUCTS):
-            counts = held[terms[part]]
-            postings = np.arange(counts.sum()) + np.repeat(starts[terms[part]] + counts - np.cumsum(counts), counts)
-            targets = np.repeat((rows[part] - first) * width, counts) + holders[postings]
-            np.add.at(scores.reshape(-1), targets, np.repeat(weights[part], counts) * held_weights[postings])
-        scores += 0.5
-        yield first, np.floor(scores, out=scores)
-
-
-def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's ``k`` highest scores, which are overwritten with -1."""
-    rows = np.arange(len(scores))
-    shape = (len(scores), min(k, scores.shape[1]))
-    columns, values = np.empty(shape, np.int64), np.empty(shape)
-    for place in range(shape[1]):
-        columns[:, place] = best = scores.argmax(axis=1)
-        values[:, place] = scores[rows, best]
-        scores[rows, best] = -1
-    return columns, values
+        scores = left[first : first + step] @ right if len(right) else np.zeros((min(step, height - first), width))
+        asked = np.arange(*np.searchsorted(rows, [first, first + step]))
+        long, short = asked[counts[asked] >= _LONG_POSTING_LIST], asked[counts[asked] < _LONG_POSTING_LIST]
+        for row, weight, begin, count in zip(*(values[long].tolist() for values in (rows, weights, begins, counts))):
+            np.add.at(scores[row - first], holders[begin : begin + count], weight * held_weights[begin : begin + count])
+        for part in np.array_split(short, 1 + len(short) // _SHORT_LISTS_AT_ONCE):
+            sizes = counts[part]
+            postings = np.arange(sizes.sum()) + np.repeat(begins[part] + sizes - np.cumsum(sizes), sizes)
+            targets = np.repeat((rows[part] - first) * width, sizes) + holders[postings]
+            np.add.at(scores.reshape(-1), targets, np.repeat(weights[part], sizes) * held_weights[postings])
+        yield first, scores
+
+
+def _reaching(scores: np.ndarray, floor: float | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and rounded value of every score that rounds to the whole number ``floor`` or more."""
+    places = np.flatnonzero(scores >= floor - 0.5)
+    rows = places // scores.shape[1]
+    return rows, places - rows * scores.shape[1], np.floor(scores.reshape(-1)[places] + 0.5).astype(np.int64)
+
+
+def _reached_by_k(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a rounded score that its ``k`` best reach. Looking at the peaks of a few blocks avoids a full sort."""
+    blocks = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * k)))
+    peaks = np.sort(np.maximum.reduceat(scores, blocks, axis=1), axis=1)
+    return np.floor(peaks[:, -min(k, len(blocks)), None] + 0.5)
+
+
+def _places(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Each element's zero-based place within its row by ascending ``order``, ties in the given sequence."""
+    places = np.empty_like(rows)
+    places[np.lexsort((order, rows))] = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return places
 
 
 def _same_owner_codes(queries: pa.Table, index: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -114,17 +122,17 @@ def best_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns
     for first, scores in _cosines(queries, index):
         if owners:
             scores[owners[0][first : first + len(scores), None] == owners[1]] = 0
-        columns, values = _take_best(scores, k)
-        entries = copies[columns]
-        last = np.where(values[:, -1:] > 0, values[:, -1:], np.nan)
-        tied_rows, tied_columns = np.divmod(np.flatnonzero(scores == last), len(ids))
-        np.add.at(entries[:, -1], tied_rows, copies[tied_columns])
-        found = np.nonzero(values > 0)
+        rows, columns, values = _reaching(scores, np.maximum(_reached_by_k(scores, k), 1))
+        places, entries = _places(rows, -values), copies[columns]
+        last, beyond = np.flatnonzero(places == k - 1), np.flatnonzero(places >= k)
+        cut_by = last[np.searchsorted(rows[last], rows[beyond])]
+        np.add.at(entries, cut_by, entries[beyond] * (values[beyond] == values[cut_by]))
+        kept = places < k
         yield {
-            "query": first + found[0],
-            "neighbor_id": ids[columns[found]],
-            "score": values[found] / SCALE,
-            "entries": entries[found],
+            "query": first + rows[kept],
+            "neighbor_id": ids[columns[kept]],
+            "score": values[kept] / SCALE,
+            "entries": entries[kept],
         }
 
 
@@ -132,41 +140,39 @@ def gated_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Column
     """Of the rows whose tag score is above the query's ``threshold``, the ``k`` best by text, zeros included."""
     ids, thresholds = index["internal_id"].to_numpy(), np.rint(queries["threshold"].to_numpy() * SCALE)
     for (first, tags), (_, texts) in zip(_cosines(queries, index), _cosines(queries, index, "text_")):
-        np.copyto(texts, -1, where=tags <= thresholds[first : first + len(tags), None])
-        columns, values = _take_best(texts, k)
-        found = np.nonzero(values >= 0)
+        # Text scores are raised by one, which leaves 0 for the rows that don't pass.
+        texts += 1
+        texts *= tags >= thresholds[first : first + len(tags), None] + 0.5
+        rows, columns, values = _reaching(texts, np.maximum(_reached_by_k(texts, k), 1))
+        kept = _places(rows, -values) < k
         yield {
-            "query": first + found[0],
-            "neighbor_id": ids[columns[found]],
-            "text_score": values[found] / SCALE,
-            "tag_score": tags[found[0], columns[found]] / SCALE,
+            "query": first + rows[kept],
+            "neighbor_id": ids[columns[kept]],
+            "text_score": (values[kept] - 1) / SCALE,
+            "tag_score": np.floor(tags[rows[kept], columns[kept]] + 0.5) / SCALE,
         }
 
 
 def strong_pairs(queries: pa.Table, index: pa.Table, min_score: float) -> Iterator[Columns]:
     """The index rows with a higher id than the query that score at least ``min_score``."""
-    asking, ids, copies = (column.to_numpy() for column in (queries["internal_id"], index["internal_id"], index["copies"]))
+    asking, ids, copies = queries["internal_id"].to_numpy(), index["internal_id"].to_numpy(), index["copies"].to_numpy()
     for first, scores in _cosines(queries, index):
-        rows, columns = np.divmod(np.flatnonzero(scores >= np.rint(min_score * SCALE)), len(ids))
-        ascending = asking[first + rows] < ids[columns]
-        rows, columns = rows[ascending], columns[ascending]
+        rows, columns, values = _reaching(scores, np.rint(min_score * SCALE))
+        kept = asking[first + rows] < ids[columns]
         yield {
-            "query": first + rows,
-            "neighbor_id": ids[columns],
-            "score": scores[rows, columns] / SCALE,
-            "entries": copies[columns],
+            "query": first + rows[kept],
+            "neighbor_id": ids[columns[kept]],
+            "score": values[kept] / SCALE,
+            "entries": copies[columns[kept]],
         }
 
 
 def _positive_descending(scores: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys, ``(row + 1) * SCALE - score``, of all positive scores, and the entries each stands for."""
-    height, width = scores.shape
-    positive = scores > 0
-    rows, places = np.repeat(np.arange(height), np.count_nonzero(positive, axis=1)), np.flatnonzero(positive)
-    keys = (rows + 1) * SCALE - scores.reshape(-1)[places].astype(np.int64)
-    bits = width.bit_length()
-    packed = np.sort(keys << bits | places - rows * width)
-    return packed >> bits, copies[packed & (1 << bits) - 1]
+    rows, columns, values = _reaching(scores, 1)
+    bits = len(copies).bit_length()
+    packed = np.sort((((rows + 1) * SCALE - values) << bits) | columns)
+    return packed >> bits, copies[packed & ((1 << bits) - 1)]
 
 
 def ranked_scores(queries: pa.Table, index: pa.Table, ranks: Sequence[int]) -> Iterator[Columns]:
@@ -214,15 +220,15 @@ def nearest_points(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Colum
     """Each query's ``k`` nearest rows by the Euclidean distance between their dense ``point`` arrays."""
     ids = index["internal_id"].to_numpy()
     asking, held = as_matrix(queries["point"]), as_matrix(index["point"])
-    squares = (held**2).sum(axis=1)
-    last, step = min(k, len(ids)) - 1, max(1, _CHUNK_SCORES // len(ids))
+    squares, doubled = (held**2).sum(axis=1) * SCALE, held.T * (2 * SCALE)
+    step = max(1, _CHUNK_SCORES // len(ids))
     for first in range(0, len(asking), step):
         # The matrix product is fast but loses digits, so it only shortlists; distances come from differences.
-        rough = squares - 2 * asking[first : first + step] @ held.T
-        rows, columns = np.nonzero(rough <= np.partition(rough, last, axis=1)[:, last, None] + 1e-7)
+        closeness = asking[first : first + step] @ doubled
+        closeness -= squares
+        rows, columns, _ = _reaching(closeness, _reached_by_k(closeness, k) - 100)
         distances = np.floor(np.linalg.norm(asking[first + rows] - held[columns], axis=1) * SCALE + 0.5)
-        order = np.lexsort((columns, distances, rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        kept = _places(rows, distances) < k
         yield {"query": first + rows[kept], "neighbor_id": ids[columns[kept]], "distance": distances[kept] / SCALE}
 
 

@@ -22,7 +22,7 @@ from entrylens.operators.skew import CountedTable, parallelism
 # The kernels travel with their tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernels)
 
-CELL = ("pool", "cell")
+CELL = ("cell", "pool")
 _TILE = (*CELL, "lane", "shard")
 # Below this many pairs times weights per vector, another task costs more than it saves.
 _WORK_PER_TASK = 100_000_000
@@ -64,7 +64,7 @@ class Reducer:
     labels: Sequence[str]
 
 
-def _reduce(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks: int) -> DataFrame:
+def _reduce(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks: int, tile_number: str) -> DataFrame:
     rows = queries.selectExpr("*", "true AS is_query").unionByName(
         index.selectExpr("*", "false AS is_query"), allowMissingColumns=True
     )
@@ -74,8 +74,9 @@ def _reduce(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks: int)
     # The task count is explicit because adaptive execution would size tasks by their bytes, not their work.
     return (
         rows.drop("field", "dfs", "lanes", "shards")
-        .repartition(tasks, *_TILE)
-        .groupBy(*_TILE)
+        .selectExpr("*", f"CAST(pmod({tile_number}, {tasks}) AS int) AS task")
+        .repartitionById(tasks, "task")
+        .groupBy(*_TILE, "task")
         .applyInArrow(lambda tile: run_tile(tile, kernel, labels), schema)
     )
 
@@ -100,7 +101,7 @@ def scan_pools(queries: Vectors, index: Vectors, reducer: Reducer, shards: int |
     lanes = max(shard_count(queries), ceil(max(useful_tasks, pairs / settings.TILE_PAIRS.of(spark)) / shards))
     split = ("*", "0L AS cell", f"{lanes}L AS lanes", f"{shards}L AS shards")
     asking, held = _query_tiles(queries.frame.selectExpr(*split)), _index_tiles(index.frame.selectExpr(*split))
-    return _reduce(asking, held, reducer, tasks=4 * lanes * shards)
+    return _reduce(asking, held, reducer, lanes * shards, f"lane * {shards} + shard")
 
 
 def scan_cells(queries: Vectors, index: Vectors, reducer: Reducer, probe_rows: int | None = None) -> DataFrame:
@@ -129,4 +130,4 @@ def scan_cells(queries: Vectors, index: Vectors, reducer: Reducer, probe_rows: i
     asking, holding = (splits.attach_to(side.frame, CELL, ["internal_id"], "inner") for side in (queries, index))
     shard = ["pmod(xxhash64(bag, cell), shards)"] if probe_rows else []
     tasks = max(2 * parallelism(spark), ceil(measures["full_tiles"] or 0))
-    return _reduce(_query_tiles(asking, *shard), _index_tiles(holding, *shard), reducer, tasks)
+    return _reduce(_query_tiles(asking, *shard), _index_tiles(holding, *shard), reducer, tasks, f"hash({', '.join(_TILE)})")

@@ -12,6 +12,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates several hundred classes, and most of them again in its later stages.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Both features slow down every plan, and a single-user batch application needs neither.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -13,7 +13,7 @@ FILE_TALLIES = query(
 
 PROFILES_WITH_ROW_COUNTS = query(
     PROFILES,
-    "scorings AS (SELECT internal_id, count(*) AS score_rows FROM emotion_scores JOIN owners USING (uuid) GROUP BY ALL)",
+    "scorings AS (SELECT owners.internal_id, count(*) AS score_rows FROM emotion_scores JOIN owners USING (uuid) GROUP BY ALL)",
     f"SELECT internal_id, score_rows, {PROFILE_COLUMNS} FROM scorings JOIN wide_profiles USING (internal_id)",
 )
 

@@ -39,3 +39,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())], bool)
         first = np.flatnonzero(~same)[:3]
         assert same.all(), f"{field.name}: {actual.take(first).to_pylist()} != {expected.take(first).to_pylist()}"
+
+
+def sql_rows(folder: str | Path, sql: str, **results: DataFrame) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(folder, sql, **results).to_pylist()]
