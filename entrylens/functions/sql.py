@@ -24,6 +24,14 @@ def text_list(values: Iterable[str]) -> str:
     return ", ".join(map(text_literal, values))
 
 
+def text_array(values: Iterable[str | None]) -> str:
+    return f"CAST(array({', '.join('NULL' if v is None else text_literal(v) for v in values)}) AS array<string>)"
+
+
+def double_array(values: Iterable[float | None]) -> str:
+    return f"CAST(array({', '.join('NULL' if v is None else double_literal(v) for v in values)}) AS array<double>)"
+
+
 def expressions(*sql: str) -> list[Column]:
     """Columns from SQL text, for the DataFrame methods that take none themselves."""
     return [F.expr(text) for text in sql]

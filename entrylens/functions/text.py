@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -17,13 +18,23 @@ CALENDAR_WORDS = (
 ).split()
 
 # Editors' markup: link brackets and the two-character escapes \r, \t and \n. The pipe separates tags.
-TAG_MARKUP = r"\[\[|\]\]|\\[rtn]"
-MARKUP = rf"\||{TAG_MARKUP}"
+_TAG_MARKS = ("[[", "]]", "\\r", "\\t", "\\n")
 
-# Matching ignores markup, single brackets and calendar words. The lookahead spares most characters the
-# trial of every alternative.
-_INITIALS = "".join(sorted({word[0] for word in CALENDAR_WORDS}))
-TRANSCRIPT_NOISE = rf"(?=[{_INITIALS}|\[\]\\])(?:{MARKUP}|[\[\]]|{'|'.join(CALENDAR_WORDS)})"
+
+def _any_of(*literals: str) -> str:
+    """A pattern for the first of ``literals`` that fits.
+
+    It starts with the class of their first characters, which Java scans for several times faster than it tries a
+    list of alternatives at every position.
+    """
+    initials = re.escape("".join(sorted({literal[0] for literal in literals})))
+    endings = "|".join(f"(?<={re.escape(literal[0])}){re.escape(literal[1:])}" for literal in literals)
+    return f"[{initials}](?:{endings})"
+
+
+TAG_MARKUP = _any_of(*_TAG_MARKS)
+MARKUP = _any_of("|", *_TAG_MARKS)
+TRANSCRIPT_NOISE = _any_of("|", *_TAG_MARKS, "[", "]", *CALENDAR_WORDS)
 
 # A word is a run of two or more letters, numbers or underscores in any script.
 WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_]+"

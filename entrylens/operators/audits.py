@@ -11,7 +11,7 @@ from entrylens.functions import lists as slots
 from entrylens.functions.sql import expressions
 from entrylens.operators.cards import per_facet
 from entrylens.operators.recommender import KEY
-from entrylens.operators.skew import CountedTable, lookup
+from entrylens.operators.skew import MeasuredTable, lookup
 from entrylens.operators.stored_lists import with_unknown_ids
 from entrylens.sources.schemas import FIELDS, source_column
 
@@ -50,7 +50,7 @@ def uuid_links(entry_rows: DataFrame, scores: DataFrame) -> DataFrame:
     return owners.join(scored, "uuid", "full").fillna(0, ["entry_count", "score_rows"]).selectExpr("*", status)
 
 
-def list_problems(lists: DataFrame, entry_ids: CountedTable) -> DataFrame:
+def list_problems(lists: DataFrame, entry_ids: MeasuredTable) -> DataFrame:
     """Every problem of every stored list, and a ``missing_row`` for each entry and facet without one."""
     marked = with_unknown_ids(lists, entry_ids).selectExpr("*", f"array_compact({slots.LISTED}) AS listed")
     conditions = {

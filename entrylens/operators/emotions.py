@@ -5,14 +5,14 @@ Scores stay in one wide row per entry until the output, which shuffles far less
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.checkpoints import materialize_measured
-from entrylens.functions.sql import double_literal, expressions, identifier, text_list, text_literal
+from entrylens.functions.sql import double_array, double_literal, expressions, identifier, text_array, text_list
 
 # The categories in chart order, each with its column in a wide profile, and those that are drawn smaller.
 CATEGORY_COLUMNS = {
@@ -45,10 +45,10 @@ class Range:
         """Averaging equal numbers can change their last digit; that doesn't make a constant column vary."""
         return self.low is not None and self.high - self.low > 1e-14 * max(abs(self.low), abs(self.high))
 
-    def scaled(self, value: str, constant: str) -> str:
-        """SQL that maps ``value`` to the range from 0 to 1, or to ``constant`` if there is no range."""
+    def scaled(self, value: str) -> str:
+        """SQL that maps ``value`` to the range from 0 to 1, or to 0 if there is no range."""
         if not self.varies:
-            return f"if({value} IS NULL, NULL, CAST({constant} AS double))"
+            return f"if({value} IS NULL, NULL, 0D)"
         return f"(({value} - {double_literal(self.low)}) / {double_literal(self.high - self.low)})"
 
 
@@ -62,20 +62,21 @@ def emotion_names(scores: DataFrame) -> list[str]:
     return [name for name in scores.columns if name != "uuid"]
 
 
-def _usable(emotion: str) -> str:
+def _usable(score: str) -> str:
     """A score, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return f"if(abs({identifier(emotion)}) < double('inf'), {identifier(emotion)}, NULL)"
-
-
-def long_scores(scores: DataFrame, even_if_empty: bool = False) -> DataFrame:
-    """``uuid``, ``emotion`` and ``score`` for every cell of the scorer's table.
-
-    ``even_if_empty`` adds a row of nulls, so that a summary per emotion misses none in a table without rows.
-    """
-    if even_if_empty:
-        scores = scores.unionByName(scores.sparkSession.sql("SELECT NULL AS uuid"), allowMissingColumns=True)
-    cells = ", ".join(f"struct({text_literal(name)}, {_usable(name)})" for name in emotion_names(scores))
-    return scores.selectExpr("uuid", f"inline(array({cells})) AS (emotion, score)")
+    return f"if(abs({score}) < double('inf'), {score}, NULL)"
+
+
+def long_scores(scores: DataFrame, mapped: Mapping[str, str] | None = None) -> DataFrame:
+    """``uuid``, ``emotion`` and ``score`` for every cell of the scorer's table, with its ``mapped`` ``category``."""
+    names = emotion_names(scores)
+    cells = scores.selectExpr("uuid", f"posexplode(array({', '.join(map(identifier, names))})) AS (place, cell)")
+    return cells.selectExpr(
+        "uuid",
+        f"{text_array(names)}[place] AS emotion",
+        f"{_usable('cell')} AS score",
+        f"{text_array(map((mapped or {}).get, names))}[place] AS category",
+    )
 
 
 def _add_up(rows: DataFrame, score_rows: str, sums: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -126,58 +127,66 @@ class EntryScores:
         frame, ranges = _with_ranges(linked, [f"raw[{i}]" for i in range(len(emotions))])
         return cls(frame, emotions, ranges)
 
-    def _scaled(self) -> dict[str, str]:
-        return {name: self.ranges[i].scaled(f"raw[{i}]", "NULL") for i, name in enumerate(self.emotions)}
+    def _scaled(self, place: str) -> str:
+        """SQL for the score at a place of ``raw``, scaled across all entries; null for a constant emotion."""
+        lows = double_array(extremes.low for extremes in self.ranges)
+        spans = double_array(extremes.high - extremes.low if extremes.varies else None for extremes in self.ranges)
+        return f"(raw[{place}] - {lows}[{place}]) / {spans}[{place}]"
 
-    def _scaled_by_category(self, categories: DataFrame) -> dict[str, dict[str, str]]:
-        mapped, scaled = category_of(categories, self.emotions), self._scaled()
-        return {kind: {name: scaled[name] for name in sorted(mapped) if mapped[name] == kind} for kind in CATEGORIES}
+    def _places(self, categories: DataFrame) -> list[list[int]]:
+        """Per category, the places in ``raw`` of its emotions that vary, in the order of their names."""
+        mapped = category_of(categories, self.emotions)
+        varying = sorted((name, place) for place, name in enumerate(self.emotions) if self.ranges[place].varies)
+        return [[place for name, place in varying if mapped.get(name) == category] for category in CATEGORIES]
 
     def normalized(self) -> DataFrame:
-        """A row per entry and ``emotion``, with its ``raw_score`` and its ``scaled_score`` across all entries."""
-        cells = (f"struct({text_literal(name)}, raw[{i}], {scaled})" for i, (name, scaled) in enumerate(self._scaled().items()))
-        return self.frame.selectExpr("internal_id", f"inline(array({', '.join(cells)})) AS (emotion, raw_score, scaled_score)")
+        """A row per entry and ``emotion``, with its ``raw_score`` and its ``scaled_score``."""
+        return self.frame.selectExpr("*", "posexplode(raw) AS (place, raw_score)").selectExpr(
+            "internal_id",
+            f"{text_array(self.emotions)}[place] AS emotion",
+            "raw_score",
+            f"{self._scaled('place')} AS scaled_score",
+        )
 
     def category_means(self, categories: DataFrame) -> DataFrame:
         """A row per entry and ``category``: how many scaled scores it has, their mean, and the strongest emotion."""
         groups = ", ".join(
-            f"struct({text_literal(kind)}, CAST(array({text_list(members)}) AS array<string>),"
-            f" CAST(array({', '.join(members.values())}) AS array<double>), {_count(members)}, {_mean(members)})"
-            for kind, members in self._scaled_by_category(categories).items()
+            f"struct('{category}', CAST(array({', '.join(map(str, places))}) AS array<int>))"
+            for category, places in zip(CATEGORIES, self._places(categories))
         )
+        strongest = "get(places, CAST(array_position(compared, array_max(compared)) AS int) - 1)"
         return (
-            self.frame.selectExpr("internal_id", f"inline(array({groups})) AS (category, names, scores, emotion_count, mean_score)")
-            .selectExpr("*", "transform(scores, score -> floor(score * 1e9 + 0.5D)) AS compared")
+            self.frame.selectExpr("*", f"inline(array({groups})) AS (category, places)")
+            .selectExpr("*", f"transform(places, place -> {self._scaled('place')}) AS scores")
+            .selectExpr(
+                "*",
+                "transform(scores, score -> floor(score * 1e9 + 0.5D)) AS compared",
+                "array_compact(scores) AS present",
+            )
             .selectExpr(
                 "internal_id",
                 "category",
-                "emotion_count",
-                "mean_score",
-                "get(names, CAST(array_position(compared, array_max(compared)) AS int) - 1) AS top_emotion",
+                "size(present) AS emotion_count",
+                "try_divide(aggregate(present, 0D, (total, score) -> total + score), size(present)) AS mean_score",
+                f"{text_array(self.emotions)}[{strongest}] AS top_emotion",
             )
         )
 
+    def _mean(self, places: Sequence[int]) -> str:
+        total = " + ".join(["0D", *(f"coalesce({self.ranges[i].scaled(f'raw[{i}]')}, 0)" for i in places)])
+        return f"try_divide({total}, {' + '.join(['0D', *(f'double(raw[{i}] IS NOT NULL)' for i in places)])})"
+
     def profiles(self, categories: DataFrame) -> DataFrame:
         """Wide profiles: ``internal_id``, ``score_rows`` and a column per category, scaled across all entries."""
-        members = self._scaled_by_category(categories)
-        means = (f"{_mean(members[kind])} AS {column}" for kind, column in CATEGORY_COLUMNS.items())
+        means = (f"{self._mean(places)} AS {name}" for name, places in zip(PROFILE_COLUMNS, self._places(categories)))
         frame, ranges = _with_ranges(self.frame.selectExpr("internal_id", "score_rows", *means), PROFILE_COLUMNS)
         values = (
-            f"{extremes.scaled(column, '0')} * {double_literal(CATEGORY_WEIGHTS.get(kind, 1))} AS {column}"
-            for (kind, column), extremes in zip(CATEGORY_COLUMNS.items(), ranges)
+            f"{extremes.scaled(column)} * {double_literal(CATEGORY_WEIGHTS.get(category, 1))} AS {column}"
+            for (category, column), extremes in zip(CATEGORY_COLUMNS.items(), ranges)
         )
         return frame.selectExpr("internal_id", "score_rows", *values)
 
 
-def _count(scores: dict[str, str]) -> str:
-    return " + ".join(["0", *(f"CAST({score} IS NOT NULL AS int)" for score in scores.values())])
-
-
-def _mean(scores: dict[str, str]) -> str:
-    total = " + ".join(["0D", *(f"coalesce({score}, 0)" for score in scores.values())])
-    return f"try_divide({total}, {_count(scores)})"
-
-
 def long_profiles(profiles: DataFrame, *keys: str) -> DataFrame:
     """Eight rows per wide profile: its ``keys``, ``category``, ``position`` from 1 and ``value``."""
     cells = ", ".join(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from entrylens.checkpoints import materialize, materialize_measured
 from entrylens.functions.sql import double_literal, expressions
-from entrylens.operators.skew import CountedTable
+from entrylens.operators.skew import MeasuredTable, top_per_group
 
 _LAYERS_PER_CHECKPOINT = 16
 
@@ -25,7 +25,7 @@ def _with_targets(entry_ids: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def with_group_size(members: DataFrame, member: str, group: str, size: str) -> DataFrame:
-    sizes = CountedTable.of(members.groupBy(group).agg(F.expr(f"count(1) AS {size}")))
+    sizes = MeasuredTable.of(members.groupBy(group).agg(F.expr(f"count(1) AS {size}")))
     return sizes.attach_to(members, [group], [member]).select(member, group, size)
 
 
@@ -41,23 +41,23 @@ def connected_groups(entry_ids: DataFrame, pairs: DataFrame) -> DataFrame:
     Each step merges every node into whichever of itself and its neighbors has the least hash. That shrinks any
     graph by a constant share (Bögeholz et al., ICDE 2020), so even a long chain takes logarithmically many steps.
     """
-    edges, merges = CountedTable.of(pairs), []
-    while edges.size:
+    edges, merges = MeasuredTable.of(pairs), []
+    while edges.rows:
         around = edges.frame.selectExpr("stack(4, low, low, low, high, high, low, high, high) AS (node, near)")
         choice = F.expr(f"min_by(near, xxhash64({len(merges)}, near)) AS merged")
-        merges.append(CountedTable.of(around.groupBy("node").agg(choice)))
+        merges.append(MeasuredTable.of(around.groupBy("node").agg(choice)))
         moved = merges[-1].select("node AS low", "merged AS one").attach_to(edges.frame, ["low"], ["high"])
         moved = merges[-1].select("node AS high", "merged AS other").attach_to(moved, ["high"], ["low"])
         remaining = moved.where("one != other").selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
-        edges = CountedTable.of(remaining.distinct())
+        edges = MeasuredTable.of(remaining.distinct())
 
     # Undo the merges, last first. A group is known by the step and the node in which it ended.
-    roots = CountedTable(entry_ids.limit(0).selectExpr("internal_id AS node", "0 AS step", "internal_id AS root"), 0)
+    roots = MeasuredTable.empty(pairs.sparkSession, node="int64", step="int32", root="int64")
     for step, merge in reversed(list(enumerate(merges))):
         traced = roots.select("node AS merged", "step", "root").attach_to(merge.frame, ["merged"], ["node"])
-        roots = CountedTable.of(traced.selectExpr("node", f"coalesce(step, {step}) AS step", "coalesce(root, merged) AS root"))
+        roots = MeasuredTable.of(traced.selectExpr("node", f"coalesce(step, {step}) AS step", "coalesce(root, merged) AS root"))
     groups = roots.frame.groupBy("step", "root").agg(*expressions("min(node) AS group_id", "count(1) AS group_size"))
-    members = CountedTable.of(groups).attach_to(roots.frame, ["step", "root"], ["node"])
+    members = MeasuredTable.of(groups).attach_to(roots.frame, ["step", "root"], ["node"])
     return entry_ids.join(members.withColumnRenamed("node", "internal_id"), "internal_id", "left").selectExpr(
         "internal_id", "coalesce(group_id, internal_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
@@ -68,16 +68,17 @@ def pagerank(entry_ids: DataFrame, links: DataFrame, iterations: int = 20, dampi
     nodes, measures = materialize_measured(_with_targets(entry_ids, links))
     size, follow = max(measures["rows"], 1), double_literal(damping)
     # An entry's value is what it received over links plus the share that every entry gets.
-    received, everyone = nodes.limit(0).selectExpr("internal_id", "0D AS inflow", "0L AS in_links"), 1 / size
+    received = MeasuredTable.empty(links.sparkSession, internal_id="int64", inflow="double", in_links="int64")
+    everyone = 1 / size
     for _ in range(iterations):
         share = f"(coalesce(inflow, 0) + {double_literal(everyone)}) / size(targets) AS share"
-        sent = nodes.join(received, "internal_id", "left").selectExpr("explode(targets) AS internal_id", share)
-        received, measures = materialize_measured(
+        sent = received.attach_to(nodes, ["internal_id"]).selectExpr("explode(targets) AS internal_id", share)
+        received = MeasuredTable.of(
             sent.groupBy("internal_id").agg(*expressions(f"{follow} * sum(share) AS inflow", "count(1) AS in_links")),
             passed_on="coalesce(sum(inflow), 0)",
         )
-        everyone = (1 - measures["passed_on"]) / size
-    return nodes.join(received, "internal_id", "left").selectExpr(
+        everyone = (1 - received.measures["passed_on"]) / size
+    return received.attach_to(nodes, ["internal_id"]).selectExpr(
         "internal_id",
         f"coalesce(inflow, 0) + {double_literal(everyone)} AS centrality",
         "coalesce(in_links, 0) AS in_links",
@@ -113,16 +114,17 @@ def propagate_labels(persons: DataFrame, companions: DataFrame, iterations: int
     """
     own_votes = companions.select("person").distinct().selectExpr("person", "person AS companion", "1L AS weight")
     voters = materialize(companions.unionByName(own_votes))
-    labels = voters.where("person = companion").selectExpr("person", "person AS label")
+    labels = MeasuredTable.of(voters.where("person = companion").selectExpr("person", "person AS label"))
     for _ in range(iterations):
         votes = (
-            voters.join(labels.selectExpr("person AS companion", "label"), "companion")
+            labels.select("person AS companion", "label")
+            .attach_to(voters, ["companion"], how="inner")
             .repartition("person")
             .groupBy("person", "label")
-            .agg(*expressions("-sum(weight) AS order", "bool_or(person = companion) AS is_same"))
+            .agg(*expressions("sum(weight) AS votes", "bool_or(person = companion) AS is_same"))
         )
-        winners = votes.groupBy("person").agg(F.expr("min(struct(order, label, is_same)) AS winner"))
-        labels, measures = materialize_measured(winners.select("person", "winner.*"), unchanged="count_if(is_same)")
-        if measures["unchanged"] == measures["rows"]:
+        winners = top_per_group(votes, ["person"], "votes DESC, label", 1, "place")
+        labels = MeasuredTable.of(winners, changed="count_if(NOT is_same)")
+        if not labels.measures["changed"]:
             break
-    return persons.join(labels, "person", "left").selectExpr("person", "coalesce(label, person) AS label")
+    return labels.attach_to(persons, ["person"]).selectExpr("person", "coalesce(label, person) AS label")

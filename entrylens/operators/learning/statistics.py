@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from entrylens.functions.sql import double_literal, expressions, text_list
+from entrylens.functions.sql import expressions, text_array
 from entrylens.operators.emotions import EntryScores, category_of
 from entrylens.operators.learning.matrices import pairwise_moments
 
@@ -54,25 +54,24 @@ def emotion_correlations(scores: EntryScores, categories: DataFrame) -> DataFram
     order = sorted(range(len(scores.emotions)), key=scores.emotions.__getitem__)
     names, mapped = [scores.emotions[i] for i in order], category_of(categories, scores.emotions)
     # Scaling changes no correlation, and keeps the sums of squares well conditioned.
-    point = ", ".join(scores.ranges[i].scaled(f"raw[{i}]", "0") for i in order)
+    point = ", ".join(scores.ranges[i].scaled(f"raw[{i}]") for i in order)
     # The row of nulls counts for nothing, but gives every pair its row even if no entry is scored.
     nothing = scores.frame.sparkSession.range(1, numPartitions=1).selectExpr(f"array_repeat(double(NULL), {len(names)}) AS point")
     points = scores.frame.selectExpr(f"array({point}) AS point").unionByName(nothing)
     sums = expressions(*(f"sum({name}) AS {name}" for name in ("n", "sx", "sy", "sxx", "syy", "sxy")))
-    kinds = sorted(set(mapped.values()))
-    kind = f"array({', '.join(str(kinds.index(mapped[name])) if name in mapped else 'NULL' for name in names)})"
+    emotion, category = text_array(names), text_array(map(mapped.get, names))
     return (
         pairwise_moments(points, len(names))
         .groupBy(*expressions("CAST(x AS int) AS x", "CAST(y AS int) AS y"))
         .agg(*sums)
         .selectExpr("*", "n * sxx - sx * sx AS vx", "n * syy - sy * sy AS vy")
         .selectExpr(
-            f"array({text_list(names)})[x] AS left_emotion",
-            f"array({text_list(names)})[y] AS right_emotion",
+            f"{emotion}[x] AS left_emotion",
+            f"{emotion}[y] AS right_emotion",
             "CAST(n AS long) AS entry_count",
             "if(vx > 1e-12 * n * sxx AND vy > 1e-12 * n * syy,"
             " greatest(-1, least(1, (n * sxy - sx * sy) / sqrt(vx * vy))), NULL) AS correlation",
-            f"coalesce({kind}[x] = {kind}[y], false) AS same_category",
+            f"coalesce({category}[x] = {category}[y], false) AS same_category",
         )
     )
 

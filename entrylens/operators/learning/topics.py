@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from entrylens.checkpoints import materialize_measured
 from entrylens.functions.sql import double_literal, text_literal
-from entrylens.operators.skew import CountedTable, top_per_group
+from entrylens.operators.skew import MeasuredTable, top_per_group
 from entrylens.sources import versions
 
 _RULES_PER_TERM = 5
@@ -60,7 +60,7 @@ class TopicModel:
     def suggest(self, counts: DataFrame, suggestions: int) -> DataFrame:
         """Per row of transcript term counts, the likeliest topics. Each word is an independent witness."""
         words = counts.selectExpr("internal_id", "inline(arrays_zip(terms, tfs)) AS (term, tf)")
-        fired = CountedTable.of(self.rules).attach_to(words, ["term"], ["internal_id"], "inner").drop("term")
+        fired = MeasuredTable.of(self.rules).attach_to(words, ["term"], ["internal_id"], "inner").drop("term")
         for topic, evidence in self.defaults.take(suggestions):
             default = (f"{text_literal(topic)} AS topic", f"{double_literal(evidence)} AS evidence")
             fired = fired.unionByName(counts.selectExpr("internal_id", "1 AS tf", *default))

@@ -17,7 +17,7 @@ from entrylens.checkpoints import materialize
 from entrylens.functions import lists as slots
 from entrylens.operators.similarity import kernels, percentiles, routing, search, tiles
 from entrylens.operators.similarity.tiles import Reducer, Vectors
-from entrylens.operators.skew import CountedTable, top_per_group
+from entrylens.operators.skew import MeasuredTable, top_per_group
 from entrylens.operators.tfidf import Corpus
 from entrylens.sources.schemas import FACETS, SLOTS, TRANSCRIPT
 
@@ -60,7 +60,7 @@ def padded(ranked: DataFrame, members: DataFrame) -> DataFrame:
     lowest = top_per_group(members.select(*KEY), ["facet"], "internal_id", LIST_LENGTH, "place")
     fillers = lowest.groupBy("facet").agg(F.expr("sort_array(collect_list(internal_id)) AS fillers"))
     return (
-        CountedTable.of(fillers)
+        MeasuredTable.of(fillers)
         .attach_to(ranked, ["facet"], ["internal_id"])
         .selectExpr("*", "array_union(matches.neighbor_id, fillers) AS ids")
         .selectExpr(*ranked.columns, *slots.as_slots("ids"))
@@ -79,7 +79,7 @@ def tag_lists(corpus: Corpus, options: Options) -> DataFrame:
 
 def dud_transcripts(duds: DataFrame, corpus: Corpus) -> DataFrame:
     """The transcript term counts of ``duds``, with each facet's duds as a ``pool``."""
-    return corpus.of(TRANSCRIPT).join(duds.selectExpr("internal_id", "facet AS pool"), "internal_id")
+    return materialize(corpus.of(TRANSCRIPT).join(duds.selectExpr("internal_id", "facet AS pool"), "internal_id"))
 
 
 def with_text_fallback(lists: DataFrame, corpus: Corpus) -> DataFrame:
@@ -117,7 +117,7 @@ def find_duds(corpus: Corpus, options: Options = Options()) -> DataFrame:
     """
     rows = corpus.pools(*options.facets)
     rank = percentiles.cut_rank(corpus.entry_count, options.quantile)
-    crowded = CountedTable.of(percentiles.crowded_bags(corpus, options.facets, rank)).select("*", "true AS crowded")
+    crowded = MeasuredTable.of(percentiles.crowded_bags(corpus, options.facets, rank)).select("*", "true AS crowded")
     return crowded.attach_to(rows, search.BAG, ["internal_id"]).where("crowded OR size(terms) = 0").drop("crowded")
 
 
@@ -161,7 +161,7 @@ def survivors_by_text(corpus: Corpus, options: Options) -> DataFrame:
     queries = index.where("copy_rank = 1 AND survivor_count > 0")
     columns = "neighbor_id long, text_score double, tag_score double"
     reducer = Reducer(partial(kernels.gated_matches, k=k), columns, search.LABELS)
-    if routing.is_small(index, copies_per_vector=len(options.facets)):
+    if routing.is_small(index):
         found = tiles.scan_pools(queries, index, reducer)
     else:
         found = tiles.scan_cells(*routing.by_shared_terms(queries, index, "threshold"), reducer)

@@ -127,7 +127,7 @@ def crowded_bags(corpus: Corpus, fields: Sequence[str], rank: int) -> DataFrame:
 def bag_thresholds(corpus: Corpus, fields: Sequence[str], ranks: Sequence[int]) -> DataFrame:
     """Per bag with terms and per ``rank``: the exact ``threshold``, ``positive_count`` and ``survivor_count``."""
     bags = distinct_vectors(corpus, fields)
-    if tiles.shard_count(bags) == 1 and routing.is_small(bags, copies_per_vector=bags.mean_size):
+    if tiles.shard_count(bags) == 1 and routing.is_small_for_all_terms(bags):
         return _in_one_shard(bags, bags, ranks).selectExpr(*_RESULT)
     return _by_narrowing(bags, _first_brackets(corpus, fields, bags, sorted(set(ranks)))).selectExpr(*_RESULT)
 

@@ -21,11 +21,17 @@ from entrylens.operators.similarity import kernels
 from entrylens.operators.similarity.tiles import Vectors
 
 MOST_BANDS = 8
+_LONG_VECTOR = 32
 
 
-def is_small(index: Vectors, copies_per_vector: float = 1) -> bool:
-    """Whether scanning the whole index is cheaper than a routing that copies every vector so many times."""
-    return index.rows <= settings.UNROUTED_ROWS_PER_TERM.of(index.frame.sparkSession) * copies_per_vector
+def is_small(index: Vectors) -> bool:
+    """Whether scanning the whole index is cheaper than routing every vector to a few cells."""
+    return index.rows <= settings.UNROUTED_ROWS.of(index.frame.sparkSession)
+
+
+def is_small_for_all_terms(index: Vectors) -> bool:
+    """As ``is_small``, for a routing by all terms. Long vectors make many copies, and their low scores prune little."""
+    return index.rows <= settings.UNROUTED_ROWS.of(index.frame.sparkSession) * (20 if index.mean_size > _LONG_VECTOR else 3)
 
 
 def _shared_cell(key: str, cells: int) -> str:

@@ -76,7 +76,7 @@ def exact_matches(queries: Vectors, index: Vectors, k: int) -> DataFrame:
     known to reach; a complete one then visits only the terms that can reach that floor.
     """
     reducer = _best_of_tiles(k)
-    if routing.is_small(index, copies_per_vector=index.mean_size):
+    if routing.is_small_for_all_terms(index):
         return _merge_tiles(tiles.scan_pools(queries, index, reducer), k)
     floors = _likely_matches(queries, index, k, effort=1).selectExpr(*QUERY, f"get(matches, {k - 1}).score AS floor")
     floored = queries.having(queries.frame.join(floors, list(QUERY), "left"))

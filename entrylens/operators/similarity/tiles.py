@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from entrylens import settings
 from entrylens.checkpoints import materialize_measured
 from entrylens.functions.sql import expressions
 from entrylens.operators.similarity import kernels
-from entrylens.operators.skew import CountedTable, parallelism
+from entrylens.operators.skew import MeasuredTable, parallelism
 
 # The kernels travel with their tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernels)
@@ -96,9 +96,10 @@ def shard_count(index: Vectors) -> int:
 def scan_pools(queries: Vectors, index: Vectors, reducer: Reducer, shards: int | None = None) -> DataFrame:
     """Treat each pool as one cell. Callers check first that one of the two sides is of bounded size."""
     spark = index.frame.sparkSession
-    shards, pairs = shards or shard_count(index), queries.rows * index.rows
-    useful_tasks = min(parallelism(spark), ceil(pairs * index.mean_size / _WORK_PER_TASK))
-    lanes = max(shard_count(queries), ceil(max(useful_tasks, pairs / settings.TILE_PAIRS.of(spark)) / shards))
+    shards, pairs, cores = shards or shard_count(index), queries.rows * index.rows, parallelism(spark)
+    needed = max(shard_count(queries) * shards, ceil(pairs / settings.TILE_PAIRS.of(spark)))
+    whole_waves = ceil(needed / cores) * cores
+    lanes = ceil(max(needed, min(whole_waves, pairs * index.mean_size / _WORK_PER_TASK)) / shards)
     split = ("*", "0L AS cell", f"{lanes}L AS lanes", f"{shards}L AS shards")
     asking, held = _query_tiles(queries.frame.selectExpr(*split)), _index_tiles(index.frame.selectExpr(*split))
     return _reduce(asking, held, reducer, lanes * shards, f"lane * {shards} + shard")
@@ -111,23 +112,26 @@ def scan_cells(queries: Vectors, index: Vectors, reducer: Reducer, probe_rows: i
     Rows with the same ``bag`` then share their shard.
     """
     spark = index.frame.sparkSession
-    most_weights, most_pairs = settings.TILE_WEIGHTS.of(spark), settings.TILE_PAIRS.of(spark)
     asked, held = (
         side.frame.groupBy(*CELL).agg(*expressions(f"sum(1D) AS {name}_rows", f"sum({side.size}) AS {name}_weights"))
         for name, side in (("query", queries), ("index", index))
     )
-    probed_shards = f"ceil(index_rows / {probe_rows})" if probe_rows else "1"
-    visits = "1" if probe_rows else "shards"
-    tile_queries = f"query_weights * {visits} / shards / {most_weights}"
-    tile_pairs = f"query_rows * {visits} / shards * index_rows / shards / {most_pairs}"
-    cells, measures = materialize_measured(
-        asked.join(held, list(CELL))
-        .selectExpr("*", f"greatest(ceil(index_weights / {most_weights}), {probed_shards}) AS shards")
-        .selectExpr("*", f"ceil(greatest({tile_queries}, {tile_pairs})) AS lanes"),
-        full_tiles=f"sum(greatest((query_weights * {visits} + index_weights * lanes) / {most_weights}, {tile_pairs} * shards))",
+    met = f"least(index_rows, {probe_rows})" if probe_rows else "index_rows"
+    cells = MeasuredTable.of(
+        asked.join(held, list(CELL)),
+        pairs=f"coalesce(sum(query_rows * {met}), 0)",
+        weights="coalesce(sum(query_weights + index_weights), 0)",
     )
-    splits = CountedTable(cells.select(*CELL, "lanes", "shards"), measures["rows"])
+    # Tiles fall into tasks at random, so a task should get several for the load to even out.
+    total, tasks, most_weights = cells.measures, 4 * parallelism(spark), settings.TILE_WEIGHTS.of(spark)
+    fair_pairs = max(total["pairs"] / (2 * tasks), _WORK_PER_TASK / max(index.mean_size, 1))
+    most_pairs = min(fair_pairs, settings.TILE_PAIRS.of(spark))
+    shard_rows = probe_rows or f"{most_pairs} / least(query_rows, {sqrt(most_pairs)})"
+    shards = f"ceil(greatest(index_weights / {most_weights}, index_rows / ({shard_rows})))"
+    lanes = f"greatest(query_weights / {most_weights}, query_rows * index_rows / shards / {most_pairs})"
+    splits = cells.select("*", f"{shards} AS shards")
+    splits = splits.select(*CELL, f"ceil({lanes} / {'shards' if probe_rows else 1}) AS lanes", "shards")
     asking, holding = (splits.attach_to(side.frame, CELL, ["internal_id"], "inner") for side in (queries, index))
     shard = ["pmod(xxhash64(bag, cell), shards)"] if probe_rows else []
-    tasks = max(2 * parallelism(spark), ceil(measures["full_tiles"] or 0))
+    tasks = ceil(max(tasks, total["weights"] / most_weights, total["pairs"] / most_pairs / 2))
     return _reduce(_query_tiles(asking, *shard), _index_tiles(holding, *shard), reducer, tasks, f"hash({', '.join(_TILE)})")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,25 +90,49 @@ def lookup(
 
 
 @dataclass(frozen=True)
-class CountedTable:
-    """A materialized table of short rows, few per key, whose size decides how it is joined."""
+class MeasuredTable:
+    """A materialized table of scalar columns, with few rows per key, whose size decides how it is joined."""
 
     frame: DataFrame
-    size: int
+    measures: Mapping[str, Any]
 
     @classmethod
-    def of(cls, frame: DataFrame) -> CountedTable:
-        stored, measures = materialize_measured(frame)
-        return cls(stored, measures["rows"])
+    def of(cls, frame: DataFrame, **aggregates: str) -> MeasuredTable:
+        """Materialize ``frame``; ``measures`` gets its ``rows``, its ``bytes`` and the given SQL aggregates."""
+        texts = (f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind in ("string", "binary"))
+        row_bytes = " + ".join([f"{8 + 8 * len(frame.columns)}L", *texts])
+        return cls(*materialize_measured(frame, bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates))
 
-    def select(self, *sql: str) -> CountedTable:
-        return CountedTable(self.frame.selectExpr(*sql), self.size)
+    @classmethod
+    def from_arrow(cls, spark: SparkSession, table: pa.Table) -> MeasuredTable:
+        return cls(spark.createDataFrame(table), {"rows": table.num_rows, "bytes": table.nbytes})
+
+    @classmethod
+    def empty(cls, spark: SparkSession, **types: str) -> MeasuredTable:
+        """A table without rows; the columns' types are given by their Arrow names."""
+        return cls.from_arrow(spark, pa.schema(list(types.items())).empty_table())
+
+    @property
+    def rows(self) -> int:
+        return self.measures["rows"]
+
+    @property
+    def is_small(self) -> bool:
+        return self.measures["bytes"] <= settings.BROADCAST_BYTES.of(self.frame.sparkSession)
 
-    def attach_to(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left") -> DataFrame:
-        """Join ``rows`` to this table: by broadcast if it is small enough, else by ``lookup``."""
-        if self.size <= settings.BROADCAST_ROWS.of(rows.sparkSession):
+    def select(self, *sql: str) -> MeasuredTable:
+        return MeasuredTable(self.frame.selectExpr(*sql), self.measures)
+
+    def attach_to(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), how: str = "left"
+    ) -> DataFrame:
+        """Join ``rows`` to this table: by broadcast if it is small enough, else by ``lookup``.
+
+        Leave out ``spread_by`` if ``rows`` has few rows per key too, so that nothing needs salting.
+        """
+        if self.is_small:
             return rows.join(F.broadcast(self.frame), list(keys), how)
-        return lookup(rows, self.frame, keys, spread_by, how)
+        return lookup(rows, self.frame, keys, spread_by, how, most_per_key=None if spread_by else 1)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: str, k: int, rank: str) -> DataFrame:
@@ -120,14 +147,10 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: str, k: int, ran
 def number_rows(rows: DataFrame, key: str, number: str) -> DataFrame:
     """Number all rows from 0 in the order of a unique ``key``, without sorting them in a single task."""
     ranged = materialize(rows.repartitionByRange(key).selectExpr("*", "spark_partition_id() AS key_range"))
-    # One row per partition.
-    sizes = sorted(ranged.groupBy("key_range").count().collect())
-    starts, seen = [], 0
-    for key_range, size in sizes:
-        starts.append((key_range, seen))
-        seen += size
-    offsets = rows.sparkSession.createDataFrame(starts, "key_range int, range_start long")
+    # This has one row per partition.
+    sizes = ranged.groupBy("key_range").count().toArrow().sort_by("key_range")
+    offsets = rows.sparkSession.createDataFrame(sizes.append_column("range_end", pc.cumulative_sum(sizes["count"])))
     within = f"row_number() OVER (PARTITION BY key_range ORDER BY {key})"
     return ranged.join(F.broadcast(offsets), "key_range").selectExpr(
-        *rows.columns, f"range_start + {within} - 1 AS {number}"
+        *rows.columns, f"range_end - count + {within} - 1 AS {number}"
     )

@@ -7,15 +7,21 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entrylens import settings
 from entrylens.checkpoints import materialize, materialize_measured
 from entrylens.functions.sql import expressions
 from entrylens.functions.text import valid_date, whole_tags
-from entrylens.operators.skew import CountedTable
+from entrylens.operators.skew import MeasuredTable
 from entrylens.operators.tfidf import tag_tokens
 from entrylens.sources.schemas import FACETS
 
 TAG = ("facet", "tag")
 
+# Two people are companions if they share at least this many entries, and one in this many of the entries of each.
+_COMPANION_ENTRIES = 2
+_COMPANION_SHARE = 10
+_PAIR = ("person", "companion", "reach")
+
 
 def tagged(entries: DataFrame, *keep: str) -> DataFrame:
     """A row with the ``keep`` columns, ``facet`` and ``tag`` for each distinct tag of each row."""
@@ -48,7 +54,7 @@ def cooccurrence(entries: DataFrame) -> DataFrame:
         .selectExpr("left_facet", "left_tag", "right_facet", "explode(rights) AS right_tag")
     )
     by_facet = sets.unpivot([], list(FACETS), "facet", "tags").selectExpr("facet", "explode(tags) AS tag")
-    reach = CountedTable.of(by_facet.groupBy(*TAG).count())
+    reach = MeasuredTable.of(by_facet.groupBy(*TAG).count())
     counted = pairs.groupBy(*pairs.columns).agg(F.expr("count(1) AS together"))
     for side, other in (("left", "right"), ("right", "left")):
         named = reach.select(f"facet AS {side}_facet", f"tag AS {side}_tag", f"count AS {side}_count")
@@ -56,29 +62,57 @@ def cooccurrence(entries: DataFrame) -> DataFrame:
     return counted.selectExpr(*pairs.columns, "together", f"together * {measures['rows']}D / (1D * left_count * right_count) AS lift")
 
 
-def companions(people: DataFrame, min_entries: int = 2, share_divisor: int = 10) -> tuple[DataFrame, DataFrame]:
+def _pairs_within(members: DataFrame) -> DataFrame:
+    """The pairs within each cast whose entry counts are close enough for companions, with their summed ``entries``."""
+    casts = members.groupBy("cast_id", "entries").agg(F.expr("sort_array(collect_list(struct(reach, person))) AS everyone"))
+    comparable = f"filter(slice(everyone, 1, place), other -> other.reach * {_COMPANION_SHARE} >= one.reach)"
+    return (
+        casts.selectExpr("*", "posexplode(everyone) AS (place, one)")
+        .selectExpr("entries", "one.*", f"explode({comparable}.person) AS companion")
+        .groupBy(*_PAIR)
+        .agg(F.expr("sum(entries) AS weight"))
+    )
+
+
+def _pairs_despite_crowds(members: DataFrame) -> DataFrame:
+    """As ``_pairs_within``, without pairing everyone in a cast that ``is_crowd``. No pair of companions is lost.
+
+    A person skips their largest crowds for as long as these alone are too few to make a companion, so the smallest
+    cast that two companions share is skipped by neither. Crowds are then counted for the pairs that were found.
+    """
+    crowds = members.where("is_crowd")
+    so_far = "sum(entries) OVER (PARTITION BY person ORDER BY cast_size DESC, cast_id) AS so_far"
+    needed = crowds.selectExpr("*", so_far).where(_is_enough("so_far")).withColumn("entries", F.lit(0)).drop("so_far")
+    found = materialize(_pairs_within(members.where("NOT is_crowd").unionByName(needed)))
+    in_crowds = (
+        found.join(crowds.selectExpr("person AS companion", "cast_id", "entries"), "companion")
+        .join(crowds, ["person", "cast_id"], "left_semi")
+        .selectExpr(*_PAIR, "entries AS weight")
+    )
+    return found.unionByName(in_crowds).groupBy(*_PAIR).agg(F.expr("sum(weight) AS weight"))
+
+
+def _is_enough(entries: str) -> str:
+    return f"{entries} >= {_COMPANION_ENTRIES} AND {entries} * {_COMPANION_SHARE} >= reach"
+
+
+def companions(people: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All persons, and both directions of each ``person``, ``companion`` pair with its ``weight`` in shared entries.
 
-    ``people`` has each entry's array ``persons``. Companions share at least ``min_entries`` entries, and at least
-    one in ``share_divisor`` of the entries of each. So rare persons are dropped, and equal casts are merged, before
-    any are paired; and persons whose entry counts are too far apart are never paired.
+    ``people`` has each entry's *cast*, the array ``persons``. A person's ``reach`` is their number of entries.
+    Equal casts are merged, and persons too rare to have a companion are dropped, before any are paired.
     """
-    casts = materialize(people.groupBy(F.expr("sort_array(persons) AS persons")).agg(F.expr("count(1) AS entries")))
-    members = casts.selectExpr("unhex(md5(array_join(persons, '|'))) AS cast_id", "entries", "explode(persons) AS person")
-    reach = CountedTable.of(members.groupBy("person").agg(F.expr("sum(entries) AS reach")))
-    regulars = (
-        reach.attach_to(members, ["person"], ["cast_id"])
-        .where(f"reach >= {min_entries}")
-        .groupBy("cast_id", "entries")
-        .agg(F.expr("sort_array(collect_list(struct(reach, person))) AS regulars"))
+    is_crowd = f"size(persons) > {settings.CROWD_SIZE.of(people.sparkSession)}"
+    casts, measures = materialize_measured(
+        people.groupBy(F.expr("sort_array(persons) AS persons")).agg(F.expr("count(1) AS entries")),
+        crowds=f"count_if({is_crowd})",
     )
-    comparable = f"filter(slice(regulars, 1, place), other -> other.reach * {share_divisor} >= one.reach)"
-    pairs = (
-        regulars.selectExpr("*", "posexplode(regulars) AS (place, one)")
-        .selectExpr("entries", "one.*", f"explode({comparable}.person) AS companion")
-        .groupBy("person", "companion", "reach")
-        .agg(F.expr("sum(entries) AS weight"))
-        .where(f"weight >= {min_entries} AND weight * {share_divisor} >= reach")
+    named = casts.selectExpr(
+        "*", "unhex(md5(array_join(persons, '|'))) AS cast_id", "size(persons) AS cast_size", f"{is_crowd} AS is_crowd"
     )
+    members = named.withColumn("person", F.explode("persons")).drop("persons")
+    reach = MeasuredTable.of(members.groupBy("person").agg(F.expr("sum(entries) AS reach")))
+    regulars = reach.attach_to(members, ["person"], ["cast_id"]).where(_is_enough("reach"))
+    pairs = _pairs_despite_crowds(materialize(regulars)) if measures["crowds"] else _pairs_within(regulars)
     both_ways = "stack(2, person, companion, companion, person) AS (person, companion)"
-    return reach.frame.select("person"), pairs.selectExpr(both_ways, "weight")
+    return reach.frame.select("person"), pairs.where(_is_enough("weight")).selectExpr(both_ways, "weight")

@@ -14,11 +14,10 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrylens import settings
 from entrylens.checkpoints import materialize_measured
 from entrylens.functions import text
 from entrylens.functions.sql import expressions, text_list
-from entrylens.operators.skew import HotKeys
+from entrylens.operators.skew import HotKeys, MeasuredTable
 from entrylens.sources.schemas import FACETS
 
 ENTRY = ("internal_id",)
@@ -72,20 +71,20 @@ def smoothed_idf(df: str, entry_count: int | str) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Fitted term weights. ``table`` has ``field``, ``term``, ``df``, ``occurrences``, ``idf`` and ``term_id``."""
+    """Fitted term weights: ``field``, ``term``, ``df``, ``occurrences``, ``idf`` and ``term_id``."""
 
-    table: DataFrame
-    size: int
+    terms: MeasuredTable
 
     @classmethod
     def fit(cls, counts: DataFrame, entry_count: int) -> Vocabulary:
         # The checkpoint fixes the ids, which depend on how the rows are partitioned.
-        table, measures = materialize_measured(
-            document_frequencies(counts)
-            .sortWithinPartitions("field", "term")
-            .selectExpr("*", f"{smoothed_idf('df', entry_count)} AS idf", "monotonically_increasing_id() AS term_id")
-        )
-        return cls(table, measures["rows"])
+        weights = (f"{smoothed_idf('df', entry_count)} AS idf", "monotonically_increasing_id() AS term_id")
+        ordered = document_frequencies(counts).sortWithinPartitions("term", "field")
+        return cls(MeasuredTable.of(ordered.selectExpr("*", *weights)))
+
+    @property
+    def table(self) -> DataFrame:
+        return self.terms.frame
 
     @cached_property
     def _common_terms(self) -> HotKeys:
@@ -95,7 +94,7 @@ class Vocabulary:
         """One row per text and known term with its ``raw`` weight, and the columns that identify the text."""
         keys = [name for name in counts.columns if name not in ("terms", "tfs")]
         held = counts.selectExpr(*keys, "inline(arrays_zip(terms, tfs)) AS (term, tf)")
-        if self.size <= settings.BROADCAST_ROWS.of(counts.sparkSession):
+        if self.terms.is_small:
             known = held.join(F.broadcast(self.table), ["field", "term"])
         else:
             known = self._common_terms.join(held, self.table, spread_by=keys, how="inner")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from entrylens.checkpoints import output_folder
-from entrylens.functions.sql import expressions, text_list
+from entrylens.functions.sql import expressions
 from entrylens.functions.text import valid_date
 from entrylens.operators import emotions, tags
 from entrylens.operators.cards import displayed
@@ -15,7 +15,7 @@ from entrylens.operators.emotions import PROFILE_COLUMNS, EntryScores
 from entrylens.operators.learning import statistics
 from entrylens.operators.recommender import SHOWN_MATCHES
 from entrylens.operators.similarity import points
-from entrylens.operators.skew import CountedTable, top_per_group
+from entrylens.operators.skew import MeasuredTable, top_per_group
 from entrylens.plans.inputs import entry_scores, wide_profiles
 from entrylens.sources import archive as tables
 from entrylens.sources import csv_files, sheets, versions
@@ -47,9 +47,9 @@ def emotion_profiles(spark: SparkSession, input_dir: str, output_dir: str | None
 def load_emotion_csv(spark: SparkSession, scores_path: str, categories_path: str, table: str) -> DataFrame:
     """Load the scorer's wide CSV files into a long Parquet ``table`` of scores labelled with their category."""
     scores = csv_files.read_emotion_scores(spark, scores_path)
-    mapped = emotions.category_of(csv_files.read_emotion_categories(spark, categories_path), emotions.emotion_names(scores))
-    lookup = f"CAST(map_from_arrays(array({text_list(mapped)}), array({text_list(mapped.values())})) AS map<string, string>)"
-    return versions.publish(emotions.long_scores(scores).selectExpr("*", f"{lookup}[emotion] AS category"), table)
+    categories = csv_files.read_emotion_categories(spark, categories_path)
+    mapped = emotions.category_of(categories, emotions.emotion_names(scores))
+    return versions.publish(emotions.long_scores(scores, mapped), table)
 
 
 def profile_sheets_roundtrip(
@@ -101,7 +101,7 @@ def top_entries_per_category(spark: SparkSession, input_dir: str, k: int = 10) -
     archive = Archive(spark, input_dir)
     values = emotions.long_profiles(wide_profiles(archive), "internal_id").where("value IS NOT NULL")
     rounded = values.selectExpr("category", "internal_id", "round(value, 9) AS value")
-    best = CountedTable.of(top_per_group(rounded, ["category"], "value DESC, internal_id", k, "entry_rank"))
+    best = MeasuredTable.of(top_per_group(rounded, ["category"], "value DESC, internal_id", k, "entry_rank"))
     # The few winners are picked out first, so that no other transcript is shuffled.
     rows = best.select("internal_id").attach_to(archive.entry_rows(), ["internal_id"], ["internal_id"], "left_semi")
     described = best.frame.join(displayed(tables.distinct_entries(rows, *TEXT_COLUMNS)), "internal_id")
@@ -117,8 +117,10 @@ def emotion_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_emotion_quantiles(spark: SparkSession, input_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Sketch each emotion's raw distribution, to spot the outliers that would squash its scaling."""
     shares = ", ".join(f"{percent} / 100" for percent in percents)
+    # The row of nulls counts for nothing, but gives every emotion its rows even if the table is empty.
+    nothing = spark.sql("SELECT NULL AS uuid")
     return (
-        emotions.long_scores(Archive(spark, input_dir).emotion_scores(), even_if_empty=True)
+        emotions.long_scores(Archive(spark, input_dir).emotion_scores().unionByName(nothing, allowMissingColumns=True))
         .groupBy("emotion")
         .agg(
             *expressions(

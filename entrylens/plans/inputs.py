@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from entrylens.operators.cards import displayed
 from entrylens.operators.emotions import EntryScores
-from entrylens.operators.skew import CountedTable
+from entrylens.operators.skew import MeasuredTable
 from entrylens.operators.tfidf import Corpus
 from entrylens.sources.archive import Archive
 from entrylens.sources.schemas import FIELDS, TEXT_COLUMNS, source_column
@@ -23,8 +23,8 @@ def fit_corpus(
     return Corpus.fit(entries, ignored, fields, ("internal_id", *keep))
 
 
-def entry_ids(archive: Archive) -> CountedTable:
-    return CountedTable.of(archive.entries())
+def entry_ids(archive: Archive) -> MeasuredTable:
+    return MeasuredTable.of(archive.entries())
 
 
 def entries_for_display(archive: Archive) -> DataFrame:

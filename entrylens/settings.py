@@ -21,21 +21,24 @@ class Limit:
         return value
 
 
-# A table of short rows is broadcast only if it was counted and has at most this many.
-BROADCAST_ROWS = Limit("spark.entrylens.broadcastRows", 1_000_000)
+# A table is broadcast only if it was measured and is no larger than this.
+BROADCAST_BYTES = Limit("spark.entrylens.broadcastBytes", 64 * 2**20)
 
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.entrylens.hotKeyRows", 50_000)
 
 # The most (vector, term) weights that either side of a tile holds, and the most pairs that a tile scores.
 TILE_WEIGHTS = Limit("spark.entrylens.tileWeights", 2_000_000)
-TILE_PAIRS = Limit("spark.entrylens.tilePairs", 1_000_000_000)
+TILE_PAIRS = Limit("spark.entrylens.tilePairs", 4_000_000_000)
 
-# Routing by term copies a vector once per term, so it starts only above this many vectors per mean term count.
-UNROUTED_ROWS_PER_TERM = Limit("spark.entrylens.unroutedRowsPerTerm", 60_000)
+# Routing copies every vector several times, which pays only for an index of more than this many.
+UNROUTED_ROWS = Limit("spark.entrylens.unroutedRows", 100_000)
 
 # Rare terms and nearby points are packed into cells of about this many vectors.
 CELL_ROWS = Limit("spark.entrylens.cellRows", 1_000)
 
 # A document with more distinct terms than this is never gathered into a single row.
 DOCUMENT_TERMS = Limit("spark.entrylens.documentTerms", 20_000)
+
+# An entry with more people than this is a crowd: they are paired only where no other entry could prove the pair.
+CROWD_SIZE = Limit("spark.entrylens.crowdSize", 200)

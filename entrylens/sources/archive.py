@@ -46,7 +46,7 @@ def read_emotion_categories(spark: SparkSession, path: str) -> DataFrame:
 
 def distinct_entries(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per entry, with only ``columns`` shuffled. Rows that share an id are copies."""
-    return rows.select("internal_id", *columns).distinct()
+    return rows.select("internal_id", *columns).dropDuplicates(["internal_id"])
 
 
 @dataclass(frozen=True)

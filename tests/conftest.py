@@ -14,13 +14,14 @@ pytest.register_assert_rewrite("tests.comparing")
 
 # With these limits a few dozen entries take the paths that a very large archive takes.
 TINY_LIMITS = {
-    settings.BROADCAST_ROWS: 2,
+    settings.BROADCAST_BYTES: 2,
     settings.HOT_KEY_ROWS: 8,
     settings.TILE_WEIGHTS: 150,
     settings.TILE_PAIRS: 400,
-    settings.UNROUTED_ROWS_PER_TERM: 1,
+    settings.UNROUTED_ROWS: 1,
     settings.CELL_ROWS: 6,
     settings.DOCUMENT_TERMS: 12,
+    settings.CROWD_SIZE: 2,
 }
 
 

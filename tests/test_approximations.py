@@ -20,7 +20,7 @@ def archive(request):
 @pytest.fixture
 def partial_search(configure):
     """Make a thousand entries too many for an exact search."""
-    configure(settings.UNROUTED_ROWS_PER_TERM.key, 200)
+    configure(settings.UNROUTED_ROWS.key, 200)
     configure(settings.CELL_ROWS.key, 25)
 
 

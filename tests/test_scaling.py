@@ -27,10 +27,11 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, configure):
     assert max(row["count"] for row in sizes.collect()) < 2500
 
 
-def test_only_a_table_counted_as_small_is_broadcast(spark, configure, capsys):
-    configure(settings.BROADCAST_ROWS.key, 10)
+def test_only_a_table_measured_as_small_is_broadcast(spark, configure, capsys):
+    configure(settings.BROADCAST_BYTES.key, 1000)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    small, large = (skew.CountedTable.of(spark.range(size)).attach_to(spark.range(50), ["id"], ["id"]) for size in (10, 11))
+    tables = (spark.range(10).selectExpr("id", f"repeat('x', {length}) AS text") for length in (1, 100))
+    small, large = (skew.MeasuredTable.of(table).attach_to(spark.range(50), ["id"]) for table in tables)
     assert "Broadcast" in plan_of(small, capsys)
     assert "Broadcast" not in plan_of(large, capsys)
 
