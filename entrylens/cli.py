@@ -45,9 +45,13 @@ def jobs() -> dict[str, Callable]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    declared, required = parameter.annotation, parameter.default is parameter.empty
+    flag, declared = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+    if declared == "bool":
+        command.add_argument(flag, action="store_true")
+        return
+    required = parameter.default is parameter.empty
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=int if "int" in declared else float if "float" in declared else str,
         nargs="*" if declared.startswith(("Sequence", "Collection")) else None,
         required=required,

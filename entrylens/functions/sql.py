@@ -13,7 +13,8 @@ def identifier(name: str) -> str:
 
 
 def text_literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A quoted string. Dollar signs are escaped too, because Spark substitutes ``${name}`` in SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def double_literal(value: float) -> str:

@@ -36,6 +36,9 @@ TAG_MARKUP = _any_of(*_TAG_MARKS)
 MARKUP = _any_of("|", *_TAG_MARKS)
 TRANSCRIPT_NOISE = _any_of("|", *_TAG_MARKS, "[", "]", *CALENDAR_WORDS)
 
+# The name in a link written [[name]] or [[name|alias]].
+LINK_TARGET = r"\[\[([^\[\]|]+)(?:\|[^\[\]]*)?\]\]"
+
 # A word is a run of two or more letters, numbers or underscores in any script.
 WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_]+"
 

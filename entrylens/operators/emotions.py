@@ -86,7 +86,7 @@ def _add_up(rows: DataFrame, score_rows: str, sums: Sequence[str], counts: Seque
 
 def score_totals(scores: DataFrame) -> DataFrame:
     """Per ``uuid``: its ``score_rows``, and the ``sums`` and ``counts`` of its usable scores per emotion."""
-    cells = [_usable(name) for name in emotion_names(scores)]
+    cells = [_usable(identifier(name)) for name in emotion_names(scores)]
     known = scores.where("uuid IS NOT NULL").selectExpr("uuid", *(f"{cell} AS e{i}" for i, cell in enumerate(cells)))
     return _add_up(known, "count(1)", *([f"{total}(e{i})" for i in range(len(cells))] for total in ("sum", "count")))
 

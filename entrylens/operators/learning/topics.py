@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrylens.checkpoints import materialize_measured
-from entrylens.functions.sql import double_literal, text_literal
+from entrylens.functions.sql import double_array, text_array
 from entrylens.operators.skew import MeasuredTable, top_per_group
 from entrylens.sources import versions
 
@@ -61,9 +61,9 @@ class TopicModel:
         """Per row of transcript term counts, the likeliest topics. Each word is an independent witness."""
         words = counts.selectExpr("internal_id", "inline(arrays_zip(terms, tfs)) AS (term, tf)")
         fired = MeasuredTable.of(self.rules).attach_to(words, ["term"], ["internal_id"], "inner").drop("term")
-        for topic, evidence in self.defaults.take(suggestions):
-            default = (f"{text_literal(topic)} AS topic", f"{double_literal(evidence)} AS evidence")
-            fired = fired.unionByName(counts.selectExpr("internal_id", "1 AS tf", *default))
+        defaults = dict(self.defaults.select("topic", "evidence").take(suggestions))
+        always = f"inline(arrays_zip({text_array(defaults)}, {double_array(defaults.values())})) AS (topic, evidence)"
+        fired = fired.unionByName(counts.selectExpr("internal_id", "1 AS tf", always))
         confidence = F.expr("round(1 - exp(sum(tf * ln(1 - evidence))), 9) AS confidence")
         scored = fired.groupBy("internal_id", "topic").agg(confidence)
         return top_per_group(scored, ["internal_id"], "confidence DESC, topic", suggestions, "suggestion_rank")

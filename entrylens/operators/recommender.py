@@ -30,11 +30,19 @@ DEFAULT_QUANTILE = 0.75
 
 @dataclass(frozen=True)
 class Options:
-    """Which facets to match, where to cut each entry's scores, and how many matches to keep."""
+    """Which facets to match, where to cut each entry's scores, and how many matches to keep.
+
+    With ``placeholder_duds``, a dud is an entry whose first-stage list reads 1, 2, 3, 4, as in stored lists.
+    With ``fallback_to_all``, duds are matched with all entries instead of each other.
+    With ``insert_self``, an entry that its copies push out of its own list is put back in.
+    """
 
     facets: Sequence[str] = FACETS
     quantile: float = DEFAULT_QUANTILE
     k: int = LIST_LENGTH
+    placeholder_duds: bool = False
+    fallback_to_all: bool = False
+    insert_self: bool = False
 
     def __post_init__(self) -> None:
         if not self.facets or not set(self.facets) <= set(FACETS) or len(set(self.facets)) < len(self.facets):
@@ -45,6 +53,9 @@ class Options:
             raise ValueError(f"k must be at least 1, not {self.k}")
 
 
+DEFAULTS = Options()
+
+
 def best_survivors(corpus: Corpus, options: Options) -> DataFrame:
     """Per ``facet`` and entry, its ``k`` best survivors in ``matches``.
 
@@ -73,8 +84,8 @@ def _members(corpus: Corpus, fields: Sequence[str]) -> DataFrame:
 
 def tag_lists(corpus: Corpus, options: Options) -> DataFrame:
     """First stage: full lists by tags, with their survivors in ``matches`` and the flag ``is_dud``."""
-    ranked = best_survivors(corpus, options).selectExpr("*", "size(matches) = 0 AS is_dud")
-    return padded(ranked, _members(corpus, options.facets))
+    lists = padded(best_survivors(corpus, options), _members(corpus, options.facets))
+    return lists.selectExpr("*", f"{slots.IS_PLACEHOLDER if options.placeholder_duds else 'size(matches) = 0'} AS is_dud")
 
 
 def dud_transcripts(duds: DataFrame, corpus: Corpus) -> DataFrame:
@@ -82,14 +93,30 @@ def dud_transcripts(duds: DataFrame, corpus: Corpus) -> DataFrame:
     return materialize(corpus.of(TRANSCRIPT).join(duds.selectExpr("internal_id", "facet AS pool"), "internal_id"))
 
 
-def with_text_fallback(lists: DataFrame, corpus: Corpus) -> DataFrame:
-    """Second stage: give each row flagged ``is_dud`` the facet's duds that are closest to it by transcript.
+def lists_among_duds(duds: DataFrame, corpus: Corpus) -> DataFrame:
+    """Full lists for ``duds``, by transcript, among the duds of the same facet."""
+    weigh = corpus.vocabulary.vectors
+    best = search.match_within(dud_transcripts(duds, corpus), weigh, LIST_LENGTH, corpus.entry_count)
+    return padded(best.withColumnRenamed("pool", "facet"), duds)
+
+
+def lists_among_all(duds: DataFrame, corpus: Corpus) -> DataFrame:
+    """Full lists for ``duds``, by transcript, among all entries. An entry is searched for once for all its facets."""
+    texts, weigh = corpus.pools(TRANSCRIPT), corpus.vocabulary.vectors
+    index = Vectors.of(weigh(search.representatives(texts, LIST_LENGTH)))
+    asking = texts.join(duds, "internal_id", "left_semi")
+    best = search.match_against(asking, weigh, index, LIST_LENGTH, corpus.entry_count)
+    filled = padded(best.withColumnRenamed("pool", "facet"), _members(corpus, [TRANSCRIPT]))
+    return duds.select(*KEY).join(filled.drop("facet"), "internal_id")
+
+
+def with_text_fallback(lists: DataFrame, corpus: Corpus, to_all: bool = False) -> DataFrame:
+    """Second stage: replace the rows flagged ``is_dud`` by lists ranked by transcript.
 
     ``lists`` is read several times, so it should be stored. The weights stay those fitted on all entries.
     """
-    duds = lists.where("is_dud")
-    best = search.match_within(dud_transcripts(duds, corpus), corpus.vocabulary.vectors, LIST_LENGTH, corpus.entry_count)
-    replaced = padded(best.selectExpr("pool AS facet", "internal_id", "matches", "true AS is_dud"), duds)
+    fall_back = lists_among_all if to_all else lists_among_duds
+    replaced = fall_back(lists.where("is_dud"), corpus).selectExpr("*", "true AS is_dud")
     return lists.where("NOT is_dud").unionByName(replaced.select(*lists.columns))
 
 
@@ -104,12 +131,13 @@ def with_self_first(lists: DataFrame, insert: bool = False) -> DataFrame:
     return located.selectExpr(*KEY, *slots.with_self_first(vacated), *others, "own_slot")
 
 
-def final_lists(corpus: Corpus, options: Options = Options()) -> DataFrame:
+def final_lists(corpus: Corpus, options: Options = DEFAULTS) -> DataFrame:
     """All three stages. ``corpus`` must cover the facets and the transcript."""
-    return with_self_first(with_text_fallback(materialize(tag_lists(corpus, options)), corpus))
+    by_tags = materialize(tag_lists(corpus, options))
+    return with_self_first(with_text_fallback(by_tags, corpus, options.fallback_to_all), options.insert_self)
 
 
-def find_duds(corpus: Corpus, options: Options = Options()) -> DataFrame:
+def find_duds(corpus: Corpus, options: Options = DEFAULTS) -> DataFrame:
     """The term counts, with ``pool`` as the facet, of the entries without a survivor. Needs no search.
 
     An entry's best score is the 1 it has with itself, so with terms it is a dud only if so many entries score 1
@@ -121,7 +149,7 @@ def find_duds(corpus: Corpus, options: Options = Options()) -> DataFrame:
     return crowded.attach_to(rows, search.BAG, ["internal_id"]).where("crowded OR size(terms) = 0").drop("crowded")
 
 
-def near_best_lists(corpus: Corpus, options: Options = Options()) -> DataFrame:
+def near_best_lists(corpus: Corpus, options: Options = DEFAULTS) -> DataFrame:
     """Near-best ``matches`` without a cut. Their ``basis`` is ``text`` among fellow duds, else ``tags``."""
 
     def matched(rows: DataFrame, basis: str) -> DataFrame:
@@ -134,16 +162,6 @@ def near_best_lists(corpus: Corpus, options: Options = Options()) -> DataFrame:
     return by_tags.unionByName(matched(dud_transcripts(duds, corpus), "text"), allowMissingColumns=True)
 
 
-def fallback_to_all(duds: DataFrame, corpus: Corpus) -> DataFrame:
-    """Lists for ``duds`` by transcript among all entries. An entry is searched for once, whatever its facets."""
-    texts, weigh = corpus.pools(TRANSCRIPT), corpus.vocabulary.vectors
-    index = Vectors.of(weigh(search.representatives(texts, LIST_LENGTH)))
-    asking = texts.join(duds, "internal_id", "left_semi")
-    best = search.match_against(asking, weigh, index, LIST_LENGTH, corpus.entry_count)
-    filled = padded(best.withColumnRenamed("pool", "facet"), _members(corpus, [TRANSCRIPT]))
-    return duds.select(*KEY).join(filled.drop("facet"), "internal_id").select(*LIST_COLUMNS)
-
-
 def survivors_by_text(corpus: Corpus, options: Options) -> DataFrame:
     """Per ``pool`` (the facet) and entry, its ``k`` best survivors by transcript, in ``matches``."""
     weigh, k = corpus.vocabulary.vectors, options.k

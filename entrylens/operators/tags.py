@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from entrylens import settings
 from entrylens.checkpoints import materialize, materialize_measured
 from entrylens.functions.sql import expressions
-from entrylens.functions.text import valid_date, whole_tags
-from entrylens.operators.skew import MeasuredTable
+from entrylens.functions.text import LINK_TARGET, valid_date, whole_tags, words
+from entrylens.operators.skew import MeasuredTable, lookup, top_per_group
 from entrylens.operators.tfidf import tag_tokens
 from entrylens.sources.schemas import FACETS
 
@@ -62,6 +62,31 @@ def cooccurrence(entries: DataFrame) -> DataFrame:
     return counted.selectExpr(*pairs.columns, "together", f"together * {measures['rows']}D / (1D * left_count * right_count) AS lift")
 
 
+def variants(entries: DataFrame) -> DataFrame:
+    """The tags that have the same words as a more used tag of their facet, each with that ``usual_tag``."""
+    counted = tagged(entries).groupBy(*TAG).agg(F.expr("count(1) AS entry_count"))
+    spelled = materialize(counted.withColumn("spelling", F.array_join(words("tag"), " "))).where("spelling != ''")
+    keys = ["facet", "spelling"]
+    usual = top_per_group(spelled, keys, "entry_count DESC, tag", 1, "place").selectExpr(
+        *keys, "tag AS usual_tag", "entry_count AS usual_entry_count"
+    )
+    return lookup(spelled, usual, keys, ["tag"]).where("tag != usual_tag").drop("spelling")
+
+
+def untagged_mentions(entries: DataFrame) -> DataFrame:
+    """Per entry, the ``[[name|alias]]`` links in its transcript whose name is a tag of other entries but not its own."""
+    linked = F.regexp_extract_all("text_only_transcript", F.lit(LINK_TARGET), 1).alias("linked")
+    rows = materialize(entries.select("internal_id", *FACETS, linked))
+    held = tagged(rows, "internal_id")
+    mentions = (
+        rows.selectExpr("internal_id", "explode(linked) AS name")
+        .groupBy("internal_id", F.expr("trim(name) AS tag"))
+        .agg(F.expr("count(1) AS mentions"))
+    )
+    known = MeasuredTable.of(held.select(*TAG).distinct()).attach_to(mentions, ["tag"], ["internal_id"], "inner")
+    return known.join(held, ["internal_id", *TAG], "left_anti")
+
+
 def _pairs_within(members: DataFrame) -> DataFrame:
     """The pairs within each cast whose entry counts are close enough for companions, with their summed ``entries``."""
     casts = members.groupBy("cast_id", "entries").agg(F.expr("sort_array(collect_list(struct(reach, person))) AS everyone"))

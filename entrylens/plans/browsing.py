@@ -10,7 +10,7 @@ from entrylens.operators import graphs, tags
 from entrylens.operators.stored_lists import links
 from entrylens.plans.inputs import entry_ids
 from entrylens.sources.archive import Archive
-from entrylens.sources.schemas import FACETS
+from entrylens.sources.schemas import FACETS, TEXT_COLUMNS
 
 
 def tag_index(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -23,6 +23,16 @@ def tag_cooccurrence(spark: SparkSession, input_dir: str) -> DataFrame:
     return tags.cooccurrence(Archive(spark, input_dir).entries(*FACETS))
 
 
+def tag_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List tags that differ from a more used one only in case, punctuation or initials, for editors to merge."""
+    return tags.variants(Archive(spark, input_dir).entries(*FACETS))
+
+
+def untagged_mentions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the people, places and topics that a transcript links to but its entry isn't tagged with."""
+    return tags.untagged_mentions(Archive(spark, input_dir).entries(*TEXT_COLUMNS))
+
+
 def people_communities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find circles of people who are often tagged together, such as households and travelling parties."""
     people = Archive(spark, input_dir).entries("people").select(whole_tags("people").alias("persons"))

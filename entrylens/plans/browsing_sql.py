@@ -17,3 +17,24 @@ TAG_PAIRS = query(
     FROM counted a JOIN counted b USING (internal_id) WHERE a.facet < b.facet
     GROUP BY a.facet, a.tag, b.facet, b.tag, a.reach, b.reach""",
 )
+
+TAG_VARIANTS = query(
+    TAGS,
+    r"""spelled AS (
+        SELECT facet, tag, count(*) AS entry_count, regexp_extract_all(lower(tag), '[\p{L}\p{N}_]{2,}') AS words
+        FROM tags GROUP BY ALL)""",
+    """SELECT facet, tag, entry_count, first(tag) OVER w AS usual_tag, first(entry_count) OVER w AS usual_entry_count
+    FROM spelled WHERE len(words) > 0
+    WINDOW w AS (PARTITION BY facet, words ORDER BY entry_count DESC, tag) QUALIFY tag != usual_tag""",
+)
+
+UNTAGGED_MENTIONS = query(
+    TAGS,
+    r"""linked AS (
+        SELECT internal_id,
+            trim(unnest(regexp_extract_all(text_only_transcript, '\[\[([^\[\]|]+)(\|[^\[\]]*)?\]\]', 1)), ' ') AS tag
+        FROM entries)""",
+    """SELECT internal_id, facet, tag, count(*) AS mentions
+    FROM linked JOIN (SELECT DISTINCT facet, tag FROM tags) USING (tag) ANTI JOIN tags USING (internal_id, facet, tag)
+    GROUP BY ALL""",
+)

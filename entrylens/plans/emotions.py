@@ -84,6 +84,13 @@ def tag_emotion_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return emotions.summarize_profiles(scored, tags.TAG, entry_count="count", mean_value="avg")
 
 
+def document_emotion_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every journal and letter an emotion chart: the mean and peak of each category over its scored pages."""
+    archive = Archive(spark, input_dir)
+    pages = archive.entries("parent_id").where("parent_id IS NOT NULL").join(wide_profiles(archive), "internal_id")
+    return emotions.summarize_profiles(pages, ["parent_id"], entry_count="count", mean_value="avg", max_value="max")
+
+
 def emotion_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Chart the collection's mood: the mean and peak of each category per month of writing, or ``undated``."""
     archive = Archive(spark, input_dir)

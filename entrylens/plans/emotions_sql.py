@@ -29,6 +29,12 @@ TAG_PROFILES = query(
     FROM tags JOIN profiles USING (internal_id) GROUP BY ALL""",
 )
 
+DOCUMENT_PROFILES = query(
+    PROFILES,
+    """SELECT parent_id, category, count(value) AS entry_count, avg(value) AS mean_value, max(value) AS max_value
+    FROM entries JOIN profiles USING (internal_id) WHERE parent_id IS NOT NULL GROUP BY ALL""",
+)
+
 MONTHLY_PROFILES = query(
     PROFILES,
     f"""SELECT if({VALID_DATE} IS NULL, 'undated', first_date[:7]) AS entry_month, category,

@@ -8,6 +8,28 @@ TOPICS_LISTS = query(RECOMMENDED, f"SELECT internal_id, {SLOTS_FROM_IDS} FROM ta
 
 FINAL_LISTS = query(RECOMMENDED, f"SELECT facet, internal_id, {SLOTS_FROM_IDS}, is_dud AS used_fallback FROM final_lists")
 
+_REPLACED = """
+replaced AS (
+    SELECT facet, internal_id, coalesce(r.ids, t.ids) AS ids, r.ids IS NOT NULL AS used_fallback
+    FROM tag_lists t LEFT JOIN replacements r USING (facet, internal_id))"""
+
+FINAL_LISTS_WITH_PLACEHOLDER_DUDS = query(
+    RECOMMENDED,
+    "placeholders AS (SELECT facet, internal_id FROM tag_lists WHERE ids = [1, 2, 3, 4])",
+    text_lists("replacements", "placeholders", "placeholders"),
+    _REPLACED,
+    f"""SELECT facet, internal_id, {SLOTS_FROM_IDS}, used_fallback
+    FROM (SELECT * REPLACE ({SELF_MOVED_FIRST} AS ids) FROM replaced)""",
+)
+
+FULLY_REPAIRED_LISTS = query(
+    RECOMMENDED,
+    text_lists("replacements", "duds", "members"),
+    _REPLACED,
+    f"""SELECT facet, internal_id, {SLOTS_FROM_IDS}, used_fallback
+    FROM (SELECT * REPLACE ([internal_id] || list_filter(ids, lambda id: id != internal_id) AS ids) FROM replaced)""",
+)
+
 STORED_LISTS_WITH_FALLBACK = query(
     WEIGHTS,
     "duds AS (SELECT facet, internal_id FROM stored SEMI JOIN entries USING (internal_id) WHERE is_placeholder)",

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from entrylens.sources import csv_files, filesystem, schemas
+from entrylens.sources import csv_files, filesystem, schemas, versions
+
+RECOMMENDATIONS = "recommendations"
 
 # The stop list is compiled into the tokenizer's expression, so its length is checked.
 MAX_STOP_WORDS = 100_000
@@ -44,6 +48,13 @@ def read_emotion_categories(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, schemas.EMOTION_CATEGORIES)
 
 
+def read_facet_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Lists kept as one Parquet table per facet, with ids as text or as integers of any width."""
+    ids = [f"CAST({name} AS long) AS {name}" for name in ("internal_id", *schemas.SLOTS)]
+    tables = (spark.read.parquet(path).selectExpr(f"'{facet}' AS facet", *ids) for facet, path in paths.items())
+    return reduce(DataFrame.unionByName, tables)
+
+
 def distinct_entries(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per entry, with only ``columns`` shuffled. Rows that share an id are copies."""
     return rows.select("internal_id", *columns).dropDuplicates(["internal_id"])
@@ -64,9 +75,14 @@ class Archive:
         only_csv = not filesystem.exists(self.spark, parquet) and filesystem.exists(self.spark, csv)
         return csv if only_csv else parquet
 
-    def entry_rows(self) -> DataFrame:
+    @cached_property
+    def _entry_rows(self) -> DataFrame:
         return read_entry_rows(self.spark, self.path("journal_entries"))
 
+    def entry_rows(self) -> DataFrame:
+        """The entry export with its repeated rows. Its files are listed once, so a job sees one state of it."""
+        return self._entry_rows
+
     def entries(self, *columns: str) -> DataFrame:
         """``internal_id`` and the given columns, once per entry."""
         return distinct_entries(self.entry_rows(), *columns)
@@ -78,7 +94,13 @@ class Archive:
         return read_emotion_categories(self.spark, self.path("emotion_categories"))
 
     def stored_neighbors(self) -> DataFrame:
-        return read_declared(self.spark, self.path("stored_neighbors"), schemas.NEIGHBOR_LISTS)
+        """The table of stored lists; failing that, the recommender's output, or a ``closest_<facet>`` table each."""
+        path = self.path("stored_neighbors")
+        if filesystem.exists(self.spark, path):
+            return read_declared(self.spark, path, schemas.NEIGHBOR_LISTS)
+        if published := versions.current_version(self.spark, f"{self.folder}/{RECOMMENDATIONS}"):
+            return self.spark.read.schema(schemas.NEIGHBOR_LISTS).parquet(published)
+        return read_facet_tables(self.spark, {facet: self.path(f"closest_{facet}") for facet in schemas.FACETS})
 
     def export_records(self) -> DataFrame:
         return read_declared(self.spark, self.path("export_records"), schemas.EXPORT_RECORDS)

@@ -15,6 +15,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left at its default, the character that escapes an escape is NUL, and the reader would drop it from the data.
+_READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
@@ -27,11 +29,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Records may span lines, so Spark reads each file in one task: deliver large tables as many files.
     """
-    return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    return spark.read.csv(path, schema, enforceSchema=False, **_READING)
 
 
 def _headers(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.csv(path, multiLine=True, **_DIALECT).columns
+    return spark.read.csv(path, **_READING).columns
 
 
 def write_entry_export(entries: DataFrame, folder: str) -> None:
@@ -56,7 +58,7 @@ def read_emotion_scores(spark: SparkSession, path: str) -> DataFrame:
 
 def read_emotion_categories(spark: SparkSession, path: str) -> DataFrame:
     """Read a file of two columns, emotion and category, whatever its headers are."""
-    table = spark.read.csv(path, multiLine=True, mode="FAILFAST", **_DIALECT)
+    table = spark.read.csv(path, **_READING)
     if len(table.columns) != 2:
         raise schemas.SchemaError(f"{path}: expected an emotion and a category column, found {table.columns}")
     return table.toDF(*schemas.EMOTION_CATEGORIES.names)

@@ -1,5 +1,6 @@
 """What jobs leave on disk: replacement, reruns, interrupted runs, CSV inputs and schema checks."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -85,6 +86,24 @@ def test_stages_resume_and_refuse_unfinished_inputs(spark, odd_archive, csv_arch
         restarted(stop_words=["other"]).read("final")
 
 
+def test_any_text_survives_the_csv_export(spark, tmp_path):
+    # Random strings of the characters that CSV readers stumble over, made up for this test.
+    dice = random.Random(1)
+    texts = ["".join(dice.choices('"",\\\r\n\t #a\0\ufeffé', k=dice.randint(1, 6))) for _ in range(3000)]
+    rows = [{"internal_id": i, "uuid": text, "topics": text[::-1]} for i, text in enumerate([*texts, 'ab"\n' * 300_000])]
+    archive = write_archive(tmp_path, journal_entries=rows)
+    assert_same_table(ingestion.entries_csv_roundtrip(spark, archive), Archive(spark, archive).entry_rows())
+
+
+def test_jobs_read_the_recommenders_output_or_a_table_per_facet(spark, csv_archive, tmp_path):
+    lists = recommendations.recommend(spark, csv_archive.folder, csv_archive.folder).drop("used_fallback")
+    assert_same_table(csv_archive.stored_neighbors().select(*lists.columns), lists)
+    for facet in FACETS:
+        as_text = (f"CAST({name} AS string)" for name in lists.columns[1:])
+        lists.where(f"facet = '{facet}'").selectExpr(*as_text).write.parquet(f"{tmp_path}/closest_{facet}.parquet")
+    assert_same_table(Archive(spark, str(tmp_path)).stored_neighbors(), lists)
+
+
 def test_scores_load_from_csv(spark, odd_archive, csv_archive, tmp_path):
     paths = map(csv_archive.path, ("emotion_scores", "emotion_categories"))
     loaded = emotions.load_emotion_csv(spark, *paths, f"{tmp_path}/long").where("emotion = 'calm.ish'")
