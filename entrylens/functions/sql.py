@@ -1,4 +1,4 @@
-"""Quoting for names and values that are placed in SQL expressions."""
+"""Helpers for writing SQL expressions: quoted names, literal values and arrays."""
 
 from __future__ import annotations
 
@@ -33,6 +33,10 @@ def double_array(values: Iterable[float | None]) -> str:
     return f"CAST(array({', '.join('NULL' if v is None else double_literal(v) for v in values)}) AS array<double>)"
 
 
+def sum_of(array: str) -> str:
+    return f"aggregate({array}, 0D, (total, addend) -> total + addend)"
+
+
 def expressions(*sql: str) -> list[Column]:
     """Columns from SQL text, for the DataFrame methods that take none themselves."""
     return [F.expr(text) for text in sql]

@@ -3,4 +3,7 @@
 ``routing`` decides from shared terms and score bounds which vectors have to meet. ``tiles`` shuffles them into
 groups of bounded size. ``kernels`` reduces each group to a few rows per query. ``search``, ``percentiles`` and
 ``points`` merge those rows into results.
+
+Rows are compared only within their ``pool``, such as a facet. Rows with the same ``bag`` have the same vector. A
+``cell`` is a join key under which queries and index rows of a pool meet.
 """

@@ -7,7 +7,7 @@ columns, in which ``query`` is the row number of the query that a result belongs
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +45,9 @@ def tail_lengths(weights: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tails)
 
 
-def _dense_part(count: int, width: int, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    matrix, chosen = np.zeros((count, width)), columns >= 0
+def _dense_part(shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    matrix = np.zeros(shape)
+    chosen = columns >= 0
     matrix[rows[chosen], columns[chosen]] = weights[chosen]
     return matrix
 
@@ -54,28 +55,35 @@ def _dense_part(count: int, width: int, rows: np.ndarray, columns: np.ndarray, w
 def _cosines(queries: pa.Table, index: pa.Table, prefix: str = "") -> Iterator[tuple[int, np.ndarray]]:
     """Yield, a few queries at a time, the first one's row number and their unrounded scores with all index rows."""
     height, width = queries.num_rows, index.num_rows
-    rows, terms, weights = flatten(queries, prefix)
-    holders, held_terms, held_weights = flatten(index, prefix)
 
+    # Invert the index: term number t is held by holders[starts[t] : starts[t] + held[t]].
+    holders, held_terms, held_weights = flatten(index, prefix)
     by_term = np.argsort(held_terms, kind="stable")
     holders, held_weights = holders[by_term], held_weights[by_term]
     vocabulary, starts, held = np.unique(held_terms[by_term], return_index=True, return_counts=True)
+
+    rows, terms, weights = flatten(queries, prefix)
     terms = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    rows, terms, weights = rows[terms >= 0], terms[terms >= 0], weights[terms >= 0] * SCALE
+    known = terms >= 0
+    rows, terms, weights = rows[known], terms[known], weights[known] * SCALE
 
     common = np.bincount(terms, minlength=len(held)) * held > _DENSE_PAIR_SHARE * height * width
     column = np.where(common, np.cumsum(common) - 1, -1)
-    left = _dense_part(height, common.sum(), rows, column[terms], weights)
-    right = _dense_part(width, common.sum(), holders, np.repeat(column, held), held_weights).T.copy()
-    rows, weights, begins, counts = (values[~common[terms]] for values in (rows, weights, starts[terms], held[terms]))
+    left = _dense_part((height, common.sum()), rows, column[terms], weights)
+    right = _dense_part((width, common.sum()), holders, np.repeat(column, held), held_weights).T.copy()
 
+    rare = ~common[terms]
+    rows, weights, begins, counts = rows[rare], weights[rare], starts[terms[rare]], held[terms[rare]]
     step = max(1, _CHUNK_SCORES // width)
     for first in range(0, height, step):
-        scores = left[first : first + step] @ right if len(right) else np.zeros((min(step, height - first), width))
+        chunk = left[first : first + step]
+        scores = chunk @ right if len(right) else np.zeros((len(chunk), width))
         asked = np.arange(*np.searchsorted(rows, [first, first + step]))
-        long, short = asked[counts[asked] >= _LONG_POSTING_LIST], asked[counts[asked] < _LONG_POSTING_LIST]
+        is_long = counts[asked] >= _LONG_POSTING_LIST
+        long, short = asked[is_long], asked[~is_long]
         for row, weight, begin, count in zip(*(values[long].tolist() for values in (rows, weights, begins, counts))):
-            np.add.at(scores[row - first], holders[begin : begin + count], weight * held_weights[begin : begin + count])
+            postings = slice(begin, begin + count)
+            np.add.at(scores[row - first], holders[postings], weight * held_weights[postings])
         for part in np.array_split(short, 1 + len(short) // _SHORT_LISTS_AT_ONCE):
             sizes = counts[part]
             postings = np.arange(sizes.sum()) + np.repeat(begins[part] + sizes - np.cumsum(sizes), sizes)
@@ -84,13 +92,18 @@ def _cosines(queries: pa.Table, index: pa.Table, prefix: str = "") -> Iterator[t
         yield first, scores
 
 
-def _reaching(scores: np.ndarray, floor: float | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and rounded value of every score that rounds to the whole number ``floor`` or more."""
-    places = np.flatnonzero(scores >= floor - 0.5)
+def _pick(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and rounded value of every ``chosen`` score."""
+    places = np.flatnonzero(chosen)
     rows = places // scores.shape[1]
     return rows, places - rows * scores.shape[1], np.floor(scores.reshape(-1)[places] + 0.5).astype(np.int64)
 
 
+def _reaches(scores: np.ndarray, floor: float | np.ndarray) -> np.ndarray:
+    """Which scores are at least the whole number ``floor`` once they are rounded."""
+    return scores >= floor - 0.5
+
+
 def _reached_by_k(scores: np.ndarray, k: int) -> np.ndarray:
     """Per row, a rounded score that its ``k`` best reach. Looking at the peaks of a few blocks avoids a full sort."""
     blocks = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * k)))
@@ -98,14 +111,23 @@ def _reached_by_k(scores: np.ndarray, k: int) -> np.ndarray:
     return np.floor(peaks[:, -min(k, len(blocks)), None] + 0.5)
 
 
+def _shortlist(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's ``k`` best positive scores and all that tie with them, among a few others."""
+    return _pick(scores, _reaches(scores, np.maximum(_reached_by_k(scores, k), 1)))
+
+
 def _places(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Each element's zero-based place within its row by ascending ``order``, ties in the given sequence."""
+    """Each element's place, from 1, within its row by ascending ``order``; ties keep the given sequence."""
     places = np.empty_like(rows)
-    places[np.lexsort((order, rows))] = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    places[np.lexsort((order, rows))] = 1 + np.arange(len(rows)) - np.searchsorted(rows, rows)
     return places
 
 
-def _same_owner_codes(queries: pa.Table, index: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _only(kept: np.ndarray, **columns: np.ndarray) -> Columns:
+    return {name: values[kept] for name, values in columns.items()}
+
+
+def _owner_codes(queries: pa.Table, index: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Codes for both sides that are equal exactly where ``owner`` is equal and not null."""
     owners = pc.unique(index["owner"]).drop_null()
     asking, holding = (pc.index_in(side["owner"], owners) for side in (queries, index))
@@ -118,22 +140,17 @@ def best_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns
     ``entries`` is how many entries a match stands for. The last match also counts those that tie with it.
     """
     ids, copies = index["internal_id"].to_numpy(), index["copies"].to_numpy()
-    owners = _same_owner_codes(queries, index) if "owner" in index.column_names else None
+    asking, holding = _owner_codes(queries, index) if "owner" in index.column_names else (None, None)
     for first, scores in _cosines(queries, index):
-        if owners:
-            scores[owners[0][first : first + len(scores), None] == owners[1]] = 0
-        rows, columns, values = _reaching(scores, np.maximum(_reached_by_k(scores, k), 1))
+        if asking is not None:
+            scores[asking[first : first + len(scores), None] == holding] = 0
+        rows, columns, values = _shortlist(scores, k)
         places, entries = _places(rows, -values), copies[columns]
-        last, beyond = np.flatnonzero(places == k - 1), np.flatnonzero(places >= k)
+        last, beyond = np.flatnonzero(places == k), np.flatnonzero(places > k)
         cut_by = last[np.searchsorted(rows[last], rows[beyond])]
         np.add.at(entries, cut_by, entries[beyond] * (values[beyond] == values[cut_by]))
-        kept = places < k
-        yield {
-            "query": first + rows[kept],
-            "neighbor_id": ids[columns[kept]],
-            "score": values[kept] / SCALE,
-            "entries": entries[kept],
-        }
+        found = {"neighbor_id": ids[columns], "score": values / SCALE, "entries": entries}
+        yield _only(places <= k, query=first + rows, place=places, **found)
 
 
 def gated_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns]:
@@ -142,34 +159,25 @@ def gated_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Column
     for (first, tags), (_, texts) in zip(_cosines(queries, index), _cosines(queries, index, "text_")):
         # Text scores are raised by one, which leaves 0 for the rows that don't pass.
         texts += 1
-        texts *= tags >= thresholds[first : first + len(tags), None] + 0.5
-        rows, columns, values = _reaching(texts, np.maximum(_reached_by_k(texts, k), 1))
-        kept = _places(rows, -values) < k
-        yield {
-            "query": first + rows[kept],
-            "neighbor_id": ids[columns[kept]],
-            "text_score": (values[kept] - 1) / SCALE,
-            "tag_score": np.floor(tags[rows[kept], columns[kept]] + 0.5) / SCALE,
-        }
+        texts *= _reaches(tags, thresholds[first : first + len(tags), None] + 1)
+        rows, columns, values = _shortlist(texts, k)
+        scores = {"text_score": (values - 1) / SCALE, "tag_score": np.floor(tags[rows, columns] + 0.5) / SCALE}
+        yield _only(_places(rows, -values) <= k, query=first + rows, neighbor_id=ids[columns], **scores)
 
 
 def strong_pairs(queries: pa.Table, index: pa.Table, min_score: float) -> Iterator[Columns]:
     """The index rows with a higher id than the query that score at least ``min_score``."""
-    asking, ids, copies = queries["internal_id"].to_numpy(), index["internal_id"].to_numpy(), index["copies"].to_numpy()
+    own_ids = queries["internal_id"].to_numpy()
+    ids, copies = index["internal_id"].to_numpy(), index["copies"].to_numpy()
     for first, scores in _cosines(queries, index):
-        rows, columns, values = _reaching(scores, np.rint(min_score * SCALE))
-        kept = asking[first + rows] < ids[columns]
-        yield {
-            "query": first + rows[kept],
-            "neighbor_id": ids[columns[kept]],
-            "score": values[kept] / SCALE,
-            "entries": copies[columns[kept]],
-        }
+        rows, columns, values = _pick(scores, _reaches(scores, np.rint(min_score * SCALE)))
+        found = {"neighbor_id": ids[columns], "score": values / SCALE, "entries": copies[columns]}
+        yield _only(own_ids[first + rows] < ids[columns], query=first + rows, **found)
 
 
-def _positive_descending(scores: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys, ``(row + 1) * SCALE - score``, of all positive scores, and the entries each stands for."""
-    rows, columns, values = _reaching(scores, 1)
+def _descending(scores: np.ndarray, chosen: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys, ``(row + 1) * SCALE - score``, of the ``chosen`` scores, and the entries each stands for."""
+    rows, columns, values = _pick(scores, chosen)
     bits = len(copies).bit_length()
     packed = np.sort((((rows + 1) * SCALE - values) << bits) | columns)
     return packed >> bits, copies[packed & ((1 << bits) - 1)]
@@ -179,7 +187,7 @@ def ranked_scores(queries: pa.Table, index: pa.Table, ranks: Sequence[int]) -> I
     """Each query's ``rank``-th highest score, or 0, with the numbers of entries above it and above 0."""
     copies = index["copies"].to_numpy()
     for first, scores in _cosines(queries, index):
-        keys, entries = _positive_descending(scores, copies)
+        keys, entries = _descending(scores, _reaches(scores, 1), copies)
         before = np.concatenate([[0], np.cumsum(entries)])
         rows = np.arange(len(scores))
         zero = (rows + 1) * SCALE
@@ -197,17 +205,30 @@ def ranked_scores(queries: pa.Table, index: pa.Table, ranks: Sequence[int]) -> I
 
 
 def score_histograms(queries: pa.Table, index: pa.Table) -> Iterator[Columns]:
-    """Each query's positive scores in buckets of its ``step`` from ``low`` to ``high``, plus one on either side."""
+    """Each query's scores from its ``low`` to its ``high`` in buckets of its ``step``, with their extremes.
+
+    Positive scores outside that range are only counted, in one bucket on either side.
+    """
     copies = index["copies"].to_numpy()
-    low, high, step = (queries[name].to_numpy() for name in ("low", "high", "step"))
+    tallied = np.column_stack([np.ones(len(copies)), copies])
+    limits = np.column_stack([queries[name].to_numpy() for name in ("low", "high", "step")])
     for first, scores in _cosines(queries, index):
-        keys, entries = _positive_descending(scores, copies)
-        rows, values = first + keys // SCALE, SCALE - keys % SCALE
-        buckets = np.where(values > high[rows], 2 * SCALE, np.maximum((values - low[rows]) // step[rows], -1))
+        low, high, step = limits[first : first + len(scores)].T
+        not_below, above = _reaches(scores, low[:, None]), _reaches(scores, high[:, None] + 1)
+        below = _reaches(scores, 1) ^ not_below
+        bottom, top = np.ones_like(low), np.full_like(high, SCALE)
+        for outside, lowest, highest in ((below, bottom, low - 1), (above, high + 1, top)):
+            vectors, entries = (outside @ tallied).astype(np.int64).T
+            found = {"vectors": vectors, "entries": entries, "lowest": lowest, "highest": highest}
+            yield _only(vectors > 0, query=first + np.arange(len(scores)), bucket=lowest, **found)
+
+        keys, entries = _descending(scores, not_below ^ above, copies)
+        rows, values = keys // SCALE, SCALE - keys % SCALE
+        buckets = values - (values - low[rows]) % step[rows]
         starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(buckets, prepend=0))
         sizes = np.diff(starts, append=len(rows))
         yield {
-            "query": rows[starts],
+            "query": first + rows[starts],
             "bucket": buckets[starts],
             "vectors": sizes,
             "entries": np.add.reduceat(entries, starts),
@@ -221,15 +242,15 @@ def nearest_points(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Colum
     ids = index["internal_id"].to_numpy()
     asking, held = as_matrix(queries["point"]), as_matrix(index["point"])
     squares, doubled = (held**2).sum(axis=1) * SCALE, held.T * (2 * SCALE)
-    step = max(1, _CHUNK_SCORES // len(ids))
+    step = max(min(held.shape[1], 32), _CHUNK_SCORES // len(ids))
     for first in range(0, len(asking), step):
         # The matrix product is fast but loses digits, so it only shortlists; distances come from differences.
         closeness = asking[first : first + step] @ doubled
         closeness -= squares
-        rows, columns, _ = _reaching(closeness, _reached_by_k(closeness, k) - 100)
-        distances = np.floor(np.linalg.norm(asking[first + rows] - held[columns], axis=1) * SCALE + 0.5)
-        kept = _places(rows, distances) < k
-        yield {"query": first + rows[kept], "neighbor_id": ids[columns[kept]], "distance": distances[kept] / SCALE}
+        rows, columns, _ = _pick(closeness, _reaches(closeness, _reached_by_k(closeness, k) - 100))
+        distances = np.floor(np.linalg.norm(asking[first + rows] - held[columns], axis=1) * SCALE + 0.5) / SCALE
+        places = _places(rows, distances)
+        yield _only(places <= k, query=first + rows, place=places, neighbor_id=ids[columns], distance=distances)
 
 
 def boxes_within_reach(batch: pa.RecordBatch, axes: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
@@ -244,12 +265,13 @@ def boxes_within_reach(batch: pa.RecordBatch, axes: np.ndarray, cuts: np.ndarray
         across = gaps.copy()
         across[np.arange(len(rows)), axes[nodes]] = offsets
         near, crosses = 2 * nodes + (offsets > 0), np.linalg.norm(across, axis=1) < reach[rows]
-        rows, nodes = np.concatenate([rows, rows[crosses]]), np.concatenate([near, near[crosses] ^ 1])
+        rows = np.concatenate([rows, rows[crosses]])
+        nodes = np.concatenate([near, near[crosses] ^ 1])
         gaps = np.concatenate([gaps, across[crosses]])
     return batch.take(rows).append_column("cell", pa.array(nodes))
 
 
-def run_tile(tile: pa.Table, kernel, labels: Sequence[str]) -> pa.Table:
+def run_tile(tile: pa.Table, kernel: Callable[..., Iterator[Columns]], labels: Sequence[str]) -> pa.Table:
     """Split a tile into its two sides, run ``kernel``, and put each query's ``labels`` beside its results."""
     queries, index = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
     if not queries.num_rows or not index.num_rows:

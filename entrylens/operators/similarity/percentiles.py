@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial, reduce
-from math import ceil, floor, isqrt
+from math import ceil, floor, sqrt
 
 from pyspark.sql import DataFrame
 
 from entrylens.checkpoints import materialize_measured
 from entrylens.functions.sql import expressions
 from entrylens.operators.similarity import kernels, routing, tiles
-from entrylens.operators.similarity.search import BAG, QUERY, exact_matches, representatives
+from entrylens.operators.similarity.search import BAG, LABELS, QUERY, exact_matches, representatives
 from entrylens.operators.similarity.tiles import Reducer, Vectors
 from entrylens.operators.skew import lookup
 from entrylens.operators.tfidf import Corpus
@@ -24,10 +24,11 @@ from entrylens.operators.tfidf import Corpus
 # With this many sampled entries, a percentile's standard error is about one percentage point.
 SAMPLED_ENTRIES = 2048
 
-_LABELS = ("internal_id", *BAG, "copies")
+_LABELS = (*LABELS, "copies")
 _RESULT = (*_LABELS, "rank", f"billionths / {kernels.SCALE} AS threshold", "positive_count", "survivor_count")
-_BUCKETS = 32
-_LISTED_SCORES = 256
+# A bracket is split into this many buckets, until it holds so few vectors that every score can have its own.
+_BUCKETS = 48
+_LISTED_VECTORS = 256
 
 
 def cut_rank(entry_count: int, quantile: float | Fraction) -> int:
@@ -35,12 +36,28 @@ def cut_rank(entry_count: int, quantile: float | Fraction) -> int:
     return entry_count - floor(Fraction(str(quantile)) * (entry_count - 1) + Fraction(1, 2))
 
 
+def _bag_vectors(corpus: Corpus, rows: DataFrame) -> DataFrame:
+    return corpus.vocabulary.vectors(representatives(rows, 1))
+
+
 def distinct_vectors(corpus: Corpus, fields: Sequence[str]) -> Vectors:
     """One vector per field and bag, named by its lowest id, with the bag's size in ``copies``."""
-    return Vectors.of(corpus.vocabulary.vectors(representatives(corpus.pools(*fields), 1)))
+    return Vectors.of(_bag_vectors(corpus, corpus.pools(*fields)))
+
+
+def crowded_bags(corpus: Corpus, fields: Sequence[str], rank: int) -> DataFrame:
+    """The bags with which at least ``rank`` entries score 1.
+
+    Vectors that score 1 differ by less than 0.0001 in every weight. So each weight well above that must belong to
+    a term of at least ``rank`` entries, which leaves only a few bags to compare.
+    """
+    is_common = f"zip_with(dfs, weights, (df, weight) -> df >= {rank} OR weight < 2e-4)"
+    suspects = Vectors.of(_bag_vectors(corpus, corpus.pools(*fields)).where(f"array_min({is_common})"))
+    return exact_matches(suspects, suspects, 1).where(f"matches[0].at_least >= {rank}").select(*BAG)
 
 
 def _in_one_shard(queries: Vectors, index: Vectors, ranks: Sequence[int]) -> DataFrame:
+    """Select directly, for an index that is known to fit in a task."""
     columns = "rank long, billionths long, positive_count long, survivor_count long"
     reducer = Reducer(partial(kernels.ranked_scores, ranks=sorted(set(ranks))), columns, _LABELS)
     return tiles.scan_pools(queries, index, reducer, shards=1)
@@ -50,15 +67,19 @@ def _sample(corpus: Corpus, fields: Sequence[str]) -> tuple[Vectors, int]:
     """The distinct vectors of about ``SAMPLED_ENTRIES`` random entries, and the exact number of those entries."""
     drawn = f"pmod(xxhash64(internal_id), {max(corpus.entry_count, 1)}) < {SAMPLED_ENTRIES}"
     rows, measures = materialize_measured(corpus.pools(*fields).where(drawn))
-    return Vectors.of(corpus.vocabulary.vectors(representatives(rows, 1))), measures["rows"] // len(fields)
+    return Vectors.of(_bag_vectors(corpus, rows)), measures["rows"] // len(fields)
+
+
+def _likely_ranks(share: float, size: int) -> tuple[int, int]:
+    """The ranks in a sample that are three standard errors below and above the top ``share`` of all scores."""
+    margin = 1 + 3 * sqrt(size * share * (1 - share))
+    return ceil(share * size + margin), max(floor(share * size - margin), 1)
 
 
 def _first_brackets(corpus: Corpus, fields: Sequence[str], bags: Vectors, ranks: Sequence[int]) -> DataFrame:
     """Per bag and ``rank``, scores ``lowest`` and ``highest`` that probably enclose the wanted one."""
     sample, size = _sample(corpus, fields)
-    margin = 1 + isqrt(size)
-    scaled = {rank: ceil(rank * size / corpus.entry_count) for rank in ranks}
-    edges = {rank: (place + margin, max(place - margin, 1)) for rank, place in scaled.items()}
+    edges = {rank: _likely_ranks(rank / corpus.entry_count, size) for rank in ranks}
     guesses = _in_one_shard(bags, sample, [edge for pair in edges.values() for edge in pair])
     brackets = ", ".join(f"struct({rank}L, at[{low}], at[{high}])" for rank, (low, high) in edges.items())
     return (
@@ -74,18 +95,18 @@ def _buckets_holding_rank(bags: Vectors, brackets: DataFrame) -> DataFrame:
     bounded = brackets.selectExpr(
         *QUERY,
         "rank",
-        "lowest - 1 AS low",
+        "greatest(lowest - 1, 1) AS low",
         "highest + 1 AS high",
-        f"if(vectors <= {_LISTED_SCORES}, 1, ceil((highest - lowest + 3) / {_BUCKETS})) AS step",
+        f"if(vectors <= {_LISTED_VECTORS}, 1, ceil((highest - lowest + 3) / {_BUCKETS})) AS step",
     )
     labels = (*_LABELS, "rank")
     columns = "bucket long, vectors long, entries long, lowest long, highest long"
     sides = routing.by_shared_terms(bags.having(bags.frame.join(bounded, list(QUERY))), bags)
-    partial_counts = tiles.scan_cells(*sides, Reducer(kernels.score_histograms, columns, labels))
+    per_tile = tiles.scan_cells(*sides, Reducer(kernels.score_histograms, columns, labels))
     sums = ("sum(vectors) AS vectors", "sum(entries) AS entries", "min(lowest) AS lowest", "max(highest) AS highest")
     query = "PARTITION BY internal_id, pool, rank"
     return (
-        partial_counts.groupBy(*labels, "bucket")
+        per_tile.groupBy(*labels, "bucket")
         .agg(*expressions(*sums))
         .selectExpr(
             "*",
@@ -98,7 +119,8 @@ def _buckets_holding_rank(bags: Vectors, brackets: DataFrame) -> DataFrame:
 
 def _by_narrowing(bags: Vectors, brackets: DataFrame) -> DataFrame:
     """Distributed selection: narrow each bracket until it holds one score. A wrong first guess only costs passes."""
-    settled, is_open = [], "positive_count >= rank AND lowest < highest"
+    is_open = "positive_count >= rank AND lowest < highest"
+    settled = []
     while True:
         buckets, measures = materialize_measured(_buckets_holding_rank(bags, brackets), open=f"count_if({is_open})")
         settled.append(buckets.where(f"NOT ({is_open})"))
@@ -112,28 +134,16 @@ def _by_narrowing(bags: Vectors, brackets: DataFrame) -> DataFrame:
     )
 
 
-def crowded_bags(corpus: Corpus, fields: Sequence[str], rank: int) -> DataFrame:
-    """The bags with which at least ``rank`` entries score 1.
-
-    Vectors that score 1 differ by less than 0.0001 in every weight. So each weight above that must belong to a
-    term of at least ``rank`` entries, which leaves only a few bags to compare.
-    """
-    common = corpus.vocabulary.vectors(representatives(corpus.pools(*fields), 1))
-    suspects = Vectors.of(common.where(f"forall(zip_with(dfs, weights, (df, w) -> df >= {rank} OR w < 2e-4), x -> x)"))
-    crowded = exact_matches(suspects, suspects, 1).where(f"matches[0].at_least >= {rank}")
-    return crowded.select(*BAG)
-
-
 def bag_thresholds(corpus: Corpus, fields: Sequence[str], ranks: Sequence[int]) -> DataFrame:
     """Per bag with terms and per ``rank``: the exact ``threshold``, ``positive_count`` and ``survivor_count``."""
     bags = distinct_vectors(corpus, fields)
-    if tiles.shard_count(bags) == 1 and routing.is_small_for_all_terms(bags):
+    if bags.tile_sides == 1 and routing.is_small_for_all_terms(bags):
         return _in_one_shard(bags, bags, ranks).selectExpr(*_RESULT)
-    return _by_narrowing(bags, _first_brackets(corpus, fields, bags, sorted(set(ranks)))).selectExpr(*_RESULT)
+    return _by_narrowing(bags, _first_brackets(corpus, fields, bags, ranks)).selectExpr(*_RESULT)
 
 
 def _per_entry(corpus: Corpus, fields: Sequence[str], per_bag: DataFrame, values: Sequence[str]) -> DataFrame:
-    members = corpus.pools(*fields).select("internal_id", *BAG)
+    members = corpus.pools(*fields).select(*LABELS)
     joined = lookup(members, per_bag.select(*BAG, *values), BAG, ["internal_id"], most_per_key=corpus.entry_count)
     return joined.selectExpr("pool AS facet", "internal_id", *(f"coalesce({name}, 0) AS {name}" for name in values))
 

@@ -3,7 +3,7 @@
 Vectors list their terms rarest first. If ``t`` is the rarest term that two of them share, their cosine comes from
 ``t`` and later terms alone, so it is at most the product of their *tails*: their lengths from ``t`` on (Bayardo
 et al., WWW 2007; Anastasiu and Karypis, ICDE 2014). Common terms come last and have short tails, so a query that
-needs a score of at least ``floor`` seldom has to look at their long posting lists.
+needs a score of at least some *floor* seldom has to look at their long posting lists.
 
 Rare terms share cells. A common term has cells of its own, one per band of tail lengths.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrylens import settings
@@ -20,18 +19,24 @@ from entrylens.checkpoints import materialize
 from entrylens.operators.similarity import kernels
 from entrylens.operators.similarity.tiles import Vectors
 
-MOST_BANDS = 8
+_MOST_BANDS = 8
 _LONG_VECTOR = 32
 
 
 def is_small(index: Vectors) -> bool:
     """Whether scanning the whole index is cheaper than routing every vector to a few cells."""
-    return index.rows <= settings.UNROUTED_ROWS.of(index.frame.sparkSession)
+    return index.rows <= index.limit(settings.UNROUTED_ROWS)
 
 
 def is_small_for_all_terms(index: Vectors) -> bool:
     """As ``is_small``, for a routing by all terms. Long vectors make many copies, and their low scores prune little."""
-    return index.rows <= settings.UNROUTED_ROWS.of(index.frame.sparkSession) * (20 if index.mean_size > _LONG_VECTOR else 3)
+    relative_cost = 20 if index.mean_size > _LONG_VECTOR else 3
+    return index.rows <= relative_cost * index.limit(settings.UNROUTED_ROWS)
+
+
+def probe_rows(index: Vectors) -> int:
+    """How many rows of a cell are cheap enough to scan without looking for a finer split."""
+    return 4 * index.limit(settings.CELL_ROWS)
 
 
 def _shared_cell(key: str, cells: int) -> str:
@@ -42,28 +47,27 @@ def _own_cell(key: str) -> str:
     return f"(xxhash64({key}) | shiftleft(1L, 63))"
 
 
-def _with_tails(frame: DataFrame, floor: str) -> DataFrame:
-    tails = F.arrow_udf(kernels.tail_lengths, "array<double>")
-    # A score may have been rounded up to its floor.
-    return frame.select("*", tails("weights").alias("tails"), F.expr(f"greatest({floor} - 1e-9, 0) AS needed"))
-
+def _meeting_once(side: Vectors, floor: str, cells: str, veto: float) -> Vectors:
+    """One row per vector and each of its ``cells``, arranged so that a pair scores only in the first cell it shares.
 
-def _meeting_once(side: Vectors, with_cells: DataFrame, cells: str) -> Vectors:
-    """One row per vector and cell, arranged so that a pair scores only in the first cell it shares.
-
-    Cell numbers are negative and term ids are not, so the earlier cells can be appended as extra terms. With
-    weight 1 on one side and -2 on the other, any of them in common makes the score negative.
+    Cell numbers are negative and term ids are not, so the earlier cells can be appended as extra terms of weight
+    ``veto``. With 1 on one side and -2 on the other, any of them in common makes the score negative.
     """
-    plain = [name for name in side.frame.columns if name not in ("terms", "weights", "dfs")]
-    listed = with_cells.selectExpr(*plain, "terms", "weights", "veto", f"sort_array(array_distinct({cells})) AS cells")
+    tails = F.arrow_udf(kernels.tail_lengths, "array<double>")("weights").alias("tails")
+    # A score may have been rounded up to its floor.
+    needed = F.expr(f"greatest({floor} - 1e-9, 0) AS needed")
+    others = [name for name in side.frame.columns if name not in ("terms", "weights", "dfs")]
+    listed = side.frame.select("*", tails, needed).selectExpr(
+        *others, "terms", "weights", f"sort_array(array_distinct({cells})) AS cells"
+    )
     return side.having(
         materialize(listed)
         .selectExpr("*", "posexplode(cells) AS (earlier, cell)")
         .selectExpr(
-            *plain,
+            *others,
             "cell",
             "concat(terms, slice(cells, 1, earlier)) AS terms",
-            "concat(weights, array_repeat(veto, earlier)) AS weights",
+            f"concat(weights, array_repeat({veto}D, earlier)) AS weights",
         )
     )
 
@@ -75,22 +79,21 @@ def by_shared_terms(
 
     The floors are SQL expressions; ``index_floor`` must hold for all queries. Terms below ``min_df`` are skipped.
     """
-    cell_rows = settings.CELL_ROWS.of(index.frame.sparkSession)
-    shared = _shared_cell("term", ceil(index.weights / cell_rows))
-    bands = f"least(ceil(dfs[i] / {4 * cell_rows}), {MOST_BANDS if query_floor else 1})"
+    cell_rows = index.limit(settings.CELL_ROWS)
+    shared_cell = _shared_cell("term", ceil(index.weights / cell_rows))
+    bands = f"least(ceil(dfs[i] / {probe_rows(index)}), {_MOST_BANDS if query_floor else 1})"
 
-    def cells(first: str, last: str) -> str:
-        first_band, last_band = (f"least(floor({tail} * {bands}), {bands} - 1)" for tail in (first, last))
+    def cells(shortest_tail: str, longest_tail: str) -> str:
+        first, last = (f"least(floor({tail} * {bands}), {bands} - 1)" for tail in (shortest_tail, longest_tail))
         return f"""flatten(transform(terms, (term, i) -> CASE
             WHEN tails[i] < needed OR dfs[i] < {min_df} THEN array()
-            WHEN dfs[i] <= {cell_rows} THEN array({shared})
-            ELSE transform(sequence({first_band}, {last_band}), band -> {_own_cell("term, band")}) END))"""
+            WHEN dfs[i] <= {cell_rows} THEN array({shared_cell})
+            ELSE transform(sequence({first}, {last}), band -> {_own_cell("term, band")}) END))"""
 
-    asking = _with_tails(queries.frame, query_floor or "0D").selectExpr("*", "-2D AS veto")
-    held = _with_tails(index.frame, index_floor).selectExpr("*", "1D AS veto")
+    # An index row lies in the band of its own tail. A query visits every band that is long enough for it.
     return (
-        _meeting_once(queries, asking, cells("needed / tails[i]", "1D")),
-        _meeting_once(index, held, cells("tails[i]", "tails[i]")),
+        _meeting_once(queries, query_floor or "0D", cells("needed / tails[i]", "1D"), veto=-2),
+        _meeting_once(index, index_floor, cells("tails[i]", "tails[i]"), veto=1),
     )
 
 
@@ -99,19 +102,19 @@ def by_heavy_terms(queries: Vectors, index: Vectors, width: int) -> tuple[Vector
 
     Two common terms together select far fewer rows than either, so the leading pairs of them get a cell too.
     """
-    cell_rows = settings.CELL_ROWS.of(index.frame.sparkSession)
+    cell_rows = index.limit(settings.CELL_ROWS)
     shared_cells = ceil(min(index.weights, index.rows * width) / cell_rows)
+    term_cell = f"if(part.df > {cell_rows}, {_own_cell('part.term')}, {_shared_cell('part.term', shared_cells)})"
+    pair_cell = _shared_cell("least(one, other), greatest(one, other)", shared_cells)
     # A term of a single entry can't lead to another one, so it comes last.
-    ranked = "transform(terms, (term, i) -> struct(dfs[i] > 1 AS linking, weights[i] AS weight, term, dfs[i] AS df))"
-    singles = f"""transform(heavy, part ->
-        if(part.df > {cell_rows}, {_own_cell("part.term")}, {_shared_cell("part.term", shared_cells)}))"""
-    pair = _shared_cell("least(one, other), greatest(one, other)", shared_cells)
-    pairs = f"flatten(transform(common, (one, i) -> transform(slice(common, 1, i), other -> {pair})))"
+    parts = "transform(terms, (term, i) -> struct(dfs[i] > 1 AS linking, weights[i] AS weight, term, dfs[i] AS df))"
+    singles = f"transform(heavy, part -> {term_cell})"
+    pairs = f"flatten(transform(common, (one, i) -> transform(slice(common, 1, i), other -> {pair_cell})))"
 
     def route(side: Vectors) -> Vectors:
         return side.having(
-            side.frame.selectExpr("*", f"slice(sort_array({ranked}, false), 1, {width}) AS heavy")
-            .selectExpr("*", f"filter(slice(heavy, 1, 3), part -> part.df > {4 * cell_rows}).term AS common")
+            side.frame.selectExpr("*", f"slice(sort_array({parts}, false), 1, {width}) AS heavy")
+            .selectExpr("*", f"filter(slice(heavy, 1, 3), part -> part.df > {probe_rows(index)}).term AS common")
             .selectExpr(*side.frame.columns, f"explode(array_union({singles}, {pairs})) AS cell")
         )
 

@@ -13,9 +13,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens import settings
 from entrylens.checkpoints import materialize
-from entrylens.functions.sql import double_literal
+from entrylens.functions.sql import double_literal, sum_of
 from entrylens.operators.similarity import kernels, routing, tiles
 from entrylens.operators.similarity.tiles import Reducer, Vectors
 from entrylens.operators.skew import lookup, top_per_group
@@ -25,6 +24,7 @@ QUERY = ("internal_id", "pool")
 LABELS = ("internal_id", *BAG)
 # The bag of a vector that doesn't come straight from term counts.
 VECTOR_BAG = "unhex(md5(to_json(struct(terms, transform(weights, weight -> floor(weight * 1e13)))))) AS bag"
+
 Search = Callable[[Vectors, Vectors, int], DataFrame]
 Weigh = Callable[[DataFrame], DataFrame]
 
@@ -43,24 +43,26 @@ def representatives(rows: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _best_of_tiles(k: int) -> Reducer:
-    return Reducer(partial(kernels.best_matches, k=k), _MATCH_COLUMNS, LABELS)
-
-
 def gather_best(found: DataFrame, order: str, k: int) -> DataFrame:
     """One row per query, with its first ``k`` rows by ``order`` in the array ``matches``."""
-    fields = ", ".join(name for name in found.columns if name not in LABELS)
-    best = top_per_group(found, LABELS, f"{order}, neighbor_id", k, "place")
-    return best.groupBy(*LABELS).agg(F.expr(f"sort_array(collect_list(struct(place, {fields}))) AS matches"))
+    fields = [name for name in found.columns if name not in (*LABELS, "place")]
+    best = top_per_group(found.select(*LABELS, *fields), LABELS, f"{order}, neighbor_id", k, "place")
+    return best.groupBy(*LABELS).agg(F.expr(f"sort_array(collect_list(struct(place, {', '.join(fields)}))) AS matches"))
+
+
+def without_repeats(found: DataFrame, value: str) -> DataFrame:
+    """One row per pair, after a partial scan in which a pair may meet several times."""
+    return found.repartition(*QUERY).groupBy(*LABELS, "neighbor_id").agg(F.expr(f"max({value}) AS {value}"))
+
+
+def _best_per_tile(k: int) -> Reducer:
+    return Reducer(partial(kernels.best_matches, k=k), f"place long, {_MATCH_COLUMNS}", LABELS)
 
 
-def _likely_matches(queries: Vectors, index: Vectors, k: int, effort: int) -> DataFrame:
+def _partial_scan(queries: Vectors, index: Vectors, k: int, effort: int = 1) -> DataFrame:
     """Good matches with their true scores, for work that grows only in proportion to the number of vectors."""
-    width = effort * max(3, ceil(index.mean_size / 8))
-    probe_rows = effort * 4 * settings.CELL_ROWS.of(index.frame.sparkSession)
-    found = tiles.scan_cells(*routing.by_heavy_terms(queries, index, width), _best_of_tiles(k), probe_rows)
-    once = found.repartition(*QUERY).groupBy(*LABELS, "neighbor_id").agg(F.expr("max(score) AS score"))
-    return gather_best(once, "score DESC", k)
+    sides = routing.by_heavy_terms(queries, index, width=effort * max(3, ceil(index.mean_size / 8)))
+    return tiles.scan_cells(*sides, _best_per_tile(k), probe_rows=effort * routing.probe_rows(index))
 
 
 def _merge_tiles(found: DataFrame, k: int) -> DataFrame:
@@ -75,13 +77,12 @@ def exact_matches(queries: Vectors, index: Vectors, k: int) -> DataFrame:
     A large index is searched twice. A partial search gives every query a floor that its ``k``-th best score is
     known to reach; a complete one then visits only the terms that can reach that floor.
     """
-    reducer = _best_of_tiles(k)
     if routing.is_small_for_all_terms(index):
-        return _merge_tiles(tiles.scan_pools(queries, index, reducer), k)
-    floors = _likely_matches(queries, index, k, effort=1).selectExpr(*QUERY, f"get(matches, {k - 1}).score AS floor")
-    floored = queries.having(queries.frame.join(floors, list(QUERY), "left"))
-    found = tiles.scan_cells(*routing.by_shared_terms(floored, index, "coalesce(floor, 0)"), reducer)
-    return _merge_tiles(found, k)
+        return _merge_tiles(tiles.scan_pools(queries, index, _best_per_tile(k)), k)
+    floors = _partial_scan(queries, index, k).where(f"place = {k}").groupBy(*QUERY).agg(F.expr("max(score) AS floor"))
+    floored = queries.having(queries.frame.join(floors, list(QUERY), "left").fillna(0, ["floor"]))
+    found = tiles.scan_cells(*routing.by_shared_terms(floored, index, "floor"), _best_per_tile(k).repeating("floor"))
+    return _merge_tiles(found.where("score >= floor - 2e-9"), k)
 
 
 def near_best_matches(queries: Vectors, index: Vectors, k: int, score_share: float = 0.95) -> DataFrame:
@@ -92,39 +93,37 @@ def near_best_matches(queries: Vectors, index: Vectors, k: int, score_share: flo
     """
     if routing.is_small(index):
         return exact_matches(queries, index, k)
-    audited = top_per_group(queries.frame, ["pool"], "xxhash64(bag)", _AUDITED_QUERIES, "draw").drop("draw")
-    reducer = _best_of_tiles(k)
-    found = tiles.scan_pools(Vectors.of(audited), index, reducer)
-    total = f"aggregate({other_matches(k - 1)}.score, 0D, (total, score) -> total + score)"
-    truth = materialize(_merge_tiles(found, k).selectExpr(*QUERY, f"{total} AS best"))
+    total = sum_of(f"{other_matches(k - 1)}.score")
+    audited = Vectors.of(top_per_group(queries.frame, ["pool"], "xxhash64(bag)", _AUDITED_QUERIES, "draw"))
+    exact = _merge_tiles(tiles.scan_pools(audited, index, _best_per_tile(k)), k)
+    targets = materialize(exact.selectExpr(*QUERY, f"{score_share} * {total} AS target"))
     for effort in _EFFORTS:
-        lists = materialize(_likely_matches(queries, index, k, effort))
-        compared = truth.join(lists.selectExpr(*QUERY, f"{total} AS reached"), list(QUERY), "left")
-        gaps = compared.groupBy("pool").agg(F.expr(f"sum({score_share} * best - coalesce(reached, 0)) AS gap"))
+        found = without_repeats(_partial_scan(queries, index, k, effort), "score")
+        lists = materialize(gather_best(found, "score DESC", k))
+        compared = targets.join(lists.selectExpr(*QUERY, f"{total} AS reached"), list(QUERY), "left")
+        gaps = compared.groupBy("pool").agg(F.expr("sum(target - coalesce(reached, 0)) AS gap"))
         if gaps.where("gap > 0").isEmpty():
             return lists
     return exact_matches(queries, index, k)
 
 
-def spread_matches(rows: DataFrame, lists: DataFrame, pool_size: int | None) -> DataFrame:
+def spread_matches(rows: DataFrame, lists: DataFrame, pool_size: int) -> DataFrame:
     """Give every row its bag's ``matches``, an empty array if there are none."""
     members = rows.select(*LABELS)
     joined = lookup(members, lists.select(*BAG, "matches"), BAG, ["internal_id"], most_per_key=pool_size)
     return joined.selectExpr("pool", "internal_id", "coalesce(matches, array()) AS matches")
 
 
-def match_within(
-    rows: DataFrame, weigh: Weigh, k: int, pool_size: int | None = None, search: Search = exact_matches
-) -> DataFrame:
+def match_within(rows: DataFrame, weigh: Weigh, k: int, pool_size: int, search: Search = exact_matches) -> DataFrame:
     """``pool``, ``internal_id`` and ``matches``: every row's ``k`` best in its pool, itself eligible.
 
-    ``weigh`` turns rows into vectors, and ``pool_size`` is an upper bound on the rows in a pool, if one is known.
+    ``weigh`` turns rows into vectors, and ``pool_size`` is an upper bound on the rows in a pool.
     """
     index = Vectors.of(weigh(representatives(rows, k)))
     return spread_matches(rows, search(index.where("copy_rank = 1"), index, k), pool_size)
 
 
-def match_against(rows: DataFrame, weigh: Weigh, index: Vectors, k: int, pool_size: int | None = None) -> DataFrame:
+def match_against(rows: DataFrame, weigh: Weigh, index: Vectors, k: int, pool_size: int) -> DataFrame:
     """As ``match_within``, but among the ``k`` representatives per bag of another collection."""
     queries = Vectors.of(weigh(top_per_group(rows, BAG, "internal_id", 1, "copy_rank")))
     return spread_matches(rows, exact_matches(queries, index, k), pool_size)

@@ -17,16 +17,19 @@ from entrylens import settings
 from entrylens.checkpoints import materialize_measured
 from entrylens.functions.sql import expressions
 from entrylens.operators.similarity import kernels
-from entrylens.operators.skew import MeasuredTable, parallelism
+from entrylens.operators.skew import MeasuredTable
 
 # The kernels travel with their tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernels)
 
-CELL = ("cell", "pool")
-_TILE = (*CELL, "lane", "shard")
+_CELL = ("cell", "pool")
 # Below this many pairs times weights per vector, another task costs more than it saves.
 _WORK_PER_TASK = 100_000_000
 
+_EVERY_SHARD = "explode(sequence(0, shards - 1))"
+_SHARD_BY_ID = "pmod(xxhash64(internal_id), shards)"
+_SHARD_BY_BAG = "pmod(xxhash64(bag, cell), shards)"
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -35,7 +38,7 @@ class Vectors:
     frame: DataFrame
     rows: int
     weights: int
-    size: str = "size(terms)"
+    size: str
 
     @classmethod
     def of(cls, frame: DataFrame, size: str = "size(terms)") -> Vectors:
@@ -47,8 +50,16 @@ class Vectors:
     def mean_size(self) -> float:
         return self.weights / max(self.rows, 1)
 
+    @property
+    def tile_sides(self) -> int:
+        """How many sides of a tile these vectors fill."""
+        return max(1, ceil(self.weights / self.limit(settings.TILE_WEIGHTS)))
+
+    def limit(self, setting: settings.Limit) -> int:
+        return setting.of(self.frame.sparkSession)
+
     def having(self, frame: DataFrame) -> Vectors:
-        """The same rows, or some of them, with other columns."""
+        """The same vectors, or some of them, with other columns."""
         return replace(self, frame=frame)
 
     def where(self, condition: str) -> Vectors:
@@ -63,46 +74,59 @@ class Reducer:
     columns: str
     labels: Sequence[str]
 
+    def repeating(self, *labels: str) -> Reducer:
+        return replace(self, labels=(*self.labels, *labels))
 
-def _reduce(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks: int, tile_number: str) -> DataFrame:
-    rows = queries.selectExpr("*", "true AS is_query").unionByName(
-        index.selectExpr("*", "false AS is_query"), allowMissingColumns=True
+
+def _reduce_tiles(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks: int, partial: bool) -> DataFrame:
+    """Salt two sides that know their cell's ``lanes`` and ``shards``, and run the kernel on every tile."""
+    asking = queries.selectExpr(
+        "*",
+        "true AS is_query",
+        "pmod(xxhash64(internal_id, 1), lanes) AS lane",
+        f"{_SHARD_BY_BAG if partial else _EVERY_SHARD} AS shard",
+    )
+    held = index.selectExpr(
+        "*",
+        "false AS is_query",
+        "explode(sequence(0, lanes - 1)) AS lane",
+        f"{_SHARD_BY_BAG if partial else _SHARD_BY_ID} AS shard",
     )
     types = dict(queries.dtypes)
     schema = ", ".join([*(f"{label} {types[label]}" for label in reducer.labels), reducer.columns])
     run_tile, kernel, labels = kernels.run_tile, reducer.kernel, reducer.labels
-    # The task count is explicit because adaptive execution would size tasks by their bytes, not their work.
+    # A cell's tiles go to consecutive tasks. Adaptive execution would size tasks by their bytes, not their work.
+    task = f"CAST(pmod(hash(cell, pool) + lane * shards + shard, {tasks}) AS int) AS task"
     return (
-        rows.drop("field", "dfs", "lanes", "shards")
-        .selectExpr("*", f"CAST(pmod({tile_number}, {tasks}) AS int) AS task")
+        asking.unionByName(held, allowMissingColumns=True)
+        .selectExpr("*", task)
+        .drop("field", "dfs", "copy_rank", "lanes", "shards")
         .repartitionById(tasks, "task")
-        .groupBy(*_TILE, "task")
+        .groupBy(*_CELL, "lane", "shard", "task")
         .applyInArrow(lambda tile: run_tile(tile, kernel, labels), schema)
     )
 
 
-def _query_tiles(queries: DataFrame, shard: str = "explode(sequence(0, shards - 1))") -> DataFrame:
-    return queries.selectExpr("*", "pmod(xxhash64(internal_id, 1), lanes) AS lane", f"{shard} AS shard")
-
-
-def _index_tiles(index: DataFrame, shard: str = "pmod(xxhash64(internal_id), shards)") -> DataFrame:
-    return index.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane", f"{shard} AS shard")
-
-
-def shard_count(index: Vectors) -> int:
-    return max(1, ceil(index.weights / settings.TILE_WEIGHTS.of(index.frame.sparkSession)))
+def _cores(vectors: Vectors) -> int:
+    return vectors.frame.sparkSession.sparkContext.defaultParallelism
 
 
 def scan_pools(queries: Vectors, index: Vectors, reducer: Reducer, shards: int | None = None) -> DataFrame:
     """Treat each pool as one cell. Callers check first that one of the two sides is of bounded size."""
-    spark = index.frame.sparkSession
-    shards, pairs, cores = shards or shard_count(index), queries.rows * index.rows, parallelism(spark)
-    needed = max(shard_count(queries) * shards, ceil(pairs / settings.TILE_PAIRS.of(spark)))
-    whole_waves = ceil(needed / cores) * cores
-    lanes = ceil(max(needed, min(whole_waves, pairs * index.mean_size / _WORK_PER_TASK)) / shards)
+    shards = shards or index.tile_sides
+    pairs = queries.rows * index.rows
+    needed = max(queries.tile_sides * shards, ceil(pairs / index.limit(settings.TILE_PAIRS)))
+    whole_waves = ceil(needed / _cores(index)) * _cores(index)
+    worthwhile = pairs * index.mean_size / _WORK_PER_TASK
+    lanes = ceil(max(needed, min(whole_waves, worthwhile)) / shards)
     split = ("*", "0L AS cell", f"{lanes}L AS lanes", f"{shards}L AS shards")
-    asking, held = _query_tiles(queries.frame.selectExpr(*split)), _index_tiles(index.frame.selectExpr(*split))
-    return _reduce(asking, held, reducer, lanes * shards, f"lane * {shards} + shard")
+    asking, held = queries.frame.selectExpr(*split), index.frame.selectExpr(*split)
+    return _reduce_tiles(asking, held, reducer, tasks=lanes * shards, partial=False)
+
+
+def _cell_sizes(side: Vectors, name: str) -> DataFrame:
+    sizes = expressions(f"sum(1D) AS {name}_rows", f"sum({side.size}) AS {name}_weights")
+    return side.frame.groupBy(*_CELL).agg(*sizes)
 
 
 def scan_cells(queries: Vectors, index: Vectors, reducer: Reducer, probe_rows: int | None = None) -> DataFrame:
@@ -111,27 +135,27 @@ def scan_cells(queries: Vectors, index: Vectors, reducer: Reducer, probe_rows: i
     With ``probe_rows`` the scan is partial: a query meets only one shard, of about that many rows, in each cell.
     Rows with the same ``bag`` then share their shard.
     """
-    spark = index.frame.sparkSession
-    asked, held = (
-        side.frame.groupBy(*CELL).agg(*expressions(f"sum(1D) AS {name}_rows", f"sum({side.size}) AS {name}_weights"))
-        for name, side in (("query", queries), ("index", index))
-    )
-    met = f"least(index_rows, {probe_rows})" if probe_rows else "index_rows"
+    partial = probe_rows is not None
+    rows_met = f"least(index_rows, {probe_rows})" if partial else "index_rows"
     cells = MeasuredTable.of(
-        asked.join(held, list(CELL)),
-        pairs=f"coalesce(sum(query_rows * {met}), 0)",
+        _cell_sizes(queries, "query").join(_cell_sizes(index, "index"), list(_CELL)),
+        pairs=f"coalesce(sum(query_rows * {rows_met}), 0)",
         weights="coalesce(sum(query_weights + index_weights), 0)",
     )
-    # Tiles fall into tasks at random, so a task should get several for the load to even out.
-    total, tasks, most_weights = cells.measures, 4 * parallelism(spark), settings.TILE_WEIGHTS.of(spark)
-    fair_pairs = max(total["pairs"] / (2 * tasks), _WORK_PER_TASK / max(index.mean_size, 1))
-    most_pairs = min(fair_pairs, settings.TILE_PAIRS.of(spark))
-    shard_rows = probe_rows or f"{most_pairs} / least(query_rows, {sqrt(most_pairs)})"
-    shards = f"ceil(greatest(index_weights / {most_weights}, index_rows / ({shard_rows})))"
-    lanes = f"greatest(query_weights / {most_weights}, query_rows * index_rows / shards / {most_pairs})"
-    splits = cells.select("*", f"{shards} AS shards")
-    splits = splits.select(*CELL, f"ceil({lanes} / {'shards' if probe_rows else 1}) AS lanes", "shards")
-    asking, holding = (splits.attach_to(side.frame, CELL, ["internal_id"], "inner") for side in (queries, index))
-    shard = ["pmod(xxhash64(bag, cell), shards)"] if probe_rows else []
-    tasks = ceil(max(tasks, total["weights"] / most_weights, total["pairs"] / most_pairs / 2))
-    return _reduce(_query_tiles(asking, *shard), _index_tiles(holding, *shard), reducer, tasks, f"hash({', '.join(_TILE)})")
+    pairs, weights = cells.measures["pairs"], cells.measures["weights"]
+
+    # Cells fall into tasks at random, so a task should get several tiles for the load to even out.
+    fewest_tasks = 4 * _cores(index)
+    fair_pairs = max(pairs / (2 * fewest_tasks), _WORK_PER_TASK / max(index.mean_size, 1))
+    tile_pairs = min(fair_pairs, index.limit(settings.TILE_PAIRS))
+    tile_weights = index.limit(settings.TILE_WEIGHTS)
+    tasks = ceil(max(fewest_tasks, weights / tile_weights, pairs / (2 * tile_pairs)))
+
+    # Square tiles copy the fewest rows.
+    shard_rows = probe_rows if partial else f"({tile_pairs} / least(query_rows, {sqrt(tile_pairs)}))"
+    shards = f"ceil(greatest(index_weights / {tile_weights}, index_rows / {shard_rows})) AS shards"
+    query_sides = f"greatest(query_weights / {tile_weights}, query_rows * index_rows / shards / {tile_pairs})"
+    lanes = f"ceil({query_sides} / {'shards' if partial else 1}) AS lanes"
+    splits = cells.select("*", shards).select(*_CELL, lanes, "shards")
+    asking, held = (splits.attach_to(side.frame, _CELL, ["internal_id"], "inner") for side in (queries, index))
+    return _reduce_tiles(asking, held, reducer, tasks, partial)

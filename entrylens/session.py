@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Tokenizing and weighing take far more time per byte than the stages that the default of 1 MB is meant for.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One job generates several hundred classes, and most of them again in its later stages.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Both features slow down every plan, and a single-user batch application needs neither.
