@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+METRICS_TIMEOUT_SECONDS = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -21,9 +24,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The caller's output folder, or a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+def output_path(spark: SparkSession, output_dir: str | None, table: str) -> str:
+    """Where ``table`` goes: in the caller's output folder, or else in a new one in the shared folder."""
+    folder = output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return f"{folder}/{table}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -32,9 +36,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _arrives(observation: Observation) -> bool:
+    """Wait for observed metrics. They come as a listener event, which a busy application may drop."""
+    deadline = time.monotonic() + METRICS_TIMEOUT_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
+
+
 def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and, in the same pass, count its ``rows`` and evaluate the given SQL aggregates."""
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **aggregates}.items()]
     stored = materialize(frame.observe(observation, *metrics))
-    return stored, observation.get
+    return stored, observation.get if _arrives(observation) else stored.agg(*metrics).first().asDict()

@@ -28,15 +28,29 @@ from entrylens.session import build_session
 from entrylens.sources import versions
 from entrylens.streaming import deliveries, revisions
 
-_BATCH = (recommendations, staged, cuts, matches, terms, emotions, viewer, ingestion, audits, updates, browsing, learning)
-_STREAMING = (deliveries, revisions)
+_JOB_MODULES = (
+    recommendations,
+    staged,
+    cuts,
+    matches,
+    terms,
+    emotions,
+    viewer,
+    ingestion,
+    audits,
+    updates,
+    browsing,
+    learning,
+    deliveries,
+    revisions,
+)
 
 
 def jobs() -> dict[str, Callable]:
     """All jobs by name."""
     return {
         name: job
-        for module in (*_BATCH, *_STREAMING)
+        for module in _JOB_MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -67,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input_dir", help="the folder with the archive's tables")
-        command.add_argument("--result", help="publish the returned rows as this table instead of showing the first few")
+        command.add_argument("--result", help="publish the returned rows as this table instead of showing a few")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser

@@ -25,12 +25,18 @@ def text_list(values: Iterable[str]) -> str:
     return ", ".join(map(text_literal, values))
 
 
+def array_of(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
 def text_array(values: Iterable[str | None]) -> str:
-    return f"CAST(array({', '.join('NULL' if v is None else text_literal(v) for v in values)}) AS array<string>)"
+    elements = ("NULL" if value is None else text_literal(value) for value in values)
+    return f"CAST({array_of(elements)} AS array<string>)"
 
 
 def double_array(values: Iterable[float | None]) -> str:
-    return f"CAST(array({', '.join('NULL' if v is None else double_literal(v) for v in values)}) AS array<double>)"
+    elements = ("NULL" if value is None else double_literal(value) for value in values)
+    return f"CAST({array_of(elements)} AS array<double>)"
 
 
 def sum_of(array: str) -> str:

@@ -77,4 +77,5 @@ def whole_tags(column: str) -> Column:
 
 def valid_date(column: str) -> Column:
     """The date in a text column if it is exactly a real calendar date written yyyy-MM-dd, else null."""
-    return F.expr(rf"if({column} RLIKE r'\A\d{{4}}-\d\d-\d\d\z' AND {column} >= '0001', try_cast({column} AS date), NULL)")
+    is_well_formed = rf"{column} RLIKE r'\A\d{{4}}-\d\d-\d\d\z' AND {column} >= '0001'"
+    return F.expr(f"if({is_well_formed}, try_cast({column} AS date), NULL)")

@@ -27,11 +27,11 @@ def entry_problems(entry_rows: DataFrame) -> DataFrame:
     blank = {f"no_{name}": f"coalesce(trim({source_column(name)}), '') = ''" for name in ("uuid", *FIELDS)}
     flagged = entry_rows.selectExpr("internal_id", "uuid", *(f"{test} AS {name}" for name, test in blank.items()))
     entries = materialize(flagged.groupBy(*flagged.columns).count())
-    shared = entries.where("NOT no_uuid").groupBy("uuid").agg(*expressions("count(1) > 1 AS is_shared")).where("is_shared")
+    shared = entries.where("NOT no_uuid").groupBy("uuid").agg(*expressions("count(1) AS owners")).where("owners > 1")
     conditions = {
         "repeated_row": "count > 1",
         "id_beyond_int32": f"NOT {slots.fits_int32('internal_id')}",
-        "shared_uuid": "is_shared",
+        "shared_uuid": "owners > 1",
         **{name: name for name in blank},
     }
     return _problems(lookup(entries, shared, ["uuid"], ["internal_id"]), ["internal_id"], conditions)

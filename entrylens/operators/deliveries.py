@@ -20,6 +20,7 @@ def _number(value: str) -> str:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add a ``status`` and the 17 entry columns, which are null unless it is ``ok``. Works on streams too."""
+    fields = f"regexp_extract_all(concat(record_text, ','), r'{_FIELD}', 1)"
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     consumed = "aggregate(fields, 0, (total, field) -> total + octet_length(field) + 1)"
     status = f"""CASE
@@ -34,7 +35,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     # The one-element explodes keep later filters from repeating the parsing.
     return (
-        records.selectExpr("*", f"explode(array(regexp_extract_all(concat(record_text, ','), r'{_FIELD}', 1))) AS fields")
+        records.selectExpr("*", f"explode(array({fields})) AS fields")
         .selectExpr("*", f"transform(fields, field -> {unquoted}) AS cells")
         .selectExpr("*", f"explode(array({status})) AS status")
         .selectExpr(

@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.checkpoints import materialize_measured
-from entrylens.functions.sql import double_array, double_literal, expressions, identifier, text_array, text_list
+from entrylens.functions.sql import (
+    array_of,
+    double_array,
+    double_literal,
+    expressions,
+    identifier,
+    sum_of,
+    text_array,
+    text_list,
+)
 
 # The categories in chart order, each with its column in a wide profile, and those that are drawn smaller.
 CATEGORY_COLUMNS = {
@@ -29,7 +38,7 @@ CATEGORY_WEIGHTS = {"Satisfaction": 0.75}
 
 CATEGORIES = tuple(CATEGORY_COLUMNS)
 PROFILE_COLUMNS = tuple(CATEGORY_COLUMNS.values())
-PROFILE = f"array({', '.join(PROFILE_COLUMNS)})"
+PROFILE = array_of(PROFILE_COLUMNS)
 IS_COMPLETE = f"({' + '.join(PROFILE_COLUMNS)} IS NOT NULL)"
 
 
@@ -53,9 +62,12 @@ class Range:
 
 
 def _with_ranges(frame: DataFrame, values: Sequence[str]) -> tuple[DataFrame, list[Range]]:
-    extremes = {end: f"array({', '.join(f'{end}({value})' for value in values)})" for end in ("min", "max")}
-    stored, measures = materialize_measured(frame, **extremes)
-    return stored, list(map(Range, measures["min"], measures["max"]))
+    stored, measures = materialize_measured(
+        frame,
+        lows=array_of(f"min({value})" for value in values),
+        highs=array_of(f"max({value})" for value in values),
+    )
+    return stored, list(map(Range, measures["lows"], measures["highs"]))
 
 
 def emotion_names(scores: DataFrame) -> list[str]:
@@ -70,7 +82,7 @@ def _usable(score: str) -> str:
 def long_scores(scores: DataFrame, mapped: Mapping[str, str] | None = None) -> DataFrame:
     """``uuid``, ``emotion`` and ``score`` for every cell of the scorer's table, with its ``mapped`` ``category``."""
     names = emotion_names(scores)
-    cells = scores.selectExpr("uuid", f"posexplode(array({', '.join(map(identifier, names))})) AS (place, cell)")
+    cells = scores.selectExpr("uuid", f"posexplode({array_of(map(identifier, names))}) AS (place, cell)")
     return cells.selectExpr(
         "uuid",
         f"{text_array(names)}[place] AS emotion",
@@ -80,21 +92,22 @@ def long_scores(scores: DataFrame, mapped: Mapping[str, str] | None = None) -> D
 
 
 def _add_up(rows: DataFrame, score_rows: str, sums: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    arrays = (f"array({', '.join(parts)}) AS {name}" for name, parts in (("sums", sums), ("counts", counts)))
-    return rows.groupBy("uuid").agg(*expressions(f"{score_rows} AS score_rows", *arrays))
+    totals = (f"{score_rows} AS score_rows", f"{array_of(sums)} AS sums", f"{array_of(counts)} AS counts")
+    return rows.groupBy("uuid").agg(*expressions(*totals))
 
 
 def score_totals(scores: DataFrame) -> DataFrame:
     """Per ``uuid``: its ``score_rows``, and the ``sums`` and ``counts`` of its usable scores per emotion."""
-    cells = [_usable(identifier(name)) for name in emotion_names(scores)]
-    known = scores.where("uuid IS NOT NULL").selectExpr("uuid", *(f"{cell} AS e{i}" for i, cell in enumerate(cells)))
-    return _add_up(known, "count(1)", *([f"{total}(e{i})" for i in range(len(cells))] for total in ("sum", "count")))
+    cells = {f"score_{place}": _usable(identifier(name)) for place, name in enumerate(emotion_names(scores))}
+    usable = scores.where("uuid IS NOT NULL").selectExpr("uuid", *(f"{cell} AS {name}" for name, cell in cells.items()))
+    return _add_up(usable, "count(1)", [f"sum({name})" for name in cells], [f"count({name})" for name in cells])
 
 
 def merge_totals(totals: DataFrame, emotion_count: int) -> DataFrame:
     """Add up the ``score_totals`` of several deliveries."""
-    arrays = ([f"sum({name}[{i}])" for i in range(emotion_count)] for name in ("sums", "counts"))
-    return _add_up(totals, "sum(score_rows)", *arrays)
+    sums = [f"sum(sums[{place}])" for place in range(emotion_count)]
+    counts = [f"sum(counts[{place}])" for place in range(emotion_count)]
+    return _add_up(totals, "sum(score_rows)", sums, counts)
 
 
 def uuid_owners(entry_rows: DataFrame) -> DataFrame:
@@ -151,7 +164,7 @@ class EntryScores:
     def category_means(self, categories: DataFrame) -> DataFrame:
         """A row per entry and ``category``: how many scaled scores it has, their mean, and the strongest emotion."""
         groups = ", ".join(
-            f"struct('{category}', CAST(array({', '.join(map(str, places))}) AS array<int>))"
+            f"struct('{category}', CAST({array_of(map(str, places))} AS array<int>))"
             for category, places in zip(CATEGORIES, self._places(categories))
         )
         strongest = "get(places, CAST(array_position(compared, array_max(compared)) AS int) - 1)"
@@ -167,14 +180,16 @@ class EntryScores:
                 "internal_id",
                 "category",
                 "size(present) AS emotion_count",
-                "try_divide(aggregate(present, 0D, (total, score) -> total + score), size(present)) AS mean_score",
+                f"try_divide({sum_of('present')}, size(present)) AS mean_score",
                 f"{text_array(self.emotions)}[{strongest}] AS top_emotion",
             )
         )
 
     def _mean(self, places: Sequence[int]) -> str:
-        total = " + ".join(["0D", *(f"coalesce({self.ranges[i].scaled(f'raw[{i}]')}, 0)" for i in places)])
-        return f"try_divide({total}, {' + '.join(['0D', *(f'double(raw[{i}] IS NOT NULL)' for i in places)])})"
+        scaled = [self.ranges[place].scaled(f"raw[{place}]") for place in places]
+        total = " + ".join(["0D", *(f"coalesce({score}, 0)" for score in scaled)])
+        count = " + ".join(["0D", *(f"double(raw[{place}] IS NOT NULL)" for place in places)])
+        return f"try_divide({total}, {count})"
 
     def profiles(self, categories: DataFrame) -> DataFrame:
         """Wide profiles: ``internal_id``, ``score_rows`` and a column per category, scaled across all entries."""
@@ -190,8 +205,8 @@ class EntryScores:
 def long_profiles(profiles: DataFrame, *keys: str) -> DataFrame:
     """Eight rows per wide profile: its ``keys``, ``category``, ``position`` from 1 and ``value``."""
     cells = ", ".join(
-        f"named_struct('category', '{kind}', 'position', {position}, 'value', {column})"
-        for position, (kind, column) in enumerate(CATEGORY_COLUMNS.items(), 1)
+        f"named_struct('category', '{category}', 'position', {position}, 'value', {column})"
+        for position, (category, column) in enumerate(CATEGORY_COLUMNS.items(), 1)
     )
     return profiles.selectExpr(*keys, f"inline(array({cells}))")
 
@@ -203,8 +218,10 @@ def complete_points(profiles: DataFrame) -> DataFrame:
 
 def summarize_profiles(profiles: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """A row per group and ``category``, with the named aggregate functions of that category's values."""
-    cells = ", ".join(
-        f"struct('{kind}' AS category, {', '.join(f'{function}({column}) AS {name}' for name, function in aggregates.items())})"
-        for kind, column in CATEGORY_COLUMNS.items()
-    )
+
+    def summary(category: str, column: str) -> str:
+        values = ", ".join(f"{function}({column}) AS {name}" for name, function in aggregates.items())
+        return f"struct('{category}' AS category, {values})"
+
+    cells = ", ".join(summary(category, column) for category, column in CATEGORY_COLUMNS.items())
     return profiles.groupBy(*keys).agg(F.expr(f"array({cells}) AS cells")).selectExpr(*keys, "inline(cells)")

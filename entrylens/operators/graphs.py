@@ -21,10 +21,12 @@ _LAYERS_PER_CHECKPOINT = 16
 
 def _with_targets(entry_ids: DataFrame, links: DataFrame) -> DataFrame:
     targets = links.groupBy("internal_id").agg(F.expr("collect_set(match_id) AS found"))
-    return entry_ids.join(targets, "internal_id", "left").selectExpr("internal_id", "coalesce(found, array()) AS targets")
+    linked = entry_ids.join(targets, "internal_id", "left")
+    return linked.selectExpr("internal_id", "coalesce(found, array()) AS targets")
 
 
 def with_group_size(members: DataFrame, member: str, group: str, size: str) -> DataFrame:
+    """The columns ``member`` and ``group``, and in column ``size`` the number of members in the group."""
     sizes = MeasuredTable.of(members.groupBy(group).agg(F.expr(f"count(1) AS {size}")))
     return sizes.attach_to(members, [group], [member]).select(member, group, size)
 
@@ -32,30 +34,37 @@ def with_group_size(members: DataFrame, member: str, group: str, size: str) -> D
 def mutual_pairs(links: DataFrame) -> DataFrame:
     """The pairs ``low`` and ``high`` that link to each other."""
     ends = expressions("least(internal_id, match_id) AS low", "greatest(internal_id, match_id) AS high")
-    return links.groupBy(*ends).agg(F.expr("min(internal_id) < max(internal_id) AS mutual")).where("mutual").drop("mutual")
+    pairs = links.groupBy(*ends).agg(F.expr("min(internal_id) < max(internal_id) AS is_mutual"))
+    return pairs.where("is_mutual").select("low", "high")
 
 
-def connected_groups(entry_ids: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every entry's ``group_id``: the lowest id that chains of ``low``, ``high`` pairs connect it with.
+def _contract(pairs: DataFrame) -> list[MeasuredTable]:
+    """Merge connected nodes until no edge is left; per step, a table of what each ``node`` was ``merged`` into.
 
-    Each step merges every node into whichever of itself and its neighbors has the least hash. That shrinks any
-    graph by a constant share (Bögeholz et al., ICDE 2020), so even a long chain takes logarithmically many steps.
+    Each node joins whichever of itself and its neighbors has the least hash. That shrinks any graph by a constant
+    share (Bögeholz et al., ICDE 2020), so even a long chain takes logarithmically many steps.
     """
     edges, merges = MeasuredTable.of(pairs), []
     while edges.rows:
         around = edges.frame.selectExpr("stack(4, low, low, low, high, high, low, high, high) AS (node, near)")
         choice = F.expr(f"min_by(near, xxhash64({len(merges)}, near)) AS merged")
-        merges.append(MeasuredTable.of(around.groupBy("node").agg(choice)))
-        moved = merges[-1].select("node AS low", "merged AS one").attach_to(edges.frame, ["low"], ["high"])
-        moved = merges[-1].select("node AS high", "merged AS other").attach_to(moved, ["high"], ["low"])
+        merge = MeasuredTable.of(around.groupBy("node").agg(choice))
+        moved = merge.select("node AS low", "merged AS one").attach_to(edges.frame, ["low"], ["high"])
+        moved = merge.select("node AS high", "merged AS other").attach_to(moved, ["high"], ["low"])
         remaining = moved.where("one != other").selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
         edges = MeasuredTable.of(remaining.distinct())
+        merges.append(merge)
+    return merges
+
 
+def connected_groups(entry_ids: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every entry's ``group_id``, the lowest id that chains of ``pairs`` connect it with, and its ``group_size``."""
     # Undo the merges, last first. A group is known by the step and the node in which it ended.
     roots = MeasuredTable.empty(pairs.sparkSession, node="int64", step="int32", root="int64")
-    for step, merge in reversed(list(enumerate(merges))):
+    for step, merge in reversed(list(enumerate(_contract(pairs)))):
         traced = roots.select("node AS merged", "step", "root").attach_to(merge.frame, ["merged"], ["node"])
-        roots = MeasuredTable.of(traced.selectExpr("node", f"coalesce(step, {step}) AS step", "coalesce(root, merged) AS root"))
+        ends = (f"coalesce(step, {step}) AS step", "coalesce(root, merged) AS root")
+        roots = MeasuredTable.of(traced.selectExpr("node", *ends))
     groups = roots.frame.groupBy("step", "root").agg(*expressions("min(node) AS group_id", "count(1) AS group_size"))
     members = MeasuredTable.of(groups).attach_to(roots.frame, ["step", "root"], ["node"])
     return entry_ids.join(members.withColumnRenamed("node", "internal_id"), "internal_id", "left").selectExpr(

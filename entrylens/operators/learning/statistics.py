@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from entrylens.functions.sql import expressions, text_array
+from entrylens.functions.sql import array_of, double_array, expressions, text_array
 from entrylens.operators.emotions import EntryScores, category_of
 from entrylens.operators.learning.matrices import pairwise_moments
 
@@ -26,9 +26,9 @@ class Moments:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Moments:
         upper = np.triu_indices(len(columns))
-        means = ", ".join(f"coalesce(avg({name}), 0)" for name in columns)
-        products = ", ".join(f"coalesce(covar_pop({columns[i]}, {columns[j]}), 0)" for i, j in zip(*upper))
-        count, found_means, found_products = rows.selectExpr("count(1)", f"array({means})", f"array({products})").first()
+        means = array_of(f"coalesce(avg({name}), 0)" for name in columns)
+        products = array_of(f"coalesce(covar_pop({columns[i]}, {columns[j]}), 0)" for i, j in zip(*upper))
+        count, found_means, found_products = rows.selectExpr("count(1)", means, products).first()
         covariances = np.zeros((len(columns), len(columns)))
         covariances[upper] = covariances.T[upper] = found_products
         return cls(count, np.array(found_means), covariances)
@@ -51,17 +51,18 @@ class Moments:
 
 def emotion_correlations(scores: EntryScores, categories: DataFrame) -> DataFrame:
     """Pearson's correlation of every two emotions, each over the entries that have both, in one pass."""
-    order = sorted(range(len(scores.emotions)), key=scores.emotions.__getitem__)
-    names, mapped = [scores.emotions[i] for i in order], category_of(categories, scores.emotions)
+    names, mapped = sorted(scores.emotions), category_of(categories, scores.emotions)
     # Scaling changes no correlation, and keeps the sums of squares well conditioned.
-    point = ", ".join(scores.ranges[i].scaled(f"raw[{i}]") for i in order)
+    scaled = (scores.ranges[place].scaled(f"raw[{place}]") for place in map(scores.emotions.index, names))
+    points = scores.frame.selectExpr(f"{array_of(scaled)} AS point")
     # The row of nulls counts for nothing, but gives every pair its row even if no entry is scored.
-    nothing = scores.frame.sparkSession.range(1, numPartitions=1).selectExpr(f"array_repeat(double(NULL), {len(names)}) AS point")
-    points = scores.frame.selectExpr(f"array({point}) AS point").unionByName(nothing)
+    nothing = points.sparkSession.sql(f"SELECT {double_array([None] * len(names))} AS point")
     sums = expressions(*(f"sum({name}) AS {name}" for name in ("n", "sx", "sy", "sxx", "syy", "sxy")))
+    both_vary = "vx > 1e-12 * n * sxx AND vy > 1e-12 * n * syy"
+    pearson = "greatest(-1, least(1, (n * sxy - sx * sy) / sqrt(vx * vy)))"
     emotion, category = text_array(names), text_array(map(mapped.get, names))
     return (
-        pairwise_moments(points, len(names))
+        pairwise_moments(points.unionByName(nothing), len(names))
         .groupBy(*expressions("CAST(x AS int) AS x", "CAST(y AS int) AS y"))
         .agg(*sums)
         .selectExpr("*", "n * sxx - sx * sx AS vx", "n * syy - sy * sy AS vy")
@@ -69,8 +70,7 @@ def emotion_correlations(scores: EntryScores, categories: DataFrame) -> DataFram
             f"{emotion}[x] AS left_emotion",
             f"{emotion}[y] AS right_emotion",
             "CAST(n AS long) AS entry_count",
-            "if(vx > 1e-12 * n * sxx AND vy > 1e-12 * n * syy,"
-            " greatest(-1, least(1, (n * sxy - sx * sy) / sqrt(vx * vy))), NULL) AS correlation",
+            f"if({both_vary}, {pearson}, NULL) AS correlation",
             f"coalesce({category}[x] = {category}[y], false) AS same_category",
         )
     )

@@ -23,7 +23,7 @@ _SMOOTHING = 4
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``rules`` has ``term``, ``topic`` and ``evidence``. ``defaults`` has the commonest topics, for when no rule fires."""
+    """``rules`` has ``term``, ``topic`` and ``evidence``. ``defaults`` has the commonest topics."""
 
     rules: DataFrame
     defaults: DataFrame
@@ -33,7 +33,8 @@ class TopicModel:
         """Fit on rows with a transcript's distinct ``terms`` and its topic ``labels``."""
         rows, measures = materialize_measured(examples.select("terms", "labels"))
         held = rows.selectExpr("explode(terms) AS term", "labels")
-        together = held.selectExpr("term", "explode(labels) AS topic").groupBy("term", "topic").count().where("count > 1")
+        pairs = held.selectExpr("term", "explode(labels) AS topic")
+        together = pairs.groupBy("term", "topic").count().where("count > 1")
         # Squaring lets one telling word outweigh many that merely reflect how common a topic is.
         rules = (
             top_per_group(together, ["term"], "count DESC, topic", _RULES_PER_TERM, "place")

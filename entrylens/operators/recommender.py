@@ -85,7 +85,8 @@ def _members(corpus: Corpus, fields: Sequence[str]) -> DataFrame:
 def tag_lists(corpus: Corpus, options: Options) -> DataFrame:
     """First stage: full lists by tags, with their survivors in ``matches`` and the flag ``is_dud``."""
     lists = padded(best_survivors(corpus, options), _members(corpus, options.facets))
-    return lists.selectExpr("*", f"{slots.IS_PLACEHOLDER if options.placeholder_duds else 'size(matches) = 0'} AS is_dud")
+    is_dud = slots.IS_PLACEHOLDER if options.placeholder_duds else "size(matches) = 0"
+    return lists.selectExpr("*", f"{is_dud} AS is_dud")
 
 
 def dud_transcripts(duds: DataFrame, corpus: Corpus) -> DataFrame:
@@ -137,8 +138,13 @@ def final_lists(corpus: Corpus, options: Options = DEFAULTS) -> DataFrame:
     return with_self_first(with_text_fallback(by_tags, corpus, options.fallback_to_all), options.insert_self)
 
 
+def recommendations(corpus: Corpus, options: Options = DEFAULTS) -> DataFrame:
+    """The final lists as they are stored, with the flag ``used_fallback``."""
+    return final_lists(corpus, options).selectExpr(*LIST_COLUMNS, "is_dud AS used_fallback")
+
+
 def find_duds(corpus: Corpus, options: Options = DEFAULTS) -> DataFrame:
-    """The term counts, with ``pool`` as the facet, of the entries without a survivor. Needs no search.
+    """The term counts, with ``pool`` as the facet, of the entries without a survivor.
 
     An entry's best score is the 1 it has with itself, so with terms it is a dud only if so many entries score 1
     with it that the percentile is 1 too.

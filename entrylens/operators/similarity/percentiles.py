@@ -137,7 +137,7 @@ def _by_narrowing(bags: Vectors, brackets: DataFrame) -> DataFrame:
 def bag_thresholds(corpus: Corpus, fields: Sequence[str], ranks: Sequence[int]) -> DataFrame:
     """Per bag with terms and per ``rank``: the exact ``threshold``, ``positive_count`` and ``survivor_count``."""
     bags = distinct_vectors(corpus, fields)
-    if bags.tile_sides == 1 and routing.is_small_for_all_terms(bags):
+    if bags.tile_sides == 1 and routing.is_small(bags):
         return _in_one_shard(bags, bags, ranks).selectExpr(*_RESULT)
     return _by_narrowing(bags, _first_brackets(corpus, fields, bags, ranks)).selectExpr(*_RESULT)
 

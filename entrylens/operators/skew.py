@@ -18,11 +18,6 @@ from entrylens.checkpoints import materialize, materialize_measured
 MAX_HOT_KEYS = 10_000
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    return spark.sparkContext.defaultParallelism
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The join keys with too many rows for one task. ``salts`` says how many tasks each needs."""
@@ -53,7 +48,12 @@ class HotKeys:
         return cls(tuple(keys), spark.createDataFrame(found) if found.num_rows else None)
 
     def join(
-        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "left", also_on: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        spread_by: Sequence[str],
+        how: str = "left",
+        also_on: Sequence[str] = (),
     ) -> DataFrame:
         """Join ``rows`` to a ``table`` that has few rows per key, on the keys and the ``also_on`` columns.
 

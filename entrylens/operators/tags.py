@@ -59,7 +59,8 @@ def cooccurrence(entries: DataFrame) -> DataFrame:
     for side, other in (("left", "right"), ("right", "left")):
         named = reach.select(f"facet AS {side}_facet", f"tag AS {side}_tag", f"count AS {side}_count")
         counted = named.attach_to(counted, [f"{side}_facet", f"{side}_tag"], [f"{other}_tag"])
-    return counted.selectExpr(*pairs.columns, "together", f"together * {measures['rows']}D / (1D * left_count * right_count) AS lift")
+    lift = f"together * {measures['rows']}D / (double(left_count) * right_count) AS lift"
+    return counted.selectExpr(*pairs.columns, "together", lift)
 
 
 def variants(entries: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def variants(entries: DataFrame) -> DataFrame:
 
 
 def untagged_mentions(entries: DataFrame) -> DataFrame:
-    """Per entry, the ``[[name|alias]]`` links in its transcript whose name is a tag of other entries but not its own."""
+    """Per entry, the names that its transcript links to and that are tags of other entries but not its own."""
     linked = F.regexp_extract_all("text_only_transcript", F.lit(LINK_TARGET), 1).alias("linked")
     rows = materialize(entries.select("internal_id", *FACETS, linked))
     held = tagged(rows, "internal_id")
@@ -89,7 +90,8 @@ def untagged_mentions(entries: DataFrame) -> DataFrame:
 
 def _pairs_within(members: DataFrame) -> DataFrame:
     """The pairs within each cast whose entry counts are close enough for companions, with their summed ``entries``."""
-    casts = members.groupBy("cast_id", "entries").agg(F.expr("sort_array(collect_list(struct(reach, person))) AS everyone"))
+    by_reach = F.expr("sort_array(collect_list(struct(reach, person))) AS everyone")
+    casts = members.groupBy("cast_id", "entries").agg(by_reach)
     comparable = f"filter(slice(everyone, 1, place), other -> other.reach * {_COMPANION_SHARE} >= one.reach)"
     return (
         casts.selectExpr("*", "posexplode(everyone) AS (place, one)")

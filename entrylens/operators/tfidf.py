@@ -31,7 +31,9 @@ def _by_field(rows: DataFrame, values: dict[str, Column], keep: Sequence[str]) -
     return wide.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS (field, value)")
 
 
-def tokens(rows: DataFrame, stop_words: Collection[str], fields: Sequence[str], keep: Sequence[str] = ENTRY) -> DataFrame:
+def tokens(
+    rows: DataFrame, stop_words: Collection[str], fields: Sequence[str], keep: Sequence[str] = ENTRY
+) -> DataFrame:
     """One row per input row and field, with all its term occurrences in ``tokens``."""
     texts = _by_field(rows, {field: text.matching_text(field) for field in fields}, keep)
     found = texts.select(*keep, "field", text.words("value").alias("words"))
@@ -101,10 +103,13 @@ class Vocabulary:
         return known.selectExpr("*", "tf * idf AS raw"), keys
 
     def postings(self, counts: DataFrame) -> DataFrame:
-        """Unit-length vectors in long form: a row per text and term, with ``term``, ``tf``, ``df`` and ``weight``."""
-        weighted, keys = self._weighted(counts)
-        length = f"sqrt(sum(raw * raw) OVER (PARTITION BY {', '.join(keys)}))"
-        return weighted.selectExpr(*keys, "term", "term_id", "df", "CAST(tf AS long) AS tf", f"raw / {length} AS weight")
+        """Unit-length vectors in long form: a row per text and term, with ``term``, ``tf``, ``df`` and ``weight``.
+
+        The counts are shuffled by entry while they are still arrays, which the window here and later steps can reuse.
+        """
+        weighted, keys = self._weighted(counts.repartition(*ENTRY) if self.terms.is_small else counts)
+        weight = "raw / sqrt(sum(raw * raw) OVER (PARTITION BY internal_id, field)) AS weight"
+        return weighted.selectExpr(*keys, "term", "term_id", "df", "CAST(tf AS long) AS tf", weight)
 
     def vectors(self, counts: DataFrame) -> DataFrame:
         """Unit-length vectors in array form. Unknown terms are dropped, and so are texts left without any."""
@@ -115,17 +120,11 @@ class Vocabulary:
 def gather_vectors(postings: DataFrame, keys: Sequence[str], weight: str, normalize: bool = True) -> DataFrame:
     """One row per key with the arrays ``terms`` (ids, rarest first), ``dfs`` and ``weights``."""
     parts = f"sort_array(collect_list(struct(df, term_id, {weight} AS weight))) AS parts"
-    length = "sqrt(aggregate(parts.weight, 0D, (total, weight) -> total + weight * weight))" if normalize else "1D"
-    return (
-        postings.groupBy(*keys)
-        .agg(F.expr(parts))
-        .selectExpr(
-            *keys,
-            "parts.term_id AS terms",
-            "parts.df AS dfs",
-            f"zip_with(parts.weight, array_repeat({length}, size(parts)), (weight, length) -> weight / length) AS weights",
-        )
-    )
+    length = "sqrt(aggregate(parts.weight, 0D, (total, weight) -> total + weight * weight))"
+    unit_weights = f"zip_with(parts.weight, array_repeat({length}, size(parts)), (weight, length) -> weight / length)"
+    weights = unit_weights if normalize else "parts.weight"
+    gathered = postings.groupBy(*keys).agg(F.expr(parts))
+    return gathered.selectExpr(*keys, "parts.term_id AS terms", "parts.df AS dfs", f"{weights} AS weights")
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrylens.checkpoints import output_folder
+from entrylens.checkpoints import output_path
 from entrylens.operators import audits, stored_lists
 from entrylens.plans.inputs import entry_ids, fit_corpus
 from entrylens.sources import versions
@@ -17,7 +17,7 @@ SCORE_COLUMNS = {**{facet: f"{facet}_score" for facet in FACETS}, TRANSCRIPT: "t
 def validate_entries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a report of every problem of every entry: repeated rows, wide ids, shared uuids and blank fields."""
     findings = audits.entry_problems(Archive(spark, input_dir).entry_rows())
-    return versions.publish(findings, f"{output_folder(spark, output_dir)}/entry_problems")
+    return versions.publish(findings, output_path(spark, output_dir, "entry_problems"))
 
 
 def uuid_link_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def neighbor_table_audit(spark: SparkSession, input_dir: str, output_dir: str |
     """Store a report on the stored lists: missing rows, placeholders, misplaced selves, gaps and dead matches."""
     archive = Archive(spark, input_dir)
     findings = audits.list_problems(archive.stored_neighbors(), entry_ids(archive))
-    return versions.publish(findings, f"{output_folder(spark, output_dir)}/list_problems")
+    return versions.publish(findings, output_path(spark, output_dir, "list_problems"))
 
 
 def match_exposure(spark: SparkSession, input_dir: str) -> DataFrame:

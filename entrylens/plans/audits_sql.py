@@ -14,7 +14,8 @@ ENTRY_PROBLEMS = query(
             coalesce(trim(places, ' '), '') = '' AS no_places,
             coalesce(trim(topics, ' '), '') = '' AS no_topics
         FROM entries)""",
-    "SELECT internal_id, problem FROM flags UNPIVOT (applies FOR problem IN (COLUMNS(* EXCLUDE (internal_id)))) WHERE applies",
+    """SELECT internal_id, problem
+    FROM flags UNPIVOT (applies FOR problem IN (COLUMNS(* EXCLUDE (internal_id)))) WHERE applies""",
 )
 
 UUID_LINKS = query(
@@ -41,7 +42,8 @@ LIST_PROBLEMS = query(
     """SELECT facet, internal_id, problem
     FROM flags UNPIVOT (applies FOR problem IN (COLUMNS(* EXCLUDE (facet, internal_id)))) WHERE applies
     UNION ALL
-    SELECT facet, internal_id, 'missing_row' FROM (SELECT * FROM facets, entries) ANTI JOIN stored USING (facet, internal_id)""",
+    SELECT facet, internal_id, 'missing_row'
+    FROM (SELECT * FROM facets, entries) ANTI JOIN stored USING (facet, internal_id)""",
 )
 
 EXPOSURE = query(
@@ -65,14 +67,17 @@ AGREED_LINKS = query(
 
 MATCH_EXPLANATIONS = query(
     WEIGHTS,
-    "shown AS (SELECT facet, internal_id, unnest(list_distinct(ids[2:])) AS match_id FROM stored SEMI JOIN facets USING (facet))",
+    """shown AS (
+        SELECT facet, internal_id, unnest(list_distinct(ids[2:])) AS match_id
+        FROM stored SEMI JOIN facets USING (facet))""",
     """shared AS (
         SELECT s.*, a.term, round(a.weight * b.weight, 9) AS contribution
         FROM shown s JOIN weights a ON a.field = facet AND a.internal_id = s.internal_id
         JOIN weights b ON b.field = facet AND b.internal_id = match_id AND b.term = a.term
         WHERE match_id != s.internal_id)""",
     """SELECT facet, internal_id, match_id,
-        row_number() OVER (PARTITION BY facet, internal_id, match_id ORDER BY contribution DESC, term)::INT AS term_rank,
+        row_number() OVER (PARTITION BY facet, internal_id, match_id ORDER BY contribution DESC, term)::INT
+            AS term_rank,
         term, contribution
     FROM shared QUALIFY term_rank <= 3""",
 )
@@ -85,5 +90,6 @@ RESCORED_LINKS = query(
         coalesce(max(score) FILTER (facet = 'places'), 0) AS places_score,
         coalesce(max(score) FILTER (facet = 'topics'), 0) AS topics_score,
         coalesce(max(score) FILTER (facet = 'transcript'), 0) AS text_score
-    FROM distinct_links l LEFT JOIN scores s ON s.internal_id = l.internal_id AND neighbor_id = match_id GROUP BY ALL""",
+    FROM distinct_links l LEFT JOIN scores s ON s.internal_id = l.internal_id AND neighbor_id = match_id
+    GROUP BY ALL""",
 )

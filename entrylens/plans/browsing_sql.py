@@ -12,8 +12,8 @@ TAG_INDEX = query(
 TAG_PAIRS = query(
     TAGS,
     "counted AS (SELECT *, count(*) OVER (PARTITION BY facet, tag) AS reach FROM tags)",
-    """SELECT a.facet AS left_facet, a.tag AS left_tag, b.facet AS right_facet, b.tag AS right_tag, count(*) AS together,
-        count(*) * (SELECT count(*) FROM entries) / (a.reach * b.reach) AS lift
+    """SELECT a.facet AS left_facet, a.tag AS left_tag, b.facet AS right_facet, b.tag AS right_tag,
+        count(*) AS together, count(*) * (SELECT count(*) FROM entries) / (a.reach * b.reach) AS lift
     FROM counted a JOIN counted b USING (internal_id) WHERE a.facet < b.facet
     GROUP BY a.facet, a.tag, b.facet, b.tag, a.reach, b.reach""",
 )

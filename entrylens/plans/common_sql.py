@@ -46,7 +46,7 @@ def displayed(name: str, source: str) -> str:
 
 
 def weighted(source: str, p: str = "") -> str:
-    """The cleaned texts, term counts, vocabulary, weights and positive scores of ``source``, named with prefix ``p``."""
+    """The cleaned texts, counts, vocabulary, weights and positive scores of ``source``, named with prefix ``p``."""
     return rf"""
 {p}size AS (SELECT count(*) AS n FROM {source}),
 {p}cleaned AS (
@@ -117,7 +117,9 @@ def recommended(source: str, p: str = "") -> str:
 {p}sorted_scores AS (SELECT facet, internal_id, list_sort(list(score)) AS sorted FROM {p}all_scores GROUP BY ALL),
 {p}judged AS (
     SELECT * FROM {p}all_scores
-    JOIN (SELECT facet, internal_id, sorted[(75 * (len(sorted) - 1) + 50) // 100 + 1] AS threshold FROM {p}sorted_scores)
+    JOIN (
+        SELECT facet, internal_id, sorted[(75 * (len(sorted) - 1) + 50) // 100 + 1] AS threshold
+        FROM {p}sorted_scores)
     USING (facet, internal_id)),
 {p}tag_lists AS (
     SELECT facet, internal_id, NOT bool_or(score > threshold) AS is_dud,
@@ -176,7 +178,8 @@ categories AS (
     SELECT unnest(names) AS category, generate_subscripts(names, 1)::INT AS position
     FROM (SELECT ['Joy-Gratitude', 'Excitement', 'Neutral', 'Anger', 'Sad', 'Fear', 'Satisfaction', 'Hope'] AS names)),
 normalized AS (
-    SELECT *, (raw_score - min(raw_score) OVER w) / nullif(max(raw_score) OVER w - min(raw_score) OVER w, 0) AS scaled_score
+    SELECT *, (raw_score - min(raw_score) OVER w) / nullif(max(raw_score) OVER w - min(raw_score) OVER w, 0)
+        AS scaled_score
     FROM (
         SELECT internal_id, emotion, if(min(score) = max(score), min(score), avg(score)) AS raw_score
         FROM long_scores JOIN owners USING (uuid) GROUP BY ALL)
@@ -192,6 +195,7 @@ profiles AS (
         (mean_score - min(mean_score) OVER w) / coalesce(nullif(max(mean_score) OVER w - min(mean_score) OVER w, 0), 1)
             * if(category = 'Satisfaction', 0.75, 1) AS value
     FROM means WINDOW w AS (PARTITION BY category)),
-points AS (SELECT internal_id, list(value ORDER BY position) AS point, count(value) AS known FROM profiles GROUP BY ALL),
+points AS (
+    SELECT internal_id, list(value ORDER BY position) AS point, count(value) AS known FROM profiles GROUP BY ALL),
 wide_profiles(internal_id, {PROFILE_COLUMNS}) AS (
     SELECT internal_id, point[1], point[2], point[3], point[4], point[5], point[6], point[7], point[8] FROM points)"""

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrylens.checkpoints import output_folder
-from entrylens.functions.sql import expressions
+from entrylens.checkpoints import output_path
+from entrylens.functions.sql import array_of, double_array, expressions
 from entrylens.functions.text import valid_date
 from entrylens.operators import emotions, tags
 from entrylens.operators.cards import displayed
@@ -41,7 +41,7 @@ def build_emotion_profiles(
 def emotion_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw emotion scores into each entry's eight scaled, ordered categories, and store them as CSV."""
     paths = map(Archive(spark, input_dir).path, ("journal_entries", "emotion_scores", "emotion_categories"))
-    return build_emotion_profiles(spark, *paths, f"{output_folder(spark, output_dir)}/emotion_profiles")
+    return build_emotion_profiles(spark, *paths, output_path(spark, output_dir, "emotion_profiles"))
 
 
 def load_emotion_csv(spark: SparkSession, scores_path: str, categories_path: str, table: str) -> DataFrame:
@@ -56,7 +56,7 @@ def profile_sheets_roundtrip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, entries_per_sheet: int = 1000
 ) -> DataFrame:
     """Export the profiles as CSV sheets with a column per entry, and return them as read back."""
-    with versions.new_version(spark, f"{output_folder(spark, output_dir)}/profile_sheets") as folder:
+    with versions.new_version(spark, output_path(spark, output_dir, "profile_sheets")) as folder:
         sheets.write_sheets(wide_profiles(Archive(spark, input_dir)), folder, entries_per_sheet)
     return sheets.read_sheets(spark, folder)
 
@@ -121,9 +121,11 @@ def emotion_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     return statistics.emotion_correlations(entry_scores(archive), archive.emotion_categories())
 
 
-def approx_emotion_quantiles(spark: SparkSession, input_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def approx_emotion_quantiles(
+    spark: SparkSession, input_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """Sketch each emotion's raw distribution, to spot the outliers that would squash its scaling."""
-    shares = ", ".join(f"{percent} / 100" for percent in percents)
+    labels, shares = array_of(map(str, percents)), double_array(percent / 100 for percent in percents)
     # The row of nulls counts for nothing, but gives every emotion its rows even if the table is empty.
     nothing = spark.sql("SELECT NULL AS uuid")
     return (
@@ -131,12 +133,12 @@ def approx_emotion_quantiles(spark: SparkSession, input_dir: str, percents: Sequ
         .groupBy("emotion")
         .agg(
             *expressions(
-                f"percentile_approx(score, array({shares}), {_SKETCH_ACCURACY}) AS estimates",
+                f"percentile_approx(score, {shares}, {_SKETCH_ACCURACY}) AS estimates",
                 "count(score) AS value_count",
                 "min(score) AS min_score",
                 "max(score) AS max_score",
             )
         )
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (place, quantile_percent)")
-        .selectExpr("emotion", "quantile_percent", "estimates[place] AS estimate", "value_count", "min_score", "max_score")
+        .selectExpr("*", f"inline(arrays_zip({labels}, coalesce(estimates, array()))) AS (quantile_percent, estimate)")
+        .select("emotion", "quantile_percent", "estimate", "value_count", "min_score", "max_score")
     )

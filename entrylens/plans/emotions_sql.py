@@ -45,7 +45,8 @@ MONTHLY_PROFILES = query(
 STRONGEST_ENTRIES = query(
     PROFILES,
     DISPLAY,
-    """SELECT category, row_number() OVER (PARTITION BY category ORDER BY round(value, 9) DESC, internal_id)::INT AS entry_rank,
+    """SELECT category,
+        row_number() OVER (PARTITION BY category ORDER BY round(value, 9) DESC, internal_id)::INT AS entry_rank,
         internal_id, round(value, 9) AS value, people, places, topics, transcript
     FROM profiles JOIN display USING (internal_id) WHERE value IS NOT NULL QUALIFY entry_rank <= 10""",
 )
@@ -54,9 +55,11 @@ CORRELATIONS = query(
     PROFILES,
     """names AS (
         SELECT column_name AS emotion, category
-        FROM (DESCRIBE emotion_scores) LEFT JOIN emotion_categories ON emotion = column_name WHERE column_name != 'uuid')""",
+        FROM (DESCRIBE emotion_scores) LEFT JOIN emotion_categories ON emotion = column_name
+        WHERE column_name != 'uuid')""",
     """measured AS (
-        SELECT a.emotion AS left_emotion, b.emotion AS right_emotion, count(*) AS shared, corr(a.raw_score, b.raw_score) AS r
+        SELECT a.emotion AS left_emotion, b.emotion AS right_emotion,
+            count(*) AS shared, corr(a.raw_score, b.raw_score) AS r
         FROM normalized a JOIN normalized b USING (internal_id)
         WHERE a.raw_score IS NOT NULL AND b.raw_score IS NOT NULL GROUP BY ALL)""",
     """SELECT a.emotion AS left_emotion, b.emotion AS right_emotion, coalesce(shared, 0) AS entry_count,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrylens.checkpoints import materialize, output_folder
+from entrylens.checkpoints import materialize, output_path
 from entrylens.operators import deliveries
 from entrylens.sources import csv_files, versions
 from entrylens.sources.archive import Archive
@@ -17,7 +17,7 @@ def ingest_export_records(spark: SparkSession, input_dir: str, output_dir: str |
     Every record is returned with its status: ``ok``, ``header``, ``blank``, ``malformed`` or ``bad_id``.
     """
     parsed = materialize(deliveries.parse_records(Archive(spark, input_dir).export_records()))
-    with versions.new_version(spark, f"{output_folder(spark, output_dir)}/delivery") as folder:
+    with versions.new_version(spark, output_path(spark, output_dir, "delivery")) as folder:
         versions.write_parquet(deliveries.accepted(parsed), f"{folder}/entries")
         versions.write_parquet(deliveries.quarantined(parsed), f"{folder}/quarantine")
     return parsed.select("record_id", "status", *ENTRY_COLUMNS)
@@ -28,17 +28,18 @@ def upsert_export_delivery(spark: SparkSession, input_dir: str, output_dir: str
 
     The first run starts from the entry export, later runs from the table that the previous one stored.
     """
-    archive, table = Archive(spark, input_dir), f"{output_folder(spark, output_dir)}/delivered_entries"
+    archive, table = Archive(spark, input_dir), output_path(spark, output_dir, "delivered_entries")
     stored = versions.current_version(spark, table)
     entries = spark.read.parquet(f"{stored}/entries") if stored else archive.entries(*ENTRY_COLUMNS[1:])
     parsed = materialize(deliveries.parse_records(archive.export_records()))
+    upserted = deliveries.upsert_entries(entries, deliveries.accepted(parsed))
     with versions.new_version(spark, table) as folder:
         versions.write_parquet(deliveries.quarantined(parsed), f"{folder}/quarantine")
-        return versions.write_parquet(deliveries.upsert_entries(entries, deliveries.accepted(parsed)), f"{folder}/entries")
+        return versions.write_parquet(upserted, f"{folder}/entries")
 
 
 def entries_csv_roundtrip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the entry export as CSV files and return it as read back. Only empty strings change, to null."""
-    with versions.new_version(spark, f"{output_folder(spark, output_dir)}/entry_export") as folder:
+    with versions.new_version(spark, output_path(spark, output_dir, "entry_export")) as folder:
         csv_files.write_entry_export(Archive(spark, input_dir).entry_rows(), folder)
     return csv_files.read_entry_export(spark, folder)

@@ -34,7 +34,8 @@ UPSERTED_ENTRIES = query(
     PARSED,
     """delivered AS (
         SELECT * FROM parsed WHERE status = 'ok' QUALIFY record_id = max(record_id) OVER (PARTITION BY internal_id))""",
-    f"""SELECT {_COLUMNS}, if(internal_id IN (SELECT internal_id FROM entries), 'replaced', 'inserted') AS outcome, record_id
+    f"""SELECT {_COLUMNS},
+        if(internal_id IN (SELECT internal_id FROM entries), 'replaced', 'inserted') AS outcome, record_id
     FROM delivered
     UNION ALL
     SELECT {_COLUMNS}, 'kept', NULL FROM entries ANTI JOIN delivered USING (internal_id)""",

@@ -15,7 +15,10 @@ from entrylens.sources.schemas import FIELDS, TEXT_COLUMNS, source_column
 
 
 def fit_corpus(
-    archive: Archive, fields: Sequence[str] = FIELDS, keep: Sequence[str] = (), stop_words: Collection[str] | None = None
+    archive: Archive,
+    fields: Sequence[str] = FIELDS,
+    keep: Sequence[str] = (),
+    stop_words: Collection[str] | None = None,
 ) -> Corpus:
     """Fit TF-IDF weights on some fields of all entries. The term counts also carry the ``keep`` columns."""
     entries = archive.entries(*keep, *map(source_column, fields))

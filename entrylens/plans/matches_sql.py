@@ -7,7 +7,8 @@ _OTHERS = "others AS (SELECT * FROM scores WHERE score > 0 AND neighbor_id != in
 _GROUP_PAIRS = """
 bags AS (
     SELECT field AS facet, min(internal_id) AS id, count(*) AS members
-    FROM (SELECT field, internal_id, list((term, tf) ORDER BY term) AS bag FROM counts GROUP BY ALL) GROUP BY field, bag),
+    FROM (SELECT field, internal_id, list((term, tf) ORDER BY term) AS bag FROM counts GROUP BY ALL)
+    GROUP BY field, bag),
 group_pairs AS (
     SELECT s.facet, a.id AS left_id, b.id AS right_id, score, a.members AS left_entries, b.members AS right_entries
     FROM scores s
@@ -21,7 +22,9 @@ TEXT_MATCHES = query(
     FROM {best("others WHERE facet = 'transcript'", "internal_id", 3)}""",
 )
 
-STRONG_TAG_PAIRS = query(WEIGHTS, _GROUP_PAIRS, "SELECT * FROM group_pairs WHERE facet != 'transcript' AND left_id < right_id")
+STRONG_TAG_PAIRS = query(
+    WEIGHTS, _GROUP_PAIRS, "SELECT * FROM group_pairs WHERE facet != 'transcript' AND left_id < right_id"
+)
 
 STRONG_TEXT_PAIRS = query(
     WEIGHTS,

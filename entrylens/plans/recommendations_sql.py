@@ -6,7 +6,9 @@ PEOPLE_LISTS = query(RECOMMENDED, f"SELECT internal_id, {SLOTS_FROM_IDS} FROM ta
 PLACES_LISTS = query(RECOMMENDED, f"SELECT internal_id, {SLOTS_FROM_IDS} FROM tag_lists WHERE facet = 'places'")
 TOPICS_LISTS = query(RECOMMENDED, f"SELECT internal_id, {SLOTS_FROM_IDS} FROM tag_lists WHERE facet = 'topics'")
 
-FINAL_LISTS = query(RECOMMENDED, f"SELECT facet, internal_id, {SLOTS_FROM_IDS}, is_dud AS used_fallback FROM final_lists")
+FINAL_LISTS = query(
+    RECOMMENDED, f"SELECT facet, internal_id, {SLOTS_FROM_IDS}, is_dud AS used_fallback FROM final_lists"
+)
 
 _REPLACED = """
 replaced AS (
@@ -65,7 +67,8 @@ SCORED_SLOTS = query(
     """origins AS (
         SELECT *, CASE WHEN NOT is_dud AND score > threshold THEN 'tag' WHEN is_dud AND text_score > 0 THEN 'text'
             ELSE 'pad' END AS origin
-        FROM slots JOIN judged USING (facet, internal_id, neighbor_id) LEFT JOIN texts USING (internal_id, neighbor_id))""",
+        FROM slots JOIN judged USING (facet, internal_id, neighbor_id)
+        LEFT JOIN texts USING (internal_id, neighbor_id))""",
     """SELECT facet, internal_id, slot, neighbor_id,
         CASE origin WHEN 'tag' THEN score WHEN 'text' THEN text_score ELSE 0 END AS score, origin
     FROM origins""",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize_measured, output_folder
+from entrylens.checkpoints import materialize_measured, output_path
 from entrylens.functions.sql import expressions
 from entrylens.functions.text import matching_text, valid_date
 from entrylens.operators import tfidf
@@ -35,13 +35,13 @@ def vocabulary_idf(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Fit each field's vocabulary and store it, with the number of entries, for scoring later texts."""
     corpus = fit_corpus(Archive(spark, input_dir))
     table = corpus.vocabulary.table.drop("term_id").selectExpr("*", f"{corpus.entry_count}L AS entry_count")
-    return versions.publish(table, f"{output_folder(spark, output_dir)}/vocabulary").drop("entry_count")
+    return versions.publish(table, output_path(spark, output_dir, "vocabulary")).drop("entry_count")
 
 
 def entry_keywords(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
     """Label each entry with its ``k`` heaviest transcript terms, and say which of them its tags already hold."""
     corpus = fit_corpus(Archive(spark, input_dir))
-    weights = corpus.vocabulary.postings(corpus.of(TRANSCRIPT).drop("bag").repartition("internal_id"))
+    weights = corpus.vocabulary.postings(corpus.of(TRANSCRIPT).drop("bag"))
     rounded = weights.selectExpr("internal_id", "term", "floor(weight * 1e9 + 0.5D) / 1e9 AS weight")
     in_tags = corpus.of(*FACETS).groupBy("internal_id").agg(F.expr("flatten(collect_list(terms)) AS tag_terms"))
     return (
@@ -66,7 +66,8 @@ def approx_vocabulary_size(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(*expressions("count(1) AS occurrences", f"hll_sketch_agg(term, {_SKETCH_BITS}) AS sketch"))
         .selectExpr("*", "explode(array(year, 'all')) AS entry_year")
         .groupBy("field", "entry_year")
-        .agg(*expressions("sum(occurrences) AS occurrences", "hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_terms"))
+        .agg(*expressions("sum(occurrences) AS occurrences", "hll_union_agg(sketch) AS merged"))
+        .selectExpr("field", "entry_year", "occurrences", "hll_sketch_estimate(merged) AS distinct_terms")
     )
 
 

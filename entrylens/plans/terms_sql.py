@@ -4,7 +4,8 @@ from entrylens.plans.common_sql import WEIGHTS, query
 
 CLEANED_ENTRIES = query(
     WEIGHTS,
-    """SELECT internal_id, transcript AS text_transcript, people AS text_people, places AS text_places, topics AS text_topics
+    """SELECT internal_id, transcript AS text_transcript,
+        people AS text_people, places AS text_places, topics AS text_topics
     FROM cleaned""",
 )
 
@@ -15,7 +16,8 @@ VOCABULARY = query(WEIGHTS, "SELECT field, term, df, occurrences, idf FROM vocab
 KEYWORDS = query(
     WEIGHTS,
     "tag_terms AS (SELECT DISTINCT internal_id, term, true AS found FROM counts WHERE field != 'transcript')",
-    """SELECT internal_id, row_number() OVER (PARTITION BY internal_id ORDER BY round(weight, 9) DESC, term)::INT AS term_rank,
+    """SELECT internal_id,
+        row_number() OVER (PARTITION BY internal_id ORDER BY round(weight, 9) DESC, term)::INT AS term_rank,
         term, round(weight, 9) AS weight, found IS NOT NULL AS in_tags
     FROM weights LEFT JOIN tag_terms USING (internal_id, term)
     WHERE field = 'transcript' QUALIFY term_rank <= 5""",

@@ -38,13 +38,15 @@ REFRESHED_LISTS = query(
     f"""SELECT facet, internal_id, {SLOTS_FROM_IDS},
         CASE WHEN old IS NULL THEN 'added' WHEN ids IS NULL THEN 'removed' WHEN old = ids THEN 'same'
             ELSE 'changed' END AS outcome
-    FROM (SELECT facet, internal_id, ids AS old FROM final_lists) FULL JOIN new_final_lists USING (facet, internal_id)""",
+    FROM (SELECT facet, internal_id, ids AS old FROM final_lists)
+    FULL JOIN new_final_lists USING (facet, internal_id)""",
 )
 
 LIST_CHANGES = query(
     RECOMMENDED,
     f"""SELECT facet, internal_id,
-        CASE WHEN old IS NULL THEN 'insert' WHEN ids IS NULL THEN 'delete' ELSE 'update' END AS operation, {SLOTS_FROM_IDS}
+        CASE WHEN old IS NULL THEN 'insert' WHEN ids IS NULL THEN 'delete' ELSE 'update' END AS operation,
+        {SLOTS_FROM_IDS}
     FROM (SELECT facet, internal_id, ids AS old FROM stored) FULL JOIN final_lists USING (facet, internal_id)
     WHERE ids IS NULL OR old IS DISTINCT FROM list_resize(ids, 4)""",
 )
@@ -56,7 +58,8 @@ PURGED_LISTS = query(
         FROM stored SEMI JOIN revised USING (internal_id))""",
     f"""SELECT facet, internal_id, {SLOTS_FROM_IDS}, removed
     FROM (
-        SELECT facet, internal_id, list(id ORDER BY place) FILTER (live) AS ids, count(id) FILTER (NOT live)::INT AS removed
+        SELECT facet, internal_id, list(id ORDER BY place) FILTER (live) AS ids,
+            count(id) FILTER (NOT live)::INT AS removed
         FROM (SELECT *, id IN (SELECT internal_id FROM revised) AS live FROM slots) GROUP BY ALL)""",
 )
 
@@ -73,5 +76,6 @@ NEW_ENTRY_MATCHES = query(
         FROM bases b JOIN frozen_scores s
             ON s.internal_id = b.internal_id AND s.facet = if(basis = 'tags', b.facet, 'transcript')
         WHERE score > 0)""",
-    f"SELECT facet, internal_id, match_rank, neighbor_id, score, basis FROM {best('candidates', 'facet, internal_id', 3)}",
+    f"""SELECT facet, internal_id, match_rank, neighbor_id, score, basis
+    FROM {best("candidates", "facet, internal_id", 3)}""",
 )

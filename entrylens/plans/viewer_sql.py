@@ -37,5 +37,6 @@ REQUESTED_MATCHES = query(
 )
 
 REQUESTED_PROFILES = query(
-    PROFILES, "SELECT request_id, position, internal_id, category, value FROM requests JOIN profiles USING (internal_id)"
+    PROFILES,
+    "SELECT request_id, position, internal_id, category, value FROM requests JOIN profiles USING (internal_id)",
 )

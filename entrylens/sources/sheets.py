@@ -38,7 +38,6 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
         .selectExpr("sheet", "get(grid, 0) AS header", "posexplode(grid) AS (position, line)")
         .where("position > 0")
         .selectExpr("sheet", "position", "line[0] AS category", f"inline({cells}) AS (id, cell)")
-        .selectExpr(
-            "CAST(id AS long) AS internal_id", "category", "sheet", "position", "CAST(nullif(cell, '') AS double) AS value"
-        )
+        .selectExpr("*", "CAST(id AS long) AS internal_id", "CAST(nullif(cell, '') AS double) AS value")
+        .select("internal_id", "category", "sheet", "position", "value")
     )

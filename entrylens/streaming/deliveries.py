@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize, output_folder
+from entrylens.checkpoints import materialize, output_path
 from entrylens.functions.sql import expressions
 from entrylens.operators import cards, deliveries, emotions
 from entrylens.operators.emotions import PROFILE_COLUMNS, EntryScores
@@ -32,7 +32,7 @@ def _add_tallies(tallies: DataFrame) -> DataFrame:
 
 def stream_export_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV records as they arrive, quarantine the bad ones, and return a tally per delivered file."""
-    folder = f"{output_folder(spark, output_dir)}/live_deliveries"
+    folder = output_path(spark, output_dir, "live_deliveries")
     parsed = deliveries.parse_records(read_stream(Archive(spark, input_dir), "export_records", schemas.EXPORT_RECORDS))
     entries = BatchTable(spark, f"{folder}/entries", deliveries.accepted(parsed).schema)
     quarantine = BatchTable(spark, f"{folder}/quarantine", deliveries.quarantined(parsed).schema)
@@ -55,12 +55,13 @@ def stream_emotion_profiles(spark: SparkSession, input_dir: str, output_dir: str
     A new extreme rescales every entry, so only running sums per uuid are kept, and each batch derives all profiles
     from them again.
     """
-    archive, folder = Archive(spark, input_dir), f"{output_folder(spark, output_dir)}/live_profiles"
+    archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, "live_profiles")
     stream = read_stream(archive, "emotion_scores", archive.emotion_scores().schema)
     names, categories = emotions.emotion_names(stream), archive.emotion_categories()
     owners = materialize(emotions.uuid_owners(archive.entry_rows()))
     merge = partial(emotions.merge_totals, emotion_count=len(names))
-    totals, table = BatchTable(spark, f"{folder}/totals", emotions.score_totals(stream).schema, merge), f"{folder}/profiles"
+    totals = BatchTable(spark, f"{folder}/totals", emotions.score_totals(stream).schema, merge)
+    table = f"{folder}/profiles"
 
     def on_batch(batch: DataFrame, number: int) -> None:
         totals.add(number, emotions.score_totals(batch))
@@ -72,7 +73,7 @@ def stream_emotion_profiles(spark: SparkSession, input_dir: str, output_dir: str
 
 def stream_card_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one answer per viewer request: the entry's display fields, its profile and its three stored matches."""
-    archive, folder = Archive(spark, input_dir), f"{output_folder(spark, output_dir)}/card_requests"
+    archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, "card_requests")
     entries = materialize(entries_for_display(archive).join(wide_profiles(archive), "internal_id", "left"))
     lists = archive.stored_neighbors()
     texts = ", ".join(f"{field} string" for field in schemas.FIELDS)

@@ -5,15 +5,20 @@ from entrylens.plans.ingestion_sql import PARSED
 
 FILE_TALLIES = query(
     PARSED,
-    """SELECT file_name, count(*) FILTER (status = 'ok') AS ok_records, count(*) FILTER (status = 'header') AS header_records,
-        count(*) FILTER (status = 'blank') AS blank_records, count(*) FILTER (status = 'malformed') AS malformed_records,
-        count(*) FILTER (status = 'bad_id') AS bad_id_records, count(DISTINCT internal_id) AS entry_count
+    """SELECT file_name,
+        count(*) FILTER (status = 'ok') AS ok_records,
+        count(*) FILTER (status = 'header') AS header_records,
+        count(*) FILTER (status = 'blank') AS blank_records,
+        count(*) FILTER (status = 'malformed') AS malformed_records,
+        count(*) FILTER (status = 'bad_id') AS bad_id_records,
+        count(DISTINCT internal_id) AS entry_count
     FROM parsed GROUP BY file_name""",
 )
 
 PROFILES_WITH_ROW_COUNTS = query(
     PROFILES,
-    "scorings AS (SELECT owners.internal_id, count(*) AS score_rows FROM emotion_scores JOIN owners USING (uuid) GROUP BY ALL)",
+    """scorings AS (
+        SELECT owners.internal_id, count(*) AS score_rows FROM emotion_scores JOIN owners USING (uuid) GROUP BY ALL)""",
     f"SELECT internal_id, score_rows, {PROFILE_COLUMNS} FROM scorings JOIN wide_profiles USING (internal_id)",
 )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize, materialize_measured, output_folder
+from entrylens.checkpoints import materialize, materialize_measured, output_path
 from entrylens.functions.sql import expressions
 from entrylens.operators import matching, tags, tfidf
 from entrylens.operators.cards import displayed
@@ -38,7 +38,7 @@ def stream_entry_upserts(spark: SparkSession, input_dir: str, output_dir: str |
 
     The table is the export, stored once, overlaid with each entry's winning revision; a batch writes only its own.
     """
-    archive, folder = Archive(spark, input_dir), f"{output_folder(spark, output_dir)}/live_entries"
+    archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, "live_entries")
     stream = _revisions(archive)
     export = versions.publish_once(spark, f"{folder}/export", lambda: archive.entries(*TEXT_COLUMNS))
     winners = BatchTable(spark, f"{folder}/revisions", stream.schema, winning_revisions)
@@ -52,7 +52,7 @@ def _net_counts(changes: DataFrame) -> DataFrame:
 
 def stream_tag_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep live entry counts per person, place and topic. A batch adds its entries' new tags and takes back the old."""
-    archive, folder = Archive(spark, input_dir), f"{output_folder(spark, output_dir)}/live_tag_counts"
+    archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, "live_tag_counts")
     stream = _revisions(archive).drop("text_only_transcript")
     export = versions.publish_once(spark, f"{folder}/export", lambda: archive.entries(*FACETS))
     initial = versions.publish_once(
@@ -75,7 +75,7 @@ def stream_revision_matches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = SHOWN_MATCHES
 ) -> DataFrame:
     """Store, for every saved page, its ``k`` closest other entries per facet in the unrevised collection."""
-    archive, folder = Archive(spark, input_dir), f"{output_folder(spark, output_dir)}/revision_matches"
+    archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, "revision_matches")
     stop_words = archive.stop_words()
     corpus = fit_corpus(archive, FACETS, stop_words=stop_words)
     index = matching.build_index(corpus, FACETS, k + 1)
@@ -97,7 +97,7 @@ def stream_revision_matches(
 
 def stream_daily_tag_gaps(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, per editing day and facet, the saved pages whose tags have no usable word and so need the fallback."""
-    archive, folder = Archive(spark, input_dir), f"{output_folder(spark, output_dir)}/daily_tag_gaps"
+    archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, "daily_tag_gaps")
     dated = _tag_upserts(archive).where("edited_at IS NOT NULL").selectExpr("*", "CAST(edited_at AS date) AS edit_day")
     daily = (
         tfidf.tokens(dated, archive.stop_words(), FACETS, keep=["edit_day"])

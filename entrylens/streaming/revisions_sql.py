@@ -5,14 +5,19 @@ from entrylens.plans.updates_sql import frozen_scores
 
 _SAVED_PAGES = """
 saved AS (
-    SELECT DISTINCT revision_id AS internal_id, internal_id AS own_id, edited_at, text_only_transcript, people, places, topics
+    SELECT DISTINCT revision_id AS internal_id, internal_id AS own_id, edited_at,
+        text_only_transcript, people, places, topics
     FROM entry_revisions WHERE change_type = 'upsert')"""
 
 DISPLAYED_REVISED_ENTRIES = query(
-    REVISED, displayed("display", "revised"), "SELECT display.*, revision_id FROM display JOIN revised USING (internal_id)"
+    REVISED,
+    displayed("display", "revised"),
+    "SELECT display.*, revision_id FROM display JOIN revised USING (internal_id)",
 )
 
-REVISED_TAG_COUNTS = query(REVISED, tagged("revised"), "SELECT facet, tag, count(*) AS entry_count FROM tags GROUP BY ALL")
+REVISED_TAG_COUNTS = query(
+    REVISED, tagged("revised"), "SELECT facet, tag, count(*) AS entry_count FROM tags GROUP BY ALL"
+)
 
 REVISION_MATCHES = query(
     _SAVED_PAGES,

@@ -19,17 +19,21 @@ FILES_PER_BATCH_SETTING = "spark.entrylens.stream.filesPerBatch"
 def read_stream(archive: Archive, table: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files of ``table`` as they arrive."""
     spark, path = archive.spark, f"{archive.folder}/{table}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH_SETTING, "1000"))
+    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, "1000")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches only itself.
     is_file = filesystem.exists(spark, path) and not filesystem.is_folder(spark, path)
     return reader.parquet(f"{archive.folder}/{{{table}.parquet}}" if is_file else path)
 
 
-def run_batches(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def run_batches(
+    stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
     """Call ``on_batch`` for every batch. After a stop the last batch may come again, so it must be idempotent."""
     interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress").foreachBatch(on_batch)
-    query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
+    query = writer.start(checkpointLocation=f"{folder}/progress")
     try:
         query.awaitTermination()
     finally:

@@ -53,7 +53,8 @@ _ODD_TEXTS = [
     "river ferry",
     "river river ferry ferry",
 ]
-_DATES = ["1871-03-04", "1871-03-30", "1888-02-29", "1889-02-29", "1890-07", "c. 1880", "1871-3-4", "1871-03-04\n", None]
+_DATES = ["1871-03-04", "1871-03-30", "1888-02-29"]
+_DATES += ["1889-02-29", "1890-07", "c. 1880", "1871-3-4", "1871-03-04\n", None]
 _START = datetime(2024, 3, 1, 22)
 
 
@@ -115,8 +116,10 @@ def _records(dice: random.Random, ids: list[int]) -> list[dict]:
         return text.getvalue().removesuffix("\r\n")
 
     rest = "," * 16
-    texts = [line(_entry(dice, dice.choice([*ids[:6], 900, 901])) | {"text_only_transcript": text}) for text in _ODD_TEXTS]
-    texts += [",".join(schemas.EXPORT_HEADERS), None, "", " ", rest, "7" + rest[1:], "7" + rest + ",", f'7{rest}"cut off']
+    delivered = [*ids[:6], 900, 901]
+    texts = [line(_entry(dice, dice.choice(delivered)) | {"text_only_transcript": text}) for text in _ODD_TEXTS]
+    texts += [",".join(schemas.EXPORT_HEADERS), None, "", " "]
+    texts += [rest, "7" + rest[1:], "7" + rest + ",", f'7{rest}"cut off']
     texts += [f"{bad}{rest}" for bad in ("-7", " 7", "7.0", "٧", str(2**63), '7"', '"7"x', '"7\n"', '"Internal ID"')]
     texts += [f'"007",,x,"{2**63 - 1}",""{"," * 12}', f'902{rest}"{chr(34) * 2 * 20_000}"']
     return [{"record_id": i, "file_name": f"file{i % 3}.csv", "record_text": text} for i, text in enumerate(texts)]
@@ -141,7 +144,8 @@ def odd_tables() -> dict[str, list[dict]]:
     entries = [_entry(dice, internal_id) for internal_id in ids]
     for entry, text in zip(entries[2::3], _ODD_TEXTS * 2):
         entry["text_only_transcript"] = text
-    entries += [{**entries[0], "internal_id": copy, "uuid": f"u{copy}"} for copy in range(80, 86)] + [{"internal_id": 99}]
+    entries += [{**entries[0], "internal_id": copy, "uuid": f"u{copy}"} for copy in range(80, 86)]
+    entries += [{"internal_id": 99}]
 
     uuids = [entry["uuid"] for entry in entries[:60]] + ["u5", "u5", "u6", "U7", "unknown", None]
     scores = [_scores(dice, uuid) for uuid in uuids] + [{"uuid": "u66"}]
@@ -163,7 +167,12 @@ def odd_tables() -> dict[str, list[dict]]:
         }
         for request_id in range(40)
     ]
-    repeated = {"journal_entries": entries, "emotion_scores": scores, "entry_revisions": revisions, "view_requests": requests}
+    repeated = {
+        "journal_entries": entries,
+        "emotion_scores": scores,
+        "entry_revisions": revisions,
+        "view_requests": requests,
+    }
     tables = {name: dice.sample(rows + rows[:4], len(rows) + 4) for name, rows in repeated.items()}
     return {**tables, "stored_neighbors": lists, "export_records": _records(dice, ids)}
 

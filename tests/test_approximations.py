@@ -47,7 +47,8 @@ def assert_near_best(rows, candidates):
 
 def test_text_neighbors(spark, archive, partial_search):
     rows = matches.approx_text_neighbors(spark, archive).collect()
-    others = "SELECT internal_id, neighbor_id, score FROM scores WHERE facet = 'transcript' AND internal_id != neighbor_id"
+    others = """
+        SELECT internal_id, neighbor_id, score FROM scores WHERE facet = 'transcript' AND internal_id != neighbor_id"""
     assert len(rows) == 3 * entry_count(archive)
     assert_near_best(rows, sql_rows(archive, query(WEIGHTS, others)))
 
@@ -59,7 +60,8 @@ def test_recommendations(spark, archive, partial_search):
         FROM scores ANTI JOIN duds USING (facet, internal_id) WHERE facet != 'transcript' AND internal_id != neighbor_id
         UNION ALL
         SELECT a.facet, 'text', a.internal_id, b.internal_id, score
-        FROM duds a JOIN duds b USING (facet) JOIN scores s ON s.internal_id = a.internal_id AND neighbor_id = b.internal_id
+        FROM duds a JOIN duds b USING (facet)
+        JOIN scores s ON s.internal_id = a.internal_id AND neighbor_id = b.internal_id
         WHERE s.facet = 'transcript' AND a.internal_id != b.internal_id"""
     candidates = sql_rows(archive, query(RECOMMENDED, others))
     duds = sql_rows(archive, query(RECOMMENDED, "SELECT * FROM duds"))
@@ -80,13 +82,15 @@ def test_thresholds(spark, archive, monkeypatch):
 
 def test_emotion_quantiles(spark, archive):
     ordered = "SELECT emotion, list(score ORDER BY score) FROM long_scores WHERE score IS NOT NULL GROUP BY emotion"
-    values, rows = dict(sql_rows(archive, query(LONG_SCORES, ordered))), emotions.approx_emotion_quantiles(spark, archive).collect()
+    values = dict(sql_rows(archive, query(LONG_SCORES, ordered)))
+    rows = emotions.approx_emotion_quantiles(spark, archive).collect()
     assert len(rows) == 5 * len(values)
     for row in rows:
         scores = values[row.emotion]
         assert (row.value_count, row.min_score, row.max_score) == (len(scores), scores[0], scores[-1])
         positions = [position for position, score in enumerate(scores, 1) if score == row.estimate]
-        assert min(abs(position - row.quantile_percent * len(scores) / 100) for position in positions) <= 0.005 * len(scores) + 1
+        wanted = row.quantile_percent * len(scores) / 100
+        assert min(abs(position - wanted) for position in positions) <= 0.005 * len(scores) + 1
 
 
 def test_emotion_quantiles_without_scores(spark, empty_archive):
@@ -98,7 +102,8 @@ def test_vocabulary_size(spark, archive):
     exact = f"""
         SELECT field, year, sum(tf)::BIGINT, count(DISTINCT term)
         FROM counts JOIN (
-            SELECT internal_id, unnest(['all', if({VALID_DATE} IS NULL, 'undated', first_date[:4])]) AS year FROM entries
+            SELECT internal_id, unnest(['all', if({VALID_DATE} IS NULL, 'undated', first_date[:4])]) AS year
+            FROM entries
         ) USING (internal_id) GROUP BY ALL ORDER BY ALL"""
     expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in sql_rows(archive, query(WEIGHTS, exact))]
     assert sorted(terms.approx_vocabulary_size(spark, archive).collect()) == expected
@@ -107,7 +112,7 @@ def test_vocabulary_size(spark, archive):
 @pytest.mark.parametrize("tolerance", [0.01, 0])
 def test_common_terms(spark, archive, tolerance):
     size = entry_count(archive)
-    true = {(field, term): df for field, term, df in sql_rows(archive, query(WEIGHTS, "SELECT field, term, df FROM vocabulary"))}
-    found = {(field, term): df for field, term, df in terms.approx_common_terms(spark, archive, tolerance=tolerance).collect()}
+    true = {row[:2]: row[2] for row in sql_rows(archive, query(WEIGHTS, "SELECT field, term, df FROM vocabulary"))}
+    found = {row[:2]: row[2] for row in terms.approx_common_terms(spark, archive, tolerance=tolerance).collect()}
     assert {key for key, df in true.items() if df >= 0.05 * size} <= set(found)
     assert all(true[key] >= 0.03 * size and abs(df - true[key]) <= tolerance * size for key, df in found.items())

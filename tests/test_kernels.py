@@ -40,7 +40,8 @@ def test_best_matches_and_their_ties(seed, size, k):
     expected = [(i, j, scores[i, j] / kernels.SCALE) for i in range(size) for j in best[i] if scores[i, j] > 0]
     assert results(found, "query", "neighbor_id", "score") == sorted(expected)
     counted = sum(np.bincount(chunk["query"], chunk["entries"], size) for chunk in found)
-    assert counted.tolist() == ((scores >= np.maximum(np.take_along_axis(scores, best[:, -1:], 1), 1)) @ copies).tolist()
+    last = np.maximum(np.take_along_axis(scores, best[:, -1:], 1), 1)
+    assert counted.tolist() == ((scores >= last) @ copies).tolist()
 
 
 @examples

@@ -1,6 +1,6 @@
 """The shape of the plans: hot keys are spread, copies are collapsed and scans are pruned."""
 
-from entrylens import settings
+from entrylens import checkpoints, settings
 from entrylens.operators import skew
 from entrylens.operators.similarity import routing, search
 from entrylens.operators.similarity.tiles import Vectors
@@ -36,6 +36,11 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, configure, capsys):
     assert "Broadcast" not in plan_of(large, capsys)
 
 
+def test_measures_are_recomputed_if_their_event_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "METRICS_TIMEOUT_SECONDS", 0)
+    assert checkpoints.materialize_measured(spark.range(5), total="sum(id)")[1] == {"rows": 5, "total": 10}
+
+
 def test_groups_are_cut_before_the_shuffle(spark, capsys):
     best = skew.top_per_group(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], "id", 3, "place")
     assert "3, Partial" in plan_of(best, capsys)

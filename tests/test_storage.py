@@ -57,7 +57,8 @@ def test_final_tables_are_narrow_and_sorted_and_wide_ids_are_quarantined(spark,
 
 def test_a_stopped_release_leaves_the_previous_one(spark, bare_archive, odd_archive, tmp_path, monkeypatch):
     def released_rows():
-        return [versions.read_current(spark, f"{tmp_path}/viewer", part).count() for part in ("entries", "lists", "cards")]
+        parts = ("entries", "lists", "cards")
+        return [versions.read_current(spark, f"{tmp_path}/viewer", part).count() for part in parts]
 
     viewer.rebuild_viewer_tables(spark, bare_archive, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -90,7 +91,8 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
     # Random strings of the characters that CSV readers stumble over, made up for this test.
     dice = random.Random(1)
     texts = ["".join(dice.choices('"",\\\r\n\t #a\0\ufeffé', k=dice.randint(1, 6))) for _ in range(3000)]
-    rows = [{"internal_id": i, "uuid": text, "topics": text[::-1]} for i, text in enumerate([*texts, 'ab"\n' * 300_000])]
+    texts.append('ab"\n' * 300_000)
+    rows = [{"internal_id": i, "uuid": text, "topics": text[::-1]} for i, text in enumerate(texts)]
     archive = write_archive(tmp_path, journal_entries=rows)
     assert_same_table(ingestion.entries_csv_roundtrip(spark, archive), Archive(spark, archive).entry_rows())
 
@@ -116,11 +118,13 @@ def test_revisions_in_two_batches_give_the_same_entries_and_vocabulary(spark, od
     tables, output = odd_tables(), str(tmp_path / "out")
     for name, batch in (("first", tables["entry_revisions"][30:]), ("second", tables["entry_revisions"][:36])):
         archive = write_archive(tmp_path / name, **{**tables, "entry_revisions": batch})
-        entries, terms = updates.merge_entry_revisions(spark, archive, output), updates.refresh_vocabulary(spark, archive, output)
+        entries = updates.merge_entry_revisions(spark, archive, output)
+        terms = updates.refresh_vocabulary(spark, archive, output)
     assert_same_table(entries, run_sql(odd_archive, STATEMENTS[updates.merge_entry_revisions]))
     afresh = f"SELECT * EXCLUDE (df_before) FROM ({STATEMENTS[updates.refresh_vocabulary]}) WHERE df_after > 0"
     assert_same_table(terms.where("df_after > 0").drop("df_before"), run_sql(odd_archive, afresh))
-    assert updates.refresh_vocabulary(spark, odd_archive, output).where("df_before != df_after OR df_after = 0").isEmpty()
+    again = updates.refresh_vocabulary(spark, odd_archive, output)
+    assert again.where("df_before != df_after OR df_after = 0").isEmpty()
 
 
 def test_loading_a_delivery_again_changes_no_entry(spark, odd_archive, tmp_path):

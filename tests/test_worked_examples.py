@@ -24,7 +24,9 @@ TWELVE_ENTRIES = [
 
 
 def archive_of(folder, entries):
-    rows = [{"internal_id": i, "people": tags, "text_only_transcript": text} for i, (tags, text) in enumerate(entries, 1)]
+    rows = [
+        {"internal_id": i, "people": tags, "text_only_transcript": text} for i, (tags, text) in enumerate(entries, 1)
+    ]
     return write_archive(folder, journal_entries=rows)
 
 
@@ -35,7 +37,8 @@ def lists_of(frame):
 def test_tags_are_cut_at_each_entrys_own_percentile_and_padded(spark, tmp_path):
     archive = archive_of(tmp_path, TWELVE_ENTRIES)
     ranked = lists_of(recommendations.closest_people(spark, archive))
-    assert [ranked[i] for i in (1, 3, 4, 6, 7)] == [[1, 11, 2, 3], [2, 3, 1, 4], [4, 12, 5, 1], [6, 1, 2, 3], [1, 2, 3, 4]]
+    expected = {1: [1, 11, 2, 3], 3: [2, 3, 1, 4], 4: [4, 12, 5, 1], 6: [6, 1, 2, 3], 7: [1, 2, 3, 4]}
+    assert {entry: ranked[entry] for entry in expected} == expected
     thresholds = cuts.similarity_thresholds(spark, archive).where("facet = 'people'").orderBy("internal_id").take(5)
     assert [row.threshold for row in thresholds] == pytest.approx([0.667968, 0.472325, 0.472325, 0.526222, 0], abs=1e-6)
 
@@ -100,12 +103,15 @@ def test_record_statuses(spark, tmp_path):
         f"{2**63}{rest}": "bad_id",
     }
     records = [{"record_id": i, "file_name": "a.csv", "record_text": text} for i, text in enumerate(expected)]
-    parsed = ingestion.ingest_export_records(spark, write_archive(tmp_path, export_records=records)).orderBy("record_id")
+    archive = write_archive(tmp_path, export_records=records)
+    parsed = ingestion.ingest_export_records(spark, archive).orderBy("record_id")
     assert [row.status for row in parsed.collect()] == list(expected.values())
     assert parsed.first().topics == 'a, "b"\n\\'
 
 
-@pytest.mark.parametrize(("entries", "quantile", "rank"), [(12, 0.75, 4), (1, 0.75, 1), (6, 0.9, 1), (46, 0.7, 14), (5, 0, 5)])
+@pytest.mark.parametrize(
+    ("entries", "quantile", "rank"), [(12, 0.75, 4), (1, 0.75, 1), (6, 0.9, 1), (46, 0.7, 14), (5, 0, 5)]
+)
 def test_percentile_positions_use_exact_arithmetic(entries, quantile, rank):
     assert cut_rank(entries, quantile) == rank
 
