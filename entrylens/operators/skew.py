@@ -28,21 +28,17 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count ``rows`` per key; only the key columns are read."""
-        return cls.from_counts(rows.groupBy(*keys).count(), keys, "count")
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
-        spark = counts.sparkSession
+        spark = rows.sparkSession
         limit = settings.HOT_KEY_ROWS.of(spark)
         most_salts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        salts = f"CAST(least(ceil(4 * count / {limit}), {most_salts}) AS int) AS salts"
         hot = (
-            counts.where(f"{count} > {limit}")
-            .orderBy(F.desc(count))
+            rows.groupBy(*keys)
+            .count()
+            .where(f"count > {limit}")
+            .orderBy(F.desc("count"))
             .limit(MAX_HOT_KEYS)
-            .selectExpr(
-                *[f"{key} AS hot_{key}" for key in keys],
-                f"CAST(least(ceil(4 * {count} / {limit}), {most_salts}) AS int) AS salts",
-            )
+            .selectExpr(*(f"{key} AS hot_{key}" for key in keys), salts)
         )
         found = hot.toArrow()
         return cls(tuple(keys), spark.createDataFrame(found) if found.num_rows else None)
@@ -89,6 +85,12 @@ def lookup(
     return hot.join(rows, table, spread_by, how)
 
 
+def row_bytes(frame: DataFrame) -> str:
+    """SQL for the size in memory of a row of scalar columns."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind in ("string", "binary"))
+    return " + ".join([f"{8 + 8 * len(frame.columns)}L", *texts])
+
+
 @dataclass(frozen=True)
 class MeasuredTable:
     """A materialized table of scalar columns, with few rows per key, whose size decides how it is joined."""
@@ -99,9 +101,7 @@ class MeasuredTable:
     @classmethod
     def of(cls, frame: DataFrame, **aggregates: str) -> MeasuredTable:
         """Materialize ``frame``; ``measures`` gets its ``rows``, its ``bytes`` and the given SQL aggregates."""
-        texts = (f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind in ("string", "binary"))
-        row_bytes = " + ".join([f"{8 + 8 * len(frame.columns)}L", *texts])
-        return cls(*materialize_measured(frame, bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates))
+        return cls(*materialize_measured(frame, bytes=f"coalesce(sum({row_bytes(frame)}), 0)", **aggregates))
 
     @classmethod
     def from_arrow(cls, spark: SparkSession, table: pa.Table) -> MeasuredTable:

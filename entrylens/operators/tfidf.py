@@ -14,14 +14,17 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entrylens import settings
 from entrylens.checkpoints import materialize_measured
 from entrylens.functions import text
 from entrylens.functions.sql import expressions, text_list
-from entrylens.operators.skew import HotKeys, MeasuredTable
+from entrylens.operators.skew import MeasuredTable, row_bytes
 from entrylens.sources.schemas import FACETS
 
 ENTRY = ("internal_id",)
 _LARGEST_SKETCH = 1_000_000
+# No count reaches two to this power.
+_NO_POWER = 64
 
 
 def _by_field(rows: DataFrame, values: dict[str, Column], keep: Sequence[str]) -> DataFrame:
@@ -89,17 +92,30 @@ class Vocabulary:
         return self.terms.frame
 
     @cached_property
-    def _common_terms(self) -> HotKeys:
-        return HotKeys.from_counts(self.table, ("field", "term"), "df")
+    def _common_terms(self) -> DataFrame:
+        """The most frequent terms, in whole powers of two of ``df``, that are together small enough to broadcast."""
+        power = "floor(log2(df))"
+        sizes = self.table.groupBy(F.expr(power)).agg(F.expr(f"sum({row_bytes(self.table)})"))
+        room, lowest = settings.BROADCAST_BYTES.of(self.table.sparkSession), _NO_POWER
+        for exponent, size in sorted(sizes.take(_NO_POWER), reverse=True):
+            if size > room:
+                break
+            room, lowest = room - size, exponent
+        return self.table.where(f"{power} >= {lowest}")
 
     def _weighted(self, counts: DataFrame) -> tuple[DataFrame, list[str]]:
-        """One row per text and known term with its ``raw`` weight, and the columns that identify the text."""
-        keys = [name for name in counts.columns if name not in ("terms", "tfs")]
+        """One row per text and known term with its ``raw`` weight, and the columns that identify the text.
+
+        Of a large vocabulary only the common terms are broadcast. They make up most rows and all hot keys, so what
+        is left to shuffle is little and evenly spread.
+        """
+        keys, term = [name for name in counts.columns if name not in ("terms", "tfs")], ["term", "field"]
         held = counts.selectExpr(*keys, "inline(arrays_zip(terms, tfs)) AS (term, tf)")
         if self.terms.is_small:
-            known = held.join(F.broadcast(self.table), ["field", "term"])
+            known = held.join(F.broadcast(self.table), term)
         else:
-            known = self._common_terms.join(held, self.table, spread_by=keys, how="inner")
+            common = F.broadcast(self._common_terms)
+            known = held.join(common, term).unionByName(held.join(common, term, "left_anti").join(self.table, term))
         return known.selectExpr("*", "tf * idf AS raw"), keys
 
     def postings(self, counts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from entrylens import checkpoints, settings
 from entrylens.operators import skew
 from entrylens.operators.similarity import routing, search
 from entrylens.operators.similarity.tiles import Vectors
-from entrylens.plans import audits
+from entrylens.plans import audits, terms
 from entrylens.plans.inputs import fit_corpus
 from entrylens.sources.archive import Archive
 from tests.comparing import assert_same_table
@@ -36,6 +36,16 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, configure, capsys):
     assert "Broadcast" not in plan_of(large, capsys)
 
 
+def test_of_a_large_vocabulary_only_the_common_terms_are_broadcast(spark, odd_archive, configure, capsys):
+    expected = terms.tfidf_vectors(spark, odd_archive).toArrow()
+    configure(settings.BROADCAST_BYTES.key, 3000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    weights = terms.tfidf_vectors(spark, odd_archive)
+    plan = plan_of(weights, capsys)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert_same_table(weights, expected)
+
+
 def test_measures_are_recomputed_if_their_event_is_lost(spark, monkeypatch):
     monkeypatch.setattr(checkpoints, "METRICS_TIMEOUT_SECONDS", 0)
     assert checkpoints.materialize_measured(spark.range(5), total="sum(id)")[1] == {"rows": 5, "total": 10}
