@@ -38,7 +38,7 @@ def mutual_pairs(links: DataFrame) -> DataFrame:
     return pairs.where("is_mutual").select("low", "high")
 
 
-def _contract(pairs: DataFrame) -> list[MeasuredTable]:
+def _merge_steps(pairs: DataFrame) -> list[MeasuredTable]:
     """Merge connected nodes until no edge is left; per step, a table of what each ``node`` was ``merged`` into.
 
     Each node joins whichever of itself and its neighbors has the least hash. That shrinks any graph by a constant
@@ -61,7 +61,7 @@ def connected_groups(entry_ids: DataFrame, pairs: DataFrame) -> DataFrame:
     """Every entry's ``group_id``, the lowest id that chains of ``pairs`` connect it with, and its ``group_size``."""
     # Undo the merges, last first. A group is known by the step and the node in which it ended.
     roots = MeasuredTable.empty(pairs.sparkSession, node="int64", step="int32", root="int64")
-    for step, merge in reversed(list(enumerate(_contract(pairs)))):
+    for step, merge in reversed(list(enumerate(_merge_steps(pairs)))):
         traced = roots.select("node AS merged", "step", "root").attach_to(merge.frame, ["merged"], ["node"])
         ends = (f"coalesce(step, {step}) AS step", "coalesce(root, merged) AS root")
         roots = MeasuredTable.of(traced.selectExpr("node", *ends))

@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from entrylens.sources import csv_files, filesystem, schemas, versions
 
+# The tables in which the whole recommender, and its second stage alone, publish their lists.
 RECOMMENDATIONS = "recommendations"
+LISTS_WITH_FALLBACK = "lists_with_fallback"
 
 # The stop list is compiled into the tokenizer's expression, so its length is checked.
 MAX_STOP_WORDS = 100_000
@@ -75,6 +77,9 @@ class Archive:
         only_csv = not filesystem.exists(self.spark, parquet) and filesystem.exists(self.spark, csv)
         return csv if only_csv else parquet
 
+    def _published(self, table: str) -> str | None:
+        return versions.current_version(self.spark, f"{self.folder}/{table}")
+
     @cached_property
     def _entry_rows(self) -> DataFrame:
         return read_entry_rows(self.spark, self.path("journal_entries"))
@@ -94,13 +99,15 @@ class Archive:
         return read_emotion_categories(self.spark, self.path("emotion_categories"))
 
     def stored_neighbors(self) -> DataFrame:
-        """The table of stored lists; failing that, the recommender's output, or a ``closest_<facet>`` table each."""
+        """The table of stored lists; failing that, the most finished lists that jobs have left in this folder."""
         path = self.path("stored_neighbors")
         if filesystem.exists(self.spark, path):
             return read_declared(self.spark, path, schemas.NEIGHBOR_LISTS)
-        if published := versions.current_version(self.spark, f"{self.folder}/{RECOMMENDATIONS}"):
+        if published := self._published(RECOMMENDATIONS) or self._published(LISTS_WITH_FALLBACK):
             return self.spark.read.schema(schemas.NEIGHBOR_LISTS).parquet(published)
-        return read_facet_tables(self.spark, {facet: self.path(f"closest_{facet}") for facet in schemas.FACETS})
+        tables = {facet: f"closest_{facet}" for facet in schemas.FACETS}
+        paths = {facet: self._published(table) or self.path(table) for facet, table in tables.items()}
+        return read_facet_tables(self.spark, paths)
 
     def export_records(self) -> DataFrame:
         return read_declared(self.spark, self.path("export_records"), schemas.EXPORT_RECORDS)

@@ -106,6 +106,16 @@ def test_jobs_read_the_recommenders_output_or_a_table_per_facet(spark, csv_archi
     assert_same_table(Archive(spark, str(tmp_path)).stored_neighbors(), lists)
 
 
+def test_the_stage_jobs_chain_through_one_folder(spark, odd_archive, csv_archive):
+    folder = csv_archive.folder
+    for facet in FACETS:
+        recommendations.closest_by_tags(spark, folder, facet, folder)
+    recommendations.text_fallback(spark, folder, folder)
+    final = recommendations.finalize_neighbors(spark, folder, folder).drop("moved", "fits_int32")
+    expected = run_sql(odd_archive, STATEMENTS[recommendations.recommend_with_placeholder_duds])
+    assert_same_table(final, expected.drop_columns("used_fallback"))
+
+
 def test_scores_load_from_csv(spark, odd_archive, csv_archive, tmp_path):
     paths = map(csv_archive.path, ("emotion_scores", "emotion_categories"))
     loaded = emotions.load_emotion_csv(spark, *paths, f"{tmp_path}/long").where("emotion = 'calm.ish'")
