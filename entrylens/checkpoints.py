@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
-import time
+import logging
 import uuid
+from collections.abc import Sequence
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,22 +13,27 @@ from pyspark.sql import functions as F
 
 METRICS_TIMEOUT_SECONDS = 10
 
+_log = logging.getLogger(__name__)
+
+
+def _warehouse_folder(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/entrylens-{name}"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """This application's folder under ``spark.checkpoint.dir``, or in the warehouse where that is unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="entrylens-"))
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or _warehouse_folder(spark, "checkpoints"))
     return context.getCheckpointDir()
 
 
 def output_path(spark: SparkSession, output_dir: str | None, table: str) -> str:
-    """Where ``table`` goes: in the caller's output folder, or else in a new one in the shared folder."""
-    folder = output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-    return f"{folder}/{table}"
+    """Where ``table`` goes: in the caller's output folder, or else in a new one in the warehouse, which is logged."""
+    path = f"{output_dir or _warehouse_folder(spark, f'output/{uuid.uuid4().hex}')}/{table}"
+    _log.info("%s is stored in %s", table, path)
+    return path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -36,14 +42,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _arrives(observation: Observation) -> bool:
-    """Wait for observed metrics. They come as a listener event, which a busy application may drop."""
-    deadline = time.monotonic() + METRICS_TIMEOUT_SECONDS
-    while time.monotonic() < deadline:
-        if observation._jo.future().isCompleted():
-            return True
-        time.sleep(0.002)
-    return False
+def materialize_columns(frame: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+    """As ``materialize``, but as Parquet, for readers that want a few columns or a few values of ``split_by``."""
+    folder = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(folder, partitionBy=list(split_by) or None)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def _observed(observation: Observation) -> dict[str, Any]:
+    """The observed metrics, or none. They come as a listener event, which a busy application may drop."""
+    metrics: dict[str, Any] = {}
+    waiter = Thread(target=lambda: metrics.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(METRICS_TIMEOUT_SECONDS)
+    return dict(metrics)
 
 
 def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -51,4 +63,4 @@ def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **aggregates}.items()]
     stored = materialize(frame.observe(observation, *metrics))
-    return stored, observation.get if _arrives(observation) else stored.agg(*metrics).first().asDict()
+    return stored, _observed(observation) or stored.agg(*metrics).first().asDict()

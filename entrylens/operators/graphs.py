@@ -17,6 +17,8 @@ from entrylens.functions.sql import double_literal, expressions
 from entrylens.operators.skew import MeasuredTable, top_per_group
 
 _LAYERS_PER_CHECKPOINT = 16
+# Only the last, shrunken steps of a merge are broadcast, so the groups of a large graph stay on the executors.
+_MERGE_BROADCAST_BYTES = 2**18
 
 
 def _with_targets(entry_ids: DataFrame, links: DataFrame) -> DataFrame:
@@ -38,21 +40,25 @@ def mutual_pairs(links: DataFrame) -> DataFrame:
     return pairs.where("is_mutual").select("low", "high")
 
 
+def _step_table(frame: DataFrame) -> MeasuredTable:
+    return MeasuredTable.of(frame, _MERGE_BROADCAST_BYTES)
+
+
 def _merge_steps(pairs: DataFrame) -> list[MeasuredTable]:
     """Merge connected nodes until no edge is left; per step, a table of what each ``node`` was ``merged`` into.
 
     Each node joins whichever of itself and its neighbors has the least hash. That shrinks any graph by a constant
     share (Bögeholz et al., ICDE 2020), so even a long chain takes logarithmically many steps.
     """
-    edges, merges = MeasuredTable.of(pairs), []
+    edges, merges = _step_table(pairs), []
     while edges.rows:
         around = edges.frame.selectExpr("stack(4, low, low, low, high, high, low, high, high) AS (node, near)")
         choice = F.expr(f"min_by(near, xxhash64({len(merges)}, near)) AS merged")
-        merge = MeasuredTable.of(around.groupBy("node").agg(choice))
+        merge = _step_table(around.groupBy("node").agg(choice))
         moved = merge.select("node AS low", "merged AS one").attach_to(edges.frame, ["low"], ["high"])
         moved = merge.select("node AS high", "merged AS other").attach_to(moved, ["high"], ["low"])
         remaining = moved.where("one != other").selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
-        edges = MeasuredTable.of(remaining.distinct())
+        edges = _step_table(remaining.distinct())
         merges.append(merge)
     return merges
 
@@ -64,9 +70,9 @@ def connected_groups(entry_ids: DataFrame, pairs: DataFrame) -> DataFrame:
     for step, merge in reversed(list(enumerate(_merge_steps(pairs)))):
         traced = roots.select("node AS merged", "step", "root").attach_to(merge.frame, ["merged"], ["node"])
         ends = (f"coalesce(step, {step}) AS step", "coalesce(root, merged) AS root")
-        roots = MeasuredTable.of(traced.selectExpr("node", *ends))
+        roots = _step_table(traced.selectExpr("node", *ends))
     groups = roots.frame.groupBy("step", "root").agg(*expressions("min(node) AS group_id", "count(1) AS group_size"))
-    members = MeasuredTable.of(groups).attach_to(roots.frame, ["step", "root"], ["node"])
+    members = _step_table(groups).attach_to(roots.frame, ["step", "root"], ["node"])
     return entry_ids.join(members.withColumnRenamed("node", "internal_id"), "internal_id", "left").selectExpr(
         "internal_id", "coalesce(group_id, internal_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import inf
 from typing import Any
 
 import pyarrow as pa
@@ -97,11 +98,16 @@ class MeasuredTable:
 
     frame: DataFrame
     measures: Mapping[str, Any]
+    broadcast_bytes: float = inf
 
     @classmethod
-    def of(cls, frame: DataFrame, **aggregates: str) -> MeasuredTable:
-        """Materialize ``frame``; ``measures`` gets its ``rows``, its ``bytes`` and the given SQL aggregates."""
-        return cls(*materialize_measured(frame, bytes=f"coalesce(sum({row_bytes(frame)}), 0)", **aggregates))
+    def of(cls, frame: DataFrame, broadcast_bytes: float = inf, **aggregates: str) -> MeasuredTable:
+        """Materialize ``frame``; ``measures`` gets its ``rows``, its ``bytes`` and the given SQL aggregates.
+
+        ``broadcast_bytes`` can tighten the configured limit for this table.
+        """
+        size = f"coalesce(sum({row_bytes(frame)}), 0)"
+        return cls(*materialize_measured(frame, bytes=size, **aggregates), broadcast_bytes)
 
     @classmethod
     def from_arrow(cls, spark: SparkSession, table: pa.Table) -> MeasuredTable:
@@ -118,10 +124,10 @@ class MeasuredTable:
 
     @property
     def is_small(self) -> bool:
-        return self.measures["bytes"] <= settings.BROADCAST_BYTES.of(self.frame.sparkSession)
+        return self.measures["bytes"] <= min(self.broadcast_bytes, settings.BROADCAST_BYTES.of(self.frame.sparkSession))
 
     def select(self, *sql: str) -> MeasuredTable:
-        return MeasuredTable(self.frame.selectExpr(*sql), self.measures)
+        return replace(self, frame=self.frame.selectExpr(*sql))
 
     def attach_to(
         self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), how: str = "left"
