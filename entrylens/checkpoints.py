@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from threading import Thread
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from entrylens import settings
+from entrylens.sources import filesystem
+
 METRICS_TIMEOUT_SECONDS = 10
 
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _log = logging.getLogger(__name__)
 
 
@@ -42,13 +47,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _new_table_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+
+
 def materialize_columns(frame: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """As ``materialize``, but as Parquet, for readers that want a few columns or a few values of ``split_by``."""
-    folder = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    folder = _new_table_folder(frame.sparkSession)
     frame.write.parquet(folder, partitionBy=list(split_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """A bulky step of a long job, stored until the block ends. Its shuffle files go as soon as it is written."""
+    spark, folder = frame.sparkSession, _new_table_folder(frame.sparkSession)
+    with filesystem.temporary_folder(spark, folder):
+        with settings.overridden(spark, {_REMOVE_SHUFFLE_FILES: "true"}):
+            frame.write.parquet(f"{folder}/rows", compression="zstd")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def _observed(observation: Observation) -> dict[str, Any]:
     """The observed metrics, or none. They come as a listener event, which a busy application may drop."""
     metrics: dict[str, Any] = {}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from entrylens import settings
 from entrylens.checkpoints import materialize, materialize_measured
+from entrylens.functions.sql import identifier
 
 # Only this many keys are salted, which bounds their broadcast. Any other key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -32,14 +33,14 @@ class HotKeys:
         spark = rows.sparkSession
         limit = settings.HOT_KEY_ROWS.of(spark)
         most_salts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salts = f"CAST(least(ceil(4 * count / {limit}), {most_salts}) AS int) AS salts"
+        salts = f"CAST(least(ceil(4 * count / {limit}), {most_salts}) AS int) AS __salts"
         hot = (
             rows.groupBy(*keys)
             .count()
             .where(f"count > {limit}")
             .orderBy(F.desc("count"))
             .limit(MAX_HOT_KEYS)
-            .selectExpr(*(f"{key} AS hot_{key}" for key in keys), salts)
+            .selectExpr(*(f"{key} AS __hot_{key}" for key in keys), salts)
         )
         found = hot.toArrow()
         return cls(tuple(keys), spark.createDataFrame(found) if found.num_rows else None)
@@ -59,14 +60,14 @@ class HotKeys:
         """
         if self.salts is None:
             return rows.join(table, [*self.keys, *also_on], how)
-        left = self._salted(rows, f"pmod(hash({', '.join(spread_by)}), coalesce(salts, 1))")
-        right = self._salted(table, "explode(sequence(0, coalesce(salts, 1) - 1))")
-        return left.join(right, [*self.keys, *also_on, "salt"], how).drop("salt")
+        left = self._salted(rows, f"pmod(hash({', '.join(map(identifier, spread_by))}), coalesce(__salts, 1))")
+        right = self._salted(table, "explode(sequence(0, coalesce(__salts, 1) - 1))")
+        return left.join(right, [*self.keys, *also_on, "__salt"], how).drop("__salt")
 
     def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"{key} <=> hot_{key}" for key in self.keys))
+        same_key = F.expr(" AND ".join(f"{key} <=> __hot_{key}" for key in self.keys))
         marked = frame.join(F.broadcast(self.salts), same_key, "left")
-        return marked.selectExpr(*frame.columns, f"{salt} AS salt")
+        return marked.selectExpr(*map(identifier, frame.columns), f"{salt} AS __salt")
 
 
 def lookup(

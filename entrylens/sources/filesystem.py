@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +35,16 @@ def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, path = _locate(spark, location)
     system.create(path, False).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, location: str) -> Iterator[None]:
+    """Create a folder, failing if it is already there, and remove it when the block ends."""
+    system, path = _locate(spark, location)
+    if system.exists(path):
+        raise FileExistsError(location)
+    system.mkdirs(path)
+    try:
+        yield
+    finally:
+        system.delete(path, True)
