@@ -67,6 +67,13 @@ def with_computed(frame: DataFrame, inputs: Sequence[Column], compute: Callable[
 
     Nothing is shuffled. Columns of ``frame`` that have one of the new names are replaced; the others are kept.
     """
+    return with_computed_together(frame, inputs, lambda *values: list(map(compute, *values)), columns)
+
+
+def with_computed_together(
+    frame: DataFrame, inputs: Sequence[Column], compute: Callable[..., Sequence[tuple]], columns: str
+) -> DataFrame:
+    """As ``with_computed``, for a function that takes a list of values per input and returns a list of rows."""
     added, added_types = StructType.fromDDL(columns), arrow_schema(columns)
     kept = [field for field in frame.schema if field.name.lower() not in map(str.lower, added.names)]
     schema, width = StructType([*kept, *added]), len(kept)
@@ -75,7 +82,7 @@ def with_computed(frame: DataFrame, inputs: Sequence[Column], compute: Callable[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                results = list(map(compute, *(values.to_pylist() for values in part.columns[width:])))
+                results = compute(*(values.to_pylist() for values in part.columns[width:]))
                 yield pa.record_batch([*part.columns[:width], *arrays_of(results, added_types)], names=names)
 
     arguments = (value.alias(unused_name(frame, f"input_{place}")) for place, value in enumerate(inputs))

@@ -5,28 +5,64 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from entrylens.llm import bpe, quality_rules, simhash
+from entrylens.checkpoints import materialize
+from entrylens.llm import bpe, kd_search, licenses, mixing, pii, quality_classifier, quality_rules, simhash, suffix_dedup
+from entrylens.llm.domains import DomainClassifier
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+LOW_QUALITY = "low quality"
+MAX_DOMAIN_EXAMPLES = 50_000
+
+_IS_HELD_OUT = "crc32(CAST(doc_id AS string)) % 3 <=> 1"
 
 
 def read_table(spark: SparkSession, input_dir: str, table: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{table}.parquet").select(*columns or "*")
 
 
+def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "documents", "doc_id", "text")
+
+
 def load_tokenizer(spark: SparkSession, ranks_path: str | None = None) -> bpe.Tokenizer:
     """The vocabulary in ``ranks_path``, by default the multilingual one in the folder ``$TOKENIZER_DIR``."""
     return bpe.Tokenizer.of(spark, bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)))
 
 
-def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "documents", "doc_id", "text")
+def fit_domains(spark: SparkSession, input_dir: str, max_examples: int = MAX_DOMAIN_EXAMPLES) -> DomainClassifier:
+    """Learn from at most ``max_examples`` random labelled ids. Good text's domain is its language; bad text is one."""
+    labels = read_table(spark, input_dir, "labels", "doc_id", "quality").dropna()
+    verdicts = labels.groupBy("doc_id").agg(F.expr("avg(quality) >= 0.5 AS is_good"))
+    drawn = materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    examples = read_table(spark, input_dir, "documents", "doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id")
+    return DomainClassifier.fit(examples.selectExpr("text", f"if(is_good, lang, '{LOW_QUALITY}') AS domain"))
 
 
-def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document's measures, the lines that it loses to each rule, and whether it is kept."""
-    return quality_rules.clean_lines(_texts(spark, input_dir)).drop("text", "clean_text")
+def flattened_mixture(scored: DataFrame, classifier: DomainClassifier) -> mixing.Mixture:
+    """Give every language and source a share by the square root of its size, and low-quality text none."""
+    return mixing.mix(scored, classifier.domains, mixing.tempered(0.5, without=[LOW_QUALITY]), mixing.tempered(0.5))
+
+
+def declared_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The licences that each document declares, and where."""
+    return licenses.scan(_texts(spark, input_dir))
+
+
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's personal data and the terms that disclose some, as counts and ``kind:start:end`` spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    base = listed("slice(pii_spans, 1, size(pii_spans) - int(n_terms))")
+    return pii.sanitize(_texts(spark, input_dir)).selectExpr(
+        *("doc_id", "n_email", "n_ip", "n_card", "n_phone"),
+        f"sha2({base}, 256) AS base_sha256",
+        f"{listed('pii_spans')} AS spans",
+        "n_terms",
+    )
 
 
 def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -35,6 +71,28 @@ def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's quality, learned from two thirds of the labels. The other third is ``held_out`` for checks."""
+    docs, labels = _texts(spark, input_dir), read_table(spark, input_dir, "labels", "doc_id", "quality")
+    scored = quality_classifier.score(docs, quality_classifier.fit(docs, labels.where(f"NOT ({_IS_HELD_OUT})")))
+    return scored.selectExpr("doc_id", f"{_IS_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def mixing_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's domain posteriors, its rate in the ``flattened_mixture``, and how often it is drawn."""
+    classifier = fit_domains(spark, input_dir)
+    docs = read_table(spark, input_dir, "documents", "doc_id", "source", "text")
+    rated = flattened_mixture(classifier.with_posteriors(docs).drop("text"), classifier).rated
+    return rated.withColumn("posteriors", F.map_from_arrays(F.lit(classifier.domains), "posteriors"))
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What every document loses to passages that earlier documents have too, and a digest of what it keeps."""
+    return suffix_dedup.remove_repeats(_texts(spark, input_dir)).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    )
+
+
 def token_round_trip(spark: SparkSession, input_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = load_tokenizer(spark, ranks_path)
@@ -42,3 +100,15 @@ def token_round_trip(spark: SparkSession, input_dir: str, ranks_path: str | None
     return bpe.decode(encoded, tokenizer).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
+
+
+def closest_embeddings(spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For each id divisible by ``query_every``, the ``k`` other vectors with the highest quantized inner product."""
+    embeddings = read_table(spark, input_dir, "embeddings")
+    vectors = embeddings.select("vec_id", kd_search.quantized(F.col("embedding"), 256).alias("vector"))
+    return kd_search.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's measures, the lines that it loses to each rule, and whether it is kept."""
+    return quality_rules.clean_lines(_texts(spark, input_dir)).drop("text", "clean_text")
