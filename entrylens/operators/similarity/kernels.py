@@ -52,8 +52,13 @@ def _dense_part(shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray, w
     return matrix
 
 
-def _cosines(queries: pa.Table, index: pa.Table, prefix: str = "") -> Iterator[tuple[int, np.ndarray]]:
-    """Yield, a few queries at a time, the first one's row number and their unrounded scores with all index rows."""
+def _cosines(
+    queries: pa.Table, index: pa.Table, prefix: str = "", gates: Callable[[], np.ndarray] | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield, a few queries at a time, the first one's row number and their unrounded scores with all index rows.
+
+    With ``gates``, which gives a mask for each of these chunks in turn, only the pairs that pass are scored.
+    """
     height, width = queries.num_rows, index.num_rows
 
     # Invert the index: term number t is held by holders[starts[t] : starts[t] + held[t]].
@@ -70,16 +75,19 @@ def _cosines(queries: pa.Table, index: pa.Table, prefix: str = "") -> Iterator[t
     common = np.bincount(terms, minlength=len(held)) * held > _DENSE_PAIR_SHARE * height * width
     column = np.where(common, np.cumsum(common) - 1, -1)
     left = _dense_part((height, common.sum()), rows, column[terms], weights)
-    right = _dense_part((width, common.sum()), holders, np.repeat(column, held), held_weights).T.copy()
+    right = _dense_part((width, common.sum()), holders, np.repeat(column, held), held_weights)
+    right = right if gates else right.T.copy()
 
     rare = ~common[terms]
     rows, weights, begins, counts = rows[rare], weights[rare], starts[terms[rare]], held[terms[rare]]
     step = max(1, _CHUNK_SCORES // width)
     for first in range(0, height, step):
-        chunk = left[first : first + step]
-        scores = chunk @ right if len(right) else np.zeros((len(chunk), width))
+        chunk, gate = left[first : first + step], gates() if gates else ()
+        scores = chunk @ right if right.size and not gates else np.zeros((len(chunk), width))
+        for row, passing in enumerate(map(np.flatnonzero, gate)):
+            scores[row, passing] = right.take(passing, axis=0) @ chunk[row]
         asked = np.arange(*np.searchsorted(rows, [first, first + step]))
-        is_long = counts[asked] >= _LONG_POSTING_LIST
+        is_long = counts[asked] >= (np.inf if gates else _LONG_POSTING_LIST)
         long, short = asked[is_long], asked[~is_long]
         for row, weight, begin, count in zip(*(values[long].tolist() for values in (rows, weights, begins, counts))):
             postings = slice(begin, begin + count)
@@ -88,7 +96,9 @@ def _cosines(queries: pa.Table, index: pa.Table, prefix: str = "") -> Iterator[t
             sizes = counts[part]
             postings = np.arange(sizes.sum()) + np.repeat(begins[part] + sizes - np.cumsum(sizes), sizes)
             targets = np.repeat((rows[part] - first) * width, sizes) + holders[postings]
-            np.add.at(scores.reshape(-1), targets, np.repeat(weights[part], sizes) * held_weights[postings])
+            kept = np.flatnonzero(gate.reshape(-1)[targets]) if gates else slice(None)
+            products = np.repeat(weights[part], sizes)[kept] * held_weights[postings[kept]]
+            np.add.at(scores.reshape(-1), targets[kept], products)
         yield first, scores
 
 
@@ -156,10 +166,13 @@ def best_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns
 def gated_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns]:
     """Of the rows whose tag score is above the query's ``threshold``, the ``k`` best by text, zeros included."""
     ids, thresholds = index["internal_id"].to_numpy(), np.rint(queries["threshold"].to_numpy() * SCALE)
-    for (first, tags), (_, texts) in zip(_cosines(queries, index), _cosines(queries, index, "text_")):
+    gates: list[np.ndarray] = []
+    text_chunks = _cosines(queries, index, "text_", gates.pop)
+    for first, tags in _cosines(queries, index):
+        gates.append(gate := _reaches(tags, thresholds[first : first + len(tags), None] + 1))
+        texts = next(text_chunks)[1]
         # Text scores are raised by one, which leaves 0 for the rows that don't pass.
-        texts += 1
-        texts *= _reaches(tags, thresholds[first : first + len(tags), None] + 1)
+        texts += gate
         rows, columns, values = _shortlist(texts, k)
         scores = {"text_score": (values - 1) / SCALE, "tag_score": np.floor(tags[rows, columns] + 0.5) / SCALE}
         yield _only(_places(rows, -values) <= k, query=first + rows, neighbor_id=ids[columns], **scores)
@@ -204,37 +217,36 @@ def ranked_scores(queries: pa.Table, index: pa.Table, ranks: Sequence[int]) -> I
             }
 
 
+def _histogram(scores: np.ndarray, copies: np.ndarray, brackets: np.ndarray) -> Iterator[Columns]:
+    _, low, high, step = brackets.T
+    not_below, above = _reaches(scores, low[:, None]), _reaches(scores, high[:, None] + 1)
+    below, tallied = _reaches(scores, 1) ^ not_below, np.column_stack([np.ones(len(copies)), copies])
+    bottom, top = np.ones_like(low), np.full_like(high, SCALE)
+    for outside, lowest, highest in ((below, bottom, low - 1), (above, high + 1, top)):
+        vectors, entries = (outside @ tallied).astype(np.int64).T
+        found = {"vectors": vectors, "entries": entries, "lowest": lowest, "highest": highest}
+        yield _only(vectors > 0, query=np.arange(len(scores)), bucket=lowest, **found)
+
+    keys, entries = _descending(scores, not_below ^ above, copies)
+    rows, values = keys // SCALE, SCALE - keys % SCALE
+    buckets = values - (values - low[rows]) % step[rows]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(buckets, prepend=0))
+    sizes = np.diff(starts, append=len(rows))
+    found = {"vectors": sizes, "entries": np.add.reduceat(entries, starts), "lowest": values[starts + sizes - 1]}
+    yield {"query": rows[starts], "bucket": buckets[starts], **found, "highest": values[starts]}
+
+
 def score_histograms(queries: pa.Table, index: pa.Table) -> Iterator[Columns]:
-    """Each query's scores from its ``low`` to its ``high`` in buckets of its ``step``, with their extremes.
+    """For each of a query's ``brackets`` of rank, low, high and step: its scores in buckets, with their extremes.
 
-    Positive scores outside that range are only counted, in one bucket on either side.
+    Positive scores outside a bracket are only counted, in one bucket on either side. Rank 0 is an unused bracket.
     """
-    copies = index["copies"].to_numpy()
-    tallied = np.column_stack([np.ones(len(copies)), copies])
-    limits = np.column_stack([queries[name].to_numpy() for name in ("low", "high", "step")])
+    copies, brackets = index["copies"].to_numpy(), as_matrix(queries["brackets"]).reshape(queries.num_rows, -1, 4)
     for first, scores in _cosines(queries, index):
-        low, high, step = limits[first : first + len(scores)].T
-        not_below, above = _reaches(scores, low[:, None]), _reaches(scores, high[:, None] + 1)
-        below = _reaches(scores, 1) ^ not_below
-        bottom, top = np.ones_like(low), np.full_like(high, SCALE)
-        for outside, lowest, highest in ((below, bottom, low - 1), (above, high + 1, top)):
-            vectors, entries = (outside @ tallied).astype(np.int64).T
-            found = {"vectors": vectors, "entries": entries, "lowest": lowest, "highest": highest}
-            yield _only(vectors > 0, query=first + np.arange(len(scores)), bucket=lowest, **found)
-
-        keys, entries = _descending(scores, not_below ^ above, copies)
-        rows, values = keys // SCALE, SCALE - keys % SCALE
-        buckets = values - (values - low[rows]) % step[rows]
-        starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(buckets, prepend=0))
-        sizes = np.diff(starts, append=len(rows))
-        yield {
-            "query": first + rows[starts],
-            "bucket": buckets[starts],
-            "vectors": sizes,
-            "entries": np.add.reduceat(entries, starts),
-            "lowest": values[starts + sizes - 1],
-            "highest": values[starts],
-        }
+        for slot in brackets[first : first + len(scores)].swapaxes(0, 1):
+            used = np.flatnonzero(slot[:, 0])
+            for found in _histogram(scores[used], copies, slot[used]):
+                yield found | {"query": first + used[found["query"]], "rank": slot[used[found["query"]], 0]}
 
 
 def nearest_points(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns]:
@@ -271,12 +283,15 @@ def boxes_within_reach(batch: pa.RecordBatch, axes: np.ndarray, cuts: np.ndarray
     return batch.take(rows).append_column("cell", pa.array(nodes))
 
 
-def run_tile(tile: pa.Table, kernel: Callable[..., Iterator[Columns]], labels: Sequence[str]) -> pa.Table:
-    """Split a tile into its two sides, run ``kernel``, and put each query's ``labels`` beside its results."""
-    queries, index = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+def run_sides(queries: pa.Table, index: pa.Table, kernel: Callable, labels: Sequence[str]) -> pa.Table:
+    """Run ``kernel``, and put each query's ``labels`` beside its results."""
     if not queries.num_rows or not index.num_rows:
         return pa.table({})
     chunks = list(kernel(queries, index.sort_by("internal_id")))
     results = {name: np.concatenate([chunk[name] for chunk in chunks]) for name in chunks[0]}
     asked = results.pop("query")
     return pa.table({**{label: queries[label].take(asked) for label in labels}, **results})
+
+
+def run_tile(tile: pa.Table, kernel: Callable, labels: Sequence[str]) -> pa.Table:
+    return run_sides(tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])), kernel, labels)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial, reduce
-from math import ceil, floor, sqrt
+from math import ceil, floor, log, sqrt
 
 from pyspark.sql import DataFrame
 
@@ -21,8 +21,9 @@ from entrylens.operators.similarity.tiles import Reducer, Vectors
 from entrylens.operators.skew import lookup
 from entrylens.operators.tfidf import Corpus
 
-# With this many sampled entries, a percentile's standard error is about one percentage point.
-SAMPLED_ENTRIES = 2048
+# An estimated percentile is off by more than this share of the entries with at most this probability.
+RANK_ERROR = 0.04
+FAILURE_RATE = 0.002
 
 _LABELS = (*LABELS, "copies")
 _RESULT = (*_LABELS, "rank", f"billionths / {kernels.SCALE} AS threshold", "positive_count", "survivor_count")
@@ -63,9 +64,16 @@ def _in_one_shard(queries: Vectors, index: Vectors, ranks: Sequence[int]) -> Dat
     return tiles.scan_pools(queries, index, reducer, shards=1)
 
 
-def _sample(corpus: Corpus, fields: Sequence[str]) -> tuple[Vectors, int]:
-    """The distinct vectors of about ``SAMPLED_ENTRIES`` random entries, and the exact number of those entries."""
-    drawn = f"pmod(xxhash64(internal_id), {max(corpus.entry_count, 1)}) < {SAMPLED_ENTRIES}"
+def sample_size(rank_error: float = RANK_ERROR, failure_rate: float = FAILURE_RATE) -> int:
+    """The entries to draw for any percentile to keep this error, by the Dvoretzky-Kiefer-Wolfowitz inequality."""
+    if not (0 < rank_error < 1 and 0 < failure_rate < 1):
+        raise ValueError(f"rank_error and failure_rate must lie between 0 and 1, not {rank_error} and {failure_rate}")
+    return ceil(log(2 / failure_rate) / (2 * rank_error**2))
+
+
+def _sample(corpus: Corpus, fields: Sequence[str], size: int) -> tuple[Vectors, int]:
+    """The distinct vectors of about ``size`` random entries, and the exact number of those entries."""
+    drawn = f"pmod(xxhash64(internal_id), {max(corpus.entry_count, 1)}) < {size}"
     rows, measures = materialize_measured(corpus.pools(*fields).where(drawn))
     return Vectors.of(_bag_vectors(corpus, rows)), measures["rows"] // len(fields)
 
@@ -78,7 +86,7 @@ def _likely_ranks(share: float, size: int) -> tuple[int, int]:
 
 def _first_brackets(corpus: Corpus, fields: Sequence[str], bags: Vectors, ranks: Sequence[int]) -> DataFrame:
     """Per bag and ``rank``, scores ``lowest`` and ``highest`` that probably enclose the wanted one."""
-    sample, size = _sample(corpus, fields)
+    sample, size = _sample(corpus, fields, sample_size())
     edges = {rank: _likely_ranks(rank / corpus.entry_count, size) for rank in ranks}
     guesses = _in_one_shard(bags, sample, [edge for pair in edges.values() for edge in pair])
     brackets = ", ".join(f"struct({rank}L, at[{low}], at[{high}])" for rank, (low, high) in edges.items())
@@ -89,24 +97,22 @@ def _first_brackets(corpus: Corpus, fields: Sequence[str], bags: Vectors, ranks:
     )
 
 
-def _buckets_holding_rank(bags: Vectors, brackets: DataFrame) -> DataFrame:
-    """Count all scores into a histogram over each bracket, and keep the bucket in which the wanted one lies."""
+def _buckets_holding_rank(bags: Vectors, brackets: DataFrame, rank_count: int) -> DataFrame:
+    """Count all scores into a histogram over each bracket, and keep the bucket in which the wanted one lies.
+
+    A bag takes the brackets of all its ranks along, so that a pass scores its pairs once.
+    """
     # The margin of one billionth allows for a score that another tile sums in another order.
-    bounded = brackets.selectExpr(
-        *QUERY,
-        "rank",
-        "greatest(lowest - 1, 1) AS low",
-        "highest + 1 AS high",
-        f"if(vectors <= {_LISTED_VECTORS}, 1, ceil((highest - lowest + 3) / {_BUCKETS})) AS step",
-    )
-    labels = (*_LABELS, "rank")
-    columns = "bucket long, vectors long, entries long, lowest long, highest long"
-    sides = routing.by_shared_terms(bags.having(bags.frame.join(bounded, list(QUERY))), bags)
-    per_tile = tiles.scan_cells(*sides, Reducer(kernels.score_histograms, columns, labels))
+    step = f"if(vectors <= {_LISTED_VECTORS}, 1, ceil((highest - lowest + 3) / {_BUCKETS}))"
+    listed = f"flatten(collect_list(array(rank, greatest(lowest - 1, 1), highest + 1, {step})))"
+    padded = f"slice(concat({listed}, array_repeat(0L, {4 * rank_count})), 1, {4 * rank_count}) AS brackets"
+    asking = bags.having(bags.frame.join(brackets.groupBy(*QUERY).agg(*expressions(padded)), list(QUERY)))
+    columns = "rank long, bucket long, vectors long, entries long, lowest long, highest long"
+    per_tile = tiles.scan_cells(*routing.by_shared_terms(asking, bags), Reducer(kernels.score_histograms, columns, _LABELS))
     sums = ("sum(vectors) AS vectors", "sum(entries) AS entries", "min(lowest) AS lowest", "max(highest) AS highest")
     query = "PARTITION BY internal_id, pool, rank"
     return (
-        per_tile.groupBy(*labels, "bucket")
+        per_tile.groupBy(*_LABELS, "rank", "bucket")
         .agg(*expressions(*sums))
         .selectExpr(
             "*",
@@ -117,12 +123,13 @@ def _buckets_holding_rank(bags: Vectors, brackets: DataFrame) -> DataFrame:
     )
 
 
-def _by_narrowing(bags: Vectors, brackets: DataFrame) -> DataFrame:
+def _by_narrowing(bags: Vectors, brackets: DataFrame, rank_count: int) -> DataFrame:
     """Distributed selection: narrow each bracket until it holds one score. A wrong first guess only costs passes."""
     is_open = "positive_count >= rank AND lowest < highest"
     settled = []
     while True:
-        buckets, measures = materialize_measured(_buckets_holding_rank(bags, brackets), open=f"count_if({is_open})")
+        holding = _buckets_holding_rank(bags, brackets, rank_count)
+        buckets, measures = materialize_measured(holding, open=f"count_if({is_open})")
         settled.append(buckets.where(f"NOT ({is_open})"))
         if not measures["open"]:
             break
@@ -139,7 +146,7 @@ def bag_thresholds(corpus: Corpus, fields: Sequence[str], ranks: Sequence[int])
     bags = distinct_vectors(corpus, fields)
     if bags.tile_sides == 1 and routing.is_small(bags):
         return _in_one_shard(bags, bags, ranks).selectExpr(*_RESULT)
-    return _by_narrowing(bags, _first_brackets(corpus, fields, bags, ranks)).selectExpr(*_RESULT)
+    return _by_narrowing(bags, _first_brackets(corpus, fields, bags, ranks), len(ranks)).selectExpr(*_RESULT)
 
 
 def _per_entry(corpus: Corpus, fields: Sequence[str], per_bag: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -154,8 +161,8 @@ def exact_thresholds(corpus: Corpus, facets: Sequence[str], quantile: float) ->
     return _per_entry(corpus, facets, per_bag, ["threshold", "positive_count", "survivor_count"])
 
 
-def estimated_thresholds(corpus: Corpus, facets: Sequence[str], quantile: float) -> DataFrame:
-    """Every entry's ``threshold``, estimated from its scores with a fixed number of random entries."""
-    sample, size = _sample(corpus, facets)
+def estimated_thresholds(corpus: Corpus, facets: Sequence[str], quantile: float, sampled_entries: int) -> DataFrame:
+    """Every entry's ``threshold``, estimated from its scores with about ``sampled_entries`` random entries."""
+    sample, size = _sample(corpus, facets, sampled_entries)
     per_bag = _in_one_shard(distinct_vectors(corpus, facets), sample, [cut_rank(size, quantile)])
     return _per_entry(corpus, facets, per_bag.selectExpr(*_RESULT), ["threshold"])

@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from math import ceil
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrylens import settings
 from entrylens.checkpoints import materialize
 from entrylens.operators.similarity import kernels
 from entrylens.operators.similarity.tiles import Vectors
+from entrylens.operators.skew import MeasuredTable
 
 _MOST_BANDS = 8
-_LONG_VECTOR = 32
 
 
 def is_small(index: Vectors) -> bool:
@@ -28,12 +29,6 @@ def is_small(index: Vectors) -> bool:
     return index.rows <= index.limit(settings.UNROUTED_ROWS)
 
 
-def is_small_for_all_terms(index: Vectors) -> bool:
-    """As ``is_small``, for a routing by all terms. Long vectors make many copies, and their low scores prune little."""
-    relative_cost = 20 if index.mean_size > _LONG_VECTOR else 3
-    return index.rows <= relative_cost * index.limit(settings.UNROUTED_ROWS)
-
-
 def probe_rows(index: Vectors) -> int:
     """How many rows of a cell are cheap enough to scan without looking for a finer split."""
     return 4 * index.limit(settings.CELL_ROWS)
@@ -47,21 +42,23 @@ def _own_cell(key: str) -> str:
     return f"(xxhash64({key}) | shiftleft(1L, 63))"
 
 
+def _with_cells(side: Vectors, floor: str, cells: str, *keep: str) -> DataFrame:
+    """The ``keep`` columns of each vector, and the sorted array of its ``cells``."""
+    tails = F.arrow_udf(kernels.tail_lengths, "array<double>")("weights").alias("tails")
+    # A score may have been rounded up to its floor.
+    needed = F.expr(f"greatest({floor} - 1e-9, 0) AS needed")
+    return side.frame.select("*", tails, needed).selectExpr(*keep, f"sort_array(array_distinct({cells})) AS cells")
+
+
 def _meeting_once(side: Vectors, floor: str, cells: str, veto: float) -> Vectors:
     """One row per vector and each of its ``cells``, arranged so that a pair scores only in the first cell it shares.
 
     Cell numbers are negative and term ids are not, so the earlier cells can be appended as extra terms of weight
     ``veto``. With 1 on one side and -2 on the other, any of them in common makes the score negative.
     """
-    tails = F.arrow_udf(kernels.tail_lengths, "array<double>")("weights").alias("tails")
-    # A score may have been rounded up to its floor.
-    needed = F.expr(f"greatest({floor} - 1e-9, 0) AS needed")
     others = [name for name in side.frame.columns if name not in ("terms", "weights", "dfs")]
-    listed = side.frame.select("*", tails, needed).selectExpr(
-        *others, "terms", "weights", f"sort_array(array_distinct({cells})) AS cells"
-    )
     return side.having(
-        materialize(listed)
+        materialize(_with_cells(side, floor, cells, *others, "terms", "weights"))
         .selectExpr("*", "posexplode(cells) AS (earlier, cell)")
         .selectExpr(
             *others,
@@ -72,16 +69,11 @@ def _meeting_once(side: Vectors, floor: str, cells: str, veto: float) -> Vectors
     )
 
 
-def by_shared_terms(
-    queries: Vectors, index: Vectors, query_floor: str | None = None, index_floor: str = "0D", min_df: int = 1
-) -> tuple[Vectors, Vectors]:
-    """Cells in which every pair that scores above 0 and at least its floor meets, and scores exactly once.
-
-    The floors are SQL expressions; ``index_floor`` must hold for all queries. Terms below ``min_df`` are skipped.
-    """
+def _term_cells(index: Vectors, most_bands: int = _MOST_BANDS, min_df: int = 1) -> tuple[str, str]:
+    """SQL for the cells of a query and for those of an index row."""
     cell_rows = index.limit(settings.CELL_ROWS)
     shared_cell = _shared_cell("term", ceil(index.weights / cell_rows))
-    bands = f"least(ceil(dfs[i] / {probe_rows(index)}), {_MOST_BANDS if query_floor else 1})"
+    bands = f"least(ceil(dfs[i] / {probe_rows(index)}), {most_bands})"
 
     def cells(shortest_tail: str, longest_tail: str) -> str:
         first, last = (f"least(floor({tail} * {bands}), {bands} - 1)" for tail in (shortest_tail, longest_tail))
@@ -91,10 +83,32 @@ def by_shared_terms(
             ELSE transform(sequence({first}, {last}), band -> {_own_cell("term, band")}) END))"""
 
     # An index row lies in the band of its own tail. A query visits every band that is long enough for it.
-    return (
-        _meeting_once(queries, query_floor or "0D", cells("needed / tails[i]", "1D"), veto=-2),
-        _meeting_once(index, index_floor, cells("tails[i]", "tails[i]"), veto=1),
-    )
+    return cells("needed / tails[i]", "1D"), cells("tails[i]", "tails[i]")
+
+
+def by_shared_terms(
+    queries: Vectors, index: Vectors, query_floor: str | None = None, index_floor: str = "0D", min_df: int = 1
+) -> tuple[Vectors, Vectors]:
+    """Cells in which every pair that scores above 0 and at least its floor meets, and scores exactly once.
+
+    The floors are SQL expressions; ``index_floor`` must hold for all queries. Terms below ``min_df`` are skipped.
+    """
+    asking, holding = _term_cells(index, _MOST_BANDS if query_floor else 1, min_df)
+    return _meeting_once(queries, query_floor or "0D", asking, veto=-2), _meeting_once(index, index_floor, holding, veto=1)
+
+
+def cell_sizes(index: Vectors) -> MeasuredTable:
+    """The ``count`` of index rows that ``by_shared_terms`` would put in each cell. No vector is copied."""
+    cells = _with_cells(index, "0D", _term_cells(index)[1], "pool").selectExpr("pool", "explode_outer(cells) AS cell")
+    return MeasuredTable.of(cells.groupBy("cell", "pool").count())
+
+
+def with_meetings(queries: Vectors, index: Vectors, sizes: MeasuredTable) -> DataFrame:
+    """Add to queries that have a ``floor`` the number of ``meetings`` that routing would give them."""
+    key = ["internal_id", "pool"]
+    cells = _with_cells(queries, "floor", _term_cells(index)[0], *key).selectExpr(*key, "explode_outer(cells) AS cell")
+    met = sizes.attach_to(cells, ["cell", "pool"], ["internal_id"])
+    return queries.frame.join(met.groupBy(*key).agg(F.expr("coalesce(sum(count), 0) AS meetings")), key)
 
 
 def by_heavy_terms(queries: Vectors, index: Vectors, width: int) -> tuple[Vectors, Vectors]:

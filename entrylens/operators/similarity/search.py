@@ -7,17 +7,19 @@ by its few lowest ids, so a third of the collection sharing one tag costs no mor
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entrylens import settings
 from entrylens.checkpoints import materialize
-from entrylens.functions.sql import double_literal, sum_of
+from entrylens.functions.sql import double_literal, sum_of, text_array
 from entrylens.operators.similarity import kernels, routing, tiles
 from entrylens.operators.similarity.tiles import Reducer, Vectors
-from entrylens.operators.skew import lookup, top_per_group
+from entrylens.operators.skew import MeasuredTable, lookup, top_per_group
 
 BAG = ("bag", "pool")
 QUERY = ("internal_id", "pool")
@@ -29,8 +31,8 @@ Search = Callable[[Vectors, Vectors, int], DataFrame]
 Weigh = Callable[[DataFrame], DataFrame]
 
 _MATCH_COLUMNS = "neighbor_id long, score double, entries long"
-_AUDITED_QUERIES = 200
-_EFFORTS = (1, 2, 4, 8)
+# This many queries are answered in full to choose an exact search's plan, or per pool to audit a partial one.
+_TRIAL_QUERIES = 400
 
 
 def representatives(rows: DataFrame, k: int) -> DataFrame:
@@ -59,9 +61,13 @@ def _best_per_tile(k: int) -> Reducer:
     return Reducer(partial(kernels.best_matches, k=k), f"place long, {_MATCH_COLUMNS}", LABELS)
 
 
+def _heavy_terms(index: Vectors) -> int:
+    return max(3, ceil(index.mean_size / 8))
+
+
 def _partial_scan(queries: Vectors, index: Vectors, k: int, effort: int = 1) -> DataFrame:
     """Good matches with their true scores, for work that grows only in proportion to the number of vectors."""
-    sides = routing.by_heavy_terms(queries, index, width=effort * max(3, ceil(index.mean_size / 8)))
+    sides = routing.by_heavy_terms(queries, index, width=effort * _heavy_terms(index))
     return tiles.scan_cells(*sides, _best_per_tile(k), probe_rows=effort * routing.probe_rows(index))
 
 
@@ -70,41 +76,117 @@ def _merge_tiles(found: DataFrame, k: int) -> DataFrame:
     return gather_best(found.selectExpr(*LABELS, "neighbor_id", "score", at_least), "score DESC", k)
 
 
+def _scanned_matches(queries: Vectors, index: Vectors, k: int) -> DataFrame:
+    return _merge_tiles(tiles.scan_pools(queries, index, _best_per_tile(k)), k)
+
+
+def _pools_where(rows: DataFrame, aggregate: str) -> list[str]:
+    return [row.pool for row in rows.groupBy("pool").agg(F.expr(f"{aggregate} AS holds")).where("holds").collect()]
+
+
+def _is_in(pools: Sequence[str]) -> str:
+    return f"array_contains({text_array(pools)}, pool)"
+
+
 def exact_matches(queries: Vectors, index: Vectors, k: int) -> DataFrame:
     """Per query that has any, its ``k`` best ``matches`` with a positive score.
 
     Besides ``neighbor_id`` and ``score``, a match has ``at_least``: how many entries score as much or more.
-    A large index is searched twice. A partial search gives every query a floor that its ``k``-th best score is
-    known to reach; a complete one then visits only the terms that can reach that floor.
+
+    A query can be *routed*: a partial search gives it a floor that its ``k``-th best score is known to reach, and it
+    then visits only the terms that can reach that floor. The meetings that this takes are counted beforehand, and a
+    query that would have too many scans its pool instead. A few trial queries tell for each pool whether looking for
+    floors pays at all, so the search costs no more than scoring every pair once.
     """
-    if routing.is_small_for_all_terms(index):
-        return _merge_tiles(tiles.scan_pools(queries, index, _best_per_tile(k)), k)
-    floors = _partial_scan(queries, index, k).where(f"place = {k}").groupBy(*QUERY).agg(F.expr("max(score) AS floor"))
-    floored = queries.having(queries.frame.join(floors, list(QUERY), "left").fillna(0, ["floor"]))
-    found = tiles.scan_cells(*routing.by_shared_terms(floored, index, "floor"), _best_per_tile(k).repeating("floor"))
-    return _merge_tiles(found.where("score >= floor - 2e-9"), k)
+    if routing.is_small(index):
+        return _scanned_matches(queries, index, k)
+    percent, sizes = index.limit(settings.ROUTED_PERCENT), routing.cell_sizes(index)
+    budgets = MeasuredTable.of(index.frame.groupBy("pool").agg(F.expr(f"count(1) * {percent} / 100 AS budget")))
+
+    def costed(asking: Vectors, floors: DataFrame) -> DataFrame:
+        floored = Vectors.of(asking.frame.join(floors, list(QUERY), "left").fillna(0, ["floor"]))
+        return budgets.attach_to(routing.with_meetings(floored, index, sizes), ["pool"], ["internal_id"])
+
+    is_trial = f"pmod(xxhash64(internal_id, 2), {max(queries.rows, 8 * _TRIAL_QUERIES)}) < {_TRIAL_QUERIES}"
+    trial, others = Vectors.of(queries.frame.where(is_trial)), queries.where(f"NOT ({is_trial})")
+    answers = [materialize(_scanned_matches(trial, index, k))]
+    tried = costed(trial, answers[0].selectExpr(*QUERY, f"get(matches, {k - 1}).score AS floor"))
+    probing = _heavy_terms(index) * routing.probe_rows(index)
+    pools = _pools_where(tried, f"avg(budget - least(meetings, budget)) > {probing}")
+    unrouted = others.frame.where(f"NOT {_is_in(pools)}")
+    if pools:
+        hopeful, held = others.where(_is_in(pools)), index.where(_is_in(pools))
+        last_places = _partial_scan(hopeful, held, k).where(f"place = {k}")
+        counted = materialize(costed(hopeful, last_places.groupBy(*QUERY).agg(F.expr("max(score) AS floor"))))
+        routed = hopeful.having(counted.where("meetings < budget").drop("meetings", "budget"))
+        found = tiles.scan_cells(*routing.by_shared_terms(routed, held, "floor"), _best_per_tile(k).repeating("floor"))
+        answers.append(_merge_tiles(found.where("score >= floor - 2e-9"), k))
+        unrouted = unrouted.unionByName(counted.where("meetings >= budget").select(*unrouted.columns))
+    return reduce(DataFrame.unionByName, answers, _scanned_matches(Vectors.of(unrouted), index, k))
+
+
+def exact_matches_in_place(queries: Vectors, index: Vectors, k: int) -> DataFrame:
+    """As ``exact_matches``, for an index that is asked again and again: a few queries don't make it move."""
+    if queries.tile_sides > 1 or queries.rows > routing.probe_rows(index):
+        return exact_matches(queries, index, k)
+    return _merge_tiles(tiles.scan_in_place(queries, index, _best_per_tile(k)), k)
 
 
-def near_best_matches(queries: Vectors, index: Vectors, k: int, score_share: float = 0.95) -> DataFrame:
-    """As ``exact_matches``, without ``at_least``, and better matches may be missed in a large index.
+def _audit_sample(queries: Vectors, index: Vectors) -> Vectors:
+    """A few queries per pool, each with the number of entries that it ``stands_for``.
 
-    A fixed number of queries per pool is also answered exactly. The partial search is widened until, in every
-    pool, it finds ``score_share`` of their scores with other entries.
+    Bags are drawn by their size, by priority sampling (Duffield et al., JACM 2007).
     """
-    if routing.is_small(index):
-        return exact_matches(queries, index, k)
-    total = sum_of(f"{other_matches(k - 1)}.score")
-    audited = Vectors.of(top_per_group(queries.frame, ["pool"], "xxhash64(bag)", _AUDITED_QUERIES, "draw"))
-    exact = _merge_tiles(tiles.scan_pools(audited, index, _best_per_tile(k)), k)
-    targets = materialize(exact.selectExpr(*QUERY, f"{score_share} * {total} AS target"))
-    for effort in _EFFORTS:
-        found = without_repeats(_partial_scan(queries, index, k, effort), "score")
-        lists = materialize(gather_best(found, "score DESC", k))
-        compared = targets.join(lists.selectExpr(*QUERY, f"{total} AS reached"), list(QUERY), "left")
-        gaps = compared.groupBy("pool").agg(F.expr("sum(target - coalesce(reached, 0)) AS gap"))
-        if gaps.where("gap > 0").isEmpty():
-            return lists
-    return exact_matches(queries, index, k)
+    chance = f"(shiftrightunsigned(xxhash64(bag), 11) + 1) / {2**53}"
+    sizes = index.frame.groupBy(*BAG).agg(F.expr("sum(copies) AS entries"))
+    ranked = sizes.selectExpr("*", f"entries / ({chance}) AS priority")
+    drawn = top_per_group(ranked, ["pool"], "priority DESC", _TRIAL_QUERIES + 1, "draw")
+    bar = f"max(if(draw > {_TRIAL_QUERIES}, priority, 0)) OVER (PARTITION BY pool)"
+    weighed = drawn.selectExpr(*BAG, "draw", f"greatest(entries, {bar}) AS stands_for")
+    chosen = F.broadcast(weighed.where(f"draw <= {_TRIAL_QUERIES}").drop("draw"))
+    return Vectors.of(queries.frame.join(chosen, list(BAG)), queries.size)
+
+
+def widened(queries: Vectors, index: Vectors, k: int, exact: Search, attempt: Callable, goals: Sequence[str]) -> DataFrame:
+    """The lists of ``attempt(queries, index, k, effort)``, with the effort doubled in each pool until it suffices.
+
+    A sample is also answered by ``exact``. Each goal is SQL over an entry's ``found`` and ``best`` other matches,
+    and must sum to at least 0 over a pool's entries. With enough effort, ``attempt`` must miss nothing.
+    """
+    sample, others = _audit_sample(queries, index), other_matches(k - 1)
+    weights = sample.frame.select(*QUERY, "stands_for")
+    truth = materialize(exact(sample, index, k).selectExpr(*QUERY, f"{others} AS best").join(weights, list(QUERY)))
+    falls_short = " OR ".join(f"sum(stands_for * ({goal})) < -1e-6" for goal in goals)
+    finished = []
+    for doublings in count():
+        lists = materialize(attempt(queries, index, k, 2**doublings))
+        audited = lists.join(F.broadcast(weights), list(QUERY), "left_semi")
+        compared = truth.join(audited, list(QUERY), "left").selectExpr("*", f"coalesce({others}, array()) AS found")
+        failing = _pools_where(compared, f"({falls_short})")
+        finished.append(lists.where(f"NOT {_is_in(failing)}"))
+        if not failing:
+            break
+        queries, index, truth = (side.where(_is_in(failing)) for side in (queries, index, truth))
+    return reduce(DataFrame.unionByName, finished)
+
+
+def near_best_matches(
+    queries: Vectors, index: Vectors, k: int, score_share: float = 0.95, matched_share: float = 0.98
+) -> DataFrame:
+    """As ``exact_matches``, without ``at_least``, by a partial search that may miss better matches.
+
+    In every pool it finds, on a sample, ``score_share`` of the best scores with other entries, and some match for
+    ``matched_share`` of the entries that have one.
+    """
+
+    def attempt(asking: Vectors, held: Vectors, k: int, effort: int) -> DataFrame:
+        return gather_best(without_repeats(_partial_scan(asking, held, k, effort), "score"), "score DESC", k)
+
+    goals = (
+        f"{sum_of('found.score')} - {score_share} * {sum_of('best.score')}",
+        f"sign(size(found)) - {matched_share} * sign(size(best))",
+    )
+    return widened(queries, index, k, _scanned_matches, attempt, goals)
 
 
 def spread_matches(rows: DataFrame, lists: DataFrame, pool_size: int) -> DataFrame:
@@ -123,10 +205,12 @@ def match_within(rows: DataFrame, weigh: Weigh, k: int, pool_size: int, search:
     return spread_matches(rows, search(index.where("copy_rank = 1"), index, k), pool_size)
 
 
-def match_against(rows: DataFrame, weigh: Weigh, index: Vectors, k: int, pool_size: int) -> DataFrame:
+def match_against(
+    rows: DataFrame, weigh: Weigh, index: Vectors, k: int, pool_size: int, search: Search = exact_matches
+) -> DataFrame:
     """As ``match_within``, but among the ``k`` representatives per bag of another collection."""
     queries = Vectors.of(weigh(top_per_group(rows, BAG, "internal_id", 1, "copy_rank")))
-    return spread_matches(rows, exact_matches(queries, index, k), pool_size)
+    return spread_matches(rows, search(queries, index, k), pool_size)
 
 
 def other_matches(k: int, own_id: str = "internal_id") -> str:

@@ -6,10 +6,12 @@ queries into *lanes*; one lane and one shard make a *tile*, which is all that a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from math import ceil, sqrt
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -77,6 +79,10 @@ class Reducer:
     def repeating(self, *labels: str) -> Reducer:
         return replace(self, labels=(*self.labels, *labels))
 
+    def schema(self, queries: DataFrame) -> str:
+        types = dict(queries.dtypes)
+        return ", ".join([*(f"{label} {types[label]}" for label in self.labels), self.columns])
+
 
 def _reduce_tiles(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks: int, partial: bool) -> DataFrame:
     """Salt two sides that know their cell's ``lanes`` and ``shards``, and run the kernel on every tile."""
@@ -92,8 +98,6 @@ def _reduce_tiles(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks:
         "explode(sequence(0, lanes - 1)) AS lane",
         f"{_SHARD_BY_BAG if partial else _SHARD_BY_ID} AS shard",
     )
-    types = dict(queries.dtypes)
-    schema = ", ".join([*(f"{label} {types[label]}" for label in reducer.labels), reducer.columns])
     run_tile, kernel, labels = kernels.run_tile, reducer.kernel, reducer.labels
     # A cell's tiles go to consecutive tasks. Adaptive execution would size tasks by their bytes, not their work.
     task = f"CAST(pmod(hash(cell, pool) + lane * shards + shard, {tasks}) AS int) AS task"
@@ -103,7 +107,7 @@ def _reduce_tiles(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks:
         .drop("field", "dfs", "copy_rank", "lanes", "shards")
         .repartitionById(tasks, "task")
         .groupBy(*_CELL, "lane", "shard", "task")
-        .applyInArrow(lambda tile: run_tile(tile, kernel, labels), schema)
+        .applyInArrow(lambda tile: run_tile(tile, kernel, labels), reducer.schema(queries))
     )
 
 
@@ -112,7 +116,7 @@ def _cores(vectors: Vectors) -> int:
 
 
 def scan_pools(queries: Vectors, index: Vectors, reducer: Reducer, shards: int | None = None) -> DataFrame:
-    """Treat each pool as one cell. Callers check first that one of the two sides is of bounded size."""
+    """Score every query with every row of its pool, once, in blocks: for when no bound spares enough of them."""
     shards = shards or index.tile_sides
     pairs = queries.rows * index.rows
     needed = max(queries.tile_sides * shards, ceil(pairs / index.limit(settings.TILE_PAIRS)))
@@ -124,6 +128,22 @@ def scan_pools(queries: Vectors, index: Vectors, reducer: Reducer, shards: int |
     return _reduce_tiles(asking, held, reducer, tasks=lanes * shards, partial=False)
 
 
+def scan_in_place(queries: Vectors, index: Vectors, reducer: Reducer) -> DataFrame:
+    """As ``scan_pools``, without moving the index: queries that fit one side of a tile are broadcast to it."""
+    if queries.tile_sides > 1:
+        raise ValueError("The queries are too large to broadcast")
+    asking = queries.frame.sparkSession.sparkContext.broadcast(queries.frame.drop("dfs").toArrow())
+    run_sides, kernel, labels = kernels.run_sides, reducer.kernel, reducer.labels
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pool in pc.unique(batch["pool"]):
+                sides = (side.filter(pc.equal(side["pool"], pool)) for side in (asking.value, pa.table(batch)))
+                yield from run_sides(*sides, kernel, labels).to_batches()
+
+    return index.frame.drop("dfs").mapInArrow(scan, reducer.schema(queries.frame))
+
+
 def _cell_sizes(side: Vectors, name: str) -> DataFrame:
     sizes = expressions(f"sum(1D) AS {name}_rows", f"sum({side.size}) AS {name}_weights")
     return side.frame.groupBy(*_CELL).agg(*sizes)

@@ -52,6 +52,9 @@ TILE_PAIRS = Limit("spark.entrylens.tilePairs", 4_000_000_000)
 # Routing copies every vector several times, which pays only for an index of more than this many.
 UNROUTED_ROWS = Limit("spark.entrylens.unroutedRows", 100_000)
 
+# A routed pair costs several scanned ones, so a query is routed only if it then meets under this share of its pool.
+ROUTED_PERCENT = Limit("spark.entrylens.routedPercent", 25)
+
 # Rare terms and nearby points are packed into cells of about this many vectors.
 CELL_ROWS = Limit("spark.entrylens.cellRows", 1_000)
 
@@ -60,3 +63,6 @@ DOCUMENT_TERMS = Limit("spark.entrylens.documentTerms", 20_000)
 
 # An entry with more people than this is a crowd: they are paired only where no other entry could prove the pair.
 CROWD_SIZE = Limit("spark.entrylens.crowdSize", 200)
+
+# A table that a stream looks up or updates by entry is stored in buckets of about this many entries.
+BUCKET_ENTRIES = Limit("spark.entrylens.bucketEntries", 100_000)

@@ -19,9 +19,11 @@ TINY_LIMITS = {
     settings.TILE_WEIGHTS: 150,
     settings.TILE_PAIRS: 400,
     settings.UNROUTED_ROWS: 1,
+    settings.ROUTED_PERCENT: 1000,
     settings.CELL_ROWS: 6,
     settings.DOCUMENT_TERMS: 12,
     settings.CROWD_SIZE: 2,
+    settings.BUCKET_ENTRIES: 5,
 }
 
 

@@ -9,7 +9,8 @@ from entrylens import settings
 from entrylens.operators.similarity import percentiles
 from entrylens.plans import cuts, emotions, matches, recommendations, terms
 from entrylens.plans.common_sql import LONG_SCORES, RECOMMENDED, VALID_DATE, WEIGHTS, query
-from tests.comparing import sql_rows
+from entrylens.plans.learning import latent_text_neighbors
+from tests.comparing import assert_same_table, sql_rows
 
 
 @pytest.fixture(params=["odd_archive", "sample_archive"])
@@ -19,8 +20,7 @@ def archive(request):
 
 @pytest.fixture
 def partial_search(configure):
-    """Make a thousand entries too many for an exact search."""
-    configure(settings.UNROUTED_ROWS.key, 200)
+    """Make the cells so small that a thousand entries don't all meet."""
     configure(settings.CELL_ROWS.key, 25)
 
 
@@ -72,9 +72,17 @@ def test_recommendations(spark, archive, partial_search):
         assert_near_best(own, [candidate[2:] for candidate in candidates if candidate[:2] == group])
 
 
-def test_thresholds(spark, archive, monkeypatch):
-    monkeypatch.setattr(percentiles, "SAMPLED_ENTRIES", 700)
-    estimates = cuts.approx_similarity_thresholds(spark, archive)
+@pytest.mark.parametrize("job", [matches.approx_text_neighbors, recommendations.approx_recommend, latent_text_neighbors])
+def test_the_size_of_the_archive_switches_no_method(spark, odd_archive, configure, job):
+    configure(settings.CELL_ROWS.key, 5)
+    as_small = job(spark, odd_archive).toArrow()
+    configure(settings.UNROUTED_ROWS.key, 1)
+    assert_same_table(job(spark, odd_archive), as_small)
+
+
+def test_thresholds(spark, archive):
+    assert percentiles.sample_size(0.05, 0.06) == 702
+    estimates = cuts.approx_similarity_thresholds(spark, archive, rank_error=0.05, failure_rate=0.06)
     compared = "SELECT threshold, sorted FROM sorted_scores FULL JOIN estimates USING (facet, internal_id)"
     for threshold, scores in sql_rows(archive, query(RECOMMENDED, compared), estimates=estimates):
         assert scores[floor(0.7 * (len(scores) - 1))] <= threshold <= scores[ceil(0.8 * (len(scores) - 1))]

@@ -69,3 +69,11 @@ def test_tails_never_underestimate():
     tails = kernels.tail_lengths(pa.array([[0.6, 0.8], [], [1.0]])).to_pylist()
     assert [len(row) for row in tails] == [2, 0, 1]
     assert all(0 <= found - true < 1e-6 for found, true in zip([*tails[0], *tails[2]], [1, 0.8, 1]))
+
+
+@examples
+@given(seeds, st.sampled_from([1, 5, 40]))
+def test_only_the_pairs_that_pass_a_gate_are_scored(seed, size):
+    (table, scores), gate = random_vectors(seed, size), np.random.default_rng(seed).random((size, size)) < 0.3
+    [(_, found)] = kernels._cosines(table, table, gates=lambda: gate)
+    assert np.allclose(found, scores * gate, rtol=0, atol=0.5)
