@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from entrylens.functions.sql import array_of, double_array, expressions, text_array
 from entrylens.operators.emotions import EntryScores, category_of
-from entrylens.operators.learning.matrices import pairwise_moments
 
 
 @dataclass(frozen=True)
@@ -52,25 +51,28 @@ class Moments:
 def emotion_correlations(scores: EntryScores, categories: DataFrame) -> DataFrame:
     """Pearson's correlation of every two emotions, each over the entries that have both, in one pass."""
     names, mapped = sorted(scores.emotions), category_of(categories, scores.emotions)
-    # Scaling changes no correlation, and keeps the sums of squares well conditioned.
-    scaled = (scores.ranges[place].scaled(f"raw[{place}]") for place in map(scores.emotions.index, names))
-    points = scores.frame.selectExpr(f"{array_of(scaled)} AS point")
+    points = scores.frame.selectExpr(f"{array_of(f'raw[{scores.emotions.index(name)}]' for name in names)} AS point")
     # The row of nulls counts for nothing, but gives every pair its row even if no entry is scored.
     nothing = points.sparkSession.sql(f"SELECT {double_array([None] * len(names))} AS point")
-    sums = expressions(*(f"sum({name}) AS {name}" for name in ("n", "sx", "sy", "sxx", "syy", "sxy")))
-    both_vary = "vx > 1e-12 * n * sxx AND vy > 1e-12 * n * syy"
-    pearson = "greatest(-1, least(1, (n * sxy - sx * sy) / sqrt(vx * vy)))"
+    # These aggregates merge centred moments, which stay accurate however narrow a column is.
+    moments = expressions(
+        "count(a) AS n",
+        "min(a) < max(a) AND min(b) < max(b) AS both_vary",
+        "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS pearson",
+    )
     emotion, category = text_array(names), text_array(map(mapped.get, names))
     return (
-        pairwise_moments(points.unionByName(nothing), len(names))
-        .groupBy(*expressions("CAST(x AS int) AS x", "CAST(y AS int) AS y"))
-        .agg(*sums)
-        .selectExpr("*", "n * sxx - sx * sx AS vx", "n * syy - sy * sy AS vy")
+        points.unionByName(nothing)
+        .selectExpr("point", "posexplode(point) AS (y, later)")
+        .selectExpr("y", "later", "posexplode(slice(point, 1, y)) AS (x, earlier)")
+        .selectExpr("x", "y", "nvl2(later, earlier, NULL) AS a", "nvl2(earlier, later, NULL) AS b")
+        .groupBy("x", "y")
+        .agg(*moments)
         .selectExpr(
             f"{emotion}[x] AS left_emotion",
             f"{emotion}[y] AS right_emotion",
-            "CAST(n AS long) AS entry_count",
-            f"if({both_vary}, {pearson}, NULL) AS correlation",
+            "n AS entry_count",
+            "if(both_vary AND abs(pearson) < 2, greatest(-1, least(1, pearson)), NULL) AS correlation",
             f"coalesce({category}[x] = {category}[y], false) AS same_category",
         )
     )

@@ -1,7 +1,7 @@
 """Suggesting topic tags from the words of a transcript.
 
-The model is a table of rules, "an entry with this term has this topic with such a probability". Training and
-scoring are joins and sums, so neither the vocabulary nor the number of topics is limited.
+The model is naive Bayes over every term and topic that share an entry. Training and scoring are joins and sums, so
+neither the vocabulary nor the number of topics is limited.
 """
 
 from __future__ import annotations
@@ -11,60 +11,68 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize_measured
-from entrylens.functions.sql import double_array, text_array
+from entrylens.checkpoints import materialize, materialize_measured
+from entrylens.functions.sql import double_literal, expressions, text_array
 from entrylens.operators.skew import MeasuredTable, top_per_group
 from entrylens.sources import versions
 
-_RULES_PER_TERM = 5
-# A term counts as if it were in this many more entries without the topic, which mutes rare terms.
-_SMOOTHING = 4
+# A topic's word distribution is this much its own entries', and otherwise that of all (Jelinek-Mercer smoothing).
+# A term that a topic never had then counts the same for every topic, and needs no row.
+_OWN_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``rules`` has ``term``, ``topic`` and ``evidence``. ``defaults`` has the commonest topics."""
+    """``rules`` has the log ``evidence`` of each ``term`` for each ``topic``, and ``topics`` each one's log ``prior``."""
 
     rules: DataFrame
-    defaults: DataFrame
+    topics: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, suggestions: int) -> TopicModel:
+    def fit(cls, examples: DataFrame) -> TopicModel:
         """Fit on rows with a transcript's distinct ``terms`` and its topic ``labels``."""
-        rows, measures = materialize_measured(examples.select("terms", "labels"))
-        held = rows.selectExpr("explode(terms) AS term", "labels")
-        pairs = held.selectExpr("term", "explode(labels) AS topic")
-        together = pairs.groupBy("term", "topic").count().where("count > 1")
-        # Squaring lets one telling word outweigh many that merely reflect how common a topic is.
-        rules = (
-            top_per_group(together, ["term"], "count DESC, topic", _RULES_PER_TERM, "place")
-            .join(held.groupBy("term").agg(F.expr("count(1) AS df")), "term")
-            .selectExpr("term", "topic", f"pow((count - 1) / (df + {_SMOOTHING}), 2) AS evidence")
+        rows, totals = materialize_measured(examples.select("terms", "labels"), terms="coalesce(sum(size(terms)), 1)")
+        labelled = rows.selectExpr("explode(labels) AS topic", "terms")
+        topics = MeasuredTable.of(
+            labelled.groupBy("topic").agg(*expressions("ln(count(1)) AS prior", "sum(size(terms)) AS topic_terms"))
         )
-        popular = rows.selectExpr("explode(labels) AS topic").groupBy("topic").count()
-        defaults = popular.orderBy(F.desc("count"), "topic").limit(suggestions)
-        return cls(rules, defaults.selectExpr("topic", f"pow(count / {measures['rows'] + _SMOOTHING}, 2) AS evidence"))
+        terms = MeasuredTable.of(rows.selectExpr("explode(terms) AS term").groupBy("term").agg(F.expr("count(1) AS df")))
+        together = materialize(labelled.selectExpr("explode(terms) AS term", "topic").groupBy("term", "topic").count())
+        counted = topics.attach_to(terms.attach_to(together, ["term"], ["topic"]), ["topic"], ["term"])
+        lift = f"(count / topic_terms) / (df / {totals['terms']})"
+        evidence = f"ln(1 + {double_literal(_OWN_SHARE / (1 - _OWN_SHARE))} * {lift}) AS evidence"
+        return cls(counted.selectExpr("term", "topic", evidence), topics.frame.select("topic", "prior"))
 
     def save(self, table: str) -> TopicModel:
         """Store the model and return it as read back."""
         with versions.new_version(self.rules.sparkSession, table) as folder:
             return TopicModel(
                 versions.write_parquet(self.rules, f"{folder}/rules"),
-                versions.write_parquet(self.defaults, f"{folder}/defaults"),
+                versions.write_parquet(self.topics, f"{folder}/topics"),
             )
 
     @classmethod
     def load(cls, spark: SparkSession, table: str) -> TopicModel:
         folder = versions.require_version(spark, table)
-        return cls(spark.read.parquet(f"{folder}/rules"), spark.read.parquet(f"{folder}/defaults"))
+        return cls(spark.read.parquet(f"{folder}/rules"), spark.read.parquet(f"{folder}/topics"))
 
     def suggest(self, counts: DataFrame, suggestions: int) -> DataFrame:
-        """Per row of transcript term counts, the likeliest topics. Each word is an independent witness."""
-        words = counts.selectExpr("internal_id", "inline(arrays_zip(terms, tfs)) AS (term, tf)")
+        """Per row of transcript term counts, the likeliest topics with their ``confidence``.
+
+        Words aren't really independent, so the odds behind the confidence are tempered by the root of their number.
+        """
+        texts = counts.selectExpr("internal_id", "terms", "sqrt(greatest(size(terms), 1)) AS damping")
+        words = texts.selectExpr("internal_id", "damping", "explode(terms) AS term")
         fired = MeasuredTable.of(self.rules).attach_to(words, ["term"], ["internal_id"], "inner").drop("term")
-        defaults = dict(self.defaults.select("topic", "evidence").take(suggestions))
-        always = f"inline(arrays_zip({text_array(defaults)}, {double_array(defaults.values())})) AS (topic, evidence)"
-        fired = fired.unionByName(counts.selectExpr("internal_id", "1 AS tf", always))
-        confidence = F.expr("round(1 - exp(sum(tf * ln(1 - evidence))), 9) AS confidence")
-        scored = fired.groupBy("internal_id", "topic").agg(confidence)
+        # Of the topics that share no term with a text, only the commonest can be among its likeliest.
+        commonest = [row.topic for row in self.topics.orderBy(F.desc("prior"), "topic").take(suggestions)]
+        always = texts.selectExpr("internal_id", "damping", f"explode({text_array(commonest)}) AS topic", "0D AS evidence")
+        summed = fired.unionByName(always).groupBy("internal_id", "damping", "topic").agg(F.expr("sum(evidence) AS total"))
+        entry = "OVER (PARTITION BY internal_id)"
+        scored = (
+            MeasuredTable.of(self.topics)
+            .attach_to(summed, ["topic"], ["internal_id"])
+            .selectExpr("*", f"exp((prior + total - max(prior + total) {entry}) / damping) AS odds")
+            .selectExpr("internal_id", "topic", f"round(odds / sum(odds) {entry}, 9) AS confidence")
+        )
         return top_per_group(scored, ["internal_id"], "confidence DESC, topic", suggestions, "suggestion_rank")
