@@ -58,16 +58,30 @@ class HotKeys:
         A hot key's rows are salted by a hash of ``spread_by``, which a retried task reproduces, and the table's
         rows for that key are repeated once per salt. All other keys join as usual.
         """
+        left, right, salt = self.spread(rows, table, spread_by, "__salt")
+        return left.join(right, [*self.keys, *also_on, *salt], how).drop("__salt")
+
+    def spread(
+        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], salt: str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The two sides of a ``join``, and the column ``salt`` that it has to match too, if any key is hot."""
         if self.salts is None:
-            return rows.join(table, [*self.keys, *also_on], how)
-        left = self._salted(rows, f"pmod(hash({', '.join(map(identifier, spread_by))}), coalesce(__salts, 1))")
-        right = self._salted(table, "explode(sequence(0, coalesce(__salts, 1) - 1))")
-        return left.join(right, [*self.keys, *also_on, "__salt"], how).drop("__salt")
+            return rows, table, []
+        drawn = f"pmod(hash({', '.join(map(identifier, spread_by))}), coalesce(__salts, 1)) AS {salt}"
+        every = f"explode(sequence(0, coalesce(__salts, 1) - 1)) AS {salt}"
+        return self._salted(rows, drawn), self._salted(table, every), [salt]
 
     def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
         same_key = F.expr(" AND ".join(f"{key} <=> __hot_{key}" for key in self.keys))
-        marked = frame.join(F.broadcast(self.salts), same_key, "left")
-        return marked.selectExpr(*map(identifier, frame.columns), f"{salt} AS __salt")
+        return frame.join(F.broadcast(self.salts), same_key, "left").selectExpr(*map(identifier, frame.columns), salt)
+
+
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. Such a key is spread over a grid of tasks."""
+    hot_left, hot_right = HotKeys.of(left, keys), HotKeys.of(right, keys)
+    salted_left, salted_right, row = hot_left.spread(left, right, left.columns, "__row")
+    salted_right, salted_left, column = hot_right.spread(salted_right, salted_left, right.columns, "__column")
+    return salted_left.join(salted_right, [*keys, *row, *column]).drop("__row", "__column")
 
 
 def lookup(
@@ -145,10 +159,19 @@ class MeasuredTable:
 def top_per_group(rows: DataFrame, group: Sequence[str], order: str, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group by the SQL ``order``, numbered from 1 in column ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so a large group never reaches one task whole.
+    A large group never reaches one task whole. Spark applies a small limit in every task before the shuffle; a
+    larger one is first applied to salted parts of each group.
     """
-    numbered = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS {rank}"
-    return rows.selectExpr("*", numbered).where(f"{rank} <= {k}")
+    conf = rows.sparkSession.conf
+
+    def first(frame: DataFrame, *keys: str) -> DataFrame:
+        numbered = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {rank}"
+        return frame.selectExpr("*", numbered).where(f"{rank} <= {k}")
+
+    if k > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = f"pmod(xxhash64({', '.join(map(identifier, rows.columns))}), {conf.get('spark.sql.shuffle.partitions')})"
+        rows = first(rows, *group, salt).drop(rank)
+    return first(rows, *group)
 
 
 def number_rows(rows: DataFrame, key: str, number: str) -> DataFrame:

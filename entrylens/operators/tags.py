@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from entrylens import settings
 from entrylens.checkpoints import materialize, materialize_measured
 from entrylens.functions.sql import expressions
-from entrylens.functions.text import LINK_TARGET, valid_date, whole_tags, words
-from entrylens.operators.skew import MeasuredTable, lookup, top_per_group
+from entrylens.functions.text import LINK_TARGET, valid_date, whole_tags
+from entrylens.operators.skew import MeasuredTable, join_many, lookup, top_per_group
 from entrylens.operators.tfidf import tag_tokens
 from entrylens.sources.schemas import FACETS
 
@@ -21,6 +21,8 @@ TAG = ("facet", "tag")
 _COMPANION_ENTRIES = 2
 _COMPANION_SHARE = 10
 _PAIR = ("person", "companion", "reach")
+# Crowds are ranked by size in a bounded number of tiers, so that no window holds all the crowds of one person.
+_TIER = "floor(log2(cast_size)) * 256 + pmod(hash(cast_id), 256) AS tier"
 
 
 def tagged(entries: DataFrame, *keep: str) -> DataFrame:
@@ -64,9 +66,24 @@ def cooccurrence(entries: DataFrame) -> DataFrame:
 
 
 def variants(entries: DataFrame) -> DataFrame:
-    """The tags that have the same words as a more used tag of their facet, each with that ``usual_tag``."""
-    counted = tagged(entries).groupBy(*TAG).agg(F.expr("count(1) AS entry_count"))
-    spelled = materialize(counted.withColumn("spelling", F.array_join(words("tag"), " "))).where("spelling != ''")
+    """The tags that have the same words and numbers as a more used tag of their facet, each with that ``usual_tag``.
+
+    Initials, which are single letters before a further word, may be missing but never different. So a name without
+    them matches one with them only if no other initials occur with that name.
+    """
+    is_initial = r"part RLIKE r'^\p{Ll}\p{M}*$' AND place < size(parts) - 1"
+    named = materialize(
+        tagged(entries)
+        .groupBy(*TAG)
+        .agg(F.expr("count(1) AS entry_count"))
+        .selectExpr("*", r"regexp_extract_all(lower(tag), r'[\p{L}\p{M}\p{N}_]+', 0) AS parts")
+        .where("size(parts) > 0")
+        .withColumn("written", F.array_join("parts", " "))
+        .withColumn("name", F.expr(f"array_join(filter(parts, (part, place) -> NOT ({is_initial})), ' ')"))
+    )
+    one_form = F.expr("min(nullif(written, name)) <=> max(nullif(written, name)) AS is_unambiguous")
+    judged = lookup(named, named.groupBy("facet", "name").agg(one_form), ["facet", "name"], ["tag"])
+    spelled = materialize(judged.selectExpr(*TAG, "entry_count", "if(is_unambiguous, name, written) AS spelling"))
     keys = ["facet", "spelling"]
     usual = top_per_group(spelled, keys, "entry_count DESC, tag", 1, "place").selectExpr(
         *keys, "tag AS usual_tag", "entry_count AS usual_entry_count"
@@ -107,12 +124,20 @@ def _pairs_despite_crowds(members: DataFrame) -> DataFrame:
     A person skips their largest crowds for as long as these alone are too few to make a companion, so the smallest
     cast that two companions share is skipped by neither. Crowds are then counted for the pairs that were found.
     """
-    crowds = members.where("is_crowd")
-    so_far = "sum(entries) OVER (PARTITION BY person ORDER BY cast_size DESC, cast_id) AS so_far"
-    needed = crowds.selectExpr("*", so_far).where(_is_enough("so_far")).withColumn("entries", F.lit(0)).drop("so_far")
-    found = materialize(_pairs_within(members.where("NOT is_crowd").unionByName(needed)))
+    crowds = members.where("is_crowd").selectExpr("*", _TIER)
+    highest_needed = (
+        crowds.groupBy("person", "reach", "tier")
+        .agg(F.expr("sum(entries) AS entries"))
+        .selectExpr("*", "sum(entries) OVER (PARTITION BY person ORDER BY tier DESC) AS so_far")
+        .where(_is_enough("so_far"))
+        .groupBy("person")
+        .agg(F.expr("max(tier) AS highest"))
+    )
+    needed = lookup(crowds, highest_needed, ["person"], ["cast_id"]).where("tier <= highest")
+    uncounted = needed.withColumn("entries", F.lit(0)).select(*members.columns)
+    found = materialize(_pairs_within(members.where("NOT is_crowd").unionByName(uncounted)))
     in_crowds = (
-        found.join(crowds.selectExpr("person AS companion", "cast_id", "entries"), "companion")
+        join_many(found, crowds.selectExpr("person AS companion", "cast_id", "entries"), ["companion"])
         .join(crowds, ["person", "cast_id"], "left_semi")
         .selectExpr(*_PAIR, "entries AS weight")
     )

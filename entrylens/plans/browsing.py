@@ -24,7 +24,7 @@ def tag_cooccurrence(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def tag_variants(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List tags that differ from a more used one only in case, punctuation or initials, for editors to merge."""
+    """List tags that differ from a more used one only in case, punctuation or missing initials, to be merged."""
     return tags.variants(Archive(spark, input_dir).entries(*FACETS))
 
 

@@ -20,9 +20,14 @@ TAG_PAIRS = query(
 
 TAG_VARIANTS = query(
     TAGS,
-    r"""spelled AS (
-        SELECT facet, tag, count(*) AS entry_count, regexp_extract_all(lower(tag), '[\p{L}\p{N}_]{2,}') AS words
-        FROM tags GROUP BY ALL)""",
+    r"""named AS (
+        SELECT facet, tag, count(*) AS entry_count, regexp_extract_all(lower(tag), '[\p{L}\p{M}\p{N}_]+') AS parts,
+            list_filter(parts, lambda part, i: i = len(parts) OR NOT regexp_full_match(part, '\p{Ll}\p{M}*')) AS name
+        FROM tags GROUP BY facet, tag)""",
+    """spelled AS (
+        SELECT *, CASE WHEN count(DISTINCT nullif(parts, name)) OVER (PARTITION BY facet, name) > 1
+            THEN parts ELSE name END AS words
+        FROM named)""",
     """SELECT facet, tag, entry_count, first(tag) OVER w AS usual_tag, first(entry_count) OVER w AS usual_entry_count
     FROM spelled WHERE len(words) > 0
     WINDOW w AS (PARTITION BY facet, words ORDER BY entry_count DESC, tag) QUALIFY tag != usual_tag""",
