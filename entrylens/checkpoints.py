@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Thread
 from typing import Any
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from entrylens import settings
-from entrylens.sources import filesystem
+from entrylens.sources.filesystem import OwnFolder
 
 METRICS_TIMEOUT_SECONDS = 10
 
@@ -21,7 +21,7 @@ _REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled
 _log = logging.getLogger(__name__)
 
 
-def _warehouse_folder(spark: SparkSession, name: str) -> str:
+def warehouse_folder(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/entrylens-{name}"
 
 
@@ -30,13 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         named = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(named or _warehouse_folder(spark, "checkpoints"))
+        context.setCheckpointDir(named or warehouse_folder(spark, "checkpoints"))
     return context.getCheckpointDir()
 
 
 def output_path(spark: SparkSession, output_dir: str | None, table: str) -> str:
     """Where ``table`` goes: in the caller's output folder, or else in a new one in the warehouse, which is logged."""
-    path = f"{output_dir or _warehouse_folder(spark, f'output/{uuid.uuid4().hex}')}/{table}"
+    path = f"{output_dir or warehouse_folder(spark, f'output/{uuid.uuid4().hex}')}/{table}"
     _log.info("%s is stored in %s", table, path)
     return path
 
@@ -47,25 +47,37 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _new_table_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/table-{uuid.uuid4().hex}")
 
 
-def materialize_columns(frame: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+def application_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which lasts as long as the application."""
+    folder = _new_folder(spark)
+    folder.remove_at_exit()
+    return folder.location
+
+
+def _stored(frame: DataFrame, folder: str, **options: Any) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows", **options)
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
+def materialize_columns(frame: DataFrame, split_by: str | None = None) -> DataFrame:
     """As ``materialize``, but as Parquet, for readers that want a few columns or a few values of ``split_by``."""
-    folder = _new_table_folder(frame.sparkSession)
-    frame.write.parquet(folder, partitionBy=list(split_by) or None)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _stored(frame, application_folder(frame.sparkSession), partitionBy=split_by)
 
 
 @contextmanager
 def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
     """A bulky step of a long job, stored until the block ends. Its shuffle files go as soon as it is written."""
-    spark, folder = frame.sparkSession, _new_table_folder(frame.sparkSession)
-    with filesystem.temporary_folder(spark, folder):
-        with settings.overridden(spark, {_REMOVE_SHUFFLE_FILES: "true"}):
-            frame.write.parquet(f"{folder}/rows", compression="zstd")
-        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    folder = _new_folder(frame.sparkSession)
+    try:
+        with settings.overridden(frame.sparkSession, {_REMOVE_SHUFFLE_FILES: "true"}):
+            stored = _stored(frame, folder.location, compression="zstd")
+        yield stored
+    finally:
+        folder.remove()
 
 
 def _observed(observation: Observation) -> dict[str, Any]:
@@ -77,9 +89,11 @@ def _observed(observation: Observation) -> dict[str, Any]:
     return dict(metrics)
 
 
-def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and, in the same pass, count its ``rows`` and evaluate the given SQL aggregates."""
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **aggregates}.items()]
-    stored = materialize(frame.observe(observation, *metrics))
+    stored = store(frame.observe(observation, *metrics))
     return stored, _observed(observation) or stored.agg(*metrics).first().asDict()

@@ -1,15 +1,16 @@
-"""A table that a stream adds to, one committed folder per batch."""
+"""Tables that a stream adds to or replaces, one committed folder per batch."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from entrylens.sources import versions
+from entrylens.sources.filesystem import OwnFolder
 
 
 @dataclass(frozen=True)
@@ -48,3 +49,31 @@ class BatchTable:
         folders = [*self._committed("batches", last + 1, before).values(), *([snapshots[last]] if snapshots else [])]
         rows = self.spark.read.schema(self.schema).parquet(*folders)
         return self.fold(rows) if self.fold else rows
+
+
+@dataclass(frozen=True)
+class RollingTable:
+    """A table that every batch replaces, to be read with ``versions.read_current``.
+
+    Of the versions that this run has written, the last few are ``kept`` for readers that are still at them.
+    """
+
+    spark: SparkSession
+    path: str
+    kept: int = 3
+    _written: list[OwnFolder] = field(default_factory=list)
+
+    def replace(self, number: int, build: Callable[[], DataFrame]) -> None:
+        """Write the rows of ``build`` as version ``number``, unless that or a later one exists."""
+        if versions.current_version(self.spark, self.path) != versions.current_version(self.spark, self.path, number):
+            return
+        rows = build()
+        with versions.new_version(self.spark, self.path, number) as folder:
+            own = OwnFolder(self.spark, folder)
+            rows.write.parquet(folder, mode="append")
+        self._written.append(own)
+        if len(self._written) > self.kept:
+            self._written.pop(0).remove()
+
+    def read(self, before: float = inf) -> DataFrame:
+        return self.spark.read.parquet(versions.require_version(self.spark, self.path, before))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -31,20 +30,41 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def modified_at(spark: SparkSession, location: str) -> int:
+    system, path = _locate(spark, location)
+    return system.getFileStatus(path).getModificationTime()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
+    write_text(spark, location, "")
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, failing if it is already there."""
     system, path = _locate(spark, location)
-    system.create(path, False).close()
+    with closing(system.create(path, False)) as stream:
+        stream.write(text.encode())
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, location: str) -> Iterator[None]:
-    """Create a folder, failing if it is already there, and remove it when the block ends."""
+def read_text(spark: SparkSession, location: str) -> str:
     system, path = _locate(spark, location)
-    if system.exists(path):
-        raise FileExistsError(location)
-    system.mkdirs(path)
-    try:
-        yield
-    finally:
-        system.delete(path, True)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+class OwnFolder:
+    """A folder that this run has created. No other can be removed."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location
+        self._system, self._path = _locate(spark, location)
+        if self._system.exists(self._path):
+            raise FileExistsError(location)
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

@@ -2,7 +2,7 @@
 
 Every write goes to a new ``v<number>-<token>`` folder and ends by creating an empty ``_COMMITTED`` file there.
 Readers take the highest committed version. That needs no rename, so it also holds on object stores, and a job
-can safely read the table it is replacing. Nothing is deleted: ``superseded_versions`` lists what may go.
+can safely read the table it is replacing. Earlier runs' versions stay: ``superseded_versions`` lists what may go.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,13 +36,22 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """The folder that readers should use, if there is one."""
-    return next((folder for _, folder in attempts(spark, table) if is_committed(spark, folder)), None)
+def current_version(spark: SparkSession, table: str, before: float = inf) -> str | None:
+    """The folder that readers should use, or would have used ``before`` a version, if there is one."""
+    earlier = (folder for number, folder in attempts(spark, table) if number < before)
+    return next((folder for folder in earlier if is_committed(spark, folder)), None)
 
 
-def require_version(spark: SparkSession, table: str) -> str:
-    folder = current_version(spark, table)
+def has_version(spark: SparkSession, table: str, number: int) -> bool:
+    return any(is_committed(spark, folder) for taken, folder in attempts(spark, table) if taken == number)
+
+
+def committed_at(spark: SparkSession, folder: str) -> int:
+    return filesystem.modified_at(spark, f"{folder}/{COMMIT_MARKER}")
+
+
+def require_version(spark: SparkSession, table: str, before: float = inf) -> str:
+    folder = current_version(spark, table, before)
     if folder is None:
         raise MissingTableError(f"{table} has no completely written version")
     return folder

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from entrylens.checkpoints import materialize, output_path
+from entrylens.checkpoints import application_folder, materialize, output_path
 from entrylens.functions.sql import expressions
 from entrylens.operators import cards, deliveries, emotions
 from entrylens.operators.emotions import PROFILE_COLUMNS, EntryScores
-from entrylens.plans.inputs import entries_for_display, wide_profiles
-from entrylens.sources import schemas, versions
+from entrylens.plans.inputs import entries_for_display, profiles_for_display
+from entrylens.sources import filesystem, schemas, versions
 from entrylens.sources.archive import Archive
-from entrylens.sources.batches import BatchTable
-from entrylens.streaming.runner import read_stream, run_batches
+from entrylens.sources.batches import BatchTable, RollingTable
+from entrylens.sources.buckets import BucketedTable
+from entrylens.streaming.runner import has_files, read_stream, run_batches
 
 _TALLIES = {status: f"{status}_records" for status in deliveries.STATUSES}
 _PROFILE_SCHEMA = ", ".join(f"{column} double" for column in PROFILE_COLUMNS)
+# Each emotion is a column of the scorer's table, which bounds their number.
+_MAX_EMOTIONS = 10_000
 
 
 def _tally(parsed: DataFrame) -> DataFrame:
@@ -49,33 +55,63 @@ def stream_export_ingest(spark: SparkSession, input_dir: str, output_dir: str |
     return tallies.read().join(distinct, "file_name", "left").fillna(0, ["entry_count"])
 
 
-def stream_emotion_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def _score_schema(archive: Archive, folder: str, names: Sequence[str] | None) -> StructType:
+    """The stream's schema, which is fixed at its first start, because its running sums go by position."""
+    spark, table = archive.spark, f"{folder}/schema"
+    if versions.current_version(spark, table) is None:
+        if names is None and has_files(archive, "emotion_scores"):
+            schema = archive.emotion_scores().schema
+        else:
+            mapped = archive.emotion_categories().select("emotion").distinct().take(_MAX_EMOTIONS + 1)
+            if len(mapped) > _MAX_EMOTIONS:
+                raise schemas.SchemaError(f"Expected at most {_MAX_EMOTIONS} emotions in the category table")
+            schema = schemas.score_schema(["uuid", *(names or sorted(row.emotion for row in mapped))])
+        with versions.new_version(spark, table) as version:
+            filesystem.write_text(spark, f"{version}/schema.json", schema.json())
+    text = filesystem.read_text(spark, f"{versions.require_version(spark, table)}/schema.json")
+    schema = StructType.fromJson(json.loads(text))
+    if names and {"uuid", *names} != set(schema.names):
+        raise schemas.SchemaError(f"The stream in {folder} was started with the columns {', '.join(schema.names)}")
+    return schema
+
+
+def stream_emotion_profiles(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, emotion_names: Sequence[str] | None = None
+) -> DataFrame:
     """Keep the stored emotion profiles current while the scorer delivers.
 
-    A new extreme rescales every entry, so only running sums per uuid are kept, and each batch derives all profiles
-    from them again.
+    ``emotion_names`` declares the score columns. Without it they are those delivered so far or, before the first
+    delivery, those of the category table. A new extreme rescales every entry, so only running sums per uuid are
+    kept, and each batch derives all profiles from them again.
     """
     archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, "live_profiles")
-    stream = read_stream(archive, "emotion_scores", archive.emotion_scores().schema)
+    stream = read_stream(archive, "emotion_scores", _score_schema(archive, folder, emotion_names))
     names, categories = emotions.emotion_names(stream), archive.emotion_categories()
     owners = materialize(emotions.uuid_owners(archive.entry_rows()))
     merge = partial(emotions.merge_totals, emotion_count=len(names))
     totals = BatchTable(spark, f"{folder}/totals", emotions.score_totals(stream).schema, merge)
-    table = f"{folder}/profiles"
+    profiles = RollingTable(spark, f"{folder}/profiles")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         totals.add(number, emotions.score_totals(batch))
-        versions.publish(EntryScores.from_totals(owners, totals.read(), names).profiles(categories), table)
+        profiles.replace(number, lambda: EntryScores.from_totals(owners, totals.read(), names).profiles(categories))
 
     run_batches(stream, folder, on_batch)
-    return versions.read_or_empty(spark, table, f"internal_id long, score_rows long, {_PROFILE_SCHEMA}")
+    return versions.read_or_empty(spark, profiles.path, f"internal_id long, score_rows long, {_PROFILE_SCHEMA}")
 
 
 def stream_card_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one answer per viewer request: the entry's display fields, its profile and its three stored matches."""
+    """Store one answer per viewer request: the entry's display fields, its profile and its three stored matches.
+
+    Each run stores the entries and lists in buckets once, and a batch reads only the rows that it asks for.
+    """
     archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, "card_requests")
-    entries = materialize(entries_for_display(archive).join(wide_profiles(archive), "internal_id", "left"))
-    lists = archive.stored_neighbors()
+
+    def in_buckets(rows: DataFrame) -> BucketedTable:
+        return BucketedTable(spark, application_folder(spark)).create_once(lambda: rows, archive.entry_rows().count)
+
+    entries = in_buckets(entries_for_display(archive).join(profiles_for_display(archive), "internal_id", "left"))
+    lists = in_buckets(archive.stored_neighbors())
     texts = ", ".join(f"{field} string" for field in schemas.FIELDS)
     shown = ", ".join(f"{slot} long" for slot in schemas.SLOTS[1:])
     schema = f"request_id long, internal_id long, found boolean, {texts}, {_PROFILE_SCHEMA}, {shown}"
@@ -83,7 +119,8 @@ def stream_card_requests(spark: SparkSession, input_dir: str, output_dir: str |
     requests = read_stream(archive, "view_requests", schemas.VIEW_REQUESTS).dropDuplicates(["request_id"])
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        answers.add(number, cards.requested_cards(materialize(batch), entries, lists))
+        asked = materialize(batch)
+        answers.add(number, cards.requested_cards(asked, entries.matching(asked), lists.matching(asked)))
 
     run_batches(requests, folder, on_batch)
     return answers.read()

@@ -13,15 +13,19 @@ from entrylens.functions.sql import expressions
 from entrylens.operators import matching, tags, tfidf
 from entrylens.operators.cards import displayed
 from entrylens.operators.recommender import SHOWN_MATCHES
-from entrylens.operators.revisions import revised_entries, signed_changes, winning_revisions
+from entrylens.operators.revisions import live_entries, merge_revisions, winning_revisions, working_table
 from entrylens.operators.similarity import search
 from entrylens.plans.inputs import fit_corpus
 from entrylens.sources import versions
 from entrylens.sources.archive import Archive
-from entrylens.sources.batches import BatchTable
+from entrylens.sources.batches import BatchTable, RollingTable
+from entrylens.sources.buckets import BucketedTable
 from entrylens.sources.schemas import FACETS, REVISIONS, TEXT_COLUMNS
 from entrylens.streaming.runner import read_stream, run_batches
 
+LIVE_ENTRIES = "live_entries"
+LIVE_TAG_COUNTS = "live_tag_counts"
+
 
 def _revisions(archive: Archive) -> DataFrame:
     return read_stream(archive, "entry_revisions", REVISIONS).drop("received_at")
@@ -33,42 +37,68 @@ def _tag_upserts(archive: Archive) -> DataFrame:
     return upserts.select("revision_id", "internal_id", "edited_at", *FACETS).dropDuplicates(["revision_id"])
 
 
+def _working_entries(archive: Archive, folder: str, *columns: str) -> BucketedTable:
+    """The stream's stored entries, which start as the export. Batch ``n`` makes version ``n + 1``."""
+    table = BucketedTable(archive.spark, f"{folder}/entries")
+    return table.create_once(lambda: working_table(archive.entries(*columns)), lambda: archive.entry_rows().count())
+
+
+def _for_display(entries: BucketedTable) -> DataFrame:
+    return displayed(live_entries(entries.read()), "revision_id")
+
+
+def read_live_entries(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The entries that ``stream_entry_upserts`` keeps in ``output_dir``, as of its last finished batch."""
+    return _for_display(BucketedTable(spark, f"{output_dir}/{LIVE_ENTRIES}/entries"))
+
+
 def stream_entry_upserts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the viewer's entry table current, and return it formatted for display.
+    """Keep the viewer's stored entry table current, and return it formatted for display.
 
-    The table is the export, stored once, overlaid with each entry's winning revision; a batch writes only its own.
+    A batch rewrites the buckets that its entries lie in. ``read_live_entries`` reads the table meanwhile.
     """
-    archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, "live_entries")
-    stream = _revisions(archive)
-    export = versions.publish_once(spark, f"{folder}/export", lambda: archive.entries(*TEXT_COLUMNS))
-    winners = BatchTable(spark, f"{folder}/revisions", stream.schema, winning_revisions)
-    run_batches(stream, folder, lambda batch, number: winners.add(number, winning_revisions(batch)))
-    return displayed(revised_entries(export, winners.read()), "revision_id")
+    archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, LIVE_ENTRIES)
+    entries = _working_entries(archive, folder, *TEXT_COLUMNS)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        latest = materialize(winning_revisions(batch))
+        entries.update(number + 1, latest, lambda stored: merge_revisions(stored, latest))
+
+    run_batches(_revisions(archive), folder, on_batch)
+    return _for_display(entries)
+
+
+def _counted_tags(working: DataFrame, sign: int) -> DataFrame:
+    return tags.tagged(live_entries(working)).withColumn("entry_count", F.lit(sign))
 
 
 def _net_counts(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*tags.TAG).agg(F.expr("sum(entry_count) AS entry_count")).where("entry_count != 0")
 
 
+def read_live_tag_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The counts that ``stream_tag_counts`` keeps in ``output_dir``, as of its last finished batch."""
+    return versions.read_current(spark, f"{output_dir}/{LIVE_TAG_COUNTS}/counts")
+
+
 def stream_tag_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep live entry counts per person, place and topic. A batch adds its entries' new tags and takes back the old."""
-    archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, "live_tag_counts")
-    stream = _revisions(archive).drop("text_only_transcript")
-    export = versions.publish_once(spark, f"{folder}/export", lambda: archive.entries(*FACETS))
-    initial = versions.publish_once(
-        spark, f"{folder}/initial", lambda: _net_counts(tags.tagged(export).selectExpr("*", "1 AS entry_count"))
-    )
-    winners = BatchTable(spark, f"{folder}/revisions", stream.schema, winning_revisions)
-    moves = BatchTable(spark, f"{folder}/moves", initial.schema, _net_counts)
+    """Keep a stored table of entry counts per person, place and topic, which ``read_live_tag_counts`` reads.
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        latest = materialize(winning_revisions(batch))
-        changes = signed_changes(export, winners.read(before=number), latest).withColumnRenamed("sign", "entry_count")
-        moves.add(number, _net_counts(tags.tagged(changes, "entry_count")))
-        winners.add(number, latest)
+    A batch adds its entries' new tags to the stored counts and takes back their old ones.
+    """
+    archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, LIVE_TAG_COUNTS)
+    entries, counts = _working_entries(archive, folder, *FACETS), RollingTable(spark, f"{folder}/counts")
+    counts.replace(0, lambda: _net_counts(_counted_tags(entries.read(), 1)))
 
-    run_batches(stream, folder, on_batch)
-    return _net_counts(initial.unionByName(moves.read()))
+    def on_batch(batch: DataFrame, number: int) -> None:
+        version, latest = number + 1, materialize(winning_revisions(batch))
+        before = materialize(entries.matching(latest, before=version))
+        moves = _counted_tags(before, -1).unionByName(_counted_tags(merge_revisions(before, latest), 1))
+        counts.replace(version, lambda: _net_counts(counts.read(before=version).unionByName(moves)))
+        entries.update(version, latest, lambda stored: merge_revisions(stored, latest))
+
+    run_batches(_revisions(archive).drop("text_only_transcript"), folder, on_batch)
+    return counts.read()
 
 
 def stream_revision_matches(

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from entrylens import settings
 from entrylens.sources import filesystem
 from entrylens.sources.archive import Archive
 
@@ -15,6 +16,16 @@ from entrylens.sources.archive import Archive
 INTERVAL_SETTING = "spark.entrylens.stream.interval"
 FILES_PER_BATCH_SETTING = "spark.entrylens.stream.filesPerBatch"
 
+# The ids that a stream has seen outgrow any heap, so state goes to RocksDB unless the session names another store.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def has_files(archive: Archive, table: str) -> bool:
+    """Whether anything of ``table`` has been delivered yet."""
+    names = filesystem.children(archive.spark, f"{archive.folder}/{table}.parquet")
+    return any(not name.startswith(("_", ".")) for name in names)
+
 
 def read_stream(archive: Archive, table: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files of ``table`` as they arrive."""
@@ -30,10 +41,12 @@ def run_batches(
     stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
     """Call ``on_batch`` for every batch. After a stop the last batch may come again, so it must be idempotent."""
-    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    spark = stream.sparkSession
+    interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-    query = writer.start(checkpointLocation=f"{folder}/progress")
+    with settings.overridden(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}):
+        query = writer.start(checkpointLocation=f"{folder}/progress")
     try:
         query.awaitTermination()
     finally:

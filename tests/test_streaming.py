@@ -1,11 +1,14 @@
 """Streams fed in several deliveries, with a crash and restarts between them."""
 
+import threading
 from pathlib import Path
 
 import pytest
 
-from entrylens.sources import filesystem
-from entrylens.sources.batches import BatchTable
+from entrylens.sources import filesystem, versions
+from entrylens.sources.batches import BatchTable, RollingTable
+from entrylens.sources.buckets import BucketedTable
+from entrylens.sources.schemas import SchemaError
 from entrylens.streaming import deliveries, revisions, runner
 from tests.archives import odd_tables, write_archive, write_table
 from tests.comparing import assert_same_table, run_sql
@@ -34,7 +37,7 @@ def test_batches_redelivery_and_a_crash_do_not_matter(spark, tmp_path, configure
 
     def crash_after_commit(session, marker):
         commit(session, marker)
-        if "/export/" not in marker and "/initial/" not in marker:
+        if threading.current_thread() is not threading.main_thread():
             raise OSError("stopped after a write, before the batch was acknowledged")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after a write"):
@@ -55,3 +58,70 @@ def test_a_batch_table_folds_snapshots_and_ignores_repeats(spark, tmp_path):
     spark.range(5000, 5001).write.parquet(f"{tmp_path}/batches/v0000000003-abc")
     assert [table.read(before).first().id for before in (0, 1, 2, 9)] == [None, 1, 11, 111]
     assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"snapshots", "batches"}
+
+
+def read_profiles(spark, output):
+    return versions.read_current(spark, f"{output}/live_profiles/profiles")
+
+
+@pytest.mark.parametrize(
+    "job, module, read",
+    [
+        (revisions.stream_entry_upserts, revisions, revisions.read_live_entries),
+        (revisions.stream_tag_counts, revisions, revisions.read_live_tag_counts),
+        (deliveries.stream_emotion_profiles, deliveries, read_profiles),
+    ],
+)
+def test_the_stored_table_is_current_after_each_batch(spark, tmp_path, monkeypatch, job, module, read):
+    table, tables, output, seen = STREAMED_TABLES[job], odd_tables(), str(tmp_path / "out"), []
+    archive = write_archive(tmp_path / "in", **tables)
+    Path(archive, f"{table}.parquet", "part-0.parquet").unlink()
+
+    def run_and_read(stream, folder, on_batch):
+        runner.run_batches(stream, folder, lambda *batch: on_batch(*batch) or seen.append(read(spark, output).toArrow()))
+
+    monkeypatch.setattr(module, "run_batches", run_and_read)
+    job(spark, archive, output)
+    for delivery in range(2):
+        write_table(Path(archive, f"{table}.parquet", f"part-{delivery}.parquet"), table, tables[table][delivery::2])
+        job(spark, archive, output)
+        assert_same_table(seen[delivery], run_sql(archive, STATEMENTS[job]))
+
+
+def test_a_stream_keeps_the_emotions_that_it_started_with(spark, bare_archive, tmp_path):
+    profile = deliveries.stream_emotion_profiles(spark, bare_archive, str(tmp_path), ["glee"]).first()
+    assert profile.score_rows == 1
+    with pytest.raises(SchemaError, match="glee"):
+        deliveries.stream_emotion_profiles(spark, bare_archive, str(tmp_path), ["fury"])
+
+
+def test_bad_records_are_stored_in_the_quarantine(spark, odd_archive, tmp_path):
+    tallies = deliveries.stream_export_ingest(spark, odd_archive, str(tmp_path)).groupBy().sum().first()
+    stored = dict(spark.read.parquet(f"{tmp_path}/live_deliveries/quarantine/batches/*").groupBy("reason").count().collect())
+    assert stored == {reason: tallies[f"sum({reason}_records)"] for reason in ("malformed", "bad_id")}
+
+
+def test_state_is_kept_in_rocksdb(spark, bare_archive, tmp_path):
+    revisions.stream_daily_tag_gaps(spark, bare_archive, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "daily_tag_gaps/progress/offsets/0").read_text()
+
+
+def test_a_bucketed_table_reads_and_rewrites_only_the_buckets_asked_for(spark, tmp_path, capsys):
+    rows = spark.range(200).selectExpr("id AS internal_id", "0 AS edits")
+    table, keys = BucketedTable(spark, str(tmp_path)).create_once(lambda: rows, rows.count), rows.where("internal_id = 7")
+    for _ in range(2):
+        table.update(1, keys, lambda stored: stored.selectExpr("internal_id", "edits + int(internal_id = 7) AS edits"))
+    assert len(list(tmp_path.glob("v*1-*/bucket=*"))) == 1
+    assert table.read().selectExpr("count(1)", "sum(edits)").first() == (200, 1)
+    assert [table.matching(keys, before).collect() for before in (1, 2)] == [[(7, 0)], [(7, 1)]]
+    table.matching(keys).explain()
+    assert len(table.matching(keys).inputFiles()) == 1 and "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_rolling_table_removes_only_its_own_old_versions(spark, tmp_path):
+    RollingTable(spark, str(tmp_path)).replace(0, lambda: spark.range(1))
+    table = RollingTable(spark, str(tmp_path), kept=2)
+    for number in (1, 2, 3, 1):
+        table.replace(number, lambda: table.read().selectExpr("id + 1 AS id"))
+    assert [number for number, _ in versions.attempts(spark, table.path)] == [3, 2, 0]
+    assert table.read().first().id == 3
