@@ -7,9 +7,11 @@ parameters are that command's options.
 from __future__ import annotations
 
 import argparse
+import hashlib
 import inspect
 from collections.abc import Callable, Sequence
 
+from entrylens.checkpoints import warehouse_folder
 from entrylens.plans import (
     audits,
     browsing,
@@ -90,7 +92,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, table = jobs()[arguments.pop("job")], arguments.pop("result")
-    rows = job(build_session(), **arguments)
+    spark = build_session()
+    if "output_dir" in arguments:
+        # An archive always gets the same default folder, so that a rerun replaces its tables.
+        name = hashlib.sha256(arguments["input_dir"].rstrip("/").encode()).hexdigest()[:16]
+        arguments["output_dir"] = arguments["output_dir"] or warehouse_folder(spark, f"output/{name}")
+        print(f"Tables are stored in {arguments['output_dir']}")
+    rows = job(spark, **arguments)
     if table:
         versions.publish(rows, table)
     else:

@@ -34,7 +34,6 @@ def _any_of(*literals: str) -> str:
 
 TAG_MARKUP = _any_of(*_TAG_MARKS)
 MARKUP = _any_of("|", *_TAG_MARKS)
-TRANSCRIPT_NOISE = _any_of("|", *_TAG_MARKS, "[", "]", *CALENDAR_WORDS)
 
 # The name in a link written [[name]] or [[name|alias]].
 LINK_TARGET = r"\[\[([^\[\]|]+)(?:\|[^\[\]]*)?\]\]"
@@ -43,9 +42,13 @@ LINK_TARGET = r"\[\[([^\[\]|]+)(?:\|[^\[\]]*)?\]\]"
 WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_]+"
 
 
-def matching_text(field: str) -> Column:
-    """A field's text as it is matched: never null, with each piece of noise replaced by a space."""
-    noise = TRANSCRIPT_NOISE if field == TRANSCRIPT else MARKUP
+def matching_text(field: str, noise_words: Collection[str] = CALENDAR_WORDS) -> Column:
+    """A field's text as it is matched: never null, with each piece of noise replaced by a space.
+
+    ``noise_words`` apply to the transcript. They are literal and case-sensitive, and match inside words too.
+    """
+    longest_first = sorted(filter(None, noise_words), key=len, reverse=True)
+    noise = _any_of("|", *_TAG_MARKS, "[", "]", *longest_first) if field == TRANSCRIPT else MARKUP
     return F.regexp_replace(F.expr(f"coalesce({source_column(field)}, '')"), noise, " ")
 
 

@@ -42,6 +42,30 @@ PROFILE = array_of(PROFILE_COLUMNS)
 IS_COMPLETE = f"({' + '.join(PROFILE_COLUMNS)} IS NOT NULL)"
 
 
+@dataclass(frozen=True)
+class Chart:
+    """The ``order`` in which the categories are drawn, and the ``weights`` of those that aren't drawn at full size."""
+
+    order: Sequence[str]
+    weights: Mapping[str, float]
+
+    @classmethod
+    def of(cls, order: Sequence[str] = CATEGORIES, weights: Sequence[float] | None = None) -> Chart:
+        """``weights`` has one number for each category of ``order``; without it the usual weights apply."""
+        if sorted(order) != sorted(CATEGORIES):
+            raise ValueError(f"order must hold each of {', '.join(CATEGORIES)} once, not {order!r}")
+        return cls(order, CATEGORY_WEIGHTS if weights is None else dict(zip(order, weights, strict=True)))
+
+    def weighted(self, profiles: DataFrame) -> DataFrame:
+        """Unweighted wide profiles with their values multiplied by the weights."""
+        columns = {CATEGORY_COLUMNS[category]: weight for category, weight in self.weights.items()}
+        return profiles.withColumns({column: F.col(column) * weight for column, weight in columns.items()})
+
+
+STANDARD_CHART = Chart.of()
+UNWEIGHTED_CHART = Chart(CATEGORIES, {})
+
+
 @dataclass(frozen=True)
 class Range:
     """The extremes of a column; both are None if it has no value."""
@@ -51,8 +75,7 @@ class Range:
 
     @property
     def varies(self) -> bool:
-        """Averaging equal numbers can change their last digit; that doesn't make a constant column vary."""
-        return self.low is not None and self.high - self.low > 1e-14 * max(abs(self.low), abs(self.high))
+        return self.low != self.high
 
     def scaled(self, value: str) -> str:
         """SQL that maps ``value`` to the range from 0 to 1, or to 0 if there is no range."""
@@ -91,23 +114,23 @@ def long_scores(scores: DataFrame, mapped: Mapping[str, str] | None = None) -> D
     )
 
 
-def _add_up(rows: DataFrame, score_rows: str, sums: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    totals = (f"{score_rows} AS score_rows", f"{array_of(sums)} AS sums", f"{array_of(counts)} AS counts")
-    return rows.groupBy("uuid").agg(*expressions(*totals))
+def _add_up(rows: DataFrame, score_rows: str, emotion_count: int, **per_emotion: str) -> DataFrame:
+    """Per ``uuid``, an array for each of the aggregates ``per_emotion``, in which ``{}`` is the emotion's place."""
+    arrays = (f"{array_of(map(sql.format, range(emotion_count)))} AS {name}" for name, sql in per_emotion.items())
+    return rows.groupBy("uuid").agg(*expressions(f"{score_rows} AS score_rows", *arrays))
 
 
 def score_totals(scores: DataFrame) -> DataFrame:
-    """Per ``uuid``: its ``score_rows``, and the ``sums`` and ``counts`` of its usable scores per emotion."""
-    cells = {f"score_{place}": _usable(identifier(name)) for place, name in enumerate(emotion_names(scores))}
-    usable = scores.where("uuid IS NOT NULL").selectExpr("uuid", *(f"{cell} AS {name}" for name, cell in cells.items()))
-    return _add_up(usable, "count(1)", [f"sum({name})" for name in cells], [f"count({name})" for name in cells])
+    """Per ``uuid``: its ``score_rows``, and the ``sums``, ``counts`` and ``highs`` of its usable scores per emotion."""
+    cells = [f"{_usable(identifier(name))} AS score_{place}" for place, name in enumerate(emotion_names(scores))]
+    usable = scores.where("uuid IS NOT NULL").selectExpr("uuid", *cells)
+    return _add_up(usable, "count(1)", len(cells), sums="sum(score_{})", counts="count(score_{})", highs="max(score_{})")
 
 
 def merge_totals(totals: DataFrame, emotion_count: int) -> DataFrame:
     """Add up the ``score_totals`` of several deliveries."""
-    sums = [f"sum(sums[{place}])" for place in range(emotion_count)]
-    counts = [f"sum(counts[{place}])" for place in range(emotion_count)]
-    return _add_up(totals, "sum(score_rows)", sums, counts)
+    merged = {"sums": "sum(sums[{}])", "counts": "sum(counts[{}])", "highs": "max(highs[{}])"}
+    return _add_up(totals, "sum(score_rows)", emotion_count, **merged)
 
 
 def uuid_owners(entry_rows: DataFrame) -> DataFrame:
@@ -135,7 +158,9 @@ class EntryScores:
     @classmethod
     def from_totals(cls, owners: DataFrame, totals: DataFrame, emotions: Sequence[str]) -> EntryScores:
         """Both sides have one row per uuid, so no uuid can skew the join."""
-        means = "zip_with(sums, counts, (total, count) -> try_divide(total, count)) AS raw"
+        # The mean of equal scores is that score itself, whatever the rounding of their sum made of it.
+        all_equal = f"abs(total / counts[i] - highs[i]) <= (counts[i] - 1) * {double_literal(2**-53)} * abs(highs[i])"
+        means = f"transform(sums, (total, i) -> if(counts[i] = 0 OR {all_equal}, highs[i], total / counts[i])) AS raw"
         linked = totals.join(owners, "uuid").selectExpr("internal_id", "score_rows", means)
         frame, ranges = _with_ranges(linked, [f"raw[{i}]" for i in range(len(emotions))])
         return cls(frame, emotions, ranges)
@@ -191,24 +216,38 @@ class EntryScores:
         count = " + ".join(["0D", *(f"double(raw[{place}] IS NOT NULL)" for place in places)])
         return f"try_divide({total}, {count})"
 
-    def profiles(self, categories: DataFrame) -> DataFrame:
+    def profiles(self, categories: DataFrame, chart: Chart = STANDARD_CHART) -> DataFrame:
         """Wide profiles: ``internal_id``, ``score_rows`` and a column per category, scaled across all entries."""
         means = (f"{self._mean(places)} AS {name}" for name, places in zip(PROFILE_COLUMNS, self._places(categories)))
         frame, ranges = _with_ranges(self.frame.selectExpr("internal_id", "score_rows", *means), PROFILE_COLUMNS)
-        values = (
-            f"{extremes.scaled(column)} * {double_literal(CATEGORY_WEIGHTS.get(category, 1))} AS {column}"
-            for (category, column), extremes in zip(CATEGORY_COLUMNS.items(), ranges)
-        )
-        return frame.selectExpr("internal_id", "score_rows", *values)
+        values = (f"{extremes.scaled(column)} AS {column}" for column, extremes in zip(PROFILE_COLUMNS, ranges))
+        return chart.weighted(frame.selectExpr("internal_id", "score_rows", *values))
 
 
-def long_profiles(profiles: DataFrame, *keys: str) -> DataFrame:
-    """Eight rows per wide profile: its ``keys``, ``category``, ``position`` from 1 and ``value``."""
-    cells = ", ".join(
-        f"named_struct('category', '{category}', 'position', {position}, 'value', {column})"
-        for position, (category, column) in enumerate(CATEGORY_COLUMNS.items(), 1)
+def _cells(chart: Chart) -> str:
+    return array_of(
+        f"named_struct('category', '{category}', 'position', {position}, 'value', {CATEGORY_COLUMNS[category]})"
+        for position, category in enumerate(chart.order, 1)
     )
-    return profiles.selectExpr(*keys, f"inline(array({cells}))")
+
+
+def long_profiles(profiles: DataFrame, *keys: str, chart: Chart = STANDARD_CHART) -> DataFrame:
+    """Eight rows per wide profile: its ``keys``, ``category``, ``position`` from 1 and ``value``."""
+    return profiles.selectExpr(*keys, f"inline({_cells(chart)})")
+
+
+def widened(profiles: DataFrame) -> DataFrame:
+    """Long profiles as one row per entry, with a column per category."""
+    values = (f"max(if(category = '{category}', value, NULL)) AS {name}" for category, name in CATEGORY_COLUMNS.items())
+    return profiles.groupBy("internal_id").agg(*expressions(*values))
+
+
+def leading_category(profiles: DataFrame, chart: Chart) -> DataFrame:
+    """Per unweighted wide profile, the ``category`` that is highest in ``chart``; ties go to the earlier one."""
+    heights = "transform(cells, cell -> round(cell.value, 9))"
+    leader = f"get(cells, int(array_position({heights}, array_max({heights}))) - 1) AS leader"
+    cells = chart.weighted(profiles).selectExpr("internal_id", f"{_cells(chart)} AS cells")
+    return cells.selectExpr("internal_id", leader).select("internal_id", "leader.*")
 
 
 def complete_points(profiles: DataFrame) -> DataFrame:

@@ -8,21 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrylens import settings
-from entrylens.checkpoints import materialize_measured
+from entrylens.checkpoints import materialize, materialize_columns, materialize_measured
 from entrylens.functions import text
 from entrylens.functions.sql import expressions, text_list
 from entrylens.operators.skew import MeasuredTable, row_bytes
-from entrylens.sources.schemas import FACETS
+from entrylens.sources.schemas import FACETS, TRANSCRIPT
 
 ENTRY = ("internal_id",)
-_LARGEST_SKETCH = 1_000_000
+_SKETCH_CAPACITY = 50_000
 # No count reaches two to this power.
 _NO_POWER = 64
 
@@ -35,10 +35,14 @@ def _by_field(rows: DataFrame, values: dict[str, Column], keep: Sequence[str]) -
 
 
 def tokens(
-    rows: DataFrame, stop_words: Collection[str], fields: Sequence[str], keep: Sequence[str] = ENTRY
+    rows: DataFrame,
+    stop_words: Collection[str],
+    fields: Sequence[str],
+    keep: Sequence[str] = ENTRY,
+    noise_words: Collection[str] = text.CALENDAR_WORDS,
 ) -> DataFrame:
     """One row per input row and field, with all its term occurrences in ``tokens``."""
-    texts = _by_field(rows, {field: text.matching_text(field) for field in fields}, keep)
+    texts = _by_field(rows, {field: text.matching_text(field, noise_words) for field in fields}, keep)
     found = texts.select(*keep, "field", text.words("value").alias("words"))
     return found.select(*keep, "field", text.without_stop_words("words", stop_words).alias("tokens"))
 
@@ -153,19 +157,27 @@ class Corpus:
 
     @classmethod
     def fit(
-        cls, entries: DataFrame, stop_words: Collection[str], fields: Sequence[str], keep: Sequence[str] = ENTRY
+        cls,
+        entries: DataFrame,
+        stop_words: Collection[str],
+        fields: Sequence[str],
+        keep: Sequence[str] = ENTRY,
+        noise_words: Collection[str] = text.CALENDAR_WORDS,
     ) -> Corpus:
         """Fit on the words of ``entries``, which must have one row per entry."""
-        return cls._from_tokens(tokens(entries, stop_words, fields, keep), len(fields))
+        return cls._from_tokens(tokens(entries, stop_words, fields, keep, noise_words), fields)
 
     @classmethod
     def fit_whole_tags(cls, entries: DataFrame) -> Corpus:
-        return cls._from_tokens(tag_tokens(entries), len(FACETS))
+        return cls._from_tokens(tag_tokens(entries), FACETS)
 
     @classmethod
-    def _from_tokens(cls, tokenized: DataFrame, field_count: int) -> Corpus:
-        counts, measures = materialize_measured(count_terms(tokenized))
-        entry_count = measures["rows"] // field_count
+    def _from_tokens(cls, tokenized: DataFrame, fields: Sequence[str]) -> Corpus:
+        # Transcripts are most of the counts, so they are stored where a search by tags needn't read them.
+        is_mixed = TRANSCRIPT in fields and len(fields) > 1
+        store = partial(materialize_columns, split_by="field") if is_mixed else materialize
+        counts, measures = materialize_measured(count_terms(tokenized), store)
+        entry_count = measures["rows"] // len(fields)
         return cls(counts, Vocabulary.fit(counts, entry_count), entry_count)
 
     def of(self, *fields: str) -> DataFrame:
@@ -180,13 +192,10 @@ class Corpus:
 def frequent_terms(terms: DataFrame, rows: int, min_count: float, max_error: float) -> DataFrame:
     """Per ``field``, each ``term`` whose ``df_estimate`` among ``rows`` rows reaches ``min_count``.
 
-    The sketch's error is at most 3.5 times the rows over its capacity. If Spark allows no sketch that large, the
-    terms are counted exactly.
+    A sketch's error is at most 3.5 times its rows over its capacity. The terms are dealt by hash to as many sketches
+    of a fixed capacity as it takes, with some to spare for an uneven deal.
     """
-    capacity = max(64, ceil(4 * rows / max(max_error, 1e-9)))
-    if capacity > _LARGEST_SKETCH:
-        counts = terms.groupBy("field", "term").agg(F.expr("count(1) AS df_estimate"))
-    else:
-        sketches = terms.groupBy("field").agg(F.expr(f"approx_top_k(term, {capacity}, {capacity}) AS found"))
-        counts = sketches.selectExpr("field", "inline(found) AS (term, df_estimate)")
-    return counts.where(f"df_estimate >= {min_count}")
+    sketches = max(1, ceil(8 * rows / max(max_error, 1) / _SKETCH_CAPACITY))
+    found = F.expr(f"approx_top_k(term, {_SKETCH_CAPACITY}, {_SKETCH_CAPACITY}) AS found")
+    parts = terms.groupBy("field", F.expr(f"pmod(hash(term), {sketches})")).agg(found)
+    return parts.selectExpr("field", "inline(found) AS (term, df_estimate)").where(f"df_estimate >= {min_count}")

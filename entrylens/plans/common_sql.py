@@ -22,10 +22,13 @@ stored AS (
     FROM stored_neighbors)"""
 
 MARKUP = r"\||\[\[|\]\]|\\[rtn]"
-_NOISE = (
-    rf"{MARKUP}|\[|\]|(Mon|Tues|Wednes|Thurs|Fri|Satur|Sun)day"
+TRANSCRIPT_MARKUP = rf"{MARKUP}|\[|\]"
+# The English weekday and month names.
+CALENDAR_WORDS = (
+    "Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday"
     "|January|February|March|April|May|June|July|August|September|October|November|December"
 )
+NOISE = f"{TRANSCRIPT_MARKUP}|{CALENDAR_WORDS}"
 SLOTS_FROM_IDS = "ids[1] AS closest_0, ids[2] AS closest_1, ids[3] AS closest_2, ids[4] AS closest_3"
 SELF_MOVED_FIRST = """CASE WHEN list_position(ids, internal_id) IS NULL THEN ids
     ELSE [internal_id] || list_filter(ids, lambda id, i: i != list_position(ids, internal_id)) END"""
@@ -51,7 +54,7 @@ def weighted(source: str, p: str = "") -> str:
 {p}size AS (SELECT count(*) AS n FROM {source}),
 {p}cleaned AS (
     SELECT internal_id,
-        regexp_replace(coalesce(text_only_transcript, ''), '{_NOISE}', ' ', 'g') AS transcript,
+        regexp_replace(coalesce(text_only_transcript, ''), '{NOISE}', ' ', 'g') AS transcript,
         regexp_replace(coalesce(people, ''), '{MARKUP}', ' ', 'g') AS people,
         regexp_replace(coalesce(places, ''), '{MARKUP}', ' ', 'g') AS places,
         regexp_replace(coalesce(topics, ''), '{MARKUP}', ' ', 'g') AS topics

@@ -11,7 +11,7 @@ from entrylens.functions.sql import array_of, double_array, expressions
 from entrylens.functions.text import valid_date
 from entrylens.operators import emotions, tags
 from entrylens.operators.cards import displayed
-from entrylens.operators.emotions import PROFILE_COLUMNS, EntryScores
+from entrylens.operators.emotions import CATEGORIES, PROFILE_COLUMNS, STANDARD_CHART, Chart, EntryScores
 from entrylens.operators.learning import statistics
 from entrylens.operators.recommender import SHOWN_MATCHES
 from entrylens.operators.similarity import points
@@ -27,21 +27,52 @@ _SKETCH_ACCURACY = 1000
 
 
 def build_emotion_profiles(
-    spark: SparkSession, entries_path: str, scores_path: str, categories_path: str, table: str
+    spark: SparkSession,
+    entries_path: str,
+    scores_path: str,
+    categories_path: str,
+    table: str,
+    chart: Chart = STANDARD_CHART,
 ) -> DataFrame:
     """Replace the CSV table of long profiles at ``table``, from three Parquet or CSV inputs."""
     scores = EntryScores.of(tables.read_entry_rows(spark, entries_path), tables.read_emotion_scores(spark, scores_path))
-    wide = scores.profiles(tables.read_emotion_categories(spark, categories_path))
-    profiles = emotions.long_profiles(wide, "internal_id")
+    wide = scores.profiles(tables.read_emotion_categories(spark, categories_path), chart)
+    profiles = emotions.long_profiles(wide, "internal_id", chart=chart)
     with versions.new_version(spark, table) as folder:
         csv_files.write_csv(profiles, folder)
     return profiles
 
 
-def emotion_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn raw emotion scores into each entry's eight scaled, ordered categories, and store them as CSV."""
+def emotion_profiles(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    order: Sequence[str] = CATEGORIES,
+    weights: Sequence[float] | None = None,
+) -> DataFrame:
+    """Turn raw emotion scores into each entry's eight scaled, ordered categories, and store them as CSV.
+
+    ``weights`` multiply the categories of ``order``. By default Satisfaction is drawn at three quarters.
+    """
     paths = map(Archive(spark, input_dir).path, ("journal_entries", "emotion_scores", "emotion_categories"))
-    return build_emotion_profiles(spark, *paths, output_path(spark, output_dir, "emotion_profiles"))
+    table = output_path(spark, output_dir, tables.EMOTION_PROFILES)
+    return build_emotion_profiles(spark, *paths, table, Chart.of(order, weights))
+
+
+def leading_emotions(
+    spark: SparkSession,
+    input_dir: str,
+    order: Sequence[str] = tuple(sorted(CATEGORIES)),
+    weights: Sequence[float] = (1,) * len(CATEGORIES),
+) -> DataFrame:
+    """Try another category order and weights: each entry's leading category in the standard and the trial chart."""
+    archive = Archive(spark, input_dir)
+    profiles = entry_scores(archive).profiles(archive.emotion_categories(), emotions.UNWEIGHTED_CHART)
+    standard, trial = (
+        emotions.leading_category(profiles, chart).selectExpr(f"'{setting}' AS setting", "*")
+        for setting, chart in (("standard", STANDARD_CHART), ("trial", Chart.of(order, weights)))
+    )
+    return standard.unionByName(trial)
 
 
 def load_emotion_csv(spark: SparkSession, scores_path: str, categories_path: str, table: str) -> DataFrame:

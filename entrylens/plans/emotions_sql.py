@@ -67,3 +67,17 @@ CORRELATIONS = query(
     FROM names a JOIN names b ON a.emotion < b.emotion
     LEFT JOIN measured m ON m.left_emotion = a.emotion AND m.right_emotion = b.emotion""",
 )
+
+LEADING_CATEGORIES = query(
+    PROFILES,
+    """charts AS (
+        SELECT 'standard' AS setting, * FROM profiles
+        UNION ALL
+        SELECT 'trial', internal_id, category, rank() OVER (PARTITION BY internal_id ORDER BY category)::INT,
+            value / if(category = 'Satisfaction', 0.75, 1)
+        FROM profiles)""",
+    """SELECT setting, internal_id, if(value IS NULL, NULL, category) AS category,
+        if(value IS NULL, NULL, position) AS position, value
+    FROM charts
+    QUALIFY row_number() OVER (PARTITION BY setting, internal_id ORDER BY round(value, 9) DESC, charts.position) = 1""",
+)

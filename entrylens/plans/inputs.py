@@ -6,8 +6,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
+from entrylens.functions.text import CALENDAR_WORDS
 from entrylens.operators.cards import displayed
-from entrylens.operators.emotions import EntryScores
+from entrylens.operators.emotions import EntryScores, widened
 from entrylens.operators.skew import MeasuredTable
 from entrylens.operators.tfidf import Corpus
 from entrylens.sources.archive import Archive
@@ -19,11 +20,12 @@ def fit_corpus(
     fields: Sequence[str] = FIELDS,
     keep: Sequence[str] = (),
     stop_words: Collection[str] | None = None,
+    noise_words: Collection[str] = CALENDAR_WORDS,
 ) -> Corpus:
     """Fit TF-IDF weights on some fields of all entries. The term counts also carry the ``keep`` columns."""
     entries = archive.entries(*keep, *map(source_column, fields))
     ignored = archive.stop_words() if stop_words is None else stop_words
-    return Corpus.fit(entries, ignored, fields, ("internal_id", *keep))
+    return Corpus.fit(entries, ignored, fields, ("internal_id", *keep), noise_words)
 
 
 def entry_ids(archive: Archive) -> MeasuredTable:
@@ -41,3 +43,9 @@ def entry_scores(archive: Archive) -> EntryScores:
 def wide_profiles(archive: Archive) -> DataFrame:
     """``internal_id`` and a column per emotion category, for every scored entry."""
     return entry_scores(archive).profiles(archive.emotion_categories()).drop("score_rows")
+
+
+def profiles_for_display(archive: Archive) -> DataFrame:
+    """The wide profiles that were published in the archive's folder, or else fresh ones."""
+    stored = archive.stored_profiles()
+    return wide_profiles(archive) if stored is None else widened(stored)

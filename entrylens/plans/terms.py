@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrylens.checkpoints import materialize_measured, output_path
-from entrylens.functions.sql import expressions
-from entrylens.functions.text import matching_text, valid_date
+from entrylens.functions.sql import expressions, text_array
+from entrylens.functions.text import CALENDAR_WORDS, matching_text, valid_date
 from entrylens.operators import tfidf
 from entrylens.operators.skew import top_per_group
 from entrylens.plans.inputs import fit_corpus
@@ -19,15 +21,44 @@ from entrylens.sources.schemas import FACETS, FIELDS, TEXT_COLUMNS, TRANSCRIPT
 _SKETCH_BITS = 14
 
 
-def clean_entries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Prepare every entry for matching: missing text becomes empty, markup and calendar words become spaces."""
-    cleaned = (matching_text(field).alias(f"text_{field}") for field in (TRANSCRIPT, *FACETS))
+def clean_entries(spark: SparkSession, input_dir: str, noise_words: Collection[str] = CALENDAR_WORDS) -> DataFrame:
+    """Prepare every entry for matching: missing text becomes empty, markup and noise words become spaces."""
+    cleaned = (matching_text(field, noise_words).alias(f"text_{field}") for field in (TRANSCRIPT, *FACETS))
     return Archive(spark, input_dir).entries(*TEXT_COLUMNS).select("internal_id", *cleaned)
 
 
-def tfidf_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+def noise_word_audit(
+    spark: SparkSession, input_dir: str, before: Collection[str] = (), after: Collection[str] = CALENDAR_WORDS
+) -> DataFrame:
+    """Compare two noise-word lists: every transcript term that changing from one to the other affects.
+
+    The ``effect`` is ``removed``, ``created`` or ``changed``. It is ``intended`` for the noise words themselves, and
+    not for terms that they cut into, such as "Mayor".
+    """
+    archive = Archive(spark, input_dir)
+    entries, stop_words = archive.entries("text_only_transcript"), archive.stop_words()
+
+    def counted(noise_words: Collection[str], when: str) -> DataFrame:
+        tokens = tfidf.tokens(entries, stop_words, [TRANSCRIPT], noise_words=noise_words)
+        terms = tfidf.document_frequencies(tfidf.count_terms(tokens))
+        return terms.selectExpr("term", f"df AS df_{when}", f"occurrences AS occurrences_{when}")
+
+    return (
+        counted(before, "before")
+        .join(counted(after, "after"), "term", "full")
+        .fillna(0)
+        .where("df_before != df_after OR occurrences_before != occurrences_after")
+        .selectExpr(
+            *("term", "df_before", "df_after", "occurrences_before", "occurrences_after"),
+            "CASE WHEN df_after = 0 THEN 'removed' WHEN df_before = 0 THEN 'created' ELSE 'changed' END AS effect",
+            f"array_contains({text_array(word.lower() for word in (*before, *after))}, term) AS intended",
+        )
+    )
+
+
+def tfidf_vectors(spark: SparkSession, input_dir: str, noise_words: Collection[str] = CALENDAR_WORDS) -> DataFrame:
     """Give each entry's unit-length TF-IDF vector per field, one row per term: the basis of all matching."""
-    corpus = fit_corpus(Archive(spark, input_dir))
+    corpus = fit_corpus(Archive(spark, input_dir), noise_words=noise_words)
     return corpus.vocabulary.postings(corpus.counts.drop("bag")).select("field", "internal_id", "term", "tf", "weight")
 
 

@@ -1,6 +1,6 @@
 """What the jobs in ``viewer`` return, in DuckDB SQL."""
 
-from entrylens.plans.common_sql import DISPLAY, PROFILE_COLUMNS, PROFILES, RECOMMENDED, query
+from entrylens.plans.common_sql import DISPLAY, PROFILE_COLUMNS, PROFILES, RECOMMENDED, SELF_MOVED_FIRST, query
 
 _NUMBERS = "numbers AS (SELECT unnest([1, 2, 3]) AS match_number)"
 _MATCH_FIELDS = """m.people AS match_people, m.places AS match_places, m.topics AS match_topics,
@@ -40,3 +40,20 @@ REQUESTED_PROFILES = query(
     PROFILES,
     "SELECT request_id, position, internal_id, category, value FROM requests JOIN profiles USING (internal_id)",
 )
+
+ANSWERS_FROM_FINAL_LISTS = query(
+    DISPLAY,
+    PROFILES,
+    _NUMBERS,
+    f"""published AS (
+        SELECT facet, internal_id, {SELF_MOVED_FIRST} AS ids FROM stored SEMI JOIN facets USING (facet)
+        WHERE least(internal_id, list_min(ids)) >= -(2 ** 31) AND greatest(internal_id, list_max(ids)) < 2 ** 31)""",
+    f"""SELECT request_id, match_number, r.internal_id, d.internal_id IS NOT NULL AS found,
+        d.people, d.places, d.topics, d.transcript, {PROFILE_COLUMNS}, ids[match_number + 1] AS match_id,
+        {_MATCH_FIELDS}
+    FROM requests r CROSS JOIN numbers
+    LEFT JOIN display d ON d.internal_id = r.internal_id
+    LEFT JOIN wide_profiles p ON p.internal_id = d.internal_id
+    LEFT JOIN published l ON l.internal_id = d.internal_id AND l.facet = r.facet
+    LEFT JOIN display m ON m.internal_id = ids[match_number + 1]""",
+)

@@ -10,11 +10,24 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from entrylens.operators.skew import MeasuredTable
 from entrylens.sources import csv_files, filesystem, schemas, versions
 
-# The tables in which the whole recommender, and its second stage alone, publish their lists.
-RECOMMENDATIONS = "recommendations"
+# The stages whose lists a job can ask for. The later two are also the names of their tables.
+LISTS_BY_TAGS = "closest"
 LISTS_WITH_FALLBACK = "lists_with_fallback"
+FINAL_LISTS = "final_lists"
+
+# Other tables that jobs publish for the viewer.
+RECOMMENDATIONS = "recommendations"
+VIEWER_RELEASE = "viewer"
+EMOTION_PROFILES = "emotion_profiles"
+
+# Per stage, the tables that can hold its lists, and where in a version they are.
+_LIST_TABLES = {
+    LISTS_WITH_FALLBACK: {LISTS_WITH_FALLBACK: ""},
+    FINAL_LISTS: {FINAL_LISTS: "published", RECOMMENDATIONS: "", VIEWER_RELEASE: "lists"},
+}
 
 # The stop list is compiled into the tokenizer's expression, so its length is checked.
 MAX_STOP_WORDS = 100_000
@@ -57,6 +70,21 @@ def read_facet_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     return reduce(DataFrame.unionByName, tables)
 
 
+def read_final_lists(spark: SparkSession, table: str) -> DataFrame:
+    """The lists that the last stage published in ``table``, without those that it quarantined."""
+    return spark.read.schema(schemas.NEIGHBOR_LISTS).parquet(f"{versions.require_version(spark, table)}/published")
+
+
+def read_stored_profiles(spark: SparkSession, table: str) -> DataFrame:
+    """The long profiles in the CSV files of ``table``."""
+    return csv_files.read_csv(spark, versions.require_version(spark, table), schemas.LONG_PROFILES)
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Viewer requests, once each."""
+    return read_declared(spark, path, schemas.VIEW_REQUESTS).select("request_id", "internal_id", "facet").distinct()
+
+
 def distinct_entries(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per entry, with only ``columns`` shuffled. Rows that share an id are copies."""
     return rows.select("internal_id", *columns).dropDuplicates(["internal_id"])
@@ -88,9 +116,21 @@ class Archive:
         """The entry export with its repeated rows. Its files are listed once, so a job sees one state of it."""
         return self._entry_rows
 
+    @cached_property
+    def _repeated_ids(self) -> MeasuredTable | None:
+        """The ids with several rows; none for an export so small that only a shuffle spreads it over the cores."""
+        ids = self.entry_rows().select("internal_id")
+        if _is_csv(self.path("journal_entries")) or ids.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism:
+            return None
+        return MeasuredTable.of(ids.groupBy("internal_id").count().where("count > 1").drop("count"))
+
     def entries(self, *columns: str) -> DataFrame:
-        """``internal_id`` and the given columns, once per entry."""
-        return distinct_entries(self.entry_rows(), *columns)
+        """``internal_id`` and the given columns, once per entry. Of a large export only repeated ids are shuffled."""
+        rows = self.entry_rows().select("internal_id", *columns)
+        if not columns or self._repeated_ids is None or not self._repeated_ids.is_small:
+            return distinct_entries(rows, *columns)
+        single, repeated = (self._repeated_ids.attach_to(rows, ["internal_id"], how=how) for how in ("anti", "semi"))
+        return single.unionByName(distinct_entries(repeated, *columns))
 
     def emotion_scores(self) -> DataFrame:
         return read_emotion_scores(self.spark, self.path("emotion_scores"))
@@ -98,17 +138,36 @@ class Archive:
     def emotion_categories(self) -> DataFrame:
         return read_emotion_categories(self.spark, self.path("emotion_categories"))
 
-    def stored_neighbors(self) -> DataFrame:
-        """The table of stored lists; failing that, the most finished lists that jobs have left in this folder."""
-        path = self.path("stored_neighbors")
-        if filesystem.exists(self.spark, path):
+    def _published_lists(self, stage: str) -> DataFrame | None:
+        if stage == LISTS_BY_TAGS:
+            tables = {facet: f"{self.folder}/closest_{facet}" for facet in schemas.FACETS}
+            if not any(versions.current_version(self.spark, table) for table in tables.values()):
+                return None
+            folders = {facet: versions.require_version(self.spark, table) for facet, table in tables.items()}
+            return read_facet_tables(self.spark, folders)
+        parts = {folder: part for table, part in _LIST_TABLES[stage].items() if (folder := self._published(table))}
+        newest = max(parts, key=lambda folder: versions.committed_at(self.spark, folder), default=None)
+        return newest and self.spark.read.schema(schemas.NEIGHBOR_LISTS).parquet(f"{newest}/{parts[newest]}")
+
+    def stored_neighbors(self, stage: str = FINAL_LISTS) -> DataFrame:
+        """The lists that ``stage`` last published in this folder, and never those of another stage.
+
+        If it has published none, the lists that came with the archive stand in: the table ``stored_neighbors``, or
+        one ``closest_<facet>.parquet`` per facet.
+        """
+        if (published := self._published_lists(stage)) is not None:
+            return published
+        if filesystem.exists(self.spark, path := self.path("stored_neighbors")):
             return read_declared(self.spark, path, schemas.NEIGHBOR_LISTS)
-        if published := self._published(RECOMMENDATIONS) or self._published(LISTS_WITH_FALLBACK):
-            return self.spark.read.schema(schemas.NEIGHBOR_LISTS).parquet(published)
-        tables = {facet: f"closest_{facet}" for facet in schemas.FACETS}
-        paths = {facet: self._published(table) or self.path(table) for facet, table in tables.items()}
+        paths = {facet: self.path(f"closest_{facet}") for facet in schemas.FACETS}
+        if not all(filesystem.exists(self.spark, path) for path in paths.values()):
+            raise versions.MissingTableError(f"{self.folder} has no stored lists, and none from the stage {stage}")
         return read_facet_tables(self.spark, paths)
 
+    def stored_profiles(self) -> DataFrame | None:
+        """The long profiles that were last published in this folder, if any."""
+        return self._published(EMOTION_PROFILES) and read_stored_profiles(self.spark, f"{self.folder}/{EMOTION_PROFILES}")
+
     def export_records(self) -> DataFrame:
         return read_declared(self.spark, self.path("export_records"), schemas.EXPORT_RECORDS)
 
@@ -116,9 +175,7 @@ class Archive:
         return read_declared(self.spark, self.path("entry_revisions"), schemas.REVISIONS)
 
     def requests(self) -> DataFrame:
-        """Viewer requests, once each."""
-        rows = read_declared(self.spark, self.path("view_requests"), schemas.VIEW_REQUESTS)
-        return rows.select("request_id", "internal_id", "facet").distinct()
+        return read_requests(self.spark, self.path("view_requests"))
 
     def stop_words(self) -> list[str]:
         """The archive's stop list, or Spark's English one if it has none."""

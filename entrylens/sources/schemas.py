@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DataType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -57,6 +58,7 @@ ENTRIES = _table(**{name: _LONG if name in ENTRY_NUMBER_COLUMNS else _TEXT for n
 EMOTION_CATEGORIES = _table(emotion=_TEXT, category=_TEXT)
 STOP_WORDS = _table(word=_TEXT)
 NEIGHBOR_LISTS = _table(facet=_TEXT, internal_id=_LONG, **dict.fromkeys(SLOTS, _LONG))
+LONG_PROFILES = _table(internal_id=_LONG, category=_TEXT, position=IntegerType(), value=DoubleType())
 EXPORT_RECORDS = _table(record_id=_LONG, file_name=_TEXT, record_text=_TEXT)
 VIEW_REQUESTS = _table(request_id=_LONG, requested_at=_TIME, internal_id=_LONG, facet=_TEXT)
 REVISIONS = _table(

@@ -18,3 +18,10 @@ def test_options_reach_the_job_and_the_result_is_published(spark, odd_archive, t
     cli.main(["closest_with_options", odd_archive, *options])
     found = versions.read_current(spark, str(tmp_path)).select("facet", "match_rank").distinct()
     assert sorted(found.collect()) == [("people", 1), ("people", 2), ("topics", 1), ("topics", 2)]
+
+
+def test_a_rerun_replaces_the_tables_in_the_folder_that_it_names(spark, bare_archive, capsys):
+    for _ in range(2):
+        cli.main(["finalize_neighbors", bare_archive])
+    folder = capsys.readouterr().out.splitlines()[0].removeprefix("Tables are stored in ")
+    assert len(versions.attempts(spark, f"{folder}/final_lists")) == 2

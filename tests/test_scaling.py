@@ -1,15 +1,35 @@
 """The shape of the plans: hot keys are spread, copies are collapsed and scans are pruned."""
 
+from collections import defaultdict
+from dataclasses import replace
+
+import pytest
+
 from entrylens import checkpoints, settings
-from entrylens.operators import skew
-from entrylens.operators.similarity import routing, search
+from entrylens.operators import matching, skew
+from entrylens.operators.similarity import routing, search, tiles
 from entrylens.operators.similarity.tiles import Vectors
-from entrylens.plans import audits, terms
+from entrylens.plans import audits, cuts, matches, terms
 from entrylens.plans.inputs import fit_corpus
 from entrylens.sources.archive import Archive
 from tests.comparing import assert_same_table
 
 
+@pytest.fixture
+def scored_pairs(spark, monkeypatch):
+    """Per kernel, a counter of the pairs that each of its scans scores."""
+    counters, reduce_tiles = defaultdict(list), tiles._reduce_tiles
+
+    def counting(queries, index, reducer, *arguments, **options):
+        kernel, counter = reducer.kernel, spark.sparkContext.accumulator(0)
+        counters[getattr(kernel, "func", kernel).__name__].append(counter)
+        counted = replace(reducer, kernel=lambda one, other: counter.add(len(one) * len(other)) or kernel(one, other))
+        return reduce_tiles(queries, index, counted, *arguments, **options)
+
+    monkeypatch.setattr(tiles, "_reduce_tiles", counting)
+    return counters
+
+
 def plan_of(frame, capsys):
     frame.explain("formatted")
     return capsys.readouterr().out
@@ -80,3 +100,72 @@ def test_copies_collapse_and_a_floor_spares_most_pairs(spark, sample_archive, co
 
     assert bags.rows < 0.6 * corpus.entry_count
     assert meetings("0.7D") < 0.1 * meetings(None)
+
+
+def test_a_large_transcript_search_scores_no_pair_twice(spark, sample_archive, configure, scored_pairs):
+    expected = matches.closest_text(spark, sample_archive).toArrow()
+    configure(settings.UNROUTED_ROWS.key, 1)
+    configure(settings.CELL_ROWS.key, 10)
+    assert_same_table(matches.closest_text(spark, sample_archive), expected)
+    all_pairs, *scans = (counter.value for counter in scored_pairs["best_matches"])
+    assert 0 < sum(scans) <= all_pairs
+
+
+def test_queries_are_routed_where_that_spares_pairs(spark, sample_archive, configure, scored_pairs):
+    corpus = fit_corpus(Archive(spark, sample_archive), ["people"])
+
+    def best():
+        lists = search.match_within(corpus.pools("people"), corpus.vocabulary.vectors, 3, corpus.entry_count)
+        return search.one_row_per_match(lists, "matches", "internal_id", values=["score", "at_least"]).toArrow()
+
+    expected = best()
+    for limit, value in ((settings.UNROUTED_ROWS, 1), (settings.CELL_ROWS, 3), (settings.ROUTED_PERCENT, 15)):
+        configure(limit.key, value)
+    assert_same_table(best(), expected)
+    all_pairs, trial, probed, routed, scanned = (counter.value for counter in scored_pairs["best_matches"])
+    assert routed and scanned and trial + probed + routed + scanned < 0.7 * all_pairs
+
+
+def test_a_pass_scores_a_pair_once_for_all_ranks(spark, odd_archive, configure, scored_pairs):
+    configure(settings.UNROUTED_ROWS.key, 1)
+    cuts.quantile_sweep(spark, odd_archive, [75])
+    one_rank = scored_pairs.pop("score_histograms")[0].value
+    cuts.quantile_sweep(spark, odd_archive)
+    assert max(counter.value for counter in scored_pairs["score_histograms"]) == one_rank
+
+
+def test_a_few_queries_go_to_the_index_without_moving_it(spark, odd_archive, capsys):
+    index = matching.build_index(fit_corpus(Archive(spark, odd_archive), ["people", "topics"]), ("people", "topics"), 2)
+    found, expected = (find(index, index, 2) for find in (search.exact_matches_in_place, search.exact_matches))
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert "Exchange" not in plan_of(found, capsys).split("\n\n")[0].partition("MapInArrow")[2]
+
+
+def test_a_large_limit_is_applied_to_salted_parts_first(spark, capsys):
+    best = skew.top_per_group(spark.range(9000).selectExpr("id", "id % 2 AS key"), ["key"], "id", 1500, "place")
+    assert sorted(best.collect()) == [(number, number % 2, number // 2 + 1) for number in range(3000)]
+    assert "xxhash64" in plan_of(best, capsys)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_spread_over_a_grid(spark, configure):
+    configure(settings.HOT_KEY_ROWS.key, 20)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    left, right = (spark.range(90).selectExpr("greatest(id, 60) AS key", f"id AS {name}") for name in ("a", "b"))
+    joined = skew.join_many(left, right, ["key"])
+    assert_same_table(joined, left.join(right, "key"))
+    sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in sizes.collect()) < 0.4 * 61**2
+
+
+def test_only_the_repeated_entries_of_a_large_export_are_shuffled(spark, odd_archive, configure, capsys):
+    expected = Archive(spark, odd_archive).entries("people").toArrow()
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    entries = Archive(spark, odd_archive).entries("people")
+    assert "BroadcastHashJoin LeftAnti" in plan_of(entries, capsys)
+    assert_same_table(entries, expected)
+
+
+def test_a_tag_search_reads_no_transcript_counts(spark, odd_archive, capsys):
+    plan = plan_of(fit_corpus(Archive(spark, odd_archive)).pools("people"), capsys)
+    assert "= people)]" in plan.partition("PartitionFilters")[2].splitlines()[0]

@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from entrylens.plans import audits, emotions, ingestion, recommendations, staged, updates, viewer
+from entrylens.operators import cards
+from entrylens.plans import audits, emotions, ingestion, recommendations, staged, terms, updates, viewer
 from entrylens.plans.staged import StagedRun
 from entrylens.sources import csv_files, filesystem, sheets, versions
 from entrylens.sources.archive import Archive
@@ -106,14 +107,63 @@ def test_jobs_read_the_recommenders_output_or_a_table_per_facet(spark, csv_archi
     assert_same_table(Archive(spark, str(tmp_path)).stored_neighbors(), lists)
 
 
-def test_the_stage_jobs_chain_through_one_folder(spark, odd_archive, csv_archive):
-    folder = csv_archive.folder
-    for facet in FACETS:
-        recommendations.closest_by_tags(spark, folder, facet, folder)
-    recommendations.text_fallback(spark, folder, folder)
-    final = recommendations.finalize_neighbors(spark, folder, folder).drop("moved", "fits_int32")
-    expected = run_sql(odd_archive, STATEMENTS[recommendations.recommend_with_placeholder_duds])
-    assert_same_table(final, expected.drop_columns("used_fallback"))
+def test_the_stage_jobs_chain_through_one_folder_again_and_again(spark, tmp_path):
+    entries = [row for row in odd_tables()["journal_entries"] if row["internal_id"] < 2**31]
+    for export in (entries[:16], entries):
+        folder = write_archive(tmp_path, journal_entries=export)
+        for facet in FACETS:
+            recommendations.closest_by_tags(spark, folder, facet, folder)
+        recommendations.text_fallback(spark, folder, folder)
+        final = recommendations.finalize_neighbors(spark, folder, folder).drop("moved", "fits_int32")
+        expected = run_sql(folder, STATEMENTS[recommendations.recommend_with_placeholder_duds])
+        assert_same_table(final, expected.drop_columns("used_fallback"))
+        shown = cards.shown_matches(final, ["internal_id", "facet"])
+        assert_same_table(viewer.entry_cards(spark, folder, folder).select(*shown.columns), shown)
+
+        newer = recommendations.recommend_with_full_repair(spark, folder, folder).drop("used_fallback")
+        assert_same_table(Archive(spark, folder).stored_neighbors().select(*newer.columns), newer)
+
+
+def test_a_stage_never_reads_the_lists_of_another(spark, csv_archive):
+    recommendations.closest_people(spark, csv_archive.folder, csv_archive.folder)
+    for job in (recommendations.text_fallback, recommendations.finalize_neighbors, viewer.entry_cards):
+        with pytest.raises(versions.MissingTableError):
+            job(spark, csv_archive.folder)
+
+
+def test_the_viewer_reads_the_stored_profiles(spark, tmp_path):
+    tables = odd_tables()
+    folder = write_archive(tmp_path, **tables)
+    profiles, answers = (run_sql(folder, STATEMENTS[job]) for job in (emotions.emotion_profiles, viewer.profile_lookup))
+    emotions.emotion_profiles(spark, folder, folder)
+    write_archive(tmp_path, **{**tables, "emotion_scores": []})
+    assert_same_table(Archive(spark, folder).stored_profiles(), profiles)
+    assert_same_table(viewer.profile_lookup(spark, folder), answers)
+    inputs = (f"{folder}/{table}.parquet" for table in ("view_requests", "journal_entries"))
+    with pytest.raises(versions.MissingTableError, match="final_lists"):
+        viewer.answer_requests(spark, *inputs, f"{folder}/final_lists", f"{folder}/emotion_profiles")
+
+
+def test_cards_are_stored_in_id_order(spark, odd_archive, tmp_path):
+    viewer.entry_cards(spark, odd_archive, str(tmp_path))
+    files = sorted(tmp_path.glob("entry_cards/*/*.parquet"))
+    ids = [number for file in files for number in pq.read_table(file)["internal_id"].to_pylist()]
+    assert len(files) > 1 and ids == sorted(ids)
+
+
+def test_the_vocabulary_is_stored_with_its_number_of_entries(spark, odd_archive, tmp_path):
+    terms.vocabulary_idf(spark, odd_archive, str(tmp_path))
+    expected = f"SELECT *, 78::BIGINT AS entry_count FROM ({STATEMENTS[terms.vocabulary_idf]})"
+    assert_same_table(versions.read_current(spark, f"{tmp_path}/vocabulary"), run_sql(odd_archive, expected))
+
+
+def test_a_delivery_is_stored_as_entries_and_a_quarantine(spark, odd_archive, tmp_path):
+    records = ingestion.ingest_export_records(spark, odd_archive, str(tmp_path))
+    [table] = tmp_path.iterdir()
+    for part, statuses in (("entries", "'ok'"), ("quarantine", "'malformed', 'bad_id'")):
+        stored = versions.read_current(spark, str(table), part).select("record_id")
+        assert_same_table(stored, records.where(f"status IN ({statuses})").select("record_id"))
+        assert not stored.isEmpty()
 
 
 def test_scores_load_from_csv(spark, odd_archive, csv_archive, tmp_path):

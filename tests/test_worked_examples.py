@@ -2,8 +2,9 @@
 
 import pytest
 
+from entrylens.operators.emotions import CATEGORIES
 from entrylens.operators.similarity.percentiles import cut_rank
-from entrylens.plans import cuts, emotions, ingestion, recommendations, terms
+from entrylens.plans import browsing, cuts, emotions, ingestion, recommendations, terms
 from entrylens.sources.schemas import SLOTS
 from tests.archives import write_archive
 
@@ -128,3 +129,75 @@ def test_a_stop_list_can_be_given(spark, tmp_path):
     archive = archive_of(tmp_path, TWELVE_ENTRIES)
     matches = recommendations.closest_with_options(spark, archive, ["people"], 0, 20, ["ada", "ben", "stone", "reed"])
     assert {row.internal_id for row in matches.collect()} == {4, 5, 12}
+
+
+def scored_archive(folder, parents=(), **scores):
+    """Entries 1, 2, 3 and so on, with the given column of scores per emotion."""
+    rows = [{"uuid": f"u{i}", **dict(zip(scores, values))} for i, values in enumerate(zip(*scores.values()), 1)]
+    parent_of = dict(enumerate(parents, 1))
+    entries = [{"internal_id": i, "uuid": f"u{i}", "parent_id": parent_of.get(i)} for i in range(1, len(rows) + 1)]
+    return write_archive(folder, journal_entries=entries, emotion_scores=rows)
+
+
+def test_variants_keep_numbers_and_different_initials_apart(spark, tmp_path):
+    usual = "Ward 1|John A. Smith|Mary K. Reed|St. Ives|Company A"
+    others = "Ward 2|John B. Smith|John Smith|JOHN A SMITH|Mary Reed|st ives|Company"
+    found = browsing.tag_variants(spark, archive_of(tmp_path, [(usual, ""), (usual, ""), (others, "")]))
+    expected = {"JOHN A SMITH": "John A. Smith", "Mary Reed": "Mary K. Reed", "st ives": "St. Ives"}
+    assert dict(found.select("tag", "usual_tag").collect()) == expected
+
+
+def test_a_narrow_emotion_correlates_and_a_constant_one_does_not(spark, tmp_path):
+    glee, zeal = [0, 0.9, 0.9000001, 0.9000002, 0.9000003], [None, 0.1, 0.2, 0.3, 0.4]
+    archive = scored_archive(tmp_path, glee=glee, zeal=zeal, fury=[0.7, 0.1, 0.1, 0.1, 0.1])
+    found = {row[:2]: row[2:4] for row in emotions.emotion_correlations(spark, archive).collect()}
+    assert found["glee", "zeal"] == (4, pytest.approx(1))
+    assert (found["fury", "zeal"], found["dread", "zeal"]) == ((4, None), (0, None))
+
+
+def test_mentions_of_known_tags_that_an_entry_lacks(spark, tmp_path):
+    text = "[[Ada Stone|Ada]] met [[Ben Reed]], [[Nobody]] and [[ Ada Stone ]]"
+    archive = archive_of(tmp_path, [("Ada Stone", "[[Ada Stone]]"), ("Ben Reed", text)])
+    found = browsing.untagged_mentions(spark, archive).select("internal_id", "facet", "tag", "mentions")
+    assert found.collect() == [(2, "people", "Ada Stone", 2)]
+
+
+def test_a_documents_chart_sums_up_its_scored_pages(spark, tmp_path):
+    archive = scored_archive(tmp_path, parents=[7, 7, 7, 8, None], fury=[0.0, 0.2, None, 0.6, 0.8])
+    anger = emotions.document_emotion_profiles(spark, archive).where("category = 'Anger'")
+    assert [tuple(row) for row in sorted(anger.drop("category").collect())] == [
+        pytest.approx((7, 2, 0.125, 0.25)),
+        pytest.approx((8, 1, 0.75, 0.75)),
+    ]
+
+
+def test_categories_can_be_reordered_and_reweighted(spark, tmp_path):
+    archive = scored_archive(tmp_path, trust=[0.0, 1.0], repose=[0.0, 1.0])
+    profiles = emotions.emotion_profiles(spark, archive, order=CATEGORIES[::-1], weights=[0.5, 2, 1, 1, 1, 1, 1, 1])
+    assert sorted(profiles.where("value > 0").collect()) == [(2, "Hope", 1, 0.5), (2, "Satisfaction", 2, 2.0)]
+    with pytest.raises(ValueError):
+        emotions.emotion_profiles(spark, archive, order=CATEGORIES[1:])
+
+
+def test_noise_words_are_literal_and_the_longest_wins(spark, tmp_path):
+    archive = archive_of(tmp_path, [("", "Monday a.m. arms Mrs. Reed")])
+    assert terms.clean_entries(spark, archive, ["a.m.", "Mr", "Mrs.", ""]).first().text_transcript == "Monday   arms   Reed"
+
+
+def people_lists(frame):
+    return lists_of(frame.where("facet = 'people'"))
+
+
+def test_a_real_list_that_reads_like_the_placeholder_gets_the_fallback(spark, tmp_path):
+    # Entry 1 matches only itself, so its list is padded to 1, 2, 3, 4.
+    entries = [(f"Person{i}", f"word{i}") for i in range(1, 8)] + [(None, "word1")]
+    archive = archive_of(tmp_path, entries)
+    assert people_lists(recommendations.recommend(spark, archive))[1] == [1, 2, 3, 4]
+    lists = people_lists(recommendations.recommend_with_placeholder_duds(spark, archive))
+    assert (lists[1], lists[8]) == ([1, 8, None, None], [8, 1, None, None])
+
+
+def test_a_full_repair_draws_on_all_entries_and_puts_each_first(spark, tmp_path):
+    entries = [(f"Person{i}", "same words") for i in range(1, 7)] + [("Other", "ferry"), (None, "same words"), (None, "ferry")]
+    lists = people_lists(recommendations.recommend_with_full_repair(spark, archive_of(tmp_path, entries)))
+    assert (lists[8], lists[9]) == ([8, 1, 2, 3], [9, 7, 1, 2])
