@@ -124,7 +124,8 @@ def score_totals(scores: DataFrame) -> DataFrame:
     """Per ``uuid``: its ``score_rows``, and the ``sums``, ``counts`` and ``highs`` of its usable scores per emotion."""
     cells = [f"{_usable(identifier(name))} AS score_{place}" for place, name in enumerate(emotion_names(scores))]
     usable = scores.where("uuid IS NOT NULL").selectExpr("uuid", *cells)
-    return _add_up(usable, "count(1)", len(cells), sums="sum(score_{})", counts="count(score_{})", highs="max(score_{})")
+    totals = {"sums": "sum(score_{})", "counts": "count(score_{})", "highs": "max(score_{})"}
+    return _add_up(usable, "count(1)", len(cells), **totals)
 
 
 def merge_totals(totals: DataFrame, emotion_count: int) -> DataFrame:

@@ -23,7 +23,7 @@ _OWN_SHARE = 0.2
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``rules`` has the log ``evidence`` of each ``term`` for each ``topic``, and ``topics`` each one's log ``prior``."""
+    """``rules`` has the log ``evidence`` of a ``term`` for a ``topic``, and ``topics`` each one's log ``prior``."""
 
     rules: DataFrame
     topics: DataFrame
@@ -36,7 +36,8 @@ class TopicModel:
         topics = MeasuredTable.of(
             labelled.groupBy("topic").agg(*expressions("ln(count(1)) AS prior", "sum(size(terms)) AS topic_terms"))
         )
-        terms = MeasuredTable.of(rows.selectExpr("explode(terms) AS term").groupBy("term").agg(F.expr("count(1) AS df")))
+        held = rows.selectExpr("explode(terms) AS term")
+        terms = MeasuredTable.of(held.groupBy("term").agg(F.expr("count(1) AS df")))
         together = materialize(labelled.selectExpr("explode(terms) AS term", "topic").groupBy("term", "topic").count())
         counted = topics.attach_to(terms.attach_to(together, ["term"], ["topic"]), ["topic"], ["term"])
         lift = f"(count / topic_terms) / (df / {totals['terms']})"
@@ -62,12 +63,13 @@ class TopicModel:
         Words aren't really independent, so the odds behind the confidence are tempered by the root of their number.
         """
         texts = counts.selectExpr("internal_id", "terms", "sqrt(greatest(size(terms), 1)) AS damping")
-        words = texts.selectExpr("internal_id", "damping", "explode(terms) AS term")
+        keys = ("internal_id", "damping")
+        words = texts.selectExpr(*keys, "explode(terms) AS term")
         fired = MeasuredTable.of(self.rules).attach_to(words, ["term"], ["internal_id"], "inner").drop("term")
         # Of the topics that share no term with a text, only the commonest can be among its likeliest.
         commonest = [row.topic for row in self.topics.orderBy(F.desc("prior"), "topic").take(suggestions)]
-        always = texts.selectExpr("internal_id", "damping", f"explode({text_array(commonest)}) AS topic", "0D AS evidence")
-        summed = fired.unionByName(always).groupBy("internal_id", "damping", "topic").agg(F.expr("sum(evidence) AS total"))
+        always = texts.selectExpr(*keys, f"explode({text_array(commonest)}) AS topic", "0D AS evidence")
+        summed = fired.unionByName(always).groupBy(*keys, "topic").agg(F.expr("sum(evidence) AS total"))
         entry = "OVER (PARTITION BY internal_id)"
         scored = (
             MeasuredTable.of(self.topics)

@@ -108,7 +108,8 @@ def _buckets_holding_rank(bags: Vectors, brackets: DataFrame, rank_count: int) -
     padded = f"slice(concat({listed}, array_repeat(0L, {4 * rank_count})), 1, {4 * rank_count}) AS brackets"
     asking = bags.having(bags.frame.join(brackets.groupBy(*QUERY).agg(*expressions(padded)), list(QUERY)))
     columns = "rank long, bucket long, vectors long, entries long, lowest long, highest long"
-    per_tile = tiles.scan_cells(*routing.by_shared_terms(asking, bags), Reducer(kernels.score_histograms, columns, _LABELS))
+    reducer = Reducer(kernels.score_histograms, columns, _LABELS)
+    per_tile = tiles.scan_cells(*routing.by_shared_terms(asking, bags), reducer)
     sums = ("sum(vectors) AS vectors", "sum(entries) AS entries", "min(lowest) AS lowest", "max(highest) AS highest")
     query = "PARTITION BY internal_id, pool, rank"
     return (

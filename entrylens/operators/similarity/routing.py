@@ -94,7 +94,10 @@ def by_shared_terms(
     The floors are SQL expressions; ``index_floor`` must hold for all queries. Terms below ``min_df`` are skipped.
     """
     asking, holding = _term_cells(index, _MOST_BANDS if query_floor else 1, min_df)
-    return _meeting_once(queries, query_floor or "0D", asking, veto=-2), _meeting_once(index, index_floor, holding, veto=1)
+    return (
+        _meeting_once(queries, query_floor or "0D", asking, veto=-2),
+        _meeting_once(index, index_floor, holding, veto=1),
+    )
 
 
 def cell_sizes(index: Vectors) -> MeasuredTable:

@@ -147,7 +147,9 @@ def _audit_sample(queries: Vectors, index: Vectors) -> Vectors:
     return Vectors.of(queries.frame.join(chosen, list(BAG)), queries.size)
 
 
-def widened(queries: Vectors, index: Vectors, k: int, exact: Search, attempt: Callable, goals: Sequence[str]) -> DataFrame:
+def widened(
+    queries: Vectors, index: Vectors, k: int, exact: Search, attempt: Callable[..., DataFrame], goals: Sequence[str]
+) -> DataFrame:
     """The lists of ``attempt(queries, index, k, effort)``, with the effort doubled in each pool until it suffices.
 
     A sample is also answered by ``exact``. Each goal is SQL over an entry's ``found`` and ``best`` other matches,

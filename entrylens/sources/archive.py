@@ -120,7 +120,8 @@ class Archive:
     def _repeated_ids(self) -> MeasuredTable | None:
         """The ids with several rows; none for an export so small that only a shuffle spreads it over the cores."""
         ids = self.entry_rows().select("internal_id")
-        if _is_csv(self.path("journal_entries")) or ids.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism:
+        cores = self.spark.sparkContext.defaultParallelism
+        if _is_csv(self.path("journal_entries")) or ids.rdd.getNumPartitions() <= cores:
             return None
         return MeasuredTable.of(ids.groupBy("internal_id").count().where("count > 1").drop("count"))
 
@@ -166,7 +167,8 @@ class Archive:
 
     def stored_profiles(self) -> DataFrame | None:
         """The long profiles that were last published in this folder, if any."""
-        return self._published(EMOTION_PROFILES) and read_stored_profiles(self.spark, f"{self.folder}/{EMOTION_PROFILES}")
+        table = f"{self.folder}/{EMOTION_PROFILES}"
+        return read_stored_profiles(self.spark, table) if self._published(EMOTION_PROFILES) else None
 
     def export_records(self) -> DataFrame:
         return read_declared(self.spark, self.path("export_records"), schemas.EXPORT_RECORDS)

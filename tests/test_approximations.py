@@ -72,7 +72,9 @@ def test_recommendations(spark, archive, partial_search):
         assert_near_best(own, [candidate[2:] for candidate in candidates if candidate[:2] == group])
 
 
-@pytest.mark.parametrize("job", [matches.approx_text_neighbors, recommendations.approx_recommend, latent_text_neighbors])
+@pytest.mark.parametrize(
+    "job", [matches.approx_text_neighbors, recommendations.approx_recommend, latent_text_neighbors]
+)
 def test_the_size_of_the_archive_switches_no_method(spark, odd_archive, configure, job):
     configure(settings.CELL_ROWS.key, 5)
     as_small = job(spark, odd_archive).toArrow()

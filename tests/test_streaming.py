@@ -78,7 +78,11 @@ def test_the_stored_table_is_current_after_each_batch(spark, tmp_path, monkeypat
     Path(archive, f"{table}.parquet", "part-0.parquet").unlink()
 
     def run_and_read(stream, folder, on_batch):
-        runner.run_batches(stream, folder, lambda *batch: on_batch(*batch) or seen.append(read(spark, output).toArrow()))
+        def then_read(batch, number):
+            on_batch(batch, number)
+            seen.append(read(spark, output).toArrow())
+
+        runner.run_batches(stream, folder, then_read)
 
     monkeypatch.setattr(module, "run_batches", run_and_read)
     job(spark, archive, output)
@@ -97,7 +101,8 @@ def test_a_stream_keeps_the_emotions_that_it_started_with(spark, bare_archive, t
 
 def test_bad_records_are_stored_in_the_quarantine(spark, odd_archive, tmp_path):
     tallies = deliveries.stream_export_ingest(spark, odd_archive, str(tmp_path)).groupBy().sum().first()
-    stored = dict(spark.read.parquet(f"{tmp_path}/live_deliveries/quarantine/batches/*").groupBy("reason").count().collect())
+    quarantine = spark.read.parquet(f"{tmp_path}/live_deliveries/quarantine/batches/*")
+    stored = dict(quarantine.groupBy("reason").count().collect())
     assert stored == {reason: tallies[f"sum({reason}_records)"] for reason in ("malformed", "bad_id")}
 
 
@@ -108,7 +113,8 @@ def test_state_is_kept_in_rocksdb(spark, bare_archive, tmp_path):
 
 def test_a_bucketed_table_reads_and_rewrites_only_the_buckets_asked_for(spark, tmp_path, capsys):
     rows = spark.range(200).selectExpr("id AS internal_id", "0 AS edits")
-    table, keys = BucketedTable(spark, str(tmp_path)).create_once(lambda: rows, rows.count), rows.where("internal_id = 7")
+    table = BucketedTable(spark, str(tmp_path)).create_once(lambda: rows, rows.count)
+    keys = rows.where("internal_id = 7")
     for _ in range(2):
         table.update(1, keys, lambda stored: stored.selectExpr("internal_id", "edits + int(internal_id = 7) AS edits"))
     assert len(list(tmp_path.glob("v*1-*/bucket=*"))) == 1

@@ -181,7 +181,8 @@ def test_categories_can_be_reordered_and_reweighted(spark, tmp_path):
 
 def test_noise_words_are_literal_and_the_longest_wins(spark, tmp_path):
     archive = archive_of(tmp_path, [("", "Monday a.m. arms Mrs. Reed")])
-    assert terms.clean_entries(spark, archive, ["a.m.", "Mr", "Mrs.", ""]).first().text_transcript == "Monday   arms   Reed"
+    cleaned = terms.clean_entries(spark, archive, ["a.m.", "Mr", "Mrs.", ""])
+    assert cleaned.first().text_transcript == "Monday   arms   Reed"
 
 
 def people_lists(frame):
@@ -198,6 +199,7 @@ def test_a_real_list_that_reads_like_the_placeholder_gets_the_fallback(spark, tm
 
 
 def test_a_full_repair_draws_on_all_entries_and_puts_each_first(spark, tmp_path):
-    entries = [(f"Person{i}", "same words") for i in range(1, 7)] + [("Other", "ferry"), (None, "same words"), (None, "ferry")]
+    entries = [(f"Person{i}", "same words") for i in range(1, 7)]
+    entries += [("Other", "ferry"), (None, "same words"), (None, "ferry")]
     lists = people_lists(recommendations.recommend_with_full_repair(spark, archive_of(tmp_path, entries)))
     assert (lists[8], lists[9]) == ([8, 1, 2, 3], [9, 7, 1, 2])
