@@ -18,6 +18,7 @@ from entrylens.sources.filesystem import OwnFolder
 METRICS_TIMEOUT_SECONDS = 10
 
 _REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BULKY_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
 _log = logging.getLogger(__name__)
 
 
@@ -59,7 +60,7 @@ def application_folder(spark: SparkSession) -> str:
 
 
 def _stored(frame: DataFrame, folder: str, **options: Any) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows", **options)
+    frame.write.save(f"{folder}/rows", "parquet", **options)
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
@@ -74,7 +75,7 @@ def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
     folder = _new_folder(frame.sparkSession)
     try:
         with settings.overridden(frame.sparkSession, {_REMOVE_SHUFFLE_FILES: "true"}):
-            stored = _stored(frame, folder.location, compression="zstd")
+            stored = _stored(frame, folder.location, **_BULKY_PARQUET)
         yield stored
     finally:
         folder.remove()
