@@ -9,6 +9,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entrylens.functions.sql import expressions
 from entrylens.llm.batches import column, text_of, unused_name
 
 # Every word is hashed into one of this many features, so the model's size doesn't depend on the corpus.
@@ -43,17 +44,17 @@ class DomainClassifier:
             .groupBy("domain", "feature")
             .count()
             .groupBy("domain")
-            .agg(F.expr("map_from_entries(collect_list(struct(feature, count))) AS counts"), F.sum("count").alias("words"))
+            .agg(*expressions("map_from_entries(collect_list((feature, count))) AS counts", "sum(count) AS words"))
         )
         smoothed = f"feature -> ln((coalesce(counts[feature], 0) + 1) / (words + {FEATURES}))"
-        fitted = counts.selectExpr("domain", "words", f"transform(sequence(0, {FEATURES - 1}), {smoothed}) AS likelihoods")
+        fitted = counts.selectExpr("domain", "words", f"transform(sequence(0, {FEATURES - 1}), {smoothed})")
         rows = fitted.orderBy("domain").limit(MAX_DOMAINS + 1).collect()
         if len(rows) > MAX_DOMAINS:
             raise ValueError(f"{domain_column} has more than {MAX_DOMAINS} values")
         if not rows:
             return cls(["unlabelled"], [0.0], [[0.0] * FEATURES])
-        total = sum(row.words for row in rows)
-        return cls([row.domain for row in rows], [log(row.words / total) for row in rows], [row.likelihoods for row in rows])
+        domains, words, log_likelihoods = map(list, zip(*rows))
+        return cls(domains, [log(count / sum(words)) for count in words], log_likelihoods)
 
     def with_posteriors(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``n_tokens``, the text's number of words, and ``posteriors``, its probabilities in order of ``domains``.
@@ -73,6 +74,7 @@ class DomainClassifier:
             docs.withColumn(features, _features(text_of(text_column)))
             .withColumn(scores, F.array(*map(score, self.log_priors, self.log_likelihoods)))
             .withColumn(odds, F.transform(scores, lambda value: F.exp(value - F.array_max(scores))))
-            .withColumns({"n_tokens": F.size(features).cast("long"), "posteriors": F.transform(odds, lambda part: part / total)})
+            .withColumn("n_tokens", F.size(features).cast("long"))
+            .withColumn("posteriors", F.transform(odds, lambda part: part / total))
             .drop(features, scores, odds)
         )

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrylens.checkpoints import materialize
-from entrylens.llm import bpe, kd_search, licenses, mixing, pii, quality_classifier, quality_rules, simhash, suffix_dedup
+from entrylens.llm import (
+    bpe,
+    kd_search,
+    licenses,
+    mixing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    suffix_dedup,
+)
 from entrylens.llm.domains import DomainClassifier
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"

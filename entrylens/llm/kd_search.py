@@ -167,7 +167,8 @@ def top_k(
     copies = _usable(rows, id_column, vector_column).groupBy("id", "vector").count()
     candidates = copies.selectExpr("id", f"explode(array_repeat(vector, int(least(count, {k})))) AS vector")
     candidates, held = materialize_measured(candidates, width="max(size(vector))")
-    asking, asked = materialize_measured(_usable(queries, id_column, vector_column).distinct(), width="max(size(vector))")
+    distinct_queries = _usable(queries, id_column, vector_column).distinct()
+    asking, asked = materialize_measured(distinct_queries, width="max(size(vector))")
 
     width = max(held["width"] or 1, asked["width"] or 1)
     shards, blocks = (max(1, ceil(count * width / shard_values)) for count in (held["rows"], 4 * asked["rows"]))
@@ -178,7 +179,8 @@ def top_k(
         .groupBy("shard")
         .applyInArrow(lambda shard: _build_shard(shard, leaf_rows), _TREE_COLUMNS)
     )
-    asking = asking.selectExpr("id", "xxhash64(vector) AS key", padded, f"pmod(xxhash64(id, vector), {blocks}) AS block")
+    block = f"pmod(xxhash64(id, vector), {blocks}) AS block"
+    asking = asking.selectExpr("id", "xxhash64(vector) AS key", padded, block)
 
     def search(floored: DataFrame, visited: str, lanes: int) -> DataFrame:
         """Let each block meet the shards in the array ``visited``; a shard's blocks are spread over ``lanes``."""
@@ -192,7 +194,8 @@ def top_k(
     home = f"block % {shards}"
     unfloored = asking.withColumn("floor", F.lit(_LOWEST))
     at_home = materialize(search(unfloored, f"array({home})", ceil(blocks / shards / _BLOCKS_PER_TASK)))
-    floors = at_home.groupBy(F.col("query_id").alias("id"), "key").agg(F.expr(f"if(count(1) = {k}, min(score), NULL) AS kth"))
+    kth_score = F.expr(f"if(count(1) = {k}, min(score), NULL) AS kth")
+    floors = at_home.groupBy(F.col("query_id").alias("id"), "key").agg(kth_score)
     floored = unfloored.join(floors, ["id", "key"], "left").withColumn("floor", F.coalesce("kth", "floor"))
     elsewhere = search(floored, f"array_remove(sequence(0L, {shards - 1}), {home})", ceil(blocks / _BLOCKS_PER_TASK))
     best = top_per_group(at_home.unionByName(elsewhere), ["query_id", "key"], "score DESC, vec_id", k, "rank")

@@ -15,6 +15,11 @@ _GNU = {
     "LGPL-3.0": ("Lesser General", "3"),
     "AGPL-3.0": ("Affero General", "3"),
 }
+_GNU_WORDINGS = (
+    "GNU {} Public License, version {}",
+    "terms of the GNU {} Public License as published by the Free Software Foundation, "
+    "either version {} of the License, or",
+)
 
 # Short notices that name a licence, and the grants with which licence texts and file headers begin.
 TEMPLATES: tuple[tuple[str, str], ...] = (
@@ -53,9 +58,5 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS),
     *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0") for code, name in _CREATIVE_COMMONS.items()),
-    *((name, f"GNU {kind} Public License, version {version}") for name, (kind, version) in _GNU.items()),
-    *(
-        (name, f"GNU {kind} Public License as published by the Free Software Foundation, either version {version} of the License")
-        for name, (kind, version) in _GNU.items()
-    ),
+    *((name, wording.format(*edition)) for name, edition in _GNU.items() for wording in _GNU_WORDINGS),
 )

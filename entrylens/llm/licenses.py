@@ -43,7 +43,8 @@ def bands_needed(piece_shingles: int, min_containment: float, rows_per_band: int
 def _with_shingle_hashes(texts: DataFrame, *keys: str) -> DataFrame:
     words = ", ".join(f"words[i + {step}]" for step in range(_RETRIEVAL_WORDS))
     starts = f"slice(words, {_RETRIEVAL_WORDS}, size(words))"
-    return texts.selectExpr(*keys, _WORDS).selectExpr(*keys, f"transform({starts}, (_, i) -> xxhash64({words})) AS hashes")
+    hashes = f"transform({starts}, (_, i) -> xxhash64({words})) AS hashes"
+    return texts.selectExpr(*keys, _WORDS).selectExpr(*keys, hashes)
 
 
 def _band_keys(hashed: DataFrame, keys: Sequence[str], length: int, bands: int, rows_per_band: int) -> DataFrame:

@@ -22,6 +22,7 @@ FEATURES = len(_CHARACTER_CLASSES) + 8
 _L2_PENALTY = 1e-4
 _MAX_STEPS = 150
 _REMEMBERED_STEPS = 20
+_LEAST_GAIN = 1e-7
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +72,8 @@ def _has_next(sizes: np.ndarray) -> np.ndarray:
 def forward_backward(evidence: np.ndarray, coupling: float, sizes: np.ndarray) -> tuple[np.ndarray, float, float]:
     """Each line's probability of being good, the expected number of like neighbours, and the log partition sum."""
     ends, linked = np.cumsum(sizes), _has_next(sizes)
-    forward, backward = _sweep(evidence, coupling, ends - sizes, sizes, 1), _sweep(evidence, coupling, ends - 1, sizes, -1)
+    forward = _sweep(evidence, coupling, ends - sizes, sizes, 1)
+    backward = _sweep(evidence, coupling, ends - 1, sizes, -1)
     before, after = forward[linked], backward[np.roll(linked, 1)]
     alike = _sigmoid(coupling + np.logaddexp(before + after, 0) - np.logaddexp(before, after))
     log_partition = np.logaddexp(forward, coupling * linked).sum()
@@ -96,10 +98,13 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
             direction *= history[-1][0] @ history[-1][1] / (history[-1][1] @ history[-1][1])
         for (moved, changed), share in zip(history, reversed(shares)):
             direction = direction + (share - changed @ direction / (moved @ changed)) * moved
-        while (gain := -gradient @ direction) > 1e-7 and (trial := objective(point + direction))[0] > value - gain / 1e4:
+        while (gain := -gradient @ direction) > _LEAST_GAIN:
+            trial = objective(point + direction)
+            if trial[0] <= value - 1e-4 * gain:
+                break
             direction /= 2
-        if gain <= 1e-7:
-            break
+        else:
+            return point
         history.append((direction, trial[1] - gradient))
         point, (value, gradient) = point + direction, trial
     return point

@@ -103,7 +103,7 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
     leading_block = 2**64 - 2 ** (64 - 64 // (max_distance + 1))
     for batch in batches:
         for tile in zip(*batch.select(["codes", "nodes", "other_codes", "other_nodes"]).columns):
-            codes, nodes, other_codes, other_nodes = (cell.values.to_numpy() if cell.is_valid else None for cell in tile)
+            codes, nodes, other_codes, other_nodes = (c.values.to_numpy() if c.is_valid else None for c in tile)
             if other_codes is not None:
                 other_codes, nodes = other_codes.view(np.uint64), np.concatenate([nodes, other_nodes])
             one, other = gray_index.spanning_links(codes.view(np.uint64), other_codes, max_distance, leading_block)
@@ -125,8 +125,9 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, shar
     nodes = distinct.selectExpr("fingerprint AS internal_id", "lowest_id")
     grouped = materialize(connected_groups(nodes, links).join(nodes, "internal_id"))
     names = grouped.groupBy("group_id").agg(F.min("lowest_id").alias("component_id"))
-    named = lookup(grouped, names, ["group_id"], ["internal_id"]).selectExpr("internal_id AS fingerprint", "component_id")
-    return lookup(prints, named, ["fingerprint"], ["doc_id"]).select(*prints.columns, "component_id")
+    named = lookup(grouped, names, ["group_id"], ["internal_id"])
+    components = named.selectExpr("internal_id AS fingerprint", "component_id")
+    return lookup(prints, components, ["fingerprint"], ["doc_id"]).select(*prints.columns, "component_id")
 
 
 def near_duplicate_groups(

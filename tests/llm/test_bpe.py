@@ -58,6 +58,7 @@ def test_documents_make_the_round_trip(spark, ranks, encoders, packed):
 
 
 def test_unknown_ids_decode_to_null(spark):
-    ids = spark.createDataFrame(list(enumerate([None, [256], [-1], [None], [0xC3]])), "doc_id long, token_ids array<int>")
+    lists = [None, [256], [-1], [None], [0xC3]]
+    ids = spark.createDataFrame(list(enumerate(lists)), "doc_id long, token_ids array<int>")
     rows = by_id(bpe.decode(ids, bpe.Tokenizer.of(spark, BYTES)))
     assert [rows[doc_id].decoded for doc_id in range(5)] == [None, None, None, None, b"\xc3"]

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from entrylens.llm import chat, chat_template
 
 # All chat turns in this file are made up for the tests.
-TRICKY = st.lists(st.sampled_from(["</s>", "<s>", "[INST]", "[/INST]", "[MSG]", "<\\/s>", "INST]", *"<[\\/s>\né"])).map("".join)
+FRAGMENTS = ["</s>", "<s>", "[INST]", "[/INST]", "[MSG]", "<\\/s>", "INST]", *"<[\\/s>\né"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def turns(spark, rows):
@@ -18,7 +19,8 @@ def expected_digests(messages):
     answers = "".join(text for role, text in messages if role == "assistant")
     listed = "".join(f"{role}\n{text}\n" for role, text in messages)
     rendered = chat_template.render([{"role": role, "content": text} for role, text in messages])
-    return len(messages), sha256(listed.encode()).hexdigest(), len(answers), sha256(answers.encode()).hexdigest(), len(rendered)
+    turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (listed, answers))
+    return len(messages), turns_digest, len(answers), loss_digest, len(rendered)
 
 
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | TRICKY, TRICKY)))
@@ -43,13 +45,17 @@ def test_conversations_are_read_back_however_they_are_segmented(spark, any_limit
 
 
 def format_one(spark, template):
-    rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", " (hm) Hi "), (1, 2, "user", "Bye"), (1, 3, "assistant", "(so) Bye")]
+    said = [("user", "Hi"), ("assistant", " (hm) Hi "), ("user", "Bye"), ("assistant", "(so) Bye")]
+    rows = [(1, turn, *message) for turn, message in enumerate(said)]
     row = chat.format_conversations(turns(spark, rows), template).first()
     return row, [row.formatted[slice(*span)] for span in row.loss_spans]
 
 
 def test_turns_are_located_in_an_unknown_template(spark):
-    row, trained = format_one(spark, lambda messages: "".join(f"{m['role']}: {m['content'].strip()}\n" for m in messages))
+    def one_line_each(messages):
+        return "".join(f"{message['role']}: {message['content'].strip()}\n" for message in messages)
+
+    row, trained = format_one(spark, one_line_each)
     assert [row.formatted[slice(*turn.span)] for turn in row.turns] == row.formatted.splitlines(keepends=True)
     assert trained == ["(hm) Hi", "(so) Bye"] and not row.rewrites_history
 

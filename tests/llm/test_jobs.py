@@ -16,7 +16,8 @@ from tests.llm.corpora import by_id
 
 
 def read_pairs(folder, table, key, value):
-    return dict(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[key, value]).sort_by(key).to_pydict().values()))
+    rows = pq.read_table(f"{folder}/{table}.parquet").sort_by(key)
+    return dict(zip(rows[key].to_pylist(), rows[value].to_pylist()))
 
 
 @pytest.fixture(scope="module")
@@ -34,10 +35,12 @@ def test_quality_verdicts(spark, sample_archive, texts):
 
 
 def test_quality_scores_on_held_out_labels(spark, sample_archive):
-    rows, labels = by_id(jobs.quality_scores(spark, sample_archive)), read_pairs(sample_archive, "labels", "doc_id", "quality")
+    rows = by_id(jobs.quality_scores(spark, sample_archive))
+    labels = read_pairs(sample_archive, "labels", "doc_id", "quality")
     assert all(row.held_out == (zlib.crc32(str(at).encode()) % 3 == 1) for at, row in rows.items())
     for label in (0, 1):
-        assert np.mean([rows[at].predicted == label for at in labels if rows[at].held_out and labels[at] == label]) > 0.9
+        held_out = [rows[at] for at in labels if rows[at].held_out and labels[at] == label]
+        assert np.mean([row.predicted == label for row in held_out]) > 0.9
 
 
 def test_simhash_groups(spark, sample_archive, texts):
@@ -53,7 +56,7 @@ def test_repeated_passages(spark, sample_archive, texts):
 
 
 def test_declared_licenses(spark, sample_archive, texts):
-    found = {(row.doc_id, row.license): row.containment for row in jobs.declared_licenses(spark, sample_archive).collect()}
+    found = {row[:2]: row.containment for row in jobs.declared_licenses(spark, sample_archive).collect()}
     assert found and found == test_licenses.brute_force(texts)
 
 

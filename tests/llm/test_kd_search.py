@@ -10,13 +10,12 @@ def vectors(spark, rows, element="long"):
 
 
 def brute_force(queries, rows, k, metric):
+    def cost(query, row):
+        return int(-np.dot(query, row) if metric == "inner_product" else np.square(np.subtract(query, row)).sum())
+
     for query_id, query in queries:
-        scores = (
-            (-int(np.dot(query, row)) if metric == "inner_product" else int(np.square(np.subtract(query, row)).sum()), at)
-            for at, row in rows
-            if at != query_id
-        )
-        yield from ((query_id, rank, at, -cost) for rank, (cost, at) in enumerate(sorted(scores)[:k], 1))
+        scores = ((cost(query, row), at) for at, row in rows if at != query_id)
+        yield from ((query_id, rank, at, -loss) for rank, (loss, at) in enumerate(sorted(scores)[:k], 1))
 
 
 @pytest.mark.parametrize("metric", kd_search.METRICS)

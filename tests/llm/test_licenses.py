@@ -45,7 +45,8 @@ def test_the_scan_equals_brute_force(spark, any_limits):
 
 def test_a_match_is_located_and_reported_once(spark):
     text = "One, two: share it with anyone you like, three."
-    found = licenses.scan(documents(spark, [(1, text), (1, text), (None, text)]), [("Own", "Share it with anyone you like")])
+    docs = documents(spark, [(1, text), (1, text), (None, text)])
+    found = licenses.scan(docs, [("Own", "Share it with anyone you like")])
     assert {tuple(row) for row in found.collect()} == {(doc_id, "Own", 0, 1.0, 2, 7) for doc_id in (1, None)}
     assert found.count() == 2
 

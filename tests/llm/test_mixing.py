@@ -27,9 +27,10 @@ def test_posteriors_follow_the_words(spark):
 
 
 def test_expected_and_drawn_tokens_match_the_targets(scored):
-    mixture = mixing.mix(scored, ["a", "b"], {"a": 1, "b": 1}, {"web": 1, "books": 2, mixing.OTHER_SOURCES: 1}, size=0.8)
+    source_weights = {"web": 1, "books": 2, mixing.OTHER_SOURCES: 1}
+    mixture = mixing.mix(scored, ["a", "b"], {"a": 1, "b": 1}, source_weights, size=0.8)
     total = 0.8 * scored.groupBy().sum("n_tokens").first()[0]
-    shares = ("posteriors[0]", "posteriors[1]", "int(source <=> 'web')", "int(source <=> 'books')", "int(source IS NULL)")
+    shares = ("posteriors[0]", "posteriors[1]", *(f"int(source <=> {name})" for name in ("'web'", "'books'", "NULL")))
     for frame, times, error in ((mixture.rated, "rate", 0.002), (mixture.sample(), "1", 0.03)):
         sums = frame.selectExpr(*(f"sum({times} * n_tokens * {share}) / {total}D" for share in shares)).first()
         assert tuple(sums) == pytest.approx((0.5, 0.5, 0.25, 0.5, 0.25), abs=error)

@@ -4,13 +4,24 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from entrylens.llm import bpe, chat, kd_search, licenses, mixing, pii, quality_classifier, quality_rules, simhash, suffix_dedup
+from entrylens.llm import (
+    bpe,
+    chat,
+    kd_search,
+    licenses,
+    mixing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    suffix_dedup,
+)
 from entrylens.llm.domains import DomainClassifier
 from tests.llm.corpora import ODD_TEXTS, prose
 
 CLASHING = """Kept n_words clean_text fingerprint component_id row_key text_hash replacements n_email term score label
     n_tokens token_ids decoded posteriors features scores odds rate copies copy group count text_digest first_owner
-    lost_spans n_bytes data owner template license words input_0 segment messages formatted rank id shard salt""".split()
+    found n_bytes data owner template license words input_0 segment messages formatted rank id shard salt""".split()
 
 
 def _mix(docs):
@@ -29,7 +40,8 @@ def _score(docs):
 
 
 def _format(docs):
-    return chat.read_back(chat.format_conversations(docs.selectExpr("*", "doc_id conv_id", "n_chars turn", "lang role")))
+    turns = docs.selectExpr("*", "doc_id AS conv_id", "n_chars AS turn", "lang AS role")
+    return chat.read_back(chat.format_conversations(turns))
 
 
 def _search(docs):
@@ -44,7 +56,8 @@ OTHERS = [simhash.drop_near_duplicates, licenses.scan, _format, _search]
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     rows = [(at, text, "en", "web", None) for at, text in enumerate(ODD_TEXTS)]
-    rows += [(20, prose(1) + "\nAll rights reserved.", None, None, 5)] * 2 + [(None, prose(2), "fr", "web", 7), (None,) * 5]
+    rows += [(20, prose(1) + "\nAll rights reserved.", None, None, 5)] * 2
+    rows += [(None, prose(2), "fr", "web", 7), (None,) * 5]
     rows += [(21, prose(3, 20_000), "en", "books", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     return docs.select("*", *(F.lit("mine").alias(name) for name in (*CLASHING, "a.b c")))
@@ -57,7 +70,8 @@ def test_operators(odd_docs, operator):
     assert rows and len(set(map(str.lower, result.columns))) == len(result.columns)
     assert empty.dtypes == result.dtypes and not empty.collect()
     if operator in ONE_ROW_EACH:
-        assert [(row["a.b c"], row.salt, row.text_hash, row.features) for row in rows] == [("mine",) * 4] * odd_docs.count()
+        passed_on = [(row["a.b c"], row.salt, row.text_hash, row.features, row.found) for row in rows]
+        assert passed_on == [("mine",) * 5] * odd_docs.count()
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

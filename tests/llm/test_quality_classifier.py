@@ -38,14 +38,16 @@ def test_unseen_lines_and_documents_are_told_apart(spark, training):
     assert [rows[at].predicted for at in range(len(ODD_TEXTS), len(texts) - 1)] == [1, 0, 0, 0]
     row = rows[len(texts) - 1]
     assert [round(good) for good in row.line_scores] == [1] * 6 + [0] * 4
-    assert row.score == pytest.approx(np.average(row.line_scores, weights=list(filter(None, map(len, mixed.split("\n"))))))
+    lengths = [len(line) for line in mixed.split("\n") if line]
+    assert row.score == pytest.approx(np.average(row.line_scores, weights=lengths))
 
 
 def test_the_sample_keeps_both_bounds(training):
     docs, labels = training
     sample = quality_classifier._training_sample
     assert sample(docs, labels.toDF("doc_id", "label"), 10, 10**6).count() <= 10
-    assert sum(row.text.count("\n") + 1 for row in sample(docs, labels.toDF("doc_id", "label"), 100, 22).collect()) == 20
+    few_lines = sample(docs, labels.toDF("doc_id", "label"), 100, 22)
+    assert sum(len(row.text.splitlines()) for row in few_lines.collect()) == 20
 
 
 def test_without_labels_every_text_scores_a_half(training):

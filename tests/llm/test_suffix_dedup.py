@@ -27,7 +27,8 @@ def assert_equals_brute_force(spark, rows, window=50, **sizes):
     found = remove_repeats(documents(spark, rows), window, **sizes).collect()
     results = [(row.doc_id, list(map(list, row.removed_spans)), bytes(row.kept_bytes)) for row in found]
     assert sorted(results, key=str) == sorted(brute_force(rows, window), key=str)
-    assert all((row.n_bytes - row.n_removed, row.n_spans) == (len(row.kept_bytes), len(row.removed_spans)) for row in found)
+    for row in found:
+        assert (row.n_bytes - row.n_removed, row.n_spans) == (len(row.kept_bytes), len(row.removed_spans))
 
 
 def patchwork(seed, count):
@@ -46,7 +47,8 @@ def test_odd_rows(spark):
     shared = prose(1, 30)
     extremes = [(-(2**63), shared[:70]), (2**63 - 1, shared), (None, shared), (None, prose(2)), (50, prose(2))]
     repeated = [(20, prose(3)), (20, prose(3)), (20, prose(3) + "!"), (21, prose(3)), (30, "x" * 49), (31, "x" * 50)]
-    assert_equals_brute_force(spark, [*enumerate(ODD_TEXTS), *extremes, *repeated, (40, "é" * 30), (41, "ã" + "é" * 25)])
+    inside_a_character = [(40, "é" * 30), (41, "©" + "é" * 25)]
+    assert_equals_brute_force(spark, [*enumerate(ODD_TEXTS), *extremes, *repeated, *inside_a_character])
 
 
 @pytest.mark.parametrize("window", [50, 12])
