@@ -120,8 +120,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: st
     )
     entities = pairs.where("term = ''").selectExpr("entity", "together AS with_entity")
     pairs = pairs.where("term != ''")
-    suspects = MeasuredTable.of(pairs.select("term").distinct(), _BROADCAST_BYTES)
-    counts = suspects.attach_to(texts.mapInArrow(_document_counts, "term string, n long"), ["term"], how="left_semi")
+    counts = texts.mapInArrow(_document_counts, "term string, n long")
     terms = counts.groupBy("term").agg(F.sum("n").alias("with_term"))
 
     counted = lookup(materialize(lookup(pairs, entities, ["entity"], ["term"])), terms, ["term"], ["entity"])
@@ -155,6 +154,14 @@ def _sanitize(text: str, replacements: Mapping[str, str]) -> tuple:
     return *(counts[kind] for kind in KINDS), len(terms), entities + terms, "".join(parts) + text[done:]
 
 
+def _replacements_by_text(texts: DataFrame, risky: DataFrame) -> DataFrame:
+    """Per ``text_hash`` with any, the pairs of a term and its replacement that the text needs."""
+    inputs = [F.col("text")]
+    listed = with_computed(texts.distinct(), inputs, lambda text: (_terms(_TERM.findall(text)),), "terms array<string>")
+    found = lookup(listed.selectExpr("text_hash", "explode(terms) AS term"), risky, ["term"], ["text_hash"], "inner")
+    return found.groupBy("text_hash").agg(F.expr("collect_set(array(term, replacement))"))
+
+
 def sanitize(docs: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
     """Add ``sanitized_text``, its ``pii_spans``, and their numbers ``n_<kind>`` and ``n_terms``.
 
@@ -174,11 +181,9 @@ def sanitize(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
 
     # Too many terms for every task to hold: a join gives each distinct text its own.
     text_hash, own = unused_name(docs, "text_hash"), unused_name(docs, "replacements")
-    distinct = _texts(docs, text_column).distinct()
-    listed = with_computed(distinct, [F.col("text")], lambda value: (_terms(_TERM.findall(value)),), "terms array<string>")
-    found = lookup(listed.selectExpr("text_hash", "explode(terms) AS term"), risky.frame, ["term"], ["text_hash"], "inner")
-    by_text = found.groupBy("text_hash").agg(F.expr("collect_set(array(term, replacement))")).toDF(text_hash, own)
+    by_text = _replacements_by_text(_texts(docs, text_column), risky.frame).toDF(text_hash, own)
     spread_by = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
     joined = lookup(docs.withColumn(text_hash, F.xxhash64(text)), by_text, [text_hash], spread_by)
-    sanitized = with_computed(joined, [text, F.col(own)], lambda value, pairs: _sanitize(value, dict(pairs or ())), _COLUMNS)
+    inputs = [text, F.col(own)]
+    sanitized = with_computed(joined, inputs, lambda value, pairs: _sanitize(value, dict(pairs or ())), _COLUMNS)
     return sanitized.drop(text_hash, own)
