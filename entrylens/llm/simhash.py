@@ -1,16 +1,19 @@
 """Near-duplicate groups by SimHash (Charikar, STOC 2002), found with a Gray-order hierarchical index.
 
-Equal fingerprints are collapsed first. Two that differ in at most ``d`` bits agree on one of ``d + 1`` blocks, so
-they are indexed once per block, rotated to put that block first. Each rotation is sorted by Gray rank and cut into
-shards of bounded size, however many fingerprints crowd together. A shard's shared pattern is the top node of its
-index: Spark prunes pairs of shards by these nodes, and ``gray_index`` descends the pairs that remain.
+Equal fingerprints are collapsed first. Two that differ in at most ``d`` bits agree on all but ``d`` of their blocks,
+so they are indexed once per choice of the agreeing blocks, which are moved to the front (Manku et al., WWW 2007).
+Each such *table* is sorted by Gray rank and cut into shards of bounded size, however many fingerprints crowd
+together. A shard's shared pattern is the top node of its index: Spark prunes pairs of shards by these nodes, and
+``gray_index`` descends the pairs that remain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize
-from entrylens.functions.sql import expressions
+from entrylens.checkpoints import materialize, materialize_measured
+from entrylens.functions.sql import array_of, expressions
 from entrylens.llm import gray_index
 from entrylens.llm.batches import column, unused_name, utf8_of, with_computed
 from entrylens.operators.graphs import connected_groups
@@ -31,6 +34,7 @@ SHARD_ROWS = 8192
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
+_MOST_TABLES = 128
 
 
 def _fingerprint(data: bytes, shingle_words: int) -> tuple[int]:
@@ -56,22 +60,53 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text_
     return with_computed(docs, [utf8_of(text_column)], compute, "fingerprint long")
 
 
-def _shards(nodes: DataFrame, blocks: int, shard_rows: int) -> DataFrame:
-    """Runs of fingerprints in Gray order, with their top node and the leading blocks at their two ends."""
-    width = 64 // blocks
-    turn = f"rotation * {width}"
-    ranked = nodes.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS rotation").selectExpr(
-        "rotation", "node", f"shiftleft(fingerprint, {turn}) | shiftrightunsigned(fingerprint, 64 - {turn}) AS code"
-    )
+@dataclass(frozen=True)
+class _Tables:
+    """The fingerprint's cut into ``blocks``, of which ``leading`` agree between any two near ones."""
+
+    blocks: int
+    leading: int
+
+    @classmethod
+    def cheapest(cls, fingerprints: int, max_distance: int, shard_rows: int) -> _Tables:
+        """More tables mean more copies, but longer leading bits, so that fewer shards have to meet."""
+        choices = [cls(max(max_distance, 1) + leading, leading) for leading in range(1, 6)]
+        affordable = (tables for tables in choices if tables.count <= _MOST_TABLES)
+        return min(affordable, key=lambda t: t.count * (1 + 4 * fingerprints / 2**t.leading_bits / shard_rows))
+
+    @property
+    def count(self) -> int:
+        return comb(self.blocks, self.leading)
+
+    @property
+    def leading_bits(self) -> int:
+        return 64 // self.blocks * self.leading
+
+    def codes(self) -> Iterator[str]:
+        """SQL for the fingerprint in each table. Bits that fill no block stay at the low end."""
+        width, spare = divmod(64, self.blocks)
+        for first in combinations(range(self.blocks), self.leading):
+            low_to_high = sorted(range(self.blocks), key=first.__contains__)
+            moved = (
+                f"shiftleft(shiftright(fingerprint, {spare + block * width}) & {2**width - 1}, {spare + place * width})"
+                for place, block in enumerate(low_to_high)
+            )
+            yield " | ".join([f"(fingerprint & {2**spare - 1})", *moved])
+
+
+def _shards(distinct: DataFrame, tables: _Tables, shard_rows: int) -> DataFrame:
+    """Runs of fingerprints in Gray order, with their top node and the leading bits at their two ends."""
+    ranked = distinct.selectExpr("fingerprint AS node", f"posexplode({array_of(tables.codes())}) AS (table_id, code)")
     ranked = ranked.withColumn("rank", F.col("code"))
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
     # The stored order makes the row numbers the same for a retried task.
-    ordered = materialize(ranked.orderBy("rotation", "rank"))
-    leading = f"shiftrightunsigned(rank, {64 - width})"
+    ordered = materialize(ranked.orderBy("table_id", "rank"))
+    leading = f"shiftrightunsigned(rank, {64 - tables.leading_bits})"
+    shard = f"(monotonically_increasing_id() DIV {shard_rows}) * {tables.count} + table_id AS shard"
     return materialize(
-        ordered.selectExpr("*", f"(monotonically_increasing_id() DIV {shard_rows}) * {blocks} + rotation AS shard")
-        .groupBy("rotation", "shard")
+        ordered.selectExpr("*", shard)
+        .groupBy("table_id", "shard")
         .agg(
             *expressions(
                 "sort_array(collect_list(struct(rank, code, node))) AS members",
@@ -80,16 +115,16 @@ def _shards(nodes: DataFrame, blocks: int, shard_rows: int) -> DataFrame:
                 f"array_distinct(array(min_by({leading}, rank), max_by({leading}, rank))) AS ends",
             )
         )
-        .selectExpr("rotation", "shard", "pattern", "mask", "ends", "members.code AS codes", "members.node AS nodes")
+        .selectExpr("table_id", "shard", "pattern", "mask", "ends", "members.code AS codes", "members.node AS nodes")
     )
 
 
 def _tiles(shards: DataFrame, max_distance: int) -> DataFrame:
-    """Every shard alone, and every two that a leading block spans and that their top nodes don't set apart."""
-    ends = shards.selectExpr("rotation", "explode(ends) AS block", "shard", "pattern", "mask")
-    others = ends.toDF("rotation", "block", "other", "other_pattern", "other_mask")
+    """Every shard alone, and every two that share leading bits and that their top nodes don't set apart."""
+    ends = shards.selectExpr("table_id", "explode(ends) AS prefix", "shard", "pattern", "mask")
+    others = ends.toDF("table_id", "prefix", "other", "other_pattern", "other_mask")
     pairs = (
-        ends.join(others, ["rotation", "block"])
+        ends.join(others, ["table_id", "prefix"])
         .where(f"shard < other AND bit_count((pattern ^ other_pattern) & mask & other_mask) <= {max_distance}")
         .select("shard", "other")
     )
@@ -99,14 +134,14 @@ def _tiles(shards: DataFrame, max_distance: int) -> DataFrame:
     return paired.unionByName(members, allowMissingColumns=True).repartition(tasks, "shard", "other")
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    leading_block = 2**64 - 2 ** (64 - 64 // (max_distance + 1))
+def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int, leading_bits: int) -> Iterator[pa.RecordBatch]:
+    equal_bits = 2**64 - 2 ** (64 - leading_bits)
     for batch in batches:
         for tile in zip(*batch.select(["codes", "nodes", "other_codes", "other_nodes"]).columns):
             codes, nodes, other_codes, other_nodes = (c.values.to_numpy() if c.is_valid else None for c in tile)
             if other_codes is not None:
                 other_codes, nodes = other_codes.view(np.uint64), np.concatenate([nodes, other_nodes])
-            one, other = gray_index.spanning_links(codes.view(np.uint64), other_codes, max_distance, leading_block)
+            one, other = gray_index.spanning_links(codes.view(np.uint64), other_codes, max_distance, equal_bits)
             ends = nodes[one], nodes[other]
             yield pa.record_batch({"low": np.minimum(*ends), "high": np.maximum(*ends)})
 
@@ -118,9 +153,10 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, shar
     """
     if not 0 <= max_distance < 32:
         raise ValueError(f"max_distance must be from 0 to 31, not {max_distance}")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest_id")))
-    shards = _shards(distinct.selectExpr("fingerprint", "fingerprint AS node"), max(max_distance, 1) + 1, shard_rows)
-    link = partial(_link_tiles, max_distance=max_distance)
+    distinct, measures = materialize_measured(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest_id")))
+    tables = _Tables.cheapest(measures["rows"], max_distance, shard_rows)
+    shards = _shards(distinct, tables, shard_rows)
+    link = partial(_link_tiles, max_distance=max_distance, leading_bits=tables.leading_bits)
     links = _tiles(shards, max_distance).mapInArrow(link, "low long, high long").distinct()
     nodes = distinct.selectExpr("fingerprint AS internal_id", "lowest_id")
     grouped = materialize(connected_groups(nodes, links).join(nodes, "internal_id"))

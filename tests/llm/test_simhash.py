@@ -43,8 +43,17 @@ def test_the_index_finds_exactly_the_near_pairs():
     assert sorted(found) == list(zip(*np.nonzero(np.bitwise_count(codes[:, None] ^ others) <= 4)))
 
 
-@pytest.mark.parametrize("max_distance, shard_rows", [(4, 8192), (4, 7), (0, 7), (9, 50)])
-def test_groups_equal_brute_force_however_they_are_sharded(spark, max_distance, shard_rows):
+def test_a_larger_corpus_gets_more_tables_with_longer_leading_bits():
+    chosen = [simhash._Tables.cheapest(size, 4, simhash.SHARD_ROWS) for size in (10**5, 10**8, 10**11)]
+    assert [(tables.count, tables.leading_bits) for tables in chosen] == [(5, 12), (15, 20), (35, 27)]
+
+
+@pytest.mark.parametrize(
+    "max_distance, shard_rows, leading", [(4, 8192, 1), (4, 7, 1), (4, 9, 3), (0, 7, 2), (9, 50, 1)]
+)
+def test_groups_equal_brute_force_however_they_are_sharded(spark, monkeypatch, max_distance, shard_rows, leading):
+    tables = simhash._Tables(max_distance + leading, leading)
+    monkeypatch.setattr(simhash._Tables, "cheapest", lambda *_: tables)
     prints = clustered_prints(2, 400)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     frame = spark.createDataFrame(list(enumerate(signed)), "doc_id long, fingerprint long")
