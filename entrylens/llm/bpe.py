@@ -166,17 +166,29 @@ class Tokenizer:
         return state["codec"]
 
 
-def _encode(text: str, tokenizer: Tokenizer, packed: bool) -> tuple:
-    ids = tokenizer.codec.encode(text)
+def _encoded(ids: bytes, packed: bool) -> tuple:
     return len(ids) // 4, ids if packed else np.frombuffer(ids, "<i4")
 
 
+def _encoded_columns(packed: bool) -> str:
+    return f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+
+
 def _decode(ids: bytes | list[int | None] | None, tokenizer: Tokenizer) -> tuple:
     if isinstance(ids, bytes):
         return (tokenizer.codec.decode(np.frombuffer(ids, "<u4")) if len(ids) % 4 == 0 else None,)
     return (None if ids is None or None in ids else tokenizer.codec.decode(np.array(ids, np.int64)),)
 
 
+def _encode(text: str, tokenizer: Tokenizer, packed: bool) -> tuple:
+    return _encoded(tokenizer.codec.encode(text), packed)
+
+
+def _round_trip(text: str, tokenizer: Tokenizer, packed: bool) -> tuple:
+    ids = tokenizer.codec.encode(text)
+    return *_encoded(ids, packed), *_decode(ids, tokenizer)
+
+
 def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text", packed: bool = False) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``: an array, or if ``packed``, little-endian unsigned 32-bit integers.
 
@@ -184,8 +196,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text", pac
     Texts and pieces of any length are encoded whole, repeated rows alike, and no rows give no rows. Other columns
     are kept, unless they have the name of a result. Nothing is shuffled.
     """
-    columns = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
-    return with_computed(docs, [text_of(text_column)], partial(_encode, tokenizer=tokenizer, packed=packed), columns)
+    compute = partial(_encode, tokenizer=tokenizer, packed=packed)
+    return with_computed(docs, [text_of(text_column)], compute, _encoded_columns(packed))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
@@ -194,3 +206,9 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_id
     They are bytes because a run of tokens may end inside a character. Cast them to a string to read them.
     """
     return with_computed(encoded, [column(ids_column)], partial(_decode, tokenizer=tokenizer), "decoded binary")
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text", packed: bool = False) -> DataFrame:
+    """``encode`` followed by ``decode``, in one Python worker per task instead of two."""
+    compute = partial(_round_trip, tokenizer=tokenizer, packed=packed)
+    return with_computed(docs, [text_of(text_column)], compute, f"{_encoded_columns(packed)}, decoded binary")

@@ -1,4 +1,5 @@
 import os
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -62,3 +63,10 @@ def test_unknown_ids_decode_to_null(spark):
     ids = spark.createDataFrame(list(enumerate(lists)), "doc_id long, token_ids array<int>")
     rows = by_id(bpe.decode(ids, bpe.Tokenizer.of(spark, BYTES)))
     assert [rows[doc_id].decoded for doc_id in range(5)] == [None, None, None, None, b"\xc3"]
+
+
+def test_a_corpus_makes_the_round_trip(spark, sample_archive, encoders):
+    rows = by_id(jobs.token_round_trip(spark, sample_archive))
+    for doc_id, text in jobs.read_table(spark, sample_archive, "documents", "doc_id", "text").collect():
+        ids = np.array(encoders[1](text), "<u4")
+        assert rows[doc_id][1:] == (len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())

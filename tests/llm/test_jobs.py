@@ -79,7 +79,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_archive, texts):
     labels = read_pairs(sample_archive, "labels", "doc_id", "quality")
     assert len(set(decoded.values())) == len(decoded) > len(texts) / 2
     assert not any(labels.get(at) == 0 or find_entities(text) for at, text in decoded.items())
-    assert all(row.n_chars == len(decoded[row.doc_id]) for row in rows)
+    assert all(row.is_lossless and row.n_chars == len(decoded[row.doc_id]) for row in rows)
     assert np.mean([text == texts[at] for at, text in decoded.items()]) > 0.7
     language, before = Counter(read_pairs(sample_archive, "documents", "doc_id", "lang").values()).most_common(1)[0]
     assert np.mean([row.lang == language for row in rows]) < 0.9 * before / len(texts)

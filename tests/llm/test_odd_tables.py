@@ -1,5 +1,8 @@
 """Every operator and pipeline stage on a table without rows, and on odd rows beside columns with clashing names."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,21 +66,33 @@ def odd_docs(spark):
     return docs.select("*", *(F.lit("mine").alias(name) for name in (*CLASHING, "a.b c")))
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, odd_docs, sample_archive):
+    """Each case's column types and rows. On so few rows a job mostly waits for planning, so several run at a time."""
+
+    def apply(operator):
+        result, empty = operator(odd_docs), operator(odd_docs.limit(0))
+        assert empty.dtypes == result.dtypes and not empty.collect()
+        return result.dtypes, result.collect()
+
+    cases = {operator: operator for operator in ONE_ROW_EACH + OTHERS}
+    cases |= {name: partial(stage, spark, sf_dir=sample_archive) for name, stage in corpus_pipeline.STAGES}
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(apply, operator) for case, operator in cases.items()}
+
+
 @pytest.mark.parametrize("operator", ONE_ROW_EACH + OTHERS)
-def test_operators(odd_docs, operator):
-    result, empty = operator(odd_docs), operator(odd_docs.limit(0))
-    rows = result.collect()
-    assert rows and len(set(map(str.lower, result.columns))) == len(result.columns)
-    assert empty.dtypes == result.dtypes and not empty.collect()
+def test_operators(outcomes, odd_docs, operator):
+    columns, rows = outcomes[operator].result()
+    assert rows and len({name.lower() for name, _ in columns}) == len(columns)
     if operator in ONE_ROW_EACH:
         passed_on = [(row["a.b c"], row.salt, row.text_hash, row.features, row.found) for row in rows]
         assert passed_on == [("mine",) * 5] * odd_docs.count()
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_stages(spark, odd_docs, sample_archive, name, stage):
-    result, empty = (stage(spark, docs, sample_archive) for docs in (odd_docs, odd_docs.limit(0)))
-    assert empty.dtypes == result.dtypes and not empty.collect()
-    assert name == "byte_bpe" or result.dtypes == odd_docs.dtypes[:5]
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_stages(outcomes, odd_docs, name):
+    columns, rows = outcomes[name].result()
+    assert name == "byte_bpe" or columns == odd_docs.dtypes[:5]
     expected = {"quality_rules": 4, "simhash_near_dedup": 9, "pii": 13, "byte_bpe": 13}
-    assert (count := len(result.collect())) == expected.get(name, count) > 0
+    assert len(rows) == expected.get(name, len(rows)) > 0
