@@ -51,8 +51,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by ``n_tokens`` and ``token_ids``. A null text has no tokens."""
-    return bpe.encode(docs.select(*COLUMNS), jobs.load_tokenizer(spark)).drop("text")
+    """Replace every row's text by its ``token_ids``, and say whether they decode to it. A null text has none."""
+    encoded = bpe.round_trip(docs.select(*COLUMNS), jobs.load_tokenizer(spark))
+    return encoded.selectExpr("* EXCEPT (text, decoded)", "decoded = binary(coalesce(text, '')) AS is_lossless")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
