@@ -93,8 +93,9 @@ def _observed(observation: Observation) -> dict[str, Any]:
 def materialize_measured(
     frame: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``frame`` and, in the same pass, count its ``rows`` and evaluate the given SQL aggregates."""
+    """``store`` the ``frame`` and, in the same pass, count its ``rows`` and evaluate the given SQL aggregates."""
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **aggregates}.items()]
     stored = store(frame.observe(observation, *metrics))
-    return stored, _observed(observation) or stored.agg(*metrics).first().asDict()
+    recounted = stored if store is materialize else frame
+    return stored, _observed(observation) or recounted.agg(*metrics).first().asDict()

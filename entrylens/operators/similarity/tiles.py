@@ -31,6 +31,7 @@ _WORK_PER_TASK = 100_000_000
 _EVERY_SHARD = "explode(sequence(0, shards - 1))"
 _SHARD_BY_ID = "pmod(xxhash64(internal_id), shards)"
 _SHARD_BY_BAG = "pmod(xxhash64(bag, cell), shards)"
+_SOME_SHARDS = f"explode(transform(sequence(0, visits - 1), visit -> ({_SHARD_BY_BAG} + visit) % shards))"
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ def _reduce_tiles(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks:
         "*",
         "true AS is_query",
         "pmod(xxhash64(internal_id, 1), lanes) AS lane",
-        f"{_SHARD_BY_BAG if partial else _EVERY_SHARD} AS shard",
+        f"{_SOME_SHARDS if partial else _EVERY_SHARD} AS shard",
     )
     held = index.selectExpr(
         "*",
@@ -104,7 +105,7 @@ def _reduce_tiles(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks:
     return (
         asking.unionByName(held, allowMissingColumns=True)
         .selectExpr("*", task)
-        .drop("field", "dfs", "copy_rank", "lanes", "shards")
+        .drop("field", "dfs", "copy_rank", "lanes", "shards", "visits")
         .repartitionById(tasks, "task")
         .groupBy(*_CELL, "lane", "shard", "task")
         .applyInArrow(lambda tile: run_tile(tile, kernel, labels), reducer.schema(queries))
@@ -152,8 +153,8 @@ def _cell_sizes(side: Vectors, name: str) -> DataFrame:
 def scan_cells(queries: Vectors, index: Vectors, reducer: Reducer, probe_rows: int | None = None) -> DataFrame:
     """Join two sides that have a row per vector and ``cell``, splitting each cell by its measured size.
 
-    With ``probe_rows`` the scan is partial: a query meets only one shard, of about that many rows, in each cell.
-    Rows with the same ``bag`` then share their shard.
+    With ``probe_rows`` the scan is partial: in each cell a query meets only as many shards as hold about that
+    many rows, starting with the one that has its own ``bag``.
     """
     partial = probe_rows is not None
     rows_met = f"least(index_rows, {probe_rows})" if partial else "index_rows"
@@ -175,7 +176,8 @@ def scan_cells(queries: Vectors, index: Vectors, reducer: Reducer, probe_rows: i
     shard_rows = probe_rows if partial else f"({tile_pairs} / least(query_rows, {sqrt(tile_pairs)}))"
     shards = f"ceil(greatest(index_weights / {tile_weights}, index_rows / {shard_rows})) AS shards"
     query_sides = f"greatest(query_weights / {tile_weights}, query_rows * index_rows / shards / {tile_pairs})"
-    lanes = f"ceil({query_sides} / {'shards' if partial else 1}) AS lanes"
-    splits = cells.select("*", shards).select(*_CELL, lanes, "shards")
+    visits = f"ceil(shards / ceil(index_rows / {rows_met})) AS visits"
+    lanes = f"ceil({query_sides} * visits / shards) AS lanes"
+    splits = cells.select("*", shards).select("*", visits).select(*_CELL, lanes, "shards", "visits")
     asking, held = (splits.attach_to(side.frame, _CELL, ["internal_id"], "inner") for side in (queries, index))
     return _reduce_tiles(asking, held, reducer, tasks, partial)

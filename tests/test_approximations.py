@@ -1,15 +1,18 @@
 """The approximate jobs against exact answers, with the errors they are allowed."""
 
 from collections import defaultdict
+from functools import partial
 from math import ceil, floor
 
 import pytest
 
 from entrylens import settings
-from entrylens.operators.similarity import percentiles
+from entrylens.operators.similarity import percentiles, search
 from entrylens.plans import cuts, emotions, matches, recommendations, terms
 from entrylens.plans.common_sql import LONG_SCORES, RECOMMENDED, VALID_DATE, WEIGHTS, query
+from entrylens.plans.inputs import fit_corpus
 from entrylens.plans.learning import latent_text_neighbors
+from entrylens.sources.archive import Archive
 from tests.comparing import assert_same_table, sql_rows
 
 
@@ -53,6 +56,18 @@ def test_text_neighbors(spark, archive, partial_search):
     assert_near_best(rows, sql_rows(archive, query(WEIGHTS, others)))
 
 
+def test_a_search_widens_beyond_one_tile(spark, odd_archive, configure):
+    configure(settings.CELL_ROWS.key, 1)
+    configure(settings.TILE_WEIGHTS.key, 20)
+    corpus, find = fit_corpus(Archive(spark, odd_archive), ["topics"]), partial(search.near_best_matches, score_share=1)
+    found, best = (
+        search.match_within(corpus.pools("topics"), corpus.vocabulary.vectors, 4, corpus.entry_count, method)
+        for method in (find, search.exact_matches)
+    )
+    scores = (search.one_row_per_match(lists, "matches", "internal_id").drop("neighbor_id") for lists in (found, best))
+    assert_same_table(*scores)
+
+
 def test_recommendations(spark, archive, partial_search):
     rows = recommendations.approx_recommend(spark, archive).collect()
     others = """
