@@ -6,7 +6,9 @@ records to buckets, every bucket answers each of its records with one integer, a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 from math import ceil
 from typing import Any
 
@@ -19,42 +21,63 @@ from entrylens.llm.batches import arrow_schema
 
 Block = dict[str, Any]
 Records = Sequence[np.ndarray]
-# Given records and which of them count: how many counted records are below each one, and how many are not above it.
-Ordering = Callable[[Records, np.ndarray], np.ndarray]
+# Gives each record its standing among the last so many: twice the number that are lower, plus the number that tie.
+Ordering = Callable[[Records, int], np.ndarray]
 
 # Splitters are picked from a sample of this many records per bucket, and of about this many in all at most.
 _SAMPLED_PER_BUCKET = 32
 _MOST_SAMPLED = 1_000_000
+# A task answers its buckets one after another. Starting it costs about as much as one of them.
+_BUCKETS_PER_TASK = 8
 
 
-def pack(records: Records) -> bytes:
-    """Equally long int64 columns, as compressed byte planes of their distances from each column's minimum."""
-    header, planes = [len(records), len(records[0])], []
+def _packed_parts(records: Records, ends: Sequence[int]) -> list[bytes]:
+    """``pack`` for each of the consecutive parts of ``records`` that end at ``ends``."""
+    header, planes = [len(records)], []
     for values in records:
         lowest = values.min() if len(values) else 0
-        distances = (values - lowest).view(np.uint64)
+        distances = (values - lowest).view(f"u{values.itemsize}")
         width = (int(distances.max(initial=0)).bit_length() + 7) // 8
         header += [lowest, width]
-        planes.append(distances.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
-    stream = zstandard.ZstdCompressor(level=1).compressobj(8 * len(header) + sum(map(len, planes)))
-    # Ending a block after each column gives it an entropy code of its own.
-    parts = (np.array(header, np.int64).tobytes(), *filter(None, planes))
-    return b"".join(stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts) + (
-        stream.flush()
-    )
+        planes += [np.ascontiguousarray(distances.view(np.uint8)[byte :: values.itemsize]) for byte in range(width)]
+    compressor, parts = zstandard.ZstdCompressor(level=1), []
+    for start, end in zip([0, *ends], ends):
+        first = np.array([end - start, *header], np.int64).tobytes()
+        stream = compressor.compressobj(len(first) + len(planes) * (end - start))
+        # Ending a block after each plane gives it an entropy code of its own.
+        blocks = [
+            stream.compress(data) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            for data in (first, *(plane[start:end] for plane in planes))
+        ]
+        parts.append(b"".join([*blocks, stream.flush()]))
+    return parts
+
+
+def pack(records: Records) -> bytes:
+    """Equally long integer columns, as compressed byte planes of their distances from each column's minimum."""
+    return _packed_parts(records, [len(records[0])])[0]
+
+
+def _unpacked_parts(parts: Iterable[bytes]) -> tuple[np.ndarray, list[int]]:
+    """``unpack`` for several parts side by side, and where each ends."""
+    contents = list(map(zstandard.ZstdDecompressor().decompress, parts))
+    shapes = [struct.unpack_from("2q", data) for data in contents]
+    ends, columns = list(accumulate(rows for rows, _ in shapes)), shapes[0][1]
+    records = np.zeros((columns, ends[-1]), np.int64)
+    as_bytes = records.view(np.uint8).reshape(columns, ends[-1], 8)
+    for data, start, end in zip(contents, [0, *ends], ends):
+        header = np.frombuffer(data, np.int64, 2 * columns, 16).reshape(columns, 2)
+        places = [(column, byte) for column, width in enumerate(header[:, 1].tolist()) for byte in range(width)]
+        planes = np.frombuffer(data, np.uint8)[16 * (columns + 1) :].reshape(len(places), end - start)
+        for (column, byte), plane in zip(places, planes):
+            as_bytes[column, start:end, byte] = plane
+        records[:, start:end] += header[:, :1]
+    return records, ends
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The columns that ``pack`` was given, as the rows of a matrix."""
-    data = zstandard.decompress(packed)
-    columns, rows = np.frombuffer(data, np.int64, 2).tolist()
-    header = np.frombuffer(data, np.int64, 2 * columns, 16).reshape(columns, 2)
-    wide, start = np.zeros((columns, rows, 8), np.uint8), 16 * (columns + 1)
-    for place, width in enumerate(header[:, 1].tolist()):
-        for plane in range(width):
-            wide[place, :, plane] = np.frombuffer(data, np.uint8, rows, start)
-            start += rows
-    return wide.view(np.int64)[:, :, 0] + header[:, :1]
+    """The columns that ``pack`` was given, as the rows of an int64 matrix."""
+    return _unpacked_parts([packed])[0]
 
 
 def map_blocks(blocks: DataFrame, compute: Callable[[Block], Sequence[Sequence]], columns: str) -> DataFrame:
@@ -74,79 +97,112 @@ def exchange(
     blocks: DataFrame,
     deal: Callable[[Block], tuple[np.ndarray, Records]],
     answer: Callable[[int, np.ndarray], np.ndarray],
-    tasks: int,
+    ranges: int,
 ) -> DataFrame:
     """Per ``block`` that deals any records, its packed ``answers`` in the order of those records.
 
-    ``deal`` returns a bucket number for each record. A negative number is a bucket that no other block shares.
+    ``deal`` returns a bucket for each record: one of ``ranges`` even numbers, a small one with an odd number in
+    between, or one with a negative number, which no other block shares.
     """
+    tasks = max(ceil(ranges / _BUCKETS_PER_TASK), min(ranges, blocks.sparkSession.sparkContext.defaultParallelism))
 
     def send(block: Block) -> list[list]:
         buckets, records = deal(block)
-        slots = np.argsort(buckets.astype(np.min_scalar_type(-2 * tasks - 2)), kind="stable")
-        parts = np.split(slots, np.flatnonzero(np.diff(buckets[slots])) + 1) if len(slots) else []
-        numbers = [int(buckets[part[0]]) for part in parts]
+        slots = np.argsort(buckets.astype(np.min_scalar_type(-2 * ranges - 2)), kind="stable")
+        if not len(slots):
+            return [[]] * 5
+        starts = np.flatnonzero(np.diff(ordered := buckets[slots], prepend=ordered[0] - 1))
+        numbers, ends = ordered[starts].tolist(), [*starts[1:].tolist(), len(slots)]
+        steps = np.diff(slots, prepend=0)
+        steps[starts] = slots[starts]
         return [
             numbers,
             [block["block"] if number < 0 else 0 for number in numbers],
-            [block["block"]] * len(parts),
-            [pack([np.diff(part, prepend=0)]) for part in parts],
-            [pack([values[part] for values in records]) for part in parts],
+            [block["block"]] * len(numbers),
+            _packed_parts([steps], ends),
+            _packed_parts([values[slots] for values in records], ends),
         ]
 
     def reply(messages: pa.Table) -> pa.Table:
-        parts = [unpack(packed.as_py()) for packed in messages["records"]]
-        ends, records = np.cumsum([part.shape[1] for part in parts]), np.concatenate(parts, axis=1)
-        parts.clear()
-        answers = np.split(answer(messages["bucket"][0].as_py(), records).astype(np.int64), ends[:-1])
-        return messages.select(["block", "slots"]).append_column("answers", [[pack([part]) for part in answers]])
+        records, ends = _unpacked_parts(messages["records"].to_pylist())
+        answers = answer(messages["bucket"][0].as_py(), records).astype(np.int64, copy=False)
+        return messages.select(["block", "slots"]).append_column("answers", [_packed_parts([answers], ends)])
 
     def gather(replies: pa.Table) -> pa.Table:
-        slots = np.concatenate([np.cumsum(unpack(packed.as_py())[0]) for packed in replies["slots"]])
+        steps, ends = _unpacked_parts(replies["slots"].to_pylist())
+        slots = np.concatenate([np.cumsum(part) for part in np.split(steps[0], ends[:-1])])
         answers = np.empty_like(slots)
-        answers[slots] = np.concatenate([unpack(packed.as_py())[0] for packed in replies["answers"]])
+        answers[slots] = _unpacked_parts(replies["answers"].to_pylist())[0][0]
         return pa.table({"block": replies["block"][:1], "answers": [pack([answers])]})
 
     return (
         map_blocks(blocks, send, "bucket long, salt long, block long, slots binary, records binary")
-        .repartition(tasks, "bucket", "salt")
-        .groupBy("bucket", "salt")
+        .selectExpr("*", f"int(pmod(bucket DIV 2 + hash(salt), {tasks})) AS task")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bucket", "salt")
         .applyInArrow(lambda messages: reply(messages), "block long, slots binary, answers binary")
         .groupBy("block")
         .applyInArrow(lambda replies: gather(replies), "block long, answers binary")
     )
 
 
-def _dense(values: np.ndarray) -> tuple[np.ndarray, int]:
-    distinct, places = np.unique(values, return_inverse=True)
-    return places, len(distinct)
-
-
-def lexicographic(records: Records, counted: np.ndarray) -> np.ndarray:
-    """The ``Ordering`` by the first column, then the second, and so on. Values must not be negative."""
-    return counts_by_place(lexicographic_places(records), counted)
+def distinct_places(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each non-negative key's place among the distinct ones, and their number."""
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits < 64:
+        # Sorting numbers that carry their own index is several times faster than an indirect sort.
+        tagged = keys << index_bits
+        tagged |= np.arange(len(keys))
+        tagged.sort()
+        order, ordered = tagged & (1 << index_bits) - 1, tagged >> index_bits
+    else:
+        ordered = keys[order := np.argsort(keys)]
+    is_new = np.zeros(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(is_new)
+    return places, int(np.count_nonzero(is_new)) + 1
+
+
+def _places_among(keys: np.ndarray, counted: int) -> tuple[np.ndarray, int]:
+    """Small numbers that compare with those of the last ``counted`` keys as the keys do, and a bound on them."""
+    if counted == len(keys):
+        return distinct_places(keys)
+    marks = np.unique(keys[len(keys) - counted :])
+    return np.searchsorted(np.column_stack([marks, marks + 1]).ravel(), keys, "right"), 2 * len(marks) + 1
+
+
+def lexicographic_places(records: Records, counted: int) -> tuple[np.ndarray, int]:
+    """As ``_places_among``, by the first column, then the second, and so on. Values must not be negative.
+
+    The columns' bits are shifted into one key, which is replaced by its place whenever it is full.
+    """
+    size = len(records[0])
+    key_bits = 62 - (size.bit_length() if counted == size else 0)
+    key, used = np.zeros(size, np.int64), 0
+    for values in records:
+        values = values - (values.min() if size else 0)
+        left = int(values.max(initial=0)).bit_length()
+        while used + left > key_bits:
+            left -= key_bits - used
+            key, bound = _places_among(key << key_bits - used | values >> left, counted)
+            values, used = values & (1 << left) - 1, (bound - 1).bit_length()
+        key <<= left
+        key |= values
+        used += left
+    return _places_among(key, counted)
 
 
-def lexicographic_places(records: Records) -> np.ndarray:
-    """Each record's place among the distinct ones. Columns are packed into one key for as long as it holds them."""
-    if not len(records[0]):
-        return np.zeros(0, np.int64)
-    key, size = 0, 1
-    for values in records:
-        values = values - values.min()
-        span = int(values.max()) + 1
-        if size * span >= 2**63:
-            key, size = _dense(key)
-        if size * span >= 2**63:
-            values, span = _dense(values)
-        key, size = key * span + values, size * span
-    return _dense(key)[0]
+def standings(counted_places: np.ndarray, bound: int) -> np.ndarray:
+    """The standing of each place below ``bound`` among the counted ones."""
+    counts = np.bincount(counted_places, minlength=bound)
+    return 2 * np.cumsum(counts) - counts
 
 
-def counts_by_place(places: np.ndarray, counted: np.ndarray, asked: np.ndarray | slice = slice(None)) -> np.ndarray:
-    """For the ``asked`` records, how many ``counted`` ones have a lower place, and how many no higher one."""
-    below = np.cumsum(np.bincount(places[counted] + 1, minlength=len(places) + 1))
-    return np.stack([below[places[asked]], below[places[asked] + 1]])
+def lexicographic(records: Records, counted: int) -> np.ndarray:
+    """The ``Ordering`` by columns."""
+    places, bound = lexicographic_places(records, counted)
+    return standings(places[len(places) - counted :], bound)[places]
 
 
 def choose_splitters(
@@ -167,17 +223,17 @@ def choose_splitters(
     if not samples:
         return None
     sample = np.concatenate(samples, axis=1)
-    order = np.argsort(ordering(sample, np.ones(sample.shape[1], bool))[0], kind="stable")
-    return sample[:, order[np.unique(np.arange(1, buckets) * len(order) // buckets)]]
+    order = np.argsort(standing := ordering(sample, sample.shape[1]), kind="stable")
+    picked = order[np.arange(1, buckets) * len(order) // buckets]
+    return sample[:, picked[np.unique(standing[picked], return_index=True)[1]]]
 
 
 def among_splitters(records: Records, splitters: np.ndarray | None, ordering: Ordering) -> np.ndarray:
-    """How many splitters are below each record, and how many are not above it."""
-    count = len(records[0])
+    """Each record's standing among the splitters: even between two of them, and odd if it ties with one."""
     if splitters is None:
-        return np.zeros((2, count), np.int64)
-    joined = [np.concatenate(pair) for pair in zip(records, splitters)]
-    return ordering(joined, np.arange(len(joined[0])) >= count)[:, :count]
+        return np.zeros(len(records[0]), np.int64)
+    joined = [np.concatenate([values, marks.astype(values.dtype)]) for values, marks in zip(records, splitters)]
+    return ordering(joined, splitters.shape[1])[: len(records[0])]
 
 
 def sample_sort(
@@ -194,16 +250,16 @@ def sample_sort(
 
     def deal(block: Block) -> tuple[np.ndarray, Records]:
         records = records_of(block)
-        below, not_above = among_splitters(records, splitters, ordering)
-        buckets = below + not_above
-        is_hot = (below < not_above) & (np.bincount(buckets)[buckets] * ranges > len(buckets))
-        return np.where(is_hot, -buckets, buckets), records
+        buckets = among_splitters(records, splitters, ordering)
+        numbers = np.arange(len(counts := np.bincount(buckets)))
+        is_hot = (numbers % 2 == 1) & (counts * ranges > len(buckets))
+        return np.where(is_hot, -numbers, numbers)[buckets], records
 
     def name(bucket: int, records: np.ndarray) -> np.ndarray:
         if bucket < 0:
             return np.full(records.shape[1], -bucket * names_per_bucket)
         if records.shape[1] > names_per_bucket:
             raise RuntimeError(f"The splitters left {records.shape[1]} records in one bucket; raise bucket_rows")
-        return bucket * names_per_bucket + ordering(records, np.ones(records.shape[1], bool))[0]
+        return bucket * names_per_bucket + ordering(records, records.shape[1]) // 2
 
     return exchange(blocks, deal, name, ranges)

@@ -24,46 +24,40 @@ from pyspark.sql import DataFrame
 
 from entrylens.checkpoints import scratch_table
 from entrylens.llm import block_exchange
-from entrylens.llm.block_exchange import Block, Records, unpack
+from entrylens.llm.block_exchange import Block, Records, standings, unpack
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_at_every_byte(data: bytes) -> np.ndarray:
     """The eight bytes from each position as one number."""
-    return np.ndarray(len(data), "<u8", data + bytes(7), strides=(1,))
+    return np.ndarray(len(data), "<u8", data + bytes(7), strides=(1,)).copy()
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    values = values * _MULTIPLIER
-    return (values ^ values >> np.uint64(32)) * _MULTIPLIER
-
-
-def fingerprints(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+def fingerprints(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` bytes, at least eight, from each of ``starts``."""
-    words, hashes = words_at_every_byte(data), np.zeros(len(starts), np.uint64)
+    hashes = np.zeros(len(starts), np.uint64)
     for offset in (*range(0, length - 8, 8), length - 8):
-        hashes = mixed(hashes ^ hashes >> np.uint64(29) ^ words[starts + offset])
+        hashes ^= words[offset:].take(starts)
+        for shift in (32, 29):
+            hashes ^= hashes >> np.uint64(shift)
+            hashes *= MULTIPLIER
     return hashes
 
 
-def _merged(records: Records, counted: np.ndarray) -> np.ndarray:
+def _merged(records: Records, counted: int) -> np.ndarray:
     """The ``Ordering`` of suffixes. Any two reach sampled positions after the same shift of at most two symbols."""
-    residues, first, second, near, far = records
-    groups = [np.flatnonzero(residues == residue) for residue in range(3)]
-    comparisons = (
-        (groups[1], [near], groups[2], [near]),
-        (groups[0], [first, near], groups[1], [first, far]),
-        (groups[2], [first, second, far], groups[0], [first, second, far]),
-    )
-    counts = np.zeros((2, len(residues)), np.int64)
-    for ones, their_key, others, other_key in comparisons:
-        keys = [np.concatenate([one[ones], other[others]]) for one, other in zip(their_key, other_key)]
-        places, counting = block_exchange.lexicographic_places(keys), np.concatenate([counted[ones], counted[others]])
-        counts[:, ones] += block_exchange.counts_by_place(places, counting, slice(len(ones)))
-        counting[len(ones) :] = False
-        counts[:, others] += block_exchange.counts_by_place(places, counting, slice(len(ones), None))
-    return counts
+    residues, first, second, near, far = records[:5]
+    result, first_counted = np.zeros(len(residues), np.int64), len(residues) - counted
+    # Each key orders two residues. One of them is counted against both, and the other against that one alone.
+    next_rank = np.where(residues == 0, near, far)
+    for own, other, key in ((1, 2, [near]), (0, 1, [first, next_rank]), (2, 0, [first, second, far])):
+        members = np.flatnonzero(residues != 3 - own - other)
+        tail, is_other = np.searchsorted(members, first_counted), residues[members] == other
+        places, bound = block_exchange.lexicographic_places([values[members] for values in key], len(members) - tail)
+        among_both, among_own = standings(places[tail:], bound), standings(places[tail:][~is_other[tail:]], bound)
+        result[members] += np.concatenate([among_both, among_own])[places + bound * is_other]
+    return result
 
 
 @dataclass(frozen=True)
@@ -89,19 +83,24 @@ class _Level:
         period = next(3**power for power in count() if 3**power >= self.depth)
         return -(-int(block["lengths"].sum()) // period) * period
 
-    def _sampled(self, size: int) -> np.ndarray:
-        return np.tile(np.repeat([False, True, True], 2**self.level), size // (3 * 2**self.level))
+    def _sample(self, values: np.ndarray, shift: int = 0) -> np.ndarray:
+        """The values that lie ``shift`` symbols after each sampled position."""
+        step = 2**self.level
+        symbols = np.roll(values, -shift * step).view(f"V{step * values.itemsize}")
+        sample = np.empty((len(symbols) // 3, 2), symbols.dtype)
+        sample[:, 0], sample[:, 1] = symbols[1::3], symbols[2::3]
+        return sample.view(values.dtype).ravel()
 
-    def _following(self, values: np.ndarray, places: np.ndarray, symbols: int | np.ndarray) -> np.ndarray:
-        return values.take(places + symbols * 2**self.level, mode="wrap").astype(np.int64, copy=False)
+    def _following(self, values: np.ndarray, places: np.ndarray, shift: int) -> np.ndarray:
+        return np.roll(values, -shift * 2**self.level).take(places)
 
     def symbols(self, block: Block) -> np.ndarray:
         if self.level == 0:
             return np.frombuffer(block["data"].ljust(self._padded_size(block), b"\0"), np.uint8)
         if self.level == 1:
             # Three bytes side by side are their own name.
-            first, second, third = self.above.sampled_triples(block)
-            return first << 16 | second << 8 | third
+            data = self.above.symbols(block).astype(np.int32)
+            return self.above._sample(data << 16 | np.roll(data, -1) << 8 | np.roll(data, -2))
         return unpack(block["names"])[0]
 
     def wanted(self, block: Block) -> np.ndarray:
@@ -111,13 +110,14 @@ class _Level:
             runs = np.column_stack([lengths - self.depth + 1, np.full_like(lengths, self.depth - 1)]).ravel()
             runs[-1] += self._padded_size(block) - lengths.sum()
             return np.repeat(np.tile([True, False], len(lengths)), runs)
-        wanted, step = self.above.wanted(block), 2**self.above.level
-        return (wanted | np.roll(wanted, step) | np.roll(wanted, 2 * step))[self.above._sampled(len(wanted))]
+        return self.above._sample(self.above._looked_at(self.above.wanted(block)))
+
+    def _looked_at(self, wanted: np.ndarray) -> np.ndarray:
+        return wanted | np.roll(wanted, 2**self.level) | np.roll(wanted, 2 * 2**self.level)
 
     def sampled_triples(self, block: Block) -> Records:
         symbols = self.symbols(block)
-        places = np.flatnonzero(self._sampled(len(symbols)))
-        return [self._following(symbols, places, shift) for shift in range(3)]
+        return [self._sample(symbols, shift) for shift in range(3)]
 
     def wanted_triples(self, block: Block) -> Records:
         symbols, places = self.symbols(block), np.flatnonzero(self.wanted(block))
@@ -125,15 +125,14 @@ class _Level:
 
     def suffixes(self, block: Block) -> Records:
         """Per wanted suffix: its residue, its first two symbols, and the ranks of its first two sampled positions."""
-        symbols, places = self.symbols(block), np.flatnonzero(self.wanted(block))
-        ranks = np.zeros(len(symbols), np.int64)
-        ranks[np.flatnonzero(self._sampled(len(symbols)))[self.below.wanted(block)]] = unpack(block["ranks"])[0]
-        residues = (places >> self.level) % 3
-        return [
-            residues,
-            *(self._following(symbols, places, shift) for shift in (0, 1)),
-            *(self._following(ranks, places, np.array(shifts)[residues]) for shifts in ((1, 0, 0), (2, 1, 2))),
-        ]
+        symbols, wanted, step = self.symbols(block), self.wanted(block), 2**self.level
+        all_residues = np.tile(np.repeat(np.arange(3, dtype=np.uint8), step), len(symbols) // (3 * step))
+        ranks = np.zeros(len(symbols) + 2 * step, np.int64)
+        ranks[np.flatnonzero(self._looked_at(wanted) & (all_residues > 0))] = unpack(block["ranks"])[0]
+        ranks[len(symbols) :] = ranks[: 2 * step]
+        residues = all_residues.take(places := np.flatnonzero(wanted))
+        near, far = ranks.take(places + step * (residues == 0)), ranks[step:].take(places + step * (residues != 1))
+        return [residues, *(self._following(symbols, places, shift) for shift in (0, 1)), near, far]
 
 
 def _stand_ins(prints: np.ndarray, owners: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +140,8 @@ def _stand_ins(prints: np.ndarray, owners: np.ndarray, borders: np.ndarray) -> t
 
     A block's windows that equal a border are spoken for by one with the lowest owner, all others by themselves.
     """
-    on_border, stand_ins = np.flatnonzero(np.isin(prints, borders)), np.arange(len(prints))
+    on_border, stand_ins = np.flatnonzero(np.isin(prints & 0xFFFF, borders & 0xFFFF)), np.arange(len(prints))
+    on_border = on_border[np.isin(prints[on_border], borders)]
     on_border = on_border[np.argsort(owners[on_border], kind="stable")]
     _, first, same = np.unique(prints[on_border], return_index=True, return_inverse=True)
     stand_ins[on_border] = on_border[first][same]
@@ -150,7 +150,8 @@ def _stand_ins(prints: np.ndarray, owners: np.ndarray, borders: np.ndarray) -> t
 
 def _follows_lower_owner(bucket: int, records: np.ndarray) -> np.ndarray:
     """Merge a range of the suffix array, and compare adjacent prefixes to find the runs of equal windows."""
-    order = np.argsort(_merged(records[:5], np.ones(records.shape[1], bool))[0])
+    size = records.shape[1]
+    order = np.sort(_merged(records, size) << 31 | np.arange(size)) & 2**31 - 1
     prints, owners = records[5, order], records[6, order]
     starts = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
     repeats = np.empty(len(order), bool)
@@ -204,22 +205,19 @@ class SuffixSorter:
         def windows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             starts = np.flatnonzero(top.wanted(block))
             owners = np.repeat(block["owners"], block["lengths"] - top.depth + 1)
-            return starts, fingerprints(block["data"], starts, top.depth).view(np.int64), owners
+            return starts, fingerprints(words_at_every_byte(block["data"]), starts, top.depth).view(np.int64), owners
 
         def records_of(block: Block) -> Records:
             return [*top.suffixes(block), *windows(block)[1:]]
 
-        def ordering(records: Records, counted: np.ndarray) -> np.ndarray:
-            return _merged(records[:5], counted)
-
         def deal(block: Block) -> tuple[np.ndarray, Records]:
             # A splitter may fall inside a run of equal windows. Such a run gets a bucket to itself.
             records = records_of(block)
-            buckets = 2 * block_exchange.among_splitters(records, splitters, ordering)[0]
+            buckets = block_exchange.among_splitters(records[:5], splitters, _merged)
             on_border, stand_ins = _stand_ins(*records[5:], borders)
             buckets[on_border] = 2 * np.searchsorted(borders, records[5][on_border]) + 1
             sent = stand_ins == np.arange(len(stand_ins))
-            return buckets[sent], [values[sent] for values in records]
+            return (buckets, records) if sent.all() else (buckets[sent], [values[sent] for values in records])
 
         def finish(block: Block) -> list:
             starts, prints, owners = windows(block)
@@ -227,8 +225,10 @@ class SuffixSorter:
             repeats[stand_ins == np.arange(len(starts))] = unpack(block["answers"])[0]
             return report(block, starts[repeats[stand_ins] | (owners > owners[stand_ins])])
 
-        with self._with_sample_ranks(self.blocks.select("block", "lengths", "owners", "data"), top) as ranked:
-            splitters = block_exchange.choose_splitters(ranked, records_of, ordering, self.windows, self.bucket_rows)
-            borders = np.zeros(0, np.int64) if splitters is None else np.sort(splitters[5])
-            answers = block_exchange.exchange(ranked, deal, _follows_lower_owner, len(borders) + 1)
+        with ExitStack() as result:
+            with self._with_sample_ranks(self.blocks.select("block", "lengths", "owners", "data"), top) as ranked:
+                splitters = block_exchange.choose_splitters(ranked, records_of, _merged, self.windows, self.bucket_rows)
+                borders = np.zeros(0, np.int64) if splitters is None else np.sort(splitters[5])
+                merged = block_exchange.exchange(ranked, deal, _follows_lower_owner, len(borders) + 1)
+                answers = result.enter_context(scratch_table(merged))
             yield block_exchange.map_blocks(self.blocks.join(answers, "block"), finish, columns)

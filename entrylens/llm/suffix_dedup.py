@@ -21,14 +21,15 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize, scratch_table
+from entrylens.checkpoints import materialize, materialize_measured, scratch_table
+from entrylens.functions.sql import expressions
 from entrylens.llm import block_exchange
-from entrylens.llm.batches import arrays_of, arrow_schema, column, rows_of, unused_name, utf8_of, with_computed
+from entrylens.llm.batches import arrays_of, arrow_schema, column, rows_of, unused_name, utf8_of
 from entrylens.llm.block_exchange import Block, Records
-from entrylens.llm.difference_cover import SuffixSorter, fingerprints, mixed, words_at_every_byte
+from entrylens.llm.difference_cover import MULTIPLIER, SuffixSorter, fingerprints, words_at_every_byte
 from entrylens.operators.skew import lookup
 
 MIN_BYTES = 50
@@ -43,8 +44,6 @@ _SPARE_HASH_BITS = 8
 
 _BLOCK_COLUMNS = """block long, digests array<binary>, offsets array<long>, owners array<long>, lengths array<long>,
     data binary"""
-_RESULT_COLUMNS = """n_bytes long, n_removed long, n_spans long, removed_spans array<struct<start: long, end: long>>,
-    kept_bytes binary"""
 
 
 def _in_blocks(strings: DataFrame, block_bytes: int) -> DataFrame:
@@ -90,39 +89,41 @@ class _AnchorFilter:
         """How much shorter than a window an anchor is."""
         return self.window * 3 // 10 - 2
 
-    def anchors(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Position, hash and owner wherever the first or last of a few consecutive hashed words is the least."""
-        words = (mixed(words_at_every_byte(block["data"])) >> np.uint64(32)).astype(np.uint32)
-        least, covered = words, 1
+    def anchors(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Position and hash wherever the first or last of a few consecutive hashed words is the least."""
+        words = words_at_every_byte(block["data"])
+        least = keys = (words * MULTIPLIER).view(np.uint16)[3::4].copy()
+        covered, length = 1, self.window - self.slack
         while step := min(covered, self.slack + 2 - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        positions = np.flatnonzero((least == words[: len(least)]) | (least == words[covered - 1 :]))
-        strings, within = _locate(block, positions)
-        fits = within + self.window - self.slack <= block["lengths"][strings]
-        hashes = fingerprints(block["data"], positions[fits], self.window - self.slack)
-        return positions[fits], (hashes >> np.uint64(64 - self.hash_bits)).view(np.int64), block["owners"][strings[fits]]
+        is_anchor = (least == keys[: len(least)]) | (least == keys[covered - 1 :])
+        for end in np.cumsum(block["lengths"]).tolist():
+            is_anchor[end - length + 1 : end] = False
+        positions = np.flatnonzero(is_anchor)
+        return positions, (fingerprints(words, positions, length) >> np.uint64(64 - self.hash_bits)).view(np.int64)
 
     def deal(self, block: Block) -> tuple[np.ndarray, Records]:
         hashes = np.sort(self.anchors(block)[1])
         distinct = hashes[np.diff(hashes, prepend=-1) > 0]
-        return distinct // -(-(2**self.hash_bits) // self.buckets), [distinct]
+        return 2 * (distinct // -(-(2**self.hash_bits) // self.buckets)), [distinct]
 
     @staticmethod
     def is_in_several_blocks(bucket: int, records: np.ndarray) -> np.ndarray:
-        _, same, counts = np.unique(records[0], return_inverse=True, return_counts=True)
-        return counts[same] > 1
+        same = block_exchange.distinct_places(records[0])[0]
+        return (np.bincount(same) > 1)[same]
 
     def pieces(self, block: Block) -> list:
         """The runs of windows that hold only shared anchors, each with its text's digest, offset and owner."""
-        positions, hashes, owners = self.anchors(block)
-        same = np.unique(hashes, return_inverse=True)[1]
+        (positions, hashes), text_ends = self.anchors(block), np.cumsum(block["lengths"])
+        owners = np.repeat(block["owners"], np.diff(np.searchsorted(positions, text_ends), prepend=0))
+        same = block_exchange.distinct_places(hashes)[0]
         shared = block_exchange.unpack(block["answers"])[0].astype(bool)
         any_owner = np.empty(len(shared), np.int64)
         any_owner[same] = owners
         shared[same[owners != any_owner[same]]] = True
 
         # Windows can't start just before a lone anchor or the end of a text. The runs are the gaps in between.
-        lone, text_ends = positions[~shared[same]], np.cumsum(block["lengths"])
+        lone = positions[~shared[same]]
         ends = np.sort(np.concatenate([lone - self.slack, text_ends - self.window + 1]))
         starts = np.sort(np.concatenate([[0], lone + 1, text_ends]))[:-1]
         starts, ends = starts[starts < ends], ends[starts < ends]
@@ -136,8 +137,7 @@ class _AnchorFilter:
         return [block["digests"][strings], block["offsets"][strings] + within, block["owners"][strings], texts]
 
 
-def _candidate_pieces(blocks: DataFrame, window: int, bucket_rows: int) -> DataFrame:
-    size = blocks.selectExpr("explode(lengths) AS length").agg(F.sum("length")).first()[0] or 0
+def _candidate_pieces(blocks: DataFrame, size: int, window: int, bucket_rows: int) -> DataFrame:
     anchors = max(1, 2 * size // (window * 3 // 10))
     sieve = _AnchorFilter(window, ceil(anchors / bucket_rows), anchors.bit_length() + _SPARE_HASH_BITS)
     answers = block_exchange.exchange(blocks, sieve.deal, sieve.is_in_several_blocks, sieve.buckets)
@@ -154,27 +154,46 @@ def _spans_by_piece(block: Block, windows: np.ndarray, window: int) -> list:
     return [block["digests"], block["owners"], pa.ListArray.from_arrays(offsets.astype(np.int32), spans)]
 
 
-def _repeats_by_text(texts: DataFrame, window: int, block_bytes: int, bucket_rows: int) -> DataFrame:
-    """Per distinct text of at least a window: ``text_digest``, its lowest ``owner``, and the ``spans`` that it loses."""
-    distinct = texts.where(f"length(data) >= {window}").groupBy("data").agg(F.min("owner").alias("owner"))
-    # Long texts are cut into overlapping segments, so that no task holds more than a block.
+def _segments(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """Long texts are cut into overlapping segments, so that no task holds more than a block."""
     offsets = f"sequence(0L, length(data) - {window}, {block_bytes})"
     segment = f"struct(offset, substring(data, int(offset) + 1, {block_bytes + window - 1}) AS data)"
-    segments = distinct.selectExpr("*", "unhex(md5(data)) AS digest").selectExpr(
-        "digest", "owner", f"inline(transform({offsets}, offset -> {segment}))"
-    )
-    with ExitStack() as scratch:
-        with scratch_table(_in_blocks(segments, block_bytes)) as text_blocks:
-            listed = text_blocks.selectExpr("inline(arrays_zip(digests, owners, offsets)) AS (text_digest, owner, offset)")
-            first_owners = scratch.enter_context(scratch_table(listed.where("offset = 0").drop("offset")))
-            found = _candidate_pieces(text_blocks, window, bucket_rows)
-            measured = found.selectExpr("*", "unhex(md5(data)) AS digest", "bigint(length(data)) AS length")
-            occurrences = scratch.enter_context(scratch_table(measured))
-
-        pieces = occurrences.groupBy("digest", "data").agg(F.min("owner").alias("owner"), F.lit(0).alias("offset"))
-        blocks = scratch.enter_context(scratch_table(_in_blocks(pieces, block_bytes)))
-        size, count = blocks.selectExpr("explode(lengths) AS n").selectExpr("coalesce(sum(n), 0)", "count(1)").first()
-        sorter = SuffixSorter(blocks, size, size - count * (window - 1), window, bucket_rows)
+    return texts.selectExpr("digest", "owner", f"inline(transform({offsets}, offset -> {segment}))")
+
+
+def _distinct_in_blocks(
+    strings: DataFrame, window: int, block_bytes: int, scratch: ExitStack
+) -> tuple[DataFrame, dict[str, int]]:
+    """Stored blocks with each distinct ``data`` once, under its lowest ``owner``.
+
+    The measures are the distinct strings' number of ``rows``, their total ``size``, and the ``most_copies`` of any.
+    """
+
+    def store(distinct: DataFrame) -> DataFrame:
+        return scratch.enter_context(scratch_table(_in_blocks(_segments(distinct, window, block_bytes), block_bytes)))
+
+    summary = expressions("min(owner) AS owner", "count(1) AS copies", "unhex(md5(data)) AS digest")
+    sizes = {"size": "coalesce(sum(length(data)), 0)", "most_copies": "coalesce(max(copies), 0)"}
+    return materialize_measured(strings.groupBy("data").agg(*summary).where("owner IS NOT NULL"), store, **sizes)
+
+
+def _repeats_by_text(texts: DataFrame, window: int, block_bytes: int, bucket_rows: int) -> tuple[DataFrame, int]:
+    """Per distinct text: ``text_digest``, its lowest ``owner``, and the ``starts`` and ``ends`` of what it loses.
+
+    The number is that of the rows with the commonest text.
+    """
+    with ExitStack() as scratch, ExitStack() as early:
+        text_blocks, text_sizes = _distinct_in_blocks(texts, window, block_bytes, early)
+        listed = text_blocks.selectExpr("inline(arrays_zip(digests, owners, offsets)) AS (text_digest, owner, offset)")
+        first_owners = scratch.enter_context(scratch_table(listed.where("offset = 0").drop("offset")))
+        candidates = _candidate_pieces(text_blocks, text_sizes["size"], window, bucket_rows)
+        pieces = early.enter_context(scratch_table(candidates))
+        blocks, sizes = _distinct_in_blocks(pieces, window, block_bytes, scratch)
+        located = pieces.selectExpr("* EXCEPT (data)", "unhex(md5(data)) AS digest", "bigint(length(data)) AS length")
+        occurrences = scratch.enter_context(scratch_table(located))
+        early.close()
+
+        sorter = SuffixSorter(blocks, sizes["size"], sizes["size"] - sizes["rows"] * (window - 1), window, bucket_rows)
         columns = "digest binary, first_owner long, spans array<struct<start: long, end: long>>"
         with sorter.repeated_windows(partial(_spans_by_piece, window=window), columns) as sorted_out:
             verdicts = scratch.enter_context(scratch_table(sorted_out))
@@ -182,24 +201,28 @@ def _repeats_by_text(texts: DataFrame, window: int, block_bytes: int, bucket_row
         # A piece loses what the suffix array says in its first document, and all of itself in later ones.
         lost = "inline(if(owner > first_owner, array(struct(0L AS start, length AS end)), spans))"
         spans = (
-            lookup(occurrences.drop("data"), verdicts, ["digest"], ["text_digest", "offset"], "inner")
+            lookup(occurrences, verdicts, ["digest"], ["text_digest", "offset"], "inner", sizes["most_copies"])
             .selectExpr("text_digest", "offset", lost)
             .groupBy("text_digest")
-            .agg(F.expr("sort_array(collect_list(array(offset + start, offset + end))) AS spans"))
+            .agg(*expressions(*(f"sort_array(collect_list(offset + {edge})) AS {edge}s" for edge in ("start", "end"))))
+            # With both lists sorted, spans that touch or overlap are those with no gap before the next start.
+            .selectExpr(
+                "text_digest",
+                "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1]) AS starts",
+                "filter(ends, (end, i) -> i = size(ends) - 1 OR end < starts[i + 1]) AS ends",
+            )
         )
-        return materialize(first_owners.join(spans, "text_digest", "left"))
+        return materialize(first_owners.join(spans, "text_digest", "left")), text_sizes["most_copies"]
+
 
+def _without_spans(data: Column, spans: Column) -> Column:
+    def gaps(whole: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(whole))
+        parts = F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+        return F.array_join(parts, "").cast("binary")
 
-def _cut(data: bytes, is_copy: bool | None, spans: list[list[int]] | None) -> tuple:
-    merged: list[list[int]] = []
-    for start, end in [(0, len(data))] if is_copy else spans or ():
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    edges = [0, *(edge for span in merged for edge in span), len(data)]
-    kept = b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return len(data), len(data) - len(kept), len(merged), list(map(tuple, merged)), kept
+    # The one-element array makes the bytes a variable, so that they aren't copied again for every gap.
+    return F.transform(F.array(data), gaps)[0]
 
 
 def remove_repeats(
@@ -223,9 +246,21 @@ def remove_repeats(
     if min_bytes < 10:
         raise ValueError(f"min_bytes must be at least 10, not {min_bytes}")
     owner, data = column(id_column).cast("long"), utf8_of(text_column)
-    texts = docs.select(owner.alias("owner"), data.alias("data")).where("owner IS NOT NULL")
-    digest, first, spans = (unused_name(docs, name) for name in ("text_digest", "first_owner", "lost_spans"))
-    repeats = _repeats_by_text(texts, min_bytes, block_bytes, bucket_rows).toDF(digest, first, spans)
-    joined = lookup(docs.withColumn(digest, F.unhex(F.md5(data))), repeats, [digest], [id_column])
-    inputs = [data, owner > F.col(first), F.when(owner == F.col(first), F.col(spans))]
-    return with_computed(joined, inputs, _cut, _RESULT_COLUMNS).drop(digest, first, spans)
+    texts = docs.select(owner.alias("owner"), data.alias("data")).where(f"length(data) >= {min_bytes}")
+    repeats, most_copies = _repeats_by_text(texts, min_bytes, block_bytes, bucket_rows)
+    digest, found = (unused_name(docs, name) for name in ("text_digest", "found"))
+    # A text that is too short to lose anything joins by its id, so that very many empty ones are no hot key.
+    key = F.when(F.length(data) >= min_bytes, F.unhex(F.md5(data))).otherwise(owner.cast("string").cast("binary"))
+    by_text = repeats.selectExpr(f"text_digest AS {digest}", f"struct(owner, starts AS start, ends AS end) AS {found}")
+    joined = lookup(docs.withColumn(digest, key), by_text, [digest], [id_column], most_per_key=most_copies)
+
+    size, first = F.length(data).cast("long"), F.col(f"{found}.owner")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
+    spans = F.when(owner > first, whole).when(owner == first, F.arrays_zip(f"{found}.start", f"{found}.end"))
+    return (
+        joined.withColumn("removed_spans", F.coalesce(spans, F.array()))
+        .withColumn("kept_bytes", _without_spans(data, F.col("removed_spans")))
+        .withColumns({"n_bytes": size, "n_removed": size - F.length("kept_bytes")})
+        .withColumn("n_spans", F.size("removed_spans").cast("long"))
+        .drop(digest, found)
+    )
