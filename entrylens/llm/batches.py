@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from entrylens.functions.sql import identifier
 
@@ -76,8 +76,9 @@ def with_computed_together(
     """As ``with_computed``, for a function that takes a list of values per input and returns a list of rows."""
     added, added_types = StructType.fromDDL(columns), arrow_schema(columns)
     kept = [field for field in frame.schema if field.name.lower() not in map(str.lower, added.names)]
-    schema, width = StructType([*kept, *added]), len(kept)
-    names = schema.names
+    # In between, columns go by their places, so that no name of the caller's can clash or need quoting.
+    schema = StructType([StructField(f"_{place}", field.dataType) for place, field in enumerate([*kept, *added])])
+    names, width = schema.names, len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,5 +86,6 @@ def with_computed_together(
                 results = compute(*(values.to_pylist() for values in part.columns[width:]))
                 yield pa.record_batch([*part.columns[:width], *arrays_of(results, added_types)], names=names)
 
-    arguments = (value.alias(unused_name(frame, f"input_{place}")) for place, value in enumerate(inputs))
-    return frame.select(*(column(field.name) for field in kept), *arguments).mapInArrow(run, schema.toNullable())
+    given = enumerate([*(column(field.name) for field in kept), *inputs])
+    computed = frame.select(*(value.alias(f"_{place}") for place, value in given)).mapInArrow(run, schema)
+    return computed.toDF(*(field.name for field in (*kept, *added)))
