@@ -5,8 +5,8 @@ of names is sorted by recursion, and the remaining suffixes are merged in. Every
 
 A block's string at ``level`` holds one symbol per sampled position of the level above, in the same order. That
 interleaves ``2 ** level`` strings, so a symbol's successor lies that many places on. A symbol stands for
-``3 ** level`` bytes. Only the first ``depth`` bytes of a suffix matter here, so the recursion ends once a triple is
-that long, and whatever follows a piece of text in its block merely breaks ties.
+``3 ** level`` bytes. Only the first ``depth`` bytes of a suffix matter here, so the recursion ends once a few symbols
+are that long, and whatever follows a piece of text in its block merely breaks ties.
 
 A block has its pieces' ``lengths`` and ``owners``, and their bytes in ``data``. A *window* is a suffix whose first
 ``depth`` bytes lie within one piece.
@@ -14,10 +14,11 @@ A block has its pieces' ``lengths`` and ``owners``, and their bytes in ``data``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from itertools import count
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ from entrylens.llm import block_exchange
 from entrylens.llm.block_exchange import Block, Records, standings, unpack
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Sorting suffixes by this many symbols outright is cheaper than the three exchanges of a further level.
+_LAST_LEVEL_SYMBOLS = 6
 
 
 def words_at_every_byte(data: bytes) -> np.ndarray:
@@ -34,12 +37,12 @@ def words_at_every_byte(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(7), strides=(1,)).copy()
 
 
-def fingerprints(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes, at least eight, from each of ``starts``."""
+def fingerprints(words: np.ndarray, starts: np.ndarray, length: int, shifts: Sequence[int] = (32, 29)) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes, at least eight, from each of ``starts``. Each shift mixes once."""
     hashes = np.zeros(len(starts), np.uint64)
     for offset in (*range(0, length - 8, 8), length - 8):
         hashes ^= words[offset:].take(starts)
-        for shift in (32, 29):
+        for shift in shifts:
             hashes ^= hashes >> np.uint64(shift)
             hashes *= MULTIPLIER
     return hashes
@@ -77,7 +80,7 @@ class _Level:
 
     @property
     def is_last(self) -> bool:
-        return 3 ** (self.level + 1) >= self.depth
+        return _LAST_LEVEL_SYMBOLS * 3**self.level >= self.depth
 
     def _padded_size(self, block: Block) -> int:
         period = next(3**power for power in count() if 3**power >= self.depth)
@@ -119,9 +122,9 @@ class _Level:
         symbols = self.symbols(block)
         return [self._sample(symbols, shift) for shift in range(3)]
 
-    def wanted_triples(self, block: Block) -> Records:
+    def wanted_prefixes(self, block: Block) -> Records:
         symbols, places = self.symbols(block), np.flatnonzero(self.wanted(block))
-        return [self._following(symbols, places, shift) for shift in range(3)]
+        return [self._following(symbols, places, shift) for shift in range(ceil(self.depth / 3**self.level))]
 
     def suffixes(self, block: Block) -> Records:
         """Per wanted suffix: its residue, its first two symbols, and the ranks of its first two sampled positions."""
@@ -186,7 +189,7 @@ class SuffixSorter:
                 named = named.toDF("block", "names").join(self.blocks.select("block", "lengths"), "block")
                 names = steps.enter_context(scratch_table(named))
             if below.is_last:
-                sort = (names, below.wanted_triples, by_columns)
+                sort = (names, below.wanted_prefixes, by_columns)
             else:
                 sort = (steps.enter_context(self._with_sample_ranks(names, below)), below.suffixes, _merged)
             ranks = block_exchange.sample_sort(*sort, self._wanted_count(below), self.bucket_rows)

@@ -100,7 +100,8 @@ class _AnchorFilter:
         for end in np.cumsum(block["lengths"]).tolist():
             is_anchor[end - length + 1 : end] = False
         positions = np.flatnonzero(is_anchor)
-        return positions, (fingerprints(words, positions, length) >> np.uint64(64 - self.hash_bits)).view(np.int64)
+        hashes = fingerprints(words, positions, length, shifts=[32])
+        return positions, (hashes >> np.uint64(64 - self.hash_bits)).view(np.int64)
 
     def deal(self, block: Block) -> tuple[np.ndarray, Records]:
         hashes = np.sort(self.anchors(block)[1])
@@ -139,7 +140,9 @@ class _AnchorFilter:
 
 def _candidate_pieces(blocks: DataFrame, size: int, window: int, bucket_rows: int) -> DataFrame:
     anchors = max(1, 2 * size // (window * 3 // 10))
-    sieve = _AnchorFilter(window, ceil(anchors / bucket_rows), anchors.bit_length() + _SPARE_HASH_BITS)
+    # An anchor is one number where a suffix is several, so a bucket holds more of them.
+    buckets = ceil(anchors / (5 * bucket_rows))
+    sieve = _AnchorFilter(window, buckets, anchors.bit_length() + _SPARE_HASH_BITS)
     answers = block_exchange.exchange(blocks, sieve.deal, sieve.is_in_several_blocks, sieve.buckets)
     columns = "text_digest binary, offset long, owner long, data binary"
     return block_exchange.map_blocks(blocks.join(answers, "block"), sieve.pieces, columns)

@@ -51,7 +51,7 @@ def test_odd_rows(spark):
     assert_equals_brute_force(spark, [*enumerate(ODD_TEXTS), *extremes, *repeated, *inside_a_character])
 
 
-@pytest.mark.parametrize("window", [50, 12])
+@pytest.mark.parametrize("window", [12, 50, 70])
 def test_many_blocks_and_buckets_change_nothing(spark, tiny_limits, window):
     runs = [(600 + length, "-" * length) for length in range(45, 200, 7)]
     rows = [*patchwork(window, 60), *runs, (900, prose(4, 1500)), (901, prose(4, 1500)[3:])]
