@@ -105,9 +105,7 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, input_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = load_tokenizer(spark, ranks_path)
-    encoded = bpe.encode(_texts(spark, input_dir), tokenizer, packed=True).drop("text")
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    return bpe.round_trip(_texts(spark, input_dir), load_tokenizer(spark, ranks_path), packed=True).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
