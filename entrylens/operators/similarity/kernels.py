@@ -87,10 +87,11 @@ def _cosines(
         for row, passing in enumerate(map(np.flatnonzero, gate)):
             scores[row, passing] = right.take(passing, axis=0) @ chunk[row]
         asked = np.arange(*np.searchsorted(rows, [first, first + step]))
-        is_long = counts[asked] >= (np.inf if gates else _LONG_POSTING_LIST)
+        is_long = counts[asked] >= _LONG_POSTING_LIST
         long, short = asked[is_long], asked[~is_long]
         for row, weight, begin, count in zip(*(values[long].tolist() for values in (rows, weights, begins, counts))):
             postings = slice(begin, begin + count)
+            postings = begin + gate[row - first].take(holders[postings]).nonzero()[0] if gates else postings
             np.add.at(scores[row - first], holders[postings], weight * held_weights[postings])
         for part in np.array_split(short, 1 + len(short) // _SHORT_LISTS_AT_ONCE):
             sizes = counts[part]
