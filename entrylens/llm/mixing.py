@@ -3,7 +3,7 @@
 Document ``i`` has ``n_i`` tokens, and a membership ``p_ig`` in each group ``g``: its posterior in a domain, and 1 in
 its own source. If it is drawn ``r_i`` times on average, the group expects ``E_g = sum_i r_i n_i p_ig`` tokens. The
 rates minimize ``sum_g (E_g - T_g)^2 / S_g`` for ``0 <= r_i <= max_rate``, where ``T_g`` is the group's target and
-``S_g`` its supply, by projected gradient descent. One step is one aggregation: the driver sees the groups' totals,
+``S_g`` its supply, by projected gradient descent. One step is one aggregation: it collects the groups' totals,
 and the executors derive every rate from the steps so far.
 """
 
