@@ -10,6 +10,7 @@ Bytes are handled as Latin-1 characters, because the Aho-Corasick automaton matc
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,19 @@ from entrylens.llm.batches import column, text_of, with_computed
 # Contractions, words, numbers, other marks and white space: the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that were assigned after Unicode 16.0, in hexadecimal. ``tiktoken`` splits by that version,
+# in which they are neither, while ``regex`` may know them.
+_LATER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_LATER_RANGES = "".join("-".join(chr(int(end, 16)) for end in ends.split("-")) for ends in _LATER_CODE_POINTS.split())
+# The first class lets the search pass over Latin, Greek and Cyrillic text without trying every range.
+_LATER_CHARACTER = re.compile(rf"[^\x00-\u0557](?<=[{_LATER_RANGES}])")
+_NEVER_ASSIGNED = "\uffff"
+
 # A worker's two memos start afresh at these sizes, and longer pieces aren't remembered.
 _MEMO_PIECES = 400_000
 _MEMO_PAIRS = 400_000
@@ -47,7 +61,7 @@ class Codec(dict):
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
         self.ids = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self.size = max(ranks.values()) + 1
         by_id = {rank: token for token, rank in ranks.items()}
@@ -130,9 +144,16 @@ class Codec(dict):
             self[piece] = packed
         return packed
 
+    def _pieces(self, text: str) -> list[str]:
+        """The matches of the split pattern, for which characters newer than Unicode 16.0 are unassigned."""
+        masked, replaced = (text, 0) if text.isascii() else _LATER_CHARACTER.subn(_NEVER_ASSIGNED, text)
+        if not replaced:
+            return self.pattern.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in self.pattern.finditer(masked)]
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, self.split(text, concurrent=False)))
+        return b"".join(map(self.__getitem__, self._pieces(text)))
 
     def decode(self, ids: np.ndarray) -> bytes | None:
         """The bytes that ``ids`` stand for; none if one of them isn't in the vocabulary."""

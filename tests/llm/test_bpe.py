@@ -28,12 +28,22 @@ def encoders(ranks):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aeinst h'.0\n", max_size=120))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("aeinst h'.0\n", max_size=120))
 def test_backtracking_reproduces_the_merges(encoders, text):
     ours, theirs = encoders
     assert np.frombuffer(ours(text), "<u4").tolist() == theirs(text)
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # A letter, a digit and a mark merge with any byte after them, so the ids show where a piece ends.
+    merged = (first + bytes([second]) for first in (b"a", b"1", b".") for second in range(256))
+    ranks = BYTES | {token: rank for rank, token in enumerate(merged, len(BYTES))}
+    codec, library = bpe.Codec(ranks), library_encoding(ranks)
+    for start in (*range(0, 0xD800, 0x800), *range(0xE000, 0x110000, 0x800)):
+        text = "".join(f"a{character}1{character}.{character}" for character in map(chr, range(start, start + 0x800)))
+        assert np.array_equal(np.frombuffer(codec.encode(text), "<u4"), library.encode_ordinary(text)), hex(start)
+
+
 def test_a_token_that_no_merge_makes_matches_only_a_whole_piece():
     ranks = BYTES | {b"bc": 256, b"ab": 257, b"cd": 258, b"abcd": 259, b"aa": 260, b"aaaa": 261}
     codec, library = bpe.Codec(ranks), library_encoding(ranks)
