@@ -17,8 +17,8 @@ FEATURES = 4096
 MAX_DOMAINS = 256
 
 
-def constant(values: list, sql_type: str) -> Column:
-    """A long or nested list as one literal."""
+def constant(values: list | dict, sql_type: str) -> Column:
+    """A long or nested list, or a dictionary, as one literal."""
     return F.from_json(F.lit(json.dumps(values)), sql_type)
 
 

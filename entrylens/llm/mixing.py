@@ -3,8 +3,10 @@
 Document ``i`` has ``n_i`` tokens, and a membership ``p_ig`` in each group ``g``: its posterior in a domain, and 1 in
 its own source. If it is drawn ``r_i`` times on average, the group expects ``E_g = sum_i r_i n_i p_ig`` tokens. The
 rates minimize ``sum_g (E_g - T_g)^2 / S_g`` for ``0 <= r_i <= max_rate``, where ``T_g`` is the group's target and
-``S_g`` its supply, by projected gradient descent. One step is one aggregation: it collects the groups' totals,
-and the executors derive every rate from the steps so far.
+``S_g`` its supply, by projected gradient descent.
+
+One step is one aggregation, in which the executors derive every rate from the steps so far. Only the domains' totals
+are collected. The sources and their steps stay in a table, so there may be as many of them as there are documents.
 """
 
 from __future__ import annotations
@@ -12,45 +14,41 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize_columns
+from entrylens.checkpoints import materialize_columns, materialize_measured
+from entrylens.functions.sql import array_of, double_literal, expressions
 from entrylens.llm.batches import column, unused_name
 from entrylens.llm.domains import constant
+from entrylens.operators.skew import MeasuredTable, row_bytes
 
-# Relative weights by group, or a rule that makes them from the groups' supplies of tokens.
-Weights = Mapping[str, float] | Callable[[Mapping[str, float]], Mapping[str, float]]
+# Relative weights by group, or a rule that makes one from the columns of a group's name and its supply of tokens.
+Weights = Mapping[str, float] | Callable[[Column, Column], Column]
 
 OTHER_SOURCES = "(other)"
-MAX_SOURCES = 1024
 
 # The gradient's Lipschitz constant is at most 2, one for the domains and one for the sources.
 _STEP_SIZE = 2 / 3
+# Rounding a step hides the order in which the tasks' sums were added.
+_STEP_DECIMALS = 9
 
 
 def tempered(exponent: float, without: Collection[str] = ()) -> Weights:
     """Weights of ``supply ** exponent``: 1 keeps the natural shares, 0 makes them equal."""
-    return lambda supply: {name: tokens**exponent for name, tokens in supply.items() if name not in without}
-
-
-@dataclass(frozen=True)
-class Group:
-    """A domain's or source's tokens: those that it has, those that it should get, and those that it can expect."""
-
-    kind: str
-    name: str
-    supply: float
-    target: float
-    expected: float
+    return lambda name, supply: F.when(~name.isin(list(without)), F.pow(supply, float(exponent)))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The documents with their ``rate`` and drawn number of ``copies``, and how near each group comes to its target."""
+    """The documents with their ``rate`` and drawn number of ``copies``, and how near each group comes to its target.
+
+    ``groups`` has a row per domain and source: its ``kind`` and ``name``, the tokens that it has (``supply``), those
+    that it should get (``target``) and those that it can expect (``expected``).
+    """
 
     rated: DataFrame
-    groups: list[Group]
+    groups: DataFrame
 
     def sample(self) -> DataFrame:
         """Every document, repeated by its number of copies."""
@@ -58,23 +56,53 @@ class Mixture:
         return self.rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), "copies"))).drop(copy)
 
 
-def _targets(weights: Weights, names: Sequence[str], supplies: Sequence[float], total: float) -> list[float]:
-    """Share ``total`` among the groups that have a token. If none of them has any weight, they keep their shares."""
-    supply = {name: tokens for name, tokens in zip(names, supplies) if tokens >= 1}
-    given = weights(supply) if callable(weights) else weights
-    if any(not weight >= 0 for weight in given.values()):
-        raise ValueError(f"Weights must not be negative: {given}")
-    shares = [given.get(name, 0) * (name in supply) for name in names]
-    shares = shares if any(shares) else supplies
-    return [total * share / (sum(shares) or 1) for share in shares]
+def _weight(weights: Weights, name: Column, supply: Column) -> Column:
+    """A group's weight, or null if it has none."""
+    if callable(weights):
+        return weights(name, supply).cast("double")
+    return F.try_element_at(constant(dict(weights), "map<string, double>"), name)
+
+
+def _source_group(source: Column, weights: Weights) -> Column:
+    is_own_group = source.isNotNull() if callable(weights) else source.isin(list(weights))
+    return F.when(is_own_group, source).otherwise(OTHER_SOURCES)
 
 
-def _source_names(stored: DataFrame, source: Column, weights: Weights) -> list[str]:
-    """The sources that are groups of their own: those that have a weight, or for a rule the largest ones."""
-    if not callable(weights):
-        return [name for name in weights if name != OTHER_SOURCES]
-    sizes = stored.where(source != OTHER_SOURCES).groupBy(source.alias("name")).agg(F.sum("n_tokens").alias("tokens"))
-    return [row.name for row in sizes.orderBy(F.desc("tokens"), "name").limit(MAX_SOURCES).collect()]
+def _domain_table(spark: SparkSession, domains: Sequence[str], **values: Sequence[float]) -> DataFrame:
+    place = F.col("id").cast("int")
+    columns = (constant(list(listed), "array<double>")[place].alias(name) for name, listed in values.items())
+    names = constant(list(domains), "array<string>")[place].alias("name")
+    return spark.range(len(domains), numPartitions=1).select(names, *columns)
+
+
+def _with_targets(groups: DataFrame, weights: Weights, total: float) -> DataFrame:
+    """Share ``total`` among the groups that have a token. If none of them has any weight, they keep their shares."""
+    supply = F.col("supply")
+    weight = F.coalesce(F.when(supply >= 1, _weight(weights, F.col("name"), supply)), F.lit(0.0))
+    all_weight, all_supply, lowest = groups.agg(F.sum(weight), F.sum(supply), F.min(weight)).first()
+    given = () if callable(weights) else weights.values()
+    if any(not value >= 0 for value in (all_weight or 0, lowest or 0, *given)):
+        raise ValueError("Weights must be numbers, and not negative")
+    share = weight / all_weight if all_weight else supply / (all_supply or 1)
+    return groups.select("name", "supply", (share * total).alias("target"))
+
+
+def _tokens_by_source(members: DataFrame, rate: Column, domain_count: int) -> DataFrame:
+    """Per source ``name``, the tokens that are ``expected`` at these rates, and their split ``by_domain``."""
+    drawn = members.select("name", "posteriors", (rate * F.col("n_tokens")).alias("tokens"))
+    by_domain = array_of(f"sum(tokens * posteriors[{place}])" for place in range(domain_count))
+    return drawn.groupBy("name").agg(*expressions("coalesce(sum(tokens), 0) AS expected", f"{by_domain} AS by_domain"))
+
+
+def _stored_sources(sources: DataFrame, domain_count: int) -> MeasuredTable:
+    """Store the sources, and measure the tokens expected ``by_domain`` and how many the last step ``moved``."""
+    stored, measures = materialize_measured(
+        sources,
+        bytes=f"coalesce(sum({row_bytes(sources)} + 8 * (size(steps) + size(by_domain) + 4)), 0)",
+        by_domain=array_of(f"coalesce(sum(by_domain[{place}]), 0)" for place in range(domain_count)),
+        moved="coalesce(sum(abs(expected - before)), 0)",
+    )
+    return MeasuredTable(stored, measures)
 
 
 def mix(
@@ -92,53 +120,59 @@ def mix(
 ) -> Mixture:
     """Fit rates for rows that have the ``n_tokens`` and ``posteriors`` of a ``DomainClassifier`` with ``domains``.
 
-    The mixture should hold ``size`` times the corpus's tokens. Steps go on until none moves a group by more than
-    ``tolerance`` of that. Targets that conflict or are out of reach are met as nearly as possible, as ``groups``
-    shows. A group without a weight has the target 0. Null sources, sources without a weight and, under a rule,
-    those beyond the ``MAX_SOURCES`` largest form the one group ``OTHER_SOURCES``. ``copies`` is the rate, rounded
-    up or down at random by a hash of the row and ``seed``, so that a retried task draws the same.
+    The mixture should hold ``size`` times the corpus's tokens. Steps go on until one moves neither the domains nor
+    the sources, added up, by more than ``tolerance`` of that. Targets that conflict or are out of reach are met as
+    nearly as possible, as ``groups`` shows. A group without a weight has the target 0. Under a rule, every source is
+    a group of its own, however many there are. Null sources, and those that listed weights leave out, form the one
+    group ``OTHER_SOURCES``. ``copies`` is the rate, rounded up or down at random by a hash of the row and ``seed``,
+    so that a retried task draws the same.
 
     A document without tokens changes no total and is rated like any other. Repeated rows each count and are drawn
     alike. No rows give no rows. Other columns are kept, unless they have the name of a result.
     """
-    stored, source = materialize_columns(scored), column(source_column).cast("string")
-    named = _source_names(stored, source, source_weights)
-    sources = [OTHER_SOURCES, *named]
-    source_group = len(domains) + F.coalesce(F.array_position(constant(named, "array<string>"), source), F.lit(0))
-    steps: list[list[float]] = []
-
-    def rate() -> Column:
-        def descend(rate: Column, step: Column) -> Column:
+    spark, stored, source = scored.sparkSession, materialize_columns(scored), column(source_column).cast("string")
+    group, draw = _source_group(source, source_weights), F.xxhash64(F.lit(seed), column(id_column), source, "n_tokens")
+    members = stored.select(group.alias("name"), draw.alias("draw"), "n_tokens", "posteriors")
+    first_rate = float(min(size, max_rate))
+    domain_steps: list[list[float]] = []
+
+    def rate(source_steps: Column) -> Column:
+        def descend(rate: Column, number: Column) -> Column:
+            step = constant(domain_steps, "array<array<double>>")[number]
             pulls = (F.col("posteriors")[place] * step[place] for place in range(len(domains)))
-            return F.least(F.greatest(rate - sum(pulls, step[source_group]), F.lit(0.0)), F.lit(float(max_rate)))
-
-        return F.aggregate(constant(steps, "array<array<double>>"), F.lit(float(min(size, max_rate))), descend)
-
-    def expected_tokens(rates: Column) -> list[float]:
-        drawn = stored.select(source_group.alias("group"), "posteriors", (rates * F.col("n_tokens")).alias("tokens"))
-        sums = (F.sum(F.col("tokens") * F.col("posteriors")[place]) for place in range(len(domains)))
-        totals = [0.0] * (len(domains) + len(sources))
-        for group, *by_domain in sorted(drawn.groupBy("group").agg(*sums).collect()):
-            totals[group] = sum(by_domain)
-            totals[: len(domains)] = map(sum, zip(totals, by_domain))
-        return totals
-
-    supplies = expected_tokens(F.lit(1.0))
-    total = size * sum(supplies[: len(domains)])
-    targets = [
-        *_targets(domain_weights, domains, supplies[: len(domains)], total),
-        *_targets(source_weights, sources, supplies[len(domains) :], total),
-    ]
-    expected = [supply * min(size, max_rate) for supply in supplies]
+            return F.least(F.greatest(rate - sum(pulls, source_steps[number]), F.lit(0.0)), F.lit(float(max_rate)))
+
+        return F.aggregate(constant(list(range(len(domain_steps))), "array<int>"), F.lit(first_rate), descend)
+
+    natural = _tokens_by_source(members, F.lit(1.0), len(domains))
+    unmoved = natural.selectExpr("*", "expected AS before", "CAST(array() AS array<double>) AS steps")
+    sources = _stored_sources(unmoved, len(domains))
+    supplies = sources.measures["by_domain"]
+    total = size * sum(supplies)
+    aimed_domains = _with_targets(_domain_table(spark, domains, supply=supplies), domain_weights, total)
+    targets, expected = [row.target for row in aimed_domains.collect()], [supply * first_rate for supply in supplies]
+    aimed = _with_targets(sources.frame.selectExpr("name", "expected AS supply"), source_weights, total)
+    start = (f"supply * {double_literal(first_rate)} AS expected", "CAST(array() AS array<double>) AS steps")
+    sources = MeasuredTable(aimed.selectExpr("*", *start), sources.measures)
+
+    source_step = f"round({double_literal(_STEP_SIZE)} * (expected - target) / greatest(supply, 1), {_STEP_DECIMALS})"
+    carried = ("name", "supply", "target", "expected AS before", f"array_append(steps, {source_step}) AS steps")
     for _ in range(max_steps):
-        gaps = zip(expected, targets, supplies)
-        # Rounding hides the order in which the tasks' sums were added.
-        steps.append([round(_STEP_SIZE * (tokens - target) / max(supply, 1), 9) for tokens, target, supply in gaps])
-        before, expected = expected, expected_tokens(rate())
-        if all(abs(now - then) <= tolerance * total for now, then in zip(expected, before)):
+        gaps = ((tokens - target) / max(supply, 1) for tokens, target, supply in zip(expected, targets, supplies))
+        domain_steps.append([round(_STEP_SIZE * gap, _STEP_DECIMALS) for gap in gaps])
+        stepped = sources.select(*carried)
+        drawn = _tokens_by_source(stepped.attach_to(members, ["name"], ["draw"]), rate(F.col("steps")), len(domains))
+        sources = _stored_sources(stepped.attach_to(drawn, ["name"]), len(domains))
+        before, expected = expected, sources.measures["by_domain"]
+        domains_moved = sum(abs(now - then) for now, then in zip(expected, before))
+        if max(domains_moved, sources.measures["moved"]) <= tolerance * total:
             break
 
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(id_column), source, "n_tokens"), 11) / 2**53
-    rated = stored.withColumn("rate", rate()).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
-    labels = [*(("domain", name) for name in domains), *(("source", name) for name in sources)]
-    return Mixture(rated, [Group(*label, *tokens) for label, *tokens in zip(labels, supplies, targets, expected)])
+    name, steps, drawn_by = (unused_name(stored, wanted) for wanted in ("name", "steps", "draw"))
+    keyed = stored.withColumns({name: group, drawn_by: draw})
+    joined = sources.select(f"name AS {name}", f"steps AS {steps}").attach_to(keyed, [name], [drawn_by])
+    copies = F.floor(F.col("rate") + F.shiftrightunsigned(drawn_by, 11) / 2**53).cast("int")
+    rated = joined.withColumn("rate", rate(F.col(steps))).withColumn("copies", copies).drop(name, steps, drawn_by)
+    by_domain = _domain_table(spark, domains, supply=supplies, target=targets, expected=expected)
+    by_source = sources.frame.selectExpr("'source' AS kind", *by_domain.columns)
+    return Mixture(rated, by_domain.selectExpr("'domain' AS kind", "*").unionByName(by_source))

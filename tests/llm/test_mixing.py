@@ -34,7 +34,7 @@ def test_expected_and_drawn_tokens_match_the_targets(scored):
     for frame, times, error in ((mixture.rated, "rate", 0.002), (mixture.sample(), "1", 0.03)):
         sums = frame.selectExpr(*(f"sum({times} * n_tokens * {share}) / {total}D" for share in shares)).first()
         assert tuple(sums) == pytest.approx((0.5, 0.5, 0.25, 0.5, 0.25), abs=error)
-    assert all(group.expected == pytest.approx(group.target, rel=0.01) for group in mixture.groups)
+    assert all(group.expected == pytest.approx(group.target, rel=0.01) for group in mixture.groups.collect())
 
 
 def test_rates_stay_in_bounds_when_a_target_is_out_of_reach(scored):
@@ -50,3 +50,32 @@ def test_the_draw_does_not_depend_on_the_partitioning(scored):
         return dict(rated.select("doc_id", "copies").collect())
 
     assert copies(scored) == copies(scored.repartition(7))
+
+
+def test_each_of_thousands_of_sources_gets_its_own_target(spark):
+    source = "if(id % 3 = 0, 'hot', concat('site ', id % 4000)) AS source"
+    rows = spark.range(9000).selectExpr("id AS doc_id", source, "50 + id % 70 AS n_tokens", "array(1D) AS posteriors")
+    rated = mixing.mix(rows, ["all"], mixing.tempered(1), mixing.tempered(0.5)).rated
+    by_source = rated.selectExpr("source", "n_tokens", "rate * n_tokens AS drawn").groupBy("source").sum()
+    supplies, drawn = np.array(by_source.drop("source").collect()).T
+    targets = supplies.sum() * supplies**0.5 / (supplies**0.5).sum()
+    assert len(supplies) == 4001 and np.abs(drawn - targets).sum() <= 1e-4 * supplies.sum()
+
+
+def test_rates_equal_a_dense_projected_gradient_descent(scored, any_limits):
+    mixture = mixing.mix(scored, ["a", "b"], {"a": 1, "b": 9}, mixing.tempered(0), max_rate=2, max_steps=4)
+    rows = mixture.rated.collect()
+    tokens = np.array([row.n_tokens for row in rows])
+    membership = np.array([[*row.posteriors, *(row.source == name for name in ("web", "books", None))] for row in rows])
+    supplies, targets = tokens @ membership, tokens.sum() * np.array([0.1, 0.9, 1 / 3, 1 / 3, 1 / 3])
+    rates = np.ones(len(rows))
+    for _ in range(4):
+        rates = (rates - 2 / 3 * membership @ (((rates * tokens) @ membership - targets) / supplies)).clip(0, 2)
+    assert len(rows) == 3000 and (rates.min(), rates.max()) == (0, 2)
+    assert [row.rate for row in rows] == pytest.approx(rates, abs=1e-7)
+
+
+@pytest.mark.parametrize("weights", [{"web": -1}, {"web": float("nan")}, lambda name, supply: -supply])
+def test_unusable_weights_are_refused(scored, weights):
+    with pytest.raises(ValueError):
+        mixing.mix(scored, ["a", "b"], mixing.tempered(1), weights)
