@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize
+from entrylens.checkpoints import materialize, materialize_measured
 from entrylens.functions.sql import double_literal, expressions
 from entrylens.llm.batches import rows_of, text_of, unused_name, with_computed
 from entrylens.llm.pii_patterns import KINDS, find_entities, identity
@@ -112,7 +112,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: st
     """Each lower-case ``term`` that discloses too much, its highest ``disclosure``, and its ``replacement``."""
     texts, total = _texts(docs, text_column), max(docs.count(), 1)
     mentions = partial(_mentions, reach=policy.context_chars)
-    pairs = materialize(
+    pairs, measures = materialize_measured(
         texts.mapInArrow(mentions, "entity long, text_hash long, term string, stem string")
         .groupBy("entity", "term", "stem")
         .agg(*expressions("count(1) AS together", "count(DISTINCT text_hash) AS texts"))
@@ -120,7 +120,8 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: st
     )
     entities = pairs.where("term = ''").selectExpr("entity", "together AS with_entity")
     pairs = pairs.where("term != ''")
-    counts = texts.mapInArrow(_document_counts, "term string, n long")
+    # With no pair to judge, Spark would start counting, find the join empty, and leave that stage running.
+    counts = texts.where(F.lit(measures["rows"] > 0)).mapInArrow(_document_counts, "term string, n long")
     terms = counts.groupBy("term").agg(F.sum("n").alias("with_term"))
 
     counted = lookup(materialize(lookup(pairs, entities, ["entity"], ["term"])), terms, ["term"], ["entity"])
