@@ -153,6 +153,7 @@ def mix(
     targets, expected = [row.target for row in aimed_domains.collect()], [supply * first_rate for supply in supplies]
     aimed = _with_targets(sources.frame.selectExpr("name", "expected AS supply"), source_weights, total)
     start = (f"supply * {double_literal(first_rate)} AS expected", "CAST(array() AS array<double>) AS steps")
+    # These rows are no larger than those that were measured.
     sources = MeasuredTable(aimed.selectExpr("*", *start), sources.measures)
 
     source_step = f"round({double_literal(_STEP_SIZE)} * (expected - target) / greatest(supply, 1), {_STEP_DECIMALS})"
