@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from math import inf
 from pathlib import Path
 from struct import pack
 
@@ -43,7 +43,7 @@ _LATER_RANGES = "".join("-".join(chr(int(end, 16)) for end in ends.split("-")) f
 _LATER_CHARACTER = re.compile(rf"[^\x00-\u0557](?<=[{_LATER_RANGES}])")
 _NEVER_ASSIGNED = "\uffff"
 
-# A worker's two memos start afresh at these sizes, and longer pieces aren't remembered.
+# A worker's two memos hold at most this many entries, and longer pieces aren't remembered.
 _MEMO_PIECES = 400_000
 _MEMO_PAIRS = 400_000
 _MEMO_PIECE_CHARS = 40
@@ -55,6 +55,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _make_room(memo: dict) -> None:
+    """Forget the newest quarter of a full memo. What was met first is the likeliest to be frequent."""
+    for _ in range(len(memo) // 4):
+        memo.popitem()
+
+
 class Codec(dict):
     """A vocabulary's tables. As a dictionary, it maps a piece of text to its packed ids and remembers the result."""
 
@@ -67,10 +73,10 @@ class Codec(dict):
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_id.get, range(self.size)), pa.large_binary())
         self.lengths = [len(by_id.get(rank, b"")) for rank in range(self.size)]
-        # The two tokens whose merge makes a token, and its longest proper prefix that merges can make.
-        self.parts: dict[int, tuple[int, int]] = {}
-        self.shorter = [-1] * self.size
-        self.merges: dict[tuple[int, int], int] = {}
+        # The two tokens whose merge makes a token, and its longest proper prefix that merges can make; -1 for none.
+        self.lefts, self.rights, self.shorter = (array("i", [-1]) * self.size for _ in range(3))
+        # A pair of tokens has the key ``left * size + right``.
+        self.merges: dict[int, int] = {}
         self.compatible: dict[int, bool] = {}
         self.automaton = ahocorasick.Automaton()
         self._recover_merges()
@@ -80,10 +86,10 @@ class Codec(dict):
         made = {token: rank for token, rank in self.ids.items() if len(token) == 1}
         for token in sorted(self.ids, key=self.ids.get):
             for cut in range(1, len(token)):
-                pair = made.get(token[:cut]), made.get(token[cut:])
-                if None not in pair and self._stay_apart(*pair):
-                    made[token] = self.merges[pair] = self.ids[token]
-                    self.parts[self.ids[token]] = pair
+                left, right = made.get(token[:cut]), made.get(token[cut:])
+                if None not in (left, right) and self._stay_apart(left, right):
+                    made[token] = self.merges[left * self.size + right] = rank = self.ids[token]
+                    self.lefts[rank], self.rights[rank] = left, right
                     break
         for token, rank in made.items():
             prefixes = (token[:cut] for cut in range(len(token) - 1, 0, -1))
@@ -95,13 +101,14 @@ class Codec(dict):
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the two tokens' merges, last first, and see that no merge across their seam would have come sooner."""
-        limit = inf
-        while self.merges.get((left, right), inf) >= limit:
-            if left in self.parts and (left > right or right not in self.parts):
-                limit, left = left, self.parts[left][1]
-            elif right in self.parts:
+        merge_of, lefts, rights, size = self.merges.get, self.lefts, self.rights, self.size
+        limit = size
+        while merge_of(left * size + right, size) >= limit:
+            if rights[left] >= 0 and (left > right or lefts[right] < 0):
+                limit, left = left, rights[left]
+            elif lefts[right] >= 0:
                 # Of two equal merges the left one goes first, so here the seam also wins a tie.
-                limit, right = right + 1, self.parts[right][0]
+                limit, right = right + 1, lefts[right]
             else:
                 return True
         return False
@@ -125,7 +132,7 @@ class Codec(dict):
                 fits = compatible.get(pair)
                 if fits is None:
                     if len(compatible) >= _MEMO_PAIRS:
-                        compatible.clear()
+                        _make_room(compatible)
                     fits = compatible[pair] = self._stay_apart(tokens[-1], token)
             if fits:
                 tokens.append(token)
@@ -140,7 +147,7 @@ class Codec(dict):
         packed = pack(f"<{len(tokens)}I", *tokens)
         if len(piece) <= _MEMO_PIECE_CHARS:
             if len(self) >= _MEMO_PIECES:
-                self.clear()
+                _make_room(self)
             self[piece] = packed
         return packed
 

@@ -44,6 +44,14 @@ def test_every_code_point_is_split_as_the_library_splits_it():
         assert np.array_equal(np.frombuffer(codec.encode(text), "<u4"), library.encode_ordinary(text)), hex(start)
 
 
+def test_full_memos_stay_bounded_and_change_no_id(monkeypatch, ranks, encoders):
+    monkeypatch.setattr(bpe, "_MEMO_PIECES", 40)
+    monkeypatch.setattr(bpe, "_MEMO_PAIRS", 40)
+    codec, text = bpe.Codec(ranks), prose(2, 3000)
+    assert np.frombuffer(codec.encode(text), "<u4").tolist() == encoders[1](text)
+    assert 30 <= len(codec) <= 40 and 30 <= len(codec.compatible) <= 40
+
+
 def test_a_token_that_no_merge_makes_matches_only_a_whole_piece():
     ranks = BYTES | {b"bc": 256, b"ab": 257, b"cd": 258, b"abcd": 259, b"aa": 260, b"aaaa": 261}
     codec, library = bpe.Codec(ranks), library_encoding(ranks)
