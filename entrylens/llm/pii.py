@@ -12,21 +12,20 @@ where the stem discloses too much as well, the term is removed.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize, materialize_measured
+from entrylens.checkpoints import materialize, materialize_columns
 from entrylens.functions.sql import double_literal, expressions
-from entrylens.llm.batches import rows_of, text_of, unused_name, with_computed
+from entrylens.llm.batches import arrays_of, arrow_schema, rows_of, slices, text_of, unused_name, with_computed
 from entrylens.llm.pii_patterns import KINDS, find_entities, identity
-from entrylens.operators.skew import MeasuredTable, lookup
+from entrylens.operators.skew import MeasuredTable, join_many, lookup
 
 REMOVED = "[REDACTED]"
 
@@ -36,6 +35,7 @@ _STEM_LETTERS = 3
 _TERMS_PER_FLUSH = 200_000
 # Tables of terms up to this size are broadcast. Every Python worker keeps a copy, so it is small.
 _BROADCAST_BYTES = 2**23
+_HOLDER_COLUMNS = "text_hash long, entities array<long>, terms array<string>"
 _COLUMNS = f"""{", ".join(f"n_{kind} long" for kind in KINDS)}, n_terms long,
     pii_spans array<struct<kind: string, start: int, end: int>>, sanitized_text string"""
 
@@ -44,12 +44,11 @@ _COLUMNS = f"""{", ".join(f"n_{kind} long" for kind in KINDS)}, n_terms long,
 class Policy:
     """A term is sanitized if it discloses at least ``max_disclosure`` of an entity's information.
 
-    It occurs *with* the entity if it lies within ``context_chars`` of it. Any rare word near an entity would seem
-    to identify it, so the two must be seen together in ``min_texts`` different texts.
+    It occurs *with* the entity if one document holds both, however far apart. Any rare word of that document would
+    seem to identify the entity, so the two must be seen together in ``min_texts`` different texts.
     """
 
     max_disclosure: float = 0.98
-    context_chars: int = 200
     min_texts: int = 2
 
 
@@ -61,30 +60,17 @@ def _terms(words: Iterable[str]) -> set[str]:
     return set(map(str.lower, words))
 
 
-def _words_around(text: str, start: int, end: int, reach: int) -> Iterator[str]:
-    """The words that lie wholly within ``reach`` of a span, its own included."""
-    low, high = start - reach, end + reach
-    found = _TERM.finditer(text, max(low - 1, 0), high + 1)
-    return (word[0] for word in found if low <= word.start() and word.end() <= high)
-
-
-def _mentions(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Per document and entity: each term and stem near it, and the empty term, which counts the entity itself."""
-    for text, text_hash in rows_of(batches):
-        contexts = defaultdict(set)
-        for kind, start, end in find_entities(text):
-            contexts[identity(kind, text[start:end])] |= _terms(_words_around(text, start, end, reach))
-        for entity, terms in contexts.items():
-            stems = {term: _stem(term) for term in terms}
-            stems |= dict.fromkeys(["", *filter(None, stems.values())])
-            yield pa.record_batch(
-                {
-                    "entity": pa.repeat(xxhash.xxh64_intdigest(entity.encode()) - 2**63, len(stems)),
-                    "text_hash": pa.repeat(text_hash, len(stems)),
-                    "term": pa.array(stems, pa.string()),
-                    "stem": pa.array(stems.values(), pa.string()),
-                }
-            )
+def _entity_key(name: str) -> int:
+    return xxhash.xxh64_intdigest(name.encode()) - 2**63
+
+
+def _contents(texts: Iterable[tuple[str, int]]) -> Iterator[tuple]:
+    """Per text that holds an entity: its hash, its entities, and all its terms and stems."""
+    for text, text_hash in texts:
+        if found := find_entities(text):
+            entities = {identity(kind, text[start:end]) for kind, start, end in found}
+            terms = _terms(_TERM.findall(text))
+            yield text_hash, list(map(_entity_key, entities)), terms.union(filter(None, map(_stem, terms)))
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,27 +94,59 @@ def _texts(docs: DataFrame, text_column: str) -> DataFrame:
     return docs.select(text_of(text_column).alias("text")).selectExpr("text", "xxhash64(text) AS text_hash")
 
 
+def _holders(texts: DataFrame) -> DataFrame:
+    """Each distinct text that holds an entity, with its ``entities``, its ``terms`` and its number of ``copies``."""
+    schema = arrow_schema(_HOLDER_COLUMNS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.record_batch(arrays_of(list(_contents(rows_of([part]))), schema), schema=schema)
+
+    alike = expressions("count(1) AS copies", "first(entities) AS entities", "first(terms) AS terms")
+    return materialize_columns(texts.mapInArrow(run, _HOLDER_COLUMNS).groupBy("text_hash").agg(*alike))
+
+
+def _recurring_entities(mentions: DataFrame, total: int, policy: Policy) -> MeasuredTable:
+    """Each ``entity`` to judge, the documents ``with_entity``, and the most that a term which discloses it can be in.
+
+    Entities that stand in the very same texts have the same counts with every term, so one is judged for them all.
+    """
+    counts = expressions("sum(copies) AS with_entity", "count(1) AS texts", "bit_xor(text_hash) AS text_set")
+    recurring = mentions.groupBy("entity").agg(*counts).where(f"texts >= {policy.min_texts}")
+    distinct = recurring.groupBy("text_set", "texts", "with_entity").agg(F.min("entity").alias("entity"))
+    # This follows from together <= with_entity. Rounding it up keeps a term that lies right on the bound.
+    bound = f"ceil(with_entity * pow({total} / with_entity, {double_literal(1 - policy.max_disclosure)}))"
+    bounded = distinct.selectExpr("entity", "with_entity", f"{bound} AS most_with_term")
+    return MeasuredTable.of(bounded, _BROADCAST_BYTES, most_with_term="coalesce(max(most_with_term), 0)")
+
+
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
     """Each lower-case ``term`` that discloses too much, its highest ``disclosure``, and its ``replacement``."""
     texts, total = _texts(docs, text_column), max(docs.count(), 1)
-    mentions = partial(_mentions, reach=policy.context_chars)
-    pairs, measures = materialize_measured(
-        texts.mapInArrow(mentions, "entity long, text_hash long, term string, stem string")
-        .groupBy("entity", "term", "stem")
-        .agg(*expressions("count(1) AS together", "count(DISTINCT text_hash) AS texts"))
+    holders = _holders(texts)
+    mentions = holders.selectExpr("text_hash", "copies", "explode(entities) AS entity")
+    entities = _recurring_entities(mentions, total, policy)
+    # With no entity to judge, no term needs counting.
+    counts = texts.where(F.lit(entities.rows > 0)).mapInArrow(_document_counts, "term string, n long")
+    terms = counts.groupBy("term").agg(F.sum("n").alias("with_term"))
+    may_disclose = f"with_term BETWEEN {policy.min_texts} AND {entities.measures['most_with_term']}"
+    terms = MeasuredTable.of(terms.where(may_disclose), _BROADCAST_BYTES)
+
+    uses = holders.selectExpr("text_hash", "explode(terms) AS term")
+    uses = materialize_columns(terms.attach_to(uses, ["term"], ["text_hash"], "inner"))
+    mentions = materialize(entities.attach_to(mentions, ["entity"], ["text_hash"], "inner"))
+    counted = (
+        join_many(uses, mentions, ["text_hash"])
+        .where("with_term <= most_with_term")
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(*expressions("sum(copies) AS together", "count(1) AS texts"))
         .where(f"texts >= {policy.min_texts}")
     )
-    entities = pairs.where("term = ''").selectExpr("entity", "together AS with_entity")
-    pairs = pairs.where("term != ''")
-    # With no pair to judge, Spark would start counting, find the join empty, and leave that stage running.
-    counts = texts.where(F.lit(measures["rows"] > 0)).mapInArrow(_document_counts, "term string, n long")
-    terms = counts.groupBy("term").agg(F.sum("n").alias("with_term"))
-
-    counted = lookup(materialize(lookup(pairs, entities, ["entity"], ["term"])), terms, ["term"], ["entity"])
     information = f"ln({total} / with_entity)"
     disclosure = F.expr(f"max(try_divide(ln(together / with_term) + {information}, {information})) AS disclosure")
-    risky = counted.groupBy("term", "stem").agg(disclosure)
-    risky = materialize(risky.where(f"disclosure >= {double_literal(policy.max_disclosure)}"))
+    risky = counted.groupBy("term").agg(disclosure).where(f"disclosure >= {double_literal(policy.max_disclosure)}")
+    risky = materialize(with_computed(risky, [F.col("term")], lambda term: (_stem(term),), "stem string"))
     risky_stems = risky.where("endswith(term, '*')").selectExpr("term AS stem", "true AS stem_discloses")
     judged = lookup(risky.where("NOT endswith(term, '*')"), risky_stems, ["stem"], ["term"])
     replacement = F.when(F.col("stem_discloses").isNull(), F.col("stem"))

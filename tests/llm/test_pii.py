@@ -69,6 +69,14 @@ def test_disclosure_is_the_share_of_the_entitys_information(spark):
     assert by_id(pii.sanitize(docs, strict))[len(texts) - 1].sanitized_text.startswith("[REDACTED] again")
 
 
+def test_a_term_discloses_an_entity_however_far_from_it(spark, any_limits):
+    body = prose(0, 400)
+    letters = [f"Zyxwell\n{body * length}\nann@example.org" for length in (1, 2, 3)]
+    docs = numbered(spark, [*letters, *(f"{body} {prose(seed, 8)}" for seed in range(1, 20))])
+    rows = by_id(pii.sanitize(docs))
+    assert [rows[at].sanitized_text for at in range(3)] == [f"[REDACTED]\n{body * n}\n[EMAIL]" for n in (1, 2, 3)]
+
+
 def test_overlapping_entities_leave_nothing_behind(spark):
     row = pii.sanitize(numbered(spark, ["call +10.20.30.40 55 now"])).first()
     assert (row.n_ip, row.n_phone, row.sanitized_text) == (1, 1, "call [PHONE] now")
