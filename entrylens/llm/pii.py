@@ -5,6 +5,9 @@ The protected *entities* are the addresses and numbers that ``pii_patterns`` fin
 Their ratio is the term's *disclosure*: 1 if the term identifies the entity, 0 if it says nothing. All probabilities
 are shares of the whole corpus's documents.
 
+One sighting says little about an entity, so all entities of a kind are also judged together, as a *pool*: a term
+that stands only in documents with a card number gives away that there is one, even if it is never the same.
+
 A term that discloses too much is generalised to its *stem*, such as ``mar*``. Stems are counted like terms, and
 where the stem discloses too much as well, the term is removed.
 """
@@ -15,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from math import log
 
 import pyarrow as pa
 import xxhash
@@ -35,7 +39,7 @@ _STEM_LETTERS = 3
 _TERMS_PER_FLUSH = 200_000
 # Tables of terms up to this size are broadcast. Every Python worker keeps a copy, so it is small.
 _BROADCAST_BYTES = 2**23
-_HOLDER_COLUMNS = "text_hash long, entities array<long>, terms array<string>"
+_HOLDER_COLUMNS = "text_hash long, entities array<struct<entity: long, is_pool: boolean>>, terms array<string>"
 _COLUMNS = f"""{", ".join(f"n_{kind} long" for kind in KINDS)}, n_terms long,
     pii_spans array<struct<kind: string, start: int, end: int>>, sanitized_text string"""
 
@@ -46,6 +50,9 @@ class Policy:
 
     It occurs *with* the entity if one document holds both, however far apart. Any rare word of that document would
     seem to identify the entity, so the two must be seen together in ``min_texts`` different texts.
+
+    Rare words meet a pool by chance far more often. It therefore needs as many texts as make chance no likelier
+    than it is for ``min_texts`` sightings with an entity that is in no other document.
     """
 
     max_disclosure: float = 0.98
@@ -65,12 +72,13 @@ def _entity_key(name: str) -> int:
 
 
 def _contents(texts: Iterable[tuple[str, int]]) -> Iterator[tuple]:
-    """Per text that holds an entity: its hash, its entities, and all its terms and stems."""
+    """Per text that holds an entity: its hash, its entities and their pools, and all its terms and stems."""
     for text, text_hash in texts:
         if found := find_entities(text):
-            entities = {identity(kind, text[start:end]) for kind, start, end in found}
+            entities = {(_entity_key(identity(kind, text[start:end])), False) for kind, start, end in found}
+            pools = {(_entity_key(kind), True) for kind, _, _ in found}
             terms = _terms(_TERM.findall(text))
-            yield text_hash, list(map(_entity_key, entities)), terms.union(filter(None, map(_stem, terms)))
+            yield text_hash, [*entities, *pools], terms.union(filter(None, map(_stem, terms)))
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +119,17 @@ def _recurring_entities(mentions: DataFrame, total: int, policy: Policy) -> Meas
     """Each ``entity`` to judge, the documents ``with_entity``, and the most that a term which discloses it can be in.
 
     Entities that stand in the very same texts have the same counts with every term, so one is judged for them all.
+    A term has to share ``fewest_texts`` with it.
     """
     counts = expressions("sum(copies) AS with_entity", "count(1) AS texts", "bit_xor(text_hash) AS text_set")
-    recurring = mentions.groupBy("entity").agg(*counts).where(f"texts >= {policy.min_texts}")
-    distinct = recurring.groupBy("text_set", "texts", "with_entity").agg(F.min("entity").alias("entity"))
+    recurring = mentions.groupBy("entity", "is_pool").agg(*counts).where(f"texts >= {policy.min_texts}")
+    distinct = recurring.groupBy("text_set", "texts", "with_entity", "is_pool").agg(F.min("entity").alias("entity"))
     # This follows from together <= with_entity. Rounding it up keeps a term that lies right on the bound.
     bound = f"ceil(with_entity * pow({total} / with_entity, {double_literal(1 - policy.max_disclosure)}))"
-    bounded = distinct.selectExpr("entity", "with_entity", f"{bound} AS most_with_term")
+    evidence = policy.min_texts * log(total / max(policy.min_texts, 1))
+    beyond_chance = f"try_divide({double_literal(evidence)}, ln({total} / with_entity))"
+    fewest = f"greatest({policy.min_texts}, if(is_pool, {beyond_chance}, NULL))"
+    bounded = distinct.selectExpr("entity", "with_entity", f"{bound} AS most_with_term", f"{fewest} AS fewest_texts")
     return MeasuredTable.of(bounded, _BROADCAST_BYTES, most_with_term="coalesce(max(most_with_term), 0)")
 
 
@@ -125,7 +137,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: st
     """Each lower-case ``term`` that discloses too much, its highest ``disclosure``, and its ``replacement``."""
     texts, total = _texts(docs, text_column), max(docs.count(), 1)
     holders = _holders(texts)
-    mentions = holders.selectExpr("text_hash", "copies", "explode(entities) AS entity")
+    mentions = holders.selectExpr("text_hash", "copies", "inline(entities)")
     entities = _recurring_entities(mentions, total, policy)
     # With no entity to judge, no term needs counting.
     counts = texts.where(F.lit(entities.rows > 0)).mapInArrow(_document_counts, "term string, n long")
@@ -139,9 +151,9 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: st
     counted = (
         join_many(uses, mentions, ["text_hash"])
         .where("with_term <= most_with_term")
-        .groupBy("entity", "with_entity", "term", "with_term")
+        .groupBy("entity", "with_entity", "fewest_texts", "term", "with_term")
         .agg(*expressions("sum(copies) AS together", "count(1) AS texts"))
-        .where(f"texts >= {policy.min_texts}")
+        .where("texts >= fewest_texts")
     )
     information = f"ln({total} / with_entity)"
     disclosure = F.expr(f"max(try_divide(ln(together / with_term) + {information}, {information})) AS disclosure")

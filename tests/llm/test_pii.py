@@ -77,6 +77,14 @@ def test_a_term_discloses_an_entity_however_far_from_it(spark, any_limits):
     assert [rows[at].sanitized_text for at in range(3)] == [f"[REDACTED]\n{body * n}\n[EMAIL]" for n in (1, 2, 3)]
 
 
+def test_entities_seen_once_are_judged_together_by_kind(spark):
+    letters = [f"Zyxwell {'Kew' if at < 2 else 'the'} clerk writes to client{at}@example.org" for at in range(8)]
+    rows = by_id(pii.sanitize(numbered(spark, [*letters, *(f"the clerk writes to {at}" for at in range(40))])))
+    assert [rows[at].n_terms for at in range(48)] == [1] * 8 + [0] * 40
+    # Meeting some address in two texts may well be chance.
+    assert rows[0].sanitized_text == "[REDACTED] Kew clerk writes to [EMAIL]"
+
+
 def test_overlapping_entities_leave_nothing_behind(spark):
     row = pii.sanitize(numbered(spark, ["call +10.20.30.40 55 now"])).first()
     assert (row.n_ip, row.n_phone, row.sanitized_text) == (1, 1, "call [PHONE] now")
