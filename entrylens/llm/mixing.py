@@ -2,8 +2,8 @@
 
 Document ``i`` has ``n_i`` tokens, and a membership ``p_ig`` in each group ``g``: its posterior in a domain, and 1 in
 its own source. If it is drawn ``r_i`` times on average, the group expects ``E_g = sum_i r_i n_i p_ig`` tokens. The
-rates minimize ``sum_g (E_g - T_g)^2 / S_g`` for ``0 <= r_i <= max_rate``, where ``T_g`` is the group's target and
-``S_g`` its supply, by projected gradient descent.
+rates minimize ``sum_g (E_g - T_g)^2 / S_g`` for ``r_i >= 0``, where ``T_g`` is the group's target and ``S_g`` its
+supply, by projected gradient descent.
 
 One step is one aggregation, in which the executors derive every rate from the steps so far. Only the domains' totals
 are collected. The sources and their steps stay in a table, so there may be as many of them as there are documents.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from math import inf, isnan
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +45,13 @@ class Mixture:
     """The documents with their ``rate`` and drawn number of ``copies``, and how near each group comes to its target.
 
     ``groups`` has a row per domain and source: its ``kind`` and ``name``, the tokens that it has (``supply``), those
-    that it should get (``target``) and those that it can expect (``expected``).
+    that it should get (``target``) and those that it can expect (``expected``). ``converged`` is false if
+    the caller's ``max_steps`` ended the fit before it had settled.
     """
 
     rated: DataFrame
     groups: DataFrame
+    converged: bool
 
     def sample(self) -> DataFrame:
         """Every document, repeated by its number of copies."""
@@ -95,12 +98,16 @@ def _tokens_by_source(members: DataFrame, rate: Column, domain_count: int) -> Da
 
 
 def _stored_sources(sources: DataFrame, domain_count: int) -> MeasuredTable:
-    """Store the sources, and measure the tokens expected ``by_domain`` and how many the last step ``moved``."""
+    """Store the sources, and measure the tokens expected ``by_domain`` and how many the last step ``moved``.
+
+    ``most_moved`` is the largest move of one source, as a share of its own size.
+    """
     stored, measures = materialize_measured(
         sources,
         bytes=f"coalesce(sum({row_bytes(sources)} + 8 * (size(steps) + size(by_domain) + 4)), 0)",
         by_domain=array_of(f"coalesce(sum(by_domain[{place}]), 0)" for place in range(domain_count)),
         moved="coalesce(sum(abs(expected - before)), 0)",
+        most_moved="coalesce(max(abs(expected - before) / greatest(target, supply, 1)), 0)",
     )
     return MeasuredTable(stored, measures)
 
@@ -111,25 +118,30 @@ def mix(
     domain_weights: Weights,
     source_weights: Weights,
     size: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = inf,
     tolerance: float = 1e-4,
-    max_steps: int = 60,
+    max_steps: float = inf,
     seed: int = 0,
     id_column: str = "doc_id",
     source_column: str = "source",
+    group_tolerance: float = 1e-3,
 ) -> Mixture:
     """Fit rates for rows that have the ``n_tokens`` and ``posteriors`` of a ``DomainClassifier`` with ``domains``.
 
     The mixture should hold ``size`` times the corpus's tokens. Steps go on until one moves neither the domains nor
-    the sources, added up, by more than ``tolerance`` of that. Targets that conflict or are out of reach are met as
-    nearly as possible, as ``groups`` shows. A group without a weight has the target 0. Under a rule, every source is
-    a group of its own, however many there are. Null sources, and those that listed weights leave out, form the one
-    group ``OTHER_SOURCES``. ``copies`` is the rate, rounded up or down at random by a hash of the row and ``seed``,
-    so that a retried task draws the same.
+    the sources, added up, by more than ``tolerance`` of that, and no group by more than ``group_tolerance`` of its
+    target or supply, whichever is larger. Rates and steps have no bound unless ``max_rate`` or ``max_steps`` is given.
+
+    Targets that conflict or are out of reach are met as nearly as possible, as ``groups`` shows. A group without a
+    weight has the target 0. Under a rule, every source is a group of its own, however many there are. Null sources,
+    and those that listed weights leave out, form the one group ``OTHER_SOURCES``. ``copies`` is the rate, rounded up
+    or down at random by a hash of the row and ``seed``, so that a retried task draws the same.
 
     A document without tokens changes no total and is rated like any other. Repeated rows each count and are drawn
     alike. No rows give no rows. Other columns are kept, unless they have the name of a result.
     """
+    if not (size >= 0 and tolerance >= 0 and group_tolerance >= 0):
+        raise ValueError("The size and the tolerances must be numbers, and not negative")
     spark, stored, source = scored.sparkSession, materialize_columns(scored), column(source_column).cast("string")
     group, draw = _source_group(source, source_weights), F.xxhash64(F.lit(seed), column(id_column), source, "n_tokens")
     members = stored.select(group.alias("name"), draw.alias("draw"), "n_tokens", "posteriors")
@@ -145,7 +157,8 @@ def mix(
         return F.aggregate(constant(list(range(len(domain_steps))), "array<int>"), F.lit(first_rate), descend)
 
     natural = _tokens_by_source(members, F.lit(1.0), len(domains))
-    unmoved = natural.selectExpr("*", "expected AS before", "CAST(array() AS array<double>) AS steps")
+    as_supplied = (f"expected AS {name}" for name in ("before", "supply", "target"))
+    unmoved = natural.selectExpr("*", *as_supplied, "CAST(array() AS array<double>) AS steps")
     sources = _stored_sources(unmoved, len(domains))
     supplies = sources.measures["by_domain"]
     total = size * sum(supplies)
@@ -158,16 +171,20 @@ def mix(
 
     source_step = f"round({double_literal(_STEP_SIZE)} * (expected - target) / greatest(supply, 1), {_STEP_DECIMALS})"
     carried = ("name", "supply", "target", "expected AS before", f"array_append(steps, {source_step}) AS steps")
-    for _ in range(max_steps):
+    converged = False
+    while not converged and len(domain_steps) < max_steps:
         gaps = ((tokens - target) / max(supply, 1) for tokens, target, supply in zip(expected, targets, supplies))
         domain_steps.append([round(_STEP_SIZE * gap, _STEP_DECIMALS) for gap in gaps])
         stepped = sources.select(*carried)
         drawn = _tokens_by_source(stepped.attach_to(members, ["name"], ["draw"]), rate(F.col("steps")), len(domains))
         sources = _stored_sources(stepped.attach_to(drawn, ["name"]), len(domains))
         before, expected = expected, sources.measures["by_domain"]
-        domains_moved = sum(abs(now - then) for now, then in zip(expected, before))
-        if max(domains_moved, sources.measures["moved"]) <= tolerance * total:
-            break
+        moves = [abs(now - then) for now, then in zip(expected, before)]
+        shares = [move / max(target, supply, 1) for move, target, supply in zip(moves, targets, supplies)]
+        moved, most_moved = max(sum(moves), sources.measures["moved"]), max([*shares, sources.measures["most_moved"]])
+        if isnan(moved):
+            raise ValueError("Token counts, posteriors and targets must be finite")
+        converged = moved <= tolerance * total and most_moved <= group_tolerance
 
     name, steps, drawn_by = (unused_name(stored, wanted) for wanted in ("name", "steps", "draw"))
     keyed = stored.withColumns({name: group, drawn_by: draw})
@@ -176,4 +193,4 @@ def mix(
     rated = joined.withColumn("rate", rate(F.col(steps))).withColumn("copies", copies).drop(name, steps, drawn_by)
     by_domain = _domain_table(spark, domains, supply=supplies, target=targets, expected=expected)
     by_source = sources.frame.selectExpr("'source' AS kind", *by_domain.columns)
-    return Mixture(rated, by_domain.selectExpr("'domain' AS kind", "*").unionByName(by_source))
+    return Mixture(rated, by_domain.selectExpr("'domain' AS kind", "*").unionByName(by_source), converged)

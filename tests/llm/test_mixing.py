@@ -62,6 +62,13 @@ def test_each_of_thousands_of_sources_gets_its_own_target(spark):
     assert len(supplies) == 4001 and np.abs(drawn - targets).sum() <= 1e-4 * supplies.sum()
 
 
+def test_a_tiny_source_reaches_its_target(spark):
+    rows = [*((at, f"site {at}", 10**6, [1.0]) for at in range(20)), (20, "tiny", 1, [1.0])]
+    mixture = mixing.mix(spark.createDataFrame(rows, SCORED), ["all"], mixing.tempered(1), mixing.tempered(0.5))
+    assert by_id(mixture.rated)[20].rate == pytest.approx(20_000_001 / 20_001, rel=0.002)
+    assert mixture.converged
+
+
 def test_rates_equal_a_dense_projected_gradient_descent(scored, any_limits):
     mixture = mixing.mix(scored, ["a", "b"], {"a": 1, "b": 9}, mixing.tempered(0), max_rate=2, max_steps=4)
     rows = mixture.rated.collect()
@@ -73,6 +80,7 @@ def test_rates_equal_a_dense_projected_gradient_descent(scored, any_limits):
         rates = (rates - 2 / 3 * membership @ (((rates * tokens) @ membership - targets) / supplies)).clip(0, 2)
     assert len(rows) == 3000 and (rates.min(), rates.max()) == (0, 2)
     assert [row.rate for row in rows] == pytest.approx(rates, abs=1e-7)
+    assert not mixture.converged
 
 
 @pytest.mark.parametrize("weights", [{"web": -1}, {"web": float("nan")}, lambda name, supply: -supply])
