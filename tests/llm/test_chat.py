@@ -67,3 +67,27 @@ def test_a_template_that_rewrites_history_is_detected(spark):
     row, trained = format_one(spark, forgets_earlier_asides)
     assert row.rewrites_history and row.formatted == "Hi| Hi |Bye|(so) Bye"
     assert trained == [" Hi ", "(so) Bye"] and all(turn.span is None for turn in row.turns)
+
+
+def format_long(spark, template, **options):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"say {turn}") for turn in range(300)]
+    return chat.format_conversations(turns(spark, rows), template, **options).orderBy("segment").collect()
+
+
+def test_turns_of_a_long_conversation_are_numbered_throughout(spark):
+    def numbers_turns(messages):
+        return "".join(f"{number}. {message['content']}\n" for number, message in enumerate(messages))
+
+    rows = format_long(spark, numbers_turns)
+    assert "".join(row.formatted for row in rows) == "".join(f"{turn}. say {turn}\n" for turn in range(300))
+
+
+def test_a_rewrite_that_starts_late_is_detected(spark):
+    rows = format_long(spark, lambda messages: "|".join(message["content"] for message in messages[-280:]))
+    assert [(row.rewrites_history, row.formatted[:7]) for row in rows] == [(True, "say 20|")]
+
+
+def test_a_local_template_is_rendered_in_segments(spark):
+    rows = format_long(spark, lambda messages: "".join(message["content"] for message in messages), is_local=True)
+    assert [len(row.turns) for row in rows] == [256, 44]
+    assert "".join(row.formatted for row in rows) == "".join(f"say {turn}" for turn in range(300))
