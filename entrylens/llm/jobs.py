@@ -113,7 +113,7 @@ def token_round_trip(spark: SparkSession, input_dir: str, ranks_path: str | None
 def closest_embeddings(spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """For each id divisible by ``query_every``, the ``k`` other vectors with the highest quantized inner product."""
     embeddings = read_table(spark, input_dir, "embeddings")
-    vectors = embeddings.select("vec_id", kd_search.quantized(F.col("embedding"), 256).alias("vector"))
+    vectors = embeddings.select("vec_id", kd_search.quantized(F.col("embedding"), 256, strict=True).alias("vector"))
     return kd_search.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 

@@ -2,6 +2,8 @@
 
 Rows are hashed into shards and queries into blocks, both of bounded size. A block first searches one shard. The
 k-th score found there is a floor for all other shards, whose trees then skip every box that can't reach it.
+
+Vectors too long for the trees' 64-bit arithmetic are scored against all others in decimals instead.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +36,19 @@ _LOWEST, _HIGHEST = np.iinfo(np.int64).min + 1, np.iinfo(np.int64).max
 _TREE_COLUMNS = "shard long, ids array<long>, points array<long>, lows array<long>, highs array<long>"
 
 
-def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of every component, or null for one that is not finite or is too large for a long."""
+def quantized(vector: Column, scale: int, strict: bool = False) -> Column:
+    """``floor(scale * x)`` of every component, or null for one that is not finite.
+
+    A finite one that is too large for a long is an error if ``strict``, and otherwise null too.
+    """
 
     def convert(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        value = component.cast("double")
+        scaled = value * scale
+        converted = F.when((scaled >= -(2.0**63)) & (scaled < 2.0**63), F.floor(scaled))
+        if strict:
+            return converted.when(F.abs(value) < inf, F.raise_error("A quantized component overflows 64 bits"))
+        return converted
 
     return F.transform(vector, convert)
 
@@ -138,7 +147,20 @@ def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     if rows.schema["vector"].dataType.simpleString() not in ("array<bigint>", "array<int>", "array<smallint>"):
         raise TypeError(f"{vector_column} must hold arrays of integers; see quantized()")
     squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
-    return rows.where(f"id IS NOT NULL AND {squared_length} < {_MAX_SQUARED_LENGTH}")
+    measured = rows.selectExpr("*", f"{squared_length} >= {_MAX_SQUARED_LENGTH} AS is_long")
+    return measured.where("id IS NOT NULL AND is_long IS NOT NULL")
+
+
+def _long_scores(queries: DataFrame, candidates: DataFrame, metric: str, skip_own: bool) -> DataFrame:
+    """The exact score of every pair with a long vector on either side, or null if it needs over 38 digits."""
+    others = candidates.selectExpr("id AS vec_id", "vector AS other", "is_long AS other_is_long")
+    of_long_queries = queries.where("is_long").crossJoin(others)
+    pairs = of_long_queries.unionByName(queries.where("NOT is_long").crossJoin(others.where("other_is_long")))
+    x = "CAST(x AS decimal(20, 0))"
+    part = f"try_multiply({x} - y, y - {x})" if metric == "euclidean" else f"try_multiply({x}, y)"
+    parts = f"zip_with(vector, other, (x, y) -> {part})"
+    score = f"aggregate({parts}, CAST(0 AS decimal(38, 0)), (total, part) -> try_add(total, part)) AS score"
+    return (pairs.where("id != vec_id") if skip_own else pairs).selectExpr("id AS query_id", "key", "vec_id", score)
 
 
 def top_k(
@@ -157,30 +179,32 @@ def top_k(
     The score is the inner product, or for ``"euclidean"`` the negated squared distance. With ``skip_own``, rows that
     have the query's id are no candidates. ``shard_values`` and ``leaf_rows`` only size the tasks and leaves.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length reaches 2^59, beyond
-    which scores could overflow. Shorter vectors are padded with zeros. A repeated candidate is listed as often as
-    it occurs, and a repeated query is answered once. No rows or no queries give no rows. Other columns are ignored.
+    A row takes no part if its id, its vector or a component is null. If a score among a query's best overflows a
+    long, that is an error. Shorter vectors are padded with zeros. A repeated candidate is listed as often as it
+    occurs, and a repeated query is answered once. No rows or no queries give no rows. Other columns are ignored.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"Expected a metric of {METRICS} and a positive k, not {metric!r} and {k}")
     # No query can use more than k copies of a row, so many copies don't crowd a shard.
-    copies = _usable(rows, id_column, vector_column).groupBy("id", "vector").count()
-    candidates = copies.selectExpr("id", f"explode(array_repeat(vector, int(least(count, {k})))) AS vector")
-    candidates, held = materialize_measured(candidates, width="max(size(vector))")
+    copies = _usable(rows, id_column, vector_column).groupBy("id", "is_long", "vector").count()
+    candidates = copies.selectExpr("id", "is_long", f"explode(array_repeat(vector, int(least(count, {k})))) AS vector")
+    measures = {"width": "max(size(vector))", "any_long": "max(is_long)"}
+    candidates, held = materialize_measured(candidates, **measures)
     distinct_queries = _usable(queries, id_column, vector_column).distinct()
-    asking, asked = materialize_measured(distinct_queries, width="max(size(vector))")
+    asking, asked = materialize_measured(distinct_queries, **measures)
 
     width = max(held["width"] or 1, asked["width"] or 1)
     shards, blocks = (max(1, ceil(count * width / shard_values)) for count in (held["rows"], 4 * asked["rows"]))
     padded = f"concat(vector, array_repeat(0L, {width} - size(vector))) AS vector"
     trees = materialize(
-        candidates.selectExpr("id", padded, f"pmod(xxhash64(id, vector), {shards}) AS shard")
+        candidates.where("NOT is_long")
+        .selectExpr("id", padded, f"pmod(xxhash64(id, vector), {shards}) AS shard")
         .repartition(shards, "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: _build_shard(shard, leaf_rows), _TREE_COLUMNS)
     )
     block = f"pmod(xxhash64(id, vector), {blocks}) AS block"
-    asking = asking.selectExpr("id", "xxhash64(vector) AS key", padded, block)
+    asking = asking.selectExpr("id", "xxhash64(vector) AS key", padded, block, "is_long")
 
     def search(floored: DataFrame, visited: str, lanes: int) -> DataFrame:
         """Let each block meet the shards in the array ``visited``; a shard's blocks are spread over ``lanes``."""
@@ -192,11 +216,18 @@ def top_k(
         return visits.join(hosts, ["shard", "lane"]).mapInArrow(run, "query_id long, key long, vec_id long, score long")
 
     home = f"block % {shards}"
-    unfloored = asking.withColumn("floor", F.lit(_LOWEST))
+    unfloored = asking.where("NOT is_long").withColumn("floor", F.lit(_LOWEST))
     at_home = materialize(search(unfloored, f"array({home})", ceil(blocks / shards / _BLOCKS_PER_TASK)))
     kth_score = F.expr(f"if(count(1) = {k}, min(score), NULL) AS kth")
     floors = at_home.groupBy(F.col("query_id").alias("id"), "key").agg(kth_score)
     floored = unfloored.join(floors, ["id", "key"], "left").withColumn("floor", F.coalesce("kth", "floor"))
     elsewhere = search(floored, f"array_remove(sequence(0L, {shards - 1}), {home})", ceil(blocks / _BLOCKS_PER_TASK))
-    best = top_per_group(at_home.unionByName(elsewhere), ["query_id", "key"], "score DESC, vec_id", k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    found = at_home.unionByName(elsewhere)
+    if held["any_long"] or asked["any_long"]:
+        others = candidates.selectExpr("id", padded, "is_long")
+        found = found.unionByName(_long_scores(asking, others, metric, skip_own))
+    # A distance too large to compute is the worst. Such an inner product may be the best, so it must not go unseen.
+    order = f"score DESC NULLS {'LAST' if metric == 'euclidean' else 'FIRST'}, vec_id"
+    best = top_per_group(found, ["query_id", "key"], order, k, "rank")
+    overflow = "raise_error(concat('The score of query ', query_id, ' and row ', vec_id, ' overflows 64 bits'))"
+    return best.selectExpr("query_id", "rank", "vec_id", f"coalesce(try_cast(score AS long), {overflow}) AS score")

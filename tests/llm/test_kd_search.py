@@ -44,3 +44,28 @@ def test_odd_vectors(spark):
     frame = vectors(spark, rows, "double").withColumn("vector", kd_search.quantized(F.col("vector"), 256))
     found = kd_search.top_k(frame.where("vec_id < 6"), frame, 5)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 7, 256 * 128), (0, 2, 7, 256 * 128), (0, 3, 6, 0)]
+
+
+@pytest.mark.parametrize("metric", kd_search.METRICS)
+def test_very_long_vectors_are_queries_and_candidates(spark, metric):
+    rows = list(enumerate([[1, 2], [3, -1], [-2, 5], [2**30 + 1, 7], [-3, -(2**30)], [2**30, 2**29]]))
+    found = kd_search.top_k(vectors(spark, rows), vectors(spark, rows), 3, metric)
+    assert sorted(map(tuple, found.collect())) == list(brute_force(rows, rows, 3, metric))
+    assert dict(found.dtypes)["score"] == "bigint"
+
+
+def test_only_an_overflow_among_the_best_is_an_error(spark):
+    rows = vectors(spark, [(1, [2**62]), (2, [3])])
+    assert list(map(tuple, kd_search.top_k(vectors(spark, [(0, [-8])]), rows, 1).collect())) == [(0, 1, 2, -24)]
+    with pytest.raises(Exception, match="query 0 and row 1 overflows"):
+        kd_search.top_k(vectors(spark, [(0, [8])]), rows, 1).collect()
+
+
+def test_strict_quantizing_refuses_only_finite_components_beyond_a_long(spark):
+    def convert(vector):
+        converted = kd_search.quantized(F.col("vector"), 256, strict=True)
+        return vectors(spark, [(0, vector)], "double").select(converted).first()[0]
+
+    assert convert([2.0**54, float("nan"), float("-inf"), None]) == [2**62, None, None, None]
+    with pytest.raises(Exception, match="component overflows"):
+        convert([1e30])
