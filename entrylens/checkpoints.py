@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from threading import Thread
 from typing import Any
 
@@ -27,11 +27,16 @@ def warehouse_folder(spark: SparkSession, name: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, or in the warehouse where that is unset."""
+    """This application's folder under ``spark.checkpoint.dir``, or in the warehouse where that is unset.
+
+    On a cluster, a warehouse on the local file system is refused: every machine would see another one.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(named or warehouse_folder(spark, "checkpoints"))
+        named, default = spark.conf.get("spark.checkpoint.dir", None), warehouse_folder(spark, "checkpoints")
+        if not named and default.startswith("file:") and context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(named or default)
     return context.getCheckpointDir()
 
 
@@ -81,6 +86,20 @@ def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class RollingTable:
+    """The state of a loop: a ``scratch_table`` that goes once the next one, which may read it, has been written."""
+
+    def __init__(self) -> None:
+        self._current = ExitStack()
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        with self._current.pop_all():
+            return self._current.enter_context(scratch_table(frame))
+
+    def close(self) -> None:
+        self._current.close()
+
+
 def _observed(observation: Observation) -> dict[str, Any]:
     """The observed metrics, or none. They come as a listener event, which a busy application may drop."""
     metrics: dict[str, Any] = {}
