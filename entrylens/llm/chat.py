@@ -96,10 +96,10 @@ def format_conversations(
     turn's ``role``, ``span`` and ``content`` span, and ``loss_spans`` the content spans of the ``loss_roles``. Spans
     count code points in ``formatted``, with an exclusive end.
 
-    A template may depend on all earlier turns, so a conversation is rendered whole, as segment 0. The default
-    template doesn't, and ``is_local`` promises of another that it renders a turn from at most the two before it.
-    With these, a conversation of more than ``segment_turns`` turns is rendered in segments, numbered from 0, whose
-    ``formatted`` texts continue each other.
+    A template may depend on all earlier turns, so a conversation is rendered whole, as segment 0. ``is_local``
+    promises that it renders a turn from at most the two before it, as the default one does. Only then is a
+    conversation of more than ``segment_turns`` turns rendered in segments, numbered from 0, whose ``formatted`` texts
+    continue each other.
 
     Where ``rewrites_history`` is set, turns have no spans, their contents are looked for in the final rendering,
     and a later segment includes the two turns before it. A content that can't be told apart is null.
@@ -117,9 +117,8 @@ def format_conversations(
         F.struct(*order, text_of("role").alias("role"), text_of("text").alias("content")).alias("message"),
     )
     in_order = "transform(sort_array(collect_list(message)), m -> named_struct('role', m.role, 'content', m.content))"
-    may_cut = is_local or template is chat_template.render
     segments = (
-        (_in_segments(rows, segment_turns) if may_cut else rows.selectExpr("*", "0L AS segment"))
+        (_in_segments(rows, segment_turns) if is_local else rows.selectExpr("*", "0L AS segment"))
         .groupBy(F.col("conversation.id").alias("conv_id"), "segment")
         .agg(F.expr(f"{in_order} AS messages"))
     )

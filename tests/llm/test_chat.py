@@ -36,7 +36,7 @@ def test_conversations_are_read_back_however_they_are_segmented(spark, any_limit
     rows = [(1, 10 * turn, *message) for turn, message in reversed(list(enumerate(long)))]
     rows += [(2, None, "assistant", "last"), (2, 5, None, None), (2, 1, "user", "b"), (2, 1, "user", "a")]
     rows += [(None, 0, "assistant", "x" * 50_000)] * 7
-    found = chat.read_back(chat.format_conversations(turns(spark, rows), segment_turns=segment_turns))
+    found = chat.read_back(chat.format_conversations(turns(spark, rows), segment_turns=segment_turns, is_local=True))
     assert {row.conv_id: row[1:] for row in found.collect()} == {
         1: expected_digests(long),
         2: expected_digests([("user", "a"), ("user", "b"), ("", ""), ("assistant", "last")]),
@@ -91,3 +91,7 @@ def test_a_local_template_is_rendered_in_segments(spark):
     rows = format_long(spark, lambda messages: "".join(message["content"] for message in messages), is_local=True)
     assert [len(row.turns) for row in rows] == [256, 44]
     assert "".join(row.formatted for row in rows) == "".join(f"say {turn}" for turn in range(300))
+
+
+def test_no_template_is_rendered_in_segments_unless_it_is_declared_local(spark):
+    assert [len(row.turns) for row in format_long(spark, chat_template.render)] == [300]
