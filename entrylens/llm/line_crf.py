@@ -20,7 +20,6 @@ _SENTENCE_ENDS = tuple(mark.encode() for mark in '.!?"”»…。')
 FEATURES = len(_CHARACTER_CLASSES) + 8
 
 _L2_PENALTY = 1e-4
-_MAX_STEPS = 150
 _REMEMBERED_STEPS = 20
 _LEAST_GAIN = 1e-7
 
@@ -87,9 +86,12 @@ def _evidence(parameters: np.ndarray, features: np.ndarray, linked: np.ndarray)
 
 
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """L-BFGS with a backtracking line search, for a strictly convex objective."""
+    """L-BFGS with a backtracking line search, for a strictly convex objective.
+
+    It ends only when no step promises a gain. It does end, since every step lowers the value by a fixed least amount.
+    """
     (value, gradient), history = objective(point), deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(_MAX_STEPS):
+    while True:
         direction, shares = -gradient, []
         for moved, changed in reversed(history):
             shares.append(moved @ direction / (moved @ changed))
@@ -107,7 +109,6 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
             return point
         history.append((direction, trial[1] - gradient))
         point, (value, gradient) = point + direction, trial
-    return point
 
 
 @dataclass(frozen=True)

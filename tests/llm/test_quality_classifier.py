@@ -53,3 +53,35 @@ def test_the_sample_keeps_both_bounds(training):
 def test_without_labels_every_text_scores_a_half(training):
     docs, labels = training
     assert quality_classifier.score(docs, quality_classifier.fit(docs, labels.limit(0))).first().score == 0.5
+
+
+def test_the_fit_goes_on_for_as_many_steps_as_it_needs():
+    curvatures, steps = np.geomspace(1e-2, 1e4, 300), []
+
+    def objective(point):
+        steps.append(point)
+        return curvatures @ point**2 / 2, curvatures * point
+
+    assert objective(line_crf._minimize(objective, np.full(300, 10.0)))[0] < 1e-3 and len(steps) > 500
+
+
+def test_the_fit_and_its_scores_equal_enumeration():
+    dice, sizes = np.random.default_rng(1), np.array([3] * 60)
+    features = dice.normal(size=(180, line_crf.FEATURES)).astype(np.float32)
+    labels = (features[:, 0] + dice.normal(0, 2, 180) > 0).astype(float)
+    model, labellings = line_crf.LineCrf.fit(features, labels, sizes), np.array(list(product([0, 1], repeat=3)))
+    chains = np.pad(((features - model.means) / model.spreads).reshape(60, 3, -1), ((0, 0), (1, 1), (0, 0)))
+
+    def chances(parameters):
+        own, from_previous, from_next = parameters[2:].reshape(3, -1)
+        evidence = parameters[1] + chains[:, 1:4] @ own + chains[:, :3] @ from_previous + chains[:, 2:] @ from_next
+        weights = np.exp(evidence @ labellings.T + parameters[0] * (np.diff(labellings) == 0).sum(axis=1))
+        return weights / weights.sum(axis=1, keepdims=True)
+
+    def loss(parameters):
+        given = (labels.reshape(60, 3) @ [4, 2, 1]).astype(int)
+        return -np.log(chances(parameters)[np.arange(60), given]).sum() / 180 + 1e-4 * parameters @ parameters / 2
+
+    nudges = 0.02 * np.eye(len(model.parameters))
+    assert all(loss(model.parameters) < loss(model.parameters + nudge) for nudge in (*nudges, *-nudges))
+    assert model.marginals(features, sizes) == pytest.approx((chances(model.parameters) @ labellings).ravel(), abs=1e-5)
