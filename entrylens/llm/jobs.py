@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,20 @@ from pyspark.sql import functions as F
 from entrylens.checkpoints import materialize
 from entrylens.llm import (
     bpe,
+    chat,
+    conversation_repair,
     kd_search,
     licenses,
     mixing,
     pii,
+    plane_kmeans,
     quality_classifier,
     quality_rules,
     simhash,
     suffix_dedup,
+    weighted_sampling,
 )
-from entrylens.llm.domains import DomainClassifier
+from entrylens.llm.domains import DomainClassifier, constant
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LOW_QUALITY = "low quality"
@@ -36,6 +41,10 @@ def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "documents", "doc_id", "text")
 
 
+def read_turns(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "conversations", "conv_id", "turn", "role", "text")
+
+
 def load_tokenizer(spark: SparkSession, ranks_path: str | None = None) -> bpe.Tokenizer:
     """The vocabulary in ``ranks_path``, by default the multilingual one in the folder ``$TOKENIZER_DIR``."""
     return bpe.Tokenizer.of(spark, bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)))
@@ -55,6 +64,16 @@ def flattened_mixture(scored: DataFrame, classifier: DomainClassifier) -> mixing
     return mixing.mix(scored, classifier.domains, mixing.tempered(0.5, without=[LOW_QUALITY]), mixing.tempered(0.5))
 
 
+def formatted_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every conversation in the default template, with its turns' spans and its loss mask."""
+    return chat.format_conversations(read_turns(spark, input_dir), is_local=True)
+
+
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every conversation with alternating roles and without blank or repeated turns, and the edits that this took."""
+    return conversation_repair.repair(read_turns(spark, input_dir))
+
+
 def declared_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
     """The licences that each document declares, and where."""
     return licenses.scan(_texts(spark, input_dir))
@@ -120,3 +139,22 @@ def closest_embeddings(spark: SparkSession, input_dir: str, k: int = 5, query_ev
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's measures, the lines that it loses to each rule, and whether it is kept."""
     return quality_rules.clean_lines(_texts(spark, input_dir)).drop("text", "clean_text")
+
+
+def embedding_clusters(spark: SparkSession, input_dir: str, k: int = 16, rounds: int = 3) -> DataFrame:
+    """Every usable vector's cluster and squared distance, the inertia there and overall, and its centroid's digest."""
+    clustering = plane_kmeans.cluster(read_table(spark, input_dir, "embeddings"), k, rounds)
+    by_number = dict(clustering.clusters().select("cluster", "inertia").take(k))
+    inertias = [by_number.get(number, 0) for number in range(k)]
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    return clustering.assignments.select(
+        "*",
+        constant(inertias, "array<long>")[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(None if None in inertias else str(sum(inertias))).try_cast("long").alias("inertia"),
+        constant(digests, "array<string>")[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's fingerprint, for ``weighted_sampling.likeness`` to compare."""
+    return weighted_sampling.with_fingerprints(_texts(spark, input_dir)).drop("text")

@@ -1,7 +1,7 @@
 """The jobs and the pipeline on a sample corpus, against the plain versions of the operator tests."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -9,9 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from entrylens.llm import bpe, jobs
+from entrylens.llm import bpe, chat, conversation_repair, jobs
 from entrylens.llm.pii_patterns import find_entities
-from tests.llm import test_kd_search, test_licenses, test_quality_rules, test_simhash, test_suffix_dedup
+from tests.llm import (
+    test_chat,
+    test_conversation_repair,
+    test_kd_search,
+    test_licenses,
+    test_plane_kmeans,
+    test_quality_rules,
+    test_simhash,
+    test_suffix_dedup,
+)
 from tests.llm.corpora import by_id
 
 
@@ -73,6 +82,60 @@ def test_closest_embeddings(spark, sample_archive):
     assert sorted(map(tuple, jobs.closest_embeddings(spark, sample_archive).collect())) == list(expected)
 
 
+def test_mixing_rates(spark, sample_archive, texts):
+    classifier, rows = jobs.fit_domains(spark, sample_archive), sorted(jobs.mixing_rates(spark, sample_archive).collect())
+    words = [text.encode().split() for text in texts]
+    distinct = spark.createDataFrame([(word,) for word in set().union(*words)], "word binary")
+    features = {bytes(word): at for word, at in distinct.selectExpr("word", "pmod(hash(word), 4096)").collect()}
+    likelihoods, tokens = np.array(classifier.log_likelihoods), np.array(list(map(len, words)))
+    evidence = np.array([likelihoods[:, list(map(features.get, own))].sum(axis=1) for own in words])
+    scores = classifier.log_priors + evidence / np.sqrt(tokens)[:, None]
+    posteriors = np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
+    assert np.allclose([[row.posteriors[domain] for domain in classifier.domains] for row in rows], posteriors)
+
+    sources = np.array([row.source for row in rows])
+    membership = np.hstack([posteriors, sources[:, None] == np.unique(sources)])
+    supplies, rates = tokens @ membership, np.ones(len(rows))
+    weights = np.split(np.sqrt(supplies), [len(classifier.domains)])
+    weights[0][classifier.domains.index(jobs.LOW_QUALITY)] = 0
+    targets = tokens.sum() * np.concatenate([part / part.sum() for part in weights])
+    for _ in range(500):
+        rates = (rates - 2 / 3 * membership @ (((rates * tokens) @ membership - targets) / supplies)).clip(0)
+        if np.allclose([row.rate for row in rows], rates, atol=1e-6):
+            break
+    assert [row.rate for row in rows] == pytest.approx(rates, abs=1e-4)
+    assert (rates * tokens) @ membership == pytest.approx(targets, abs=0.005 * tokens.sum())
+
+
+def test_conversations(spark, sample_archive):
+    rows = defaultdict(list)
+    for row in pq.read_table(f"{sample_archive}/conversations.parquet").sort_by("turn").to_pylist():
+        rows[row["conv_id"]].append((row["turn"], row["role"], row["text"]))
+    formatted = chat.read_back(jobs.formatted_conversations(spark, sample_archive))
+    expected = {at: test_chat.expected_digests([row[1:] for row in own]) for at, own in rows.items()}
+    assert {row.conv_id: row[1:] for row in formatted.collect()} == expected
+    repaired = conversation_repair.summarize(jobs.repaired_conversations(spark, sample_archive))
+    expected = {at: test_conversation_repair.plain_summary(own) for at, own in rows.items()}
+    assert {row.conv_id: row[1:] for row in repaired.collect()} == expected
+
+
+def test_embedding_clusters(spark, sample_archive):
+    embeddings = read_pairs(sample_archive, "embeddings", "vec_id", "embedding")
+    centroids, assigned = test_plane_kmeans.plain_clusters(embeddings.items())
+    inertias = [sum(distance for _, own, distance in assigned if own == number) for number in range(16)]
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    expected = {(at, own, distance, inertias[own], sum(inertias), digests[own]) for at, own, distance in assigned}
+    assert set(map(tuple, jobs.embedding_clusters(spark, sample_archive).collect())) == expected
+
+
+def test_document_fingerprints(spark, sample_archive, texts):
+    prints = {at: np.frombuffer(own, "u2") for at, own in jobs.document_fingerprints(spark, sample_archive).collect()}
+    bags = [Counter(text.lower().split()) for text in texts]
+    for at in range(0, len(texts), 10):
+        likeness, other = max(((prints[at] == prints[other]).mean(), other) for other in prints if other != at)
+        assert likeness == pytest.approx((bags[at] & bags[other]).total() / (bags[at] | bags[other]).total(), abs=0.16)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_archive, texts):
     rows = bpe.decode(corpus_pipeline.run(spark, sample_archive), jobs.load_tokenizer(spark)).collect()
     decoded = {row.doc_id: row.decoded.decode() for row in rows}

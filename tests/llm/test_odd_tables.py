@@ -1,5 +1,6 @@
 """Every operator and pipeline stage on a table without rows, and on odd rows beside columns with clashing names."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -10,14 +11,18 @@ import corpus_pipeline
 from entrylens.llm import (
     bpe,
     chat,
+    conversation_repair,
+    jobs,
     kd_search,
     licenses,
     mixing,
     pii,
+    plane_kmeans,
     quality_classifier,
     quality_rules,
     simhash,
     suffix_dedup,
+    weighted_sampling,
 )
 from entrylens.llm.domains import DomainClassifier
 from tests.llm.corpora import ODD_TEXTS, prose
@@ -25,13 +30,13 @@ from tests.llm.corpora import ODD_TEXTS, prose
 CLASHING = """Kept n_words clean_text fingerprint component_id row_key text_hash replacements n_email term score label
     n_tokens token_ids decoded posteriors features scores odds rate copies copy group count text_digest first_owner
     found n_bytes data owner template license words input_0 segment messages formatted rank id shard salt name steps draw
-    expected target supply""".split()
+    expected target supply conversation message states audit cost planes cluster distance sketch leads rows""".split()
 
 
 def _mix(docs):
     classifier = DomainClassifier.fit(docs, "lang")
     weights = mixing.tempered(0.5)
-    return mixing.mix(classifier.with_posteriors(docs), classifier.domains, weights, weights, max_steps=2).rated
+    return mixing.mix(classifier.with_posteriors(docs), classifier.domains, weights, weights).rated
 
 
 def _round_trip(docs):
@@ -53,8 +58,19 @@ def _search(docs):
     return kd_search.top_k(rows, rows, 2)
 
 
+def _repair(docs):
+    turns = docs.selectExpr("*", "doc_id AS conv_id", "n_chars AS turn", "lang AS role")
+    return conversation_repair.summarize(conversation_repair.repair(turns))
+
+
+def _cluster(docs):
+    rows = docs.selectExpr("*", "doc_id AS vec_id", "array(n_chars, 1) AS embedding")
+    return plane_kmeans.cluster(rows, k=2, dimensions=2).assignments
+
+
 ONE_ROW_EACH = [quality_rules.clean_lines, pii.sanitize, suffix_dedup.remove_repeats, _mix, _round_trip, _score]
-OTHERS = [simhash.drop_near_duplicates, licenses.scan, _format, _search]
+ONE_ROW_EACH += [weighted_sampling.with_fingerprints]
+OTHERS = [simhash.drop_near_duplicates, licenses.scan, _format, _search, _repair, _cluster]
 
 
 @pytest.fixture(scope="module")
@@ -92,8 +108,13 @@ def test_operators(outcomes, odd_docs, operator):
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_stages(outcomes, odd_docs, name):
+def test_stages(spark, outcomes, odd_docs, sample_archive, name):
     columns, rows = outcomes[name].result()
     assert name == "byte_bpe" or columns == odd_docs.dtypes[:5]
-    expected = {"quality_rules": 4, "simhash_near_dedup": 9, "pii": 13, "byte_bpe": 13}
-    assert len(rows) == expected.get(name, len(rows)) > 0
+    if name == "mixing":
+        classifier = jobs.fit_domains(spark, sample_archive)
+        rated = jobs.flattened_mixture(classifier.with_posteriors(odd_docs), classifier).rated.collect()
+        assert len(rated) == 13 and all(abs(row.copies - row.rate) < 1 for row in rated)
+        assert Counter(map(tuple, rows)) == Counter(row[:5] for row in rated for _ in range(row.copies))
+    else:
+        assert len(rows) == {"quality_rules": 4, "simhash_near_dedup": 9, "pii": 13, "byte_bpe": 13}[name]
