@@ -86,7 +86,7 @@ def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-class RollingTable:
+class LoopTable:
     """The state of a loop: a ``scratch_table`` that goes once the next one, which may read it, has been written."""
 
     def __init__(self) -> None:
