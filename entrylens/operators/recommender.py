@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize
+from entrylens.checkpoints import materialize, materialize_measured
 from entrylens.functions import lists as slots
-from entrylens.operators.similarity import kernels, percentiles, routing, search, tiles
-from entrylens.operators.similarity.tiles import Reducer, Vectors
+from entrylens.functions.sql import text_list
+from entrylens.operators.similarity import descent, percentiles, search, triangles
+from entrylens.operators.similarity.tiles import Vectors
 from entrylens.operators.skew import MeasuredTable, top_per_group
 from entrylens.operators.tfidf import Corpus
 from entrylens.sources.schemas import FACETS, SLOTS, TRANSCRIPT
@@ -63,7 +63,8 @@ def best_survivors(corpus: Corpus, options: Options) -> DataFrame:
     """
     rank = percentiles.cut_rank(corpus.entry_count, options.quantile)
     best = search.match_within(corpus.pools(*options.facets), corpus.vocabulary.vectors, options.k, corpus.entry_count)
-    return best.selectExpr("pool AS facet", "internal_id", f"filter(matches, m -> m.at_least < {rank}) AS matches")
+    survivors = search.plain_matches(f"filter(matches, match -> match.at_least < {rank})")
+    return best.selectExpr("pool AS facet", "internal_id", f"{survivors} AS matches")
 
 
 def padded(ranked: DataFrame, members: DataFrame) -> DataFrame:
@@ -95,9 +96,20 @@ def dud_transcripts(duds: DataFrame, corpus: Corpus) -> DataFrame:
 
 
 def lists_among_duds(duds: DataFrame, corpus: Corpus) -> DataFrame:
-    """Full lists for ``duds``, by transcript, among the duds of the same facet."""
-    weigh = corpus.vocabulary.vectors
-    best = search.match_within(dud_transcripts(duds, corpus), weigh, LIST_LENGTH, corpus.entry_count)
+    """Full lists for ``duds``, by transcript, among the duds of the same facet.
+
+    The three facets share one index, so two entries are scored once however many facets they are duds in. Stored lists
+    may name further facets, any number of them, and those are searched one by one.
+    """
+    weigh, is_usual = corpus.vocabulary.vectors, f"facet IN ({text_list(FACETS)})"
+    bits = F.expr(f"bit_or(if({is_usual}, {triangles.pool_bit(FACETS, 'facet')}, 0)) AS pools")
+    facets = duds.groupBy("internal_id").agg(bits, F.expr(f"count_if(NOT {is_usual}) AS further"))
+    texts, measures = materialize_measured(corpus.of(TRANSCRIPT).join(facets, "internal_id"), further="sum(further)")
+    best = triangles.match_within(texts.drop("further"), FACETS, weigh, LIST_LENGTH, corpus.entry_count)
+    if measures["further"]:
+        further = dud_transcripts(duds.where(f"NOT {is_usual}"), corpus)
+        others = search.match_within(further, weigh, LIST_LENGTH, corpus.entry_count)
+        best = best.unionByName(others.withColumn("matches", F.expr(search.plain_matches())))
     return padded(best.withColumnRenamed("pool", "facet"), duds)
 
 
@@ -160,33 +172,9 @@ def near_best_lists(corpus: Corpus, options: Options = DEFAULTS) -> DataFrame:
 
     def matched(rows: DataFrame, basis: str) -> DataFrame:
         weigh = corpus.vocabulary.vectors
-        best = search.match_within(rows, weigh, options.k, corpus.entry_count, search.near_best_matches)
+        best = search.match_within(rows, weigh, options.k, corpus.entry_count, descent.near_best_matches)
         return best.selectExpr("pool AS facet", "internal_id", f"'{basis}' AS basis", "matches")
 
     duds = materialize(find_duds(corpus, options).selectExpr("pool AS facet", "internal_id"))
     by_tags = matched(corpus.pools(*options.facets), "tags").join(duds, list(KEY), "left_anti")
     return by_tags.unionByName(matched(dud_transcripts(duds, corpus), "text"), allowMissingColumns=True)
-
-
-def survivors_by_text(corpus: Corpus, options: Options) -> DataFrame:
-    """Per ``pool`` (the facet) and entry, its ``k`` best survivors by transcript, in ``matches``."""
-    weigh, k = corpus.vocabulary.vectors, options.k
-    text_bags = corpus.of(TRANSCRIPT).selectExpr("internal_id", "bag AS text_bag")
-    rows = corpus.pools(*options.facets).join(text_bags, "internal_id")
-    rows = rows.withColumn("bag", F.expr("concat(bag, text_bag)")).drop("text_bag")
-    texts = weigh(corpus.of(TRANSCRIPT)).selectExpr("internal_id", "terms AS text_terms", "weights AS text_weights")
-    cuts = percentiles.exact_thresholds(corpus, options.facets, options.quantile).withColumnRenamed("facet", "pool")
-    index = Vectors.of(
-        weigh(top_per_group(rows, search.BAG, "internal_id", k, "copy_rank"))
-        .join(cuts, list(search.QUERY))
-        .join(texts, "internal_id", "left"),
-        size="size(terms) + coalesce(array_size(text_terms), 0)",
-    )
-    queries = index.where("copy_rank = 1 AND survivor_count > 0")
-    columns = "neighbor_id long, text_score double, tag_score double"
-    reducer = Reducer(partial(kernels.gated_matches, k=k), columns, search.LABELS)
-    if routing.is_small(index):
-        found = tiles.scan_pools(queries, index, reducer)
-    else:
-        found = tiles.scan_cells(*routing.by_shared_terms(queries, index, "threshold"), reducer)
-    return search.spread_matches(rows, search.gather_best(found, "text_score DESC", k), corpus.entry_count)

@@ -1,8 +1,11 @@
 """Similarity search without a table of pairs.
 
 ``routing`` decides from shared terms and score bounds which vectors have to meet. ``tiles`` shuffles them into
-groups of bounded size. ``kernels`` reduces each group to a few rows per query. ``search``, ``percentiles`` and
-``points`` merge those rows into results.
+groups of bounded size. ``kernels`` and ``counting`` reduce each group to a few rows per query. ``search``,
+``percentiles``, ``gating`` and ``points`` merge those rows into results.
+
+``hubs`` keeps the pairs that share only a pool's commonest term from meeting. ``triangles`` scores a pair once for
+both its ends and all their pools. ``descent`` is the approximate search, which ``audits`` holds to its bound.
 
 Rows are compared only within their ``pool``, such as a facet. Rows with the same ``bag`` have the same vector. A
 ``cell`` is a join key under which queries and index rows of a pool meet.

@@ -16,12 +16,14 @@ import pyarrow.compute as pc
 SCALE = 1_000_000_000
 Columns = dict[str, np.ndarray]
 
+# A chunk has about this many scores, and up to four times as many if that takes it to a useful number of rows.
 _CHUNK_SCORES = 400_000
+_USEFUL_ROWS = 32
 # A term shared by more than this share of a tile's pairs is cheaper as a column of a dense matrix product.
-_DENSE_PAIR_SHARE = 0.025
+_DENSE_PAIR_SHARE = 0.005
 # A posting list this long is worth a call of its own; shorter ones are added together.
-_LONG_POSTING_LIST = 160
-_SHORT_LISTS_AT_ONCE = 4000
+_LONG_POSTING_LIST = 600
+_PRODUCTS_AT_ONCE = 15_000
 
 
 def flatten(table: pa.Table | pa.RecordBatch, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,65 +54,74 @@ def _dense_part(shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray, w
     return matrix
 
 
-def _cosines(
-    queries: pa.Table, index: pa.Table, prefix: str = "", gates: Callable[[], np.ndarray] | None = None
+def cosines(
+    queries: pa.Table, index: pa.Table, prefix: str = "", without: int | None = None, triangle: bool = False
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Yield, a few queries at a time, the first one's row number and their unrounded scores with all index rows.
 
-    With ``gates``, which gives a mask for each of these chunks in turn, only the pairs that pass are scored.
+    The term ``without`` is left out. In a ``triangle`` the two sides are the same, and no row meets a later one.
     """
     height, width = queries.num_rows, index.num_rows
 
     # Invert the index: term number t is held by holders[starts[t] : starts[t] + held[t]].
     holders, held_terms, held_weights = flatten(index, prefix)
-    by_term = np.argsort(held_terms, kind="stable")
-    holders, held_weights = holders[by_term], held_weights[by_term]
-    vocabulary, starts, held = np.unique(held_terms[by_term], return_index=True, return_counts=True)
+    coded = pc.dictionary_encode(held_terms)
+    codes = coded.indices.to_numpy().astype(np.int64)
+    by_term = np.sort(codes << 32 | np.arange(len(codes))) & 2**32 - 1
+    holders, held_weights, held = holders[by_term], held_weights[by_term], np.bincount(codes)
+    starts = np.cumsum(held) - held
 
     rows, terms, weights = flatten(queries, prefix)
-    terms = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    known = terms >= 0
-    rows, terms, weights = rows[known], terms[known], weights[known] * SCALE
+    codes = pc.index_in(terms, coded.dictionary).fill_null(-1).to_numpy()
+    known = np.flatnonzero(codes >= 0 if without is None else (codes >= 0) & (terms != without))
+    rows, terms, weights = rows[known], codes[known], weights[known] * SCALE
+    counts = np.argsort(by_term)[known] + 1 - starts[terms] if triangle else held[terms]
 
-    common = np.bincount(terms, minlength=len(held)) * held > _DENSE_PAIR_SHARE * height * width
+    common = np.bincount(terms, minlength=len(held)) * held > (_DENSE_PAIR_SHARE * height + 1) * width
     column = np.where(common, np.cumsum(common) - 1, -1)
     left = _dense_part((height, common.sum()), rows, column[terms], weights)
     right = _dense_part((width, common.sum()), holders, np.repeat(column, held), held_weights)
-    right = right if gates else right.T.copy()
 
     rare = ~common[terms]
-    rows, weights, begins, counts = rows[rare], weights[rare], starts[terms[rare]], held[terms[rare]]
-    step = max(1, _CHUNK_SCORES // width)
+    rows, weights, begins, counts = rows[rare], weights[rare], starts[terms[rare]], counts[rare]
+    step = max(1, _CHUNK_SCORES // width, min(_USEFUL_ROWS, 4 * _CHUNK_SCORES // width))
     for first in range(0, height, step):
-        chunk, gate = left[first : first + step], gates() if gates else ()
-        scores = chunk @ right if right.size and not gates else np.zeros((len(chunk), width))
-        for row, passing in enumerate(map(np.flatnonzero, gate)):
-            scores[row, passing] = right.take(passing, axis=0) @ chunk[row]
+        scores = left[first : first + step] @ right[: first + step if triangle else width].T
         asked = np.arange(*np.searchsorted(rows, [first, first + step]))
         is_long = counts[asked] >= _LONG_POSTING_LIST
         long, short = asked[is_long], asked[~is_long]
         for row, weight, begin, count in zip(*(values[long].tolist() for values in (rows, weights, begins, counts))):
-            postings = slice(begin, begin + count)
-            postings = begin + gate[row - first].take(holders[postings]).nonzero()[0] if gates else postings
-            np.add.at(scores[row - first], holders[postings], weight * held_weights[postings])
-        for part in np.array_split(short, 1 + len(short) // _SHORT_LISTS_AT_ONCE):
+            np.add.at(scores[row - first], holders[begin : begin + count], weight * held_weights[begin : begin + count])
+        for part in np.array_split(short, 1 + counts[short].sum() // _PRODUCTS_AT_ONCE):
             sizes = counts[part]
             postings = np.arange(sizes.sum()) + np.repeat(begins[part] + sizes - np.cumsum(sizes), sizes)
-            targets = np.repeat((rows[part] - first) * width, sizes) + holders[postings]
-            kept = np.flatnonzero(gate.reshape(-1)[targets]) if gates else slice(None)
-            products = np.repeat(weights[part], sizes)[kept] * held_weights[postings[kept]]
-            np.add.at(scores.reshape(-1), targets[kept], products)
+            targets = np.repeat((rows[part] - first) * scores.shape[1], sizes) + holders.take(postings)
+            np.add.at(scores.reshape(-1), targets, np.repeat(weights[part], sizes) * held_weights.take(postings))
+        if triangle:
+            scores[:, first:] = np.tril(scores[:, first:])
         yield first, scores
 
 
-def _pick(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _paired_cosines(one: pa.Table, other: pa.Table) -> np.ndarray:
+    """The unrounded score of each row with the row of the same number on the other side."""
+    rows, terms, weights = map(np.concatenate, zip(flatten(one), flatten(other)))
+    order = np.lexsort((terms, rows))
+    shared = np.flatnonzero((np.diff(rows[order]) == 0) & (np.diff(terms[order]) == 0))
+    return np.bincount(rows[order[shared]], weights[order[shared]] * weights[order[shared + 1]], len(one)) * SCALE
+
+
+def rounded(scores: np.ndarray) -> np.ndarray:
+    return np.floor(scores + 0.5).astype(np.int64)
+
+
+def pick(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, column and rounded value of every ``chosen`` score."""
     places = np.flatnonzero(chosen)
     rows = places // scores.shape[1]
-    return rows, places - rows * scores.shape[1], np.floor(scores.reshape(-1)[places] + 0.5).astype(np.int64)
+    return rows, places - rows * scores.shape[1], rounded(scores.take(places))
 
 
-def _reaches(scores: np.ndarray, floor: float | np.ndarray) -> np.ndarray:
+def reaches(scores: np.ndarray, floor: float | np.ndarray) -> np.ndarray:
     """Which scores are at least the whole number ``floor`` once they are rounded."""
     return scores >= floor - 0.5
 
@@ -124,7 +135,7 @@ def _reached_by_k(scores: np.ndarray, k: int) -> np.ndarray:
 
 def _shortlist(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each row's ``k`` best positive scores and all that tie with them, among a few others."""
-    return _pick(scores, _reaches(scores, np.maximum(_reached_by_k(scores, k), 1)))
+    return pick(scores, reaches(scores, np.maximum(_reached_by_k(scores, k), 1)))
 
 
 def _places(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -152,7 +163,7 @@ def best_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns
     """
     ids, copies = index["internal_id"].to_numpy(), index["copies"].to_numpy()
     asking, holding = _owner_codes(queries, index) if "owner" in index.column_names else (None, None)
-    for first, scores in _cosines(queries, index):
+    for first, scores in cosines(queries, index):
         if asking is not None:
             scores[asking[first : first + len(scores), None] == holding] = 0
         rows, columns, values = _shortlist(scores, k)
@@ -164,92 +175,75 @@ def best_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns
         yield _only(places <= k, query=first + rows, place=places, **found)
 
 
-def gated_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns]:
-    """Of the rows whose tag score is above the query's ``threshold``, the ``k`` best by text, zeros included."""
-    ids, thresholds = index["internal_id"].to_numpy(), np.rint(queries["threshold"].to_numpy() * SCALE)
-    gates: list[np.ndarray] = []
-    text_chunks = _cosines(queries, index, "text_", gates.pop)
-    for first, tags in _cosines(queries, index):
-        gates.append(gate := _reaches(tags, thresholds[first : first + len(tags), None] + 1))
-        texts = next(text_chunks)[1]
+def _first_k(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Of scores in any sequence, each row's ``k`` highest, with ties to the lower column."""
+    order = np.lexsort((columns, -values, rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    return rows[kept], columns[kept], values[kept]
+
+
+def mutual_matches(one: pa.Table, other: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """From one scoring of each pair, the row, neighbor's row and score of the ``k`` best of either side in turn.
+
+    If the sides are the same table, the first result has a row's best up to itself, and the second those after it.
+    """
+    forward, backward, peaks, waiting = [], [], np.zeros((k, other.num_rows)), 0
+    for first, scores in cosines(one, other, triangle=one is other):
+        rows, columns, values = _first_k(*_shortlist(scores, k), k)
+        forward.append((first + rows, columns, values))
+        if one is other:
+            np.fill_diagonal(scores[:, first:], 0)
+        # The rows are dealt to k groups. A column's k best reach the lowest of its peaks in them.
+        seen = peaks[:, : scores.shape[1]]
+        for row in range(min(k, len(scores))):
+            np.maximum(seen[(first + row) % k], scores[row::k].max(axis=0), out=seen[(first + row) % k])
+        rows, columns, values = pick(scores, reaches(scores, np.maximum(rounded(seen.min(axis=0)), 1)))
+        backward.append((columns, first + rows, values))
+        if (waiting := waiting + len(rows)) > _CHUNK_SCORES or first + len(scores) == one.num_rows:
+            columns, rows, values = map(np.concatenate, zip(*backward))
+            kept = values >= rounded(peaks.min(axis=0))[columns]
+            backward, waiting = [_first_k(columns[kept], rows[kept], values[kept], k)], 0
+    yield tuple(map(np.concatenate, zip(*forward)))
+    yield backward[0]
+
+
+def gated_matches(queries: pa.Table, index: pa.Table, k: int, gates: Sequence[str] = ("",)) -> Iterator[Columns]:
+    """Per ``gate``, the ``k`` best by text, zeros included, of the rows whose tag score is above the threshold.
+
+    A gate is the prefix of a tag vector and its ``threshold``. The texts are scored once for all of them.
+    """
+    ids = index["internal_id"].to_numpy()
+    cuts = [rounded(queries[f"{gate}threshold"].fill_null(1).to_numpy() * SCALE) for gate in gates]
+    for (first, texts), *by_gate in zip(*(cosines(queries, index, prefix) for prefix in ("text_", *gates))):
         # Text scores are raised by one, which leaves 0 for the rows that don't pass.
-        texts += gate
-        rows, columns, values = _shortlist(texts, k)
-        scores = {"text_score": (values - 1) / SCALE, "tag_score": np.floor(tags[rows, columns] + 0.5) / SCALE}
-        yield _only(_places(rows, -values) <= k, query=first + rows, neighbor_id=ids[columns], **scores)
+        texts += 1
+        for gate, (cut, (_, tags)) in enumerate(zip(cuts, by_gate)):
+            passing = texts * reaches(tags, cut[first : first + len(tags), None] + 1)
+            rows, columns, values = _first_k(*_shortlist(passing, k), k)
+            scores = {"text_score": (values - 1) / SCALE, "tag_score": rounded(tags[rows, columns]) / SCALE}
+            yield {"query": first + rows, "gate": np.full(len(rows), gate), "neighbor_id": ids[columns], **scores}
+
+
+def admitted_matches(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns]:
+    """As ``gated_matches``, for a tile in which all pairs are known to pass. Only the winners' tags are scored."""
+    ids, tags = index["internal_id"].to_numpy(), [side.select(["terms", "weights"]) for side in (queries, index)]
+    for first, texts in cosines(queries, index, "text_"):
+        rows, columns, values = _first_k(*_shortlist(texts + 1, k), k)
+        tag_scores = rounded(_paired_cosines(tags[0].take(first + rows), tags[1].take(columns)))
+        scores = {"text_score": (values - 1) / SCALE, "tag_score": tag_scores / SCALE}
+        yield {"query": first + rows, "gate": np.zeros_like(rows), "neighbor_id": ids[columns], **scores}
 
 
 def strong_pairs(queries: pa.Table, index: pa.Table, min_score: float) -> Iterator[Columns]:
     """The index rows with a higher id than the query that score at least ``min_score``."""
     own_ids = queries["internal_id"].to_numpy()
     ids, copies = index["internal_id"].to_numpy(), index["copies"].to_numpy()
-    for first, scores in _cosines(queries, index):
-        rows, columns, values = _pick(scores, _reaches(scores, np.rint(min_score * SCALE)))
+    for first, scores in cosines(queries, index):
+        rows, columns, values = pick(scores, reaches(scores, np.rint(min_score * SCALE)))
         found = {"neighbor_id": ids[columns], "score": values / SCALE, "entries": copies[columns]}
         yield _only(own_ids[first + rows] < ids[columns], query=first + rows, **found)
 
 
-def _descending(scores: np.ndarray, chosen: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys, ``(row + 1) * SCALE - score``, of the ``chosen`` scores, and the entries each stands for."""
-    rows, columns, values = _pick(scores, chosen)
-    bits = len(copies).bit_length()
-    packed = np.sort((((rows + 1) * SCALE - values) << bits) | columns)
-    return packed >> bits, copies[packed & ((1 << bits) - 1)]
-
-
-def ranked_scores(queries: pa.Table, index: pa.Table, ranks: Sequence[int]) -> Iterator[Columns]:
-    """Each query's ``rank``-th highest score, or 0, with the numbers of entries above it and above 0."""
-    copies = index["copies"].to_numpy()
-    for first, scores in _cosines(queries, index):
-        keys, entries = _descending(scores, _reaches(scores, 1), copies)
-        before = np.concatenate([[0], np.cumsum(entries)])
-        rows = np.arange(len(scores))
-        zero = (rows + 1) * SCALE
-        start, end = before[np.searchsorted(keys, zero - SCALE)], before[np.searchsorted(keys, zero)]
-        for rank in ranks:
-            reached, key = start + rank <= end, zero.copy()
-            key[reached] = keys[np.searchsorted(before, start[reached] + rank) - 1]
-            yield {
-                "query": first + rows,
-                "rank": np.full(len(rows), rank),
-                "billionths": zero - key,
-                "positive_count": end - start,
-                "survivor_count": before[np.searchsorted(keys, key)] - start,
-            }
-
-
-def _histogram(scores: np.ndarray, copies: np.ndarray, brackets: np.ndarray) -> Iterator[Columns]:
-    _, low, high, step = brackets.T
-    not_below, above = _reaches(scores, low[:, None]), _reaches(scores, high[:, None] + 1)
-    below, tallied = _reaches(scores, 1) ^ not_below, np.column_stack([np.ones(len(copies)), copies])
-    bottom, top = np.ones_like(low), np.full_like(high, SCALE)
-    for outside, lowest, highest in ((below, bottom, low - 1), (above, high + 1, top)):
-        vectors, entries = (outside @ tallied).astype(np.int64).T
-        found = {"vectors": vectors, "entries": entries, "lowest": lowest, "highest": highest}
-        yield _only(vectors > 0, query=np.arange(len(scores)), bucket=lowest, **found)
-
-    keys, entries = _descending(scores, not_below ^ above, copies)
-    rows, values = keys // SCALE, SCALE - keys % SCALE
-    buckets = values - (values - low[rows]) % step[rows]
-    starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(buckets, prepend=0))
-    sizes = np.diff(starts, append=len(rows))
-    found = {"vectors": sizes, "entries": np.add.reduceat(entries, starts), "lowest": values[starts + sizes - 1]}
-    yield {"query": rows[starts], "bucket": buckets[starts], **found, "highest": values[starts]}
-
-
-def score_histograms(queries: pa.Table, index: pa.Table) -> Iterator[Columns]:
-    """For each of a query's ``brackets`` of rank, low, high and step: its scores in buckets, with their extremes.
-
-    Positive scores outside a bracket are only counted, in one bucket on either side. Rank 0 is an unused bracket.
-    """
-    copies, brackets = index["copies"].to_numpy(), as_matrix(queries["brackets"]).reshape(queries.num_rows, -1, 4)
-    for first, scores in _cosines(queries, index):
-        for slot in brackets[first : first + len(scores)].swapaxes(0, 1):
-            used = np.flatnonzero(slot[:, 0])
-            for found in _histogram(scores[used], copies, slot[used]):
-                yield found | {"query": first + used[found["query"]], "rank": slot[used[found["query"]], 0]}
-
-
 def nearest_points(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Columns]:
     """Each query's ``k`` nearest rows by the Euclidean distance between their dense ``point`` arrays."""
     ids = index["internal_id"].to_numpy()
@@ -260,7 +254,7 @@ def nearest_points(queries: pa.Table, index: pa.Table, k: int) -> Iterator[Colum
         # The matrix product is fast but loses digits, so it only shortlists; distances come from differences.
         closeness = asking[first : first + step] @ doubled
         closeness -= squares
-        rows, columns, _ = _pick(closeness, _reaches(closeness, _reached_by_k(closeness, k) - 100))
+        rows, columns, _ = pick(closeness, reaches(closeness, _reached_by_k(closeness, k) - 100))
         distances = np.floor(np.linalg.norm(asking[first + rows] - held[columns], axis=1) * SCALE + 0.5) / SCALE
         places = _places(rows, distances)
         yield _only(places <= k, query=first + rows, place=places, neighbor_id=ids[columns], distance=distances)
@@ -296,3 +290,15 @@ def run_sides(queries: pa.Table, index: pa.Table, kernel: Callable, labels: Sequ
 
 def run_tile(tile: pa.Table, kernel: Callable, labels: Sequence[str]) -> pa.Table:
     return run_sides(tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])), kernel, labels)
+
+
+def run_mutual_tile(tile: pa.Table, k: int) -> pa.Table:
+    """The ``mutual_matches`` of a tile's two blocks, or of its only one, with the ``pools`` that the blocks share."""
+    blocks = [tile.filter(pc.equal(tile["block"], block)).sort_by("internal_id") for block in pc.unique(tile["block"])]
+    sides, found = (blocks[0], blocks[-1]), []
+    pools = sides[0]["pools"][0].as_py() & sides[1]["pools"][0].as_py()
+    for own, other, (rows, columns, values) in zip(sides, sides[::-1], mutual_matches(*sides, k)):
+        labels = {label: own[label].take(rows) for label in ("internal_id", "bag", "copy_rank")}
+        matches = {"neighbor_id": other["internal_id"].take(columns), "score": values / SCALE}
+        found.append(pa.table({**labels, "pools": np.full(len(rows), pools), **matches}))
+    return pa.concat_tables(found)

@@ -1,7 +1,8 @@
 """Percentiles of each entry's scores with all entries, zeros and itself included.
 
 Scores are never negative, so a percentile is the ``rank``-th highest positive score, or 0 if there are fewer.
-Pairs without a shared term therefore need no work.
+Pairs without a shared term therefore need no work. Pairs that share only a hub, such as "county", aren't scored
+either: they are counted from the hub's sorted weights.
 """
 
 from __future__ import annotations
@@ -9,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial, reduce
-from math import ceil, floor, log, sqrt
+from math import ceil, floor, isqrt, log, sqrt
 
 from pyspark.sql import DataFrame
 
+from entrylens import settings
 from entrylens.checkpoints import materialize_measured
 from entrylens.functions.sql import expressions
-from entrylens.operators.similarity import kernels, routing, tiles
+from entrylens.operators.similarity import counting, kernels, routing, tiles
+from entrylens.operators.similarity.hubs import HubBlocks, Hubs
 from entrylens.operators.similarity.search import BAG, LABELS, QUERY, exact_matches, representatives
 from entrylens.operators.similarity.tiles import Reducer, Vectors
 from entrylens.operators.skew import lookup
@@ -30,6 +33,7 @@ _RESULT = (*_LABELS, "rank", f"billionths / {kernels.SCALE} AS threshold", "posi
 # A bracket is split into this many buckets, until it holds so few vectors that every score can have its own.
 _BUCKETS = 48
 _LISTED_VECTORS = 256
+_BUCKET_COLUMNS = "rank long, bucket long, vectors long, entries long, lowest long, highest long"
 
 
 def cut_rank(entry_count: int, quantile: float | Fraction) -> int:
@@ -60,7 +64,7 @@ def crowded_bags(corpus: Corpus, fields: Sequence[str], rank: int) -> DataFrame:
 def _in_one_shard(queries: Vectors, index: Vectors, ranks: Sequence[int]) -> DataFrame:
     """Select directly, for an index that is known to fit in a task."""
     columns = "rank long, billionths long, positive_count long, survivor_count long"
-    reducer = Reducer(partial(kernels.ranked_scores, ranks=sorted(set(ranks))), columns, _LABELS)
+    reducer = Reducer(partial(counting.ranked_scores, ranks=sorted(set(ranks))), columns, _LABELS)
     return tiles.scan_pools(queries, index, reducer, shards=1)
 
 
@@ -97,19 +101,43 @@ def _first_brackets(corpus: Corpus, fields: Sequence[str], bags: Vectors, ranks:
     )
 
 
-def _buckets_holding_rank(bags: Vectors, brackets: DataFrame, rank_count: int) -> DataFrame:
-    """Count all scores into a histogram over each bracket, and keep the bucket in which the wanted one lies.
+def _scored_buckets(asking: Vectors, bags: Vectors, hubs: Hubs) -> DataFrame:
+    """The histograms of the pairs that share a term other than the hub, less what the hub alone counts for them."""
+    reducer = Reducer(partial(counting.score_histograms, hubs=hubs.terms), _BUCKET_COLUMNS, _LABELS)
+    return tiles.scan_cells(*routing.by_shared_terms(asking, bags, without=hubs.term), reducer)
 
-    A bag takes the brackets of all its ranks along, so that a pass scores its pairs once.
+
+def _counted_buckets(asking: Vectors, hubs: Hubs, blocks: HubBlocks) -> DataFrame:
+    """The histograms of all pairs with the hub, as if they shared nothing else.
+
+    A block outside a bracket is counted from its totals. Only the blocks that overlap it are searched.
     """
+    bracket = "explode(transform(sequence(1, size(brackets), 4), start -> slice(brackets, start, 4))) AS brackets"
+    narrow = asking.frame.selectExpr(*_LABELS, hubs.weight, bracket).where("brackets[0] > 0")
+    met = blocks.with_bounds(narrow).where("most > 0")
+    is_above, is_below = "least > brackets[2]", "least > 0 AND most < brackets[1]"
+    outside = met.where(f"{is_above} OR {is_below}").selectExpr(
+        *_LABELS,
+        "brackets[0] AS rank",
+        f"if({is_above}, brackets[2] + 1, 1) AS bucket",
+        *("vectors", "entries", "least AS lowest", "most AS highest"),
+    )
+    searching = met.where(f"NOT ({is_above} OR {is_below})").select(*narrow.columns, "cell")
+    reducer = Reducer(counting.hub_histograms, _BUCKET_COLUMNS, _LABELS)
+    return outside.unionByName(tiles.scan_cells(blocks.rows.having(searching), blocks.rows, reducer))
+
+
+def _with_brackets(bags: Vectors, brackets: DataFrame, rank_count: int) -> Vectors:
+    """Each bag that has any takes the ``brackets`` of all its ranks along, so that a pass scores its pairs once."""
     # The margin of one billionth allows for a score that another tile sums in another order.
     step = f"if(vectors <= {_LISTED_VECTORS}, 1, ceil((highest - lowest + 3) / {_BUCKETS}))"
     listed = f"flatten(collect_list(array(rank, greatest(lowest - 1, 1), highest + 1, {step})))"
     padded = f"slice(concat({listed}, array_repeat(0L, {4 * rank_count})), 1, {4 * rank_count}) AS brackets"
-    asking = bags.having(bags.frame.join(brackets.groupBy(*QUERY).agg(*expressions(padded)), list(QUERY)))
-    columns = "rank long, bucket long, vectors long, entries long, lowest long, highest long"
-    reducer = Reducer(kernels.score_histograms, columns, _LABELS)
-    per_tile = tiles.scan_cells(*routing.by_shared_terms(asking, bags), reducer)
+    return Vectors.of(bags.frame.join(brackets.groupBy(*QUERY).agg(*expressions(padded)), list(QUERY)))
+
+
+def _buckets_holding_rank(per_tile: DataFrame) -> DataFrame:
+    """Add up the parts of each histogram, and keep the bucket in which the wanted score lies."""
     sums = ("sum(vectors) AS vectors", "sum(entries) AS entries", "min(lowest) AS lowest", "max(highest) AS highest")
     query = "PARTITION BY internal_id, pool, rank"
     return (
@@ -127,10 +155,14 @@ def _buckets_holding_rank(bags: Vectors, brackets: DataFrame, rank_count: int) -
 def _by_narrowing(bags: Vectors, brackets: DataFrame, rank_count: int) -> DataFrame:
     """Distributed selection: narrow each bracket until it holds one score. A wrong first guess only costs passes."""
     is_open = "positive_count >= rank AND lowest < highest"
-    settled = []
+    hubs, settled = Hubs.of(bags), []
+    block_rows = isqrt(bags.limit(settings.TILE_PAIRS))
+    blocks = hubs.terms and HubBlocks.of(bags.frame.selectExpr(*QUERY, "copies", hubs.weight), block_rows, size="1")
     while True:
-        holding = _buckets_holding_rank(bags, brackets, rank_count)
-        buckets, measures = materialize_measured(holding, open=f"count_if({is_open})")
+        asking = _with_brackets(bags, brackets, rank_count)
+        parts = _scored_buckets(asking, bags, hubs)
+        parts = parts.unionByName(_counted_buckets(asking, hubs, blocks)) if blocks else parts
+        buckets, measures = materialize_measured(_buckets_holding_rank(parts), open=f"count_if({is_open})")
         settled.append(buckets.where(f"NOT ({is_open})"))
         if not measures["open"]:
             break
@@ -142,9 +174,14 @@ def _by_narrowing(bags: Vectors, brackets: DataFrame, rank_count: int) -> DataFr
     )
 
 
-def bag_thresholds(corpus: Corpus, fields: Sequence[str], ranks: Sequence[int]) -> DataFrame:
-    """Per bag with terms and per ``rank``: the exact ``threshold``, ``positive_count`` and ``survivor_count``."""
-    bags = distinct_vectors(corpus, fields)
+def bag_thresholds(
+    corpus: Corpus, fields: Sequence[str], ranks: Sequence[int], bags: Vectors | None = None
+) -> DataFrame:
+    """Per bag with terms and per ``rank``: the exact ``threshold``, ``positive_count`` and ``survivor_count``.
+
+    ``bags`` are the fields' ``distinct_vectors``, if the caller has them already.
+    """
+    bags = bags or distinct_vectors(corpus, fields)
     if bags.tile_sides == 1 and routing.is_small(bags):
         return _in_one_shard(bags, bags, ranks).selectExpr(*_RESULT)
     return _by_narrowing(bags, _first_brackets(corpus, fields, bags, ranks), len(ranks)).selectExpr(*_RESULT)

@@ -21,17 +21,18 @@ from entrylens.operators.similarity import kernels
 from entrylens.operators.similarity.tiles import Vectors
 from entrylens.operators.skew import MeasuredTable
 
+CELLS_PER_PROBE = 4
 _MOST_BANDS = 8
 
 
-def is_small(index: Vectors) -> bool:
+def is_small(index: Vectors, routes_per_row: int = 1) -> bool:
     """Whether scanning the whole index is cheaper than routing every vector to a few cells."""
-    return index.rows <= index.limit(settings.UNROUTED_ROWS)
+    return index.rows * routes_per_row <= index.limit(settings.UNROUTED_ROWS)
 
 
 def probe_rows(index: Vectors) -> int:
     """How many rows of a cell are cheap enough to scan without looking for a finer split."""
-    return 4 * index.limit(settings.CELL_ROWS)
+    return CELLS_PER_PROBE * index.limit(settings.CELL_ROWS)
 
 
 def _shared_cell(key: str, cells: int) -> str:
@@ -69,7 +70,9 @@ def _meeting_once(side: Vectors, floor: str, cells: str, veto: float) -> Vectors
     )
 
 
-def _term_cells(index: Vectors, most_bands: int = _MOST_BANDS, min_df: int = 1) -> tuple[str, str]:
+def _term_cells(
+    index: Vectors, most_bands: int = _MOST_BANDS, min_df: int = 1, without: str = "NULL"
+) -> tuple[str, str]:
     """SQL for the cells of a query and for those of an index row."""
     cell_rows = index.limit(settings.CELL_ROWS)
     shared_cell = _shared_cell("term", ceil(index.weights / cell_rows))
@@ -78,7 +81,7 @@ def _term_cells(index: Vectors, most_bands: int = _MOST_BANDS, min_df: int = 1)
     def cells(shortest_tail: str, longest_tail: str) -> str:
         first, last = (f"least(floor({tail} * {bands}), {bands} - 1)" for tail in (shortest_tail, longest_tail))
         return f"""flatten(transform(terms, (term, i) -> CASE
-            WHEN tails[i] < needed OR dfs[i] < {min_df} THEN array()
+            WHEN tails[i] < needed OR dfs[i] < {min_df} OR term <=> {without} THEN array()
             WHEN dfs[i] <= {cell_rows} THEN array({shared_cell})
             ELSE transform(sequence({first}, {last}), band -> {_own_cell("term, band")}) END))"""
 
@@ -87,13 +90,19 @@ def _term_cells(index: Vectors, most_bands: int = _MOST_BANDS, min_df: int = 1)
 
 
 def by_shared_terms(
-    queries: Vectors, index: Vectors, query_floor: str | None = None, index_floor: str = "0D", min_df: int = 1
+    queries: Vectors,
+    index: Vectors,
+    query_floor: str | None = None,
+    index_floor: str = "0D",
+    min_df: int = 1,
+    without: str = "NULL",
 ) -> tuple[Vectors, Vectors]:
     """Cells in which every pair that scores above 0 and at least its floor meets, and scores exactly once.
 
-    The floors are SQL expressions; ``index_floor`` must hold for all queries. Terms below ``min_df`` are skipped.
+    The floors are SQL expressions; ``index_floor`` must hold for all queries. Terms below ``min_df`` are skipped, and
+    so is the one that the SQL ``without`` gives: pairs that share no other needn't meet.
     """
-    asking, holding = _term_cells(index, _MOST_BANDS if query_floor else 1, min_df)
+    asking, holding = _term_cells(index, _MOST_BANDS if query_floor else 1, min_df, without)
     return (
         _meeting_once(queries, query_floor or "0D", asking, veto=-2),
         _meeting_once(index, index_floor, holding, veto=1),
@@ -114,12 +123,19 @@ def with_meetings(queries: Vectors, index: Vectors, sizes: MeasuredTable) -> Dat
     return queries.frame.join(met.groupBy(*key).agg(F.expr("coalesce(sum(count), 0) AS meetings")), key)
 
 
-def by_heavy_terms(queries: Vectors, index: Vectors, width: int) -> tuple[Vectors, Vectors]:
+def heavy_terms(index: Vectors) -> int:
+    """How many of its terms a vector needs to look at to find most of its good matches."""
+    return max(3, ceil(index.mean_size / 8))
+
+
+def by_heavy_terms(
+    queries: Vectors, index: Vectors, width: int, cell_rows: int | None = None
+) -> tuple[Vectors, Vectors]:
     """Cells in which pairs meet if a term is among the ``width`` heaviest of both: most good matches, not all.
 
     Two common terms together select far fewer rows than either, so the leading pairs of them get a cell too.
     """
-    cell_rows = index.limit(settings.CELL_ROWS)
+    cell_rows = cell_rows or index.limit(settings.CELL_ROWS)
     shared_cells = ceil(min(index.weights, index.rows * width) / cell_rows)
     term_cell = f"if(part.df > {cell_rows}, {_own_cell('part.term')}, {_shared_cell('part.term', shared_cells)})"
     pair_cell = _shared_cell("least(one, other), greatest(one, other)", shared_cells)
@@ -127,11 +143,12 @@ def by_heavy_terms(queries: Vectors, index: Vectors, width: int) -> tuple[Vector
     parts = "transform(terms, (term, i) -> struct(dfs[i] > 1 AS linking, weights[i] AS weight, term, dfs[i] AS df))"
     singles = f"transform(heavy, part -> {term_cell})"
     pairs = f"flatten(transform(common, (one, i) -> transform(slice(common, 1, i), other -> {pair_cell})))"
+    common = f"filter(slice(heavy, 1, 3), part -> part.df > {CELLS_PER_PROBE * cell_rows}).term"
 
     def route(side: Vectors) -> Vectors:
         return side.having(
             side.frame.selectExpr("*", f"slice(sort_array({parts}, false), 1, {width}) AS heavy")
-            .selectExpr("*", f"filter(slice(heavy, 1, 3), part -> part.df > {probe_rows(index)}).term AS common")
+            .selectExpr("*", f"{common} AS common")
             .selectExpr(*side.frame.columns, f"explode(array_union({singles}, {pairs})) AS cell")
         )
 

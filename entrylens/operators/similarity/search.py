@@ -7,16 +7,15 @@ by its few lowest ids, so a third of the collection sharing one tag costs no mor
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
-from itertools import count
-from math import ceil
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrylens import settings
 from entrylens.checkpoints import materialize
-from entrylens.functions.sql import double_literal, sum_of, text_array
+from entrylens.functions.sql import double_literal, text_array
 from entrylens.operators.similarity import kernels, routing, tiles
 from entrylens.operators.similarity.tiles import Reducer, Vectors
 from entrylens.operators.skew import MeasuredTable, lookup, top_per_group
@@ -31,7 +30,7 @@ Search = Callable[[Vectors, Vectors, int], DataFrame]
 Weigh = Callable[[DataFrame], DataFrame]
 
 _MATCH_COLUMNS = "neighbor_id long, score double, entries long"
-# This many queries are answered in full to choose an exact search's plan, or per pool to audit a partial one.
+# This many queries are answered in full to choose an exact search's plan.
 _TRIAL_QUERIES = 400
 
 
@@ -52,23 +51,20 @@ def gather_best(found: DataFrame, order: str, k: int) -> DataFrame:
     return best.groupBy(*LABELS).agg(F.expr(f"sort_array(collect_list(struct(place, {', '.join(fields)}))) AS matches"))
 
 
-def without_repeats(found: DataFrame, value: str) -> DataFrame:
-    """One row per pair, after a partial scan in which a pair may meet several times."""
-    return found.repartition(*QUERY).groupBy(*LABELS, "neighbor_id").agg(F.expr(f"max({value}) AS {value}"))
+def without_repeats(found: DataFrame, *values: str) -> DataFrame:
+    """One row per pair with the highest of its ``values``, after scans in which a pair may meet several times."""
+    highest = (F.max(value).alias(value) for value in values)
+    return found.repartition(*QUERY).groupBy(*LABELS, "neighbor_id").agg(*highest)
 
 
-def _best_per_tile(k: int) -> Reducer:
+def best_per_tile(k: int) -> Reducer:
     return Reducer(partial(kernels.best_matches, k=k), f"place long, {_MATCH_COLUMNS}", LABELS)
 
 
-def _heavy_terms(index: Vectors) -> int:
-    return max(3, ceil(index.mean_size / 8))
-
-
-def _partial_scan(queries: Vectors, index: Vectors, k: int, effort: int = 1) -> DataFrame:
+def partial_scan(queries: Vectors, index: Vectors, k: int, effort: int = 1) -> DataFrame:
     """Good matches with their true scores, for work that grows only in proportion to the number of vectors."""
-    sides = routing.by_heavy_terms(queries, index, width=effort * _heavy_terms(index))
-    return tiles.scan_cells(*sides, _best_per_tile(k), probe_rows=effort * routing.probe_rows(index))
+    sides = routing.by_heavy_terms(queries, index, width=effort * routing.heavy_terms(index))
+    return tiles.scan_cells(*sides, best_per_tile(k), probe_rows=effort * routing.probe_rows(index))
 
 
 def _merge_tiles(found: DataFrame, k: int) -> DataFrame:
@@ -76,18 +72,56 @@ def _merge_tiles(found: DataFrame, k: int) -> DataFrame:
     return gather_best(found.selectExpr(*LABELS, "neighbor_id", "score", at_least), "score DESC", k)
 
 
-def _scanned_matches(queries: Vectors, index: Vectors, k: int) -> DataFrame:
-    return _merge_tiles(tiles.scan_pools(queries, index, _best_per_tile(k)), k)
+def scanned_matches(queries: Vectors, index: Vectors, k: int) -> DataFrame:
+    return _merge_tiles(tiles.scan_pools(queries, index, best_per_tile(k)), k)
 
 
-def _pools_where(rows: DataFrame, aggregate: str) -> list[str]:
+def pools_where(rows: DataFrame, aggregate: str) -> list[str]:
     return [row.pool for row in rows.groupBy("pool").agg(F.expr(f"{aggregate} AS holds")).where("holds").collect()]
 
 
-def _is_in(pools: Sequence[str]) -> str:
+def is_in(pools: Sequence[str]) -> str:
     return f"array_contains({text_array(pools)}, pool)"
 
 
+def trial_condition(queries: Vectors) -> str:
+    return f"pmod(xxhash64(internal_id, 2), {max(queries.rows, 8 * _TRIAL_QUERIES)}) < {_TRIAL_QUERIES}"
+
+
+@dataclass(frozen=True)
+class Router:
+    """An index with the sizes of its cells, and per pool the most meetings that a routed query may have."""
+
+    index: Vectors
+    sizes: MeasuredTable
+    budgets: MeasuredTable
+
+    @classmethod
+    def of(cls, index: Vectors) -> Router:
+        budget = F.expr(f"count(1) * {index.limit(settings.ROUTED_PERCENT)} / 100 AS budget")
+        return cls(index, routing.cell_sizes(index), MeasuredTable.of(index.frame.groupBy("pool").agg(budget)))
+
+    def _costed(self, queries: Vectors, floors: DataFrame) -> DataFrame:
+        floored = Vectors.of(queries.frame.join(floors, list(QUERY), "left").fillna(0, ["floor"]))
+        return self.budgets.attach_to(routing.with_meetings(floored, self.index, self.sizes), ["pool"], ["internal_id"])
+
+    def paying_pools(self, trial: Vectors, answers: DataFrame, k: int) -> list[str]:
+        """The pools in which floors would have spared the answered ``trial`` queries more than finding them costs."""
+        tried = self._costed(trial, answers.selectExpr(*QUERY, f"get(matches, {k - 1}).score AS floor"))
+        probing = routing.heavy_terms(self.index) * routing.probe_rows(self.index)
+        return pools_where(tried, f"avg(budget - least(meetings, budget)) > {probing}")
+
+    def route(self, queries: Vectors, pools: Sequence[str], k: int) -> tuple[DataFrame, DataFrame]:
+        """The ``matches`` of the queries in ``pools`` that keep their budget, and those among them that wouldn't."""
+        hopeful, held = queries.where(is_in(pools)), self.index.where(is_in(pools))
+        last_places = partial_scan(hopeful, held, k).where(f"place = {k}")
+        counted = materialize(self._costed(hopeful, last_places.groupBy(*QUERY).agg(F.expr("max(score) AS floor"))))
+        routed = hopeful.having(counted.where("meetings < budget").drop("meetings", "budget"))
+        found = tiles.scan_cells(*routing.by_shared_terms(routed, held, "floor"), best_per_tile(k).repeating("floor"))
+        too_costly = counted.where("meetings >= budget").select(*queries.frame.columns)
+        return _merge_tiles(found.where("score >= floor - 2e-9"), k), too_costly
+
+
 def exact_matches(queries: Vectors, index: Vectors, k: int) -> DataFrame:
     """Per query that has any, its ``k`` best ``matches`` with a positive score.
 
@@ -99,96 +133,28 @@ def exact_matches(queries: Vectors, index: Vectors, k: int) -> DataFrame:
     floors pays at all, so the search costs no more than scoring every pair once.
     """
     if routing.is_small(index):
-        return _scanned_matches(queries, index, k)
-    percent, sizes = index.limit(settings.ROUTED_PERCENT), routing.cell_sizes(index)
-    budgets = MeasuredTable.of(index.frame.groupBy("pool").agg(F.expr(f"count(1) * {percent} / 100 AS budget")))
-
-    def costed(asking: Vectors, floors: DataFrame) -> DataFrame:
-        floored = Vectors.of(asking.frame.join(floors, list(QUERY), "left").fillna(0, ["floor"]))
-        return budgets.attach_to(routing.with_meetings(floored, index, sizes), ["pool"], ["internal_id"])
-
-    is_trial = f"pmod(xxhash64(internal_id, 2), {max(queries.rows, 8 * _TRIAL_QUERIES)}) < {_TRIAL_QUERIES}"
+        return scanned_matches(queries, index, k)
+    router, is_trial = Router.of(index), trial_condition(queries)
     trial, others = Vectors.of(queries.frame.where(is_trial)), queries.where(f"NOT ({is_trial})")
-    answers = [materialize(_scanned_matches(trial, index, k))]
-    tried = costed(trial, answers[0].selectExpr(*QUERY, f"get(matches, {k - 1}).score AS floor"))
-    probing = _heavy_terms(index) * routing.probe_rows(index)
-    pools = _pools_where(tried, f"avg(budget - least(meetings, budget)) > {probing}")
-    unrouted = others.frame.where(f"NOT {_is_in(pools)}")
+    answers = materialize(scanned_matches(trial, index, k))
+    pools = router.paying_pools(trial, answers, k)
+    unrouted = others.frame.where(f"NOT {is_in(pools)}")
     if pools:
-        hopeful, held = others.where(_is_in(pools)), index.where(_is_in(pools))
-        last_places = _partial_scan(hopeful, held, k).where(f"place = {k}")
-        counted = materialize(costed(hopeful, last_places.groupBy(*QUERY).agg(F.expr("max(score) AS floor"))))
-        routed = hopeful.having(counted.where("meetings < budget").drop("meetings", "budget"))
-        found = tiles.scan_cells(*routing.by_shared_terms(routed, held, "floor"), _best_per_tile(k).repeating("floor"))
-        answers.append(_merge_tiles(found.where("score >= floor - 2e-9"), k))
-        unrouted = unrouted.unionByName(counted.where("meetings >= budget").select(*unrouted.columns))
-    return reduce(DataFrame.unionByName, answers, _scanned_matches(Vectors.of(unrouted), index, k))
+        routed, too_costly = router.route(others, pools, k)
+        answers, unrouted = answers.unionByName(routed), unrouted.unionByName(too_costly)
+    return scanned_matches(Vectors.of(unrouted), index, k).unionByName(answers)
+
+
+def plain_matches(matches: str = "matches") -> str:
+    """SQL for ``matches`` with only their ``place``, ``neighbor_id`` and ``score``."""
+    return f"transform({matches}, m -> named_struct('place', m.place, 'neighbor_id', m.neighbor_id, 'score', m.score))"
 
 
 def exact_matches_in_place(queries: Vectors, index: Vectors, k: int) -> DataFrame:
     """As ``exact_matches``, for an index that is asked again and again: a few queries don't make it move."""
     if queries.tile_sides > 1 or queries.rows > routing.probe_rows(index):
         return exact_matches(queries, index, k)
-    return _merge_tiles(tiles.scan_in_place(queries, index, _best_per_tile(k)), k)
-
-
-def _audit_sample(queries: Vectors, index: Vectors) -> Vectors:
-    """A few queries per pool, each with the number of entries that it ``stands_for``.
-
-    Bags are drawn by their size, by priority sampling (Duffield et al., JACM 2007).
-    """
-    chance = f"(shiftrightunsigned(xxhash64(bag), 11) + 1) / {2**53}"
-    sizes = index.frame.groupBy(*BAG).agg(F.expr("sum(copies) AS entries"))
-    ranked = sizes.selectExpr("*", f"entries / ({chance}) AS priority")
-    drawn = top_per_group(ranked, ["pool"], "priority DESC", _TRIAL_QUERIES + 1, "draw")
-    bar = f"max(if(draw > {_TRIAL_QUERIES}, priority, 0)) OVER (PARTITION BY pool)"
-    weighed = drawn.selectExpr(*BAG, "draw", f"greatest(entries, {bar}) AS stands_for")
-    chosen = F.broadcast(weighed.where(f"draw <= {_TRIAL_QUERIES}").drop("draw"))
-    return Vectors.of(queries.frame.join(chosen, list(BAG)), queries.size)
-
-
-def widened(
-    queries: Vectors, index: Vectors, k: int, exact: Search, attempt: Callable[..., DataFrame], goals: Sequence[str]
-) -> DataFrame:
-    """The lists of ``attempt(queries, index, k, effort)``, with the effort doubled in each pool until it suffices.
-
-    A sample is also answered by ``exact``. Each goal is SQL over an entry's ``found`` and ``best`` other matches,
-    and must sum to at least 0 over a pool's entries. With enough effort, ``attempt`` must miss nothing.
-    """
-    sample, others = _audit_sample(queries, index), other_matches(k - 1)
-    weights = sample.frame.select(*QUERY, "stands_for")
-    truth = materialize(exact(sample, index, k).selectExpr(*QUERY, f"{others} AS best").join(weights, list(QUERY)))
-    falls_short = " OR ".join(f"sum(stands_for * ({goal})) < -1e-6" for goal in goals)
-    finished = []
-    for doublings in count():
-        lists = materialize(attempt(queries, index, k, 2**doublings))
-        audited = lists.join(F.broadcast(weights), list(QUERY), "left_semi")
-        compared = truth.join(audited, list(QUERY), "left").selectExpr("*", f"coalesce({others}, array()) AS found")
-        failing = _pools_where(compared, f"({falls_short})")
-        finished.append(lists.where(f"NOT {_is_in(failing)}"))
-        if not failing:
-            break
-        queries, index, truth = (side.where(_is_in(failing)) for side in (queries, index, truth))
-    return reduce(DataFrame.unionByName, finished)
-
-
-def near_best_matches(
-    queries: Vectors, index: Vectors, k: int, score_share: float = 0.95, matched_share: float = 0.98
-) -> DataFrame:
-    """As ``exact_matches``, without ``at_least``, by a partial search that may miss better matches.
-
-    In every pool it finds, on a sample, ``score_share`` of the best scores with other entries, and some match for
-    ``matched_share`` of the entries that have one.
-    """
-
-    def attempt(asking: Vectors, held: Vectors, k: int, effort: int) -> DataFrame:
-        return gather_best(without_repeats(_partial_scan(asking, held, k, effort), "score"), "score DESC", k)
-
-    goals = (
-        f"{sum_of('found.score')} - {score_share} * {sum_of('best.score')}",
-        f"sign(size(found)) - {matched_share} * sign(size(best))",
-    )
-    return widened(queries, index, k, _scanned_matches, attempt, goals)
+    return _merge_tiles(tiles.scan_in_place(queries, index, best_per_tile(k)), k)
 
 
 def spread_matches(rows: DataFrame, lists: DataFrame, pool_size: int) -> DataFrame:

@@ -18,15 +18,16 @@ from pyspark.sql import DataFrame
 from entrylens import settings
 from entrylens.checkpoints import materialize_measured
 from entrylens.functions.sql import expressions
-from entrylens.operators.similarity import kernels
+from entrylens.operators.similarity import counting, kernels
 from entrylens.operators.skew import MeasuredTable
 
 # The kernels travel with their tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernels)
+cloudpickle.register_pickle_by_value(counting)
 
 _CELL = ("cell", "pool")
 # Below this many pairs times weights per vector, another task costs more than it saves.
-_WORK_PER_TASK = 100_000_000
+WORK_PER_TASK = 100_000_000
 
 _EVERY_SHARD = "explode(sequence(0, shards - 1))"
 _SHARD_BY_ID = "pmod(xxhash64(internal_id), shards)"
@@ -58,6 +59,10 @@ class Vectors:
         """How many sides of a tile these vectors fill."""
         return max(1, ceil(self.weights / self.limit(settings.TILE_WEIGHTS)))
 
+    @property
+    def cores(self) -> int:
+        return self.frame.sparkSession.sparkContext.defaultParallelism
+
     def limit(self, setting: settings.Limit) -> int:
         return setting.of(self.frame.sparkSession)
 
@@ -112,17 +117,13 @@ def _reduce_tiles(queries: DataFrame, index: DataFrame, reducer: Reducer, tasks:
     )
 
 
-def _cores(vectors: Vectors) -> int:
-    return vectors.frame.sparkSession.sparkContext.defaultParallelism
-
-
 def scan_pools(queries: Vectors, index: Vectors, reducer: Reducer, shards: int | None = None) -> DataFrame:
     """Score every query with every row of its pool, once, in blocks: for when no bound spares enough of them."""
     shards = shards or index.tile_sides
     pairs = queries.rows * index.rows
     needed = max(queries.tile_sides * shards, ceil(pairs / index.limit(settings.TILE_PAIRS)))
-    whole_waves = ceil(needed / _cores(index)) * _cores(index)
-    worthwhile = pairs * index.mean_size / _WORK_PER_TASK
+    whole_waves = ceil(needed / index.cores) * index.cores
+    worthwhile = pairs * index.mean_size / WORK_PER_TASK
     lanes = ceil(max(needed, min(whole_waves, worthwhile)) / shards)
     split = ("*", "0L AS cell", f"{lanes}L AS lanes", f"{shards}L AS shards")
     asking, held = queries.frame.selectExpr(*split), index.frame.selectExpr(*split)
@@ -166,8 +167,8 @@ def scan_cells(queries: Vectors, index: Vectors, reducer: Reducer, probe_rows: i
     pairs, weights = cells.measures["pairs"], cells.measures["weights"]
 
     # Cells fall into tasks at random, so a task should get several tiles for the load to even out.
-    fewest_tasks = 4 * _cores(index)
-    fair_pairs = max(pairs / (2 * fewest_tasks), _WORK_PER_TASK / max(index.mean_size, 1))
+    fewest_tasks = 4 * index.cores
+    fair_pairs = max(pairs / (2 * fewest_tasks), WORK_PER_TASK / max(index.mean_size, 1))
     tile_pairs = min(fair_pairs, index.limit(settings.TILE_PAIRS))
     tile_weights = index.limit(settings.TILE_WEIGHTS)
     tasks = ceil(max(fewest_tasks, weights / tile_weights, pairs / (2 * tile_pairs)))
@@ -181,3 +182,28 @@ def scan_cells(queries: Vectors, index: Vectors, reducer: Reducer, probe_rows: i
     splits = cells.select("*", shards).select("*", visits).select(*_CELL, lanes, "shards", "visits")
     asking, held = (splits.attach_to(side.frame, _CELL, ["internal_id"], "inner") for side in (queries, index))
     return _reduce_tiles(asking, held, reducer, tasks, partial)
+
+
+def scan_own_cells(index: Vectors, reducer: Reducer, probe_rows: int) -> DataFrame:
+    """A partial scan in which the first copy of each bag asks. A vector travels once per cell, for both its roles.
+
+    A cell is split into tiles of about ``probe_rows`` rows, which don't meet each other.
+    """
+    tile_weights = index.limit(settings.TILE_WEIGHTS)
+    cells = MeasuredTable.of(_cell_sizes(index, "index"), weights="coalesce(sum(index_weights), 0)")
+    tasks = max(2 * index.cores, ceil(cells.measures["weights"] / tile_weights))
+    shards = f"ceil(greatest(index_weights / {tile_weights}, index_rows / {probe_rows})) AS shards"
+    splits = cells.select(*_CELL, shards)
+    run_sides, kernel, labels = kernels.run_sides, reducer.kernel, reducer.labels
+
+    def run(tile: pa.Table) -> pa.Table:
+        return run_sides(tile.filter(pc.equal(tile["copy_rank"], 1)), tile, kernel, labels)
+
+    return (
+        splits.attach_to(index.frame, _CELL, ["internal_id"], "inner")
+        .selectExpr("*", f"{_SHARD_BY_BAG} AS shard")
+        .drop("field", "dfs", "shards")
+        .repartition(tasks, *_CELL, "shard")
+        .groupBy(*_CELL, "shard")
+        .applyInArrow(lambda tile: run(tile), reducer.schema(index.frame))
+    )

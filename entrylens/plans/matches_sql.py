@@ -3,6 +3,7 @@
 from entrylens.plans.common_sql import TAGS, WEIGHTS, best, cosines, query, unit_weights
 
 _OTHERS = "others AS (SELECT * FROM scores WHERE score > 0 AND neighbor_id != internal_id)"
+_TEXT_OTHERS = "others WHERE facet = 'transcript'"
 
 _GROUP_PAIRS = """
 bags AS (
@@ -19,7 +20,7 @@ TEXT_MATCHES = query(
     WEIGHTS,
     _OTHERS,
     f"""SELECT internal_id, match_rank, neighbor_id, score
-    FROM {best("others WHERE facet = 'transcript'", "internal_id", 3)}""",
+    FROM {best(_TEXT_OTHERS, "internal_id", 3)}""",
 )
 
 STRONG_TAG_PAIRS = query(
@@ -76,3 +77,20 @@ DOCUMENT_MATCHES = query(
     f"""SELECT facet, internal_id AS parent_id, match_rank, neighbor_id AS related_parent_id, score
     FROM {best("document_scores WHERE score > 0 AND neighbor_id != internal_id", "facet, internal_id", 3)}""",
 )
+
+TEXT_MATCH_TAG_SCORES = query(
+    WEIGHTS,
+    _OTHERS,
+    f"by_text AS {best(_TEXT_OTHERS, 'internal_id', 3)}",
+    "tagged AS (SELECT DISTINCT field AS facet, internal_id FROM weights WHERE field != 'transcript')",
+    """pairs AS (
+        SELECT facet, internal_id, coalesce(scores.cosine, 0) AS tag_score, match_rank IS NOT NULL AS is_text_match
+        FROM tagged JOIN (SELECT facet, internal_id AS neighbor_id FROM tagged) USING (facet)
+        LEFT JOIN scores USING (facet, internal_id, neighbor_id)
+        LEFT JOIN (SELECT internal_id, neighbor_id, match_rank FROM by_text) USING (internal_id, neighbor_id)
+        WHERE neighbor_id != internal_id)""",
+    """SELECT facet, internal_id, (count(*) FILTER (is_text_match))::INT AS judged_count,
+        round(avg(tag_score) FILTER (is_text_match), 9) AS text_match_score,
+        round(list_avg(max(tag_score, 3)), 9) AS best_score, round(avg(tag_score), 9) AS chance_score
+    FROM tagged LEFT JOIN pairs USING (facet, internal_id) GROUP BY ALL""",
+)

@@ -7,7 +7,9 @@ from math import ceil, floor
 import pytest
 
 from entrylens import settings
-from entrylens.operators.similarity import percentiles, search
+from entrylens.operators.similarity import descent, percentiles, search
+from entrylens.operators.similarity.descent import near_best_matches
+from entrylens.operators.similarity.tiles import Vectors
 from entrylens.plans import cuts, emotions, matches, recommendations, terms
 from entrylens.plans.common_sql import LONG_SCORES, RECOMMENDED, VALID_DATE, WEIGHTS, query
 from entrylens.plans.inputs import fit_corpus
@@ -59,7 +61,7 @@ def test_text_neighbors(spark, archive, partial_search):
 def test_a_search_widens_beyond_one_tile(spark, odd_archive, configure):
     configure(settings.CELL_ROWS.key, 1)
     configure(settings.TILE_WEIGHTS.key, 20)
-    corpus, find = fit_corpus(Archive(spark, odd_archive), ["topics"]), partial(search.near_best_matches, score_share=1)
+    corpus, find = fit_corpus(Archive(spark, odd_archive), ["topics"]), partial(near_best_matches, score_share=1)
     found, best = (
         search.match_within(corpus.pools("topics"), corpus.vocabulary.vectors, 4, corpus.entry_count, method)
         for method in (find, search.exact_matches)
@@ -68,6 +70,34 @@ def test_a_search_widens_beyond_one_tile(spark, odd_archive, configure):
     assert_same_table(*scores)
 
 
+def test_a_round_of_descent_finds_the_neighbors_of_neighbors(spark, configure):
+    """The vectors lie on a quarter circle, and each starts with only the next one in its list."""
+    configure(settings.CELL_ROWS.key, 6)
+    vector = ("array(0L, 1L) AS terms", "array(cos(id / 50), sin(id / 50)) AS weights", "1L AS copies")
+    labels = ("1 AS copy_rank", "id AS internal_id", "binary(string(id)) AS bag", "'circle' AS pool")
+    index = Vectors.of(spark.range(1, 61).selectExpr(*labels, *vector))
+    seeded = descent._merged(3, spark.range(1, 60).selectExpr(*labels, "id + 1 AS neighbor_id", "0.5D AS score"))
+    refined = descent._merged(3, descent._local_joins(seeded, index, 3), old=seeded)
+    found = {row.internal_id: {match.neighbor_id for match in row.matches} for row in refined.collect()}
+    assert all(found[at] == {at - 1, at, at + 1} for at in range(2, 60)) and found[1] == {1, 2, 3}
+    assert descent._neighborhoods(descent._merged(3, old=refined), 3).isEmpty()
+
+
+def test_descent_lifts_poor_seeds_to_the_bound(spark, sample_archive, configure, monkeypatch):
+    configure(settings.CELL_ROWS.key, 60)
+    rounds, local_joins = [], descent._local_joins
+    monkeypatch.setattr(descent.routing, "heavy_terms", lambda index: 3)
+    monkeypatch.setattr(descent, "_local_joins", lambda *given: rounds.append(1) or local_joins(*given))
+    monkeypatch.delattr(search, "partial_scan")
+    corpus = fit_corpus(Archive(spark, sample_archive), ["transcript"])
+    found, best = (
+        search.match_within(corpus.pools("transcript"), corpus.vocabulary.vectors, 4, corpus.entry_count, method)
+        for method in (partial(near_best_matches, score_share=0.96, recall=0), search.exact_matches)
+    )
+    total = f"sum(aggregate({search.other_matches(3)}.score, 0D, (total, score) -> total + score))"
+    assert rounds and found.selectExpr(total).first()[0] >= 0.95 * best.selectExpr(total).first()[0]
+
+
 def test_recommendations(spark, archive, partial_search):
     rows = recommendations.approx_recommend(spark, archive).collect()
     others = """

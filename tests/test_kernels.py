@@ -1,11 +1,14 @@
 """The in-task kernels against a dense matrix of all scores."""
 
+from collections import Counter
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from entrylens.operators.similarity import kernels
+from entrylens.operators.similarity import counting, kernels
 
 examples = settings(max_examples=40, deadline=None, derandomize=True, database=None)
 seeds, sizes, ks = st.integers(0, 10**6), st.sampled_from([1, 2, 5, 40, 1500]), st.integers(1, 11)
@@ -51,7 +54,7 @@ def test_ranked_scores(seed, size, share):
     per_entry = -np.sort(-np.repeat(scores, table["copies"].to_numpy(), axis=1))
     rank = 1 + int(share * (per_entry.shape[1] - 1))
     expected = [(i, row[rank - 1], (row > 0).sum(), (row > row[rank - 1]).sum()) for i, row in enumerate(per_entry)]
-    found = kernels.ranked_scores(table, table, [rank])
+    found = counting.ranked_scores(table, table, [rank])
     assert results(found, "query", "billionths", "positive_count", "survivor_count") == expected
 
 
@@ -72,8 +75,67 @@ def test_tails_never_underestimate():
 
 
 @examples
-@given(seeds, st.sampled_from([1, 5, 40]))
-def test_only_the_pairs_that_pass_a_gate_are_scored(seed, size):
-    (table, scores), gate = random_vectors(seed, size), np.random.default_rng(seed).random((size, size)) < 0.3
-    [(_, found)] = kernels._cosines(table, table, gates=lambda: gate)
-    assert np.allclose(found, scores * gate, rtol=0, atol=0.5)
+@given(seeds, st.sampled_from([1, 5, 40, 150]), st.sampled_from([1, 7, 10**7]))
+def test_counted_and_scored_pairs_add_up_to_the_histogram(seed, size, step):
+    (table, scores), dice = random_vectors(seed, size), np.random.default_rng(seed)
+    low, high = np.sort(np.maximum(np.take_along_axis(scores, dice.integers(0, size, (size, 2)), 1), 1).astype(int)).T
+    table = table.append_column("brackets", [np.column_stack([low * 0 + 3, low, high, low * 0 + step]).tolist()])
+    table = table.append_column("pool", [["tags"] * size])
+    holders = table.filter([terms[:1] == [0] for terms in table["terms"].to_pylist()])
+    chunks = list(counting.score_histograms(table, table, {"tags": 0}))
+    if len(holders):
+        holders = holders.append_column("hub_weight", [[weights[0] for weights in holders["weights"].to_pylist()]])
+        ids = holders["internal_id"].to_numpy()
+        chunks += [chunk | {"query": ids[chunk["query"]]} for chunk in counting.hub_histograms(holders, holders)]
+    found, expected = Counter(), Counter()
+    for query, bucket, entries in results(chunks, "query", "bucket", "entries"):
+        found[query, bucket] += entries
+    copies = table["copies"].to_pylist()
+    for i, j in zip(*np.nonzero(scores)):
+        inside = scores[i, j] - (scores[i, j] - low[i]) % step
+        expected[i, 1 if scores[i, j] < low[i] else high[i] + 1 if scores[i, j] > high[i] else inside] += copies[j]
+    assert found == expected
+
+
+def test_a_pair_that_shares_only_the_hub_is_counted_but_not_scored():
+    (table, scores), scored, cosines = random_vectors(0, 300), [], kernels.cosines
+
+    def recording(*sides, **options):
+        for first, chunk in cosines(*sides, **options):
+            scored.append(np.count_nonzero(chunk))
+            yield first, chunk
+
+    with patch.object(kernels, "cosines", recording):
+        found = results(counting.ranked_scores(table, table, [150]), "query", "positive_count")
+    others = [set(terms) - {0} for terms in table["terms"].to_pylist()]
+    assert sum(scored) == sum(bool(one & other) for one in others for other in others) < (scores > 0).sum() / 3
+    assert found == list(enumerate((scores > 0) @ table["copies"].to_numpy()))
+
+
+@examples
+@given(seeds, sizes, ks, st.booleans())
+def test_one_scoring_gives_the_best_of_both_sides(seed, size, k, is_one_block):
+    table, scores = random_vectors(seed, size + 1)
+    cut = 1 + size // 3
+    sides = (table, table) if is_one_block else (table[:cut], table[cut:])
+    parts = (np.tril(scores), np.triu(scores, 1)) if is_one_block else (scores[:cut, cut:], scores[cut:, :cut])
+    with patch.object(kernels, "_CHUNK_SCORES", 3 * size):
+        found = list(kernels.mutual_matches(*sides, k))
+    for (rows, columns, values), part in zip(found, parts, strict=True):
+        best = np.argsort(-part, axis=1, kind="stable")[:, :k]
+        expected = [(i, j, part[i, j]) for i in range(len(part)) for j in best[i] if part[i, j] > 0]
+        assert list(zip(rows, columns, values)) == expected
+
+
+@examples
+@given(seeds, st.sampled_from([1, 5, 40]), ks)
+def test_only_the_pairs_that_pass_a_gate_are_ranked(seed, size, k):
+    (table, tags), (texts, text_scores) = random_vectors(seed, size), random_vectors(seed + 1, size)
+    cuts = np.take_along_axis(tags, np.random.default_rng(seed).integers(0, size, (size, 1)), 1)
+    table = table.append_column("text_terms", texts["terms"]).append_column("text_weights", texts["weights"])
+    table = table.append_column("threshold", [cuts[:, 0] / kernels.SCALE])
+    for kernel, passing in ((kernels.gated_matches, tags > cuts), (kernels.admitted_matches, tags >= 0)):
+        best = np.argsort(-(text_scores + 1) * passing, axis=1, kind="stable")[:, :k]
+        pairs = sorted((i, j) for i in range(size) for j in best[i] if passing[i, j])
+        expected = [(i, j, text_scores[i, j] / kernels.SCALE, tags[i, j] / kernels.SCALE) for i, j in pairs]
+        assert results(kernel(table, table, k), "query", "neighbor_id", "text_score", "tag_score") == expected

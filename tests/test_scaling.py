@@ -7,12 +7,15 @@ import pytest
 
 from entrylens import checkpoints, settings
 from entrylens.operators import matching, skew
-from entrylens.operators.similarity import routing, search, tiles
+from entrylens.operators.similarity import kernels, routing, search, tiles, triangles
 from entrylens.operators.similarity.tiles import Vectors
-from entrylens.plans import audits, cuts, matches, terms
+from entrylens.plans import audits, cuts, matches, recommendations, terms
 from entrylens.plans.inputs import fit_corpus
 from entrylens.sources.archive import Archive
-from tests.comparing import assert_same_table
+from entrylens.sources.schemas import FACETS, SLOTS
+from tests.archives import write_archive
+from tests.comparing import assert_same_table, run_sql
+from tests.statements import STATEMENTS
 
 
 @pytest.fixture
@@ -30,6 +33,24 @@ def scored_pairs(spark, monkeypatch):
     return counters
 
 
+@pytest.fixture
+def scores(spark, monkeypatch):
+    """A counter of all scores that any kernel computes."""
+    counter, cosines = spark.sparkContext.accumulator(0), kernels.cosines
+
+    def counting(*sides, **options):
+        for first, chunk in cosines(*sides, **options):
+            counter.add(chunk.size)
+            yield first, chunk
+
+    monkeypatch.setattr(kernels, "cosines", counting)
+    return counter
+
+
+def assert_matches_sql(spark, job, archive):
+    assert_same_table(job(spark, archive), run_sql(archive, STATEMENTS[job]))
+
+
 def plan_of(frame, capsys):
     frame.explain("formatted")
     return capsys.readouterr().out
@@ -102,13 +123,76 @@ def test_copies_collapse_and_a_floor_spares_most_pairs(spark, sample_archive, co
     assert meetings("0.7D") < 0.1 * meetings(None)
 
 
-def test_a_large_transcript_search_scores_no_pair_twice(spark, sample_archive, configure, scored_pairs):
-    expected = matches.closest_text(spark, sample_archive).toArrow()
-    configure(settings.UNROUTED_ROWS.key, 1)
+@pytest.mark.parametrize("unrouted_rows", [100_000, 1])
+def test_a_transcript_search_scores_half_of_all_pairs(spark, sample_archive, configure, scores, unrouted_rows):
+    configure(settings.UNROUTED_ROWS.key, unrouted_rows)
     configure(settings.CELL_ROWS.key, 10)
-    assert_same_table(matches.closest_text(spark, sample_archive), expected)
-    all_pairs, *scans = (counter.value for counter in scored_pairs["best_matches"])
-    assert 0 < sum(scans) <= all_pairs
+    configure(settings.TILE_PAIRS.key, 9000)
+    assert_matches_sql(spark, matches.closest_text, sample_archive)
+    assert 0.45 * 1000**2 < scores.value < 0.55 * 1000**2
+
+
+def test_two_duds_are_scored_once_for_all_their_facets(spark, tmp_path, configure, scores):
+    """Entries 0 to 39 are duds in all three facets, the next 20 only by people, and the last 20 only by topics."""
+    configure(settings.TILE_PAIRS.key, 49)
+    entries = [{"internal_id": at, "text_only_transcript": f"river w{at % 7} w{at % 11} own{at}"} for at in range(80)]
+    duds = {"people": range(60), "places": range(40), "topics": [*range(40), *range(60, 80)]}
+    placeholder = dict(zip(SLOTS, (1, 2, 3, 4)))
+    lists = [{"facet": facet, "internal_id": at, **placeholder} for facet, own in duds.items() for at in own]
+    archive = write_archive(tmp_path, journal_entries=entries, stored_neighbors=lists)
+    assert_matches_sql(spark, recommendations.text_fallback, archive)
+    needed = 80 * 81 // 2 - 20 * 20
+    assert needed <= scores.value < 1.15 * needed
+
+
+def test_a_shared_index_routes_only_the_pools_in_which_that_pays(spark, odd_archive, configure, monkeypatch):
+    corpus = fit_corpus(Archive(spark, odd_archive), ["transcript"])
+    texts = corpus.counts.selectExpr("*", "pmod(internal_id, 8) AS pools")
+
+    def best():
+        return sorted(triangles.match_within(texts, FACETS, corpus.vocabulary.vectors, 3, corpus.entry_count).collect())
+
+    expected = best()
+    configure(settings.UNROUTED_ROWS.key, 1)
+    monkeypatch.setattr(search.Router, "paying_pools", lambda *_: ["places"])
+    assert best() == expected
+
+
+@pytest.fixture
+def county_archive(tmp_path):
+    """Made-up places that share the word County and no other, each with another weight for it."""
+    places = (" ".join([*(f"town{at}part{part}" for part in range(1 + at)), "County"]) for at in range(48))
+    texts = (f"word{at % 5} word{at % 7}" for at in range(48))
+    rows = [dict(zip(("internal_id", "places", "text_only_transcript"), row)) for row in zip(range(48), places, texts)]
+    return write_archive(tmp_path, journal_entries=rows)
+
+
+def test_pairs_that_share_only_the_hub_are_counted_without_meeting(spark, county_archive, configure, monkeypatch):
+    for limit, value in ((settings.UNROUTED_ROWS, 1), (settings.CELL_ROWS, 4), (settings.TILE_PAIRS, 100)):
+        configure(limit.key, value)
+    monkeypatch.setattr(routing, "_shared_cell", lambda key, cells: routing._own_cell(key))
+    cells, route = [], routing.by_shared_terms
+
+    def recording(*sides, **options):
+        cells.extend(route(*sides, **options))
+        return cells[-2:]
+
+    monkeypatch.setattr(routing, "by_shared_terms", recording)
+    found = cuts.similarity_thresholds(spark, county_archive).toArrow()
+    assert_same_table(found, run_sql(county_archive, STATEMENTS[cuts.similarity_thresholds]))
+    assert found["positive_count"].to_pylist().count(48) == 48
+    queries, index = (side.frame.selectExpr("cell", f"internal_id AS {end}") for side, end in zip(cells, "ab"))
+    assert queries.join(index, "cell").where("a != b").isEmpty()
+
+
+def test_the_gate_skips_and_admits_whole_blocks(spark, county_archive, configure, monkeypatch, scored_pairs):
+    configure(settings.CELL_ROWS.key, 1)
+    monkeypatch.setattr(routing, "is_small", lambda index, routes_per_row=1: routes_per_row == 1)
+    monkeypatch.setattr(routing, "_shared_cell", lambda key, cells: routing._own_cell("internal_id"))
+    assert_matches_sql(spark, recommendations.tag_gated_text_rank, county_archive)
+    [admitted], (by_other_terms, undecided) = scored_pairs["admitted_matches"], scored_pairs["gated_matches"]
+    # Each entry has twelve survivors, and a block has four rows.
+    assert by_other_terms.value == 48 and undecided.value <= 48 * 4 and 48 * 8 <= admitted.value <= 48 * 12
 
 
 def test_queries_are_routed_where_that_spares_pairs(spark, sample_archive, configure, scored_pairs):

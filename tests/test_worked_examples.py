@@ -4,7 +4,8 @@ import pytest
 
 from entrylens.operators.emotions import CATEGORIES
 from entrylens.operators.similarity.percentiles import cut_rank
-from entrylens.plans import browsing, cuts, emotions, ingestion, recommendations, terms
+from entrylens.plans import browsing, cuts, emotions, ingestion, matches, recommendations, terms
+from entrylens.sources import versions
 from entrylens.sources.schemas import SLOTS
 from tests.archives import write_archive
 
@@ -203,3 +204,18 @@ def test_a_full_repair_draws_on_all_entries_and_puts_each_first(spark, tmp_path)
     entries += [("Other", "ferry"), (None, "same words"), (None, "ferry")]
     lists = people_lists(recommendations.recommend_with_full_repair(spark, archive_of(tmp_path, entries)))
     assert (lists[8], lists[9]) == ([8, 1, 2, 3], [9, 7, 1, 2])
+
+
+def test_transcript_matches_are_judged_by_their_tags(spark, tmp_path):
+    """With one name each, two entries score 1 or 0. Entry 6 has no tags, so it is neither judged nor a judge."""
+    entries = [("Ada", "ferry"), ("Ada", "ferry"), ("Ben", "ferry"), ("Ada", None), ("Cy", "ice"), (None, "ferry ice")]
+    rows = matches.evaluate_text_matches(spark, archive_of(tmp_path, entries), str(tmp_path)).collect()
+    assert sorted(rows) == [
+        ("people", 1, 2, 0.5, 0.666666667, 0.5),
+        ("people", 2, 2, 0.5, 0.666666667, 0.5),
+        ("people", 3, 2, 0, 0, 0),
+        ("people", 4, 0, None, 0.666666667, 0.5),
+        ("people", 5, 0, None, 0, 0),
+    ]
+    report = versions.read_current(spark, f"{tmp_path}/text_match_report")
+    assert report.collect() == [("people", 5, 3, 0.333333333, 0.4, 0.3)]
