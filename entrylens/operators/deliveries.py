@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from entrylens.functions.records import is_well_formed, raw_fields, unquoted
 from entrylens.operators.skew import top_per_group
 from entrylens.sources.schemas import ENTRY_COLUMNS, ENTRY_NUMBER_COLUMNS, EXPORT_HEADERS
 
 STATUSES = ("ok", "header", "blank", "malformed", "bad_id")
 
-# One field with its closing comma, as in RFC 4180. Spark's CSV parser repairs broken quoting instead of reporting
-# it, hence this pattern. It never backtracks, so it takes linear time and no stack on records of any length.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
-
 
 def _number(value: str) -> str:
     return rf"if({value} RLIKE r'\A[0-9]+\z', try_cast({value} AS long), NULL)"
@@ -20,12 +17,9 @@ def _number(value: str) -> str:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add a ``status`` and the 17 entry columns, which are null unless it is ``ok``. Works on streams too."""
-    fields = f"regexp_extract_all(concat(record_text, ','), r'{_FIELD}', 1)"
-    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    consumed = "aggregate(fields, 0, (total, field) -> total + octet_length(field) + 1)"
     status = f"""CASE
         WHEN coalesce(record_text, '') = '' THEN 'blank'
-        WHEN size(fields) != {len(ENTRY_COLUMNS)} OR {consumed} != octet_length(record_text) + 1 THEN 'malformed'
+        WHEN NOT {is_well_formed("record_text", "fields", len(ENTRY_COLUMNS))} THEN 'malformed'
         WHEN cells[0] = '{next(iter(EXPORT_HEADERS))}' THEN 'header'
         WHEN {_number("cells[0]")} IS NULL THEN 'bad_id'
         ELSE 'ok' END"""
@@ -35,8 +29,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     # The one-element explodes keep later filters from repeating the parsing.
     return (
-        records.selectExpr("*", f"explode(array({fields})) AS fields")
-        .selectExpr("*", f"transform(fields, field -> {unquoted}) AS cells")
+        records.selectExpr("*", f"explode(array({raw_fields('record_text')})) AS fields")
+        .selectExpr("*", f"transform(fields, field -> {unquoted('field')}) AS cells")
         .selectExpr("*", f"explode(array({status})) AS status")
         .selectExpr(
             *records.columns,

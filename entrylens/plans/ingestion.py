@@ -43,3 +43,13 @@ def entries_csv_roundtrip(spark: SparkSession, input_dir: str, output_dir: str |
     with versions.new_version(spark, output_path(spark, output_dir, "entry_export")) as folder:
         csv_files.write_entry_export(Archive(spark, input_dir).entry_rows(), folder)
     return csv_files.read_entry_export(spark, folder)
+
+
+def load_export_file(spark: SparkSession, file_path: str, table: str) -> DataFrame:
+    """Replace the Parquet ``table`` by the entries of one CSV file of any size, each with its ``record_number``."""
+    return versions.publish(csv_files.read_numbered_export(spark, file_path), table)
+
+
+def load_entry_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the single file ``journal_entries.csv`` in parallel, keeping each record's place in it."""
+    return load_export_file(spark, f"{input_dir}/journal_entries.csv", output_path(spark, output_dir, "loaded_entries"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from entrylens.sources import schemas
+from entrylens import settings
+from entrylens.functions.records import is_well_formed, raw_fields, unquoted
+from entrylens.functions.sql import text_array
+from entrylens.sources import csv_records, filesystem, schemas
 
 # Quotes are escaped by doubling them, so a backslash is an ordinary character. White space is data.
 _DIALECT = {
@@ -27,11 +30,31 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files strictly: every file's header must match ``schema`` and every record must parse.
 
-    Records may span lines, so Spark reads each file in one task: deliver large tables as many files.
+    Records may span lines, so Spark reads each file in one task. ``read_numbered`` shares out a large one.
     """
     return spark.read.csv(path, schema, enforceSchema=False, **_READING)
 
 
+def read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """As ``read_csv``, with many tasks per file, and with each record's ``record_number`` after its file's header."""
+    is_data = f"""CASE
+        WHEN record_number = 0 AND transform(fields, field -> {unquoted("field")}) != {text_array(schema.names)}
+            THEN raise_error(concat(file, ' has another header'))
+        WHEN NOT {is_well_formed("record", "fields", len(schema))}
+            THEN raise_error(concat('Record ', record_number, ' of ', file, ' is malformed'))
+        ELSE record_number > 0 END"""
+    texts = (unquoted(f"fields[{place}]") for place in range(len(schema)))
+    values = (f"CAST(nullif({text}, '') AS {field.dataType.simpleString()})" for text, field in zip(texts, schema))
+    # The one-element explode keeps the filter from repeating the parsing.
+    return (
+        csv_records.read_records(spark, path)
+        .selectExpr("*", f"explode(array({raw_fields('record')})) AS fields")
+        .where(is_data)
+        .selectExpr("record_number", *values)
+        .toDF("record_number", *schema.names)
+    )
+
+
 def _headers(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(path, **_READING).columns
 
@@ -40,15 +63,30 @@ def write_entry_export(entries: DataFrame, folder: str) -> None:
     write_csv(entries.select(*schemas.ENTRY_COLUMNS).toDF(*schemas.EXPORT_HEADERS), folder)
 
 
-def read_entry_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read the export under the table's column names and types. Its 17 headers may come in any order."""
+def _export_layout(spark: SparkSession, path: str) -> StructType:
     headers = _headers(spark, path)
     missing = [header for header in schemas.EXPORT_HEADERS if header not in headers]
     if missing:
         raise schemas.SchemaError(f"{path}: missing headers {', '.join(missing)}")
     declared = {header: schemas.ENTRIES[name].dataType for header, name in schemas.EXPORT_HEADERS.items()}
-    layout = StructType([StructField(header, declared.get(header, declared["Name"])) for header in headers])
-    return read_csv(spark, path, layout).select(*schemas.EXPORT_HEADERS).toDF(*schemas.ENTRY_COLUMNS)
+    return StructType([StructField(header, declared.get(header, declared["Name"])) for header in headers])
+
+
+def read_numbered_export(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_entry_export``, after the column ``record_number``: the entry's place in its file, from 1."""
+    rows = read_numbered(spark, path, _export_layout(spark, path))
+    return rows.select("record_number", *schemas.EXPORT_HEADERS).toDF("record_number", *schemas.ENTRY_COLUMNS)
+
+
+def read_entry_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read the export under the table's column names and types. Its 17 headers may come in any order.
+
+    If any file is too large for one task, the files are shared out among many.
+    """
+    if any(size > settings.WHOLE_FILE_BYTES.of(spark) for _, size, _ in filesystem.data_files(spark, path)):
+        return read_numbered_export(spark, path).drop("record_number")
+    rows = read_csv(spark, path, _export_layout(spark, path))
+    return rows.select(*schemas.EXPORT_HEADERS).toDF(*schemas.ENTRY_COLUMNS)
 
 
 def read_emotion_scores(spark: SparkSession, path: str) -> DataFrame:

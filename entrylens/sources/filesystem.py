@@ -17,6 +17,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system, and not relative to any folder."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     system, path = _locate(spark, location)
     return system.isDirectory(path)
@@ -35,6 +41,18 @@ def modified_at(spark: SparkSession, location: str) -> int:
     return system.getFileStatus(path).getModificationTime()
 
 
+def data_files(spark: SparkSession, location: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of change of a file, or of each visible one in a folder or pattern."""
+    system, path = _locate(spark, location)
+    found = []
+    for match in system.globStatus(path) or ():
+        listing = system.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            status = listing.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(file for file in found if not file[0].rpartition("/")[2].startswith(("_", ".")))
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
     write_text(spark, location, "")
@@ -63,8 +81,9 @@ class OwnFolder:
             raise FileExistsError(location)
         self._system.mkdirs(self._path)
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+    def remove(self, name: str | None = None) -> None:
+        """Remove the folder, or only what has this ``name`` in it."""
+        self._system.delete(self._path.suffix(f"/{name}") if name else self._path, True)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
