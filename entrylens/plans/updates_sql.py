@@ -12,6 +12,7 @@ from entrylens.plans.common_sql import (
     unit_weights,
     weighted,
 )
+from entrylens.plans.recommendations_sql import STORED_LISTS_WITH_SELF_INSERTED
 
 
 def frozen_scores(source: str) -> str:
@@ -63,6 +64,14 @@ PURGED_LISTS = query(
         FROM (SELECT *, id IN (SELECT internal_id FROM revised) AS live FROM slots) GROUP BY ALL)""",
 )
 
+RETAINED_RELEASES = f"""
+SELECT keep_releases, releases.*, release_number = 3 AS is_current
+FROM (SELECT unnest([1, 2]) AS keep_releases), (
+    SELECT 1 AS release_number, facet, internal_id, closest_0, closest_1, closest_2, closest_3 FROM stored_neighbors
+    UNION ALL SELECT 2, * EXCLUDE (repair) FROM ({STORED_LISTS_WITH_SELF_INSERTED})
+    UNION ALL SELECT 3, * EXCLUDE (removed) FROM ({PURGED_LISTS})) releases
+WHERE release_number > 3 - keep_releases AND facet IN ('people', 'places', 'topics')"""
+
 NEW_ENTRY_MATCHES = query(
     REVISED,
     "added AS (SELECT * FROM revised ANTI JOIN entries USING (internal_id))",
