@@ -21,13 +21,13 @@ _NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 _SENTENCE_END = re.compile(r"""[.!?…؟।]["'”’»)\]]*(?:\s|$)|[。！？]""")
 _MENU_SEPARATORS = ("|", "•", " › ", " > ", " / ", " :: ")
-# Links that make up a whole line.
-_MENU_ITEM = re.compile(
+# English links that make up a whole line.
+MENU_ITEM = re.compile(
     r"\W*(?:home|menu|next(?: page)?|previous(?: page)?|back to top|skip to (?:main )?content|read more"
     r"|(?:log|sign) ?(?:in|out|up)|contact us|about us|share this|page \d+ of \d+)\W*"
 )
-# Phrases of notices that sites put on every page.
-_NOTICE = re.compile(
+# English phrases of notices that sites put on every page.
+NOTICE = re.compile(
     r"all rights reserved|privacy policy|cookie policy|uses? cookies|use of cookies|terms of (?:use|service)"
     r"|enable javascript|javascript is (?:disabled|required)|lorem ipsum|subscribe to our|add to cart|click here"
 )
@@ -40,7 +40,7 @@ _COLUMNS = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The limits of the document rules, then of the line rules."""
+    """The limits of the document rules, then the limits and phrases of the line rules."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -52,6 +52,9 @@ class Thresholds:
     min_repeated_line_words: int = 4
     max_noisy_share: float = 0.1
     min_noisy_marks: int = 4
+    # Both are matched against a line in lower case. Replace or extend them for other languages.
+    menu_item: re.Pattern[str] = MENU_ITEM
+    notice: re.Pattern[str] = NOTICE
 
 
 def _count(data: bytes, characters: bytes) -> int:
@@ -77,9 +80,9 @@ def _broken_rule(line: str, is_repeat: bool, limits: Thresholds) -> str | None:
     short_form = line.lower() if len(line) <= limits.max_notice_chars else ""
     separators = sum(map(line.count, _MENU_SEPARATORS))
     is_menu = separators and len(line.split()) - separators <= limits.max_words_per_menu_item * (separators + 1)
-    if is_menu or _MENU_ITEM.fullmatch(short_form):
+    if is_menu or limits.menu_item.fullmatch(short_form):
         return "navigation"
-    if _NOTICE.search(short_form) or is_repeat and len(line.split()) >= limits.min_repeated_line_words:
+    if limits.notice.search(short_form) or is_repeat and len(line.split()) >= limits.min_repeated_line_words:
         return "boilerplate"
     marks = _count(line.encode(), _NOISY_MARKS)
     is_noisy = marks >= limits.min_noisy_marks and marks > limits.max_noisy_share * len(line)

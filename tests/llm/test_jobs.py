@@ -83,7 +83,8 @@ def test_closest_embeddings(spark, sample_archive):
 
 
 def test_mixing_rates(spark, sample_archive, texts):
-    classifier, rows = jobs.fit_domains(spark, sample_archive), sorted(jobs.mixing_rates(spark, sample_archive).collect())
+    classifier = jobs.fit_domains(spark, sample_archive)
+    rows = sorted(jobs.mixing_rates(spark, sample_archive).collect())
     words = [text.encode().split() for text in texts]
     distinct = spark.createDataFrame([(word,) for word in set().union(*words)], "word binary")
     features = {bytes(word): at for word, at in distinct.selectExpr("word", "pmod(hash(word), 4096)").collect()}

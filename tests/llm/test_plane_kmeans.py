@@ -26,7 +26,8 @@ def plain_clusters(rows, k=16, rounds=3, dimensions=64):
 
 def assert_equals_plain(spark, rows, **options):
     found = plane_kmeans.cluster(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), **options)
-    assert (found.centroids, sorted(map(tuple, found.assignments.collect()), key=str)) == plain_clusters(rows, **options)
+    assigned = sorted(map(tuple, found.assignments.collect()), key=str)
+    assert (found.centroids, assigned) == plain_clusters(rows, **options)
     return found
 
 

@@ -1,9 +1,10 @@
+import random
 import re
 from collections import Counter
 
 import pytest
 
-from entrylens.llm.quality_rules import Thresholds, clean_lines
+from entrylens.llm.quality_rules import MENU_ITEM, NOTICE, Thresholds, clean_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,3 +57,40 @@ def test_a_document_that_loses_too_much_is_rejected(spark):
 def test_clean_text_is_left_alone(spark):
     texts = [prose(4), prose(5).replace("\n", "\r\n"), f"Yes.\n{prose(6)}\nYes.", "我们走吧。" + prose(7)]
     assert all(row.kept and row.clean_text == row.text for row in clean_lines(numbered(spark, texts)).collect())
+
+
+def plain_verdict(text):
+    """The clean text and whether it is kept, by the default rules."""
+    lines, survivors = text.split("\n"), []
+    for place, line in enumerate(lines):
+        words, short = line.split(), line.lower() * (len(line) <= 160)
+        separators, marks = re.findall(r"[|•]| (?:[›>/]|::) ", line), re.findall(r"[#*$%&<>!?=_~^{}]", line)
+        faults = (
+            separators and len(words) <= 4 * len(separators) + 3,
+            MENU_ITEM.fullmatch(short) or NOTICE.search(short),
+            line in lines[:place] and len(words) >= 4,
+            len(marks) >= 4 and 10 * len(marks) > len(line),
+            not any(word.rstrip("\"')]").endswith((".", "!", "?")) for word in words),
+        )
+        survivors += [] if words and any(faults) else [line]
+    before, after = plain_measures(text), plain_measures(clean := "\n".join(survivors))
+    return clean, not before[5] and 10 * after[1] >= 6 * before[1]
+
+
+def test_verdicts_equal_the_plain_rules(spark):
+    dice = random.Random(0)
+    faulty = ["Home | Shop > Help", "Read more", "Click here, please.", "Yes.", "", "#$% wow!!", "no end", '"So."']
+
+    def line():
+        return dice.choice([prose(dice.randrange(30), 15)] * 5 + [prose(dice.random(), 15)[:-1], *faulty])
+
+    texts = ["\n".join(line() for _ in range(dice.randrange(25))) for _ in range(300)]
+    rows = by_id(clean_lines(numbered(spark, texts)))
+    assert [(rows[at].clean_text, rows[at].kept) for at in range(300)] == list(map(plain_verdict, texts))
+    assert {(row.base_failed, row.kept) for row in rows.values()} == {(True, False), (False, False), (False, True)}
+
+
+def test_phrases_of_other_languages_can_be_given(spark):
+    german = Thresholds(menu_item=re.compile(r"nach oben\W*"), notice=re.compile("alle rechte vorbehalten"))
+    row = clean_lines(numbered(spark, [f"{prose(1)}\nNach oben.\nAlle Rechte vorbehalten."]), german).first()
+    assert (row.clean_text, row.n_navigation_lines, row.n_boilerplate_lines) == (prose(1), 1, 1)
