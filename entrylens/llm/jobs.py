@@ -8,7 +8,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize
+from entrylens.checkpoints import materialize, materialize_columns
 from entrylens.llm import (
     bpe,
     chat,
@@ -111,7 +111,7 @@ def mixing_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's domain posteriors, its rate in the ``flattened_mixture``, and how often it is drawn."""
     classifier = fit_domains(spark, input_dir)
     docs = read_table(spark, input_dir, "documents", "doc_id", "source", "text")
-    rated = flattened_mixture(classifier.with_posteriors(docs).drop("text"), classifier).rated
+    rated = flattened_mixture(materialize_columns(classifier.with_posteriors(docs).drop("text")), classifier).rated
     return rated.withColumn("posteriors", F.map_from_arrays(F.lit(classifier.domains), "posteriors"))
 
 

@@ -5,20 +5,22 @@ its own source. If it is drawn ``r_i`` times on average, the group expects ``E_g
 rates minimize ``sum_g (E_g - T_g)^2 / S_g`` for ``r_i >= 0``, where ``T_g`` is the group's target and ``S_g`` its
 supply, by projected gradient descent.
 
-One step is one aggregation, in which the executors derive every rate from the steps so far. Only the domains' totals
-are collected. The sources and their steps stay in a table, so there may be as many of them as there are documents.
+One step is one aggregation over a narrow table without the texts. Its rates are stored again every few steps, and in
+between the executors derive them from the steps since. Only the domains' totals are collected. The sources and their
+steps stay in a table, so there may be as many of them as there are documents. A table goes once the next is written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from math import inf, isnan
+from math import ceil, inf, isnan
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize_columns, materialize_measured
+from entrylens.checkpoints import LoopTable, materialize_columns, materialize_measured
 from entrylens.functions.sql import array_of, double_literal, expressions
 from entrylens.llm.batches import column, unused_name
 from entrylens.llm.domains import constant
@@ -33,6 +35,8 @@ OTHER_SOURCES = "(other)"
 _STEP_SIZE = 2 / 3
 # Rounding a step hides the order in which the tasks' sums were added.
 _STEP_DECIMALS = 9
+_STEPS_BETWEEN_STORES = 8
+_SOURCE_BYTES_PER_FILE = 2**25
 
 
 def tempered(exponent: float, without: Collection[str] = ()) -> Weights:
@@ -97,21 +101,33 @@ def _tokens_by_source(members: DataFrame, rate: Column, domain_count: int) -> Da
     return drawn.groupBy("name").agg(*expressions("coalesce(sum(tokens), 0) AS expected", f"{by_domain} AS by_domain"))
 
 
-def _stored_sources(sources: DataFrame, domain_count: int) -> MeasuredTable:
+def _stored_sources(sources: DataFrame, domain_count: int, table: LoopTable) -> MeasuredTable:
     """Store the sources, and measure the tokens expected ``by_domain`` and how many the last step ``moved``.
 
-    ``most_moved`` is the largest move of one source, as a share of its own size.
+    ``most_moved`` is the largest move of one source that has a target, as a share of its own size.
     """
     stored, measures = materialize_measured(
         sources,
+        table.replace,
         bytes=f"coalesce(sum({row_bytes(sources)} + 8 * (size(steps) + size(by_domain) + 4)), 0)",
         by_domain=array_of(f"coalesce(sum(by_domain[{place}]), 0)" for place in range(domain_count)),
         moved="coalesce(sum(abs(expected - before)), 0)",
-        most_moved="coalesce(max(abs(expected - before) / greatest(target, supply, 1)), 0)",
+        most_moved="coalesce(max(sign(target) * abs(expected - before) / greatest(target, supply, 1)), 0)",
     )
     return MeasuredTable(stored, measures)
 
 
+def _descended(rate: Column, domain_steps: list[list[float]], source_steps: Column, since: int, most: float) -> Column:
+    """A document's ``rate`` after the steps from number ``since`` on, each projected on the rates up to ``most``."""
+
+    def descend(rate: Column, number: Column) -> Column:
+        step = constant(domain_steps, "array<array<double>>")[number]
+        pulls = (F.col("posteriors")[place] * step[place] for place in range(max(map(len, domain_steps), default=0)))
+        return F.least(F.greatest(rate - sum(pulls, source_steps[number]), F.lit(0.0)), F.lit(float(most)))
+
+    return F.aggregate(constant(list(range(since, len(domain_steps))), "array<int>"), rate, descend)
+
+
 def mix(
     scored: DataFrame,
     domains: Sequence[str],
@@ -129,8 +145,9 @@ def mix(
     """Fit rates for rows that have the ``n_tokens`` and ``posteriors`` of a ``DomainClassifier`` with ``domains``.
 
     The mixture should hold ``size`` times the corpus's tokens. Steps go on until one moves neither the domains nor
-    the sources, added up, by more than ``tolerance`` of that, and no group by more than ``group_tolerance`` of its
-    target or supply, whichever is larger. Rates and steps have no bound unless ``max_rate`` or ``max_steps`` is given.
+    the sources, added up, by more than ``tolerance`` of that, and no group with a target above 0 by more than
+    ``group_tolerance`` of its target or supply, whichever is larger. Rates and steps have no bound unless ``max_rate``
+    or ``max_steps`` is given. ``scored`` is read twice: a few columns for the fit, and all of them for the result.
 
     Targets that conflict or are out of reach are met as nearly as possible, as ``groups`` shows. A group without a
     weight has the target 0. Under a rule, every source is a group of its own, however many there are. Null sources,
@@ -142,55 +159,55 @@ def mix(
     """
     if not (size >= 0 and tolerance >= 0 and group_tolerance >= 0):
         raise ValueError("The size and the tolerances must be numbers, and not negative")
-    spark, stored, source = scored.sparkSession, materialize_columns(scored), column(source_column).cast("string")
+    spark, source = scored.sparkSession, column(source_column).cast("string")
     group, draw = _source_group(source, source_weights), F.xxhash64(F.lit(seed), column(id_column), source, "n_tokens")
-    members = stored.select(group.alias("name"), draw.alias("draw"), "n_tokens", "posteriors")
-    first_rate = float(min(size, max_rate))
-    domain_steps: list[list[float]] = []
-
-    def rate(source_steps: Column) -> Column:
-        def descend(rate: Column, number: Column) -> Column:
-            step = constant(domain_steps, "array<array<double>>")[number]
-            pulls = (F.col("posteriors")[place] * step[place] for place in range(len(domains)))
-            return F.least(F.greatest(rate - sum(pulls, source_steps[number]), F.lit(0.0)), F.lit(float(max_rate)))
-
-        return F.aggregate(constant(list(range(len(domain_steps))), "array<int>"), F.lit(first_rate), descend)
-
-    natural = _tokens_by_source(members, F.lit(1.0), len(domains))
-    as_supplied = (f"expected AS {name}" for name in ("before", "supply", "target"))
-    unmoved = natural.selectExpr("*", *as_supplied, "CAST(array() AS array<double>) AS steps")
-    sources = _stored_sources(unmoved, len(domains))
-    supplies = sources.measures["by_domain"]
-    total = size * sum(supplies)
-    aimed_domains = _with_targets(_domain_table(spark, domains, supply=supplies), domain_weights, total)
-    targets, expected = [row.target for row in aimed_domains.collect()], [supply * first_rate for supply in supplies]
-    aimed = _with_targets(sources.frame.selectExpr("name", "expected AS supply"), source_weights, total)
-    start = (f"supply * {double_literal(first_rate)} AS expected", "CAST(array() AS array<double>) AS steps")
-    # These rows are no larger than those that were measured.
-    sources = MeasuredTable(aimed.selectExpr("*", *start), sources.measures)
-
+    first_rate, no_steps = float(min(size, max_rate)), "CAST(array() AS array<double>) AS steps"
+    narrow = scored.select(group.alias("name"), draw.alias("draw"), "n_tokens", "posteriors")
     source_step = f"round({double_literal(_STEP_SIZE)} * (expected - target) / greatest(supply, 1), {_STEP_DECIMALS})"
     carried = ("name", "supply", "target", "expected AS before", f"array_append(steps, {source_step}) AS steps")
-    converged = False
-    while not converged and len(domain_steps) < max_steps:
-        gaps = ((tokens - target) / max(supply, 1) for tokens, target, supply in zip(expected, targets, supplies))
-        domain_steps.append([round(_STEP_SIZE * gap, _STEP_DECIMALS) for gap in gaps])
-        stepped = sources.select(*carried)
-        drawn = _tokens_by_source(stepped.attach_to(members, ["name"], ["draw"]), rate(F.col("steps")), len(domains))
-        sources = _stored_sources(stepped.attach_to(drawn, ["name"]), len(domains))
-        before, expected = expected, sources.measures["by_domain"]
-        moves = [abs(now - then) for now, then in zip(expected, before)]
-        shares = [move / max(target, supply, 1) for move, target, supply in zip(moves, targets, supplies)]
-        moved, most_moved = max(sum(moves), sources.measures["moved"]), max([*shares, sources.measures["most_moved"]])
-        if isnan(moved):
-            raise ValueError("Token counts, posteriors and targets must be finite")
-        converged = moved <= tolerance * total and most_moved <= group_tolerance
-
-    name, steps, drawn_by = (unused_name(stored, wanted) for wanted in ("name", "steps", "draw"))
-    keyed = stored.withColumns({name: group, drawn_by: draw})
+    domain_steps: list[list[float]] = []
+
+    with closing(LoopTable()) as member_table, closing(LoopTable()) as source_table:
+        members, stored_steps = member_table.replace(narrow.withColumn("rate", F.lit(first_rate))), 0
+        natural = _tokens_by_source(members, F.lit(1.0), len(domains))
+        as_supplied = (f"expected AS {name}" for name in ("before", "supply", "target"))
+        sources = _stored_sources(natural.selectExpr("*", *as_supplied, no_steps), len(domains), source_table)
+        supplies = sources.measures["by_domain"]
+        total, expected = size * sum(supplies), [supply * first_rate for supply in supplies]
+        aimed_domains = _with_targets(_domain_table(spark, domains, supply=supplies), domain_weights, total)
+        targets = [row.target for row in aimed_domains.collect()]
+        aimed = _with_targets(sources.frame.selectExpr("name", "expected AS supply"), source_weights, total)
+        start = aimed.selectExpr("*", f"supply * {double_literal(first_rate)} AS expected", no_steps)
+        # These rows are no larger than those that were measured.
+        sources, converged = MeasuredTable(start, sources.measures), False
+
+        while not converged and len(domain_steps) < max_steps:
+            gaps = ((tokens - target) / max(supply, 1) for tokens, target, supply in zip(expected, targets, supplies))
+            domain_steps.append([round(_STEP_SIZE * gap, _STEP_DECIMALS) for gap in gaps])
+            stepped = sources.select(*carried)
+            rate = _descended(F.col("rate"), domain_steps, F.col("steps"), stored_steps, max_rate)
+            current = stepped.attach_to(members, ["name"], ["draw"]).withColumn("rate", rate).select(*members.columns)
+            if len(domain_steps) == stored_steps + _STEPS_BETWEEN_STORES:
+                current = members = member_table.replace(current)
+                stored_steps = len(domain_steps)
+            drawn = stepped.attach_to(_tokens_by_source(current, F.col("rate"), len(domains)), ["name"])
+            files = max(1, ceil(sources.measures["bytes"] / _SOURCE_BYTES_PER_FILE))
+            sources = _stored_sources(drawn.coalesce(files), len(domains), source_table)
+            before, expected = expected, sources.measures["by_domain"]
+            moves = [abs(now - then) for now, then in zip(expected, before)]
+            shares = [move / max(target, supply, 1) for move, target, supply in zip(moves, targets, supplies) if target]
+            moved = max(sum(moves), sources.measures["moved"])
+            if isnan(moved):
+                raise ValueError("Token counts, posteriors and targets must be finite")
+            converged = moved <= tolerance * total and max([*shares, sources.measures["most_moved"]]) <= group_tolerance
+        sources = MeasuredTable(materialize_columns(sources.frame), sources.measures)
+
+    name, steps, drawn_by = (unused_name(scored, wanted) for wanted in ("name", "steps", "draw"))
+    keyed = scored.withColumns({name: group, drawn_by: draw})
     joined = sources.select(f"name AS {name}", f"steps AS {steps}").attach_to(keyed, [name], [drawn_by])
+    rate = _descended(F.lit(first_rate), domain_steps, F.col(steps), 0, max_rate)
     copies = F.floor(F.col("rate") + F.shiftrightunsigned(drawn_by, 11) / 2**53).cast("int")
-    rated = joined.withColumn("rate", rate(F.col(steps))).withColumn("copies", copies).drop(name, steps, drawn_by)
+    rated = joined.withColumn("rate", rate).withColumn("copies", copies).drop(name, steps, drawn_by)
     by_domain = _domain_table(spark, domains, supply=supplies, target=targets, expected=expected)
     by_source = sources.frame.selectExpr("'source' AS kind", *by_domain.columns)
     return Mixture(rated, by_domain.selectExpr("'domain' AS kind", "*").unionByName(by_source), converged)

@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from entrylens.checkpoints import LoopTable
 from entrylens.llm import mixing
 from entrylens.llm.domains import DomainClassifier
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered
@@ -69,14 +72,40 @@ def test_a_tiny_source_reaches_its_target(spark):
     assert mixture.converged
 
 
-def test_rates_equal_a_dense_projected_gradient_descent(scored, any_limits):
-    mixture = mixing.mix(scored, ["a", "b"], {"a": 1, "b": 9}, mixing.tempered(0), max_rate=2, max_steps=4)
+def test_a_nearly_empty_domain_without_a_target_does_not_hold_up_the_fit(scored):
+    trace = "if(doc_id % 100 = 0, 0.02D, 0D)"
+    rows = scored.selectExpr("* EXCEPT (posteriors)", f"array({trace}, 1 - {trace}) AS posteriors")
+    mixture = mixing.mix(rows, ["junk", "good"], {"good": 1}, mixing.tempered(0.5), max_steps=20)
+    assert mixture.converged
+    assert all(row.expected == pytest.approx(row.target, rel=1e-3) for row in mixture.groups.collect() if row.target)
+
+
+def test_the_fit_stores_no_text_and_keeps_none_of_its_tables(scored, monkeypatch):
+    stored, replace = [], LoopTable.replace
+
+    def recording(table, frame):
+        result = replace(table, frame)
+        stored.append((result.columns, Path(result.inputFiles()[0].removeprefix("file:"))))
+        assert sum(path.exists() for _, path in stored) <= 2
+        return result
+
+    monkeypatch.setattr(LoopTable, "replace", recording)
+    rows = scored.selectExpr("*", "'some words' AS text")
+    rated = mixing.mix(rows, ["a", "b"], mixing.tempered(0), mixing.tempered(0), max_steps=3).rated
+    assert len(stored) == 5 and not any("text" in columns or path.exists() for columns, path in stored)
+    assert rated.where("text = 'some words'").count() == 3000
+
+
+@pytest.mark.parametrize("steps, limits", [(4, "tiny_limits"), (4, "configure"), (18, "configure")])
+def test_rates_equal_a_dense_projected_gradient_descent(scored, request, steps, limits):
+    request.getfixturevalue(limits)
+    mixture = mixing.mix(scored, ["a", "b"], {"a": 1, "b": 9}, mixing.tempered(0), max_rate=2, max_steps=steps)
     rows = mixture.rated.collect()
     tokens = np.array([row.n_tokens for row in rows])
     membership = np.array([[*row.posteriors, *(row.source == name for name in ("web", "books", None))] for row in rows])
     supplies, targets = tokens @ membership, tokens.sum() * np.array([0.1, 0.9, 1 / 3, 1 / 3, 1 / 3])
     rates = np.ones(len(rows))
-    for _ in range(4):
+    for _ in range(steps):
         rates = (rates - 2 / 3 * membership @ (((rates * tokens) @ membership - targets) / supplies)).clip(0, 2)
     assert len(rows) == 3000 and (rates.min(), rates.max()) == (0, 2)
     assert [row.rate for row in rows] == pytest.approx(rates, abs=1e-7)
