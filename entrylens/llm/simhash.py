@@ -10,7 +10,7 @@ together. A shard's shared pattern is the top node of its index: Spark prunes pa
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations, repeat
 from math import comb
@@ -26,7 +26,7 @@ from entrylens.functions.sql import array_of, expressions
 from entrylens.llm import gray_index
 from entrylens.llm.batches import column, unused_name, utf8_of, with_computed
 from entrylens.operators.graphs import connected_groups
-from entrylens.operators.skew import lookup
+from entrylens.operators.skew import MeasuredTable, lookup
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -35,6 +35,8 @@ SHARD_ROWS = 8192
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 _MOST_TABLES = 128
+# The names of groups, and the keys of rows to drop, are broadcast only up to this size.
+_BROADCAST_BYTES = 2**23
 
 
 def _fingerprint(data: bytes, shingle_words: int) -> tuple[int]:
@@ -160,9 +162,9 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, shar
     links = _tiles(shards, max_distance).mapInArrow(link, "low long, high long").distinct()
     nodes = distinct.selectExpr("fingerprint AS internal_id", "lowest_id")
     grouped = materialize(connected_groups(nodes, links).join(nodes, "internal_id"))
-    names = grouped.groupBy("group_id").agg(F.min("lowest_id").alias("component_id"))
-    named = lookup(grouped, names, ["group_id"], ["internal_id"])
-    components = named.selectExpr("internal_id AS fingerprint", "component_id")
+    names = grouped.where("group_size > 1").groupBy("group_id").agg(F.min("lowest_id").alias("name"))
+    named = MeasuredTable.of(names, _BROADCAST_BYTES).attach_to(grouped, ["group_id"], ["internal_id"])
+    components = named.selectExpr("internal_id AS fingerprint", "if(group_size > 1, name, lowest_id) AS component_id")
     return lookup(prints, components, ["fingerprint"], ["doc_id"]).select(*prints.columns, "component_id")
 
 
@@ -191,10 +193,19 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one with the lowest id."""
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one with the lowest id.
+
+    Which rows go is settled on narrow keys. The texts are shuffled only if those are too many to broadcast, or if
+    an id comes twice with the same text.
+    """
     key = unused_name(docs, "row_key")
     identity = (column(id_column).isNull(), column(id_column), F.xxhash64(utf8_of(text_column)))
-    keyed = docs.withColumn(key, F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(identity))))
-    groups = near_duplicate_groups(keyed, shingle_words, max_distance, key, text_column)
-    leaders = groups.select(F.col("component_id").alias(key)).distinct()
-    return keyed.dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    ordered = docs.withColumn(key, F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(identity))))
+    groups = near_duplicate_groups(ordered, shingle_words, max_distance, key, text_column)
+    by_key = groups.groupBy(F.col("doc_id").cast("string").alias(key))
+    fates = by_key.agg(*expressions("max(doc_id = component_id) AS leads", "count(1) AS rows"))
+    surplus = MeasuredTable.of(fates.where("rows > 1 OR NOT leads"), _BROADCAST_BYTES, repeated="count_if(rows > 1)")
+    keyed = ordered.withColumn(key, F.col(key).cast("string"))
+    once = keyed.dropDuplicates([key]) if surplus.measures["repeated"] else keyed
+    followers = replace(surplus, frame=surplus.frame.where("NOT leads").select(key))
+    return followers.attach_to(once, [key], how="left_anti").drop(key)
