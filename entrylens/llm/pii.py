@@ -8,6 +8,9 @@ are shares of the whole corpus's documents.
 One sighting says little about an entity, so all entities of a kind are also judged together, as a *pool*: a term
 that stands only in documents with a card number gives away that there is one, even if it is never the same.
 
+An entity's own characters are no terms. Copies and near copies of a text are one piece of evidence: they have one
+*origin*.
+
 A term that discloses too much is generalised to its *stem*, such as ``mar*``. Stems are counted like terms, and
 where the stem discloses too much as well, the term is removed.
 """
@@ -17,7 +20,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
+from heapq import nsmallest
 from math import log
 
 import pyarrow as pa
@@ -25,10 +30,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.checkpoints import materialize, materialize_columns
+from entrylens.checkpoints import materialize, scratch_table
 from entrylens.functions.sql import double_literal, expressions
 from entrylens.llm.batches import arrays_of, arrow_schema, rows_of, slices, text_of, unused_name, with_computed
-from entrylens.llm.pii_patterns import KINDS, find_entities, identity
+from entrylens.llm.pii_patterns import KINDS, Span, find_entities, identity
 from entrylens.operators.skew import MeasuredTable, join_many, lookup
 
 REMOVED = "[REDACTED]"
@@ -39,7 +44,11 @@ _STEM_LETTERS = 3
 _TERMS_PER_FLUSH = 200_000
 # Tables of terms up to this size are broadcast. Every Python worker keeps a copy, so it is small.
 _BROADCAST_BYTES = 2**23
-_HOLDER_COLUMNS = "text_hash long, entities array<struct<entity: long, is_pool: boolean>>, terms array<string>"
+# Near copies are recognised by the shingles of this many words that have the lowest so many hashes.
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 64
+_HOLDER_COLUMNS = """text_hash long, entities array<struct<entity: long, is_pool: boolean>>, terms array<string>,
+    sketch array<long>"""
 _COLUMNS = f"""{", ".join(f"n_{kind} long" for kind in KINDS)}, n_terms long,
     pii_spans array<struct<kind: string, start: int, end: int>>, sanitized_text string"""
 
@@ -49,7 +58,8 @@ class Policy:
     """A term is sanitized if it discloses at least ``max_disclosure`` of an entity's information.
 
     It occurs *with* the entity if one document holds both, however far apart. Any rare word of that document would
-    seem to identify the entity, so the two must be seen together in ``min_texts`` different texts.
+    seem to identify the entity, so the two must be seen together in ``min_texts`` texts of different origins. A text
+    is a near copy if other texts with an entity had ``near_copy_share`` of its shingles first.
 
     Rare words meet a pool by chance far more often. It therefore needs as many texts as make chance no likelier
     than it is for ``min_texts`` sightings with an entity that is in no other document.
@@ -57,6 +67,7 @@ class Policy:
 
     max_disclosure: float = 0.98
     min_texts: int = 2
+    near_copy_share: float = 0.8
 
 
 def _stem(term: str) -> str | None:
@@ -67,18 +78,35 @@ def _terms(words: Iterable[str]) -> set[str]:
     return set(map(str.lower, words))
 
 
+def _terms_around(text: str, entities: Iterable[Span]) -> set[str]:
+    """The terms of a text in which its entities are blanked out."""
+    parts, done = [], 0
+    for start, end in sorted(entity[1:] for entity in entities):
+        parts.append(text[done:start])
+        done = max(done, end)
+    return _terms(_TERM.findall(" ".join([*parts, text[done:]])))
+
+
+def _sketch(text: str) -> list[int]:
+    """The lowest hashes of a text's shingles, in which every repeat of one counts as another."""
+    words = text.lower().encode().split()
+    shingles = Counter(map(b" ".join, zip(*(words[start:] for start in range(min(_SHINGLE_WORDS, len(words)))))))
+    hashes = (xxhash.xxh64_intdigest(shingle, repeat) for shingle, count in shingles.items() for repeat in range(count))
+    return [value - 2**63 for value in nsmallest(_SKETCH_SIZE, hashes)]
+
+
 def _entity_key(name: str) -> int:
     return xxhash.xxh64_intdigest(name.encode()) - 2**63
 
 
 def _contents(texts: Iterable[tuple[str, int]]) -> Iterator[tuple]:
-    """Per text that holds an entity: its hash, its entities and their pools, and all its terms and stems."""
+    """Per text that holds an entity: its hash, its entities and their pools, its terms and stems, and its sketch."""
     for text, text_hash in texts:
         if found := find_entities(text):
             entities = {(_entity_key(identity(kind, text[start:end])), False) for kind, start, end in found}
             pools = {(_entity_key(kind), True) for kind, _, _ in found}
-            terms = _terms(_TERM.findall(text))
-            yield text_hash, [*entities, *pools], terms.union(filter(None, map(_stem, terms)))
+            terms = _terms_around(text, found)
+            yield text_hash, [*entities, *pools], terms.union(filter(None, map(_stem, terms))), _sketch(text)
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +118,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         return batch.drop_null()
 
     for text, _ in rows_of(batches):
-        terms = _terms(_TERM.findall(text))
+        terms = _terms_around(text, find_entities(text))
         counts.update(terms)
         counts.update(set(map(_stem, terms)))
         if len(counts) >= _TERMS_PER_FLUSH:
@@ -103,7 +131,7 @@ def _texts(docs: DataFrame, text_column: str) -> DataFrame:
 
 
 def _holders(texts: DataFrame) -> DataFrame:
-    """Each distinct text that holds an entity, with its ``entities``, its ``terms`` and its number of ``copies``."""
+    """Each distinct text that holds an entity, with its ``entities``, ``terms``, ``sketch`` and ``copies``."""
     schema = arrow_schema(_HOLDER_COLUMNS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +139,19 @@ def _holders(texts: DataFrame) -> DataFrame:
             for part in slices(batch):
                 yield pa.record_batch(arrays_of(list(_contents(rows_of([part]))), schema), schema=schema)
 
-    alike = expressions("count(1) AS copies", "first(entities) AS entities", "first(terms) AS terms")
-    return materialize_columns(texts.mapInArrow(run, _HOLDER_COLUMNS).groupBy("text_hash").agg(*alike))
+    alike = expressions("count(1) AS copies", *(f"first({name}) AS {name}" for name in ("entities", "terms", "sketch")))
+    return texts.mapInArrow(run, _HOLDER_COLUMNS).groupBy("text_hash").agg(*alike)
+
+
+def _origins(holders: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``text_hash`` of a near copy, its ``origin``: the first text, by hash, to have most of its sketch."""
+    sketched = holders.selectExpr("text_hash", "size(sketch) AS size", "explode(sketch) AS shingle")
+    firsts = sketched.groupBy("shingle").agg(*expressions("min(text_hash) AS first", "count(1) AS texts"))
+    shared = MeasuredTable.of(firsts.where("texts > 1").drop("texts"), _BROADCAST_BYTES)
+    borrowed = shared.attach_to(sketched, ["shingle"], ["text_hash"], "inner").where("first < text_hash")
+    lenders = borrowed.groupBy("text_hash", "size", "first").count().groupBy("text_hash", "size")
+    copies = lenders.agg(*expressions("sum(count) AS borrowed", "min_by(first, (-count, first)) AS origin"))
+    return copies.where(f"borrowed / size >= {double_literal(policy.near_copy_share)}").select("text_hash", "origin")
 
 
 def _recurring_entities(mentions: DataFrame, total: int, policy: Policy) -> MeasuredTable:
@@ -133,10 +172,9 @@ def _recurring_entities(mentions: DataFrame, total: int, policy: Policy) -> Meas
     return MeasuredTable.of(bounded, _BROADCAST_BYTES, most_with_term="coalesce(max(most_with_term), 0)")
 
 
-def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
-    """Each lower-case ``term`` that discloses too much, its highest ``disclosure``, and its ``replacement``."""
-    texts, total = _texts(docs, text_column), max(docs.count(), 1)
-    holders = _holders(texts)
+def _disclosures(texts: DataFrame, total: int, policy: Policy, scratch: ExitStack) -> DataFrame:
+    """The highest ``disclosure`` of each ``term`` and stem that could reach the policy's bound."""
+    holders = scratch.enter_context(scratch_table(_holders(texts)))
     mentions = holders.selectExpr("text_hash", "copies", "inline(entities)")
     entities = _recurring_entities(mentions, total, policy)
     # With no entity to judge, no term needs counting.
@@ -146,19 +184,27 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: st
     terms = MeasuredTable.of(terms.where(may_disclose), _BROADCAST_BYTES)
 
     uses = holders.selectExpr("text_hash", "explode(terms) AS term")
-    uses = materialize_columns(terms.attach_to(uses, ["term"], ["text_hash"], "inner"))
-    mentions = materialize(entities.attach_to(mentions, ["entity"], ["text_hash"], "inner"))
+    uses = scratch.enter_context(scratch_table(terms.attach_to(uses, ["term"], ["text_hash"], "inner")))
+    mentions = mentions.join(_origins(holders, policy), "text_hash", "left")
+    mentions = scratch.enter_context(scratch_table(entities.attach_to(mentions, ["entity"], ["text_hash"], "inner")))
     counted = (
         join_many(uses, mentions, ["text_hash"])
         .where("with_term <= most_with_term")
         .groupBy("entity", "with_entity", "fewest_texts", "term", "with_term")
-        .agg(*expressions("sum(copies) AS together", "count(1) AS texts"))
+        .agg(*expressions("sum(copies) AS together", "count(DISTINCT coalesce(origin, text_hash)) AS texts"))
         .where("texts >= fewest_texts")
     )
     information = f"ln({total} / with_entity)"
     disclosure = F.expr(f"max(try_divide(ln(together / with_term) + {information}, {information})) AS disclosure")
-    risky = counted.groupBy("term").agg(disclosure).where(f"disclosure >= {double_literal(policy.max_disclosure)}")
-    risky = materialize(with_computed(risky, [F.col("term")], lambda term: (_stem(term),), "stem string"))
+    return counted.groupBy("term").agg(disclosure)
+
+
+def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
+    """Each lower-case ``term`` that discloses too much, its highest ``disclosure``, and its ``replacement``."""
+    with ExitStack() as scratch:
+        judged = _disclosures(_texts(docs, text_column), max(docs.count(), 1), policy, scratch)
+        risky = judged.where(f"disclosure >= {double_literal(policy.max_disclosure)}")
+        risky = materialize(with_computed(risky, [F.col("term")], lambda term: (_stem(term),), "stem string"))
     risky_stems = risky.where("endswith(term, '*')").selectExpr("term AS stem", "true AS stem_discloses")
     judged = lookup(risky.where("NOT endswith(term, '*')"), risky_stems, ["stem"], ["term"])
     replacement = F.when(F.col("stem_discloses").isNull(), F.col("stem"))
@@ -201,8 +247,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
     exclusive end, and are ordered by kind and start. Where they overlap, all of both is replaced.
 
     A text without either comes back unchanged, and a null text as an empty one. Texts of any length are read whole.
-    Repeated rows count as documents but not as further evidence. No rows give no rows. Other columns are kept,
-    unless they have the name of a result.
+    Repeated rows and near copies count as documents but not as further evidence. No rows give no rows. Other columns
+    are kept, unless they have the name of a result.
     """
     text = text_of(text_column)
     risky = MeasuredTable.of(disclosing_terms(docs, policy, text_column).drop("disclosure"), _BROADCAST_BYTES)

@@ -1,4 +1,6 @@
+import random
 import re
+from collections import defaultdict
 from math import log
 
 import pytest
@@ -6,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from entrylens.llm import pii
-from entrylens.llm.pii_patterns import find_entities
+from entrylens.llm.pii_patterns import find_entities, identity
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose
 
 # Every name, address and number in this file is made up for the tests.
@@ -88,3 +90,50 @@ def test_entities_seen_once_are_judged_together_by_kind(spark):
 def test_overlapping_entities_leave_nothing_behind(spark):
     row = pii.sanitize(numbered(spark, ["call +10.20.30.40 55 now"])).first()
     assert (row.n_ip, row.n_phone, row.sanitized_text) == (1, 1, "call [PHONE] now")
+
+
+def test_an_entitys_own_characters_are_no_terms(spark):
+    letters = [f"{prose(at, 8)} mail{at % 2}@example.com +1 555 0100 {at:03}" for at in range(12)]
+    assert pii.disclosing_terms(numbered(spark, [*letters, *(prose(at) for at in range(50))])).collect() == []
+
+
+def test_near_copies_are_one_piece_of_evidence(spark):
+    advert = "Our bakery opens early and sells sourdough, rye and pastries. Write to shop@example.org"
+    letters = [f"{prose(at, 9)} Quillon, quill@example.org" for at in (100, 101)]
+    texts = [f"{advert} today", f"{advert} soon", *letters, *(prose(at, 9) for at in range(50))]
+    rows = by_id(pii.sanitize(numbered(spark, texts)))
+    assert rows[0].sanitized_text == texts[0].replace("shop@example.org", "[EMAIL]")
+    assert rows[2].sanitized_text == f"{prose(100, 9)} qui*, [EMAIL]"
+
+
+def plain_disclosures(texts, policy):
+    """For texts that are either equal or unrelated."""
+    with_term, with_entity = defaultdict(set), defaultdict(set)
+    for at, text in enumerate(texts):
+        for kind, start, end in find_entities(texts[at]):
+            with_entity[identity(kind, texts[at][start:end])].add(at)
+            with_entity[kind].add(at)
+            text = text[:start] + " " * (end - start) + text[end:]
+        for term in re.findall(r"\w+", text.lower()):
+            with_term[term].add(at)
+    found = defaultdict(float)
+    for entity, holders in with_entity.items():
+        information = log(len(texts) / len(holders))
+        fewest = 2 if ":" in entity else max(2, 2 * log(len(texts) / 2) / information)
+        for term, users in with_term.items():
+            if len({texts[at] for at in users & holders}) >= fewest:
+                found[term] = max(found[term], 1 + log(len(users & holders) / len(users)) / information)
+    return {term: disclosure for term, disclosure in found.items() if disclosure >= policy.max_disclosure}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_disclosures_equal_plain_counting(spark, seed):
+    dice, texts = random.Random(seed), []
+    for _ in range(150):
+        person = dice.randrange(25)
+        contact = dice.choice([f"p{person}@example.org", f"10.0.0.{person}", "", "", ""]) * (person < 12)
+        words = [*(f"word{dice.randrange(300)}" for _ in range(12)), f"Name{person}" * (dice.random() < 0.6), contact]
+        texts += [" ".join(dice.sample(words, len(words)))] * dice.choice([1, 1, 1, 3])
+    policy = pii.Policy(max_disclosure=0.71)
+    found = dict(pii.disclosing_terms(numbered(spark, texts), policy).select("term", "disclosure").collect())
+    assert found and found == pytest.approx(plain_disclosures(texts, policy))
