@@ -7,10 +7,11 @@ return the columns of the ``documents`` table and drop any others. A stage that
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrylens.checkpoints import materialize_columns
+from entrylens.checkpoints import LoopTable, materialize_columns
 from entrylens.llm import bpe, jobs, pii, quality_rules, simhash
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -29,29 +30,45 @@ def _rewritten(docs: DataFrame, new_text: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that fail the quality rules, and the documents that they reject, null and empty ones too."""
+    """Remove the lines that fail the quality rules, and the documents that they reject, null and empty ones too.
+
+    Texts of any length are judged whole, and repeated rows alike. Nulls in the other columns are passed on.
+    """
     return _rewritten(quality_rules.clean_lines(docs.select(*COLUMNS)).where("kept"), "clean_text")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row with the lowest id of every SimHash group. Null and empty texts are one such group."""
+    """Keep one row with the lowest id of every SimHash group. Null and empty texts are one such group.
+
+    Texts of any length are fingerprinted whole. Of repeated rows one stays, and a null id counts as the highest.
+    """
     return simhash.drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def sanitize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that disclose it. Every row stays."""
+    """Replace personal data and the terms that disclose it. Every row stays, repeated ones too.
+
+    Texts of any length are searched whole. Null and empty texts stay as they are, as do nulls in the other columns.
+    """
     return _rewritten(pii.sanitize(docs.select(*COLUMNS)), "sanitized_text")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat rows until languages and sources have their target shares. Null sources count as one."""
+    """Drop and repeat rows until languages and sources have their target shares. Null sources count as one.
+
+    A text weighs as much as it has words, however long it is. A null or empty one weighs nothing and is drawn at the
+    rate of an average text of its source. Repeated rows each count, and are drawn equally often.
+    """
     classifier = jobs.fit_domains(spark, sf_dir)
     mixture = jobs.flattened_mixture(classifier.with_posteriors(docs.select(*COLUMNS)), classifier)
     return mixture.sample().select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by its ``token_ids``, and say whether they decode to it. A null text has none."""
+    """Replace every row's text by its ``token_ids``, and say whether they decode to it. A null text has none.
+
+    Texts of any length are encoded whole. Every row stays, repeated ones too, with any nulls in its other columns.
+    """
     encoded = bpe.round_trip(docs.select(*COLUMNS), jobs.load_tokenizer(spark))
     return encoded.selectExpr("* EXCEPT (text, decoded)", "decoded = binary(coalesce(text, '')) AS is_lossless")
 
@@ -66,8 +83,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_columns(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read back, and is removed once the next one has been written.
+    """
+    docs, (*earlier, last) = jobs.read_table(spark, sf_dir, "documents"), (stage for _, stage in STAGES)
+    with closing(LoopTable()) as corpus:
+        for stage in earlier:
+            docs = corpus.replace(stage(spark, docs, sf_dir))
+        return materialize_columns(last(spark, docs, sf_dir))
