@@ -3,48 +3,69 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrylens import settings
-from entrylens.operators.skew import MeasuredTable
+from entrylens.operators.skew import MeasuredTable, top_per_group
 from entrylens.sources import filesystem, versions
 
 _LAYOUT_FILE = "_LAYOUT.json"
 _FEWEST_BUCKETS = 8
+# A bucket is rewritten once its deltas have this share of its rows. Opening a file costs too, so a delta counts as
+# at least this share of a full bucket.
+_DELTA_SHARE = 0.25
+_LEAST_DELTA_SHARE = 0.01
+# The files of this many versions stay, for readers that started on one of them.
+_READABLE_VERSIONS = 4
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The table's columns, and for each bucket the version that holds its rows, if it has any."""
+    """The table's columns, and per bucket the version that last wrote it whole, if it had rows then.
+
+    ``deltas`` lists the bucket, the version and the number of rows of every change since.
+    """
 
     schema: dict
     homes: list[str | None]
+    bucket_rows: float = 0
+    deltas: list[tuple[int, str, float]] = field(default_factory=list)
 
     @property
     def bucket(self) -> str:
         return f"pmod(xxhash64(internal_id), {len(self.homes)})"
 
+    @property
+    def used_versions(self) -> set[str]:
+        return {*filter(None, self.homes), *(version for _, version, _ in self.deltas)}
+
 
-@dataclass(frozen=True)
 class BucketedTable:
-    """Rows are hashed by ``internal_id`` into buckets. A version holds the buckets it rewrote and refers to the rest.
+    """Rows are hashed by ``internal_id`` into buckets. A version holds what it changed and refers to the rest.
 
+    A change to a bucket is a *delta* of whole rows, which replace the earlier ones with their ids when it is read.
     Version 0 is the table as created. Readers see whole versions only, so they may read while a stream writes.
+    Versions that this object wrote are removed once none of the newest few refers to them.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._written: dict[str, filesystem.OwnFolder] = {}
+        self._in_use: deque[set[str]] = deque(maxlen=_READABLE_VERSIONS)
 
     def create_once(self, build: Callable[[], DataFrame], entry_count: Callable[[], int]) -> BucketedTable:
         """Write the rows of ``build``, unless the table exists."""
         if versions.current_version(self.spark, self.path) is None:
-            rows, buckets = build(), max(_FEWEST_BUCKETS, ceil(entry_count() / settings.BUCKET_ENTRIES.of(self.spark)))
-            self._write(0, _Layout(rows.schema.jsonValue(), [None] * buckets), range(buckets), rows)
+            rows, entries = build(), entry_count()
+            buckets = max(_FEWEST_BUCKETS, ceil(entries / settings.BUCKET_ENTRIES.of(self.spark)))
+            self._write(0, _Layout(rows.schema.jsonValue(), [None] * buckets, entries / buckets), rows, range(buckets))
         return self
 
     def read(self) -> DataFrame:
@@ -57,15 +78,29 @@ class BucketedTable:
         return ids.attach_to(self._read(layout, self._touched(layout, ids.frame)), ["internal_id"], how="left_semi")
 
     def update(self, number: int, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Write version ``number``, unless it exists: ``change`` is applied to the buckets of the ids in ``keys``."""
-        if not versions.has_version(self.spark, self.path, number):
-            layout = self._layout(number)
-            touched = self._touched(layout, keys)
-            self._write(number, layout, touched, change(self._read(layout, touched)))
+        """Write version ``number`` of a table with one row per id, unless it exists.
+
+        ``change`` is given the rows with the ids in ``keys``, and perhaps others. It may alter or add rows with those
+        ids, and must return all the rest as they are.
+        """
+        if versions.has_version(self.spark, self.path, number):
+            return
+        layout, fewest = self._layout(number), _LEAST_DELTA_SHARE * settings.BUCKET_ENTRIES.of(self.spark)
+        added = {bucket: max(rows, fewest) for bucket, rows in self._touched(layout, keys).items()}
+        owed = dict(added)
+        for bucket, _, rows in layout.deltas:
+            if bucket in owed:
+                owed[bucket] += rows
+        rewritten = {bucket for bucket, rows in owed.items() if rows > _DELTA_SHARE * layout.bucket_rows}
+        appended = {bucket: rows for bucket, rows in added.items() if bucket not in rewritten}
+        stored = self._read(layout, rewritten)
+        if appended:
+            stored = stored.unionByName(self.matching(keys.where(F.expr(layout.bucket).isin(*appended)), number))
+        self._write(number, layout, change(stored), rewritten, appended)
 
     def superseded_versions(self) -> list[str]:
         """The older versions that no bucket refers to any more, for the owner's retention policy."""
-        used = {f"{self.path}/{home}" for home in self._layout().homes}
+        used = {f"{self.path}/{version}" for version in self._layout().used_versions}
         return [folder for folder in versions.superseded_versions(self.spark, self.path) if folder not in used]
 
     def _layout(self, before: float = inf) -> _Layout:
@@ -73,19 +108,45 @@ class BucketedTable:
         return _Layout(**json.loads(filesystem.read_text(self.spark, f"{folder}/{_LAYOUT_FILE}")))
 
     @staticmethod
-    def _touched(layout: _Layout, keys: DataFrame) -> list[int]:
-        return keys.selectExpr(f"collect_set({layout.bucket})").first()[0]
-
-    def _read(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
-        folders = (f"{self.path}/{layout.homes[bucket]}/bucket={bucket}" for bucket in buckets if layout.homes[bucket])
-        return self.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*folders)
-
-    def _write(self, number: int, layout: _Layout, buckets: Iterable[int], rows: DataFrame) -> None:
-        homes, buckets = list(layout.homes), list(buckets)
-        placed = rows.selectExpr("*", f"{layout.bucket} AS bucket").repartition(max(len(buckets), 1), "bucket")
+    def _touched(layout: _Layout, keys: DataFrame) -> dict[int, int]:
+        """The buckets that ``keys`` fall in, and how many fall in each."""
+        return dict(keys.groupBy(F.expr(layout.bucket)).count().collect())
+
+    def _read(self, layout: _Layout, buckets: Collection[int]) -> DataFrame:
+        def files(parts: list[tuple[int, str]]) -> DataFrame:
+            folders = (f"{self.path}/{version}/bucket={bucket}" for bucket, version in parts)
+            return self.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*folders)
+
+        rows = files([(bucket, layout.homes[bucket]) for bucket in buckets if layout.homes[bucket]])
+        deltas = [(bucket, version) for bucket, version, _ in layout.deltas if bucket in buckets]
+        if not deltas:
+            return rows
+        changes = files(deltas).selectExpr("*", "_metadata.file_path AS __file")
+        newest = top_per_group(changes, ["internal_id"], "__file DESC", 1, "__place").select(*rows.columns)
+        return newest.unionByName(rows.join(changes.select("internal_id"), "internal_id", "left_anti"))
+
+    def _write(
+        self,
+        number: int,
+        layout: _Layout,
+        rows: DataFrame,
+        rewritten: Collection[int],
+        appended: Mapping[int, float] | None = None,
+    ) -> None:
+        appended, homes = appended or {}, list(layout.homes)
+        tasks = max(len(rewritten) + len(appended), 1)
+        placed = rows.selectExpr("*", f"{layout.bucket} AS bucket").repartition(tasks, "bucket")
         with versions.new_version(self.spark, self.path, number) as folder:
-            placed.sortWithinPartitions("bucket", "internal_id").write.parquet(folder, partitionBy="bucket")
+            version = folder.rpartition("/")[2]
+            self._written[version] = filesystem.OwnFolder(self.spark, folder)
+            placed.sortWithinPartitions("bucket", "internal_id").write.parquet(folder, "append", partitionBy="bucket")
             written = set(filesystem.children(self.spark, folder))
-            for bucket in buckets:
-                homes[bucket] = folder.rpartition("/")[2] if f"bucket={bucket}" in written else None
-            filesystem.write_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps({**vars(layout), "homes": homes}))
+            for bucket in rewritten:
+                homes[bucket] = version if f"bucket={bucket}" in written else None
+            deltas = [delta for delta in layout.deltas if delta[0] not in rewritten]
+            deltas += [(bucket, version, size) for bucket, size in appended.items() if f"bucket={bucket}" in written]
+            layout = replace(layout, homes=homes, deltas=deltas)
+            filesystem.write_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(vars(layout)))
+        self._in_use.append({version, *layout.used_versions})
+        for unused in set(self._written).difference(*self._in_use):
+            self._written.pop(unused).remove()

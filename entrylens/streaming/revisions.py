@@ -55,7 +55,7 @@ def read_live_entries(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_entry_upserts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the viewer's stored entry table current, and return it formatted for display.
 
-    A batch rewrites the buckets that its entries lie in. ``read_live_entries`` reads the table meanwhile.
+    A batch writes only the entries that it changes. ``read_live_entries`` reads the table meanwhile.
     """
     archive, folder = Archive(spark, input_dir), output_path(spark, output_dir, LIVE_ENTRIES)
     entries = _working_entries(archive, folder, *TEXT_COLUMNS)

@@ -3,9 +3,12 @@
 import threading
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from entrylens.sources import filesystem, versions
+from entrylens import settings
+from entrylens.sources import buckets, filesystem, versions
 from entrylens.sources.batches import BatchTable, RollingTable
 from entrylens.sources.buckets import BucketedTable
 from entrylens.sources.schemas import SchemaError
@@ -124,6 +127,36 @@ def test_a_bucketed_table_reads_and_rewrites_only_the_buckets_asked_for(spark, t
     assert len(table.matching(keys).inputFiles()) == 1 and "hashpartitioning" not in capsys.readouterr().out
 
 
+def test_a_scattered_batch_writes_rows_in_proportion_to_its_size(spark, tmp_path, configure, monkeypatch):
+    configure(settings.BUCKET_ENTRIES.key, 500)
+    monkeypatch.setattr(buckets, "_READABLE_VERSIONS", 1)
+    rows, edits = spark.range(4000).selectExpr("id AS internal_id", "0L AS edits"), dict.fromkeys(range(4000), 0)
+    total = F.sum("edits").alias("edits")
+    table = BucketedTable(spark, str(tmp_path)).create_once(lambda: rows, rows.count)
+
+    def rows_written(number, ids):
+        batch = spark.createDataFrame([(at, 1) for at in ids], rows.schema)
+        table.update(number, batch, lambda stored: stored.union(batch).groupBy("internal_id").agg(total))
+        edits.update({at: edits.get(at, 0) + 1 for at in ids})
+        assert sorted(table.read().collect()) == sorted(edits.items())
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob(f"v*{number}-*/bucket=*/*.parquet"))
+
+    assert [rows_written(1, range(0, 4200, 100)), rows_written(2, range(0, 4200, 50))] == [42, 84]
+    assert table.matching(rows.where("internal_id = 100"), before=2).collect() == [(100, 1)]
+    # A large batch folds the deltas in, which frees the versions that held them.
+    assert rows_written(3, range(2000)) == 4004 and len(versions.attempts(spark, table.path)) == 1
+
+
+@pytest.mark.parametrize("job", [revisions.stream_entry_upserts, revisions.stream_tag_counts])
+def test_revisions_that_stay_in_deltas_give_the_same_table(spark, tmp_path, configure, monkeypatch, job):
+    configure(runner.FILES_PER_BATCH_SETTING, 1)
+    monkeypatch.setattr(buckets, "_DELTA_SHARE", 10**6)
+    tables = odd_tables()
+    archive = write_archive(tmp_path, **{**tables, "entry_revisions": tables["entry_revisions"][::2]})
+    write_table(tmp_path / "entry_revisions.parquet/part-1.parquet", "entry_revisions", tables["entry_revisions"][1::2])
+    assert_same_table(job(spark, archive), run_sql(archive, STATEMENTS[job]))
+
+
 def test_a_rolling_table_removes_only_its_own_old_versions(spark, tmp_path):
     RollingTable(spark, str(tmp_path)).replace(0, lambda: spark.range(1))
     table = RollingTable(spark, str(tmp_path), kept=2)
