@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -155,26 +156,28 @@ def recommendations(corpus: Corpus, options: Options = DEFAULTS) -> DataFrame:
     return final_lists(corpus, options).selectExpr(*LIST_COLUMNS, "is_dud AS used_fallback")
 
 
-def find_duds(corpus: Corpus, options: Options = DEFAULTS) -> DataFrame:
+def find_duds(corpus: Corpus, options: Options = DEFAULTS, index: Vectors | None = None) -> DataFrame:
     """The term counts, with ``pool`` as the facet, of the entries without a survivor.
 
     An entry's best score is the 1 it has with itself, so with terms it is a dud only if so many entries score 1
-    with it that the percentile is 1 too.
+    with it that the percentile is 1 too. ``index`` is that of the facets' tags, if the caller has it already.
     """
     rows = corpus.pools(*options.facets)
     rank = percentiles.cut_rank(corpus.entry_count, options.quantile)
-    crowded = MeasuredTable.of(percentiles.crowded_bags(corpus, options.facets, rank)).select("*", "true AS crowded")
+    vectors = index.frame if index else corpus.vocabulary.vectors(search.representatives(rows, 1))
+    crowded = MeasuredTable.of(percentiles.crowded_bags(vectors, rank)).select("*", "true AS crowded")
     return crowded.attach_to(rows, search.BAG, ["internal_id"]).where("crowded OR size(terms) = 0").drop("crowded")
 
 
-def near_best_lists(corpus: Corpus, options: Options = DEFAULTS) -> DataFrame:
+def near_best_lists(corpus: Corpus, recall: float, options: Options = DEFAULTS) -> DataFrame:
     """Near-best ``matches`` without a cut. Their ``basis`` is ``text`` among fellow duds, else ``tags``."""
-
-    def matched(rows: DataFrame, basis: str) -> DataFrame:
-        weigh = corpus.vocabulary.vectors
-        best = search.match_within(rows, weigh, options.k, corpus.entry_count, descent.near_best_matches)
-        return best.selectExpr("pool AS facet", "internal_id", f"'{basis}' AS basis", "matches")
-
-    duds = materialize(find_duds(corpus, options).selectExpr("pool AS facet", "internal_id"))
-    by_tags = matched(corpus.pools(*options.facets), "tags").join(duds, list(KEY), "left_anti")
-    return by_tags.unionByName(matched(dud_transcripts(duds, corpus), "text"), allowMissingColumns=True)
+    k, weigh, find = options.k, corpus.vocabulary.vectors, partial(descent.near_best_matches, recall=recall)
+    tags = corpus.pools(*options.facets)
+    index = Vectors.of(weigh(search.representatives(tags, k)))
+    duds = materialize(find_duds(corpus, options, index).select(*search.QUERY))
+    others = tags.join(duds, list(search.QUERY), "left_anti")
+    by_tags = search.spread_matches(others, find(index.where("copy_rank = 1"), index, k), corpus.entry_count)
+    transcripts = dud_transcripts(duds.withColumnRenamed("pool", "facet"), corpus)
+    by_text = search.match_within(transcripts, weigh, k, corpus.entry_count, find)
+    lists = by_tags.selectExpr("*", "'tags' AS basis").union(by_text.selectExpr("*", "'text'"))
+    return lists.withColumnRenamed("pool", "facet")

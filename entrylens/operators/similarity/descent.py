@@ -10,14 +10,14 @@ missing matches lie beyond the lists' reach, and seeds from more terms are added
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from math import ceil, inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens import settings
-from entrylens.checkpoints import materialize, materialize_measured
+from entrylens.checkpoints import materialize
 from entrylens.functions.sql import sum_of
 from entrylens.operators.similarity import routing, search, tiles
 from entrylens.operators.similarity.audits import Audit
@@ -26,16 +26,25 @@ from entrylens.operators.similarity.tiles import Vectors
 from entrylens.operators.skew import lookup, top_per_group
 
 # Lists are this much longer than asked for while they are refined, since near misses lead to hits.
-_SPARE_MATCHES = 2
-# Descent goes on in a pool while each round leaves at most this share of its shortfall.
-_STALLED_SHARE = 0.7
+_SPARE_MATCHES = 1
+# Rules of thumb that size the seeds. The audit, not these, decides when the lists are good enough.
+_MISSED_BY_ALL_TERMS, _LEAST_TERM_SHARE = 0.02, 0.12
+# If a round of descent leaves more than the first share of a pool's shortfall, new seeds come next. If it leaves more
+# than the second, only seeds do from then on.
+_STALLED_SHARE, _USELESS_SHARE = 0.7, 0.9
 
+_log = logging.getLogger(__name__)
 
-def _seeds(index: Vectors, k: int) -> DataFrame:
-    """Each query's best in the cells of its heavy terms. The cells are small, since descent can mend what they miss."""
-    cell_rows = ceil(index.limit(settings.CELL_ROWS) / 2)
-    cells = routing.by_heavy_terms(index, index, routing.heavy_terms(index), cell_rows)[1]
-    return tiles.scan_own_cells(cells, search.best_per_tile(k), routing.CELLS_PER_PROBE * cell_rows)
+
+def _seed_terms(index: Vectors, recall: float) -> int:
+    """How many heavy terms are likely to give this recall. Twice as many miss about half as much."""
+    share = _MISSED_BY_ALL_TERMS / max(1 - recall, _MISSED_BY_ALL_TERMS)
+    return max(3, ceil(index.mean_size * max(share, _LEAST_TERM_SHARE)))
+
+
+def _seeds(index: Vectors, k: int, recall: float) -> DataFrame:
+    cells = routing.by_heavy_terms(index, index, _seed_terms(index, recall), cell_rows=1)[1]
+    return tiles.scan_own_cells(cells, search.best_per_tile(k))
 
 
 def _neighborhoods(lists: DataFrame, most_followers: int) -> DataFrame:
@@ -54,18 +63,12 @@ def _neighborhoods(lists: DataFrame, most_followers: int) -> DataFrame:
 def _local_joins(lists: DataFrame, index: Vectors, k: int) -> DataFrame:
     """Each query's best among the members of its neighborhoods.
 
-    Neighborhoods are packed into cells by their member with the least hash. Those that overlap are then likely to be
-    in the same one, where their vectors are needed only once.
+    Neighborhoods that have the same member with the least hash share a cell, which needs their vectors only once.
     """
-    leader = "array_min(transform(members, member -> xxhash64(member))) AS leader"
-    groups, measures = materialize_measured(
-        _neighborhoods(lists, k).selectExpr("pool", "members", leader), members="coalesce(sum(size(members)), 1)"
-    )
-    cells = ceil(measures["members"] / index.limit(settings.CELL_ROWS))
-    cell = f"pmod(xxhash64(leader), {cells}) AS cell"
-    seats = materialize(groups.selectExpr("pool", cell, "explode(members) AS internal_id").distinct())
-    seated = lookup(seats, index.frame, QUERY, ["cell"], "inner", most_per_key=cells)
-    return tiles.scan_own_cells(index.having(seated), search.best_per_tile(k), routing.probe_rows(index))
+    cell = "array_min(transform(members, member -> xxhash64(member))) AS cell"
+    seats = materialize(_neighborhoods(lists, k).selectExpr("pool", cell, "explode(members) AS internal_id").distinct())
+    seated = lookup(seats, index.frame, QUERY, ["cell"], "inner", most_per_key=index.rows)
+    return tiles.scan_own_cells(index.having(seated), search.best_per_tile(k))
 
 
 def _merged(k: int, *found: DataFrame, old: DataFrame | None = None) -> DataFrame:
@@ -92,12 +95,15 @@ def near_best_matches(
         f"sign(size(found)) - {matched} * sign(size(best))",
     )
     audit, width = Audit.of(queries, index, k, search.exact_matches_in_place, goals), k + _SPARE_MATCHES
-    lists = _merged(width, _seeds(index, width))
-    shortfalls, before_descent, effort, finished = audit.shortfalls(lists), {}, 1, []
+    lists = _merged(width, _seeds(index, width, recall))
+    shortfalls, before_descent, useless, effort, finished = audit.shortfalls(lists), {}, set(), 1, []
     while shortfalls:
         finished.append(lists.where(f"NOT {is_in(list(shortfalls))}"))
-        stalled = [pool for pool, gap in shortfalls.items() if gap > _STALLED_SHARE * before_descent.get(pool, inf)]
+        left = {pool: gap / before_descent.get(pool, inf) for pool, gap in shortfalls.items()}
+        useless |= {pool for pool in shortfalls if left[pool] > _USELESS_SHARE}
+        stalled = [pool for pool in shortfalls if left[pool] > _STALLED_SHARE or pool in useless]
         before_descent, found = {pool: gap for pool, gap in shortfalls.items() if pool not in stalled}, []
+        _log.info("Pools short of the bound: %s; of these, seeded again: %s", shortfalls, stalled)
         if before_descent:
             descends = is_in(list(before_descent))
             found.append(_local_joins(lists.where(descends), index.where(descends), width))

@@ -50,15 +50,16 @@ def distinct_vectors(corpus: Corpus, fields: Sequence[str]) -> Vectors:
     return Vectors.of(_bag_vectors(corpus, corpus.pools(*fields)))
 
 
-def crowded_bags(corpus: Corpus, fields: Sequence[str], rank: int) -> DataFrame:
-    """The bags with which at least ``rank`` entries score 1.
+def crowded_bags(vectors: DataFrame, rank: int) -> DataFrame:
+    """Of the ``vectors`` of all bags' representatives, the bags with which at least ``rank`` entries score 1.
 
     Vectors that score 1 differ by less than 0.0001 in every weight. So each weight well above that must belong to
     a term of at least ``rank`` entries, which leaves only a few bags to compare.
     """
     is_common = f"zip_with(dfs, weights, (df, weight) -> df >= {rank} OR weight < 2e-4)"
-    suspects = Vectors.of(_bag_vectors(corpus, corpus.pools(*fields)).where(f"array_min({is_common})"))
-    return exact_matches(suspects, suspects, 1).where(f"matches[0].at_least >= {rank}").select(*BAG)
+    suspects = Vectors.of(vectors.where(f"array_min({is_common})"))
+    best = exact_matches(suspects.where("copy_rank = 1"), suspects, 1)
+    return best.where(f"matches[0].at_least >= {rank}").select(*BAG)
 
 
 def _in_one_shard(queries: Vectors, index: Vectors, ranks: Sequence[int]) -> DataFrame:

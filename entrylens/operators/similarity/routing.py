@@ -21,7 +21,6 @@ from entrylens.operators.similarity import kernels
 from entrylens.operators.similarity.tiles import Vectors
 from entrylens.operators.skew import MeasuredTable
 
-CELLS_PER_PROBE = 4
 _MOST_BANDS = 8
 
 
@@ -32,7 +31,7 @@ def is_small(index: Vectors, routes_per_row: int = 1) -> bool:
 
 def probe_rows(index: Vectors) -> int:
     """How many rows of a cell are cheap enough to scan without looking for a finer split."""
-    return CELLS_PER_PROBE * index.limit(settings.CELL_ROWS)
+    return 4 * index.limit(settings.CELL_ROWS)
 
 
 def _shared_cell(key: str, cells: int) -> str:
@@ -123,17 +122,13 @@ def with_meetings(queries: Vectors, index: Vectors, sizes: MeasuredTable) -> Dat
     return queries.frame.join(met.groupBy(*key).agg(F.expr("coalesce(sum(count), 0) AS meetings")), key)
 
 
-def heavy_terms(index: Vectors) -> int:
-    """How many of its terms a vector needs to look at to find most of its good matches."""
-    return max(3, ceil(index.mean_size / 8))
-
-
 def by_heavy_terms(
     queries: Vectors, index: Vectors, width: int, cell_rows: int | None = None
 ) -> tuple[Vectors, Vectors]:
     """Cells in which pairs meet if a term is among the ``width`` heaviest of both: most good matches, not all.
 
     Two common terms together select far fewer rows than either, so the leading pairs of them get a cell too.
+    Rare terms share cells of about ``cell_rows`` vectors.
     """
     cell_rows = cell_rows or index.limit(settings.CELL_ROWS)
     shared_cells = ceil(min(index.weights, index.rows * width) / cell_rows)
@@ -143,12 +138,11 @@ def by_heavy_terms(
     parts = "transform(terms, (term, i) -> struct(dfs[i] > 1 AS linking, weights[i] AS weight, term, dfs[i] AS df))"
     singles = f"transform(heavy, part -> {term_cell})"
     pairs = f"flatten(transform(common, (one, i) -> transform(slice(common, 1, i), other -> {pair_cell})))"
-    common = f"filter(slice(heavy, 1, 3), part -> part.df > {CELLS_PER_PROBE * cell_rows}).term"
 
     def route(side: Vectors) -> Vectors:
         return side.having(
             side.frame.selectExpr("*", f"slice(sort_array({parts}, false), 1, {width}) AS heavy")
-            .selectExpr("*", f"{common} AS common")
+            .selectExpr("*", f"filter(slice(heavy, 1, 3), part -> part.df > {probe_rows(index)}).term AS common")
             .selectExpr(*side.frame.columns, f"explode(array_union({singles}, {pairs})) AS cell")
         )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,9 +62,13 @@ def best_per_tile(k: int) -> Reducer:
     return Reducer(partial(kernels.best_matches, k=k), f"place long, {_MATCH_COLUMNS}", LABELS)
 
 
+def _heavy_terms(index: Vectors) -> int:
+    return max(3, ceil(index.mean_size / 8))
+
+
 def partial_scan(queries: Vectors, index: Vectors, k: int, effort: int = 1) -> DataFrame:
     """Good matches with their true scores, for work that grows only in proportion to the number of vectors."""
-    sides = routing.by_heavy_terms(queries, index, width=effort * routing.heavy_terms(index))
+    sides = routing.by_heavy_terms(queries, index, width=effort * _heavy_terms(index))
     return tiles.scan_cells(*sides, best_per_tile(k), probe_rows=effort * routing.probe_rows(index))
 
 
@@ -108,7 +113,7 @@ class Router:
     def paying_pools(self, trial: Vectors, answers: DataFrame, k: int) -> list[str]:
         """The pools in which floors would have spared the answered ``trial`` queries more than finding them costs."""
         tried = self._costed(trial, answers.selectExpr(*QUERY, f"get(matches, {k - 1}).score AS floor"))
-        probing = routing.heavy_terms(self.index) * routing.probe_rows(self.index)
+        probing = _heavy_terms(self.index) * routing.probe_rows(self.index)
         return pools_where(tried, f"avg(budget - least(meetings, budget)) > {probing}")
 
     def route(self, queries: Vectors, pools: Sequence[str], k: int) -> tuple[DataFrame, DataFrame]:

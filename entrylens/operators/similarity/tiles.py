@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from math import ceil, sqrt
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -184,26 +185,31 @@ def scan_cells(queries: Vectors, index: Vectors, reducer: Reducer, probe_rows: i
     return _reduce_tiles(asking, held, reducer, tasks, partial)
 
 
-def scan_own_cells(index: Vectors, reducer: Reducer, probe_rows: int) -> DataFrame:
+def scan_own_cells(index: Vectors, reducer: Reducer) -> DataFrame:
     """A partial scan in which the first copy of each bag asks. A vector travels once per cell, for both its roles.
 
-    A cell is split into tiles of about ``probe_rows`` rows, which don't meet each other.
+    A large cell is split into tiles that don't meet each other. A pool's small cells are packed into tiles whole.
     """
-    tile_weights = index.limit(settings.TILE_WEIGHTS)
-    cells = MeasuredTable.of(_cell_sizes(index, "index"), weights="coalesce(sum(index_weights), 0)")
-    tasks = max(2 * index.cores, ceil(cells.measures["weights"] / tile_weights))
-    shards = f"ceil(greatest(index_weights / {tile_weights}, index_rows / {probe_rows})) AS shards"
-    splits = cells.select(*_CELL, shards)
+    tile_rows, tile_weights = index.limit(settings.CELL_ROWS), index.limit(settings.TILE_WEIGHTS)
+    sizes = _cell_sizes(index, "index").selectExpr("*", f"if(index_rows > {tile_rows / 4}, cell, NULL) AS large")
+    # Packs are filled at random, so they aim at half a tile.
+    tiles = f"greatest(sum(index_weights) / {tile_weights}, sum(index_rows) / {tile_rows}) * if(large IS NULL, 2, 1)"
+    totals = expressions(f"ceil({tiles}) AS tiles", "sum(index_weights) AS weights")
+    splits = MeasuredTable.of(sizes.groupBy("pool", "large").agg(*totals), weights="coalesce(sum(weights), 0)")
+    shards = splits.select("pool", "large AS cell", "tiles AS shards")
+    packs = replace(splits, frame=splits.frame.where("large IS NULL")).select("pool", "tiles AS packs")
+    tile = f"if(shards IS NULL, pmod(xxhash64(cell), packs), xxhash64(cell, {_SHARD_BY_BAG})) AS tile"
     run_sides, kernel, labels = kernels.run_sides, reducer.kernel, reducer.labels
 
-    def run(tile: pa.Table) -> pa.Table:
-        return run_sides(tile.filter(pc.equal(tile["copy_rank"], 1)), tile, kernel, labels)
+    def run(rows: pa.Table) -> pa.Table:
+        distinct = rows.take(np.unique(rows["internal_id"], return_index=True)[1])
+        return run_sides(distinct.filter(pc.equal(distinct["copy_rank"], 1)), distinct, kernel, labels)
 
     return (
-        splits.attach_to(index.frame, _CELL, ["internal_id"], "inner")
-        .selectExpr("*", f"{_SHARD_BY_BAG} AS shard")
-        .drop("field", "dfs", "shards")
-        .repartition(tasks, *_CELL, "shard")
-        .groupBy(*_CELL, "shard")
-        .applyInArrow(lambda tile: run(tile), reducer.schema(index.frame))
+        packs.attach_to(shards.attach_to(index.frame, _CELL, ["internal_id"]), ["pool"], ["internal_id"])
+        .selectExpr("*", tile)
+        .drop("field", "dfs", "cell", "shards", "packs")
+        .repartition(max(2 * index.cores, ceil(splits.measures["weights"] / tile_weights)), "pool", "tile")
+        .groupBy("pool", "tile")
+        .applyInArrow(lambda rows: run(rows), reducer.schema(index.frame))
     )

@@ -86,7 +86,7 @@ def test_a_round_of_descent_finds_the_neighbors_of_neighbors(spark, configure):
 def test_descent_lifts_poor_seeds_to_the_bound(spark, sample_archive, configure, monkeypatch):
     configure(settings.CELL_ROWS.key, 60)
     rounds, local_joins = [], descent._local_joins
-    monkeypatch.setattr(descent.routing, "heavy_terms", lambda index: 3)
+    monkeypatch.setattr(descent, "_seed_terms", lambda index, recall: 3)
     monkeypatch.setattr(descent, "_local_joins", lambda *given: rounds.append(1) or local_joins(*given))
     monkeypatch.delattr(search, "partial_scan")
     corpus = fit_corpus(Archive(spark, sample_archive), ["transcript"])
