@@ -239,7 +239,7 @@ def among_splitters(records: Records, splitters: np.ndarray | None, ordering: Or
 def sample_sort(
     blocks: DataFrame, records_of: Callable[[Block], Records], ordering: Ordering, total: float, bucket_rows: int
 ) -> DataFrame:
-    """An ``exchange`` that answers the records of all blocks with names: numbers in the order of the records.
+    """An ``exchange`` that answers the records of all blocks with names: numbers that sort and tie as they do.
 
     A record that is very common is all but sure to be a splitter. Its copies need no sorting, so a block that has
     many of them deals them to a bucket of its own.
@@ -256,8 +256,8 @@ def sample_sort(
         return np.where(is_hot, -numbers, numbers)[buckets], records
 
     def name(bucket: int, records: np.ndarray) -> np.ndarray:
-        if bucket < 0:
-            return np.full(records.shape[1], -bucket * names_per_bucket)
+        if bucket % 2:
+            return np.full(records.shape[1], abs(bucket) * names_per_bucket)
         if records.shape[1] > names_per_bucket:
             raise RuntimeError(f"The splitters left {records.shape[1]} records in one bucket; raise bucket_rows")
         return bucket * names_per_bucket + ordering(records, records.shape[1]) // 2

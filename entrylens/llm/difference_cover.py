@@ -6,7 +6,8 @@ of names is sorted by recursion, and the remaining suffixes are merged in. Every
 A block's string at ``level`` holds one symbol per sampled position of the level above, in the same order. That
 interleaves ``2 ** level`` strings, so a symbol's successor lies that many places on. A symbol stands for
 ``3 ** level`` bytes. Only the first ``depth`` bytes of a suffix matter here, so the recursion ends once a few symbols
-are that long, and whatever follows a piece of text in its block merely breaks ties.
+are that long. Each level ranks its suffixes by two symbols less than the level above, which compares those last bytes
+itself. Two suffixes therefore tie exactly if their first ``depth`` bytes are equal, and no hash is involved.
 
 A block has its pieces' ``lengths`` and ``owners``, and their bytes in ``data``. A *window* is a suffix whose first
 ``depth`` bytes lie within one piece.
@@ -14,11 +15,10 @@ A block has its pieces' ``lengths`` and ``owners``, and their bytes in ``data``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from itertools import count
-from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,9 +27,9 @@ from entrylens.checkpoints import scratch_table
 from entrylens.llm import block_exchange
 from entrylens.llm.block_exchange import Block, Records, standings, unpack
 
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Sorting suffixes by this many symbols outright is cheaper than the three exchanges of a further level.
 _LAST_LEVEL_SYMBOLS = 6
+_BYTES_PER_COLUMN = 7
 
 
 def words_at_every_byte(data: bytes) -> np.ndarray:
@@ -37,24 +37,13 @@ def words_at_every_byte(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(7), strides=(1,)).copy()
 
 
-def fingerprints(words: np.ndarray, starts: np.ndarray, length: int, shifts: Sequence[int] = (32, 29)) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes, at least eight, from each of ``starts``. Each shift mixes once."""
-    hashes = np.zeros(len(starts), np.uint64)
-    for offset in (*range(0, length - 8, 8), length - 8):
-        hashes ^= words[offset:].take(starts)
-        for shift in shifts:
-            hashes ^= hashes >> np.uint64(shift)
-            hashes *= MULTIPLIER
-    return hashes
-
-
 def _merged(records: Records, counted: int) -> np.ndarray:
     """The ``Ordering`` of suffixes. Any two reach sampled positions after the same shift of at most two symbols."""
-    residues, first, second, near, far = records[:5]
+    residues, first, second, near, far, *last = records
     result, first_counted = np.zeros(len(residues), np.int64), len(residues) - counted
     # Each key orders two residues. One of them is counted against both, and the other against that one alone.
     next_rank = np.where(residues == 0, near, far)
-    for own, other, key in ((1, 2, [near]), (0, 1, [first, next_rank]), (2, 0, [first, second, far])):
+    for own, other, key in ((1, 2, [near, *last]), (0, 1, [first, next_rank, *last]), (2, 0, [first, second, far])):
         members = np.flatnonzero(residues != 3 - own - other)
         tail, is_other = np.searchsorted(members, first_counted), residues[members] == other
         places, bound = block_exchange.lexicographic_places([values[members] for values in key], len(members) - tail)
@@ -78,9 +67,14 @@ class _Level:
     def above(self) -> _Level:
         return replace(self, level=self.level - 1)
 
+    @property
+    def compared(self) -> int:
+        """By how many bytes the suffixes are ranked."""
+        return self.depth - (3**self.level - 1)
+
     @property
     def is_last(self) -> bool:
-        return _LAST_LEVEL_SYMBOLS * 3**self.level >= self.depth
+        return _LAST_LEVEL_SYMBOLS * 3**self.level >= self.compared
 
     def _padded_size(self, block: Block) -> int:
         period = next(3**power for power in count() if 3**power >= self.depth)
@@ -97,6 +91,19 @@ class _Level:
     def _following(self, values: np.ndarray, places: np.ndarray, shift: int) -> np.ndarray:
         return np.roll(values, -shift * 2**self.level).take(places)
 
+    def _offsets(self, block: Block) -> np.ndarray:
+        """The byte at which each symbol starts."""
+        if self.level == 0:
+            return np.arange(self._padded_size(block))
+        return self.above._sample(self.above._offsets(block))
+
+    def _last_bytes(self, block: Block, places: np.ndarray, skipped: int) -> Records:
+        """The compared bytes of some suffixes after the first ``skipped``, as numbers that sort like them."""
+        words, offsets = words_at_every_byte(block["data"]), self._offsets(block).take(places)
+        starts = range(skipped, self.compared, _BYTES_PER_COLUMN)
+        unused = (64 - 8 * min(self.compared - start, _BYTES_PER_COLUMN) for start in starts)
+        return [(words.take(offsets + start).byteswap() >> bits).view(np.int64) for start, bits in zip(starts, unused)]
+
     def symbols(self, block: Block) -> np.ndarray:
         if self.level == 0:
             return np.frombuffer(block["data"].ljust(self._padded_size(block), b"\0"), np.uint8)
@@ -124,10 +131,11 @@ class _Level:
 
     def wanted_prefixes(self, block: Block) -> Records:
         symbols, places = self.symbols(block), np.flatnonzero(self.wanted(block))
-        return [self._following(symbols, places, shift) for shift in range(ceil(self.depth / 3**self.level))]
+        whole = [self._following(symbols, places, shift) for shift in range(self.compared // 3**self.level)]
+        return [*whole, *self._last_bytes(block, places, len(whole) * 3**self.level)]
 
     def suffixes(self, block: Block) -> Records:
-        """Per wanted suffix: its residue, its first two symbols, and the ranks of its first two sampled positions."""
+        """Per wanted suffix: its residue, first two symbols, ranks at two sampled positions, and last bytes."""
         symbols, wanted, step = self.symbols(block), self.wanted(block), 2**self.level
         all_residues = np.tile(np.repeat(np.arange(3, dtype=np.uint8), step), len(symbols) // (3 * step))
         ranks = np.zeros(len(symbols) + 2 * step, np.int64)
@@ -135,31 +143,34 @@ class _Level:
         ranks[len(symbols) :] = ranks[: 2 * step]
         residues = all_residues.take(places := np.flatnonzero(wanted))
         near, far = ranks.take(places + step * (residues == 0)), ranks[step:].take(places + step * (residues != 1))
-        return [residues, *(self._following(symbols, places, shift) for shift in (0, 1)), near, far]
+        leading = (self._following(symbols, places, shift) for shift in (0, 1))
+        return [residues, *leading, near, far, *self._last_bytes(block, places, self.below.compared)]
 
 
-def _stand_ins(prints: np.ndarray, owners: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that equal one of the ``borders``, and for every window the one that speaks for it.
+def _stand_ins(borders: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each window of a block, the one that speaks for it. ``borders`` numbers the splitter it equals, or is 0.
 
-    A block's windows that equal a border are spoken for by one with the lowest owner, all others by themselves.
+    Windows that equal a splitter are spoken for by one with the lowest owner, all others by themselves.
     """
-    on_border, stand_ins = np.flatnonzero(np.isin(prints & 0xFFFF, borders & 0xFFFF)), np.arange(len(prints))
-    on_border = on_border[np.isin(prints[on_border], borders)]
+    on_border, stand_ins = np.flatnonzero(borders), np.arange(len(borders))
     on_border = on_border[np.argsort(owners[on_border], kind="stable")]
-    _, first, same = np.unique(prints[on_border], return_index=True, return_inverse=True)
+    _, first, same = np.unique(borders[on_border], return_index=True, return_inverse=True)
     stand_ins[on_border] = on_border[first][same]
-    return on_border, stand_ins
+    return stand_ins
 
 
 def _follows_lower_owner(bucket: int, records: np.ndarray) -> np.ndarray:
-    """Merge a range of the suffix array, and compare adjacent prefixes to find the runs of equal windows."""
+    """Merge a range of the suffix array, and compare adjacent prefixes to find the runs of equal windows.
+
+    An answer's last bit is the verdict. The others repeat the bucket's number if it is that of a splitter.
+    """
     size = records.shape[1]
-    order = np.sort(_merged(records, size) << 31 | np.arange(size)) & 2**31 - 1
-    prints, owners = records[5, order], records[6, order]
-    starts = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
+    tagged = np.sort(_merged(records[:-1], size) << 31 | np.arange(size))
+    order, prefixes = tagged & 2**31 - 1, tagged >> 31
+    owners, starts = records[-1, order], np.flatnonzero(np.diff(prefixes, prepend=-1))
     repeats = np.empty(len(order), bool)
     repeats[order] = owners > np.repeat(np.minimum.reduceat(owners, starts), np.diff(starts, append=len(order)))
-    return repeats
+    return repeats + 2 * abs(bucket) * (bucket % 2)
 
 
 @dataclass(frozen=True)
@@ -186,7 +197,7 @@ class SuffixSorter:
             if names is None:
                 total = self.size * (2 / 3) ** below.level
                 named = block_exchange.sample_sort(strings, level.sampled_triples, by_columns, total, self.bucket_rows)
-                named = named.toDF("block", "names").join(self.blocks.select("block", "lengths"), "block")
+                named = named.toDF("block", "names").join(self.blocks.select("block", "lengths", "data"), "block")
                 names = steps.enter_context(scratch_table(named))
             if below.is_last:
                 sort = (names, below.wanted_prefixes, by_columns)
@@ -199,39 +210,29 @@ class SuffixSorter:
 
     @contextmanager
     def repeated_windows(self, report: Callable[[Block, np.ndarray], list], columns: str) -> Iterator[DataFrame]:
-        """The DDL ``columns`` that ``report`` makes of each block and its windows that a lower owner has too.
-
-        Adjacent prefixes are compared by 64-bit fingerprints, so that no text is shuffled with the suffixes.
-        """
+        """The DDL ``columns`` that ``report`` makes of each block and its windows that a lower owner has too."""
         top = _Level(self.depth)
 
-        def windows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            starts = np.flatnonzero(top.wanted(block))
-            owners = np.repeat(block["owners"], block["lengths"] - top.depth + 1)
-            return starts, fingerprints(words_at_every_byte(block["data"]), starts, top.depth).view(np.int64), owners
-
-        def records_of(block: Block) -> Records:
-            return [*top.suffixes(block), *windows(block)[1:]]
+        def owners_of(block: Block) -> np.ndarray:
+            return np.repeat(block["owners"], block["lengths"] - top.depth + 1)
 
         def deal(block: Block) -> tuple[np.ndarray, Records]:
-            # A splitter may fall inside a run of equal windows. Such a run gets a bucket to itself.
-            records = records_of(block)
-            buckets = block_exchange.among_splitters(records[:5], splitters, _merged)
-            on_border, stand_ins = _stand_ins(*records[5:], borders)
-            buckets[on_border] = 2 * np.searchsorted(borders, records[5][on_border]) + 1
-            sent = stand_ins == np.arange(len(stand_ins))
-            return (buckets, records) if sent.all() else (buckets[sent], [values[sent] for values in records])
+            # A very common window is a splitter. Only one copy per block goes to its bucket; the others stay apart.
+            suffixes, owners = top.suffixes(block), owners_of(block)
+            buckets = block_exchange.among_splitters(suffixes, splitters, _merged)
+            speaks = _stand_ins(buckets * (buckets % 2), owners) == np.arange(len(owners))
+            return np.where(speaks, buckets, -buckets), [*suffixes, owners]
 
         def finish(block: Block) -> list:
-            starts, prints, owners = windows(block)
-            stand_ins, repeats = _stand_ins(prints, owners, borders)[1], np.zeros(len(starts), bool)
-            repeats[stand_ins == np.arange(len(starts))] = unpack(block["answers"])[0]
-            return report(block, starts[repeats[stand_ins] | (owners > owners[stand_ins])])
+            (borders, repeats), owners = np.divmod(unpack(block["answers"])[0], 2), owners_of(block)
+            stand_ins, starts = _stand_ins(borders, owners), np.flatnonzero(top.wanted(block))
+            return report(block, starts[(repeats[stand_ins] > 0) | (owners > owners[stand_ins])])
 
         with ExitStack() as result:
             with self._with_sample_ranks(self.blocks.select("block", "lengths", "owners", "data"), top) as ranked:
-                splitters = block_exchange.choose_splitters(ranked, records_of, _merged, self.windows, self.bucket_rows)
-                borders = np.zeros(0, np.int64) if splitters is None else np.sort(splitters[5])
-                merged = block_exchange.exchange(ranked, deal, _follows_lower_owner, len(borders) + 1)
+                sort = (top.suffixes, _merged, self.windows, self.bucket_rows)
+                splitters = block_exchange.choose_splitters(ranked, *sort)
+                ranges = 1 if splitters is None else splitters.shape[1] + 1
+                merged = block_exchange.exchange(ranked, deal, _follows_lower_owner, ranges)
                 answers = result.enter_context(scratch_table(merged))
             yield block_exchange.map_blocks(self.blocks.join(answers, "block"), finish, columns)

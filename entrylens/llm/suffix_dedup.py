@@ -7,7 +7,8 @@ Sorting costs some tens of bytes of shuffle per suffix, so suffixes that can't c
    Edgar, PeerJ 2021). A window that holds an anchor which no other document has can't be a repeat.
 3. What remains is cut into *pieces* at places that its content picks, and equal pieces are sorted once.
 
-None of this finds or loses a match. ``difference_cover`` sorts the pieces' suffixes and finds them.
+None of this loses a match. A later copy of a text or piece is removed whole, without being sorted. All other matches
+are found by ``difference_cover``, which sorts the suffixes of the distinct pieces.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from entrylens.functions.sql import expressions
 from entrylens.llm import block_exchange
 from entrylens.llm.batches import arrays_of, arrow_schema, column, rows_of, unused_name, utf8_of
 from entrylens.llm.block_exchange import Block, Records
-from entrylens.llm.difference_cover import MULTIPLIER, SuffixSorter, fingerprints, words_at_every_byte
+from entrylens.llm.difference_cover import SuffixSorter, words_at_every_byte
 from entrylens.operators.skew import lookup
 
 MIN_BYTES = 50
@@ -41,11 +42,16 @@ _ANCHORS_PER_CUT = 8
 _MIN_CUT_GAP = 32
 # Anchors are told apart by this many more bits than it takes to number them. A collision only costs sorting.
 _SPARE_HASH_BITS = 8
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCK_COLUMNS = """block long, digests array<binary>, offsets array<long>, owners array<long>, lengths array<long>,
     data binary"""
 
 
+def _digest(data: Column | str) -> Column:
+    return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
+
+
 def _in_blocks(strings: DataFrame, block_bytes: int) -> DataFrame:
     """Pack rows of ``digest``, ``offset``, ``owner`` and ``data``. Store the result, which fixes the blocks."""
     schema = arrow_schema(_BLOCK_COLUMNS)
@@ -92,7 +98,7 @@ class _AnchorFilter:
     def anchors(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Position and hash wherever the first or last of a few consecutive hashed words is the least."""
         words = words_at_every_byte(block["data"])
-        least = keys = (words * MULTIPLIER).view(np.uint16)[3::4].copy()
+        least = keys = (words * _MULTIPLIER).view(np.uint16)[3::4].copy()
         covered, length = 1, self.window - self.slack
         while step := min(covered, self.slack + 2 - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -100,7 +106,10 @@ class _AnchorFilter:
         for end in np.cumsum(block["lengths"]).tolist():
             is_anchor[end - length + 1 : end] = False
         positions = np.flatnonzero(is_anchor)
-        hashes = fingerprints(words, positions, length, shifts=[32])
+        hashes = np.zeros(len(positions), np.uint64)
+        for offset in (*range(0, length - 8, 8), length - 8):
+            hashes ^= words[offset:].take(positions)
+            hashes = (hashes ^ hashes >> np.uint64(32)) * _MULTIPLIER
         return positions, (hashes >> np.uint64(64 - self.hash_bits)).view(np.int64)
 
     def deal(self, block: Block) -> tuple[np.ndarray, Records]:
@@ -175,7 +184,7 @@ def _distinct_in_blocks(
     def store(distinct: DataFrame) -> DataFrame:
         return scratch.enter_context(scratch_table(_in_blocks(_segments(distinct, window, block_bytes), block_bytes)))
 
-    summary = expressions("min(owner) AS owner", "count(1) AS copies", "unhex(md5(data)) AS digest")
+    summary = [*expressions("min(owner) AS owner", "count(1) AS copies"), _digest("data").alias("digest")]
     sizes = {"size": "coalesce(sum(length(data)), 0)", "most_copies": "coalesce(max(copies), 0)"}
     return materialize_measured(strings.groupBy("data").agg(*summary).where("owner IS NOT NULL"), store, **sizes)
 
@@ -192,7 +201,7 @@ def _repeats_by_text(texts: DataFrame, window: int, block_bytes: int, bucket_row
         candidates = _candidate_pieces(text_blocks, text_sizes["size"], window, bucket_rows)
         pieces = early.enter_context(scratch_table(candidates))
         blocks, sizes = _distinct_in_blocks(pieces, window, block_bytes, scratch)
-        located = pieces.selectExpr("* EXCEPT (data)", "unhex(md5(data)) AS digest", "bigint(length(data)) AS length")
+        located = pieces.withColumns({"digest": _digest("data"), "length": F.length("data").cast("long")}).drop("data")
         occurrences = scratch.enter_context(scratch_table(located))
         early.close()
 
@@ -253,7 +262,7 @@ def remove_repeats(
     repeats, most_copies = _repeats_by_text(texts, min_bytes, block_bytes, bucket_rows)
     digest, found = (unused_name(docs, name) for name in ("text_digest", "found"))
     # A text that is too short to lose anything joins by its id, so that very many empty ones are no hot key.
-    key = F.when(F.length(data) >= min_bytes, F.unhex(F.md5(data))).otherwise(owner.cast("string").cast("binary"))
+    key = F.when(F.length(data) >= min_bytes, _digest(data)).otherwise(owner.cast("string").cast("binary"))
     by_text = repeats.selectExpr(f"text_digest AS {digest}", f"struct(owner, starts AS start, ends AS end) AS {found}")
     joined = lookup(docs.withColumn(digest, key), by_text, [digest], [id_column], most_per_key=most_copies)
 

@@ -62,3 +62,18 @@ def test_packing_keeps_every_value():
     records = np.array([[-(2**63), 2**63 - 1, 0], [5, 5, 5], [0, 256, 70_000]])
     assert (block_exchange.unpack(block_exchange.pack(records)) == records).all()
     assert block_exchange.unpack(block_exchange.pack(records[:, :0])).shape == (3, 0)
+
+
+def test_windows_that_were_built_to_collide_are_told_apart(spark):
+    # The second start was computed for this test, to give a simple 64-bit hash the same value as the first.
+    starts = ["the quick brown ", "zcjlokcwTB92<!0<"] * 2
+    rows = [(at, f"{start}fox jumps over the lazy dog today.{at}") for at, start in enumerate(starts)]
+    found = remove_repeats(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in found] == [0, 0, 50, 50]
+
+
+def test_one_other_byte_anywhere_in_a_window_is_noticed(spark):
+    window = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWX"
+    variants = [f"{'.' * (at % 9)}{window[:at]}#{window[at + 1 :]}" for at in range(50)]
+    rows = list(enumerate([*variants, *(f"{text}!" for text in variants)]))
+    assert_equals_brute_force(spark, rows, block_bytes=500, bucket_rows=40)
