@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
@@ -43,3 +47,10 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 
 def sql_rows(folder: str | Path, sql: str, **results: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(folder, sql, **results).to_pylist()]
+
+
+def assert_runs_without_the_package(task: Callable[[], object]) -> None:
+    """``task`` must give the same in an interpreter that, like an executor, can't import this library."""
+    script = "import pickle, sys; sys.modules['entrylens'] = None; print(ascii(pickle.load(sys.stdin.buffer)()))"
+    done = subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(task), capture_output=True)
+    assert done.stdout.decode().strip() == ascii(task()), done.stderr.decode()

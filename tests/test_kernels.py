@@ -1,6 +1,7 @@
 """The in-task kernels against a dense matrix of all scores."""
 
 from collections import Counter
+from functools import partial
 from unittest.mock import patch
 
 import numpy as np
@@ -9,6 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from entrylens.operators.similarity import counting, kernels
+from entrylens.operators.similarity.tiles import Reducer
+from tests.comparing import assert_runs_without_the_package
 
 examples = settings(max_examples=40, deadline=None, derandomize=True, database=None)
 seeds, sizes, ks = st.integers(0, 10**6), st.sampled_from([1, 2, 5, 40, 1500]), st.integers(1, 11)
@@ -139,3 +142,8 @@ def test_only_the_pairs_that_pass_a_gate_are_ranked(seed, size, k):
         pairs = sorted((i, j) for i in range(size) for j in best[i] if passing[i, j])
         expected = [(i, j, text_scores[i, j] / kernels.SCALE, tags[i, j] / kernels.SCALE) for i, j in pairs]
         assert results(kernel(table, table, k), "query", "neighbor_id", "text_score", "tag_score") == expected
+
+
+def test_the_kernels_travel_with_their_tasks():
+    table, reducer = random_vectors(0, 9)[0], Reducer(partial(counting.ranked_scores, ranks=[2]), "", ["internal_id"])
+    assert_runs_without_the_package(partial(kernels.run_sides, table, table, reducer.kernel, reducer.labels))
