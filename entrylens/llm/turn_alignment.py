@@ -11,7 +11,6 @@ A long conversation is aligned in stretches. A *state* says how much of the gram
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from math import inf
 from typing import NamedTuple
 
@@ -21,6 +20,10 @@ REROLE, DELETE, INSERT, KEEP_TRUNCATED = 1, 2, 5, 5
 START, END = "^", "$"
 _INNER_STATES = (START, "s", "u", "a")
 
+# Most conversations have one of a few shapes. Unlike ``lru_cache``, a dictionary can travel with a task.
+_MOST_REMEMBERED = 2**14
+_remembered: dict[tuple, tuple[float, str, str]] = {}
+
 
 class Turn(NamedTuple):
     initial: str
@@ -94,12 +97,15 @@ def _align(turns: Sequence[Turn], target: str, incumbent: float, may_append: boo
     return table[0, 0][0], audit
 
 
-@lru_cache(maxsize=2**14)
 def best_alignment(turns: tuple[Turn, ...], before: str = START, after: str = END) -> tuple[float, str, str]:
     """The cost, audit and target of the best edits that lead from one state to another; the cost may be infinite.
 
     Insertions after the last turn are left to the next stretch, unless there is none.
     """
+    if known := _remembered.get((turns, before, after)):
+        return known
+    if len(_remembered) >= _MOST_REMEMBERED:
+        _remembered.clear()
     best = (inf, "", "")
     for length in sorted(range(2 * len(turns) + 2), key=lambda length: _length_cost(len(turns), length)):
         if _length_cost(len(turns), length) > best[0]:
@@ -107,6 +113,7 @@ def best_alignment(turns: tuple[Turn, ...], before: str = START, after: str = EN
         if (target := _target(before, after, length)) is not None:
             incumbent = min(best[0], _cost_without_shifts(turns, target))
             best = min(best, (*_align(turns, target, incumbent, may_append=after == END), target))
+    _remembered[turns, before, after] = best
     return best
 
 

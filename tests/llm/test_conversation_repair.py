@@ -1,6 +1,6 @@
 import random
 import re
-from functools import cache
+from functools import cache, partial
 from hashlib import sha256
 from itertools import pairwise, product
 
@@ -8,6 +8,7 @@ import pytest
 
 from entrylens.llm import conversation_repair, turn_alignment
 from entrylens.llm.turn_alignment import Turn
+from tests.comparing import assert_runs_without_the_package
 
 # All chat turns in this file are made up for the tests, and many are damaged on purpose.
 GRAMMAR = re.compile("(s?(ua)+)?")
@@ -120,3 +121,9 @@ def test_segments_change_nothing(spark, request, segment_turns, fan_out, limits)
     found = {row.conv_id: row[1:] for row in conversation_repair.summarize(repaired).collect()}
     assert found == {conv_id: plain_summary(own) for conv_id, own in conversations.items()}
     assert repaired.selectExpr("max(length(replace(audit, 'I', '')))").first()[0] == segment_turns
+
+
+def test_the_alignment_travels_with_its_task():
+    message = {"turn": 0, "role": "user", "text": "Hi!", "is_known_repeat": False}
+    assert_runs_without_the_package(partial(conversation_repair._repair_segment, [message], 0, "^$"))
+    assert_runs_without_the_package(partial(conversation_repair._segment_crossings, [message], 0, False))
