@@ -30,7 +30,8 @@ from tests.llm.corpora import ODD_TEXTS, prose
 CLASHING = """Kept n_words clean_text fingerprint component_id row_key text_hash replacements n_email term score label
     n_tokens token_ids decoded posteriors features scores odds rate copies copy group count text_digest first_owner
     found n_bytes data owner template license words input_0 segment messages formatted rank id shard salt name steps
-    draw expected target supply conversation message states audit cost planes cluster distance sketch leads rows""".split()
+    draw expected target supply conversation message states audit cost planes cluster distance sketch leads
+    rows""".split()
 
 
 def _mix(docs):
