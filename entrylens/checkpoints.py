@@ -116,5 +116,5 @@ def materialize_measured(
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **aggregates}.items()]
     stored = store(frame.observe(observation, *metrics))
-    recounted = stored if store is materialize else frame
+    recounted = stored if set(stored.columns) == set(frame.columns) else frame
     return stored, _observed(observation) or recounted.agg(*metrics).first().asDict()

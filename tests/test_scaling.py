@@ -1,7 +1,9 @@
 """The shape of the plans: hot keys are spread, copies are collapsed and scans are pruned."""
 
 from collections import defaultdict
+from contextlib import closing
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,6 +13,7 @@ from entrylens.operators.similarity import kernels, routing, search, tiles, tria
 from entrylens.operators.similarity.tiles import Vectors
 from entrylens.plans import audits, cuts, matches, recommendations, terms
 from entrylens.plans.inputs import fit_corpus
+from entrylens.sources import filesystem
 from entrylens.sources.archive import Archive
 from entrylens.sources.schemas import FACETS, SLOTS
 from tests.archives import write_archive
@@ -92,6 +95,23 @@ def test_measures_are_recomputed_if_their_event_is_lost(spark, monkeypatch):
     assert checkpoints.materialize_measured(spark.range(5), total="sum(id)")[1] == {"rows": 5, "total": 10}
 
 
+def test_a_loop_keeps_only_its_newest_table(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "METRICS_TIMEOUT_SECONDS", 0)
+    with closing(checkpoints.LoopTable()) as table:
+        first = table.replace(spark.range(5))
+        second, measures = checkpoints.materialize_measured(first.where("id > 1"), table.replace)
+        files = [rows.inputFiles()[0] for rows in (first, second)]
+        assert measures == {"rows": 3} and [filesystem.exists(spark, file) for file in files] == [False, True]
+    assert not filesystem.exists(spark, files[1])
+
+
+def test_a_cluster_refuses_a_local_default_folder():
+    cluster = Mock(conf={"spark.sql.warehouse.dir": "file:/somewhere/spark-warehouse"})
+    cluster.sparkContext = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoints.shared_folder(cluster)
+
+
 def test_groups_are_cut_before_the_shuffle(spark, capsys):
     best = skew.top_per_group(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], "id", 3, "place")
     assert "3, Partial" in plan_of(best, capsys)
