@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from entrylens.operators.similarity import kernels
-from entrylens.operators.similarity.kernels import SCALE, Columns, as_matrix, flatten, rounded
+from entrylens.operators.similarity.kernels import SCALE, Columns, as_matrix, flatten, pick, reaches, rounded
 
 _BRACKETS_AT_ONCE = 4000
 
@@ -30,6 +30,15 @@ def _prefix_sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _descending(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, copies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys, ``(row + 1) * SCALE - value``, of some positive scores, and the entries each stands for."""
+    bits = len(copies).bit_length()
+    packed = np.sort((((rows + 1) * SCALE - values) << bits) | columns)
+    return packed >> bits, copies[packed & ((1 << bits) - 1)]
+
+
 class SortedWeights:
     """Index rows by falling weight of the hub."""
 
@@ -73,12 +82,12 @@ class _ScoredPairs:
     """The pairs of a few queries that share a term other than the hub, from their scores without it."""
 
     def __init__(self, partial: np.ndarray, own: np.ndarray, hub: SortedWeights) -> None:
-        (height, self._width), self._copies = partial.shape, hub.copies
+        height, self._width = partial.shape
         self._places, starts = np.flatnonzero(partial > 0), np.arange(height + 1) * partial.shape[1]
         self.sizes = np.diff(np.searchsorted(self._places, starts))
-        self._columns = self._places - self.each(starts[:-1])
-        self.values = rounded(partial.take(self._places) + self.each(own) * hub.weights.take(self._columns))
-        self.entries = hub.copies.take(self._columns)
+        self.columns = self._places - self.each(starts[:-1])
+        self.values = rounded(partial.take(self._places) + self.each(own) * hub.weights.take(self.columns))
+        self.entries = hub.copies.take(self.columns)
         self._entries_before = _prefix_sums(self.entries)
 
     def each(self, by_query: np.ndarray) -> np.ndarray:
@@ -91,31 +100,25 @@ class _ScoredPairs:
         totals[has_any] = np.add.reduceat(by_pair, _prefix_sums(self.sizes)[:-1][has_any], dtype=np.int64)
         return totals
 
-    def among(self, rows: np.ndarray, start: np.ndarray | int, end: np.ndarray | int) -> np.ndarray:
-        """How many entries the queries ``rows`` were scored with, from index row ``start`` to before ``end``."""
-        first, last = (np.searchsorted(self._places, rows * self._width + column) for column in (start, end))
+    def among_first(self, rows: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        """How many entries the queries ``rows`` were scored with in the first ``depth`` index rows."""
+        first, last = (np.searchsorted(self._places, rows * self._width + column) for column in (0, depth))
         return self._entries_before[last] - self._entries_before[first]
 
-    def descending(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted keys, ``(row + 1) * SCALE - score``, of the ``chosen`` pairs, and the entries each stands for."""
-        bits, places = self._width.bit_length(), np.flatnonzero(chosen)
-        sizes = np.diff(np.searchsorted(places, _prefix_sums(self.sizes)))
-        keys = np.repeat(np.arange(1, len(sizes) + 1) * SCALE, sizes) - self.values.take(places)
-        packed = np.sort(keys << bits | self._columns.take(places))
-        return packed >> bits, self._copies[packed & ((1 << bits) - 1)]
-
 
 def _ranked_chunk(scored: _ScoredPairs, own: np.ndarray, hub: SortedWeights, ranks: Sequence[int]) -> Columns:
     rows, wanted = np.repeat(np.arange(len(own)), len(ranks)), np.tile(ranks, len(own))
 
     def counted(rows: np.ndarray, scores: np.ndarray | int) -> np.ndarray:
         depth = hub.depth(own[rows], scores)
-        return hub.entries_before[depth] - scored.among(rows, 0, depth)
+        return hub.entries_before[depth] - scored.among_first(rows, depth)
 
     is_positive = scored.values > 0
     positive = scored.total(scored.entries * is_positive) + counted(np.arange(len(own)), 1)
     # A query with fewer positive scores than its rank has the answer 0, and needs no sorting.
-    keys, entries = scored.descending(is_positive & scored.each(positive >= min(ranks)))
+    chosen = np.flatnonzero(is_positive & scored.each(positive >= min(ranks)))
+    pairs = (values.take(chosen) for values in (scored.each(np.arange(len(own))), scored.columns, scored.values))
+    keys, entries = _descending(*pairs, hub.copies)
     before, is_open = _prefix_sums(entries), positive[rows] >= wanted
     asking = rows[is_open]
     skipped = before[np.searchsorted(keys, asking * SCALE)]
@@ -146,15 +149,17 @@ def ranked_scores(queries: pa.Table, index: pa.Table, ranks: Sequence[int]) -> I
         yield found | {"query": first + found["query"]}
 
 
-def _histogram(scored: _ScoredPairs, brackets: np.ndarray) -> Iterator[Columns]:
+def _histogram(scores: np.ndarray, copies: np.ndarray, brackets: np.ndarray) -> Iterator[Columns]:
     _, low, high, step = brackets.T
-    not_below, above = scored.values >= scored.each(low), scored.values > scored.each(high)
-    below, bottom, top = (scored.values > 0) ^ not_below, np.ones_like(low), np.full_like(high, SCALE)
+    not_below, above = reaches(scores, low[:, None]), reaches(scores, high[:, None] + 1)
+    below, bottom, top = reaches(scores, 1) ^ not_below, np.ones_like(low), np.full_like(high, SCALE)
+    repeated = np.flatnonzero(copies > 1)
     for outside, lowest, highest in ((below, bottom, low - 1), (above, high + 1, top)):
-        counts = {"vectors": scored.total(outside), "entries": scored.total(scored.entries * outside)}
+        vectors = outside.sum(axis=1, dtype=np.int32).astype(np.int64)
+        counts = {"vectors": vectors, "entries": vectors + outside.take(repeated, axis=1) @ (copies[repeated] - 1)}
         yield {"query": np.arange(len(low)), "bucket": lowest, **counts, "lowest": lowest, "highest": highest}
 
-    keys, entries = scored.descending(not_below ^ above)
+    keys, entries = _descending(*pick(scores, not_below ^ above), copies)
     rows, values = keys // SCALE, SCALE - keys % SCALE
     buckets = values - (values - low[rows]) % step[rows]
     starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(buckets, prepend=0))
@@ -178,14 +183,18 @@ def score_histograms(queries: pa.Table, index: pa.Table, hubs: Mapping[str, int]
     term = hubs.get(queries["pool"][0].as_py())
     hub, factors = SortedWeights(index, _weights_of(index, term)), _weights_of(queries, term) * SCALE
     brackets = as_matrix(queries["brackets"]).reshape(queries.num_rows, -1, 4)
-    for first, partial in kernels.cosines(queries, hub.index, without=term):
-        own = factors[first : first + len(partial)]
-        scored = _ScoredPairs(partial, own, hub)
-        for slot in np.maximum(brackets[first : first + len(own)], [0, 1, 1, 1]).swapaxes(0, 1):
-            yield from (_labelled(found, first, slot) for found in _histogram(scored, slot))
-            found, start, end = hub.buckets(own, slot)
-            taken_back = {"vectors": np.zeros_like(start), "entries": -scored.among(found["query"], start, end)}
-            yield _labelled(found | taken_back, first, slot)
+    for first, scores in kernels.cosines(queries, hub.index, without=term):
+        own = factors[first : first + len(scores)]
+        slots = np.maximum(brackets[first : first + len(own)], [0, 1, 1, 1]).swapaxes(0, 1)
+        if own.any():
+            scored_before = _prefix_sums(((is_scored := scores > 0) * hub.copies).ravel())
+            scores += np.outer(own, hub.weights)
+            scores *= is_scored
+            for slot in slots:
+                found, *edges = hub.buckets(own, slot)
+                start, end = (scored_before[found["query"] * index.num_rows + edge] for edge in edges)
+                yield _labelled(found | {"vectors": np.zeros_like(start), "entries": start - end}, first, slot)
+        yield from (_labelled(found, first, slot) for slot in slots for found in _histogram(scores, hub.copies, slot))
 
 
 def hub_histograms(queries: pa.Table, index: pa.Table) -> Iterator[Columns]:
