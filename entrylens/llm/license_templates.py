@@ -8,6 +8,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_EARLIER_CREATIVE_COMMONS = ("2.0", "2.5", "3.0")
 _GNU = {
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
@@ -19,9 +20,11 @@ _GNU_WORDINGS = (
     "GNU {} Public License, version {}",
     "terms of the GNU {} Public License as published by the Free Software Foundation, "
     "either version {} of the License, or",
+    "GNU {} Public License v{}",
 )
+_TAGGED = ("Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "Unlicense", "CC0-1.0", *_GNU)
 
-# Short notices that name a licence, and the grants with which licence texts and file headers begin.
+# Short notices, headings and tags that name a licence, and the grants with which licence texts and file headers begin.
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ("Apache-2.0", "under the Apache License, Version 2.0"),
@@ -59,4 +62,19 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS),
     *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0") for code, name in _CREATIVE_COMMONS.items()),
     *((name, wording.format(*edition)) for name, edition in _GNU.items() for wording in _GNU_WORDINGS),
+    *(
+        (f"CC-{code}-{version}", f"{wording} {version}")
+        for code, name in _CREATIVE_COMMONS.items()
+        for wording in (f"CC {code}", f"Creative Commons {name.replace('NoDerivatives', 'NoDerivs')}")
+        for version in _EARLIER_CREATIVE_COMMONS
+    ),
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    *((name, f"SPDX-License-Identifier: {name}") for name in _TAGGED),
 )

@@ -22,7 +22,7 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 MAX_MISS = 1e-4
 
-# Retrieval uses shorter shingles, which the shortest notices have too. A text has them wherever it has longer ones.
+# Retrieval uses shorter shingles, which short notices have too. A text has them wherever it has longer ones.
 _RETRIEVAL_WORDS = 3
 _PIECE = 4
 _WINDOW = 2 * _PIECE - 1
@@ -40,11 +40,13 @@ def bands_needed(piece_shingles: int, min_containment: float, rows_per_band: int
     return ceil(log(max_miss) / log1p(-(similarity**rows_per_band)))
 
 
-def _with_shingle_hashes(texts: DataFrame, *keys: str) -> DataFrame:
-    words = ", ".join(f"words[i + {step}]" for step in range(_RETRIEVAL_WORDS))
-    starts = f"slice(words, {_RETRIEVAL_WORDS}, size(words))"
-    hashes = f"transform({starts}, (_, i) -> xxhash64({words})) AS hashes"
-    return texts.selectExpr(*keys, _WORDS).selectExpr(*keys, hashes)
+def _with_shingle_hashes(texts: DataFrame, key: str, names: Sequence[Sequence[str]]) -> DataFrame:
+    """The ``hashes`` of a text's retrieval shingles. One that begins with one of the two-word ``names`` ends there."""
+    is_name = " OR ".join(f"words[i] = {text_literal(a)} AND words[i + 1] = {text_literal(b)}" for a, b in names)
+    shingle = f"""CASE WHEN {is_name or "false"} THEN xxhash64(words[i], words[i + 1])
+        WHEN i + 2 < size(words) THEN xxhash64(words[i], words[i + 1], words[i + 2]) END"""
+    hashes = f"array_compact(transform(slice(words, 2, size(words)), (_, i) -> {shingle})) AS hashes"
+    return texts.selectExpr(key, _WORDS).selectExpr(key, hashes)
 
 
 def _band_keys(hashed: DataFrame, keys: Sequence[str], length: int, bands: int, rows_per_band: int) -> DataFrame:
@@ -75,15 +77,19 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
 
 def _candidates(texts: DataFrame, table: DataFrame, min_containment: float, rows: int, max_miss: float) -> DataFrame:
-    """Each ``text_hash`` and ``template`` that share a band."""
-    templates = _with_shingle_hashes(table, "template")
+    """Each ``text_hash`` that shares a band with some ``templates``, whose numbers are joined by commas."""
+    short = table.selectExpr(_WORDS).where(f"size(words) < {_RETRIEVAL_WORDS}")
+    names = short.selectExpr("collect_set(words)").first()[0]
+    if any(len(name) < 2 for name in names):
+        raise ValueError("Every template needs at least two words")
+    templates = _with_shingle_hashes(table, "template", names)
     fewest = templates.selectExpr(f"min(least(size(hashes), {_PIECE}))").first()[0]
-    if not fewest:
-        raise ValueError(f"Every template needs at least {_RETRIEVAL_WORDS} words")
     bands = max(bands_needed(size, min_containment, rows, max_miss) for size in range(fewest, _PIECE + 1))
     index = MeasuredTable.of(_band_keys(templates, ["template"], _PIECE, bands, rows).distinct())
-    windows = _band_keys(_with_shingle_hashes(texts, "text_hash"), ["text_hash"], _WINDOW, bands, rows)
-    return index.attach_to(windows, ["band_key"], ["text_hash"], "inner").select("text_hash", "template").distinct()
+    windows = _band_keys(_with_shingle_hashes(texts, "text_hash", names), ["text_hash"], _WINDOW, bands, rows)
+    collisions = index.attach_to(windows, ["band_key"], ["text_hash"], "inner").select("text_hash", "template")
+    numbers = "concat_ws(',', collect_list(string(template))) AS templates"
+    return collisions.distinct().groupBy("text_hash").agg(F.expr(numbers))
 
 
 def scan(
@@ -98,10 +104,11 @@ def scan(
 ) -> DataFrame:
     """One row per document id and licence that it declares: ``doc_id``, ``license`` and the best match's details.
 
-    ``templates`` are pairs of a licence and a wording. A document matches one if it has ``min_containment`` of its
-    distinct shingles; a template shorter than a shingle is one shingle. Words are runs of letters and digits, in
-    any case. The details are the ``template``'s place in the list, the ``containment``, and the places from 0 of
-    the ``first_word`` and ``last_word`` that match. Of equally good templates, the first is reported.
+    ``templates`` are pairs of a licence and a wording of two words or more. A document matches one if it has
+    ``min_containment`` of its distinct shingles; a template shorter than a shingle is one shingle. Words are runs of
+    letters and digits, in any case. The details are the ``template``'s place in the list, the ``containment``, and
+    the places from 0 of the ``first_word`` and ``last_word`` that match. Of equally good templates, the first is
+    reported.
 
     The number of bands is derived so that a matching passage is missed with a probability of at most ``max_miss``.
     More ``rows_per_band`` give fewer false candidates but need many more bands.
@@ -122,12 +129,21 @@ def scan(
         .selectExpr("*", f"least(size(words), {shingle_words}) AS width")
         .selectExpr("template", "license", "width", f"array_distinct({_shingles('width')}) AS wanted")
     )
+    # A text is cut into words once, and into shingles once per width, however many templates it is compared with.
+    by_width = wanted.groupBy("width").agg(F.expr("collect_list(template) AS equally_wide"))
+    widths = f"explode(sequence(2, {shingle_words})) AS width"
+    numbers = "array_intersect(CAST(split(templates, ',') AS array<int>), equally_wide) AS numbers"
     # The templates are part of the query's text, which bounds their broadcast.
     compared = (
         candidates.attach_to(texts, ["text_hash"], how="inner")
+        .selectExpr("doc_id", "templates", _WORDS)
+        .selectExpr("*", widths)
+        .join(F.broadcast(by_width), "width")
+        .selectExpr("doc_id", "words", "width", numbers)
+        .where("size(numbers) > 0")
+        .selectExpr("doc_id", "numbers", f"explode(array({_shingles('width')})) AS held")
+        .selectExpr("doc_id", "held", "explode(numbers) AS template")
         .join(F.broadcast(wanted), "template")
-        .selectExpr("doc_id", "license", "template", "width", "wanted", _WORDS)
-        .selectExpr("doc_id", "license", "template", "width", "wanted", f"explode(array({_shingles('width')})) AS held")
         .selectExpr("*", "array_intersect(held, wanted) AS shared")
         .selectExpr(
             *("doc_id", "license", "template"),

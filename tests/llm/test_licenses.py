@@ -18,7 +18,7 @@ def shingles(text, width):
 def brute_force(texts):
     best = {}
     for name, wording in TEMPLATES:
-        width = max(width for width in (3, 4, 5) if shingles(wording, width))
+        width = max(width for width in (2, 3, 4, 5) if shingles(wording, width))
         wanted = shingles(wording, width)
         for doc_id, text in enumerate(texts):
             if (containment := len(wanted & shingles(text, width)) / len(wanted)) >= 0.8:
@@ -43,6 +43,24 @@ def test_the_scan_equals_brute_force(spark, any_limits):
     assert any(containment < 1 for containment in found.values())
 
 
+def test_tags_headings_and_versions_name_their_own_licence_only(spark):
+    notices = {
+        "# SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "MIT License": "MIT",
+        "BSD 3-Clause License": "BSD-3-Clause",
+        "GNU General Public License v3.0": "GPL-3.0",
+        "GNU Affero General Public License v3": "AGPL-3.0",
+        "CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivs 2.5": "CC-BY-NC-ND-2.5",
+    }
+    layouts = ("{}", "{}\n\n" + prose(1, 20), prose(2, 21) + "\n{}")
+    texts = [layout.format(notice) for notice in notices for layout in layouts]
+    found = licenses.scan(numbered(spark, [*texts, "A license from MIT", "MIT", "CC BY-SA 9.0"]))
+    expected = enumerate(name for name in notices.values() for _ in layouts)
+    assert sorted((row.doc_id, row.license) for row in found.collect()) == list(expected)
+
+
 def test_a_match_is_located_and_reported_once(spark):
     text = "One, two: share it with anyone you like, three."
     docs = documents(spark, [(1, text), (1, text), (None, text)])
@@ -59,4 +77,4 @@ def test_bands_are_the_fewest_that_keep_the_miss_rate(shingle_count, similarity,
 
 def test_a_template_too_short_to_retrieve_is_refused(spark):
     with pytest.raises(ValueError):
-        licenses.scan(numbered(spark, ["text"]), [("Own", "two words")])
+        licenses.scan(numbered(spark, ["text"]), [("Own", "word")])
