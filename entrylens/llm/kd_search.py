@@ -3,7 +3,7 @@
 Rows are hashed into shards and queries into blocks, both of bounded size. A block first searches one shard. The
 k-th score found there is a floor for all other shards, whose trees then skip every box that can't reach it.
 
-Vectors too long for the trees' 64-bit arithmetic are scored against all others in decimals instead.
+Vectors too long for the trees' 64-bit arithmetic are scored in decimals instead, also one block against one shard.
 """
 
 from __future__ import annotations
@@ -151,16 +151,18 @@ def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return measured.where("id IS NOT NULL AND is_long IS NOT NULL")
 
 
-def _long_scores(queries: DataFrame, candidates: DataFrame, metric: str, skip_own: bool) -> DataFrame:
-    """The exact score of every pair with a long vector on either side, or null if it needs over 38 digits."""
-    others = candidates.selectExpr("id AS vec_id", "vector AS other", "is_long AS other_is_long")
-    of_long_queries = queries.where("is_long").crossJoin(others)
-    pairs = of_long_queries.unionByName(queries.where("NOT is_long").crossJoin(others.where("other_is_long")))
+def _long_scores(queries: DataFrame, rows: DataFrame, blocks: int, shards: int, metric: str) -> DataFrame:
+    """The exact score of each query with each row, or null if it needs over 38 digits."""
+    block, shard = (f"pmod(xxhash64(id, vector), {count})" for count in (blocks, shards))
+    every_block, every_shard = (f"explode(sequence(0L, {count - 1}))" for count in (blocks, shards))
+    asking = queries.selectExpr("id", "key", "vector", f"{block} AS block", f"{every_shard} AS shard")
+    held = rows.selectExpr("id AS vec_id", "vector AS other", f"{every_block} AS block", f"{shard} AS shard")
+    asking, held = (side.repartition(blocks * shards, "block", "shard") for side in (asking, held))
     x = "CAST(x AS decimal(20, 0))"
     part = f"try_multiply({x} - y, y - {x})" if metric == "euclidean" else f"try_multiply({x}, y)"
     parts = f"zip_with(vector, other, (x, y) -> {part})"
     score = f"aggregate({parts}, CAST(0 AS decimal(38, 0)), (total, part) -> try_add(total, part)) AS score"
-    return (pairs.where("id != vec_id") if skip_own else pairs).selectExpr("id AS query_id", "key", "vec_id", score)
+    return asking.join(held, ["block", "shard"]).selectExpr("id AS query_id", "key", "vec_id", score)
 
 
 def top_k(
@@ -188,13 +190,18 @@ def top_k(
     # No query can use more than k copies of a row, so many copies don't crowd a shard.
     copies = _usable(rows, id_column, vector_column).groupBy("id", "is_long", "vector").count()
     candidates = copies.selectExpr("id", "is_long", f"explode(array_repeat(vector, int(least(count, {k})))) AS vector")
-    measures = {"width": "max(size(vector))", "any_long": "max(is_long)"}
+    measures = {"width": "max(size(vector))", "long": "count_if(is_long)"}
     candidates, held = materialize_measured(candidates, **measures)
     distinct_queries = _usable(queries, id_column, vector_column).distinct()
     asking, asked = materialize_measured(distinct_queries, **measures)
 
     width = max(held["width"] or 1, asked["width"] or 1)
-    shards, blocks = (max(1, ceil(count * width / shard_values)) for count in (held["rows"], 4 * asked["rows"]))
+
+    def parts(query_count: int, row_count: int) -> list[int]:
+        """The numbers of blocks and of shards."""
+        return [max(1, ceil(count * width / shard_values)) for count in (4 * query_count, row_count)]
+
+    blocks, shards = parts(asked["rows"], held["rows"])
     padded = f"concat(vector, array_repeat(0L, {width} - size(vector))) AS vector"
     trees = materialize(
         candidates.where("NOT is_long")
@@ -223,9 +230,14 @@ def top_k(
     floored = unfloored.join(floors, ["id", "key"], "left").withColumn("floor", F.coalesce("kth", "floor"))
     elsewhere = search(floored, f"array_remove(sequence(0L, {shards - 1}), {home})", ceil(blocks / _BLOCKS_PER_TASK))
     found = at_home.unionByName(elsewhere)
-    if held["any_long"] or asked["any_long"]:
-        others = candidates.selectExpr("id", padded, "is_long")
-        found = found.unionByName(_long_scores(asking, others, metric, skip_own))
+    others = candidates.selectExpr("id", padded, "is_long")
+    for sides, counts in (
+        ((asking.where("is_long"), others), (asked["long"], held["rows"])),
+        ((asking.where("NOT is_long"), others.where("is_long")), (asked["rows"], held["long"])),
+    ):
+        if all(counts):
+            scores = _long_scores(*sides, *parts(*counts), metric)
+            found = found.unionByName(scores.where("query_id != vec_id") if skip_own else scores)
     # A distance too large to compute is the worst. Such an inner product may be the best, so it must not go unseen.
     order = f"score DESC NULLS {'LAST' if metric == 'euclidean' else 'FIRST'}, vec_id"
     best = top_per_group(found, ["query_id", "key"], order, k, "rank")

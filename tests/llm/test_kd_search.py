@@ -47,11 +47,15 @@ def test_odd_vectors(spark):
 
 
 @pytest.mark.parametrize("metric", kd_search.METRICS)
-def test_very_long_vectors_are_queries_and_candidates(spark, metric):
+@pytest.mark.parametrize("shard_values", [4, kd_search.SHARD_VALUES])
+def test_very_long_vectors_are_queries_and_candidates(spark, metric, shard_values, capsys):
     rows = list(enumerate([[1, 2], [3, -1], [-2, 5], [2**30 + 1, 7], [-3, -(2**30)], [2**30, 2**29]]))
-    found = kd_search.top_k(vectors(spark, rows), vectors(spark, rows), 3, metric)
+    found = kd_search.top_k(vectors(spark, rows), vectors(spark, rows), 3, metric, shard_values=shard_values)
     assert sorted(map(tuple, found.collect())) == list(brute_force(rows, rows, 3, metric))
     assert dict(found.dtypes)["score"] == "bigint"
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
 def test_only_an_overflow_among_the_best_is_an_error(spark):
