@@ -3,11 +3,14 @@
 A pair that shares only the *hub* term scores the product of its two weights there. With the index rows sorted by that
 weight, those that reach any score are a prefix, which a binary search finds and a prefix sum counts. Only the pairs
 that share another term are scored. They are then taken back out of the prefix.
+
+Most queries without the hub overlap with so few entries that their percentile is 0. They need only the number of those
+entries, which a union of bitmaps gives for 64 index rows at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,10 @@ import pyarrow.compute as pc
 from entrylens.operators.similarity import kernels
 from entrylens.operators.similarity.kernels import SCALE, Columns, as_matrix, flatten, pick, reaches, rounded
 
-_BRACKETS_AT_ONCE = 4000
+_QUERIES_AT_ONCE = 4000
+# Scores that differ only in these last bits form a band.
+_FINE_BITS = 22
+_BANDS = 2 ** (SCALE.bit_length() - _FINE_BITS) + 1
 
 
 def _weights_of(table: pa.Table, term: int | None) -> np.ndarray:
@@ -39,6 +45,42 @@ def _descending(
     return packed >> bits, copies[packed & ((1 << bits) - 1)]
 
 
+def _least_scores(queries: pa.Table, index: pa.Table) -> np.ndarray:
+    """Per query, a score that it reaches with every index row that shares a term with it."""
+    (rows, _, weights), lightest = flatten(queries), np.ones(queries.num_rows)
+    np.minimum.at(lightest, rows, np.abs(weights))
+    return np.floor(lightest * flatten(index)[2].min(initial=1) * SCALE)
+
+
+def _overlaps(queries: pa.Table, index: pa.Table) -> Columns:
+    """The ``vectors`` and ``entries`` that share a term with each query, and none that it weighs negatively.
+
+    A vector lists a term once, and those of negative weight last.
+    """
+    index = index.select(["copies", "terms", "weights"]).sort_by("copies")
+    (holders, held, _), (rows, terms, weights) = flatten(index), flatten(queries)
+    coded, copies = pc.dictionary_encode(held), index["copies"].to_numpy()
+    codes, unheld = coded.indices.to_numpy(), len(coded.dictionary)
+    # A query is two runs of terms, the positive and the negative. One that no row holds keeps each from being empty.
+    runs = np.searchsorted(2 * rows + (weights < 0), np.arange(2 * queries.num_rows))
+    asked = np.insert(pc.index_in(terms, coded.dictionary).fill_null(unheld).to_numpy().astype(np.intp), runs, unheld)
+    runs += np.arange(len(runs))
+
+    # The rows of a word stand for equally many entries.
+    bits = (np.arange(len(copies)) - np.searchsorted(copies, copies)) % 64
+    words, masks = np.flatnonzero(bits == 0), 1 << bits[holders].astype(np.uint64)
+    edges = np.searchsorted(holders, [*words, len(copies)])
+    bitmaps, (vectors, entries) = np.zeros(unheld + 1, np.uint64), np.zeros((2, queries.num_rows), np.int64)
+    for each, part in zip(copies[words], map(slice, edges, edges[1:])):
+        np.add.at(bitmaps, codes[part], masks[part])
+        unions = np.bitwise_or.reduceat(bitmaps.take(asked), runs)
+        shared = np.bitwise_count(unions[::2] & ~unions[1::2])
+        vectors += shared
+        entries += shared * each
+        bitmaps[codes[part]] = 0
+    return {"vectors": vectors, "entries": entries}
+
+
 class SortedWeights:
     """Index rows by falling weight of the hub."""
 
@@ -94,12 +136,6 @@ class _ScoredPairs:
         """Every pair's copy of its query's value."""
         return np.repeat(by_query, self.sizes)
 
-    def total(self, by_pair: np.ndarray) -> np.ndarray:
-        """Every query's sum over its pairs."""
-        totals, has_any = np.zeros_like(self.sizes), self.sizes > 0
-        totals[has_any] = np.add.reduceat(by_pair, _prefix_sums(self.sizes)[:-1][has_any], dtype=np.int64)
-        return totals
-
     def among_first(self, rows: np.ndarray, depth: np.ndarray) -> np.ndarray:
         """How many entries the queries ``rows`` were scored with in the first ``depth`` index rows."""
         first, last = (np.searchsorted(self._places, rows * self._width + column) for column in (0, depth))
@@ -107,46 +143,72 @@ class _ScoredPairs:
 
 
 def _ranked_chunk(scored: _ScoredPairs, own: np.ndarray, hub: SortedWeights, ranks: Sequence[int]) -> Columns:
-    rows, wanted = np.repeat(np.arange(len(own)), len(ranks)), np.tile(ranks, len(own))
+    queries = np.arange(len(own))
+    rows, wanted = np.repeat(queries, len(ranks)), np.tile(ranks, len(own))
 
-    def counted(rows: np.ndarray, scores: np.ndarray | int) -> np.ndarray:
+    def counted(scores: np.ndarray | int) -> np.ndarray:
         depth = hub.depth(own[rows], scores)
         return hub.entries_before[depth] - scored.among_first(rows, depth)
 
-    is_positive = scored.values > 0
-    positive = scored.total(scored.entries * is_positive) + counted(np.arange(len(own)), 1)
-    # A query with fewer positive scores than its rank has the answer 0, and needs no sorting.
-    chosen = np.flatnonzero(is_positive & scored.each(positive >= min(ranks)))
-    pairs = (values.take(chosen) for values in (scored.each(np.arange(len(own))), scored.columns, scored.values))
-    keys, entries = _descending(*pairs, hub.copies)
-    before, is_open = _prefix_sums(entries), positive[rows] >= wanted
-    asking = rows[is_open]
-    skipped = before[np.searchsorted(keys, asking * SCALE)]
-
-    def reaching(scores: np.ndarray) -> np.ndarray:
-        last = np.searchsorted(keys, (asking + 1) * SCALE - np.minimum(scores, SCALE + 1), "right")
-        return before[last] - skipped + counted(asking, scores)
-
-    found = np.zeros(len(asking), np.int64)
-    for bit in reversed(range(SCALE.bit_length() if len(asking) else 0)):
-        found += (reaching(found + 2**bit) >= wanted[is_open]) * 2**bit
-    billionths, survivors = np.zeros_like(rows), positive[rows]
-    billionths[is_open], survivors[is_open] = found, reaching(found + 1)
-    counts = {"positive_count": positive[rows], "survivor_count": survivors}
-    return {"query": rows, "rank": wanted, "billionths": billionths, **counts}
+    def raised(found: np.ndarray, bits: range, reaching: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        for bit in reversed(bits):
+            tried = found + 2**bit
+            found = np.where(reaching(tried) + counted(tried) >= wanted, tried, found)
+        return found
+
+    bands = scored.each(queries * _BANDS) + (scored.values >> _FINE_BITS)
+    by_band = np.bincount(bands, scored.entries * (scored.values > 0), len(own) * _BANDS).astype(np.int64)
+    from_band = by_band.reshape(-1, _BANDS)[:, ::-1].cumsum(axis=1)[:, ::-1]
+    coarse_bits = range(_FINE_BITS, SCALE.bit_length())
+    floors = raised(np.zeros_like(rows), coarse_bits, lambda scores: from_band[rows, scores >> _FINE_BITS])
+
+    # Only the bands that hold a wanted score are sorted.
+    is_wanted = np.zeros(len(by_band), bool)
+    is_wanted[rows * _BANDS + (floors >> _FINE_BITS)] = True
+    chosen = np.flatnonzero(is_wanted.take(bands))
+    chosen = chosen[scored.values[chosen] > 0]
+    keys, entries = _descending(bands[chosen] // _BANDS, scored.columns[chosen], scored.values[chosen], hub.copies)
+    before = _prefix_sums(entries)
+
+    def listed(scores: np.ndarray) -> np.ndarray:
+        return before[np.searchsorted(keys, (rows + 1) * SCALE - np.minimum(scores, SCALE + 1), "right")]
+
+    offsets = from_band[rows, (floors >> _FINE_BITS) + 1] - listed(floors + 2**_FINE_BITS)
+    found = raised(floors, range(_FINE_BITS), lambda scores: offsets + listed(scores))
+    positive, survivors = from_band[rows, 0] + counted(1), offsets + listed(found + 1) + counted(found + 1)
+    return {"query": rows, "rank": wanted, "billionths": found, "positive_count": positive, "survivor_count": survivors}
+
+
+def _selected_scores(queries: pa.Table, index: pa.Table, ranks: Sequence[int]) -> Iterator[Columns]:
+    term = next((mode["mode"] for mode in pc.mode(pc.list_flatten(index["terms"])).to_pylist()), None)
+    hub, factors = SortedWeights(index, _weights_of(index, term)), _weights_of(queries, term) * SCALE
+    for first, scores in kernels.cosines(queries, hub.index, without=term):
+        for start in range(0, len(scores), _QUERIES_AT_ONCE):
+            partial = scores[start : start + _QUERIES_AT_ONCE]
+            own = factors[first + start :][: len(partial)]
+            found = _ranked_chunk(_ScoredPairs(partial, own, hub), own, hub, ranks)
+            yield found | {"query": first + start + found["query"]}
+
+
+def _only_for(chosen: np.ndarray, kernel: Callable, queries: pa.Table, *arguments: object) -> Iterator[Columns]:
+    """Run ``kernel`` for the ``chosen`` queries, if there are any, and give the results their row numbers among all."""
+    rows = np.flatnonzero(chosen)
+    if len(rows):
+        yield from (found | {"query": rows[found["query"]]} for found in kernel(queries.take(rows), *arguments))
 
 
 def ranked_scores(queries: pa.Table, index: pa.Table, ranks: Sequence[int]) -> Iterator[Columns]:
     """Each query's ``rank``-th highest score, or 0, with the numbers of entries above it and above 0.
 
     The hub is the index's commonest term. The score is found bit by bit, by counting the entries that reach it.
+    A query that overlaps with fewer entries than any of the ranks isn't scored at all.
     """
-    term = next((mode["mode"] for mode in pc.mode(pc.list_flatten(index["terms"])).to_pylist()), None)
-    hub, factors = SortedWeights(index, _weights_of(index, term)), _weights_of(queries, term) * SCALE
-    for first, partial in kernels.cosines(queries, hub.index, without=term):
-        own = factors[first : first + len(partial)]
-        found = _ranked_chunk(_ScoredPairs(partial, own, hub), own, hub, ranks)
-        yield found | {"query": first + found["query"]}
+    overlaps = _overlaps(queries, index)["entries"]
+    is_zero = (overlaps < min(ranks)) & (_least_scores(queries, index) > 0)
+    rows, wanted = np.repeat(np.flatnonzero(is_zero), len(ranks)), np.tile(ranks, is_zero.sum())
+    counts = {"positive_count": overlaps[rows], "survivor_count": overlaps[rows]}
+    yield {"query": rows, "rank": wanted, "billionths": np.zeros_like(rows), **counts}
+    yield from _only_for(~is_zero, _selected_scores, queries, index, ranks)
 
 
 def _histogram(scores: np.ndarray, copies: np.ndarray, brackets: np.ndarray) -> Iterator[Columns]:
@@ -174,15 +236,20 @@ def _labelled(found: Columns, first: int, brackets: np.ndarray) -> Columns:
     return {name: values[is_used] for name, values in found.items()}
 
 
-def score_histograms(queries: pa.Table, index: pa.Table, hubs: Mapping[str, int]) -> Iterator[Columns]:
-    """For each of a query's ``brackets`` of rank, low, high and step: its scores in buckets, with their extremes.
+def _brackets(queries: pa.Table) -> np.ndarray:
+    return as_matrix(queries["brackets"]).reshape(queries.num_rows, -1, 4)
 
-    Positive scores outside a bracket are only counted, in one bucket on either side. Rank 0 is an unused bracket.
-    A pair is also subtracted from the bucket that ``hub_histograms`` counts it in.
-    """
-    term = hubs.get(queries["pool"][0].as_py())
+
+def _counted_above(queries: pa.Table, index: pa.Table) -> Iterator[Columns]:
+    counts = {"query": np.arange(queries.num_rows), **_overlaps(queries, index)}
+    for slot in _brackets(queries).swapaxes(0, 1):
+        above = slot[:, 2] + 1
+        yield _labelled(counts | {"bucket": above, "lowest": above, "highest": np.full_like(above, SCALE)}, 0, slot)
+
+
+def _scored_histograms(queries: pa.Table, index: pa.Table, term: int | None) -> Iterator[Columns]:
     hub, factors = SortedWeights(index, _weights_of(index, term)), _weights_of(queries, term) * SCALE
-    brackets = as_matrix(queries["brackets"]).reshape(queries.num_rows, -1, 4)
+    brackets = _brackets(queries)
     for first, scores in kernels.cosines(queries, hub.index, without=term):
         own = factors[first : first + len(scores)]
         slots = np.maximum(brackets[first : first + len(own)], [0, 1, 1, 1]).swapaxes(0, 1)
@@ -197,12 +264,26 @@ def score_histograms(queries: pa.Table, index: pa.Table, hubs: Mapping[str, int]
         yield from (_labelled(found, first, slot) for slot in slots for found in _histogram(scores, hub.copies, slot))
 
 
+def score_histograms(queries: pa.Table, index: pa.Table, hubs: Mapping[str, int]) -> Iterator[Columns]:
+    """For each of a query's ``brackets`` of rank, low, high and step: its scores in buckets, with their extremes.
+
+    Positive scores outside a bracket are only counted, in one bucket on either side. Rank 0 is an unused bracket.
+    A pair is also subtracted from the bucket that ``hub_histograms`` counts it in. A query without the hub isn't
+    scored if any shared term lifts a pair above all its brackets.
+    """
+    term = hubs.get(queries["pool"][0].as_py())
+    highest = _brackets(queries)[:, :, 2].max(axis=1)
+    is_above = (_least_scores(queries, index) > highest) & (_weights_of(queries, term) == 0)
+    yield from _only_for(is_above, _counted_above, queries, index)
+    yield from _only_for(~is_above, _scored_histograms, queries, index, term)
+
+
 def hub_histograms(queries: pa.Table, index: pa.Table) -> Iterator[Columns]:
     """As ``score_histograms`` with one bracket per query, for the products of the two sides' ``hub_weight``."""
     hub, factors = SortedWeights(index, index["hub_weight"].to_numpy()), queries["hub_weight"].to_numpy() * SCALE
     brackets = as_matrix(queries["brackets"])
-    for first in range(0, len(factors), _BRACKETS_AT_ONCE):
-        part = slice(first, first + _BRACKETS_AT_ONCE)
+    for first in range(0, len(factors), _QUERIES_AT_ONCE):
+        part = slice(first, first + _QUERIES_AT_ONCE)
         found, start, end = hub.buckets(factors[part], brackets[part])
         counts = {"vectors": end - start, "entries": hub.entries_before[end] - hub.entries_before[start]}
         yield _labelled(found | counts, first, brackets[part])

@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -100,16 +101,60 @@ def test_counted_and_scored_pairs_add_up_to_the_histogram(seed, size, step):
     assert found == expected
 
 
-def test_a_pair_that_shares_only_the_hub_is_counted_but_not_scored():
-    (table, scores), scored, cosines = random_vectors(0, 300), [], kernels.cosines
+@pytest.fixture
+def scored(monkeypatch):
+    """The number of positive scores in each chunk that is computed."""
+    sizes, cosines = [], kernels.cosines
 
     def recording(*sides, **options):
         for first, chunk in cosines(*sides, **options):
-            scored.append(np.count_nonzero(chunk))
+            sizes.append(np.count_nonzero(chunk))
             yield first, chunk
 
-    with patch.object(kernels, "cosines", recording):
-        found = results(counting.ranked_scores(table, table, [150]), "query", "positive_count")
+    monkeypatch.setattr(kernels, "cosines", recording)
+    return sizes
+
+
+def test_a_query_that_overlaps_with_too_few_entries_is_not_scored(scored):
+    table, scores = random_vectors(0, 700)
+    expected = [(i, 0, count, count) for i, count in enumerate((scores > 0) @ table["copies"].to_numpy())]
+    found = counting.ranked_scores(table, table, [3000])
+    assert results(found, "query", "billionths", "positive_count", "survivor_count") == expected
+    assert not scored
+
+
+def test_pairs_above_every_bracket_are_counted_unscored_unless_vetoed(scored):
+    index, scores = random_vectors(0, 700)
+    vetoes = np.array([11 in terms for terms in index["terms"].to_pylist()])
+    weights = [[*row[:-1], -2.0] if veto else row for row, veto in zip(index["weights"].to_pylist(), vetoes)]
+    brackets = [[5, 1, 1, 1, 0, 0, 0, 0]] * 700
+    queries = pa.table({"terms": index["terms"], "weights": weights, "brackets": brackets, "pool": ["tags"] * 700})
+    met, copies = (scores > 0) & ~np.outer(vetoes, vetoes), index["copies"].to_numpy()
+    expected = [(i, 5, 2, row.sum(), row @ copies) for i, row in enumerate(met) if row.any()]
+    found = counting.score_histograms(queries, index, {})
+    assert results(found, "query", "rank", "bucket", "vectors", "entries") == expected
+    assert vetoes.any() and not scored
+
+
+def test_a_shared_term_too_light_to_score_is_no_overlap():
+    terms, weights = [[0, 1], [0, 2], [1]], [[1e-6, 1.0], [1e-6, 1.0], [1.0]]
+    table = pa.table({"terms": terms, "weights": weights, "copies": [1, 10, 100]})
+    found = counting.ranked_scores(table, table, [200])
+    assert results(found, "query", "positive_count") == [(0, 101), (1, 10), (2, 101)]
+
+
+def test_many_queries_select_several_ranks_from_a_small_index():
+    (table, scores), ranks = random_vectors(0, 300), [1, 2, 7, 15]
+    per_entry = -np.sort(-np.repeat(scores[:, :15], table["copies"].to_numpy()[:15], axis=1))
+    expected = [(i, at, row[at - 1], (row > row[at - 1]).sum()) for i, row in enumerate(per_entry) for at in ranks]
+    with patch.object(counting, "_QUERIES_AT_ONCE", 7):
+        found = counting.ranked_scores(table, table[:15], ranks)
+        assert results(found, "query", "rank", "billionths", "survivor_count") == expected
+
+
+def test_a_pair_that_shares_only_the_hub_is_counted_but_not_scored(scored):
+    table, scores = random_vectors(0, 300)
+    found = results(counting.ranked_scores(table, table, [1, 150]), "query", "positive_count")[::2]
     others = [set(terms) - {0} for terms in table["terms"].to_pylist()]
     assert sum(scored) == sum(bool(one & other) for one in others for other in others) < (scores > 0).sum() / 3
     assert found == list(enumerate((scores > 0) @ table["copies"].to_numpy()))
