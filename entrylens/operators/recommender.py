@@ -120,7 +120,8 @@ def lists_among_all(duds: DataFrame, corpus: Corpus) -> DataFrame:
     index = Vectors.of(weigh(search.representatives(texts, LIST_LENGTH)))
     asking = texts.join(duds, "internal_id", "left_semi")
     best = search.match_against(asking, weigh, index, LIST_LENGTH, corpus.entry_count)
-    filled = padded(best.withColumnRenamed("pool", "facet"), _members(corpus, [TRANSCRIPT]))
+    ranked = best.selectExpr("pool AS facet", "internal_id", f"{search.plain_matches()} AS matches")
+    filled = padded(ranked, _members(corpus, [TRANSCRIPT]))
     return duds.select(*KEY).join(filled.drop("facet"), "internal_id")
 
 
