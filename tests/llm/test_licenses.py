@@ -75,6 +75,16 @@ def test_bands_are_the_fewest_that_keep_the_miss_rate(shingle_count, similarity,
     assert (1 - similarity**rows) ** bands <= 1e-4 < (1 - similarity**rows) ** (bands - 1)
 
 
+@pytest.mark.parametrize("piece, similarity", [("c d e", 1 / 7), ("b c d e f g", 4 / 7), ("x y z", 0)])
+@pytest.mark.parametrize("rows", [1, 2])
+def test_bands_collide_as_often_as_the_miss_rate_assumes(spark, piece, similarity, rows):
+    def keys(text, length):
+        hashed = licenses._with_shingle_hashes(numbered(spark, [text]), "doc_id", [])
+        return {row.band_key for row in licenses._band_keys(hashed, ["doc_id"], length, 10_000, rows).collect()}
+
+    assert len(keys(piece, 4) & keys("a b c d e f g h i", 7)) / 10_000 == pytest.approx(similarity**rows, abs=0.015)
+
+
 def test_a_template_too_short_to_retrieve_is_refused(spark):
     with pytest.raises(ValueError):
         licenses.scan(numbered(spark, ["text"]), [("Own", "word")])
