@@ -182,6 +182,22 @@ def repair(turns: DataFrame, segment_turns: int = SEGMENT_TURNS, fan_out: int =
     return with_computed(named, expressions(*inputs), _repair_segment, _COLUMNS).drop("messages", "states")
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """A ``repair`` as rows of ``conv_id``, ``turn``, ``role`` and ``text`` again, ready for a chat template.
+
+    Each conversation's turns are numbered from 0 without gaps, by a range sort that gathers none of them in one task.
+    ``original_turn`` is the number that a row had before, and null for an inserted one. A conversation that lost all
+    its turns has no rows.
+    """
+    rows = repaired.selectExpr("struct(conv_id) AS conversation", "segment", "posexplode(turns) AS (place, said)")
+    keyed = materialize(rows.selectExpr("struct(conversation, segment, place) AS key", "conversation", "said"))
+    numbered = materialize(number_rows(keyed, "key", "number").drop("key"))
+    starts = numbered.groupBy("conversation").agg(F.min("number").alias("start"))
+    return lookup(numbered, starts, ["conversation"], ["number"]).selectExpr(
+        "conversation.conv_id", "number - start AS turn", "said.role", "said.text", "said.turn AS original_turn"
+    )
+
+
 def _summary(segments: Iterator[tuple]) -> tuple:
     totals, audits, digest, separator = [0] * len(COUNTS), [], hashlib.sha256(), ""
     for _, *counts, audit, turns in segments:

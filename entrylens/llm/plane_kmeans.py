@@ -82,6 +82,16 @@ def _packed_rows(batches: Iterator[pa.RecordBatch], scale: float, dimensions: in
             yield pa.record_batch({"vec_id": ids.filter(needed == planes), "planes": lists})
 
 
+def _id_field(rows: DataFrame) -> str:
+    return f"vec_id {rows.schema['vec_id'].dataType.simpleString()}"
+
+
+def _planes(vectors: DataFrame, scale: float, dimensions: int, id_column: str, vector_column: str) -> DataFrame:
+    given = vectors.select(column(id_column).alias("vec_id"), column(vector_column).alias("vector"))
+    packing = partial(_packed_rows, scale=scale, dimensions=dimensions)
+    return given.where(F.size("vector") == dimensions).mapInArrow(packing, f"{_id_field(given)}, planes array<long>")
+
+
 def _assigned(batches: Iterator[pa.RecordBatch], centroids: list[list[int]]) -> Iterator[tuple]:
     """For a few vectors at a time: their ids, their planes, their nearest centroids and the squared distances."""
     if not centroids:
@@ -155,6 +165,11 @@ def _assignments(batches: Iterator[pa.RecordBatch], centroids: list[list[int]])
         yield pa.record_batch({"vec_id": ids, "cluster": clusters.astype(np.int32), "distance": distances})
 
 
+def _nearest(packed: DataFrame, centroids: list[list[int]]) -> DataFrame:
+    columns = f"{_id_field(packed)}, cluster int, distance long"
+    return packed.mapInArrow(partial(_assignments, centroids=centroids), columns)
+
+
 @dataclass(frozen=True)
 class Clustering:
     """The final ``centroids`` by number, and stored ``assignments``: ``vec_id``, ``cluster``, squared ``distance``."""
@@ -191,16 +206,27 @@ def cluster(
     """
     if k < 1 or rounds < 0 or dimensions < 1:
         raise ValueError(f"Need k and dimensions from 1 and rounds from 0, not {k}, {dimensions} and {rounds}")
-    given = vectors.select(column(id_column).alias("vec_id"), column(vector_column).alias("vector"))
-    id_field = f"vec_id {given.schema['vec_id'].dataType.simpleString()}"
-    packing = partial(_packed_rows, scale=scale, dimensions=dimensions)
-    planes = given.where(F.size("vector") == dimensions).mapInArrow(packing, f"{id_field}, planes array<long>")
-    with scratch_table(planes) as packed:
+    with scratch_table(_planes(vectors, scale, dimensions, id_column, vector_column)) as packed:
         centroids = _first_centroids(packed, k, seed, dimensions)
         for _ in range(rounds):
             before, centroids = centroids, _moved(packed, centroids)
             if centroids == before:
                 break
-        assign = partial(_assignments, centroids=centroids)
-        assignments = packed.mapInArrow(assign, f"{id_field}, cluster int, distance long")
-        return Clustering(centroids, materialize_columns(assignments))
+        return Clustering(centroids, materialize_columns(_nearest(packed, centroids)))
+
+
+def assign(
+    vectors: DataFrame,
+    centroids: list[list[int]],
+    scale: float = 64,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> DataFrame:
+    """Give further vectors to the ``centroids`` of a clustering with the same ``scale``, in one scan with no shuffle.
+
+    The columns are those of ``Clustering.assignments``. Unusable vectors, ties and repeated rows are treated as in
+    ``cluster``, and the centroids' length is the ``dimensions``.
+    """
+    if len(set(map(len, centroids))) != 1 or not centroids[0]:
+        raise ValueError("Need at least one centroid, and the same positive number of components in all")
+    return _nearest(_planes(vectors, scale, len(centroids[0]), id_column, vector_column), centroids)

@@ -123,6 +123,25 @@ def test_segments_change_nothing(spark, request, segment_turns, fan_out, limits)
     assert repaired.selectExpr("max(length(replace(audit, 'I', '')))").first()[0] == segment_turns
 
 
+def test_repaired_turns_are_numbered_without_gaps(spark, any_limits):
+    dice = random.Random(1)
+    lengths = {None: 9, 1: 120, **dict.fromkeys(range(2, 20), 6)}
+    conversations = {conv_id: random_conversation(dice, length) for conv_id, length in lengths.items()}
+    conversations[20] = [(0, "user", " ")]
+    rows = [(conv_id, *row) for conv_id, own in conversations.items() for row in own]
+    found = conversation_repair.repaired_turns(conversation_repair.repair(turns(spark, rows))).orderBy("turn").collect()
+    for conv_id, given in conversations.items():
+        own = [row for row in found if row.conv_id == conv_id]
+        lines = "\n".join(f"{row.role}:{row.text}" for row in own)
+        assert [row.turn for row in own] == list(range(len(own)))
+        assert sha256(lines.encode()).hexdigest() == plain_summary(given)[-1]
+        assert {(row.original_turn, row.text) for row in own} <= {(None, ""), *(row[::2] for row in given)}
+
+
+def test_no_conversations_give_no_repaired_turns(spark):
+    assert conversation_repair.repaired_turns(conversation_repair.repair(turns(spark, []))).isEmpty()
+
+
 def test_the_alignment_travels_with_its_task():
     message = {"turn": 0, "role": "user", "text": "Hi!", "is_known_repeat": False}
     assert_runs_without_the_package(partial(conversation_repair._repair_segment, [message], 0, "^$"))

@@ -63,3 +63,15 @@ def test_a_negative_mean_is_rounded_down(spark):
 def test_huge_components_stay_exact(spark, k):
     rows = list(enumerate([[1e30, -3.0], [-2e25, 1e7], [2e7, 0.5], [2e7, 1.5], [0.1, 0.2], [0.3, -4e16]]))
     assert_equals_plain(spark, rows, k=k, rounds=1, dimensions=2)
+
+
+def test_further_vectors_go_to_given_centroids(spark):
+    rows = [(1, [0.0, 0.0]), (2, [1.0, -0.5]), (2, [1.0, -0.5]), (None, [-2.0, 0.0]), (3, None), (4, [nan, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "9 AS cluster")
+    centroids = [[-64, 0], [64, 0]]
+    found = sorted(map(tuple, plane_kmeans.assign(vectors, centroids).collect()), key=str)
+    assert found == [(1, 0, 64**2), (2, 1, 32**2), (2, 1, 32**2), (None, 0, 64**2)]
+    assert plane_kmeans.assign(vectors.limit(0), centroids).isEmpty()
+    for unusable in ([], [[]], [[1, 2], [3]]):
+        with pytest.raises(ValueError):
+            plane_kmeans.assign(vectors, unusable)
