@@ -7,9 +7,11 @@ A *dud* has no survivor, not even itself. Lists have ``facet``, ``internal_id``
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,14 +173,23 @@ def find_duds(corpus: Corpus, options: Options = DEFAULTS, index: Vectors | None
 
 
 def near_best_lists(corpus: Corpus, recall: float, options: Options = DEFAULTS) -> DataFrame:
-    """Near-best ``matches`` without a cut. Their ``basis`` is ``text`` among fellow duds, else ``tags``."""
+    """Near-best ``matches`` without a cut. Their ``basis`` is ``text`` among fellow duds, else ``tags``.
+
+    A search waits for a small audit after each of its steps, so the two run side by side to keep the executors busy.
+    """
     k, weigh, find = options.k, corpus.vocabulary.vectors, partial(descent.near_best_matches, recall=recall)
     tags = corpus.pools(*options.facets)
     index = Vectors.of(weigh(search.representatives(tags, k)))
     duds = materialize(find_duds(corpus, options, index).select(*search.QUERY))
     others = tags.join(duds, list(search.QUERY), "left_anti")
-    by_tags = search.spread_matches(others, find(index.where("copy_rank = 1"), index, k), corpus.entry_count)
-    transcripts = dud_transcripts(duds.withColumnRenamed("pool", "facet"), corpus)
-    by_text = search.match_within(transcripts, weigh, k, corpus.entry_count, find)
-    lists = by_tags.selectExpr("*", "'tags' AS basis").union(by_text.selectExpr("*", "'text'"))
+
+    @inheritable_thread_target(tags.sparkSession)
+    def match_duds() -> DataFrame:
+        transcripts = dud_transcripts(duds.withColumnRenamed("pool", "facet"), corpus)
+        return search.match_within(transcripts, weigh, k, corpus.entry_count, find)
+
+    with ThreadPoolExecutor(1) as thread:
+        by_text = thread.submit(match_duds)
+        by_tags = search.spread_matches(others, find(index.where("copy_rank = 1"), index, k), corpus.entry_count)
+    lists = by_tags.selectExpr("*", "'tags' AS basis").union(by_text.result().selectExpr("*", "'text'"))
     return lists.withColumnRenamed("pool", "facet")

@@ -7,7 +7,7 @@ from math import ceil, floor
 import pytest
 
 from entrylens import settings
-from entrylens.operators.similarity import descent, percentiles, search
+from entrylens.operators.similarity import audits, descent, percentiles, search
 from entrylens.operators.similarity.descent import near_best_matches
 from entrylens.operators.similarity.tiles import Vectors
 from entrylens.plans import cuts, emotions, matches, recommendations, terms
@@ -48,6 +48,9 @@ def assert_near_best(rows, candidates):
     best = sum(sum(sorted(scores.values())[-3:]) for scores in true_scores.values())
     assert sum(row.score or 0 for row in rows) >= 0.9 * best
     assert sum(ranks[0].neighbor_id is not None for ranks in lists.values()) >= 0.95 * len(true_scores)
+    wanted = {entry: sorted(scores.values())[-3:] for entry, scores in true_scores.items()}
+    recalled = sum(row.score >= wanted[row.internal_id][0] for row in rows if row.neighbor_id is not None)
+    assert recalled >= 0.9 * sum(map(len, wanted.values()))
 
 
 def test_text_neighbors(spark, archive, partial_search):
@@ -58,6 +61,14 @@ def test_text_neighbors(spark, archive, partial_search):
     assert_near_best(rows, sql_rows(archive, query(WEIGHTS, others)))
 
 
+@pytest.mark.parametrize(
+    "hits, misses, variance, suffices", [(91, 9, 0, True), (91, 9, 90, False), (97, 3, 90, True), (1, 0, 90, True)]
+)
+def test_a_sample_must_exceed_a_goal_by_its_own_error(spark, hits, misses, variance, suffices):
+    sample = spark.range(hits + misses).selectExpr("id", "10D AS stands_for", f"{variance}D AS variance")
+    assert (sample.selectExpr(audits._shortfall(f"int(id < {hits}) - 0.9")).first()[0] == 0) == suffices
+
+
 def test_a_search_widens_beyond_one_tile(spark, odd_archive, configure):
     configure(settings.CELL_ROWS.key, 1)
     configure(settings.TILE_WEIGHTS.key, 20)
