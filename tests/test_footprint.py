@@ -5,13 +5,14 @@ from datetime import datetime
 import pytest
 
 from entrylens import settings
-from entrylens.plans import matches
+from entrylens.plans import matches, recommendations
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
 from tests.statements import STATEMENTS
 
 TRANSCRIPT_SEARCHES = [
     matches.closest_text,
+    recommendations.fallback_from_all_entries,
 ]
 
 
