@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from entrylens import settings
+from entrylens.operators.similarity import points, tiles
 from entrylens.plans import matches, recommendations
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
@@ -51,3 +52,27 @@ def transcript_copies(spark, monkeypatch):
 def test_a_large_search_does_not_copy_transcripts(spark, wordy_archive, transcript_copies, job):
     assert_same_table(job(spark, wordy_archive), run_sql(wordy_archive, STATEMENTS[job]))
     assert max(transcript_copies) == 1
+
+
+def scattered_points(spark, seed="id"):
+    point = f"transform(sequence(1, 8), axis -> hash({seed}, axis) / 2e9 + hash(id, -axis) / 2e15) AS point"
+    return spark.range(96).selectExpr("id AS internal_id", point)
+
+
+def test_points_are_not_copied_to_hash_tables_that_spare_few_pairs(spark, configure, monkeypatch):
+    expected = points.nearest_others(scattered_points(spark), 3).toArrow()
+    configure(settings.UNROUTED_ROWS.key, 20)
+    configure(settings.TILE_WEIGHTS.key, 300)
+    monkeypatch.setattr(tiles, "scan_cells", lambda *_: pytest.fail("The points were copied"))
+    assert_same_table(points.nearest_others(scattered_points(spark), 3, points.likely_nearest), expected)
+
+
+def test_the_hash_tables_of_a_large_index_take_turns(spark, configure, monkeypatch):
+    in_fours, copies, scan = scattered_points(spark, "id DIV 4"), [], tiles.scan_cells
+    expected = points.nearest_others(in_fours, 3).toArrow()
+    for limit, value in ((settings.UNROUTED_ROWS, 20), (settings.ROUTED_PERCENT, 2000), (settings.TILE_WEIGHTS, 800)):
+        configure(limit.key, value)
+    monkeypatch.setattr(points, "_SIDES_PER_TURN", 8)
+    monkeypatch.setattr(tiles, "scan_cells", lambda *sides: copies.append(sides[1].frame.count()) or scan(*sides))
+    assert_same_table(points.nearest_others(in_fours, 3, points.likely_nearest), expected)
+    assert max(copies) == 4 * 96
