@@ -6,7 +6,7 @@ import pytest
 
 from entrylens import settings
 from entrylens.operators.similarity import points, tiles
-from entrylens.plans import matches, recommendations
+from entrylens.plans import matches, recommendations, updates
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
 from tests.statements import STATEMENTS
@@ -14,6 +14,7 @@ from tests.statements import STATEMENTS
 TRANSCRIPT_SEARCHES = [
     matches.closest_text,
     recommendations.fallback_from_all_entries,
+    updates.publish_neighbor_changes,
 ]
 
 
