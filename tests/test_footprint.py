@@ -6,7 +6,7 @@ import pytest
 
 from entrylens import settings
 from entrylens.operators.similarity import points, tiles
-from entrylens.plans import matches, recommendations, updates
+from entrylens.plans import matches, recommendations, updates, viewer
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
 from tests.statements import STATEMENTS
@@ -15,6 +15,7 @@ TRANSCRIPT_SEARCHES = [
     matches.closest_text,
     recommendations.fallback_from_all_entries,
     updates.publish_neighbor_changes,
+    viewer.rebuild_viewer_tables,
 ]
 
 
