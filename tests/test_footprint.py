@@ -16,6 +16,7 @@ TRANSCRIPT_SEARCHES = [
     recommendations.fallback_from_all_entries,
     updates.publish_neighbor_changes,
     viewer.rebuild_viewer_tables,
+    recommendations.recommend,
 ]
 
 
