@@ -17,6 +17,7 @@ TRANSCRIPT_SEARCHES = [
     updates.publish_neighbor_changes,
     viewer.rebuild_viewer_tables,
     recommendations.recommend,
+    recommendations.recommend_with_placeholder_duds,
 ]
 
 
