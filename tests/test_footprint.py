@@ -18,6 +18,7 @@ TRANSCRIPT_SEARCHES = [
     viewer.rebuild_viewer_tables,
     recommendations.recommend,
     recommendations.recommend_with_placeholder_duds,
+    matches.evaluate_text_matches,
 ]
 
 
