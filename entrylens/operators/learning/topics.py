@@ -1,18 +1,22 @@
 """Suggesting topic tags from the words of a transcript.
 
-The model is naive Bayes over every term and topic that share an entry. Training and scoring are joins and sums, so
-neither the vocabulary nor the number of topics is limited.
+The model is naive Bayes over every term and topic that share an entry. Training is joins and sums, and scoring is a
+product of two sparse matrices, tile by tile, so neither the vocabulary nor the number of topics is limited.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entrylens import settings
 from entrylens.checkpoints import materialize, materialize_measured
-from entrylens.functions.sql import double_literal, expressions, text_array
+from entrylens.functions.sql import double_literal, expressions
+from entrylens.operators.similarity import kernels, tiles
+from entrylens.operators.similarity.tiles import Reducer, Vectors
 from entrylens.operators.skew import MeasuredTable, top_per_group
 from entrylens.sources import versions
 
@@ -57,6 +61,27 @@ class TopicModel:
         folder = versions.require_version(spark, table)
         return cls(spark.read.parquet(f"{folder}/rules"), spark.read.parquet(f"{folder}/topics"))
 
+    def _evidence(self, texts: DataFrame, keys: tuple[str, ...], topics: MeasuredTable) -> DataFrame:
+        """The ``evidence`` of each text for each ``topic_id``, summed over its terms before it leaves a task.
+
+        A topic with very many rules is split into several vectors, each of which gives a row.
+        """
+        tile_weights = settings.TILE_WEIGHTS.of(texts.sparkSession)
+        parts = self.rules.groupBy("topic").agg(F.expr(f"ceil(8 * count(1) / {tile_weights}) AS parts"))
+        vector = ("'' AS pool", "rules.term AS terms", "rules.evidence AS weights")
+        index = Vectors.of(
+            MeasuredTable.of(topics.attach_to(parts, ["topic"]))
+            .attach_to(self.rules, ["topic"], ["term"])
+            .groupBy("topic_id", F.expr("xxhash64(topic, pmod(hash(term), parts)) AS internal_id"))
+            .agg(F.expr("collect_list(struct(xxhash64(term) AS term, evidence)) AS rules"))
+            .selectExpr("internal_id", "topic_id", *vector)
+        )
+        words = ("transform(terms, term -> xxhash64(term)) AS terms", "array_repeat(1D, size(terms)) AS weights")
+        queries = Vectors.of(texts.selectExpr(*keys, "'' AS pool", *words))
+        reducer = Reducer(partial(kernels.all_products, label="topic_id"), "topic_id long, product double", keys)
+        found = tiles.scan_pools(queries, index, reducer, tile_pairs=tile_weights)
+        return found.withColumnRenamed("product", "evidence")
+
     def suggest(self, counts: DataFrame, suggestions: int) -> DataFrame:
         """Per row of transcript term counts, the likeliest topics with their ``confidence``.
 
@@ -64,16 +89,16 @@ class TopicModel:
         """
         texts = counts.selectExpr("internal_id", "terms", "sqrt(greatest(size(terms), 1)) AS damping")
         keys = ("internal_id", "damping")
-        words = texts.selectExpr(*keys, "explode(terms) AS term")
-        fired = MeasuredTable.of(self.rules).attach_to(words, ["term"], ["internal_id"], "inner").drop("term")
+        topics = MeasuredTable.of(self.topics.selectExpr("*", "monotonically_increasing_id() AS topic_id"))
         # Of the topics that share no term with a text, only the commonest can be among its likeliest.
-        commonest = [row.topic for row in self.topics.orderBy(F.desc("prior"), "topic").take(suggestions)]
-        always = texts.selectExpr(*keys, f"explode({text_array(commonest)}) AS topic", "0D AS evidence")
-        summed = fired.unionByName(always).groupBy(*keys, "topic").agg(F.expr("sum(evidence) AS total"))
+        commonest = [row.topic_id for row in topics.frame.orderBy(F.desc("prior"), "topic").take(suggestions)]
+        each_commonest = F.explode(F.lit(commonest).cast("array<long>")).alias("topic_id")
+        always = texts.select(*keys, each_commonest, F.expr("0D AS evidence"))
+        fired = self._evidence(texts, keys, topics).unionByName(always).repartition("internal_id")
+        summed = fired.groupBy(*keys, "topic_id").agg(F.expr("sum(evidence) AS total"))
         entry = "OVER (PARTITION BY internal_id)"
         scored = (
-            MeasuredTable.of(self.topics)
-            .attach_to(summed, ["topic"], ["internal_id"])
+            topics.attach_to(summed, ["topic_id"], ["internal_id"])
             .selectExpr("*", f"exp((prior + total - max(prior + total) {entry}) / damping) AS odds")
             .selectExpr("internal_id", "topic", f"round(odds / sum(odds) {entry}, 9) AS confidence")
         )

@@ -2,9 +2,11 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from entrylens import settings
+from entrylens.operators.learning.topics import TopicModel
 from entrylens.operators.similarity import points, tiles
 from entrylens.plans import matches, recommendations, updates, viewer
 from tests.archives import write_archive
@@ -81,3 +83,18 @@ def test_the_hash_tables_of_a_large_index_take_turns(spark, configure, monkeypat
     monkeypatch.setattr(tiles, "scan_cells", lambda *sides: copies.append(sides[1].frame.count()) or scan(*sides))
     assert_same_table(points.nearest_others(in_fours, 3, points.likely_nearest), expected)
     assert max(copies) == 4 * 96
+
+
+@pytest.mark.parametrize("tile_weights", [30, 2_000_000])
+def test_topic_evidence_is_summed_without_a_row_per_word_and_topic(spark, configure, capsys, tile_weights):
+    configure(settings.TILE_WEIGHTS.key, tile_weights)
+    topic = "concat('topic', id % 3) AS topic"
+    rules = spark.range(48).selectExpr("concat('word', id DIV 3) AS term", topic, "1D + id % 3 AS evidence")
+    model = TopicModel(rules, spark.range(3).selectExpr(topic, "0D AS prior"))
+    words = "transform(sequence(0, 15), at -> concat('word', at)) AS terms"
+    suggested = model.suggest(spark.range(4).selectExpr("id AS internal_id", words), 2)
+    suggested.explain()
+    assert "explode(terms" not in capsys.readouterr().out
+    shares = np.round(np.exp([0, -4, -8]) / np.exp([0, -4, -8]).sum(), 9)
+    expected = [(at, f"topic{3 - rank}", shares[rank - 1], rank) for at in range(4) for rank in (2, 1)]
+    assert sorted(suggested.collect()) == expected
