@@ -21,6 +21,7 @@ TRANSCRIPT_SEARCHES = [
     recommendations.recommend,
     recommendations.recommend_with_placeholder_duds,
     matches.evaluate_text_matches,
+    updates.match_new_entries,
 ]
 
 
