@@ -9,6 +9,8 @@ from entrylens import settings
 from entrylens.operators.learning.topics import TopicModel
 from entrylens.operators.similarity import points, tiles
 from entrylens.plans import matches, recommendations, updates, viewer
+from entrylens.plans.staged import StagedRun
+from entrylens.sources.archive import Archive
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
 from tests.statements import STATEMENTS
@@ -99,3 +101,12 @@ def test_topic_evidence_is_summed_without_a_row_per_word_and_topic(spark, config
     shares = np.round(np.exp([0, -4, -8]) / np.exp([0, -4, -8]).sum(), 9)
     expected = [(at, f"topic{3 - rank}", shares[rank - 1], rank) for at in range(4) for rank in (2, 1)]
     assert sorted(suggested.collect()) == expected
+
+
+def test_a_staged_run_does_not_copy_transcripts(spark, wordy_archive, transcript_copies):
+    archive = Archive(spark, wordy_archive)
+    staged = StagedRun(spark, archive.path("journal_entries"), archive.stop_words(), f"{wordy_archive}/stages")
+    staged.run()
+    expected = run_sql(wordy_archive, STATEMENTS[recommendations.recommend]).drop_columns("used_fallback")
+    assert_same_table(staged.read("final").select(*expected.column_names), expected)
+    assert max(transcript_copies) == 1
