@@ -7,7 +7,7 @@ import pytest
 
 from entrylens import settings
 from entrylens.operators.learning.topics import TopicModel
-from entrylens.operators.similarity import points, tiles
+from entrylens.operators.similarity import percentiles, points, tiles
 from entrylens.plans import matches, recommendations, updates, viewer
 from entrylens.plans.staged import StagedRun
 from entrylens.sources.archive import Archive
@@ -110,3 +110,15 @@ def test_a_staged_run_does_not_copy_transcripts(spark, wordy_archive, transcript
     expected = run_sql(wordy_archive, STATEMENTS[recommendations.recommend]).drop_columns("used_fallback")
     assert_same_table(staged.read("final").select(*expected.column_names), expected)
     assert max(transcript_copies) == 1
+
+
+def test_several_percentiles_take_no_more_buckets_than_one(spark):
+    bags = tiles.Vectors.of(spark.range(1).selectExpr("id AS internal_id", "'people' AS pool", "array(1L) AS terms"))
+
+    def buckets(ranks):
+        wide = ("1000L AS lowest", "9000000L AS highest", "5000L AS vectors")
+        brackets = bags.frame.selectExpr("internal_id", "pool", f"explode(sequence(1L, {ranks})) AS rank", *wide)
+        _, low, high, step = np.reshape(percentiles._with_brackets(bags, brackets, ranks).frame.first()[-1], (-1, 4)).T
+        return ((high - low) // step + 1).sum()
+
+    assert buckets(4) <= buckets(1)
