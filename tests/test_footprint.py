@@ -24,6 +24,7 @@ TRANSCRIPT_SEARCHES = [
     recommendations.recommend_with_placeholder_duds,
     matches.evaluate_text_matches,
     updates.match_new_entries,
+    recommendations.recommend_with_full_repair,
 ]
 
 
