@@ -25,6 +25,7 @@ TRANSCRIPT_SEARCHES = [
     matches.evaluate_text_matches,
     updates.match_new_entries,
     recommendations.recommend_with_full_repair,
+    recommendations.scored_neighbors,
 ]
 
 
