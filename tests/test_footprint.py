@@ -26,6 +26,7 @@ TRANSCRIPT_SEARCHES = [
     updates.match_new_entries,
     recommendations.recommend_with_full_repair,
     recommendations.scored_neighbors,
+    updates.refresh_recommendations,
 ]
 
 
