@@ -27,6 +27,7 @@ TRANSCRIPT_SEARCHES = [
     recommendations.recommend_with_full_repair,
     recommendations.scored_neighbors,
     updates.refresh_recommendations,
+    recommendations.tag_gated_text_rank,
 ]
 
 
