@@ -28,6 +28,7 @@ TRANSCRIPT_SEARCHES = [
     recommendations.scored_neighbors,
     updates.refresh_recommendations,
     recommendations.tag_gated_text_rank,
+    matches.text_similarity_pairs,
 ]
 
 

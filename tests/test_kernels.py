@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from entrylens.operators.similarity import counting, kernels
+from entrylens.operators.similarity import counting, kernels, prefixes
 from entrylens.operators.similarity.tiles import Reducer
 from tests.comparing import assert_runs_without_the_package
 
@@ -192,3 +192,16 @@ def test_only_the_pairs_that_pass_a_gate_are_ranked(seed, size, k):
 def test_the_kernels_travel_with_their_tasks():
     table, reducer = random_vectors(0, 9)[0], Reducer(partial(counting.ranked_scores, ranks=[2]), "", ["internal_id"])
     assert_runs_without_the_package(partial(kernels.run_sides, table, table, reducer.kernel, reducer.labels))
+
+
+@examples
+@given(seeds, st.sampled_from([2, 5, 40, 200]), st.sampled_from([0.1, 0.5, 0.8, 1.0]), st.sampled_from([0, 100]))
+def test_prefixes_lose_no_strong_pair_within_or_across_blocks(seed, size, min_score, most_meetings):
+    table, scores = random_vectors(seed, size)
+    table, copies = table.append_column("pool", pa.repeat("texts", size)), table["copies"].to_pylist()
+    even, odd = (table.take(np.arange(first, size, 2)) for first in (0, 1))
+    with patch.multiple(prefixes, _MOST_MEETINGS=most_meetings, _MEETINGS_AT_ONCE=70, _DENSE_WEIGHTS=200):
+        found = [prefixes.strong_pairs(*sides, min_score) for sides in ((even, even), (even, odd), (odd, odd))]
+    strong = np.argwhere(np.triu(scores >= round(min_score * kernels.SCALE), 1))
+    expected = [(a, "texts", copies[a], b, scores[a, b] / kernels.SCALE, copies[b]) for a, b in strong]
+    assert sorted(tuple(row.values()) for row in pa.concat_tables(found).to_pylist()) == expected
