@@ -10,6 +10,7 @@ from entrylens.operators.learning.topics import TopicModel
 from entrylens.operators.similarity import percentiles, points, tiles
 from entrylens.plans import matches, recommendations, updates, viewer
 from entrylens.plans.staged import StagedRun
+from entrylens.sources import csv_files
 from entrylens.sources.archive import Archive
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
@@ -127,3 +128,15 @@ def test_several_percentiles_take_no_more_buckets_than_one(spark):
         return ((high - low) // step + 1).sum()
 
     assert buckets(4) <= buckets(1)
+
+
+def test_the_writer_of_a_single_file_does_not_sort(spark, tmp_path, configure, monkeypatch, capsys):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write = csv_files.write_csv
+    monkeypatch.setattr(csv_files, "write_csv", lambda frame, folder: frame.explain() or write(frame, folder))
+    archive = write_archive(tmp_path, journal_entries=[{"internal_id": at * 37 % 100} for at in range(110)])
+    csv_files.write_single_export(Archive(spark, archive).entry_rows(), f"{tmp_path}/export")
+    plan, [file] = capsys.readouterr().out, (tmp_path / "export").glob("*.csv")
+    assert "Sort" not in plan and "Exchange" not in plan
+    ids = [int(line.partition(",")[0]) for line in file.read_text().splitlines()[1:]]
+    assert ids == sorted(at * 37 % 100 for at in range(110))
