@@ -19,6 +19,8 @@ from entrylens.operators.skew import MeasuredTable, top_per_group
 _LAYERS_PER_CHECKPOINT = 16
 # Only the last, shrunken steps of a merge are broadcast, so the groups of a large graph stay on the executors.
 _MERGE_BROADCAST_BYTES = 2**18
+# A broadcast would take every entry's value through the driver in every iteration, so only a tiny graph has one.
+_RANK_BROADCAST_BYTES = 2**19
 
 
 def _with_targets(entry_ids: DataFrame, links: DataFrame) -> DataFrame:
@@ -90,6 +92,7 @@ def pagerank(entry_ids: DataFrame, links: DataFrame, iterations: int = 20, dampi
         sent = received.attach_to(nodes, ["internal_id"]).selectExpr("explode(targets) AS internal_id", share)
         received = MeasuredTable.of(
             sent.groupBy("internal_id").agg(*expressions(f"{follow} * sum(share) AS inflow", "count(1) AS in_links")),
+            _RANK_BROADCAST_BYTES,
             passed_on="coalesce(sum(inflow), 0)",
         )
         everyone = (1 - received.measures["passed_on"]) / size

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from entrylens import settings
+from entrylens.operators import graphs
 from entrylens.operators.learning.topics import TopicModel
 from entrylens.operators.similarity import percentiles, points, tiles
 from entrylens.plans import matches, recommendations, updates, viewer
@@ -140,3 +141,12 @@ def test_the_writer_of_a_single_file_does_not_sort(spark, tmp_path, configure, m
     assert "Sort" not in plan and "Exchange" not in plan
     ids = [int(line.partition(",")[0]) for line in file.read_text().splitlines()[1:]]
     assert ids == sorted(at * 37 % 100 for at in range(110))
+
+
+def test_the_ranks_of_a_large_graph_are_not_broadcast(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    ring = spark.range(20_000).selectExpr("id AS internal_id", "(id + 1) % 20000 AS match_id")
+    ranked = graphs.pagerank(ring.select("internal_id"), ring, iterations=2)
+    ranked.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert ranked.where("abs(centrality * 20000 - 1) < 1e-9").count() == 20_000
