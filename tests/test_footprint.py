@@ -150,3 +150,15 @@ def test_the_ranks_of_a_large_graph_are_not_broadcast(spark, configure, capsys):
     ranked.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert ranked.where("abs(centrality * 20000 - 1) < 1e-9").count() == 20_000
+
+
+@pytest.mark.parametrize("scan", [tiles.scan_pools, tiles.scan_cells])
+def test_a_tile_holds_a_bounded_number_of_short_vectors(spark, configure, scan):
+    def sizes(queries, index):
+        yield {"query": np.zeros(1, np.int64), "height": [queries.num_rows], "width": [index.num_rows]}
+
+    configure("spark.entrylens.tileRows", 100)
+    cell = ["0L AS cell"] if scan is tiles.scan_cells else []
+    rows = tiles.Vectors.of(spark.range(300).selectExpr("id AS internal_id", "'' AS pool", "array(1L) AS terms", *cell))
+    found = scan(rows, rows, tiles.Reducer(sizes, "height long, width long", ())).collect()
+    assert sum(height * width for height, width in found) == 300**2 and max(map(max, found)) < 130
