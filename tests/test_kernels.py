@@ -1,5 +1,6 @@
 """The in-task kernels against a dense matrix of all scores."""
 
+import tracemalloc
 from collections import Counter
 from functools import partial
 from unittest.mock import patch
@@ -205,3 +206,18 @@ def test_prefixes_lose_no_strong_pair_within_or_across_blocks(seed, size, min_sc
     strong = np.argwhere(np.triu(scores >= round(min_score * kernels.SCALE), 1))
     expected = [(a, "texts", copies[a], b, scores[a, b] / kernels.SCALE, copies[b]) for a, b in strong]
     assert sorted(tuple(row.values()) for row in pa.concat_tables(found).to_pylist()) == expected
+
+
+def test_many_queries_with_many_common_terms_are_not_made_dense_at_once():
+    def vectors(size, length):
+        offsets, terms = np.arange(size + 1, dtype=np.int32) * length, np.arange(size * length) % 300
+        weights = np.full(len(terms), length**-0.5)
+        return pa.table([pa.ListArray.from_arrays(offsets, part) for part in (terms, weights)], ["terms", "weights"])
+
+    queries, index = vectors(60_000, 3), vectors(20, 300)
+    tracemalloc.start()
+    try:
+        assert all(np.allclose(scores, kernels.SCALE / 10) for _, scores in kernels.cosines(queries, index))
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
