@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrylens import settings
+from entrylens.functions.sql import array_of
 from entrylens.operators.skew import MeasuredTable, top_per_group
 from entrylens.sources import filesystem, versions
 
@@ -134,8 +135,11 @@ class BucketedTable:
         appended: Mapping[int, float] | None = None,
     ) -> None:
         appended, homes = appended or {}, list(layout.homes)
-        tasks = max(len(rewritten) + len(appended), 1)
-        placed = rows.selectExpr("*", f"{layout.bucket} AS bucket").repartition(tasks, "bucket")
+        # Every bucket has a task of its own. Dealt by hash, several would fall to one.
+        changed = sorted({*rewritten, *appended}) or [0]
+        place = "bucket" if len(changed) == len(homes) else f"array_position({array_of(map(str, changed))}, bucket)"
+        bucketed = rows.selectExpr("*", f"{layout.bucket} AS bucket")
+        placed = bucketed.repartitionById(len(changed), F.expr(f"int({place})"))
         with versions.new_version(self.spark, self.path, number) as folder:
             version = folder.rpartition("/")[2]
             self._written[version] = filesystem.OwnFolder(self.spark, folder)

@@ -13,6 +13,7 @@ from entrylens.plans import matches, recommendations, updates, viewer
 from entrylens.plans.staged import StagedRun
 from entrylens.sources import csv_files
 from entrylens.sources.archive import Archive
+from entrylens.sources.buckets import BucketedTable
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
 from tests.statements import STATEMENTS
@@ -162,3 +163,14 @@ def test_a_tile_holds_a_bounded_number_of_short_vectors(spark, configure, scan):
     rows = tiles.Vectors.of(spark.range(300).selectExpr("id AS internal_id", "'' AS pool", "array(1L) AS terms", *cell))
     found = scan(rows, rows, tiles.Reducer(sizes, "height long, width long", ())).collect()
     assert sum(height * width for height, width in found) == 300**2 and max(map(max, found)) < 130
+
+
+def writers_of(version):
+    """The number of the task that wrote each bucket's file."""
+    return [file.name.split("-")[1] for file in version.glob("bucket=*/part-*")]
+
+
+def test_every_new_bucket_is_written_by_a_task_of_its_own(spark, tmp_path):
+    BucketedTable(spark, str(tmp_path)).create_once(lambda: spark.range(200).toDF("internal_id"), lambda: 200)
+    writers = writers_of(max(tmp_path.glob("v*")))
+    assert len(set(writers)) == len(writers) == 8
