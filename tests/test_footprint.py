@@ -174,3 +174,12 @@ def test_every_new_bucket_is_written_by_a_task_of_its_own(spark, tmp_path):
     BucketedTable(spark, str(tmp_path)).create_once(lambda: spark.range(200).toDF("internal_id"), lambda: 200)
     writers = writers_of(max(tmp_path.glob("v*")))
     assert len(set(writers)) == len(writers) == 8
+
+
+def test_every_changed_bucket_is_written_by_a_task_of_its_own(spark, tmp_path):
+    rows = spark.range(200).toDF("internal_id")
+    table = BucketedTable(spark, str(tmp_path)).create_once(lambda: rows, lambda: 200)
+    table.update(1, rows.where("pmod(xxhash64(internal_id), 8) NOT IN (2, 5)"), lambda stored: stored)
+    writers = writers_of(max(tmp_path.glob("v*")))
+    assert len(set(writers)) == len(writers) == 6
+    assert_same_table(table.read(), rows)
