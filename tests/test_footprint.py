@@ -183,3 +183,11 @@ def test_every_changed_bucket_is_written_by_a_task_of_its_own(spark, tmp_path):
     writers = writers_of(max(tmp_path.glob("v*")))
     assert len(set(writers)) == len(writers) == 6
     assert_same_table(table.read(), rows)
+
+
+def test_cards_are_sorted_in_ranges_of_bounded_size_and_stored_compactly(spark, odd_archive, configure):
+    configure("spark.entrylens.cardRangeBytes", 10_000)
+    cards = viewer.entry_cards(spark, odd_archive)
+    assert_same_table(cards, run_sql(odd_archive, STATEMENTS[viewer.entry_cards]))
+    assert len(cards.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(file.endswith(".zstd.parquet") for file in cards.inputFiles())
