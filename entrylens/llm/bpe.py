@@ -43,9 +43,10 @@ _LATER_RANGES = "".join("-".join(chr(int(end, 16)) for end in ends.split("-")) f
 _LATER_CHARACTER = re.compile(rf"[^\x00-\u0557](?<=[{_LATER_RANGES}])")
 _NEVER_ASSIGNED = "\uffff"
 
-# A worker's two memos hold at most this many entries, and longer pieces aren't remembered.
-_MEMO_PIECES = 400_000
-_MEMO_PAIRS = 400_000
+# A worker's two memos hold at most this many entries, and longer pieces aren't remembered. Idle workers keep
+# theirs too, so an executor may hold more of them than it has cores.
+_MEMO_PIECES = 150_000
+_MEMO_PAIRS = 150_000
 _MEMO_PIECE_CHARS = 40
 
 
