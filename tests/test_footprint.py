@@ -1,6 +1,7 @@
 """What the jobs copy, shuffle and hold in one task. All texts are made up for the tests."""
 
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
@@ -82,7 +83,8 @@ def test_points_are_not_copied_to_hash_tables_that_spare_few_pairs(spark, config
     configure(settings.UNROUTED_ROWS.key, 20)
     configure(settings.TILE_WEIGHTS.key, 300)
     monkeypatch.setattr(tiles, "scan_cells", lambda *_: pytest.fail("The points were copied"))
-    assert_same_table(points.nearest_others(scattered_points(spark), 3, points.likely_nearest), expected)
+    widest = partial(points._nearest_by_hashing, effort=2)
+    assert_same_table(points.nearest_others(scattered_points(spark), 3, widest), expected)
 
 
 def test_the_hash_tables_of_a_large_index_take_turns(spark, configure, monkeypatch):
