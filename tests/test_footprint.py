@@ -42,7 +42,7 @@ def wordy_archive(tmp_path, configure):
 
     def entry(at):
         text = " ".join(f"word{(3 * at + place) % 97}" for place in range(40))
-        return {"internal_id": at, "text_only_transcript": text, "people": f"Person{at % 3}" if 4 < at < 11 else None}
+        return {"internal_id": at + 1, "text_only_transcript": text, "people": f"Name{at % 3}" if 4 < at < 11 else None}
 
     configure(settings.TILE_WEIGHTS.key, 330)
     configure(settings.UNROUTED_ROWS.key, 20)
