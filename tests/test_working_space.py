@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from entrylens import checkpoints, settings
+from entrylens.plans import viewer
+from entrylens.sources import filesystem
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
 from tests.statements import STATEMENTS
@@ -53,3 +55,10 @@ def test_a_stored_step_leaves_no_shuffle_files(spark, new_shuffles):
     stored = checkpoints.materialize(shuffled)
     assert new_shuffles() == 0
     assert sorted(row.id for row in stored.collect()) == list(range(100))
+
+
+def test_a_release_removes_its_working_copy_of_the_export(spark, bare_archive, monkeypatch):
+    files, display = [], viewer.cards.displayed
+    monkeypatch.setattr(viewer.cards, "displayed", lambda rows: files.extend(rows.inputFiles()) or display(rows))
+    assert_matches_sql(spark, viewer.rebuild_viewer_tables, bare_archive)
+    assert files and all(file.endswith(".zstd.parquet") and not filesystem.exists(spark, file) for file in files)
