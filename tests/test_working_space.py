@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from entrylens import checkpoints, settings
-from entrylens.plans import viewer
+from entrylens.operators import recommender
+from entrylens.operators.similarity import search
+from entrylens.plans import recommendations, viewer
 from entrylens.sources import filesystem
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
@@ -62,3 +64,17 @@ def test_a_release_removes_its_working_copy_of_the_export(spark, bare_archive, m
     monkeypatch.setattr(viewer.cards, "displayed", lambda rows: files.extend(rows.inputFiles()) or display(rows))
     assert_matches_sql(spark, viewer.rebuild_viewer_tables, bare_archive)
     assert files and all(file.endswith(".zstd.parquet") and not filesystem.exists(spark, file) for file in files)
+
+
+def test_duds_are_scanned_in_turns_that_keep_only_the_best(spark, long_texts, configure, monkeypatch):
+    configure("spark.entrylens.turnBlocks", 2)
+    most_kept, replace = [], checkpoints.LoopTable.replace
+
+    def counting(table, frame):
+        stored = replace(table, frame)
+        most_kept.append(max(row["count"] for row in stored.groupBy(*search.QUERY).count().collect()))
+        return stored
+
+    monkeypatch.setattr(checkpoints.LoopTable, "replace", counting)
+    assert_matches_sql(spark, recommendations.recommend, long_texts)
+    assert set(most_kept) == {recommender.LIST_LENGTH}
