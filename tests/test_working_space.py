@@ -78,3 +78,11 @@ def test_duds_are_scanned_in_turns_that_keep_only_the_best(spark, long_texts, co
     monkeypatch.setattr(checkpoints.LoopTable, "replace", counting)
     assert_matches_sql(spark, recommendations.recommend, long_texts)
     assert set(most_kept) == {recommender.LIST_LENGTH}
+
+
+def test_the_term_counts_of_duds_are_not_stored_again(spark, long_texts, monkeypatch):
+    stored, frame = set(), type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.update(rows.columns) or checkpoint(rows))
+    assert_matches_sql(spark, recommendations.recommend_with_placeholder_duds, long_texts)
+    assert "weights" in stored and "tfs" not in stored
