@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from entrylens import checkpoints, settings
-from entrylens.operators import recommender
+from entrylens.operators import evaluation, recommender
 from entrylens.operators.similarity import search
-from entrylens.plans import recommendations, viewer
+from entrylens.plans import matches, recommendations, viewer
 from entrylens.sources import filesystem
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
@@ -86,3 +86,16 @@ def test_the_term_counts_of_duds_are_not_stored_again(spark, long_texts, monkeyp
     monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.update(rows.columns) or checkpoint(rows))
     assert_matches_sql(spark, recommendations.recommend_with_placeholder_duds, long_texts)
     assert "weights" in stored and "tfs" not in stored
+
+
+def is_stored(frame, capsys):
+    """Whether reading ``frame`` takes no shuffle."""
+    frame.explain()
+    return "Exchange" not in capsys.readouterr().out
+
+
+def test_text_matches_are_stored_before_they_are_judged(spark, long_texts, monkeypatch, capsys):
+    given, judge = [], evaluation.judge_matches
+    monkeypatch.setattr(evaluation, "judge_matches", lambda *arguments: given.append(arguments[1]) or judge(*arguments))
+    assert_matches_sql(spark, matches.evaluate_text_matches, long_texts)
+    assert is_stored(given[0], capsys)
