@@ -7,8 +7,8 @@ import pytest
 
 from entrylens import checkpoints, settings
 from entrylens.operators import evaluation, recommender
-from entrylens.operators.similarity import search
-from entrylens.plans import matches, recommendations, viewer
+from entrylens.operators.similarity import search, tiles
+from entrylens.plans import matches, recommendations, updates, viewer
 from entrylens.sources import filesystem
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
@@ -99,3 +99,9 @@ def test_text_matches_are_stored_before_they_are_judged(spark, long_texts, monke
     monkeypatch.setattr(evaluation, "judge_matches", lambda *arguments: given.append(arguments[1]) or judge(*arguments))
     assert_matches_sql(spark, matches.evaluate_text_matches, long_texts)
     assert is_stored(given[0], capsys)
+
+
+def test_new_entries_are_sent_to_the_transcripts_where_they_lie(spark, long_texts, configure, monkeypatch):
+    configure(settings.CELL_ROWS.key, 1)
+    monkeypatch.setattr(tiles, "stored_blocks", lambda *_: pytest.fail("The index was copied"))
+    assert_matches_sql(spark, updates.match_new_entries, long_texts)
