@@ -105,3 +105,9 @@ def test_new_entries_are_sent_to_the_transcripts_where_they_lie(spark, long_text
     configure(settings.CELL_ROWS.key, 1)
     monkeypatch.setattr(tiles, "stored_blocks", lambda *_: pytest.fail("The index was copied"))
     assert_matches_sql(spark, updates.match_new_entries, long_texts)
+
+
+def test_a_step_stored_by_columns_leaves_no_shuffle_files(spark, new_shuffles):
+    stored = checkpoints.materialize_columns(spark.range(100).selectExpr("id % 50 AS id").distinct())
+    assert new_shuffles() == 0
+    assert sorted(row.id for row in stored.collect()) == list(range(50))
