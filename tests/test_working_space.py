@@ -111,3 +111,16 @@ def test_a_step_stored_by_columns_leaves_no_shuffle_files(spark, new_shuffles):
     stored = checkpoints.materialize_columns(spark.range(100).selectExpr("id % 50 AS id").distinct())
     assert new_shuffles() == 0
     assert sorted(row.id for row in stored.collect()) == list(range(50))
+
+
+def test_duds_search_all_entries_in_turns(spark, long_texts, configure, monkeypatch):
+    configure("spark.entrylens.turnBlocks", 2)
+    asking, merge = [], search._merge_tiles
+
+    def counting(found, k):
+        asking.append(found.where("pool = 'transcript'").select("internal_id").distinct().count())
+        return merge(found, k)
+
+    monkeypatch.setattr(search, "_merge_tiles", counting)
+    assert_matches_sql(spark, recommendations.recommend_with_full_repair, long_texts)
+    assert max(asking) < sum(asking) == 24
