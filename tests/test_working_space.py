@@ -9,7 +9,9 @@ from entrylens import checkpoints, settings
 from entrylens.operators import evaluation, recommender
 from entrylens.operators.similarity import search, tiles
 from entrylens.plans import matches, recommendations, updates, viewer
+from entrylens.plans.inputs import fit_corpus
 from entrylens.sources import filesystem
+from entrylens.sources.archive import Archive
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
 from tests.statements import STATEMENTS
@@ -124,3 +126,16 @@ def test_duds_search_all_entries_in_turns(spark, long_texts, configure, monkeypa
     monkeypatch.setattr(search, "_merge_tiles", counting)
     assert_matches_sql(spark, recommendations.recommend_with_full_repair, long_texts)
     assert max(asking) < sum(asking) == 24
+
+
+def tag_index(spark, archive, facet):
+    corpus = fit_corpus(Archive(spark, archive), [facet])
+    return tiles.Vectors.of(corpus.vocabulary.vectors(search.representatives(corpus.pools(facet), 1)))
+
+
+def test_routed_copies_are_not_needed_after_their_search(spark, odd_archive, configure, capsys):
+    configure(settings.ROUTED_PERCENT.key, 1000)
+    index = tag_index(spark, odd_archive, "people")
+    routed, _ = search.Router.of(index).route(index, ["people"], 2)
+    assert is_stored(routed, capsys)
+    assert sorted(routed.collect()) == sorted(search.scanned_matches(index, index, 2).collect())
