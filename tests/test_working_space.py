@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from entrylens import checkpoints, settings
-from entrylens.operators import evaluation, recommender
+from entrylens.operators import evaluation, recommender, stored_lists
 from entrylens.operators.similarity import search, tiles
 from entrylens.plans import matches, recommendations, updates, viewer
 from entrylens.plans.inputs import fit_corpus
@@ -139,3 +139,10 @@ def test_routed_copies_are_not_needed_after_their_search(spark, odd_archive, con
     routed, _ = search.Router.of(index).route(index, ["people"], 2)
     assert is_stored(routed, capsys)
     assert sorted(routed.collect()) == sorted(search.scanned_matches(index, index, 2).collect())
+
+
+def test_a_refresh_keeps_only_the_lists_of_its_first_run(spark, bare_archive, monkeypatch, capsys):
+    given, compare = [], stored_lists.compare
+    monkeypatch.setattr(stored_lists, "compare", lambda *runs: given.extend(runs) or compare(*runs))
+    assert_matches_sql(spark, updates.refresh_recommendations, bare_archive)
+    assert is_stored(given[0], capsys)
