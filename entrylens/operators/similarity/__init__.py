@@ -6,6 +6,7 @@ groups of bounded size. ``kernels`` and ``counting`` reduce each group to a few
 
 ``hubs`` keeps the pairs that share only a pool's commonest term from meeting. ``triangles`` scores a pair once for
 both its ends and all their pools. ``descent`` is the approximate search, which ``audits`` holds to its bound.
+``packing`` shrinks the long vectors that it copies.
 
 Rows are compared only within their ``pool``, such as a facet. Rows with the same ``bag`` have the same vector. A
 ``cell`` is a join key under which queries and index rows of a pool meet.

@@ -11,7 +11,7 @@ missing matches lie beyond the lists' reach, and seeds from more terms are added
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from math import ceil, inf
 
 from pyspark.sql import DataFrame
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from entrylens.checkpoints import materialize
 from entrylens.functions.sql import sum_of
-from entrylens.operators.similarity import routing, search, tiles
+from entrylens.operators.similarity import packing, routing, search, tiles
 from entrylens.operators.similarity.audits import Audit
 from entrylens.operators.similarity.search import LABELS, QUERY, is_in
 from entrylens.operators.similarity.tiles import Vectors
 from entrylens.operators.skew import lookup, top_per_group
+from entrylens.operators.tfidf import Corpus
 
 # Lists are this much longer than asked for while they are refined, since near misses lead to hits.
 _SPARE_MATCHES = 1
@@ -114,3 +115,12 @@ def near_best_matches(
         shortfalls = audit.shortfalls(lists, list(shortfalls))
     matches = search.plain_matches(f"slice(matches, 1, {k})")
     return reduce(DataFrame.union, finished, lists).selectExpr(*LABELS, f"{matches} AS matches")
+
+
+def match_transcripts(rows: DataFrame, corpus: Corpus, k: int, recall: float) -> DataFrame:
+    """``search.match_within`` by ``near_best_matches``, for long texts of ``corpus``, whose vectors travel packed."""
+
+    def weigh(chosen: DataFrame) -> DataFrame:
+        return packing.with_packed(corpus.vocabulary.vectors(chosen), corpus.entry_count)
+
+    return search.match_within(rows, weigh, k, corpus.entry_count, partial(near_best_matches, recall=recall))

@@ -7,7 +7,7 @@ import pytest
 
 from entrylens import checkpoints, settings
 from entrylens.operators import evaluation, recommender, stored_lists
-from entrylens.operators.similarity import search, tiles
+from entrylens.operators.similarity import packing, search, tiles
 from entrylens.plans import matches, recommendations, updates, viewer
 from entrylens.plans.inputs import fit_corpus
 from entrylens.sources import filesystem
@@ -146,3 +146,33 @@ def test_a_refresh_keeps_only_the_lists_of_its_first_run(spark, bare_archive, mo
     monkeypatch.setattr(stored_lists, "compare", lambda *runs: given.extend(runs) or compare(*runs))
     assert_matches_sql(spark, updates.refresh_recommendations, bare_archive)
     assert is_stored(given[0], capsys)
+
+
+def test_packed_vectors_are_small_and_come_back_bit_for_bit(spark, tmp_path):
+    texts = [" ".join(f"word{at * place % 211}" for place in range(at)) for at in range(120)]
+    rows = [{"internal_id": at, "text_only_transcript": text} for at, text in enumerate([*texts, "ox ox elm elm elm"])]
+    corpus = fit_corpus(Archive(spark, write_archive(tmp_path, journal_entries=rows)), ["transcript"])
+    vectors = packing.with_packed(corpus.vocabulary.vectors(corpus.counts), corpus.entry_count).toArrow()
+    plain, packed = vectors.select(["terms", "weights"]), vectors.select(["packed"])
+    assert packing.unpacked(packed).to_pylist() == plain.to_pylist()
+    assert packed.nbytes < plain.nbytes / 3
+
+
+@pytest.fixture
+def seated_pools(spark, monkeypatch):
+    """The pools whose vectors an approximate search deals to its tiles, and whether they are packed."""
+    seated, frame = set(), type(spark.range(0))
+    deal = frame.repartition
+
+    def recording(rows, *arguments):
+        if "tile" in rows.columns:
+            seated.update((row.pool, "weights" not in rows.columns) for row in rows.select("pool").collect())
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(frame, "repartition", recording)
+    return seated
+
+
+def test_transcripts_travel_packed_to_their_cells(spark, odd_archive, seated_pools):
+    found = matches.approx_text_neighbors(spark, odd_archive).where("neighbor_id IS NOT NULL")
+    assert not found.isEmpty() and seated_pools == {("transcript", True)}
