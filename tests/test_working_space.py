@@ -1,13 +1,14 @@
 """How much disk and memory a job holds at a time. All texts are made up for the tests."""
 
 import time
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from entrylens import checkpoints, settings
 from entrylens.operators import evaluation, recommender, stored_lists
-from entrylens.operators.similarity import packing, search, tiles
+from entrylens.operators.similarity import kernels, packing, routing, search, tiles
 from entrylens.plans import matches, recommendations, updates, viewer
 from entrylens.plans.inputs import fit_corpus
 from entrylens.sources import filesystem
@@ -176,3 +177,26 @@ def seated_pools(spark, monkeypatch):
 def test_transcripts_travel_packed_to_their_cells(spark, odd_archive, seated_pools):
     found = matches.approx_text_neighbors(spark, odd_archive).where("neighbor_id IS NOT NULL")
     assert not found.isEmpty() and seated_pools == {("transcript", True)}
+
+
+@pytest.mark.parametrize("without", [None, 3])
+def test_routed_copies_leave_out_rarer_weights_and_score_each_pair_once(spark, configure, without):
+    """Every choice of six terms is a vector. The first two terms are rare."""
+    configure(settings.CELL_ROWS.key, 2)
+    chosen = {at: [term for term in range(6) if at >> term & 1] for at in range(1, 64)}
+    rows = [(at, "", own, [term + 1 for term in own], [len(own) ** -0.5] * len(own)) for at, own in chosen.items()]
+    schema = "internal_id long, pool string, terms array<long>, dfs array<long>, weights array<double>"
+    vectors = tiles.Vectors.of(spark.createDataFrame(rows, schema))
+    sides = routing.by_shared_terms(vectors, vectors, without=str(without or "NULL"))
+    sent = sum(weight > 0 for row in sides[0].frame.collect() for weight in row.weights)
+    assert sent < 0.8 * sum(len(own) * len(set(own) - {without}) for own in chosen.values())
+
+    reducer = tiles.Reducer(partial(kernels.all_products, label="other"), "other long, product double", ["internal_id"])
+    index = sides[1].having(sides[1].frame.selectExpr("*", "internal_id AS other"))
+    found = tiles.scan_cells(sides[0], index, reducer).where("product > 0").collect()
+    shared = {(one, other): set(chosen[one]) & set(chosen[other]) for one in chosen for other in chosen}
+    assert sorted(found) == [
+        (one, other, pytest.approx(len(terms) / (len(chosen[one]) * len(chosen[other])) ** 0.5))
+        for (one, other), terms in shared.items()
+        if terms - {without}
+    ]
