@@ -1,9 +1,12 @@
 """How much disk and memory a job holds at a time. All texts are made up for the tests."""
 
 import time
+import tracemalloc
 from functools import partial
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from entrylens import checkpoints, settings
@@ -200,3 +203,30 @@ def test_routed_copies_leave_out_rarer_weights_and_score_each_pair_once(spark, c
         for (one, other), terms in shared.items()
         if terms - {without}
     ]
+
+
+def random_block(size, length, first_id=0):
+    dice, offsets = np.random.default_rng(first_id), np.arange(size + 1, dtype=np.int32) * length
+    terms = (np.arange(length) * 40 + dice.integers(0, 40, (size, length))).ravel()
+    weights = dice.integers(1, 4, (size, length))
+    weights = (weights / np.linalg.norm(weights, axis=1, keepdims=True)).ravel()
+    arrays = {"terms": pa.ListArray.from_arrays(offsets, terms), "weights": pa.ListArray.from_arrays(offsets, weights)}
+    ones = dict.fromkeys(("copies", "copy_rank", "pools", "bag"), np.ones(size, np.int64))
+    return pa.table({"internal_id": first_id + dice.permutation(size), **ones, **arrays})
+
+
+def with_peak_bytes(run):
+    tracemalloc.start()
+    try:
+        return run(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_large_batch_of_queries_is_scored_in_slices():
+    queries, index, kernel = random_block(100_000, 12), random_block(50, 12), partial(kernels.best_matches, k=1)
+    whole, most = with_peak_bytes(lambda: list(kernel(queries, index.sort_by("internal_id"))))
+    found, peak = with_peak_bytes(lambda: kernels.run_sides(queries, index, kernel, ["internal_id"]))
+    asked, neighbors = (np.concatenate([chunk[name] for chunk in whole]) for name in ("query", "neighbor_id"))
+    assert np.array_equal(found["internal_id"], queries["internal_id"].take(asked))
+    assert np.array_equal(found["neighbor_id"], neighbors) and peak < most / 2
