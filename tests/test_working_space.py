@@ -230,3 +230,13 @@ def test_a_large_batch_of_queries_is_scored_in_slices():
     asked, neighbors = (np.concatenate([chunk[name] for chunk in whole]) for name in ("query", "neighbor_id"))
     assert np.array_equal(found["internal_id"], queries["internal_id"].take(asked))
     assert np.array_equal(found["neighbor_id"], neighbors) and peak < most / 2
+
+
+def test_trial_queries_meet_a_large_index_batch_by_batch(spark, sample_archive, configure, monkeypatch):
+    index = tag_index(spark, sample_archive, "people")
+    expected, asking, scan = sorted(search.exact_matches(index, index, 2).collect()), [], tiles.scan_in_place
+    configure(settings.UNROUTED_ROWS.key, 1)
+    configure(settings.TILE_ROWS.key, 400)
+    monkeypatch.setattr(tiles, "scan_in_place", lambda *sides: asking.append(sides[0].rows) or scan(*sides))
+    assert sorted(search.exact_matches(index, index, 2).collect()) == expected
+    assert 0 < sum(asking) < index.rows / 4
