@@ -61,11 +61,14 @@ class BucketedTable:
         self._written: dict[str, filesystem.OwnFolder] = {}
         self._in_use: deque[set[str]] = deque(maxlen=_READABLE_VERSIONS)
 
-    def create_once(self, build: Callable[[], DataFrame], entry_count: Callable[[], int]) -> BucketedTable:
-        """Write the rows of ``build``, unless the table exists."""
+    def create_once(
+        self, build: Callable[[], DataFrame], entry_count: Callable[[], int], size: Callable[[], int] = lambda: 0
+    ) -> BucketedTable:
+        """Write the rows of ``build``, unless the table exists. Their ``size`` in bytes matters if they are long."""
         if versions.current_version(self.spark, self.path) is None:
             rows, entries = build(), entry_count()
-            buckets = max(_FEWEST_BUCKETS, ceil(entries / settings.BUCKET_ENTRIES.of(self.spark)))
+            by_size = size() / settings.BUCKET_BYTES.of(self.spark)
+            buckets = ceil(max(_FEWEST_BUCKETS, entries / settings.BUCKET_ENTRIES.of(self.spark), by_size))
             self._write(0, _Layout(rows.schema.jsonValue(), [None] * buckets, entries / buckets), rows, range(buckets))
         return self
 

@@ -16,7 +16,7 @@ from entrylens.operators.recommender import SHOWN_MATCHES
 from entrylens.operators.revisions import live_entries, merge_revisions, winning_revisions, working_table
 from entrylens.operators.similarity import search
 from entrylens.plans.inputs import fit_corpus
-from entrylens.sources import versions
+from entrylens.sources import filesystem, versions
 from entrylens.sources.archive import Archive
 from entrylens.sources.batches import BatchTable, RollingTable
 from entrylens.sources.buckets import BucketedTable
@@ -39,8 +39,15 @@ def _tag_upserts(archive: Archive) -> DataFrame:
 
 def _working_entries(archive: Archive, folder: str, *columns: str) -> BucketedTable:
     """The stream's stored entries, which start as the export. Batch ``n`` makes version ``n + 1``."""
-    table = BucketedTable(archive.spark, f"{folder}/entries")
-    return table.create_once(lambda: working_table(archive.entries(*columns)), lambda: archive.entry_rows().count())
+
+    def text_bytes() -> int:
+        if "text_only_transcript" not in columns:
+            return 0
+        return sum(size for _, size, _ in filesystem.data_files(archive.spark, archive.path("journal_entries")))
+
+    return BucketedTable(archive.spark, f"{folder}/entries").create_once(
+        lambda: working_table(archive.entries(*columns)), lambda: archive.entry_rows().count(), text_bytes
+    )
 
 
 def _for_display(entries: BucketedTable) -> DataFrame:

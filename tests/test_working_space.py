@@ -16,6 +16,7 @@ from entrylens.plans import matches, recommendations, updates, viewer
 from entrylens.plans.inputs import fit_corpus
 from entrylens.sources import filesystem
 from entrylens.sources.archive import Archive
+from entrylens.streaming import revisions
 from tests.archives import write_archive
 from tests.comparing import assert_same_table, run_sql
 from tests.statements import STATEMENTS
@@ -240,3 +241,11 @@ def test_trial_queries_meet_a_large_index_batch_by_batch(spark, sample_archive,
     monkeypatch.setattr(tiles, "scan_in_place", lambda *sides: asking.append(sides[0].rows) or scan(*sides))
     assert sorted(search.exact_matches(index, index, 2).collect()) == expected
     assert 0 < sum(asking) < index.rows / 4
+
+
+def test_long_entries_get_more_buckets(spark, long_texts, tmp_path, configure):
+    export = filesystem.data_files(spark, Archive(spark, long_texts).path("journal_entries"))
+    configure("spark.entrylens.bucketBytes", sum(size for _, size, _ in export) // 20)
+    live = revisions.stream_entry_upserts(spark, long_texts, f"{tmp_path}/out")
+    assert_same_table(live, run_sql(long_texts, STATEMENTS[revisions.stream_entry_upserts]))
+    assert len({folder.name for folder in tmp_path.glob("out/**/bucket=*")}) > 8
