@@ -249,3 +249,9 @@ def test_long_entries_get_more_buckets(spark, long_texts, tmp_path, configure):
     live = revisions.stream_entry_upserts(spark, long_texts, f"{tmp_path}/out")
     assert_same_table(live, run_sql(long_texts, STATEMENTS[revisions.stream_entry_upserts]))
     assert len({folder.name for folder in tmp_path.glob("out/**/bucket=*")}) > 8
+
+
+def test_the_transcripts_of_duds_travel_packed(spark, long_texts, seated_pools):
+    """No entry has topics, so that pool has only transcripts."""
+    found = recommendations.approx_recommend(spark, long_texts).where("facet = 'topics' AND neighbor_id IS NOT NULL")
+    assert found.count() == 3 * 24 and {packed for pool, packed in seated_pools if pool == "topics"} == {True}
