@@ -255,3 +255,15 @@ def test_the_transcripts_of_duds_travel_packed(spark, long_texts, seated_pools):
     """No entry has topics, so that pool has only transcripts."""
     found = recommendations.approx_recommend(spark, long_texts).where("facet = 'topics' AND neighbor_id IS NOT NULL")
     assert found.count() == 3 * 24 and {packed for pool, packed in seated_pools if pool == "topics"} == {True}
+
+
+@pytest.mark.parametrize("with_itself", [False, True])
+def test_blocks_of_transcripts_meet_in_slices(monkeypatch, with_itself):
+    left = random_block(1500, 200)
+    sides = left, left if with_itself else random_block(1500, 200, first_id=1500)
+    monkeypatch.setattr(kernels, "_SLICE_BYTES", 2**40, raising=False)
+    whole, most = with_peak_bytes(lambda: kernels.run_mutual_sides(*sides, 3))
+    monkeypatch.setattr(kernels, "_SLICE_BYTES", 2**20)
+    found, peak = with_peak_bytes(lambda: kernels.run_mutual_sides(*sides, 3))
+    assert_same_table(found, whole)
+    assert peak < most / 2
