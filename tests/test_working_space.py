@@ -153,6 +153,49 @@ def test_a_refresh_keeps_only_the_lists_of_its_first_run(spark, bare_archive, mo
     assert is_stored(given[0], capsys)
 
 
+@pytest.fixture
+def new_steps(spark):
+    """A function that lists what this test has stored in the shared folder and is still there."""
+    folder = checkpoints.shared_folder(spark)
+    earlier = set(filesystem.children(spark, folder))
+    return lambda: set(filesystem.children(spark, folder)) - earlier
+
+
+def test_a_refresh_frees_the_files_of_each_run(spark, long_texts, new_steps, monkeypatch):
+    at_start, fit = [], updates.Corpus.fit
+    monkeypatch.setattr(updates.Corpus, "fit", lambda *given: at_start.append(len(new_steps())) or fit(*given))
+    assert_matches_sql(spark, updates.refresh_recommendations, long_texts)
+    assert at_start == [0, 1] and len(new_steps()) <= 2
+
+
+def test_a_stage_removes_only_its_own_steps(spark, new_steps):
+    def doubled(rows):
+        return checkpoints.materialize_columns(checkpoints.materialize(rows)).selectExpr("2 * id AS id")
+
+    given = checkpoints.materialize(spark.range(3))
+    result = checkpoints.materialize_stage(lambda: doubled(checkpoints.materialize_stage(lambda: doubled(given))))
+    with pytest.raises(ZeroDivisionError):
+        checkpoints.materialize_stage(lambda: doubled(given).limit(1 // 0))
+    assert len(new_steps()) == 2
+    assert [sorted(row.id for row in rows.collect()) for rows in (given, result)] == [[0, 1, 2], [0, 4, 8]]
+
+
+def test_the_pools_of_a_large_index_are_routed_in_turns(spark, odd_archive, configure, monkeypatch):
+    corpus = fit_corpus(Archive(spark, odd_archive), pools := ["people", "places"])
+    index = tiles.Vectors.of(corpus.vocabulary.vectors(search.representatives(corpus.pools(*pools), 1)))
+    expected, turns, route = sorted(search.scanned_matches(index, index, 2).collect()), [], routing.by_shared_terms
+
+    def recording(queries, held, floor):
+        turns.append({row.pool for row in held.frame.collect()})
+        return route(queries, held, floor)
+
+    configure(settings.ROUTED_PERCENT.key, 1000)
+    configure(settings.TILE_ROWS.key, index.rows - 1)
+    monkeypatch.setattr(routing, "by_shared_terms", recording)
+    assert sorted(search.Router.of(index).route(index, pools, 2)[0].collect()) == expected
+    assert turns == [{"people"}, {"places"}]
+
+
 def test_packed_vectors_are_small_and_come_back_bit_for_bit(spark, tmp_path):
     texts = [" ".join(f"word{at * place % 211}" for place in range(at)) for at in range(120)]
     rows = [{"internal_id": at, "text_only_transcript": text} for at, text in enumerate([*texts, "ox ox elm elm elm"])]
