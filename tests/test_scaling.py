@@ -205,6 +205,13 @@ def test_pairs_that_share_only_the_hub_are_counted_without_meeting(spark, county
     assert queries.join(index, "cell").where("a != b").isEmpty()
 
 
+def test_percentiles_do_not_copy_vectors_for_their_common_terms(spark, sample_archive, configure, monkeypatch):
+    for limit, value in ((settings.UNROUTED_ROWS, 1), (settings.CELL_ROWS, 10), (settings.TILE_WEIGHTS, 2000)):
+        configure(limit.key, value)
+    monkeypatch.setattr(routing, "by_shared_terms", lambda *_, **__: pytest.fail("The vectors were copied"))
+    assert_matches_sql(spark, cuts.similarity_thresholds, sample_archive)
+
+
 def test_the_gate_skips_and_admits_whole_blocks(spark, county_archive, configure, monkeypatch, scored_pairs):
     configure(settings.CELL_ROWS.key, 1)
     monkeypatch.setattr(routing, "is_small", lambda index, routes_per_row=1: routes_per_row == 1)
